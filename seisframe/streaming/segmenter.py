@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.operators.chunks import segment_pieces
@@ -69,6 +70,8 @@ def segment_progress(chunks: DataFrame, size: int) -> DataFrame:
 def _updated_segments(
     chunks: DataFrame, size: int, report: Callable[[_Segment], tuple | None], report_schema: str
 ) -> DataFrame:
+    schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long")
+
     def add_pieces(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         received, amplitudes = np.zeros(size, bool), np.zeros(size, np.float32)
         label, latest = np.nan, np.iinfo(np.int64).min
@@ -80,7 +83,7 @@ def _updated_segments(
             amplitudes[received] = np.frombuffer(values, np.float32)
 
         for pieces in frames:
-            for _, start, values, piece_label, micros in pieces.to_numpy():
+            for *_, start, values, piece_label, micros in pieces.to_numpy():
                 received[start : start + len(values)] = True
                 amplitudes[start : start + len(values)] = values
                 label, latest = np.fmax(label, piece_label), max(latest, micros)
@@ -88,21 +91,12 @@ def _updated_segments(
         carried = (np.packbits(received).tobytes(), amplitudes[received].tobytes(), float(label), int(latest))
         state.update(_COMPLETED if received.all() else carried)
         if reported := report(_Segment(received, amplitudes, label)):
-            yield pd.DataFrame([(*key, str(latest), *reported)])
+            yield pd.DataFrame([(*key, *reported, latest)], columns=schema.names, dtype=object)
 
-    # Spark pads this operator's output with NaN, which turns whole-number columns into doubles on
-    # the way. Ids and times need all 64 bits, so they travel as text.
     return (
         segment_pieces(thin_out_copies(chunks), size)
-        .select(F.concat_ws(":", *SEGMENT_KEY).alias("key"), "start", "amplitudes", LABEL, F.unix_micros("received_at"))
-        .groupBy("key")
-        .applyInPandasWithState(
-            add_pieces, f"key string, latest string, {report_schema}", _STATE, "append", GroupStateTimeout.NoTimeout
-        )
-        .selectExpr(
-            "bigint(substring_index(key, ':', 1)) AS run_id",
-            "bigint(substring_index(key, ':', -1)) AS segment_id",
-            "* EXCEPT (key, latest)",
-            "timestamp_micros(bigint(latest)) AS last_received_at",
-        )
+        .select(*SEGMENT_KEY, "start", "amplitudes", LABEL, F.unix_micros("received_at").alias("micros"))
+        .groupBy(*SEGMENT_KEY)
+        .applyInPandasWithState(add_pieces, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("last_received_at", F.timestamp_micros("last_received_at"))
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 
@@ -11,8 +11,10 @@ from pathlib import Path
 class ForestSettings:
     """Random forests that predict magnitude and depth.
 
-    Magnitude depends little on time and place, so deep trees would only fit its noise.
-    ``min_leaf_share`` is the least share of the training events that a leaf may hold.
+    Magnitude depends little on time and place, so deep trees would only fit its noise. A leaf holds
+    at least ``min_leaf_share`` of the events, and a split must lower its node's variance by at least
+    ``min_gain_share`` of the target's. Trees split between the given numbers of bins; with more
+    ``bundles_per_cell``, the bootstrap comes closer to drawing single events and takes longer.
     """
 
     n_trees: int = 100
@@ -21,8 +23,10 @@ class ForestSettings:
     magnitude_levels: int = 4
     depth_levels: int = 8
     min_leaf_share: float = 0.002
-    time_bins: int = 8
+    min_gain_share: float = 0.003
+    time_bins: int = 4
     coordinate_bins: int = 64
+    bundles_per_cell: int = 1
 
 
 @dataclass(frozen=True)
@@ -88,17 +92,15 @@ class Settings:
         if self.max_lag < 0:
             raise ValueError(f"max_lag must not be negative, not {self.max_lag}")
 
-    @classmethod
-    def from_json(cls, path: str) -> Settings:
-        """Read settings from a JSON file; whatever it leaves out keeps its default."""
-        values = json.loads(Path(path).read_text(encoding="utf-8"))
-        sections = {
-            "forest": ForestSettings,
-            "boosting": BoostingSettings,
-            "network": NetworkSettings,
-            "kernels": KernelSettings,
-        }
-        for name, section in sections.items():
-            given = values.get(name, {}).items()
-            values[name] = section(**{k: tuple(v) if isinstance(v, list) else v for k, v in given})
-        return cls(**values)
+    def with_json(self, path: str) -> Settings:
+        """Override settings from a JSON file, such as ``{"seed": 7, "forest": {"folds": 3}}``."""
+        return _overridden(self, json.loads(Path(path).read_text(encoding="utf-8")))
+
+
+def _overridden(settings, changes: dict):
+    def converted(name: str, value):
+        if isinstance(value, dict):
+            return _overridden(getattr(settings, name, None), value)
+        return tuple(value) if isinstance(value, list) else value
+
+    return replace(settings, **{name: converted(name, value) for name, value in changes.items()})

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.columns import EVENT_COLUMNS, EVENT_TARGETS
+from seisframe.columns import EVENT_COLUMNS, EVENT_TARGETS, RECORD_KEY
 from seisframe.config import Settings
 from seisframe.functions.numbers import percentage
 from seisframe.operators import cleaning, distributions
@@ -38,7 +38,7 @@ def load_catalog(spark: SparkSession, input_path: str, output_dir: str, settings
         spark,
         output_dir,
         input_files=check_headers(blocks, strict=settings.strict),
-        clean_events=cleaning.clean_events(catalog_records(blocks), keep=["file_id", "record_no"]),
+        clean_events=cleaning.clean_events(catalog_records(blocks), keep=RECORD_KEY),
     )
     checked, events = stored["input_files"], stored["clean_events"]
     dropped = (
@@ -64,6 +64,11 @@ def store_clean_events(reports: DataFrame, output_dir: str) -> DataFrame:
     return write_table(cleaning.clean_events(reports), output_dir, "clean_events")
 
 
+def explore_catalog(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Run ``load_catalog`` and then ``explore_events`` on what it keeps."""
+    return explore_events(load_catalog(spark, input_path, output_dir, settings), RECORD_KEY, output_dir)
+
+
 def explore_events(events: DataFrame, key: Sequence[str], output_dir: str) -> DataFrame:
     """Return summary statistics of stored clean events.
 

@@ -27,7 +27,7 @@ def train_tuned_forest(
     """
     events = load_catalog(spark, input_path, output_dir, settings)
     split = splits.split_with_folds(events, RECORD_KEY, settings.forest.folds, settings.test_share, settings.seed)
-    _, n_trees, forest = search_forest_size(splits.training(split), output_dir, settings)
+    _, n_trees, forest = search_forest_size(splits.training(split), RECORD_KEY, output_dir, settings)
     scored = with_forest_predictions(split, forest).select(
         *RECORD_KEY, *EVENT_TARGETS, "split", F.lit(n_trees).alias("n_trees"), *PREDICTIONS.values()
     )
@@ -36,12 +36,14 @@ def train_tuned_forest(
     return predictions
 
 
-def search_forest_size(train: DataFrame, output_dir: str, settings: Settings) -> tuple[DataFrame, int, Trees]:
+def search_forest_size(
+    train: DataFrame, key: Sequence[str], output_dir: str, settings: Settings
+) -> tuple[DataFrame, int, Trees]:
     """Cross-validate the candidate sizes on events with a ``fold``; return the scores, best size and its refit.
 
     Writes ``cross_validation``, ``importances`` and ``model``.
     """
-    scores, n_trees, fit = tune_forest(train, settings)
+    scores, n_trees, fit = tune_forest(train, key, settings)
     stored = write_table(scores.coalesce(1), output_dir, "cross_validation")
     return stored, n_trees, _save(train.sparkSession, fit, output_dir)
 

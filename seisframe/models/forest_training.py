@@ -1,8 +1,8 @@
 """Fit and tune random forests for magnitude and depth with Spark ML, one forest per target.
 
 Trees only split at quantile borders of the features, so events in the same cell of that grid are
-never told apart. One aggregation therefore pools them into a few random bundles per cell, and
-Spark ML sees each bundle as a row weighted by its size. Split gains and leaf means are those of the
+never told apart. One aggregation therefore pools all events into bundles within cells, and Spark
+ML sees each bundle as a row weighted by its size. Split gains and leaf means are those of the
 events themselves, the bootstrap draws bundles, and the many passes of training run over a table
 whose size is set by the grid, not by the catalog.
 """
@@ -30,8 +30,8 @@ from seisframe.session import in_parallel, small_frame
 from seisframe.storage.scratch import materialize
 
 _BINS = [f"{name}_bin" for name in EVENT_FEATURES]
-_BUNDLES_PER_CELL = 5
-_MIN_BUNDLES_PER_TASK = 8_000
+_BUNDLE_KEY = [*_BINS, "bundle"]
+_MIN_BUNDLES_PER_TASK = 2_000
 
 
 class ForestFit(NamedTuple):
@@ -42,21 +42,13 @@ class ForestFit(NamedTuple):
     n_train: int
 
 
-class _Bundles(NamedTuple):
-    """Pooled events, and per feature the borders between its bins."""
-
-    rows: DataFrame
-    edges: list[list[float]]
-    n_events: int
-
-
 def fit_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> ForestFit:
-    """Fit ``settings.forest.n_trees`` trees per target on events identified by ``key``."""
-    bundle = F.pmod(F.xxhash64(F.lit(settings.seed), *key), F.lit(_BUNDLES_PER_CELL))
-    return _fit(_pool(train, bundle, settings), settings.forest.n_trees, settings)
+    """Fit ``settings.forest.n_trees`` trees per target on stored events identified by ``key``."""
+    edges = _bin_edges(train, settings)
+    return _fit(_pool(train, key, edges, settings), edges, settings.forest.n_trees, settings)
 
 
-def tune_forest(train: DataFrame, settings: Settings) -> tuple[DataFrame, int, ForestFit]:
+def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tuple[DataFrame, int, ForestFit]:
     """Choose the forest size by cross-validation over the events' ``fold`` and refit it on all of them.
 
     Returns the score table in ascending size, the best size and the refit. A score is R2 averaged
@@ -64,77 +56,90 @@ def tune_forest(train: DataFrame, settings: Settings) -> tuple[DataFrame, int, F
     the largest forest are a forest of size k, and one fit per fold serves all candidates.
     """
     sizes = sorted(set(settings.forest.candidate_sizes))
-    bundles = _pool(train, F.col("fold"), settings)
+    edges = _bin_edges(train, settings)
+    pooled = _pool(train, key, edges, settings, apart=["fold"])
 
     def held_out_predictions(fold: int) -> DataFrame:
-        others = bundles._replace(rows=bundles.rows.where(F.col("bundle") != fold))
-        forest = _fit(others, sizes[-1], settings).forest
+        forest = _fit(pooled.where(F.col("fold") != fold), edges, sizes[-1], settings).forest
         predictions = F.posexplode(_predictions_by_size(forest, sizes)).alias("candidate", "predicted")
-        return bundles.rows.where(F.col("bundle") == fold).select("*", predictions)
+        return pooled.where(F.col("fold") == fold).select("*", predictions)
 
     folds = [partial(held_out_predictions, fold) for fold in range(settings.forest.folds)]
     scored = reduce(DataFrame.unionByName, in_parallel(train.sparkSession, folds))
     r2 = sum(_pooled_r2(target, f"predicted[{i}]") for i, target in enumerate(EVENT_TARGETS)) / len(EVENT_TARGETS)
     by_size = (
-        scored.groupBy("candidate", "bundle")
+        scored.where("predicted[0] IS NOT NULL")
+        .groupBy("candidate", "fold")
         .agg(r2.alias("r2"))
         .groupBy("candidate")
         .agg(F.avg("r2").alias("mean"), F.stddev_pop("r2").alias("std"))
-        .where("mean IS NOT NULL")
     )
     scores = {sizes[row.candidate]: (row.mean, row.std) for row in by_size.collect()}
     best = max(sorted(scores), key=lambda size: scores[size][0], default=sizes[0])
+    refit = _fit(pooled, edges, best, settings)
     table = small_frame(
         train.sparkSession,
-        [(size, bundles.n_events, *scores.get(size, (None, None)), size == best) for size in sizes],
+        [(size, refit.n_train, *scores.get(size, (None, None)), size == best) for size in sizes],
         "n_trees int, n_train long, mean_r2 double, std_r2 double, is_best boolean",
     )
-    return table, best, _fit(bundles, best, settings)
+    return table, best, refit
 
 
-def _pool(train: DataFrame, bundle: Column, settings: Settings) -> _Bundles:
+def _bin_edges(train: DataFrame, settings: Settings) -> list[list[float]]:
+    """Per feature, the borders between about equally full bins."""
     n_bins = (settings.forest.time_bins, settings.forest.coordinate_bins, settings.forest.coordinate_bins)
-    quantiles = [F.percentile_approx(name, [i / n for i in range(1, n)]) for name, n in zip(EVENT_FEATURES, n_bins)]
-    n_events, *borders = train.agg(F.count("*"), *quantiles).first()
-    edges = [sorted(set(values or [])) for values in borders]
+    shares = [", ".join(f"{i / n}D" for i in range(1, n)) for n in n_bins]
+    quantiles = [f"percentile_approx({name}, array({wanted}))" for name, wanted in zip(EVENT_FEATURES, shares)]
+    return [sorted(set(borders or [])) for borders in train.selectExpr(*quantiles).first()]
 
+
+def _pool(
+    train: DataFrame, key: Sequence[str], edges: list[list[float]], settings: Settings, apart: Sequence[str] = ()
+) -> DataFrame:
+    """One row per bundle and value of ``apart``: its size, a point of its cell and its targets' moments."""
     cell = [bin_number(name, borders).alias(alias) for name, borders, alias in zip(EVENT_FEATURES, edges, _BINS)]
-    summaries = [f"min({name}) AS {name}" for name in EVENT_FEATURES]
+    bundle = F.pmod(F.xxhash64(F.lit(settings.seed), *key), F.lit(settings.forest.bundles_per_cell))
+    summaries = ["count(*) AS weight", *(f"min({name}) AS {name}" for name in EVENT_FEATURES)]
     summaries += [f"{kind}({t}) AS {kind}_{t}" for t in EVENT_TARGETS for kind in ("avg", "var_pop", "min", "max")]
-    pooled = materialize(
-        train.groupBy(*cell, bundle.alias("bundle")).agg(F.expr("double(count(*)) AS weight"), *map(F.expr, summaries))
-    )
-    rows = lay_out_for_passes(pooled, [*_BINS, "bundle"], pooled.count(), _MIN_BUNDLES_PER_TASK)
-    return _Bundles(materialize(VectorAssembler(inputCols=_BINS, outputCol="features").transform(rows)), edges, n_events)
+    return materialize(train.groupBy(*cell, bundle.alias("bundle"), *apart).agg(*map(F.expr, summaries)))
 
 
-def _fit(bundles: _Bundles, n_trees: int, settings: Settings) -> ForestFit:
-    """Fit ``n_trees`` trees for each target in turn."""
-    if bundles.rows.isEmpty():
+def _fit(pooled: DataFrame, edges: list[list[float]], n_trees: int, settings: Settings) -> ForestFit:
+    """Fit ``n_trees`` trees per target; the forest holds one target's trees after the other's."""
+    spark, options = pooled.sparkSession, settings.forest
+    variances = [f"{_squared_deviations(target)} / sum(weight) AS {target}" for target in EVENT_TARGETS]
+    n_bundles = f"count(DISTINCT {', '.join(_BUNDLE_KEY)}) AS n_bundles"
+    totals = pooled.selectExpr(n_bundles, "sum(weight) AS n_events", *variances).first()
+    if not totals.n_bundles:
         forest = trees.untrained(FOREST_LAYOUT, n_trees * len(EVENT_TARGETS))
         return ForestFit(forest, dict.fromkeys(EVENT_FEATURES, 0.0), 0)
 
-    spark = bundles.rows.sparkSession
-    levels = {"magnitude": settings.forest.magnitude_levels, "depth": settings.forest.depth_levels}
+    means = [F.expr(f"sum(weight * avg_{target}) / sum(weight) AS {target}") for target in EVENT_TARGETS]
+    bundles = pooled.groupBy(*_BUNDLE_KEY).agg(F.sum("weight").alias("weight"), *means)
+    laid_out = lay_out_for_passes(bundles, _BUNDLE_KEY, totals.n_bundles, _MIN_BUNDLES_PER_TASK)
+    rows = materialize(VectorAssembler(inputCols=_BINS, outputCol="features").transform(laid_out))
+    levels = {"magnitude": options.magnitude_levels, "depth": options.depth_levels}
 
     def fit_target(target: str) -> tuple[trees.Trees, np.ndarray]:
         model = RandomForestRegressor(
-            labelCol=f"avg_{target}",
+            labelCol=target,
             weightCol="weight",
             numTrees=n_trees,
-            maxDepth=levels[target],
-            maxBins=max(map(len, bundles.edges)) + 1,
-            minWeightFractionPerNode=settings.forest.min_leaf_share,
-            featureSubsetStrategy="all",
             bootstrap=True,
+            featureSubsetStrategy="all",
+            maxDepth=levels[target],
+            maxBins=max(map(len, edges)) + 1,
+            minWeightFractionPerNode=options.min_leaf_share,
+            minInfoGain=options.min_gain_share * max(totals[target], 0.0),
+            cacheNodeIds=True,
             seed=settings.seed,
-        ).fit(bundles.rows)
+        ).fit(rows)
         return trees.from_spark_ml(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()
 
     forests, shares = zip(*in_parallel(spark, [partial(fit_target, target) for target in EVENT_TARGETS]))
     importances = np.sum(shares, axis=0) / (np.sum(shares) or 1.0)
-    forest = _with_feature_thresholds(trees.combine(list(forests)), bundles.edges)
-    return ForestFit(forest, dict(zip(EVENT_FEATURES, importances.tolist())), bundles.n_events)
+    forest = _with_feature_thresholds(trees.combine(list(forests)), edges)
+    return ForestFit(forest, dict(zip(EVENT_FEATURES, importances.tolist())), totals.n_events)
 
 
 def _with_feature_thresholds(forest: trees.Trees, edges: list[list[float]]) -> trees.Trees:
@@ -142,17 +147,18 @@ def _with_feature_thresholds(forest: trees.Trees, edges: list[list[float]]) -> t
     threshold = forest.threshold.copy()
     for feature, borders in enumerate(edges):
         nodes = forest.feature == feature
-        threshold[nodes] = np.nextafter(borders, -np.inf)[threshold[nodes].astype(int)]
+        threshold[nodes] = np.nextafter([*borders, np.inf], -np.inf)[threshold[nodes].astype(int)]
     return replace(forest, threshold=threshold)
 
 
 def _predictions_by_size(forest: trees.Trees, sizes: list[int]) -> Column:
     """For each size and target, the mean of the target's first that many trees."""
-    values, counts = np.fmax.reduce(forest.values, axis=1), np.array(sizes)
+    values, last_trees = np.fmax.reduce(forest.values, axis=1), np.array(sizes) - 1
 
     def prefix_means(leaves: np.ndarray) -> np.ndarray:
-        sums = values.take(leaves).reshape(len(leaves), len(EVENT_TARGETS), -1).cumsum(axis=2)
-        return (sums[:, :, counts - 1] / counts).transpose(0, 2, 1)
+        votes = values.take(leaves).reshape(len(leaves), len(EVENT_TARGETS), -1)
+        sums, voters = (np.nancumsum(part, axis=2)[:, :, last_trees] for part in (votes, ~np.isnan(votes)))
+        return (sums / np.where(voters > 0, voters, np.nan)).transpose(0, 2, 1)
 
     return forest.map_leaves(prefix_means, "array<array<double>>")
 
@@ -162,7 +168,11 @@ def _pooled_r2(target: str, predicted: str) -> Column:
 
     A constant target, such as a fold of one event, scores 0 so that the candidates stay comparable.
     """
-    mean = f"(sum(weight * avg_{target}) / sum(weight))"
     error = f"sum(weight * (var_pop_{target} + pow(avg_{target} - {predicted}, 2)))"
-    spread = f"sum(weight * (var_pop_{target} + pow(avg_{target}, 2))) - sum(weight) * pow({mean}, 2)"
-    return F.expr(f"if(min(min_{target}) < max(max_{target}), 1 - try_divide({error}, {spread}), 0 * {error})")
+    varies = f"min(min_{target}) < max(max_{target})"
+    return F.expr(f"if({varies}, coalesce(1 - try_divide({error}, {_squared_deviations(target)}), 0), 0)")
+
+
+def _squared_deviations(target: str) -> str:
+    """The aggregate over bundles that sums their events' squared deviations from the common mean."""
+    return f"(sum(weight * (var_pop_{target} + pow(avg_{target}, 2))) - pow(sum(weight * avg_{target}), 2) / sum(weight))"

@@ -27,8 +27,8 @@ from seisframe.storage.tables import write_table
 LEAF = -1
 
 _SPARK_ML_NODES = (
-    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, rightChild: int,"
-    " split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, leftChild: int,"
+    " rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
 )
 
 
@@ -187,7 +187,9 @@ def combine(parts: list[Trees]) -> Trees:
 
 def _spark_ml_nodes(saved: DataFrame) -> DataFrame:
     return saved.select("treeID", "nodeData.*").selectExpr(
-        "* EXCEPT (split)",
+        "* EXCEPT (prediction, impurityStats, split)",
+        # A bootstrap of very few rows can come up empty. Spark ML's tree then predicts 0; ours abstains.
+        "if(impurityStats[0] > 0, prediction, NULL) AS prediction",
         f"bigint(if(leftChild < 0, {LEAF}, split.featureIndex)) AS feature",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
     )

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.config import Settings
+from seisframe.models.boosting import load_boosting
+from seisframe.models.forest import load_forest
+from seisframe.models.network import Network, load_network
+from seisframe.models.trees import Trees
 from seisframe.operators import cleaning, segments
-from seisframe.sources.tables import read_table
+from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.scratch import scratch_folder
 
 # The stored recordings have 2,000 samples a second, and the stored models expect 1,500 per segment.
@@ -41,3 +45,18 @@ def table_waveforms(spark: SparkSession, tables_dir: str, settings: Settings) ->
 def labelled_totals(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     """The keys, labels and amplitude sums of the stored samples' labelled segments."""
     return segments.labelled(segments.segment_totals(table_samples(spark, tables_dir), settings.segment_size))
+
+
+def stored_forest(spark: SparkSession, tables_dir: str) -> Trees:
+    """The forest among the stored tables."""
+    return load_forest(spark, table_path(tables_dir, "forest_trees"))
+
+
+def stored_boosting(spark: SparkSession, tables_dir: str) -> Trees:
+    """The boosted model among the stored tables."""
+    return load_boosting(spark, table_path(tables_dir, "boosted_trees"))
+
+
+def stored_network(spark: SparkSession, tables_dir: str) -> Network:
+    """The network among the stored tables."""
+    return load_network(spark, table_path(tables_dir, "saved_network"))

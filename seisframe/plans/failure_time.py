@@ -9,13 +9,20 @@ from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import failure_time as jobs
 from seisframe.models import boosting
-from seisframe.models.network import Network, load_network, network_prediction
+from seisframe.models.network import network_prediction
 from seisframe.models.network_training import fit_network
-from seisframe.models.trees import Trees
 from seisframe.operators import metrics
 from seisframe.operators.segments import labelled, with_wave_features
 from seisframe.operators.splits import training
-from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, table_features, table_samples, table_waveforms
+from seisframe.plans.defaults import (
+    TABLE_SETTINGS,
+    output_folder,
+    stored_boosting,
+    stored_network,
+    table_features,
+    table_samples,
+    table_waveforms,
+)
 from seisframe.sources.tables import table_path
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
@@ -144,16 +151,6 @@ def saved_model_comparison(spark: SparkSession, tables_dir: str, *, settings: Se
     )
 
 
-def stored_boosting(spark: SparkSession, tables_dir: str) -> Trees:
-    """The boosted model among the stored tables."""
-    return boosting.load_boosting(spark, table_path(tables_dir, "boosted_trees"))
-
-
-def stored_network(spark: SparkSession, tables_dir: str) -> Network:
-    """The network among the stored tables."""
-    return load_network(spark, table_path(tables_dir, "saved_network"))
-
-
 def _boosting_scores(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     predicted = boosting.boosting_prediction(stored_boosting(spark, tables_dir)).alias("predicted")
     return table_features(spark, tables_dir, settings).select(*SEGMENT_KEY, predicted, LABEL)

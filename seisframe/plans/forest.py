@@ -11,9 +11,8 @@ from seisframe.jobs import forest as jobs
 from seisframe.models import forest
 from seisframe.models.cell_means import with_cell_mean_predictions
 from seisframe.models.forest_training import fit_forest
-from seisframe.models.trees import Trees
 from seisframe.operators import metrics, splits
-from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, table_events
+from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, stored_forest, table_events
 from seisframe.session import small_frame
 from seisframe.sources.tables import table_path
 from seisframe.storage.scratch import materialize
@@ -34,7 +33,7 @@ def forest_grid_search(
     """The cross-validated score of each forest size; the best is refitted and saved."""
     events = materialize(table_events(spark, tables_dir))
     split = splits.split_with_folds(events, REPORT_KEY, settings.forest.folds, settings.test_share, settings.seed)
-    return jobs.search_forest_size(splits.training(split), output_folder(spark, output_dir), settings)[0]
+    return jobs.search_forest_size(splits.training(split), REPORT_KEY, output_folder(spark, output_dir), settings)[0]
 
 
 def forest_test_metrics(
@@ -84,11 +83,6 @@ def actual_vs_predicted_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.actual_vs_predicted_grid(scored, forest.PREDICTIONS, "n_events")
 
 
-def stored_forest(spark: SparkSession, tables_dir: str) -> Trees:
-    """The forest among the stored tables."""
-    return forest.load_forest(spark, table_path(tables_dir, "forest_trees"))
-
-
 def _scored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forest.with_forest_predictions(table_events(spark, tables_dir), stored_forest(spark, tables_dir))
 

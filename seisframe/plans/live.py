@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
-from seisframe.plans.defaults import TABLE_SETTINGS
-from seisframe.plans.failure_time import stored_boosting, stored_network
-from seisframe.plans.forest import stored_forest
+from seisframe.plans.defaults import TABLE_SETTINGS, stored_boosting, stored_forest, stored_network
 from seisframe.sources.tables import read_table
 from seisframe.storage.scratch import scratch_folder
 from seisframe.streaming import catalog, signal

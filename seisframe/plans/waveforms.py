@@ -10,11 +10,18 @@ from seisframe.config import Settings
 from seisframe.functions.waves import max_pool, standardize
 from seisframe.jobs.failure_time import split_segments
 from seisframe.jobs.signal import load_waveforms
-from seisframe.models.network import first_layer_responses, load_network
+from seisframe.models.network import first_layer_responses
 from seisframe.operators import segments
 from seisframe.operators.scaling import fit_scaler
 from seisframe.operators.splits import training
-from seisframe.plans.defaults import TABLE_SETTINGS, labelled_totals, output_folder, table_samples, table_waveforms
+from seisframe.plans.defaults import (
+    TABLE_SETTINGS,
+    labelled_totals,
+    output_folder,
+    stored_network,
+    table_samples,
+    table_waveforms,
+)
 from seisframe.sources.tables import table_path
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
@@ -67,5 +74,4 @@ def waveform_max_pool(spark: SparkSession, tables_dir: str, *, settings: Setting
 
 def waveform_convolution(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """How each filter of the stored network's first layer answers to every full segment."""
-    network = load_network(spark, table_path(tables_dir, "saved_network"))
-    return first_layer_responses(table_waveforms(spark, tables_dir, settings), network)
+    return first_layer_responses(table_waveforms(spark, tables_dir, settings), stored_network(spark, tables_dir))

@@ -14,7 +14,7 @@ from seisframe.storage import files
 
 # A waveform row holds 150,000 values. Small row groups keep a reader's batch within task memory.
 _ARRAY_TABLE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
-_CSV_OPTIONS = {"header": "true", "escape": '"'}
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # What Spark leaves in a table's folder after a finished or an interrupted write.
 _TABLE_TRACES = "{_SUCCESS,_temporary,part-0000*}"

@@ -9,13 +9,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.models import trees
+from seisframe.models.spark_ml import GBTRegressor, trees_of
 from seisframe.operators.arrays import sum_over_partitions
 from seisframe.operators.partitioning import lay_out_for_passes
 from seisframe.session import small_frame
@@ -58,7 +58,7 @@ def fit_boosting(train: DataFrame, settings: Settings) -> BoostingFit:
         seed=settings.seed,
     ).fit(VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(rows))
 
-    unweighted = trees.from_spark_ml(train.sparkSession, fitted, BOOSTING_LAYOUT, "amount")
+    unweighted = trees_of(train.sparkSession, fitted, BOOSTING_LAYOUT, "amount")
     weights = np.array(fitted.treeWeights)[unweighted.tree_of_node(), None]
     importances = dict(zip(SEGMENT_FEATURES, fitted.featureImportances.toArray().tolist()))
     return BoostingFit(replace(unweighted, values=unweighted.values * weights), importances, n_train)

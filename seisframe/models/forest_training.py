@@ -16,7 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,13 +24,14 @@ from seisframe.config import Settings
 from seisframe.functions.numbers import bin_number
 from seisframe.models import trees
 from seisframe.models.forest import FOREST_LAYOUT
+from seisframe.models.spark_ml import RandomForestRegressor, trees_of
 from seisframe.operators.partitioning import lay_out_for_passes
 from seisframe.session import in_parallel, small_frame
 from seisframe.storage.scratch import materialize
 
 _BINS = [f"{name}_bin" for name in EVENT_FEATURES]
 _BUNDLE_KEY = [*_BINS, "bundle"]
-_MIN_BUNDLES_PER_TASK = 2_000
+_MIN_BUNDLES_PER_TASK = 8_000
 
 
 class ForestFit(NamedTuple):
@@ -131,10 +131,9 @@ def _fit(pooled: DataFrame, edges: list[list[float]], n_trees: int, settings: Se
             maxBins=max(map(len, edges)) + 1,
             minWeightFractionPerNode=options.min_leaf_share,
             minInfoGain=options.min_gain_share * max(totals[target], 0.0),
-            cacheNodeIds=True,
             seed=settings.seed,
         ).fit(rows)
-        return trees.from_spark_ml(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()
+        return trees_of(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()
 
     forests, shares = zip(*in_parallel(spark, [partial(fit_target, target) for target in EVENT_TARGETS]))
     importances = np.sum(shares, axis=0) / (np.sum(shares) or 1.0)

@@ -8,29 +8,23 @@ does not predict that output.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.errors import InvalidModelError
 from seisframe.models.store import read_model_table
 from seisframe.operators.arrays import map_rows
 from seisframe.storage import files
-from seisframe.storage.scratch import scratch_folder
 from seisframe.storage.tables import write_table
 
 LEAF = -1
 
-_SPARK_ML_NODES = (
-    "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, leftChild: int,"
-    " rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
-)
-
 
 class TreeLayout(NamedTuple):
     """The column that numbers a model's trees, the features they split on and the values they give."""
@@ -71,7 +65,7 @@ class Trees:
             nodes = self.children[nodes].ravel()
         return levels
 
-    def router(self):
+    def router(self) -> Callable[[np.ndarray], np.ndarray]:
         """Make a function from a matrix of cases to the leaf that each reaches in each tree."""
         roots, feature, threshold = self.roots, self.feature, self.threshold
         children, depth = self.children.ravel(), len(self.split_levels())
@@ -86,7 +80,7 @@ class Trees:
 
         return reached_leaves
 
-    def map_leaves(self, function, result_type: str) -> Column:
+    def map_leaves(self, function: Callable[[np.ndarray], np.ndarray], result_type: str) -> Column:
         """A column computed by ``function`` from the leaves that each row's features reach."""
         route = self.router()
         cases = F.array(*[F.col(name).cast("double") for name in self.layout.features])
@@ -108,7 +102,7 @@ def load_trees(spark: SparkSession, path: str, layout: TreeLayout) -> Trees:
     codes = {"leaf": LEAF, **{name: i for i, name in enumerate(layout.features)}}
     if unknown := set(field("feature")) - set(codes):
         raise InvalidModelError(f"The model at '{path}' splits on unknown features: {sorted(map(str, unknown))}")
-    return _link(
+    return link_nodes(
         layout,
         numbers=table[layout.number].to_numpy(),
         sizes=lists.value_lengths().to_numpy(),
@@ -137,29 +131,9 @@ def save_trees(spark: SparkSession, trees: Trees, folder: str, name: str) -> str
     return files.join(folder, name)
 
 
-def from_spark_ml(spark: SparkSession, model: MLWritable, layout: TreeLayout, output: str) -> Trees:
-    """Take over the trees of a fitted Spark ML ensemble that predicts one of the layout's outputs."""
-    path = files.join(scratch_folder(spark, "ensemble"), "model")
-    model.save(path)
-    nodes = _spark_ml_nodes(read_model_table(spark, files.join(path, "data"), _SPARK_ML_NODES)).toArrow()
-    nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    sizes = np.bincount(nodes["treeID"].to_numpy())
-    values = np.full((len(nodes), len(layout.outputs)), np.nan)
-    values[:, layout.outputs.index(output)] = nodes["prediction"].to_numpy()
-    return _link(
-        layout,
-        numbers=np.arange(1, len(sizes) + 1),
-        sizes=sizes,
-        feature=nodes["feature"].to_numpy(),
-        threshold=nodes["threshold"].to_numpy(),
-        children=np.column_stack([nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()]),
-        values=values,
-    )
-
-
 def untrained(layout: TreeLayout, n_trees: int) -> Trees:
     """Single-leaf trees that predict null: what a fit gives when there is nothing to learn from."""
-    return _link(
+    return link_nodes(
         layout,
         numbers=np.arange(1, n_trees + 1),
         sizes=np.ones(n_trees, np.int64),
@@ -185,17 +159,7 @@ def combine(parts: list[Trees]) -> Trees:
     )
 
 
-def _spark_ml_nodes(saved: DataFrame) -> DataFrame:
-    return saved.select("treeID", "nodeData.*").selectExpr(
-        "* EXCEPT (prediction, impurityStats, split)",
-        # A bootstrap of very few rows can come up empty. Spark ML's tree then predicts 0; ours abstains.
-        "if(impurityStats[0] > 0, prediction, NULL) AS prediction",
-        f"bigint(if(leftChild < 0, {LEAF}, split.featureIndex)) AS feature",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-    )
-
-
-def _link(layout: TreeLayout, *, numbers, sizes, feature, threshold, children, values) -> Trees:
+def link_nodes(layout: TreeLayout, *, numbers, sizes, feature, threshold, children, values) -> Trees:
     """Build ``Trees`` from nodes whose children are numbered within their own tree."""
     roots = np.cumsum(sizes, dtype=np.int64) - sizes
     own = np.arange(len(feature))[:, None]

@@ -19,8 +19,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def non_empty_lines(text: Column) -> Column:
-    """Split text at LF or CRLF and drop the empty lines; null text has no lines."""
-    terminated = F.concat_ws("", text, F.lit("\n"))
+    """Split text at LF or CRLF and drop the empty lines."""
+    terminated = F.concat(text, F.lit("\n"))
     return F.array_remove(F.split(F.replace(terminated, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
@@ -34,9 +34,3 @@ def unquote(field: Column) -> Column:
     """Strip a field's enclosing quotes and undo the doubling of inner ones."""
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
-def plain_field(line: Column, number: Column) -> Column:
-    """Field ``number``, counted from 1, of a line without quotes; empty if the line is too short."""
-    head = F.call_function("substring_index", F.concat(line, F.lit(",")), F.lit(","), number)
-    return F.substring_index(head, ",", -1)

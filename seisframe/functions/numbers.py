@@ -9,9 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts alone would also accept texts such as '12d', 'inf' and '0x1p3'.
-_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]++ *\z"
+# A cast alone would also accept texts such as '12d', 'inf' and '0x1p3'.
+DECIMAL_PATTERN = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -31,12 +30,7 @@ def finite_or_null(value: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """Read a decimal with optional sign, exponent and outer spaces; null for any other text."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-
-
-def parse_int16(text: Column) -> Column:
-    """Read a whole number that fits 16 bits; anything else is null, never wrapped or rounded."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("smallint"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -19,7 +19,7 @@ from seisframe.models.network_training import fit_network, refit_output_layer, w
 from seisframe.models.trees import save_trees
 from seisframe.operators import metrics, segments, splits
 from seisframe.session import in_parallel
-from seisframe.sources.samples import read_samples
+from seisframe.sources.samples import read_waveforms
 from seisframe.storage.scratch import materialize, stage
 from seisframe.storage.tables import write_table, write_tables
 
@@ -53,8 +53,7 @@ def train_network(spark: SparkSession, input_path: str, output_dir: str, setting
     Returns ``predictions``, one row per labelled segment. Also writes ``model`` (weights and scaler),
     ``learning_curve``, ``example_waveforms`` and the tables of ``evaluate``.
     """
-    samples = read_samples(spark, input_path, strict=settings.strict)
-    waveforms = stage(segments.segment_waveforms(samples, settings.segment_size))
+    waveforms = stage(read_waveforms(spark, input_path, settings.segment_size, strict=settings.strict))
     require_segments(waveforms, input_path, settings)
     split = split_segments(waveforms, settings)
     fitted, curve = fit_network(split, settings)

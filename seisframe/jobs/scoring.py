@@ -10,8 +10,8 @@ from seisframe.jobs.catalog import load_catalog
 from seisframe.models.boosting import boosting_prediction, load_boosting
 from seisframe.models.forest import load_forest, with_forest_predictions, with_residuals
 from seisframe.models.network import load_network, network_prediction
-from seisframe.operators.segments import segment_features, segment_waveforms
-from seisframe.sources.samples import read_samples
+from seisframe.operators.segments import segment_features
+from seisframe.sources.samples import read_samples, read_waveforms
 from seisframe.storage.tables import write_table
 
 
@@ -32,8 +32,8 @@ def score_features(spark: SparkSession, input_path: str, output_dir: str, settin
 def score_waveforms(spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str) -> DataFrame:
     """Predict the time to failure of a signal's full segments with a saved network."""
     prediction = network_prediction(load_network(spark, model_path))
-    samples = read_samples(spark, input_path, strict=settings.strict)
-    return _store(segment_waveforms(samples, settings.segment_size), prediction, output_dir)
+    waveforms = read_waveforms(spark, input_path, settings.segment_size, strict=settings.strict)
+    return _store(waveforms, prediction, output_dir)
 
 
 def _store(segments: DataFrame, prediction: Column, output_dir: str) -> DataFrame:

@@ -5,18 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seisframe.columns import CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.errors import MissingInputError, NotEnoughDataError
-from seisframe.functions.numbers import finite_or_null
 from seisframe.jobs.catalog import PREVIEW_ROWS
 from seisframe.operators import distributions, segments
 from seisframe.operators.chunks import check_chunks, misaligned_chunks
 from seisframe.operators.precursors import volatility_grid
 from seisframe.session import small_frame
-from seisframe.sources.samples import read_samples
+from seisframe.sources.samples import read_samples, read_waveforms
 from seisframe.storage import files
 from seisframe.storage.tables import write_table, write_tables
 
@@ -29,7 +27,7 @@ def index_signal(spark: SparkSession, input_path: str, output_dir: str, settings
     The other signal jobs accept that table as their input and then skip the parsing.
     """
     samples = read_samples(spark, input_path, strict=settings.strict)
-    return write_table(samples.withColumn(LABEL, finite_or_null(F.col(LABEL))), output_dir, "acoustic_samples.parquet")
+    return write_table(samples, output_dir, "acoustic_samples.parquet")
 
 
 def cached_features(
@@ -58,8 +56,8 @@ def cached_features(
 def load_waveforms(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Write and return ``waveforms``, one 32-bit array and label per segment; ``waveform_summary`` has their shape."""
     size = settings.segment_size
-    samples = read_samples(spark, input_path, strict=settings.strict)
-    waveforms = write_table(segments.as_float32(segments.segment_waveforms(samples, size)), output_dir, "waveforms")
+    cut = read_waveforms(spark, input_path, size, strict=settings.strict)
+    waveforms = write_table(segments.as_float32(cut), output_dir, "waveforms")
     count = require_segments(waveforms, input_path, settings)
     write_table(small_frame(spark, [(count, size)], "n_waveforms long, length int"), output_dir, "waveform_summary")
     return waveforms

@@ -51,15 +51,17 @@ class Network:
         """Apply a convolution without padding, ReLU and max pooling to (waveform, position, channel) values.
 
         Returns the result, and for training the input windows and their responses, both indexed by
-        place within the pool first. Pooling comes before bias and ReLU, which gives the same for less work.
+        place within the pool, then by pool. Pooling comes before bias and ReLU, which gives the same for less work.
         """
         weight, pool = self.weights[f"{layer}_weight"], self.pools[CONVOLUTIONS.index(layer)]
         count, _, channels = signal.shape
-        windows = sliding_window_view(signal.reshape(count, -1), weight.shape[1], axis=1)[:, ::channels]
-        pooled = windows.shape[1] // pool
-        windows = windows[:, : pooled * pool].reshape(count, pooled, pool, -1).transpose(2, 0, 1, 3).copy()
-        responses = (windows.reshape(-1, weight.shape[1]) @ weight.T).reshape(pool, count, pooled, -1)
-        return np.maximum(responses.max(axis=0) + self.weights[f"{layer}_bias"], 0), windows, responses
+        reach = weight.shape[1] + (pool - 1) * channels
+        pool_inputs = sliding_window_view(signal.reshape(count, -1), reach, axis=1)[:, :: pool * channels]
+        windows = sliding_window_view(pool_inputs.copy().reshape(-1, reach), weight.shape[1], axis=1)
+        windows = windows[:, ::channels].swapaxes(0, 1)
+        responses = windows @ weight.T.copy()
+        pooled = np.maximum(responses.max(axis=0) + self.weights[f"{layer}_bias"], 0)
+        return pooled.reshape(count, -1, len(weight)), windows, responses
 
     def dense(self, signal: np.ndarray) -> np.ndarray:
         """Apply the dense layer to the output of the second convolution."""

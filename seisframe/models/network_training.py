@@ -141,14 +141,15 @@ def loss_gradients(
     }
 
     def through_pool(layer: str, d_pooled: np.ndarray, windows: np.ndarray, responses: np.ndarray) -> np.ndarray:
-        winners = responses == responses.max(axis=0)
-        d_responses = winners * (d_pooled / winners.sum(axis=0, dtype=np.uint16))
-        gradients[f"{layer}_weight"] = np.tensordot(d_responses, windows, [(0, 1, 2), (0, 1, 2)])
+        """Share each pool's gradient among its greatest responses, reusing their memory."""
+        d_responses = np.equal(responses, responses.max(axis=0), out=responses)
+        d_responses *= d_pooled.reshape(responses.shape[1:]) / d_responses.sum(axis=0)
+        gradients[f"{layer}_weight"] = (d_responses.swapaxes(1, 2) @ windows).sum(axis=0)
         gradients[f"{layer}_bias"] = d_pooled.sum(axis=(0, 1))
         return d_responses
 
     d_second = (d_dense @ weights["dense_weight"]).reshape(second.shape) * (second > 0)
-    by_position = through_pool("conv2", d_second, *second_trace).transpose(1, 2, 0, 3).reshape(-1, second.shape[2])
+    by_position = through_pool("conv2", d_second, *second_trace).swapaxes(0, 1).reshape(-1, second.shape[2])
     d_first, channels = np.zeros_like(first), first.shape[2]
     for tap, tap_weight in enumerate(weights["conv2_weight"].reshape(second.shape[2], -1, channels).swapaxes(0, 1)):
         d_tap = (by_position @ tap_weight).reshape(len(labels), -1, channels)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.functions.numbers import finite_or_null
-from seisframe.operators.segments import with_wave_features
+from seisframe.operators.segments import with_wave_features, with_wave_totals
 
 # The rows of ``merge_chunks``: a full segment has statistics, an open one its ``pieces``.
 SEGMENT_STATE_SCHEMA = (
@@ -19,6 +19,8 @@ SEGMENT_STATE_SCHEMA = (
     " received_at timestamp, pieces array<struct<start: int, amplitudes: array<smallint>>>"
 )
 
+_WITHOUT_NULLS = "NOT exists(wave, value -> value IS NULL)"
+
 
 def is_aligned() -> Column:
     """True if a chunk has both lists and they are equally long; never null."""
@@ -41,25 +43,22 @@ def misaligned_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def chunk_samples(chunks: DataFrame) -> DataFrame:
-    """One row per sample of the aligned chunks, with its values unchanged."""
-    return (
-        chunks.where(is_aligned())
-        .select(*CHUNK_KEY, F.posexplode(F.arrays_zip(AMPLITUDE, LABEL)).alias("offset", "sample"))
-        .select("run_id", F.expr("first_idx + offset").alias("sample_idx"), "sample.*")
-    )
+    """One row per sample of aligned chunks, with its values unchanged."""
+    unrolled = chunks.select(*CHUNK_KEY, F.posexplode(F.arrays_zip(AMPLITUDE, LABEL)).alias("offset", "sample"))
+    return unrolled.selectExpr("run_id", "first_idx + offset AS sample_idx", "sample.*")
 
 
 def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
-    """Cut the aligned chunks at segment borders.
+    """Cut aligned chunks at segment borders, keeping their other columns.
 
     A piece has its ``start`` within the segment, its ``amplitudes`` and, if it ends the segment,
     the label. All other labels, four fifths of a chunk's bytes, are left behind before any shuffle.
     """
-    last_idx = f"first_idx + (size({AMPLITUDE}) - 1)"
+    others = [name for name in chunks.columns if name not in (*CHUNK_KEY, AMPLITUDE, LABEL)]
+    touched = f"sequence(first_idx div {size}, (first_idx + (size({AMPLITUDE}) - 1)) div {size})"
     label = F.expr(f"CASE WHEN stop = {size} THEN get({LABEL}, stop - shift - 1) END")
     return (
-        chunks.where(is_aligned() & (F.size(AMPLITUDE) > 0))
-        .selectExpr("*", f"explode(sequence(first_idx div {size}, ({last_idx}) div {size})) AS segment_id")
+        chunks.selectExpr("*", f"explode(CASE WHEN size({AMPLITUDE}) > 0 THEN {touched} END) AS segment_id")
         .selectExpr("*", f"int(first_idx - segment_id * {size}) AS shift")
         .selectExpr("*", "greatest(shift, 0) AS start", f"least(shift + size({AMPLITUDE}), {size}) AS stop")
         .select(
@@ -67,9 +66,22 @@ def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
             "start",
             F.expr(f"slice({AMPLITUDE}, start - shift + 1, stop - start) AS amplitudes"),
             finite_or_null(label).alias(LABEL),
-            "received_at",
+            *others,
+        )
+    )
+
+
+def chunk_waveforms(chunks: DataFrame, size: int) -> DataFrame:
+    """The rows of ``segment_waveforms`` from aligned chunks without copies, which are only cut and joined."""
+    joined = (
+        segment_pieces(chunks, size)
+        .groupBy(*SEGMENT_KEY)
+        .agg(
+            F.expr("flatten(sort_array(collect_list((start, amplitudes))).amplitudes) AS wave"),
+            F.max(LABEL).alias(LABEL),
         )
     )
+    return with_wave_totals(joined.where(f"size(wave) = {size} AND {_WITHOUT_NULLS}"))
 
 
 def merge_chunks(chunks: DataFrame, open_segments: DataFrame, size: int) -> DataFrame:
@@ -80,7 +92,8 @@ def merge_chunks(chunks: DataFrame, open_segments: DataFrame, size: int) -> Data
     """
     carried = open_segments.select(*SEGMENT_KEY, F.inline("pieces"), LABEL, "received_at")
     gathered = (
-        segment_pieces(chunks, size)
+        segment_pieces(chunks.where(is_aligned()), size)
+        .select(*carried.columns)
         .unionByName(carried)
         .groupBy(*SEGMENT_KEY)
         .agg(
@@ -92,7 +105,7 @@ def merge_chunks(chunks: DataFrame, open_segments: DataFrame, size: int) -> Data
         .withColumn("wave", F.expr(f"CASE WHEN size(joined) = {size} THEN joined END"))
     )
     return (
-        with_wave_features(gathered.where("wave IS NULL OR NOT exists(wave, value -> value IS NULL)"))
+        with_wave_features(with_wave_totals(gathered.where(f"wave IS NULL OR {_WITHOUT_NULLS}")))
         .withColumn("pieces", F.expr("CASE WHEN wave IS NULL THEN pieces END"))
         .select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL, "received_at", "pieces")
     )

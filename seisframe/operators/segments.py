@@ -67,24 +67,19 @@ def segment_features_by_size(samples: DataFrame, sizes: Sequence[int]) -> DataFr
     return summaries.select("segment_size", *SEGMENT_KEY, *_feature_columns(), LABEL)
 
 
-def with_wave_features(waveforms: DataFrame) -> DataFrame:
-    """Add the seven statistics of ``segment_features`` to rows that hold a whole ``wave``."""
-    ordered = F.col("_ordered")
+def with_wave_totals(rows: DataFrame) -> DataFrame:
+    """Add the count and sums of ``segment_totals`` to rows that hold a whole ``wave``."""
+    return rows.selectExpr(
+        "*",
+        "bigint(size(wave)) AS n_samples",
+        "aggregate(wave, 0L, (sum, value) -> sum + value) AS total",
+        "aggregate(wave, 0L, (sum, value) -> sum + bigint(value) * value) AS squares",
+    )
 
-    def quantile(share: float) -> Column:
-        rank = (F.size(ordered) - 1) * share
-        return interpolate(rank, ordered[F.floor(rank)], ordered[F.ceil(rank)])
 
-    summaries = waveforms.withColumn("_ordered", F.sort_array("wave")).withColumns(
-        {
-            "n_samples": F.size("wave"),
-            "total": F.expr("aggregate(wave, 0L, (sum, value) -> sum + value)"),
-            "squares": F.expr("aggregate(wave, 0L, (sum, value) -> sum + bigint(value) * value)"),
-            "max": F.element_at(ordered, -1),
-            "min": F.element_at(ordered, 1),
-            "quantiles": F.array(*map(quantile, QUANTILES.values())),
-        }
-    )
+def with_wave_features(waveforms: DataFrame) -> DataFrame:
+    """Add the seven statistics of ``segment_features`` to the rows of ``segment_waveforms``."""
+    summaries = waveforms.withColumn("ordered", F.sort_array("wave")).select("*", *_order_statistics())
     return summaries.select(*waveforms.columns, *_feature_columns())
 
 
@@ -277,6 +272,21 @@ def _sums() -> list[Column]:
     ]
 
 
+@cache
+def _order_statistics() -> tuple[Column, ...]:
+    ordered = F.col("ordered")
+
+    def quantile(share: float) -> Column:
+        rank = (F.size(ordered) - 1) * share
+        return interpolate(rank, ordered[F.floor(rank)], ordered[F.ceil(rank)])
+
+    return (
+        F.element_at(ordered, -1).alias("max"),
+        F.element_at(ordered, 1).alias("min"),
+        F.array(*map(quantile, QUANTILES.values())).alias("quantiles"),
+    )
+
+
 def _std() -> Column:
     return population_std(F.col("n_samples"), F.col("total"), F.col("squares")).alias("std")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import EVENT_NUMBERS, RECORD_KEY
 from seisframe.errors import InvalidFileError
-from seisframe.functions.csv_text import split_fields, unquote, without_byte_order_mark
+from seisframe.functions.csv_text import non_empty_lines, split_fields, unquote, without_byte_order_mark
 from seisframe.functions.evaluation import once
 from seisframe.functions.numbers import parse_decimal
 from seisframe.sources import text_blocks
@@ -49,7 +49,7 @@ def check_headers(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
     missing = F.array_join(F.array_except(required, _header_names()), ",")
     report = (
         blocks.groupBy("file_id", "file_name", missing.alias("missing_columns"))
-        .agg(F.sum("n_lines").alias("n_records"))
+        .agg(F.sum(F.size(non_empty_lines(F.col("text")))).alias("n_records"))
         .selectExpr("file_id", "file_name", "missing_columns", "missing_columns = '' AS is_valid", "n_records")
     )
     if strict and (bad := report.where("NOT is_valid").orderBy("file_name", "file_id").first()):
@@ -68,8 +68,8 @@ def catalog_records(blocks: DataFrame) -> DataFrame:
         for name, column in REQUIRED_COLUMNS.items()
     }
     located = (
-        blocks.select("file_id", "first_line", "lines", once(_header_names()).alias("names"))
-        .select("file_id", "first_line", "lines", *place.values())
+        blocks.select("file_id", "first_line", "text", once(_header_names()).alias("names"))
+        .select("file_id", "first_line", "text", *place.values())
         .where(F.least(*[f"{column}_at" for column in place]) >= 0)
     )
     values = []
@@ -77,7 +77,7 @@ def catalog_records(blocks: DataFrame) -> DataFrame:
         text = unquote(F.get("fields", f"{column}_at"))
         values.append((parse_decimal(text) if column in EVENT_NUMBERS else text).alias(column))
     return (
-        located.select("*", F.posexplode("lines").alias("line_no", "line"))
+        located.select("*", F.posexplode(non_empty_lines(F.col("text"))).alias("line_no", "line"))
         .withColumns({"record_no": F.expr("first_line + line_no + 1"), "fields": split_fields(F.col("line"))})
         .select(*RECORD_KEY, once(F.struct(*values)).alias("record"))
         .select(*RECORD_KEY, "record.*")
@@ -85,4 +85,4 @@ def catalog_records(blocks: DataFrame) -> DataFrame:
 
 
 def _header_names() -> Column:
-    return F.transform(split_fields(F.coalesce("header", F.lit(""))), unquote)
+    return F.transform(split_fields(F.col("header")), unquote)

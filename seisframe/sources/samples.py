@@ -1,24 +1,41 @@
-"""One way in for the signal jobs, whatever form their input has."""
+"""One way in for the signal jobs: signal CSV files, a ``.parquet`` table of such files or one of samples.
+
+With ``strict``, raw files are validated first and the first invalid one fails the read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks, signal_samples
+from seisframe.operators.chunks import chunk_samples, chunk_waveforms
+from seisframe.operators.segments import segment_waveforms
+from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks, signal_chunks
 from seisframe.sources.tables import read_as
 from seisframe.sources.text_blocks import is_table
 from seisframe.storage import files
 
 
 def read_samples(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
-    """Read indexed samples from signal CSV files, a ``.parquet`` table of such files or one of samples.
+    """Read a signal as indexed samples."""
+    if _holds_samples(spark, path):
+        return read_as(spark, path, "acoustic_samples")
+    return chunk_samples(_file_chunks(spark, path, strict))
+
+
+def read_waveforms(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
+    """Read a signal as the rows of ``segment_waveforms``. Files are in order already and skip the sample rows."""
+    if _holds_samples(spark, path):
+        return segment_waveforms(read_as(spark, path, "acoustic_samples"), size)
+    return chunk_waveforms(_file_chunks(spark, path, strict), size)
 
-    With ``strict``, raw files are validated first and the first invalid one fails the read.
-    """
+
+def _holds_samples(spark: SparkSession, path: str) -> bool:
     files.require(spark, path, "signal input")
-    if is_table(path) and "sample_idx" in spark.read.parquet(str(path)).columns:
-        return read_as(spark, path, "acoustic_samples")
+    return is_table(path) and "sample_idx" in spark.read.parquet(str(path)).columns
+
+
+def _file_chunks(spark: SparkSession, path: str, strict: bool) -> DataFrame:
     blocks = read_signal_blocks(spark, path)
     if strict:
         check_signal_files(blocks, strict=True)
-    return signal_samples(blocks)
+    return signal_chunks(blocks)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.columns import AMPLITUDE, LABEL
+from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL
 from seisframe.errors import InvalidFileError
-from seisframe.functions.csv_text import plain_field
-from seisframe.functions.numbers import is_missing, parse_decimal, parse_int16
+from seisframe.functions.sample_text import count_lines, parse_samples
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.sources import text_blocks
@@ -42,22 +41,23 @@ def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def signal_samples(blocks: DataFrame) -> DataFrame:
-    """Parse every sample line and number it within its run, across file borders.
+def signal_chunks(blocks: DataFrame) -> DataFrame:
+    """Parse each block into a chunk whose ``first_idx`` counts its run's samples, across file borders.
 
-    Only the blocks' line counts are put in order; the lines learn their positions from a join.
+    Only the blocks' line counts are put in order; the blocks learn their positions from a join.
     An unreadable amplitude or label is null and keeps its position. Files with a wrong header
     hold no samples.
     """
-    readable = blocks.withColumn("amplitude_at", _amplitude_field()).where("amplitude_at > 0 AND n_lines > 0")
+    readable = _with_layout(blocks)
     order = ["file_no", "file_name", "first_line"]
-    sizes = materialize(readable.select("run_id", "file_id", *order, "n_lines"))
+    counted = readable.select("run_id", "file_id", *order, count_lines(F.col("text")).alias("n_lines"))
+    sizes = materialize(counted).where("n_lines > 0")
     starts = with_running_total(sizes, "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
     block_key = ["file_id", "first_line"]
     return (
         readable.join(broadcast_if_small(starts.select(*block_key, "first_idx"), sizes.count()), block_key)
-        .select("run_id", "first_idx", "amplitude_at", F.posexplode("lines").alias("line_no", "line"))
-        .select("run_id", F.expr("first_idx + line_no").alias("sample_idx"), *_sample_values())
+        .select(*CHUNK_KEY, _samples())
+        .select(*CHUNK_KEY, "samples.*")
     )
 
 
@@ -67,20 +67,20 @@ def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
     With ``strict``, fail on the first file with a wrong header or a bad amplitude.
     """
     identity = ["file_id", "file_name", "run_id", "header_ok"]
-    samples = (
-        blocks.withColumn("amplitude_at", _amplitude_field())
-        .withColumn("header_ok", F.col("amplitude_at") > 0)
-        .select("*", F.posexplode_outer(F.when(F.col("header_ok"), F.col("lines"))).alias("line_no", "line"))
-        .select(*identity, F.expr("first_line + line_no").alias("position"), *_sample_values())
-    )
-    bad_position = F.when(F.isnull(AMPLITUDE), F.col("position"))
     report = (
-        samples.groupBy(*identity)
+        _with_layout(blocks)
+        .select(*identity, "first_line", _samples())
+        .selectExpr(
+            "* EXCEPT (samples)",
+            f"transform(samples.{AMPLITUDE}, value -> value IS NULL) AS bad",
+            f"size(filter(samples.{LABEL}, value -> value IS NULL)) AS n_missing",
+        )
+        .groupBy(*identity)
         .agg(
-            F.count("position").alias("n_samples"),
-            F.count(bad_position).alias("n_bad_amplitude"),
-            F.count(F.when(is_missing(LABEL), F.col("position"))).alias("n_missing_label"),
-            F.min(bad_position).alias("first_bad_sample"),
+            F.expr("sum(size(bad)) AS n_samples"),
+            F.expr("sum(size(array_remove(bad, false))) AS n_bad_amplitude"),
+            F.expr("sum(n_missing) AS n_missing_label"),
+            F.expr("min(first_line + nullif(array_position(bad, true), 0) - 1) AS first_bad_sample"),
         )
         .withColumn("is_valid", F.expr("header_ok AND n_bad_amplitude = 0"))
     )
@@ -92,15 +92,13 @@ def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
     return report
 
 
-def _amplitude_field() -> Column:
-    """Which field holds the amplitude: 1 or 2, or 0 if the header is not the expected pair."""
-    header = F.col("header")
-    return F.when(header == f"{AMPLITUDE},{LABEL}", 1).when(header == f"{LABEL},{AMPLITUDE}", 2).otherwise(0)
+def _with_layout(blocks: DataFrame) -> DataFrame:
+    """Add ``header_ok`` and ``label_first``, and blank the text below a wrong header."""
+    label_first = F.col("header") == f"{LABEL},{AMPLITUDE}"
+    header_ok = label_first | (F.col("header") == f"{AMPLITUDE},{LABEL}")
+    text = F.when(header_ok, F.col("text")).otherwise("")
+    return blocks.withColumns({"header_ok": header_ok, "label_first": label_first, "text": text})
 
 
-def _sample_values() -> list[Column]:
-    line, amplitude_at = F.col("line"), F.col("amplitude_at")
-    return [
-        parse_int16(plain_field(line, amplitude_at)).alias(AMPLITUDE),
-        parse_decimal(plain_field(line, 3 - amplitude_at)).alias(LABEL),
-    ]
+def _samples() -> Column:
+    return parse_samples(F.col("text"), F.col("label_first")).alias("samples")

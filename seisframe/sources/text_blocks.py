@@ -1,10 +1,11 @@
-"""Raw CSV files as blocks of numbered lines, from a folder or from a table with one file per row.
+"""Raw CSV files as blocks of whole lines, from a folder or from a table with one file per row.
 
-Besides the columns that identify its file, a block has:
+Lines end with LF or CRLF, and empty ones do not count. Besides the columns that identify its
+file, a block has:
 
-* ``header``: the file's first non-empty line, null if it has none;
-* ``lines``: consecutive non-empty lines after the header, and ``n_lines``, their number;
-* ``first_line``: how many such lines the file has before this block.
+* ``header``: the file's first line, '' if it has none;
+* ``text``: some consecutive lines after the header;
+* ``first_line``: how many lines lie between the header and this block.
 
 Every file gives at least one block, so that empty ones can be reported.
 """
@@ -19,37 +20,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.functions.csv_text import non_empty_lines
-from seisframe.functions.evaluation import once
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import spread
 from seisframe.session import small_frame
 from seisframe.storage import files
 from seisframe.storage.scratch import stage
 
-CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2,.zst}"
+CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _BLOCK_KEY = ["path", "split_start", "block_no"]
 
 
 def is_table(path: str) -> bool:
-    """Tell a Parquet table of files from a CSV file or a folder of them."""
+    """Tell a Parquet table from a CSV file or a folder of them."""
     return str(path).rstrip("/").endswith(".parquet")
 
 
 def blocks_of_contents(file_rows: DataFrame) -> DataFrame:
     """Make one block of each row's ``content``, keeping the other columns. Also works on a stream."""
     identity = [name for name in file_rows.columns if name != "content"]
-    n_lines = F.greatest(F.size("lines") - 1, F.lit(0))
     return (
         spread(file_rows, "file_id")
-        .select(*identity, once(non_empty_lines(F.col("content"))).alias("lines"))
+        .fillna("", "content")
+        .withColumn("top", F.regexp_extract("content", r"\A(?:\r?\n)*+[^\n]*", 0))
         .select(
             *identity,
-            F.get("lines", 0).alias("header"),
-            F.lit(0).cast("long").alias("first_line"),
-            n_lines.alias("n_lines"),
-            F.slice("lines", 2, n_lines).alias("lines"),
+            F.regexp_replace("top", r"\r?\n|\r\z", "").alias("header"),
+            F.expr("0L AS first_line"),
+            F.expr("substr(content, length(top) + 2) AS text"),
         )
     )
 
@@ -61,40 +59,28 @@ def blocks_of_folder(spark: SparkSession, path: str) -> DataFrame:
     its order within the split, so the lines themselves are never sorted. ``file_name`` is the
     file's path below the folder, and ``file_id`` a hash of that.
     """
-    text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
-    )
-    schema = "path string, split_start long, block_no long, lines array<string>"
-    packed = stage(
-        lines.where(F.col("line") != "")
-        .mapInArrow(_pack_lines, schema)
-        .withColumns({"n_packed": F.size("lines"), "top_line": F.get("lines", 0)})
-    )
+    raw = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
+    lines = raw.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value")
+    schema = "path string, split_start long, block_no long, n_lines long, top string, text string"
+    packed = stage(lines.where(~F.col("value").isin("", "\r")).mapInArrow(_pack_lines, schema))
 
-    counted = with_running_total(
-        packed.drop("lines"), "before", F.col("n_packed"), order=_BLOCK_KEY[1:], keys=["path"]
-    )
-    headers = counted.where("before = 0").select("path", F.col("top_line").alias("header"))
+    counted = with_running_total(packed.drop("text"), "before", F.col("n_lines"), order=_BLOCK_KEY[1:], keys=["path"])
+    headers = counted.where("before = 0").select("path", F.regexp_replace("top", r"\r\z", "").alias("header"))
     places = stage(counted.join(headers, "path").select(*_BLOCK_KEY, "before", "header"))
-    skipped = (F.col("before") == 0).cast("int")
-    blocks = packed.join(places, _BLOCK_KEY).select(
+    blocks = packed.join(places, _BLOCK_KEY).selectExpr(
         "path",
         "header",
-        (F.col("before") + skipped - 1).alias("first_line"),
-        (F.col("n_packed") - skipped).alias("n_lines"),
-        F.slice("lines", skipped + 1, F.col("n_packed")).alias("lines"),
+        "greatest(before - 1, 0) AS first_line",
+        "if(before = 0, substr(text, length(top) + 2), text) AS text",
     )
 
-    listed = small_frame(spark, [(name,) for name in text.inputFiles()], "path string")
-    empty = (
+    listed = small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
+    without_lines = (
         with_file_identity(listed, path)
-        .join(with_file_identity(places, path), "file_name", "left_anti")
-        .withColumns({"first_line": F.lit(0).cast("long"), "n_lines": F.lit(0)})
+        .join(with_file_identity(places.where("before = 0"), path), "file_name", "left_anti")
+        .selectExpr("*", "'' AS header", "0L AS first_line", "'' AS text")
     )
-    return with_file_identity(blocks, path).unionByName(empty, allowMissingColumns=True)
+    return with_file_identity(blocks, path).unionByName(without_lines)
 
 
 def with_file_identity(rows: DataFrame, folder: str) -> DataFrame:
@@ -102,24 +88,26 @@ def with_file_identity(rows: DataFrame, folder: str) -> DataFrame:
     root = files.absolute(rows.sparkSession, folder).rstrip("/")
     local = F.regexp_replace("path", r"\A[^:/]+:(?://[^/]*)?", "")
     decoded = F.url_decode(F.replace(local, F.lit("+"), F.lit("%2B")))
-    name = F.when(decoded == root, F.substring_index(decoded, "/", -1)).otherwise(
-        F.substr(decoded, F.lit(len(root) + 2))
-    )
+    below_root = F.substr(decoded, F.lit(len(root) + 2))
+    name = F.when(decoded == root, F.substring_index(decoded, "/", -1)).otherwise(below_root)
     others = [column for column in rows.columns if column != "path"]
     return rows.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), *others)
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold the consecutive lines of each file split into arrays, numbered in reading order."""
+    """Join the consecutive lines of each file split into blocks, numbered in reading order."""
     for block_no, batch in enumerate(batches):
         path, split_start, line = batch.columns
         changes = pc.or_(pc.not_equal(path[1:], path[:-1]), pc.not_equal(split_start[1:], split_start[:-1]))
         starts = np.flatnonzero(np.append(True, changes.to_numpy(zero_copy_only=False)))
+        borders = np.append(starts, len(line))
         yield pa.record_batch(
             {
                 "path": path.take(starts),
                 "split_start": split_start.take(starts),
                 "block_no": np.full(len(starts), block_no, np.int64),
-                "lines": pa.ListArray.from_arrays(np.append(starts, len(line)).astype(np.int32), line),
+                "n_lines": np.diff(borders),
+                "top": line.take(starts),
+                "text": pc.binary_join(pa.ListArray.from_arrays(borders.astype(np.int32), line), "\n"),
             }
         )

@@ -1,14 +1,14 @@
 """Assemble segments from a stream of chunks, however late or often those arrive.
 
-State is kept per segment, not per run, so a busy run spreads over all tasks and no state exceeds
-one segment. A completed segment gives up its samples and leaves an empty marker, which is what
-stops a later copy from emitting it again.
+State is kept per span, not per run: one segment of production size, or a few dozen short ones,
+because Spark pays milliseconds for every key it touches. A busy run thus spreads over all tasks and
+no state grows with it. A completed segment gives up its samples and keeps only a flag, which is
+what stops a later copy from emitting it again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -18,19 +18,35 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from seisframe.columns import LABEL, SEGMENT_KEY
-from seisframe.operators.chunks import segment_pieces
+from seisframe.operators.chunks import is_aligned, segment_pieces
 from seisframe.streaming.feeds import thin_out_copies
 
-_STATE = "received binary, amplitudes binary, label double, latest_micros long"
-_COMPLETED = (None, None, None, None)
+_SAMPLES_PER_SPAN = 1 << 16
+_STATE = (
+    "completed array<long>,"
+    " open array<struct<segment_id: long, received: binary, amplitudes: binary, label: double, latest: long>>"
+)
 
 
-class _Segment(NamedTuple):
-    """Which positions have arrived, their amplitudes with NaN for null, and the label or NaN."""
+class _Segment:
+    """Which positions have arrived, their amplitudes and the label (NaN for null) and the latest arrival."""
 
-    received: np.ndarray
-    amplitudes: np.ndarray
-    label: float
+    def __init__(self, size: int, stored: Sequence | None = None) -> None:
+        self.received, self.amplitudes = np.zeros(size, bool), np.zeros(size, np.float32)
+        self.label, self.latest = np.nan, np.iinfo(np.int64).min
+        if stored:
+            mask, values, self.label, self.latest = stored
+            self.received = np.unpackbits(np.frombuffer(mask, np.uint8), count=size).astype(bool)
+            self.amplitudes[self.received] = np.frombuffer(values, np.float32)
+
+    def add(self, start: int, values: np.ndarray, label: float, arrival: int) -> None:
+        self.received[start : start + len(values)] = True
+        self.amplitudes[start : start + len(values)] = values
+        self.label, self.latest = np.fmax(self.label, label), max(self.latest, arrival)
+
+    def stored(self) -> tuple:
+        values = self.amplitudes[self.received]
+        return np.packbits(self.received).tobytes(), values.tobytes(), float(self.label), int(self.latest)
 
 
 def measure_full_segments(
@@ -72,31 +88,33 @@ def _updated_segments(
 ) -> DataFrame:
     schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long")
 
-    def add_pieces(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        received, amplitudes = np.zeros(size, bool), np.zeros(size, np.float32)
-        label, latest = np.nan, np.iinfo(np.int64).min
-        if state.exists:
-            if state.get == _COMPLETED:
-                return
-            mask, values, label, latest = state.get
-            received = np.unpackbits(np.frombuffer(mask, np.uint8), count=size).astype(bool)
-            amplitudes[received] = np.frombuffer(values, np.float32)
-
+    def update_span(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        completed, held = state.getOption or ([], [])
+        completed, held, touched = set(completed), {row[0]: row[1:] for row in held}, {}
         for pieces in frames:
-            for *_, start, values, piece_label, micros in pieces.to_numpy():
-                received[start : start + len(values)] = True
-                amplitudes[start : start + len(values)] = values
-                label, latest = np.fmax(label, piece_label), max(latest, micros)
-
-        carried = (np.packbits(received).tobytes(), amplitudes[received].tobytes(), float(label), int(latest))
-        state.update(_COMPLETED if received.all() else carried)
-        if reported := report(_Segment(received, amplitudes, label)):
-            yield pd.DataFrame([(*key, *reported, latest)], columns=schema.names, dtype=object)
-
+            for *_, segment_id, start, values, label, arrival in pieces.to_numpy():
+                if segment_id not in completed:
+                    if segment_id not in touched:
+                        touched[segment_id] = _Segment(size, held.pop(segment_id, None))
+                    touched[segment_id].add(start, values, label, arrival)
+
+        rows = []
+        for segment_id, segment in touched.items():
+            if segment.received.all():
+                completed.add(segment_id)
+            else:
+                held[segment_id] = segment.stored()
+            if reported := report(segment):
+                rows.append((key[0], segment_id, *reported, segment.latest))
+        state.update((sorted(completed), [(segment_id, *stored) for segment_id, stored in held.items()]))
+        if rows:
+            yield pd.DataFrame(np.array(rows, dtype=object), columns=schema.names)
+
+    span = f"segment_id div {max(1, _SAMPLES_PER_SPAN // size)} AS span"
     return (
-        segment_pieces(thin_out_copies(chunks), size)
-        .select(*SEGMENT_KEY, "start", "amplitudes", LABEL, F.unix_micros("received_at").alias("micros"))
-        .groupBy(*SEGMENT_KEY)
-        .applyInPandasWithState(add_pieces, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+        segment_pieces(thin_out_copies(chunks.where(is_aligned())), size)
+        .selectExpr("run_id", span, "segment_id", "start", "amplitudes", LABEL, "unix_micros(received_at) AS arrival")
+        .groupBy("run_id", "span")
+        .applyInPandasWithState(update_span, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
         .withColumn("last_received_at", F.timestamp_micros("last_received_at"))
     )

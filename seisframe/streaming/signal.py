@@ -9,7 +9,7 @@ from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.models.boosting import boosting_prediction
 from seisframe.models.network import Network
 from seisframe.models.trees import Trees
-from seisframe.operators.chunks import chunk_samples, misaligned_chunks
+from seisframe.operators.chunks import chunk_samples, is_aligned, misaligned_chunks
 from seisframe.operators.metrics import error_metrics
 from seisframe.operators.segments import labelled
 from seisframe.operators.statistics import standard_features
@@ -72,7 +72,7 @@ def live_archive(chunks: DataFrame, output_dir: str, copy_horizon: str | None =
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
         try:
-            samples.write(chunk_samples(batch), number)
+            samples.write(chunk_samples(batch.where(is_aligned())), number)
             quarantine.write(misaligned_chunks(batch), number)
         finally:
             batch.unpersist()

@@ -6,6 +6,8 @@ import json
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
+SEGMENT_SIZE = 150_000
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -76,7 +78,7 @@ class Settings:
 
     seed: int = 42
     test_share: float = 0.2
-    segment_size: int = 150_000
+    segment_size: int = SEGMENT_SIZE
     max_lag: int = 3_000
     strict: bool = False
     forest: ForestSettings = field(default_factory=ForestSettings)

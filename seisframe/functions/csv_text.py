@@ -32,5 +32,4 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Strip a field's enclosing quotes and undo the doubling of inner ones."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return F.when(field.like('"%"'), F.regexp_replace(field, r'\A"|"(")|"\z', "$1")).otherwise(field)

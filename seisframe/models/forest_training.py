@@ -131,6 +131,7 @@ def _fit(pooled: DataFrame, edges: list[list[float]], n_trees: int, settings: Se
             maxBins=max(map(len, edges)) + 1,
             minWeightFractionPerNode=options.min_leaf_share,
             minInfoGain=options.min_gain_share * max(totals[target], 0.0),
+            cacheNodeIds=True,
             seed=settings.seed,
         ).fit(rows)
         return trees_of(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()

@@ -1,7 +1,8 @@
 """Summaries, histograms and densities of numeric columns, one ``column_name`` at a time.
 
 Values must be finite or null; nulls are passed over. Most operators scan their input twice: once
-for a single row of column statistics, then for the result.
+for a single row of column statistics, then for the result. Whatever is broadcast has one row per
+column, bin or grid point.
 """
 
 from __future__ import annotations

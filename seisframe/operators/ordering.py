@@ -45,9 +45,10 @@ def with_running_max(
 
 
 def top_ranked(rows: DataFrame, name: str, order: Sequence[Column | str], count: int) -> DataFrame:
-    """Keep the first ``count`` rows in ``order`` and number them from 1 in the column ``name``."""
-    top = rows.orderBy(*order).limit(count)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    """Keep the first ``count`` rows in ascending ``order`` and number them from 1 in the column ``name``."""
+    entry = F.struct(F.struct(*order).alias("order"), F.struct(*rows.columns).alias("row"))
+    top = rows.orderBy(*order).limit(count).agg(F.sort_array(F.collect_list(entry))["row"].alias("rows"))
+    return top.select(F.posexplode("rows")).select((F.col("pos") + 1).alias(name), "col.*")
 
 
 def with_period(rows: DataFrame, name: str, order: Column, periods: int) -> DataFrame:
@@ -74,7 +75,17 @@ def _aggregate_in_ranges(
             {"_key": F.struct(F.lit(0), *keys), "_range": F.spark_partition_id(), "_value": value}
         )
     )
-    earlier = (Window.unboundedPreceding, -1)
+    earlier, whole = (Window.unboundedPreceding, -1), (Window.unboundedPreceding, Window.unboundedFollowing)
+    within = Window.partitionBy("_key", "_range").orderBy(*order)
+    by_range = ranged.withColumns(
+        {
+            "_earlier_rows": combine("_value").over(within.rowsBetween(*earlier)),
+            "_own_range": combine("_value").over(within.rowsBetween(*whole)),
+        }
+    )
+    if ranged.rdd.getNumPartitions() <= 1:
+        return by_range.selectExpr("*", "NULL AS _earlier_ranges", "NULL AS _all_ranges")
+
     across = Window.partitionBy("_key")
     spanning = (
         ranged.groupBy("_key", "_range")
@@ -88,11 +99,4 @@ def _aggregate_in_ranges(
         )
         .where("_n_ranges > 1")
     )
-    within = Window.partitionBy("_key", "_range").orderBy(*order)
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return ranged.withColumns(
-        {
-            "_earlier_rows": combine("_value").over(within.rowsBetween(*earlier)),
-            "_own_range": combine("_value").over(within.rowsBetween(*whole)),
-        }
-    ).join(F.broadcast(spanning), ["_key", "_range"], "left")
+    return by_range.join(F.broadcast(spanning), ["_key", "_range"], "left")

@@ -5,8 +5,8 @@ order and with no position twice. A segment is one run's positions with equal ``
 size``. It is full if all of them have an amplitude; others are dropped without shifting later
 ones. Its label is the value at its last position, null unless finite.
 
-Everything groups by segment, never by run, so the length of a run does not matter. Samples are
-aggregated in the task that reads them and never cross a shuffle one by one.
+Samples are grouped by segment, never by run, so the length of a run does not matter, and they are
+aggregated in the task that reads them, so little crosses a shuffle.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ import operator
 from collections.abc import Sequence
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, LABEL, SEGMENT_KEY
+from seisframe.config import SEGMENT_SIZE
 from seisframe.functions.numbers import finite_or_null, interpolate, population_std
 from seisframe.operators.ordering import top_ranked, with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
@@ -32,7 +33,7 @@ _STRIP = _SAMPLES_PER_WORD * _WORDS_PER_STRIP
 _NUMBERING_BLOCK = 8192
 
 
-def segment_features(samples: DataFrame, size: int) -> DataFrame:
+def segment_features(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
     """One row per full segment with its seven exact statistics and its label."""
     return segment_features_by_size(samples, [size]).drop("segment_size")
 
@@ -100,7 +101,7 @@ def with_std(totals: DataFrame) -> DataFrame:
     return totals.select("*", _std())
 
 
-def segment_waveforms(samples: DataFrame, size: int) -> DataFrame:
+def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
     """The rows of ``segment_totals``, each with its ``wave``: the 16-bit amplitudes in position order.
 
     Collecting single samples into lists would box and sort each one. Instead a plain hash
@@ -151,7 +152,8 @@ def as_one_signal(samples: DataFrame) -> DataFrame:
     """Join all runs into run 0, in order of ``run_id``, closing up gaps and missing amplitudes.
 
     Only the counts of blocks of positions are put in order. Within a block without gaps a sample's
-    new position is plain arithmetic; just the others need a rank.
+    new position is plain arithmetic; just the others need a rank. Beyond some ten billion samples the
+    block table is no longer broadcast, and the samples are shuffled once, by block.
     """
     block_key = ["run_id", "block"]
     present = samples.where(F.isnotnull(AMPLITUDE)).withColumn("block", F.expr(f"sample_idx div {_NUMBERING_BLOCK}"))
@@ -225,7 +227,7 @@ def strongest_spikes(samples: DataFrame, size: int, count: int) -> DataFrame:
             LABEL,
         )
     )
-    return top_ranked(peaks, "spike_rank", [F.desc("peak"), *SEGMENT_KEY], count)
+    return top_ranked(peaks, "spike_rank", [-F.col("peak"), *SEGMENT_KEY], count)
 
 
 def example_keys(segments: DataFrame) -> list[tuple[int, int]]:
@@ -256,7 +258,7 @@ def labelled(segments: DataFrame) -> DataFrame:
     return segments.where(F.isnotnull(LABEL))
 
 
-def _by_segment(samples: DataFrame, size: int):
+def _by_segment(samples: DataFrame, size: int) -> GroupedData:
     return samples.groupBy("run_id", F.expr(f"sample_idx div {size} AS segment_id"))
 
 

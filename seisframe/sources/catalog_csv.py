@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,26 +65,32 @@ def catalog_records(blocks: DataFrame) -> DataFrame:
     ``record_no`` counts a file's records from 1. Date and time stay text; a number that is absent
     or not a plain decimal is null. Of two columns with the same name, the first counts.
     """
-    place = {
-        column: (F.array_position("names", name) - 1).cast("int").alias(f"{column}_at")
-        for name, column in REQUIRED_COLUMNS.items()
-    }
-    located = (
-        blocks.select("file_id", "first_line", "text", once(_header_names()).alias("names"))
-        .select("file_id", "first_line", "text", *place.values())
-        .where(F.least(*[f"{column}_at" for column in place]) >= 0)
-    )
-    values = []
-    for column in place:
-        text = unquote(F.get("fields", f"{column}_at"))
-        values.append((parse_decimal(text) if column in EVENT_NUMBERS else text).alias(column))
+    places = [f"int(array_position(names, '{name}') - 1) AS {column}_at" for name, column in REQUIRED_COLUMNS.items()]
     return (
-        located.select("*", F.posexplode(non_empty_lines(F.col("text"))).alias("line_no", "line"))
+        blocks.select("file_id", "first_line", "text", once(_header_names()).alias("names"))
+        .selectExpr("* EXCEPT (names)", *places)
+        .where(" AND ".join(f"{column}_at >= 0" for column in REQUIRED_COLUMNS.values()))
+        .select(F.expr("* EXCEPT (text)"), F.posexplode(_lines()).alias("line_no", "line"))
         .withColumns({"record_no": F.expr("first_line + line_no + 1"), "fields": split_fields(F.col("line"))})
-        .select(*RECORD_KEY, once(F.struct(*values)).alias("record"))
+        .select(*RECORD_KEY, once(_record()).alias("record"))
         .select(*RECORD_KEY, "record.*")
     )
 
 
+@cache
 def _header_names() -> Column:
     return F.transform(split_fields(F.col("header")), unquote)
+
+
+@cache
+def _lines() -> Column:
+    return non_empty_lines(F.col("text"))
+
+
+@cache
+def _record() -> Column:
+    def value(column: str) -> Column:
+        text = unquote(F.get("fields", f"{column}_at"))
+        return (parse_decimal(text) if column in EVENT_NUMBERS else text).alias(column)
+
+    return F.struct(*map(value, REQUIRED_COLUMNS.values()))

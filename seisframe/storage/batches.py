@@ -19,11 +19,15 @@ from seisframe.storage.tables import write_table
 
 
 class Batch(NamedTuple):
-    """A finished write: its place in the sequence, a free-form tag and its folder."""
+    """One write: its place in a sequence that counts from 0 without gaps, and a free-form tag."""
 
     number: int
-    tag: str
-    path: str
+    tag: str = "rows"
+
+    @property
+    def folder(self) -> str:
+        """The name of its folder, which sorts by number."""
+        return f"{self.number:012d}-{self.tag}"
 
 
 class BatchTable:
@@ -34,14 +38,17 @@ class BatchTable:
         self.path = path
         self.schema = schema
 
-    def batches(self, before: int | None = None) -> list[Batch]:
-        """List the finished batches in order, optionally only those below a number."""
+    def batches(self) -> list[Batch]:
+        """List the finished batches in order."""
         found = []
         for marker in files.matching(self.spark, self.path, f"[0-9]*-*/{files.SUCCESS_MARKER}"):
-            name = marker.split("/")[-2]
-            number, tag = name.split("-", 1)
-            found.append(Batch(int(number), tag, files.join(self.path, name)))
-        return [batch for batch in found if before is None or batch.number < before]
+            number, tag = marker.split("/")[-2].split("-", 1)
+            found.append(Batch(int(number), tag))
+        return found
+
+    def has(self, batch: Batch) -> bool:
+        """Tell whether one batch is finished, without listing the others."""
+        return files.is_complete(self.spark, files.join(self.path, batch.folder))
 
     def next_number(self) -> int:
         """Give the number that follows the last finished batch."""
@@ -49,14 +56,14 @@ class BatchTable:
 
     def write(self, rows: DataFrame, number: int, tag: str = "rows") -> DataFrame:
         """Store one batch and return it as stored."""
-        return write_table(rows, self.path, f"{number:012d}-{tag}")
+        return write_table(rows, self.path, Batch(number, tag).folder)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """Read the given batches, or all finished ones."""
-        paths = [batch.path for batch in (self.batches() if batches is None else batches)]
-        if not paths:
+        batches = self.batches() if batches is None else batches
+        if not batches:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[files.join(self.path, b.folder) for b in batches])
 
 
 class KeyedTable:
@@ -83,7 +90,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the current rows, or those that batch ``before`` started from."""
-        batches = self._since_snapshot(before)
+        batches = self._since_snapshot(self._changes.next_number() if before is None else before)
         changes = self._changes.read(batches)
         latest = self._latest(changes) if len(batches) > 1 else changes
         return latest.where("NOT _deleted").select(*self.columns)
@@ -103,10 +110,13 @@ class KeyedTable:
             merged = self._latest(changes.unionByName(self._changes.read(earlier)))
             self._changes.write(merged.where("NOT _deleted"), number, "snapshot")
 
-    def _since_snapshot(self, before: int | None) -> list[Batch]:
-        batches = self._changes.batches(before)
-        start = max((i for i, batch in enumerate(batches) if batch.tag == "snapshot"), default=0)
-        return batches[start:]
+    def _since_snapshot(self, before: int) -> list[Batch]:
+        batches = []
+        for number in reversed(range(before)):
+            if self._changes.has(snapshot := Batch(number, "snapshot")):
+                return [*batches, snapshot]
+            batches.append(Batch(number, "changes"))
+        return batches
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))

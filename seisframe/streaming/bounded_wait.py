@@ -18,10 +18,10 @@ from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx,
 from seisframe.operators.ordering import with_running_max
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
-from seisframe.storage.batches import BatchTable, KeyedTable
+from seisframe.storage.batches import Batch, BatchTable, KeyedTable
 from seisframe.storage.scratch import materialize
 from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import LiveJob, checkpointed
+from seisframe.streaming.live_job import LiveJob, checkpointed, pin_segment_size
 
 _COUNTS = ("n_chunks", "n_late_chunks", "n_late_samples", "n_segments")
 # A batch may end amid chunks that arrived together, so the front before the last arrival is kept too.
@@ -40,6 +40,7 @@ class BoundedWaitSegmenter:
 
     def job(self, chunks: DataFrame, copy_horizon: str | None = None) -> LiveJob:
         """The live job over a stream of chunks; its result is ``lateness``."""
+        pin_segment_size(chunks.sparkSession, self.output_dir, self.segment_size)
         counted = distinct_chunks(chunks.where(is_aligned() & (F.size(AMPLITUDE) > 0)), copy_horizon)
         return LiveJob(checkpointed(counted, self.output_dir, "segments").foreachBatch(self.apply), self.lateness)
 
@@ -53,7 +54,8 @@ class BoundedWaitSegmenter:
 
     def open_segments(self, before: int | None = None) -> DataFrame:
         """The segments whose samples are still held, now or when batch ``before`` started."""
-        return self._segments.read(self._segments.batches(before)[-1:]).where("mean IS NULL")
+        before = self._segments.next_number() if before is None else before
+        return self._segments.read([Batch(before - 1)] if before else []).where("mean IS NULL")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Process one batch of distinct, aligned chunks. Repeating a batch gives the same tables."""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seisframe.errors import StorageError
 from seisframe.storage import files
 from seisframe.storage.batches import KeyedTable
 
@@ -33,6 +34,15 @@ def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWrite
     return rows.writeStream.option("checkpointLocation", files.join(output_dir, "checkpoints", name))
 
 
+def pin_segment_size(spark: SparkSession, output_dir: str, size: int) -> None:
+    """Record the size of the segments carried in an output folder, and refuse to resume with another."""
+    folder, marker = files.join(output_dir, "checkpoints"), f"segment_size={size}"
+    for path in files.matching(spark, folder, "segment_size=*"):
+        if not path.endswith(f"/{marker}"):
+            raise StorageError(f"The jobs in '{output_dir}' were started with {path.split('/')[-1]}, not {size}")
+    files.make_folder(spark, files.join(folder, marker))
+
+
 def append_to(rows: DataFrame, output_dir: str, name: str) -> LiveJob:
     """Append each row exactly once to the Parquet table ``name``."""
     path = files.join(output_dir, name)

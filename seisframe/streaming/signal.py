@@ -17,17 +17,18 @@ from seisframe.sources.tables import SCHEMAS
 from seisframe.storage import files
 from seisframe.storage.batches import BatchTable
 from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, upsert_into
+from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, pin_segment_size, upsert_into
 from seisframe.streaming.segmenter import measure_full_segments, segment_progress
 
 
 def live_features(chunks: DataFrame, output_dir: str, size: int) -> LiveJob:
     """Append each segment's statistics and label to ``features`` as soon as it is full."""
-    return append_to(_features(chunks, size).drop("last_received_at"), output_dir, "features")
+    return append_to(_features(chunks, output_dir, size).drop("last_received_at"), output_dir, "features")
 
 
 def live_open_segments(chunks: DataFrame, output_dir: str, size: int) -> LiveJob:
     """Keep ``open_segments`` current: the unfinished segments and the first position that each waits for."""
+    pin_segment_size(chunks.sparkSession, output_dir, size)
     return upsert_into(
         segment_progress(chunks, size),
         output_dir,
@@ -40,7 +41,7 @@ def live_open_segments(chunks: DataFrame, output_dir: str, size: int) -> LiveJob
 
 def live_boosting_scores(chunks: DataFrame, model: Trees, output_dir: str, size: int) -> LiveJob:
     """Append a boosted model's prediction to ``boosting_scores`` whenever a segment becomes full."""
-    scores = _features(chunks, size).select(
+    scores = _features(chunks, output_dir, size).select(
         *SEGMENT_KEY, boosting_prediction(model).alias("predicted"), F.col("last_received_at").alias("ready_at")
     )
     return append_to(scores, output_dir, "boosting_scores")
@@ -48,6 +49,7 @@ def live_boosting_scores(chunks: DataFrame, model: Trees, output_dir: str, size:
 
 def live_network_scores(chunks: DataFrame, network: Network, output_dir: str, size: int) -> LiveJob:
     """Append a network's prediction to ``network_scores`` whenever a segment becomes full."""
+    pin_segment_size(chunks.sparkSession, output_dir, size)
     scores = measure_full_segments(chunks, size, lambda wave: network.predict(wave[None]), ["predicted"])
     return append_to(scores.select(*SEGMENT_KEY, "predicted"), output_dir, "network_scores")
 
@@ -55,7 +57,7 @@ def live_network_scores(chunks: DataFrame, network: Network, output_dir: str, si
 def live_error_monitor(chunks: DataFrame, model: Trees, output_dir: str, size: int) -> LiveJob:
     """Keep each run's MAE, RMSE and R2 of a boosted model current in ``run_errors``."""
     errors = (
-        labelled(_features(chunks, size))
+        labelled(_features(chunks, output_dir, size))
         .withColumn("predicted", boosting_prediction(model))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_segments"), *error_metrics(LABEL, "predicted"))
@@ -81,5 +83,6 @@ def live_archive(chunks: DataFrame, output_dir: str, copy_horizon: str | None =
     return LiveJob(writer.foreachBatch(store), samples.read)
 
 
-def _features(chunks: DataFrame, size: int) -> DataFrame:
+def _features(chunks: DataFrame, output_dir: str, size: int) -> DataFrame:
+    pin_segment_size(chunks.sparkSession, output_dir, size)
     return measure_full_segments(chunks, size, standard_features, SEGMENT_FEATURES)

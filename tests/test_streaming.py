@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from seisframe.errors import StorageError
 from seisframe.plans import catalog_sql, live_sql
 from seisframe.plans.defaults import stored_boosting, stored_forest
 from seisframe.session import small_frame
@@ -127,6 +128,13 @@ def test_csv_files_are_cleaned_as_they_arrive_and_bad_ones_do_not_stop_the_strea
     assert rows_of(rejected.select("file_name", "missing_columns")) == [("bad.csv", "Magnitude")]
 
 
+def test_a_job_does_not_resume_with_another_segment_size(spark, feed, tmp_path):
+    chunks = read_feed(spark, str(feed), "signal_chunks")
+    signal.live_features(chunks, str(tmp_path / "out"), 1_500)
+    with pytest.raises(StorageError, match="segment_size=1500, not 500"):
+        signal.live_features(chunks, str(tmp_path / "out"), 500)
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     copies = spark.range(60_000, numPartitions=2).selectExpr("1L AS run_id", "id % 3 AS first_idx")
     assert thin_out_copies(copies).count() == 2 * 3

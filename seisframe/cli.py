@@ -22,7 +22,7 @@ from seisframe.models.network import load_network
 from seisframe.plans.defaults import TABLE_SETTINGS
 from seisframe.plans.registry import all_queries
 from seisframe.session import build_session
-from seisframe.sources.samples import read_samples
+from seisframe.sources.samples import read_waveforms
 from seisframe.sources.tables import read_as
 from seisframe.storage.tables import write_table
 from seisframe.streaming import catalog as live_catalog
@@ -38,7 +38,8 @@ _SCORING_STREAMS = ("forest-scores", "boosting-scores", "network-scores", "error
 
 def _compare_models(spark: SparkSession, input_path: str, output_dir: str, settings: Settings) -> DataFrame:
     """Train boosted trees and the network on the same segments and compare their test metrics."""
-    return failure_time.compare_models(read_samples(spark, input_path, strict=settings.strict), output_dir, settings)
+    waveforms = read_waveforms(spark, input_path, settings.segment_size, strict=settings.strict)
+    return failure_time.compare_models(waveforms, output_dir, settings)
 
 
 def _upsert_revisions(spark: SparkSession, input_path: str, output_dir: str, _: Settings) -> DataFrame:
@@ -84,8 +85,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("seisframe").setLevel(logging.INFO)
+    conf = dict(option.partition("=")[::2] for option in args.conf)
     try:
-        args.run(build_session(args.master), args, settings).show(_PREVIEW_ROWS)
+        args.run(build_session(args.master, conf), args, settings).show(_PREVIEW_ROWS)
     except SeisframeError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -102,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--test-share", type=float, help="share of rows held out for testing")
     common.add_argument("--strict", action="store_true", default=None, help="fail on an invalid raw file")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark option; repeatable")
 
     parser = argparse.ArgumentParser(prog="seisframe", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
@@ -156,7 +159,7 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 
 def _live_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> LiveJob:
-    output, size = args.output, settings.segment_size
+    output, size, model = args.output, settings.segment_size, args.model
     if args.name == "clean-events":
         return live_catalog.live_clean_events(read_csv_file_feed(spark, args.input, args.files_per_batch), output)
 
@@ -164,13 +167,13 @@ def _live_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     feed = read_feed(spark, args.input, table, args.files_per_batch)
     builders = {
         "drop-report": lambda: live_catalog.live_drop_report(feed, output),
-        "forest-scores": lambda: live_catalog.live_forest_scores(feed, load_forest(spark, args.model), output),
+        "forest-scores": lambda: live_catalog.live_forest_scores(feed, load_forest(spark, model), output),
         "features": lambda: live_signal.live_features(feed, output, size),
         "open-segments": lambda: live_signal.live_open_segments(feed, output, size),
         "bounded-wait": lambda: BoundedWaitSegmenter(spark, output, size, settings.max_lag).job(feed),
         "archive": lambda: live_signal.live_archive(feed, output),
-        "boosting-scores": lambda: live_signal.live_boosting_scores(feed, load_boosting(spark, args.model), output, size),
-        "network-scores": lambda: live_signal.live_network_scores(feed, load_network(spark, args.model), output, size),
-        "error-monitor": lambda: live_signal.live_error_monitor(feed, load_boosting(spark, args.model), output, size),
+        "boosting-scores": lambda: live_signal.live_boosting_scores(feed, load_boosting(spark, model), output, size),
+        "network-scores": lambda: live_signal.live_network_scores(feed, load_network(spark, model), output, size),
+        "error-monitor": lambda: live_signal.live_error_monitor(feed, load_boosting(spark, model), output, size),
     }
     return builders[args.name]()

@@ -33,8 +33,8 @@ def count_lines(text: Column) -> Column:
 def parse_samples(text: Column, label_first: Column) -> Column:
     """A struct of a block's amplitudes and labels, one element per non-empty line.
 
-    An amplitude is null unless it is a whole number that fits 16 bits: it never wraps or rounds. A
-    label is null unless it is a finite decimal. Outer spaces and surplus fields are ignored.
+    An amplitude is null unless it is a whole number that fits 16 bits: it is never wrapped or
+    rounded. A label is null unless it is a finite decimal. Outer spaces and surplus fields are ignored.
     """
 
     def samples(texts: pa.Array, swapped: pa.Array) -> pa.Array:

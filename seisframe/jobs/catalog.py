@@ -64,7 +64,9 @@ def store_clean_events(reports: DataFrame, output_dir: str) -> DataFrame:
     return write_table(cleaning.clean_events(reports), output_dir, "clean_events")
 
 
-def explore_catalog(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+def explore_catalog(
+    spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()
+) -> DataFrame:
     """Run ``load_catalog`` and then ``explore_events`` on what it keeps."""
     return explore_events(load_catalog(spark, input_path, output_dir, settings), RECORD_KEY, output_dir)
 

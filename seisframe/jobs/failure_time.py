@@ -29,6 +29,11 @@ def split_segments(stored: DataFrame, settings: Settings) -> DataFrame:
     return splits.random_split(segments.labelled(stored), SEGMENT_KEY, settings.test_share, settings.seed)
 
 
+def split_waveforms(waveforms: DataFrame, settings: Settings) -> DataFrame:
+    """Store the labelled waveforms for the passes of a fit and add their random ``split``."""
+    return split_segments(stage(segments.labelled(waveforms)), settings)
+
+
 def train_boosting(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
     """The whole feature job: cache segment statistics, then fit, save and evaluate boosted trees.
 
@@ -63,10 +68,10 @@ def train_network(spark: SparkSession, input_path: str, output_dir: str, setting
     return evaluate(split, network_prediction(network), output_dir)
 
 
-def train_kernel_model(samples: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
+def train_kernel_model(waveforms: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
     """Fit the random-kernel model; write ``model`` and ``learning_curve`` and return its test predictions."""
-    spark = samples.sparkSession
-    split = split_waveforms(samples, settings)
+    spark = waveforms.sparkSession
+    split = split_waveforms(waveforms, settings)
     fitted, curve = random_kernels.fit_kernel_model(splits.training(split), settings)
     write_table(curve.coalesce(1), output_dir, "learning_curve")
     path = random_kernels.save_kernel_model(spark, fitted, output_dir, "model")
@@ -74,11 +79,6 @@ def train_kernel_model(samples: DataFrame, output_dir: str, settings: Settings)
     return splits.held_out(split).select(*SEGMENT_KEY, LABEL, predicted.alias("predicted"))
 
 
-def split_waveforms(samples: DataFrame, settings: Settings) -> DataFrame:
-    """Cut and store the labelled waveforms of a signal and add their random ``split``."""
-    return split_segments(stage(segments.labelled(segments.segment_waveforms(samples, settings.segment_size))), settings)
-
-
 def evaluate(split: DataFrame, prediction: Column, output_dir: str) -> DataFrame:
     """Write and return ``predictions``; also write ``test_predictions``, ``test_metrics``, ``actual_vs_predicted``."""
     scored = split.select(*SEGMENT_KEY, LABEL, "split", prediction.alias("predicted"))
@@ -94,13 +94,13 @@ def evaluate(split: DataFrame, prediction: Column, output_dir: str) -> DataFrame
     return predictions
 
 
-def compare_models(samples: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
+def compare_models(waveforms: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
     """Train boosted trees and the network on the same segments and return one row of test metrics for each.
 
     Writes ``test_predictions``, with a column per model, and ``comparison``, rounded for display.
     """
-    spark = samples.sparkSession
-    split = split_waveforms(samples, settings)
+    spark = waveforms.sparkSession
+    split = split_waveforms(waveforms, settings)
     described = segments.with_wave_features(split)
 
     def fit_trees() -> boosting.BoostingFit:
@@ -140,7 +140,8 @@ def score_unlabelled(features: DataFrame, output_dir: str, settings: Settings) -
     fit = boosting.fit_boosting(segments.labelled(features), settings)
     model = boosting.load_boosting(spark, save_trees(spark, fit.model, output_dir, "model"))
     predicted = boosting.boosting_prediction(model).alias("predicted")
-    return write_table(features.where(F.isnull(LABEL)).select(*SEGMENT_KEY, "std", predicted), output_dir, "predictions")
+    scored = features.where(F.isnull(LABEL)).select(*SEGMENT_KEY, "std", predicted)
+    return write_table(scored, output_dir, "predictions")
 
 
 def adapt_boosting(features: DataFrame, model_path: str, output_dir: str, settings: Settings) -> DataFrame:
@@ -153,12 +154,11 @@ def adapt_boosting(features: DataFrame, model_path: str, output_dir: str, settin
     return boosting.learning_curve(split, model)
 
 
-def adapt_network(samples: DataFrame, model_path: str, output_dir: str, settings: Settings) -> DataFrame:
+def adapt_network(waveforms: DataFrame, model_path: str, output_dir: str, settings: Settings) -> DataFrame:
     """Retrain a stored network's output layer, save it as ``model`` and return its learning curve."""
-    spark = samples.sparkSession
+    spark = waveforms.sparkSession
     stored = load_network(spark, model_path)
-    waveforms = segments.labelled(segments.segment_waveforms(samples, settings.segment_size))
-    split = split_segments(materialize(with_hidden_outputs(waveforms, stored)), settings)
+    split = split_segments(materialize(with_hidden_outputs(segments.labelled(waveforms), stored)), settings)
     network, curve = refit_output_layer(split, stored, settings.network)
     save_network(spark, network, output_dir, "model")
     return curve

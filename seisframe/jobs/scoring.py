@@ -10,26 +10,31 @@ from seisframe.jobs.catalog import load_catalog
 from seisframe.models.boosting import boosting_prediction, load_boosting
 from seisframe.models.forest import load_forest, with_forest_predictions, with_residuals
 from seisframe.models.network import load_network, network_prediction
-from seisframe.operators.segments import segment_features
-from seisframe.sources.samples import read_samples, read_waveforms
+from seisframe.sources.samples import read_features, read_waveforms
 from seisframe.storage.tables import write_table
 
 
-def score_catalog(spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str) -> DataFrame:
+def score_catalog(
+    spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str
+) -> DataFrame:
     """Predict magnitude and depth of the events in catalog files with a saved forest."""
     forest = load_forest(spark, model_path)
     scored = with_forest_predictions(load_catalog(spark, input_path, output_dir, settings), forest)
     return write_table(with_residuals(scored), output_dir, "predictions")
 
 
-def score_features(spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str) -> DataFrame:
+def score_features(
+    spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str
+) -> DataFrame:
     """Predict the time to failure of a signal's full segments with a saved boosted model."""
     prediction = boosting_prediction(load_boosting(spark, model_path))
-    samples = read_samples(spark, input_path, strict=settings.strict)
-    return _store(segment_features(samples, settings.segment_size), prediction, output_dir)
+    features = read_features(spark, input_path, settings.segment_size, strict=settings.strict)
+    return _store(features, prediction, output_dir)
 
 
-def score_waveforms(spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str) -> DataFrame:
+def score_waveforms(
+    spark: SparkSession, input_path: str, output_dir: str, settings: Settings, model_path: str
+) -> DataFrame:
     """Predict the time to failure of a signal's full segments with a saved network."""
     prediction = network_prediction(load_network(spark, model_path))
     waveforms = read_waveforms(spark, input_path, settings.segment_size, strict=settings.strict)

@@ -14,7 +14,7 @@ from seisframe.operators import distributions, segments
 from seisframe.operators.chunks import check_chunks, misaligned_chunks
 from seisframe.operators.precursors import volatility_grid
 from seisframe.session import small_frame
-from seisframe.sources.samples import read_samples, read_waveforms
+from seisframe.sources.samples import read_features, read_samples, read_waveforms
 from seisframe.storage import files
 from seisframe.storage.tables import write_table, write_tables
 
@@ -46,8 +46,8 @@ def cached_features(
     if not files.exists(spark, input_path):
         raise MissingInputError(f"No feature cache at '{cache_path}' and no signal input at '{input_path}'")
 
-    samples = read_samples(spark, input_path, strict=settings.strict)
-    features = write_table(segments.segment_features(samples, settings.segment_size), folder, name)
+    built = read_features(spark, input_path, settings.segment_size, strict=settings.strict)
+    features = write_table(built, folder, name)
     if not allow_empty:
         require_segments(features, input_path, settings)
     return features

@@ -175,4 +175,5 @@ def _pooled_r2(target: str, predicted: str) -> Column:
 
 def _squared_deviations(target: str) -> str:
     """The aggregate over bundles that sums their events' squared deviations from the common mean."""
-    return f"(sum(weight * (var_pop_{target} + pow(avg_{target}, 2))) - pow(sum(weight * avg_{target}), 2) / sum(weight))"
+    squares = f"sum(weight * (var_pop_{target} + pow(avg_{target}, 2)))"
+    return f"({squares} - pow(sum(weight * avg_{target}), 2) / sum(weight))"

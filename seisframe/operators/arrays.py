@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # NumPy works on slices of about this many input values, so its temporaries stay in the CPU cache.
 _SLICE_VALUES = 16_384
+_SUM_BLOCK = 16_384
 
 
 def as_matrix(lists: pa.Array) -> np.ndarray:
@@ -49,15 +50,23 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up one vector of ``length`` numbers per partition.
 
-    Spark sums the vectors slot by slot, so just one is collected however many partitions there are.
+    Spark sums the vectors block by block, so just one is collected however many partitions there
+    are, and the adding of a long one is shared among tasks.
     """
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.ravel(partial_sum(batches)).astype(np.float64)
-        used = np.flatnonzero(vector)
-        yield pa.record_batch({"slot": used, "value": vector[used]})
-
-    sums = rows.mapInArrow(slots, "slot long, value double").groupBy("slot").sum("value").toArrow()
-    total = np.zeros(length)
-    total[sums.column(0).to_numpy()] = sums.column(1).to_numpy()
-    return total
+        for start in range(0, length, _SUM_BLOCK):
+            yield pa.record_batch({"start": [start], "values": [vector[start : start + _SUM_BLOCK].tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0.0
+        for batch in batches:
+            total = total + sum(np.frombuffer(values.as_buffer()) for values in batch.column("values"))
+        yield pa.record_batch({"start": batch.column("start")[:1], "values": [total.tobytes()]})
+
+    schema = "start long, values binary"
+    vector = np.zeros(length)
+    for start, values in rows.mapInArrow(cut, schema).groupBy("start").applyInArrow(add, schema).collect():
+        vector[start : start + _SUM_BLOCK] = np.frombuffer(values)
+    return vector

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.functions.numbers import finite_or_null
-from seisframe.operators.segments import with_wave_features, with_wave_totals
+from seisframe.operators.segments import segment_features, with_wave_features, with_wave_totals
 
 # The rows of ``merge_chunks``: a full segment has statistics, an open one its ``pieces``.
 SEGMENT_STATE_SCHEMA = (
@@ -71,6 +71,16 @@ def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
     )
 
 
+def chunk_features(chunks: DataFrame, size: int) -> DataFrame:
+    """The rows of ``segment_features`` from aligned chunks without copies; only the amplitudes are unrolled."""
+    samples = (
+        segment_pieces(chunks, size)
+        .select(*SEGMENT_KEY, "start", LABEL, F.posexplode("amplitudes").alias("offset", AMPLITUDE))
+        .withColumn("sample_idx", F.expr(f"segment_id * {size} + start + offset"))
+    )
+    return segment_features(samples, size)
+
+
 def chunk_waveforms(chunks: DataFrame, size: int) -> DataFrame:
     """The rows of ``segment_waveforms`` from aligned chunks without copies, which are only cut and joined."""
     joined = (

@@ -30,7 +30,7 @@ QUANTILES = {"median": 0.5, "p01": 0.01, "p99": 0.99}
 _SAMPLES_PER_WORD = 4
 _WORDS_PER_STRIP = 8
 _STRIP = _SAMPLES_PER_WORD * _WORDS_PER_STRIP
-_NUMBERING_BLOCK = 8192
+_NUMBERING_BLOCK = 4096
 
 
 def segment_features(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
@@ -152,21 +152,26 @@ def as_one_signal(samples: DataFrame) -> DataFrame:
     """Join all runs into run 0, in order of ``run_id``, closing up gaps and missing amplitudes.
 
     Only the counts of blocks of positions are put in order. Within a block without gaps a sample's
-    new position is plain arithmetic; just the others need a rank. Beyond some ten billion samples the
+    new position is plain arithmetic; just the others need a rank. Beyond some five billion samples the
     block table is no longer broadcast, and the samples are shuffled once, by block.
     """
-    block_key = ["run_id", "block"]
-    present = samples.where(F.isnotnull(AMPLITUDE)).withColumn("block", F.expr(f"sample_idx div {_NUMBERING_BLOCK}"))
+    order = ["run_id", "block"]
+    present = samples.where(F.isnotnull(AMPLITUDE)).selectExpr(
+        "*", f"sample_idx div {_NUMBERING_BLOCK} AS block", "xxhash64(run_id, block) AS block_hash"
+    )
     blocks = materialize(
-        present.groupBy(*block_key).agg(
+        present.groupBy(*order, "block_hash").agg(
             F.expr("count(*) AS n"),
             F.expr("min(sample_idx) AS lowest"),
             F.expr("max(sample_idx) - min(sample_idx) + 1 = count(*) AS unbroken"),
         )
     )
-    starts = materialize(with_running_total(blocks, "start", F.col("n"), order=block_key).drop("n"))
-    located = present.join(broadcast_if_small(starts, starts.count()), block_key)
-    rank = F.row_number().over(Window.partitionBy(*block_key).orderBy("sample_idx")) - 1
+    # Spark looks up one long several times faster than two, so the hash is the key unless it collides.
+    n_blocks, n_hashes = blocks.selectExpr("count(*)", "count(DISTINCT block_hash)").first()
+    key = ["block_hash"] if n_hashes == n_blocks else order
+    starts = with_running_total(blocks, "start", F.col("n"), order=order).select(*key, "start", "lowest", "unbroken")
+    located = present.join(broadcast_if_small(materialize(starts), n_blocks), key)
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy("sample_idx")) - 1
 
     def renumbered(rows: DataFrame, within_block: Column) -> DataFrame:
         position = (F.col("start") + within_block).alias("sample_idx")

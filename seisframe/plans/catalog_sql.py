@@ -16,7 +16,8 @@ _JUDGED_REPORTS = r"""
 parsed AS (
     SELECT *, trim(date_text, ' ') AS bare, try_cast(string_split(time_text, ':') AS INT[]) AS clock,
         CASE WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{4}') AND right(date_text, 4) BETWEEN '1678' AND '2261'
-              AND regexp_full_match(time_text, '\d\d?:\d\d?:\d\d?') AND clock[1] < 24 AND clock[2] < 60 AND clock[3] <= 60
+              AND regexp_full_match(time_text, '\d\d?:\d\d?:\d\d?')
+              AND clock[1] < 24 AND clock[2] < 60 AND clock[3] <= 60
              THEN epoch(try_strptime(date_text, '%m/%d/%Y')) + clock[1] * 3600 + clock[2] * 60 + clock[3]
         END AS with_time,
         CASE WHEN regexp_extract(bare, '\d{4}') NOT BETWEEN '1678' AND '2261' THEN NULL

@@ -20,7 +20,6 @@ from seisframe.plans.defaults import (
     stored_boosting,
     stored_network,
     table_features,
-    table_samples,
     table_waveforms,
 )
 from seisframe.sources.tables import table_path
@@ -48,7 +47,8 @@ def model_comparison_job(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """Test metrics of boosted trees and the network, trained on the same segments."""
-    return jobs.compare_models(table_samples(spark, tables_dir), output_folder(spark, output_dir), settings)
+    waveforms = table_waveforms(spark, tables_dir, settings)
+    return jobs.compare_models(waveforms, output_folder(spark, output_dir), settings)
 
 
 def boosting_learning_curve(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
@@ -80,14 +80,16 @@ def split_leakage_check(spark: SparkSession, tables_dir: str, *, settings: Setti
 
 def network_learning_curve(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The train and test MAE of a newly trained network in each epoch."""
-    return fit_network(jobs.split_waveforms(table_samples(spark, tables_dir), settings), settings)[1]
+    _, curve = fit_network(jobs.split_waveforms(table_waveforms(spark, tables_dir, settings), settings), settings)
+    return curve
 
 
 def random_kernel_regression(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """The test predictions of a newly fitted and saved random-kernel model."""
-    return jobs.train_kernel_model(table_samples(spark, tables_dir), output_folder(spark, output_dir), settings)
+    waveforms = table_waveforms(spark, tables_dir, settings)
+    return jobs.train_kernel_model(waveforms, output_folder(spark, output_dir), settings)
 
 
 def boosting_leaf_refit(
@@ -103,8 +105,8 @@ def network_head_refit(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """The train and test MAE in each epoch of retraining the stored network's output layer."""
-    samples, model_path = table_samples(spark, tables_dir), table_path(tables_dir, "saved_network")
-    return jobs.adapt_network(samples, model_path, output_folder(spark, output_dir), settings)
+    waveforms, model_path = table_waveforms(spark, tables_dir, settings), table_path(tables_dir, "saved_network")
+    return jobs.adapt_network(waveforms, model_path, output_folder(spark, output_dir), settings)
 
 
 def saved_boosting_scores(

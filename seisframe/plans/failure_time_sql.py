@@ -25,8 +25,10 @@ second_layer AS (
            greatest(0, max(bias + list_dot_product(taps, flat[16 * p + 1:16 * p + 160]))) AS value
     FROM (SELECT *, unnest(range(140)) AS p FROM second_filters) GROUP BY ALL),
 units AS (
-    SELECT *, unnest((SELECT [dense_weight[448 * u + 1:448 * u + 448] FOR u IN range(64)] FROM saved_network)) AS weights,
-           unnest((SELECT dense_bias FROM saved_network)) AS bias, unnest((SELECT out_weight FROM saved_network)) AS share
+    SELECT *,
+           unnest((SELECT [dense_weight[448 * u + 1:448 * u + 448] FOR u IN range(64)] FROM saved_network)) AS weights,
+           unnest((SELECT dense_bias FROM saved_network)) AS bias,
+           unnest((SELECT out_weight FROM saved_network)) AS share
     FROM (SELECT run_id, segment_id, list(value ORDER BY place, filter_no) AS flat FROM second_layer GROUP BY ALL)),
 network_output AS (
     SELECT run_id, segment_id,
@@ -40,7 +42,8 @@ BOOSTING_CURVE = statement(
     SEGMENTS,
     BOOSTED,
     """staged AS (
-        SELECT round_no, time_to_failure - sum(node.amount) OVER (PARTITION BY run_id, segment_id ORDER BY round_no) AS error
+        SELECT round_no, time_to_failure
+               - sum(node.amount) OVER (PARTITION BY run_id, segment_id ORDER BY round_no) AS error
         FROM walk WHERE node.feature = 'leaf')""",
     """SELECT round_no, count(error) AS n_segments, sqrt(avg(error ^ 2)) AS rmse
        FROM boosted_trees LEFT JOIN staged USING (round_no) GROUP BY round_no""",

@@ -34,7 +34,8 @@ METRICS = statement(
         SELECT target, count(actual) AS n_events, {errors("actual", "predicted")}
         FROM targets LEFT JOIN by_target USING (target) GROUP BY target)""",
     """SELECT * FROM measured UNION ALL
-       SELECT 'overall', max(n_events), avg(mae), sqrt(avg(rmse ^ 2)), if(count(r2) = 2, avg(r2), NULL) FROM measured""",
+       SELECT 'overall', max(n_events), avg(mae), sqrt(avg(rmse ^ 2)), if(count(r2) = 2, avg(r2), NULL)
+       FROM measured""",
 )
 
 ACTUAL_VS_PREDICTED = statement(
@@ -56,7 +57,8 @@ IMPORTANCES = statement(
         FROM node_errors parent JOIN node_errors child
           ON child.tree_no = parent.tree_no AND child.node_no IN (parent.node.left_node, parent.node.right_node)
         WHERE parent.node.feature != 'leaf' GROUP BY parent.tree_no, parent.node_no, feature)""",
-    "totals AS (SELECT tree_no, sum(gain) AS total, count(*) OVER () AS n FROM gains GROUP BY tree_no HAVING total > 0)",
+    """totals AS (
+        SELECT tree_no, sum(gain) AS total, count(*) OVER () AS n FROM gains GROUP BY tree_no HAVING total > 0)""",
     f"""SELECT feature, coalesce(sum(gain / total / n), 0) AS importance
         FROM (SELECT unnest({list(EVENT_FEATURES)}) AS feature)
         LEFT JOIN (gains JOIN totals USING (tree_no)) USING (feature) GROUP BY feature""",
@@ -66,7 +68,9 @@ CELL_MEAN_BASELINE = statement(
     SPLIT_EVENTS,
     "located AS (SELECT *, floor(longitude) AS lon_cell, floor(latitude) AS lat_cell FROM split_events)",
     "train AS (SELECT * FROM located WHERE split = 'train')",
-    "cells AS (SELECT lon_cell, lat_cell, avg(magnitude) AS cell_magnitude, avg(depth) AS cell_depth FROM train GROUP BY ALL)",
+    """cells AS (
+        SELECT lon_cell, lat_cell, avg(magnitude) AS cell_magnitude, avg(depth) AS cell_depth
+        FROM train GROUP BY ALL)""",
     """scored AS (
         SELECT magnitude, depth, cell_depth IS NULL AS is_fallback,
                coalesce(cell_magnitude, (SELECT avg(magnitude) FROM train)) AS predicted_magnitude,

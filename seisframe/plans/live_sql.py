@@ -24,8 +24,8 @@ LATE_CHUNKS = statement(
     CHUNK_SAMPLES,
     """judged AS (
         SELECT run_id, first_idx, len(acoustic_data) AS n, coalesce(first_idx + 3000 < max(first_idx) OVER (
-            PARTITION BY run_id ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false)
-            AS late
+            PARTITION BY run_id ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), false) AS late
         FROM chunks WHERE len(acoustic_data) > 0)""",
     "on_time AS (SELECT * FROM chunk_samples JOIN judged USING (run_id, first_idx) WHERE NOT late)",
     segments_of("on_time"),

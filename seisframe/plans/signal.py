@@ -65,7 +65,11 @@ def segment_features_full_size(spark: SparkSession, tables_dir: str, *, settings
 
 
 def segment_features_by_size(
-    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, sizes: Sequence[int] = (1_500, 15_000, 150_000)
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    output_dir: str | None = None,
+    sizes: Sequence[int] = (1_500, 15_000, 150_000),
 ) -> DataFrame:
     """The feature tables of several segment sizes, stored in one partition per size."""
     features = segments.segment_features_by_size(table_samples(spark, tables_dir), sizes)
@@ -129,7 +133,9 @@ def volatility_label_grid(spark: SparkSession, tables_dir: str, *, settings: Set
     return precursors.volatility_grid(segments.with_std(labelled_totals(spark, tables_dir, settings)))
 
 
-def feature_label_correlation(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def feature_label_correlation(
+    spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The Pearson correlation of each segment statistic with time to failure."""
     features = segments.labelled(table_features(spark, tables_dir, settings))
     return distributions.correlations(features, SEGMENT_FEATURES, LABEL, "n_segments")

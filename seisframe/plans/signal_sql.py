@@ -53,7 +53,8 @@ sample_texts AS (
           FROM file_lines WHERE amplitude_at > 0)
     WHERE line_no >= 0),
 file_samples AS (
-    SELECT file_id, line_no, run_id, row_number() OVER (PARTITION BY run_id ORDER BY file_no, line_no) - 1 AS sample_idx,
+    SELECT file_id, line_no, run_id,
+           row_number() OVER (PARTITION BY run_id ORDER BY file_no, line_no) - 1 AS sample_idx,
            CASE WHEN regexp_full_match(amplitude, '[+-]?\d+') THEN try_cast(amplitude AS SMALLINT) END AS acoustic_data,
            CASE WHEN regexp_full_match(label, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                  AND isfinite(try_cast(label AS DOUBLE)) THEN try_cast(label AS DOUBLE) END AS time_to_failure
@@ -74,7 +75,8 @@ INDEXED_SAMPLES = statement(FILE_SAMPLES, "SELECT run_id, sample_idx, acoustic_d
 FILE_CHECK = statement(
     FILE_SAMPLES,
     """SELECT file_id, run_id, coalesce(amplitude_at > 0, false) AS header_ok, count(line_no) AS n_samples,
-              n_samples - count(acoustic_data) AS n_bad_amplitude, n_samples - count(time_to_failure) AS n_missing_label,
+              n_samples - count(acoustic_data) AS n_bad_amplitude,
+              n_samples - count(time_to_failure) AS n_missing_label,
               min(line_no) FILTER (acoustic_data IS NULL) AS first_bad_sample,
               header_ok AND n_bad_amplitude = 0 AS is_valid
        FROM file_lines LEFT JOIN file_samples USING (file_id, run_id) GROUP BY file_id, run_id, amplitude_at""",

@@ -63,7 +63,8 @@ def waveforms_normalized(
     split = split_segments(materialize(segments.labelled(table_waveforms(spark, tables_dir, settings))), settings)
     scaler = write_table(fit_scaler(training(split)), folder, "scaler").first()
     wave = standardize(F.col("wave"), scaler.mean, scaler.std).alias("wave")
-    return write_table(split.select(*SEGMENT_KEY, "split", wave, F.col(LABEL).cast("float")), folder, "scaled_waveforms")
+    scaled = split.select(*SEGMENT_KEY, "split", wave, F.col(LABEL).cast("float"))
+    return write_table(scaled, folder, "scaled_waveforms")
 
 
 def waveform_max_pool(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:

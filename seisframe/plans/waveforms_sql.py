@@ -18,8 +18,10 @@ filtered AS (
            unnest([net.conv1_weight[10 * f + 1:10 * f + 10] FOR f IN range(16)]) AS taps
     FROM inputs),
 first_layer AS (
-    SELECT run_id, segment_id, filter_no, [greatest(0, list_max(responses[10 * j + 1:10 * j + 10])) FOR j IN range(149)] AS pooled
-    FROM (SELECT *, [bias + list_dot_product(taps, z[p + 1:p + 10]) FOR p IN range(1490)] AS responses FROM filtered))"""
+    SELECT run_id, segment_id, filter_no,
+           [greatest(0, list_max(responses[10 * j + 1:10 * j + 10])) FOR j IN range(149)] AS pooled
+    FROM (SELECT *, [bias + list_dot_product(taps, z[p + 1:p + 10]) FOR p IN range(1490)] AS responses
+          FROM filtered))"""
 
 FILE_WAVEFORMS = statement(
     FILE_SAMPLES, segments_of("file_samples"), f"SELECT run_id, segment_id, {_AS_FLOATS} FROM segments"

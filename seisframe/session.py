@@ -20,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A megabyte of Parquet holds half a million samples, enough to be worth a task of its own.
     "spark.sql.files.openCostInBytes": "1m",
+    # Loads and micro-batches repeat the same few hundred generated classes; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +36,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A copy of a session with some options changed, which leaves the original's other jobs alone."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for key, value in {**spark.conf.getAll, **options}.items():
+        if inherited.get(key) != value:
+            copy.conf.set(key, value)
+    return copy
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows, such as one per bin or epoch, into a frame that needs no job to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -7,8 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seisframe.operators.chunks import chunk_samples, chunk_waveforms
-from seisframe.operators.segments import segment_waveforms
+from seisframe.operators.chunks import chunk_features, chunk_samples, chunk_waveforms
+from seisframe.operators.segments import segment_features, segment_waveforms
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks, signal_chunks
 from seisframe.sources.tables import read_as
 from seisframe.sources.text_blocks import is_table
@@ -22,8 +22,15 @@ def read_samples(spark: SparkSession, path: str, *, strict: bool = False) -> Dat
     return chunk_samples(_file_chunks(spark, path, strict))
 
 
+def read_features(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
+    """Read a signal as the rows of ``segment_features``."""
+    if _holds_samples(spark, path):
+        return segment_features(read_as(spark, path, "acoustic_samples"), size)
+    return chunk_features(_file_chunks(spark, path, strict), size)
+
+
 def read_waveforms(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
-    """Read a signal as the rows of ``segment_waveforms``. Files are in order already and skip the sample rows."""
+    """Read a signal as the rows of ``segment_waveforms``."""
     if _holds_samples(spark, path):
         return segment_waveforms(read_as(spark, path, "acoustic_samples"), size)
     return chunk_waveforms(_file_chunks(spark, path, strict), size)

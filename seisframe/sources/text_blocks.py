@@ -22,13 +22,16 @@ from pyspark.sql import functions as F
 
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import spread
-from seisframe.session import small_frame
+from seisframe.session import small_frame, with_options
 from seisframe.storage import files
-from seisframe.storage.scratch import stage
+from seisframe.storage.scratch import scratch_folder, stage
+from seisframe.storage.tables import WIDE_ROWS
 
 CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _BLOCK_KEY = ["path", "split_start", "block_no"]
+# Under any lower limit Spark measures its Arrow batch after each row, which costs more than reading a short line.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def is_table(path: str) -> bool:
@@ -59,11 +62,7 @@ def blocks_of_folder(spark: SparkSession, path: str) -> DataFrame:
     its order within the split, so the lines themselves are never sorted. ``file_name`` is the
     file's path below the folder, and ``file_id`` a hash of that.
     """
-    raw = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
-    lines = raw.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value")
-    schema = "path string, split_start long, block_no long, n_lines long, top string, text string"
-    packed = stage(lines.where(~F.col("value").isin("", "\r")).mapInArrow(_pack_lines, schema))
-
+    packed, listed = _stage_blocks(spark, path)
     counted = with_running_total(packed.drop("text"), "before", F.col("n_lines"), order=_BLOCK_KEY[1:], keys=["path"])
     headers = counted.where("before = 0").select("path", F.regexp_replace("top", r"\r\z", "").alias("header"))
     places = stage(counted.join(headers, "path").select(*_BLOCK_KEY, "before", "header"))
@@ -74,7 +73,6 @@ def blocks_of_folder(spark: SparkSession, path: str) -> DataFrame:
         "if(before = 0, substr(text, length(top) + 2), text) AS text",
     )
 
-    listed = small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
     without_lines = (
         with_file_identity(listed, path)
         .join(with_file_identity(places.where("before = 0"), path), "file_name", "left_anti")
@@ -94,6 +92,21 @@ def with_file_identity(rows: DataFrame, folder: str) -> DataFrame:
     return rows.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), *others)
 
 
+def _stage_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the blocks of lines, which fixes how the files were split, and list the files, empty ones too."""
+    reader = with_options(spark, _UNMEASURED_BATCHES).read
+    raw = reader.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
+    packed = (
+        raw.selectExpr("input_file_name() AS path", "input_file_block_start() AS split_start", "value")
+        .where(~F.col("value").isin("", "\r"))
+        .mapInArrow(_pack_lines, "path string, split_start long, block_no long, n_lines long, top string, text string")
+    )
+    staged = files.join(scratch_folder(spark, "text"), "blocks")
+    packed.write.options(**WIDE_ROWS).parquet(staged)
+    listed = small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
+    return spark.read.schema(packed.schema).parquet(staged), listed
+
+
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the consecutive lines of each file split into blocks, numbered in reading order."""
     for block_no, batch in enumerate(batches):

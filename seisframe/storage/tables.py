@@ -13,7 +13,7 @@ from seisframe.session import in_parallel
 from seisframe.storage import files
 
 # A waveform row holds 150,000 values. Small row groups keep a reader's batch within task memory.
-_ARRAY_TABLE_OPTIONS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
+WIDE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "4"}
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # What Spark leaves in a table's folder after a finished or an interrupted write.
@@ -42,7 +42,7 @@ def write_table(
     if file_format == "csv":
         options = _CSV_OPTIONS
     elif any(isinstance(field.dataType, ArrayType) for field in frame.schema):
-        options = _ARRAY_TABLE_OPTIONS
+        options = WIDE_ROWS
     frame.write.save(path, file_format, "overwrite", list(partition_by), **options)
     return spark.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
 

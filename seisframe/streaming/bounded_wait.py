@@ -85,7 +85,8 @@ class BoundedWaitSegmenter:
         for part in (stored.where("mean IS NOT NULL").selectExpr("run_id", "1 AS n_segments"), latest, known):
             tallies = tallies.unionByName(part, allowMissingColumns=True)
         totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
-        self._runs.upsert(tallies.groupBy("run_id").agg(*totals, *[F.max(name).alias(name) for name in _FRONTS]), number)
+        furthest = [F.max(name).alias(name) for name in _FRONTS]
+        self._runs.upsert(tallies.groupBy("run_id").agg(*totals, *furthest), number)
 
 
 def _fronts(arrivals: DataFrame, known: DataFrame) -> DataFrame:

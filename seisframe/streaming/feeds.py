@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Iterator, Tuple
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from seisframe.columns import CHUNK_KEY
 from seisframe.operators.ordering import with_period
@@ -62,7 +62,7 @@ def thin_out_copies(chunks: DataFrame) -> DataFrame:
     """
 
     @F.arrow_udf("boolean")
-    def is_first(key_batches: Iterator[Tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def is_first(key_batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         seen = set()
         for runs, starts in key_batches:
             flags = []
@@ -86,6 +86,6 @@ def distinct_chunks(chunks: DataFrame, horizon: str | None = None) -> DataFrame:
     return thinned.withWatermark("received_at", horizon).dropDuplicates([*CHUNK_KEY, "received_at"])
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None):
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

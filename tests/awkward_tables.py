@@ -179,11 +179,12 @@ def _reports(generator: np.random.Generator) -> list[tuple]:
     rows += [(f"03/{1 + i % 28}/{1965 + i % 50}", "01:02:03", *numbers()) for i in range(200)]
     for place in range(4):
         for bad in (None, math.nan, math.inf, -math.inf):
-            rows.append(("junk" if bad is None else "05/06/1999", "1:1:1", *numbers()[:place], bad, *numbers()[place + 1 :]))
+            spoiled = [*numbers()[:place], bad, *numbers()[place + 1 :]]
+            rows.append(("junk" if bad is None else "05/06/1999", "1:1:1", *spoiled))
     rows += [("05/06/1999", None, 90.0, 180.0, 9.5, -0.0), ("05/06/1999", None, -0.5, 187.25, 5.5, 0.0)] * 2
     codes = [None, "", "q1", "Q1", "q1 ", *[f"code {i}" for i in range(20)], *["busy"] * 12]
     return [
-        (row_id, *row, codes[generator.integers(len(codes))], START + timedelta(hours=int(generator.integers(4)) * 12.5))
+        (row_id, *row, codes[generator.integers(len(codes))], START + timedelta(hours=generator.integers(4) * 12.5))
         for row_id, row in zip([HUGE_ID, *range(-3, len(rows))], rows)
     ]
 
@@ -197,7 +198,7 @@ _CATALOG_FILES = [
     ',20,5.6,"",3,4,,4/5/1999\n'
     '"ケルモ",30,"6,1",,3,4,,4/5/1999\n'
     '"never closed,30,6,,3,4,,4/5/1999\n',
-    "\n".join([_HEADER, *(f"4/5/1999,1:2:3,1,2,6,{text}" for text in ("NA", "nan", "inf", "12d", "1e999", "0x1", "7"))]),
+    "\n".join([_HEADER, *(f"4/5/1999,1:2:3,1,2,6,{text}" for text in "NA nan inf 12d 1e999 0x1 7".split())]),
     "Date ,Time,latitude,Longitude,Magnitude\n4/5/1999,1:2:3,1,2,6\n",
     _HEADER,
     "\n\n",

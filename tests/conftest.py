@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, which never repay the optimizing compiler's effort.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

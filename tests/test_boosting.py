@@ -39,10 +39,9 @@ def test_the_whole_job_beats_the_mean_and_its_saved_model_predicts_the_same(spar
 
 
 def test_each_tree_after_the_first_removes_a_tenth_of_the_residual(spark):
-    others = [f"0D AS {name}" for name in SEGMENT_FEATURES[2:]]
-    segments = spark.range(4).selectExpr(
-        "0 AS run_id", "id AS segment_id", "id div 2 AS mean", "id % 2 AS std", *others, f"10D * mean + 2 * std AS {LABEL}"
-    )
+    features = ["id div 2 AS mean", "id % 2 AS std", *(f"0D AS {name}" for name in SEGMENT_FEATURES[2:])]
+    label = f"10D * mean + 2 * std AS {LABEL}"
+    segments = spark.range(4).selectExpr("0 AS run_id", "id AS segment_id", *features, label)
     stumps = replace(TABLE_SETTINGS, boosting=BoostingSettings(n_rounds=3, max_depth=1))
     curve = boosting.error_curve(segments, boosting.fit_boosting(segments, stumps).model, {("n", "rmse"): "true"})
     assert [rmse for _, _, rmse in rows_of(curve)] == pytest.approx([1, 0.9, 0.81])

@@ -12,10 +12,11 @@ from seisframe.config import BoostingSettings, NetworkSettings
 from seisframe.errors import InvalidModelError, NotEnoughDataError
 from seisframe.jobs.failure_time import split_waveforms
 from seisframe.jobs.scoring import score_waveforms
-from seisframe.models.network import Network, load_network
+from seisframe.models.network import Network, load_network, save_network
 from seisframe.models.network_training import fit_network, loss_gradients
+from seisframe.operators.splits import training
 from seisframe.plans import failure_time
-from seisframe.plans.defaults import TABLE_SETTINGS, stored_network, table_samples
+from seisframe.plans.defaults import TABLE_SETTINGS, stored_network, table_waveforms
 from seisframe.plans.shared_sql import statement
 from seisframe.plans.signal_sql import SPLIT_SEGMENTS
 from seisframe.sources.tables import table_path
@@ -45,7 +46,8 @@ def test_gradients_equal_finite_differences():
 
 
 def test_both_models_beat_the_mean_on_the_same_test_set(spark, large_tables, tmp_path):
-    rows = failure_time.model_comparison_job(spark, large_tables, output_dir=str(tmp_path), settings=FEW_TREES).collect()
+    comparison = failure_time.model_comparison_job(spark, large_tables, output_dir=str(tmp_path), settings=FEW_TREES)
+    rows = comparison.collect()
     assert {row.model for row in rows} == {"boosting", "network"} and len({row[1:3] for row in rows}) == 1
     side_by_side = spark.read.parquet(str(tmp_path / "test_predictions")).toPandas()
     shown = {row.model: row.mae for row in spark.read.parquet(str(tmp_path / "comparison")).collect()}
@@ -54,7 +56,7 @@ def test_both_models_beat_the_mean_on_the_same_test_set(spark, large_tables, tmp
         assert row.mae < 0.6 * row.baseline_mae and shown[row.model] == Decimal(f"{row.mae:.4f}")
 
 
-def test_the_whole_job_shares_the_feature_jobs_split_and_its_saved_model_predicts_the_same(spark, small_tables, tmp_path):
+def test_the_whole_job_shares_its_split_and_its_saved_model_predicts_the_same(spark, small_tables, tmp_path):
     output = tmp_path / "trained"
     predictions = failure_time.waveform_network_job(spark, small_tables, output_dir=str(output), settings=FEW_EPOCHS)
     boosted = failure_time.signal_boosting_job(spark, small_tables, settings=FEW_EPOCHS)
@@ -69,7 +71,7 @@ def test_the_whole_job_shares_the_feature_jobs_split_and_its_saved_model_predict
 
 
 def test_neither_test_segments_nor_partitioning_influence_the_network(spark, small_tables):
-    split = split_waveforms(table_samples(spark, small_tables), FEW_EPOCHS)
+    split = split_waveforms(table_waveforms(spark, small_tables, FEW_EPOCHS), FEW_EPOCHS)
     changes = {"wave": "reverse(wave)", LABEL: "99D", "total": "0L"}
     tampered = split.withColumns({name: F.expr(f"if(split = 'test', {new}, {name})") for name, new in changes.items()})
     (first, curve), (second, _) = (fit_network(rows, FEW_EPOCHS) for rows in (split, tampered.repartition(5)))
@@ -81,8 +83,17 @@ def test_neither_test_segments_nor_partitioning_influence_the_network(spark, sma
     assert losses[1] < losses[0]
 
 
+def test_an_overloaded_waveform_is_predicted_within_the_training_labels(spark, tiny_tables, tmp_path):
+    split = split_waveforms(table_waveforms(spark, tiny_tables, FEW_EPOCHS), FEW_EPOCHS)
+    fitted, _ = fit_network(split, FEW_EPOCHS)
+    network = load_network(spark, save_network(spark, fitted, str(tmp_path), "model"))
+    overloaded = np.resize([32767, -32768, 4], (1, 1_500))
+    assert network.predict(overloaded)[0] in tuple(training(split).agg(F.min(LABEL), F.max(LABEL)).first())
+
+
 def test_head_refit_equals_adam_on_all_rows_at_once(spark, odd_tables, tmp_path):
-    rows = run_sql(statement(SPLIT_SEGMENTS, f"SELECT wave, {LABEL}, split FROM split_segments"), odd_tables).to_pandas()
+    sql = statement(SPLIT_SEGMENTS, f"SELECT wave, {LABEL}, split FROM split_segments")
+    rows = run_sql(sql, odd_tables).to_pandas()
     stored = stored_network(spark, odd_tables)
     inputs = np.column_stack([stored.hidden(np.stack(rows.wave)), np.ones(len(rows))])
     labels, train = rows[LABEL].to_numpy(), (rows.split == "train").to_numpy()

@@ -29,7 +29,9 @@ JOBS = {
     "archive": ("signal_chunks", lambda feed, out, _: signal.live_archive(feed, out, "30 days"), live_sql.ARCHIVE),
     "errors": (
         "signal_chunks",
-        lambda feed, out, models: signal.live_error_monitor(feed, stored_boosting(feed.sparkSession, models), out, SIZE),
+        lambda feed, out, models: signal.live_error_monitor(
+            feed, stored_boosting(feed.sparkSession, models), out, SIZE
+        ),
         live_sql.RUN_ERRORS,
     ),
     "drops": ("quake_catalog", lambda feed, out, _: catalog.live_drop_report(feed, out), live_sql.MONTHLY_DROP_REPORT),

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def max_pool(wave: Column, width: int) -> Column:
     """The greatest value of each ``width`` consecutive positions; a remainder is dropped."""
     slots = F.array_repeat(F.lit(0), F.floor(F.size(wave) / width).cast("int"))
-    return F.transform(slots, lambda _, i: F.array_max(F.slice(wave, i * width + 1, width)))
+    # Inside a lambda, ``slice`` would copy the whole waveform for every window.
+    return F.transform(slots, lambda _, i: F.array_max(F.array(*[wave[i * width + j] for j in range(width)])))
 
 
 def standardize(wave: Column, mean: float | None, std: float | None) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.functions.dates import utc_date
-from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, merge_chunks
+from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, is_aligned, merge_pieces, segment_pieces
 from seisframe.storage import files
 from seisframe.storage.batches import BatchTable
 
@@ -51,6 +51,7 @@ class DailyFeatureCache:
         midnight = datetime.combine(day, time(), timezone.utc)
         arrived = chunks.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + timedelta(1)))
         carried = self._loads.read(self._loads.batches()[-1:]).where("mean IS NULL")
-        merged = merge_chunks(arrived, carried, self.segment_size)
+        pieces = segment_pieces(arrived.where(is_aligned()), self.segment_size)
+        merged = merge_pieces(pieces, carried, self.segment_size)
         new = merged.join(self.features(), list(SEGMENT_KEY), "left_anti")
         self._loads.write(new, self._loads.next_number(), day.isoformat())

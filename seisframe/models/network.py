@@ -7,19 +7,19 @@ flat: convolutions by filter, tap and input channel, the dense layer by unit, po
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seisframe.columns import SEGMENT_KEY
 from seisframe.config import NetworkSettings
 from seisframe.errors import InvalidModelError
 from seisframe.models.store import read_model_table
-from seisframe.operators.arrays import as_lists, map_rows
+from seisframe.operators.arrays import as_lists, as_matrix, map_rows, row_slices
 from seisframe.storage import files
 from seisframe.storage.tables import write_table
 
@@ -132,8 +132,15 @@ def network_prediction(network: Network) -> Column:
 def first_layer_responses(waveforms: DataFrame, network: Network) -> DataFrame:
     """One row per segment and ``filter_no`` of the first convolution, with the filter's ``pooled`` activations."""
 
-    def by_filter(waves: np.ndarray) -> np.ndarray:
-        return network.convolve("conv1", network.scaled(waves))[0].transpose(0, 2, 1)
-
-    responses = map_rows(by_filter, "wave", "array<array<double>>")
-    return waveforms.select(*SEGMENT_KEY, F.posexplode(responses).alias("filter_no", "pooled"))
+    def respond(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waves = as_matrix(batch.column("wave"))
+            for part in row_slices(len(waves), waves.shape[1]):
+                pooled = network.convolve("conv1", network.scaled(waves[part]))[0].swapaxes(1, 2)
+                segment, filter_no = np.indices(pooled.shape[:2], np.int32).reshape(2, -1)
+                keys = {name: batch.column(name)[part].take(segment) for name in SEGMENT_KEY}
+                yield pa.record_batch({**keys, "filter_no": filter_no, "pooled": as_lists(pooled[segment, filter_no])})
+
+    # The result is six times the size of its input, so it is handed back in small parts.
+    schema = "run_id long, segment_id long, filter_no int, pooled array<double>"
+    return waveforms.select(*SEGMENT_KEY, "wave").mapInArrow(respond, schema)

@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# NumPy works on slices of about this many input values, so its temporaries stay in the CPU cache.
 _SLICE_VALUES = 16_384
 _SUM_BLOCK = 16_384
 
@@ -28,6 +27,12 @@ def as_lists(values: np.ndarray) -> pa.Array:
     return nested
 
 
+def row_slices(n_rows: int, values_per_row: int) -> list[slice]:
+    """Cut a batch's rows into parts small enough for NumPy's temporaries to stay in the CPU cache."""
+    step = max(1, _SLICE_VALUES // values_per_row)
+    return [slice(start, start + step) for start in range(0, n_rows, step)]
+
+
 def map_rows(
     function: Callable[[np.ndarray], np.ndarray], vectors: Column | str, result_type: str, fan_out: int = 1
 ) -> Column:
@@ -39,8 +44,8 @@ def map_rows(
     @F.arrow_udf(result_type)
     def mapped(lists: pa.Array) -> pa.Array:
         matrix = as_matrix(lists)
-        step = max(1, _SLICE_VALUES // max(fan_out, matrix.shape[1]))
-        return as_lists(np.concatenate([function(matrix[i : i + step]) for i in range(0, len(matrix), step)]))
+        parts = row_slices(len(matrix), max(fan_out, matrix.shape[1]))
+        return as_lists(np.concatenate([function(matrix[part]) for part in parts]))
 
     return mapped(vectors)
 

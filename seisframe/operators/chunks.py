@@ -13,7 +13,7 @@ from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEG
 from seisframe.functions.numbers import finite_or_null
 from seisframe.operators.segments import segment_features, with_wave_features, with_wave_totals
 
-# The rows of ``merge_chunks``: a full segment has statistics, an open one its ``pieces``.
+# The rows of ``merge_pieces``: a full segment has statistics, an open one its ``pieces``.
 SEGMENT_STATE_SCHEMA = (
     f"run_id long, segment_id long, {', '.join(f'{name} double' for name in (*SEGMENT_FEATURES, LABEL))},"
     " received_at timestamp, pieces array<struct<start: int, amplitudes: array<smallint>>>"
@@ -94,16 +94,15 @@ def chunk_waveforms(chunks: DataFrame, size: int) -> DataFrame:
     return with_wave_totals(joined.where(f"size(wave) = {size} AND {_WITHOUT_NULLS}"))
 
 
-def merge_chunks(chunks: DataFrame, open_segments: DataFrame, size: int) -> DataFrame:
-    """Add chunks to the segments left open so far and return all of them in ``SEGMENT_STATE_SCHEMA``.
+def merge_pieces(pieces: DataFrame, open_segments: DataFrame, size: int) -> DataFrame:
+    """Add pieces to the segments left open so far and return all of them in ``SEGMENT_STATE_SCHEMA``.
 
     Copies count once. ``received_at`` is that of a segment's latest chunk. A segment that is
     complete but has a null amplitude can never be used and is dropped.
     """
     carried = open_segments.select(*SEGMENT_KEY, F.inline("pieces"), LABEL, "received_at")
     gathered = (
-        segment_pieces(chunks.where(is_aligned()), size)
-        .select(*carried.columns)
+        pieces.select(*carried.columns)
         .unionByName(carried)
         .groupBy(*SEGMENT_KEY)
         .agg(

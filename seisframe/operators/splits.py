@@ -28,8 +28,9 @@ _AFTER_ALL_DIGESTS = "g"
 
 def random_split(rows: DataFrame, key: Sequence[str], test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add ``split``: 'test' for the first ``ceil(n * test_share)`` shuffled rows, else 'train'."""
-    part = _part_number(rows, key, seed, lambda n: [_test_size(n, test_share)])
-    return rows.withColumn("split", F.when(part == 0, "test").otherwise("train"))
+    digest = _shuffle_digest(key, seed)
+    (first_train,) = _borders(rows, digest, lambda n: [_test_size(n, test_share)])
+    return rows.withColumn("split", F.when(digest < first_train, "test").otherwise("train"))
 
 
 def split_with_folds(
@@ -45,11 +46,10 @@ def split_with_folds(
         size, larger = divmod(n - n_test, folds)
         return [n_test, *(size + (fold < larger) for fold in range(folds - 1))]
 
-    return (
-        rows.withColumn("fold", _part_number(rows, key, seed, part_sizes) - 1)
-        .withColumn("split", F.expr("if(fold < 0, 'test', 'train')"))
-        .withColumn("fold", F.expr("if(fold < 0, NULL, fold)"))
-    )
+    digest = _shuffle_digest(key, seed)
+    first_train, *later_folds = _borders(rows, digest, part_sizes)
+    fold = F.when(digest >= first_train, sum((digest >= border).cast("int") for border in later_folds))
+    return rows.withColumns({"fold": fold, "split": F.when(digest < first_train, "test").otherwise("train")})
 
 
 def time_ordered_split(segments: DataFrame, test_share: float = 0.2) -> DataFrame:
@@ -85,8 +85,7 @@ def split_summary(rows: DataFrame, targets: Sequence[str], count_name: str = "n_
     )
 
 
-def shuffle_digest(key: Sequence[str], seed: int) -> Column:
-    """A row's place in the seeded shuffle."""
+def _shuffle_digest(key: Sequence[str], seed: int) -> Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), *key))
 
 
@@ -102,9 +101,8 @@ def _test_size(n: int, test_share: float) -> int:
     return math.ceil(n * Fraction(str(test_share)))
 
 
-def _part_number(rows: DataFrame, key: Sequence[str], seed: int, part_sizes: Callable[[int], list[int]]) -> Column:
-    """Number consecutive parts of the shuffle from 0; ``part_sizes(n)`` sizes all but the last."""
-    digest = shuffle_digest(key, seed)
+def _borders(rows: DataFrame, digest: Column, part_sizes: Callable[[int], list[int]]) -> list[str]:
+    """Find the texts that cut the ordered digests into parts; ``part_sizes(n)`` sizes all but the last."""
     digests = rows.select(digest.alias("digest"))
     width = _DIGITS_PER_PASS
     counts = _count_prefixes(digests, width)
@@ -119,7 +117,7 @@ def _part_number(rows: DataFrame, key: Sequence[str], seed: int, part_sizes: Cal
         counts = _count_prefixes(candidates, width)
         searches = [_narrow(search, counts) if search.rank else search for search in searches]
 
-    return sum((digest >= search.prefix).cast("int") for search in searches)
+    return [search.prefix for search in searches]
 
 
 def _count_prefixes(digests: DataFrame, width: int) -> list[tuple[str, int]]:

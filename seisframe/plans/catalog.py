@@ -13,7 +13,7 @@ from seisframe.operators.ordering import with_period
 from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, table_events
 from seisframe.sources.catalog_csv import check_headers, read_catalog_blocks
 from seisframe.sources.tables import read_table, table_path
-from seisframe.storage.scratch import materialize
+from seisframe.storage.scratch import stage
 from seisframe.storage.tables import write_table
 
 
@@ -104,20 +104,20 @@ def epicentre_sample(spark: SparkSession, tables_dir: str, *, settings: Settings
 
 def catalog_split(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Whether each event is for training or testing, by the settings' seed and test share."""
-    keys = materialize(table_events(spark, tables_dir).select(*REPORT_KEY))
+    keys = stage(table_events(spark, tables_dir).select(*REPORT_KEY))
     return splits.random_split(keys, REPORT_KEY, settings.test_share, settings.seed)
 
 
 def catalog_folds(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The cross-validation fold of each training event."""
-    keys = materialize(table_events(spark, tables_dir).select(*REPORT_KEY))
+    keys = stage(table_events(spark, tables_dir).select(*REPORT_KEY))
     split = splits.split_with_folds(keys, REPORT_KEY, settings.forest.folds, settings.test_share, settings.seed)
     return splits.training(split).drop("split")
 
 
 def catalog_split_summary(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The size of each part of the split, and each target's range and mean in it."""
-    events = materialize(table_events(spark, tables_dir).select(*REPORT_KEY, *EVENT_TARGETS))
+    events = stage(table_events(spark, tables_dir).select(*REPORT_KEY, *EVENT_TARGETS))
     split = splits.random_split(events, REPORT_KEY, settings.test_share, settings.seed)
     return splits.split_summary(split, EVENT_TARGETS, "n_events")
 

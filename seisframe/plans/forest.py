@@ -15,7 +15,7 @@ from seisframe.operators import metrics, splits
 from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, stored_forest, table_events
 from seisframe.session import small_frame
 from seisframe.sources.tables import table_path
-from seisframe.storage.scratch import materialize
+from seisframe.storage.scratch import stage
 from seisframe.storage.tables import write_table
 
 
@@ -31,7 +31,7 @@ def forest_grid_search(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """The cross-validated score of each forest size; the best is refitted and saved."""
-    events = materialize(table_events(spark, tables_dir))
+    events = stage(table_events(spark, tables_dir))
     split = splits.split_with_folds(events, REPORT_KEY, settings.forest.folds, settings.test_share, settings.seed)
     return jobs.search_forest_size(splits.training(split), REPORT_KEY, output_folder(spark, output_dir), settings)[0]
 
@@ -40,7 +40,7 @@ def forest_test_metrics(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """The held-out accuracy of a newly fitted and saved forest, per target and overall."""
-    events = materialize(table_events(spark, tables_dir))
+    events = stage(table_events(spark, tables_dir))
     return jobs.train_fixed_forest(events, REPORT_KEY, output_folder(spark, output_dir), settings)
 
 
@@ -79,7 +79,7 @@ def saved_forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actual_vs_predicted_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events by bin of actual value and of the stored forest's prediction, per target."""
-    scored = materialize(_scored_events(spark, tables_dir).select(*EVENT_TARGETS, *forest.PREDICTIONS.values()))
+    scored = stage(_scored_events(spark, tables_dir).select(*EVENT_TARGETS, *forest.PREDICTIONS.values()))
     return metrics.actual_vs_predicted_grid(scored, forest.PREDICTIONS, "n_events")
 
 
@@ -88,5 +88,5 @@ def _scored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split_events(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
-    events = materialize(table_events(spark, tables_dir))
+    events = stage(table_events(spark, tables_dir))
     return splits.random_split(events, REPORT_KEY, settings.test_share, settings.seed)

@@ -24,8 +24,7 @@ from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import spread
 from seisframe.session import small_frame, with_options
 from seisframe.storage import files
-from seisframe.storage.scratch import scratch_folder, stage
-from seisframe.storage.tables import WIDE_ROWS
+from seisframe.storage.scratch import stage
 
 CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
@@ -101,10 +100,7 @@ def _stage_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
         .where(~F.col("value").isin("", "\r"))
         .mapInArrow(_pack_lines, "path string, split_start long, block_no long, n_lines long, top string, text string")
     )
-    staged = files.join(scratch_folder(spark, "text"), "blocks")
-    packed.write.options(**WIDE_ROWS).parquet(staged)
-    listed = small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
-    return spark.read.schema(packed.schema).parquet(staged), listed
+    return stage(packed, spark), small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

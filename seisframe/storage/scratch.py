@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.errors import StorageError
 from seisframe.storage import files
-from seisframe.storage.tables import write_table
+from seisframe.storage.tables import WIDE_ROWS
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -25,9 +25,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into Parquet; better than ``materialize`` if later passes need few columns."""
-    return write_table(frame, scratch_folder(frame.sparkSession, "staged"), "rows")
+def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute a frame once into Parquet and read it back, in the session ``reader`` if one is given.
+
+    This beats ``materialize`` where rows are many or wide and later passes need few of their columns.
+    """
+    path = files.join(scratch_folder(frame.sparkSession, "staged"), "rows")
+    frame.write.options(**WIDE_ROWS).parquet(path)
+    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -10,16 +10,18 @@ maximum, groups samples by segment only, and keeps what the next batch needs in
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.columns import AMPLITUDE, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
-from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx, is_aligned, merge_chunks
+from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
+from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx, is_aligned, merge_pieces, segment_pieces
 from seisframe.operators.ordering import with_running_max
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
 from seisframe.storage.batches import Batch, BatchTable, KeyedTable
-from seisframe.storage.scratch import materialize
+from seisframe.storage.scratch import materialize, stage
 from seisframe.streaming.feeds import distinct_chunks
 from seisframe.streaming.live_job import LiveJob, checkpointed, pin_segment_size
 
@@ -33,15 +35,18 @@ class BoundedWaitSegmenter:
     """Writes each full segment's statistics once and counts, per run, what came too late."""
 
     def __init__(self, spark: SparkSession, output_dir: str, segment_size: int, max_lag: int) -> None:
-        self.output_dir, self.segment_size, self.max_lag = output_dir, segment_size, max_lag
+        self.spark = spark
+        self.output_dir = output_dir
+        self.segment_size = segment_size
+        self.max_lag = max_lag
         self._segments = BatchTable(spark, files.join(output_dir, "segments"), SEGMENT_STATE_SCHEMA)
         run_schema = ", ".join(f"{name} long" for name in ("run_id", *_COUNTS, *_FRONTS))
         self._runs = KeyedTable(spark, files.join(output_dir, "runs"), run_schema, ["run_id"])
 
     def job(self, chunks: DataFrame, copy_horizon: str | None = None) -> LiveJob:
         """The live job over a stream of chunks; its result is ``lateness``."""
-        pin_segment_size(chunks.sparkSession, self.output_dir, self.segment_size)
-        counted = distinct_chunks(chunks.where(is_aligned() & (F.size(AMPLITUDE) > 0)), copy_horizon)
+        pin_segment_size(self.spark, self.output_dir, self.segment_size)
+        counted = distinct_chunks(chunks.where(is_aligned()), copy_horizon)
         return LiveJob(checkpointed(counted, self.output_dir, "segments").foreachBatch(self.apply), self.lateness)
 
     def lateness(self) -> DataFrame:
@@ -59,40 +64,60 @@ class BoundedWaitSegmenter:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Process one batch of distinct, aligned chunks. Repeating a batch gives the same tables."""
-        chunks = materialize(batch.withColumn("arrival", F.unix_micros("received_at")))
-        arrivals = chunks.groupBy("run_id", "arrival").agg(F.max("first_idx").alias("lead"))
-        known = self._runs.read(before=number).join(chunks.select("run_id").distinct(), "run_id", "left_semi")
-        fronts = materialize(_fronts(arrivals, known))
+        pieces = self._staged_pieces(batch)
+        fronts = materialize(_fronts(pieces, self._runs.read(before=number)))
         n_fronts = fronts.count()
-        judged = chunks.join(broadcast_if_small(fronts, n_fronts), ["run_id", "arrival"]).withColumn(
-            "late", F.expr(f"coalesce(first_idx < earlier_front - {self.max_lag}, false)")
-        )
-        latest = fronts.groupBy("run_id").agg(
-            F.expr("max(arrival) AS last_arrival"),
-            F.expr("max(lead) AS front"),
-            F.expr("max(earlier_front) AS earlier_front"),
-        )
-
-        merged = merge_chunks(judged.where("NOT late"), self.open_segments(number), self.segment_size)
+        by_arrival = broadcast_if_small(fronts.select("run_id", "arrival", "earlier_front"), n_fronts)
+        late = F.expr(f"coalesce(chunk_idx < earlier_front - {self.max_lag}, false) AS late")
+        judged = pieces.join(by_arrival, ["run_id", "arrival"]).select("*", late)
+
+        merged = merge_pieces(judged.where("NOT late"), self.open_segments(number), self.segment_size)
+        by_run = fronts.groupBy("run_id").agg((F.max("earlier_front") - self.max_lag).alias("earliest_start"))
         # Only a chunk that starts at or before a gap can fill it, and by now that chunk would be late.
-        hopeless = first_missing_idx(self.segment_size) < F.col("earlier_front") - self.max_lag
-        kept = merged.join(broadcast_if_small(latest, n_fronts), "run_id", "left").where(~hopeless.eqNullSafe(True))
-        stored = self._segments.write(kept.select(*merged.columns), number)
-
-        tallies = judged.selectExpr(
-            "run_id", "1 AS n_chunks", "int(late) AS n_late_chunks", f"if(late, size({AMPLITUDE}), 0) AS n_late_samples"
-        )
-        for part in (stored.where("mean IS NOT NULL").selectExpr("run_id", "1 AS n_segments"), latest, known):
-            tallies = tallies.unionByName(part, allowMissingColumns=True)
-        totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
-        furthest = [F.max(name).alias(name) for name in _FRONTS]
-        self._runs.upsert(tallies.groupBy("run_id").agg(*totals, *furthest), number)
-
-
-def _fronts(arrivals: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``earlier_front`` to each run's arrivals, after restating its history as two more arrivals."""
-    history = known.selectExpr(
-        "run_id", f"stack(2, {_BEFORE_ALL_ARRIVALS}L, earlier_front, last_arrival, front) AS (arrival, lead)"
+        hopeless = first_missing_idx(self.segment_size) < F.col("earliest_start")
+        kept = merged.join(broadcast_if_small(by_run, n_fronts), "run_id", "left").where(~hopeless.eqNullSafe(True))
+        stored = self._segments.write(kept.drop("earliest_start"), number)
+        self._runs.upsert(_run_totals(fronts, judged, stored.where("mean IS NOT NULL")), number)
+
+    def _staged_pieces(self, batch: DataFrame) -> DataFrame:
+        """Store a batch's pieces and read them back outside the stream, whose session cannot split skewed joins."""
+        chunks = batch.selectExpr("*", "first_idx AS chunk_idx", "unix_micros(received_at) AS arrival")
+        opens_chunk = f"segment_id * {self.segment_size} + start = chunk_idx AS opens_chunk"
+        pieces = segment_pieces(chunks, self.segment_size).selectExpr("*", "size(amplitudes) AS length", opens_chunk)
+        return stage(pieces, self.spark)
+
+
+def _fronts(pieces: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run in the batch and arrival: its greatest ``first_idx`` as ``lead``, and ``earlier_front``.
+
+    A run's past is restated as two more arrivals, the second of which carries its counts so far.
+    """
+    arrivals = pieces.selectExpr("run_id", "arrival", "chunk_idx AS lead", "NULL AS counts")
+    past = runs.join(pieces.select("run_id").distinct(), "run_id", "left_semi").selectExpr(
+        "run_id",
+        f"stack(2, {_BEFORE_ALL_ARRIVALS}L, earlier_front, NULL, last_arrival, front, ({', '.join(_COUNTS)}))"
+        " AS (arrival, lead, counts)",
+    )
+    merged = (
+        arrivals.unionByName(past)
+        .groupBy("run_id", "arrival")
+        .agg(F.max("lead").alias("lead"), *[F.max(f"counts.{name}").alias(name) for name in _COUNTS])
     )
-    merged = arrivals.unionByName(history).groupBy("run_id", "arrival").agg(F.max("lead").alias("lead"))
     return with_running_max(merged, "earlier_front", F.col("lead"), order=["arrival"], keys=["run_id"])
+
+
+def _run_totals(fronts: DataFrame, judged: DataFrame, completed: DataFrame) -> DataFrame:
+    """The new row of each run in the batch: its earlier counts plus the batch's, and its fronts."""
+    parts = [
+        fronts.withColumnsRenamed({"arrival": "last_arrival", "lead": "front"}),
+        judged.selectExpr(
+            "run_id",
+            "int(opens_chunk) AS n_chunks",
+            "int(late AND opens_chunk) AS n_late_chunks",
+            "if(late, length, 0) AS n_late_samples",
+        ),
+        completed.selectExpr("run_id", "1 AS n_segments"),
+    ]
+    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy("run_id").agg(*counts, *[F.max(name).alias(name) for name in _FRONTS])

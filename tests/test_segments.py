@@ -83,6 +83,12 @@ def test_pooling_drops_the_remainder_and_scaling_needs_a_deviation(spark):
     assert tuple(row.first()) == ([1, -3], [], [0, -1.5, -3, -2, 4], None)
 
 
+def test_a_waveform_of_production_size_is_pooled(spark):
+    amplitudes = np.resize(AMPLITUDES, 150_000)
+    pooled = segments.segment_waveforms(as_samples(spark, amplitudes)).select(max_pool(F.col("wave"), 10)).first()[0]
+    assert pooled == amplitudes.reshape(-1, 10).max(axis=1).tolist()
+
+
 def test_run_percentiles_are_the_exact_order_statistics(spark, odd_tables):
     samples = table_samples(spark, odd_tables).toArrow().to_pandas().dropna(subset="acoustic_data")
     expected = [

@@ -17,7 +17,7 @@ from seisframe.models import boosting, random_kernels
 from seisframe.models.network import load_network, network_prediction, save_network
 from seisframe.models.network_training import fit_network, refit_output_layer, with_hidden_outputs
 from seisframe.models.trees import save_trees
-from seisframe.operators import metrics, segments, splits
+from seisframe.operators import highlights, metrics, segments, splits
 from seisframe.session import in_parallel
 from seisframe.sources.samples import read_waveforms
 from seisframe.storage.scratch import materialize, stage
@@ -63,7 +63,7 @@ def train_network(spark: SparkSession, input_path: str, output_dir: str, setting
     split = split_segments(waveforms, settings)
     fitted, curve = fit_network(split, settings)
     network = load_network(spark, save_network(spark, fitted, output_dir, "model"))
-    examples = segments.unrolled(split, segments.example_keys(split))
+    examples = highlights.unrolled(split, highlights.example_keys(split))
     write_tables(spark, output_dir, learning_curve=curve.coalesce(1), example_waveforms=examples)
     return evaluate(split, network_prediction(network), output_dir)
 

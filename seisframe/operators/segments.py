@@ -11,26 +11,21 @@ aggregated in the task that reads them, so little crosses a shuffle.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, LABEL, SEGMENT_KEY
 from seisframe.config import SEGMENT_SIZE
 from seisframe.functions.numbers import finite_or_null, interpolate, population_std
-from seisframe.operators.ordering import top_ranked, with_running_total
-from seisframe.operators.partitioning import broadcast_if_small
-from seisframe.storage.scratch import materialize
 
 QUANTILES = {"median": 0.5, "p01": 0.01, "p99": 0.99}
 
 _SAMPLES_PER_WORD = 4
 _WORDS_PER_STRIP = 8
 _STRIP = _SAMPLES_PER_WORD * _WORDS_PER_STRIP
-_NUMBERING_BLOCK = 4096
 
 
 def segment_features(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
@@ -48,7 +43,7 @@ def segment_features_by_size(samples: DataFrame, sizes: Sequence[int]) -> DataFr
     counts = (
         samples.where(F.isnotnull(AMPLITUDE))
         .groupBy("run_id", *[F.expr(f"sample_idx div {size} AS id_{size}") for size in sizes], AMPLITUDE)
-        .agg(F.count("*").alias("n"), *[_last_label(size).alias(f"label_{size}") for size in sizes])
+        .agg(F.count("*").alias("n"), *[last_label(size).alias(f"label_{size}") for size in sizes])
     )
     views = ", ".join(f"({size} AS segment_size, id_{size} AS segment_id, label_{size} AS label)" for size in sizes)
     summaries = (
@@ -90,8 +85,8 @@ def segment_totals(samples: DataFrame, size: int) -> DataFrame:
     This is the cheapest way to learn which segments exist.
     """
     return (
-        _by_segment(samples, size)
-        .agg(finite_or_null(_last_label(size)).alias(LABEL), *_sums())
+        by_segment(samples, size)
+        .agg(finite_or_null(last_label(size)).alias(LABEL), *_sums())
         .where(F.col("n_samples") == size)
     )
 
@@ -120,7 +115,7 @@ def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame
         )
         .groupBy(*SEGMENT_KEY, "strip")
         .agg(
-            _last_label(size).alias(LABEL),
+            last_label(size).alias(LABEL),
             *_sums(),
             *[F.expr(f"bit_or(bits) FILTER (WHERE word = {i}) AS {word}") for i, word in enumerate(words)],
         )
@@ -148,126 +143,18 @@ def as_float32(waveforms: DataFrame) -> DataFrame:
     return waveforms.select(*SEGMENT_KEY, F.col("wave").cast("array<float>"), F.col(LABEL).cast("float"))
 
 
-def as_one_signal(samples: DataFrame) -> DataFrame:
-    """Join all runs into run 0, in order of ``run_id``, closing up gaps and missing amplitudes.
-
-    Only the counts of blocks of positions are put in order. Within a block without gaps a sample's
-    new position is plain arithmetic; just the others need a rank. Beyond some five billion samples the
-    block table is no longer broadcast, and the samples are shuffled once, by block.
-    """
-    order = ["run_id", "block"]
-    present = samples.where(F.isnotnull(AMPLITUDE)).selectExpr(
-        "*", f"sample_idx div {_NUMBERING_BLOCK} AS block", "xxhash64(run_id, block) AS block_hash"
-    )
-    blocks = materialize(
-        present.groupBy(*order, "block_hash").agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(sample_idx) AS lowest"),
-            F.expr("max(sample_idx) - min(sample_idx) + 1 = count(*) AS unbroken"),
-        )
-    )
-    # Spark looks up one long several times faster than two, so the hash is the key unless it collides.
-    n_blocks, n_hashes = blocks.selectExpr("count(*)", "count(DISTINCT block_hash)").first()
-    key = ["block_hash"] if n_hashes == n_blocks else order
-    starts = with_running_total(blocks, "start", F.col("n"), order=order).select(*key, "start", "lowest", "unbroken")
-    located = present.join(broadcast_if_small(materialize(starts), n_blocks), key)
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy("sample_idx")) - 1
-
-    def renumbered(rows: DataFrame, within_block: Column) -> DataFrame:
-        position = (F.col("start") + within_block).alias("sample_idx")
-        return rows.select(F.lit(0).cast("long").alias("run_id"), position, AMPLITUDE, LABEL)
-
-    return renumbered(located.where("unbroken"), F.expr("sample_idx - lowest")).unionByName(
-        renumbered(located.where("NOT unbroken"), rank)
-    )
-
-
-def check_runs(samples: DataFrame, size: int) -> DataFrame:
-    """Per run: its gaps and missing values, its full segments and the rows that no full segment uses."""
-    segments = _by_segment(samples, size).agg(
-        F.count("*").alias("n_present"),
-        F.count(AMPLITUDE).alias("n_amplitudes"),
-        F.count(finite_or_null(F.col(LABEL))).alias("n_labels"),
-        F.max("sample_idx").alias("last_idx"),
-    )
-    return segments.groupBy("run_id").agg(
-        F.expr("sum(n_present) AS n_rows"),
-        F.expr("max(last_idx) - sum(n_present) + 1 AS n_missing_positions"),
-        F.expr("sum(n_present - n_amplitudes) AS n_null_amplitudes"),
-        F.expr("sum(n_present - n_labels) AS n_missing_labels"),
-        F.expr(f"count_if(n_amplitudes = {size}) AS n_full_segments"),
-        F.expr(f"sum(if(n_amplitudes = {size}, 0, n_present)) AS n_unused_rows"),
-        F.expr(f"any(n_amplitudes = {size}) AS is_usable"),
-    )
-
-
-def run_percentiles(samples: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Per run and percent, the least amplitude that at least this share of the run does not exceed.
-
-    A run of any length has at most 65,536 distinct amplitudes, so counting them is cheaper than a
-    quantile sketch and has no error.
-    """
-    run = Window.partitionBy("run_id")
-    counts = samples.where(F.isnotnull(AMPLITUDE)).groupBy("run_id", AMPLITUDE).count()
-    return (
-        counts.withColumns({"up_to": F.sum("count").over(run.orderBy(AMPLITUDE)), "n": F.sum("count").over(run)})
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .where("greatest(1, (n * percent + 99) div 100) BETWEEN up_to - count + 1 AND up_to")
-        .select("run_id", "percent", "n", F.col(AMPLITUDE).cast("double").alias("estimate"))
-    )
-
-
-def strongest_spikes(samples: DataFrame, size: int, count: int) -> DataFrame:
-    """Rank the ``count`` full segments with the greatest absolute amplitude and locate its first occurrence."""
-    # One number orders samples by height, then earliness, which keeps this a plain hash aggregation.
-    spike = F.expr(f"max(abs(bigint({AMPLITUDE})) * {size} + ({size} - 1 - sample_idx % {size})) AS spike")
-    peaks = (
-        _by_segment(samples, size)
-        .agg(spike, F.count(AMPLITUDE).alias("n"), finite_or_null(_last_label(size)).alias(LABEL))
-        .where(F.col("n") == size)
-        .selectExpr(
-            *SEGMENT_KEY,
-            f"int(spike div {size}) AS peak",
-            f"segment_id * {size} + ({size} - 1 - spike % {size}) AS peak_idx",
-            LABEL,
-        )
-    )
-    return top_ranked(peaks, "spike_rank", [-F.col("peak"), *SEGMENT_KEY], count)
-
-
-def example_keys(segments: DataFrame) -> list[tuple[int, int]]:
-    """The keys of the first and the sixth segment, or of the last if there are fewer."""
-    leading = [tuple(row) for row in segments.select(*SEGMENT_KEY).orderBy(*SEGMENT_KEY).take(6)]
-    return sorted({*leading[:1], *leading[-1:]})
-
-
-def samples_of(samples: DataFrame, size: int, keys: Sequence[tuple[int, int]]) -> DataFrame:
-    """Keep the samples of a few named segments, with a filter that reaches the Parquet scan."""
-    wanted = [
-        (F.col("run_id") == run) & F.col("sample_idx").between(segment * size, (segment + 1) * size - 1)
-        for run, segment in keys
-    ]
-    return samples.where(reduce(operator.or_, wanted, F.lit(False)))
-
-
-def unrolled(waveforms: DataFrame, keys: Sequence[tuple[int, int]]) -> DataFrame:
-    """One row per sample of a few named waveforms, each with its segment's label."""
-    wanted = [(F.col("run_id") == run) & (F.col("segment_id") == segment) for run, segment in keys]
-    return waveforms.where(reduce(operator.or_, wanted, F.lit(False))).select(
-        *SEGMENT_KEY, F.posexplode("wave").alias("sample_offset", "amplitude"), LABEL
-    )
-
-
 def labelled(segments: DataFrame) -> DataFrame:
     """Keep the segments that have a label."""
     return segments.where(F.isnotnull(LABEL))
 
 
-def _by_segment(samples: DataFrame, size: int) -> GroupedData:
+def by_segment(samples: DataFrame, size: int) -> GroupedData:
+    """Group samples by ``run_id`` and ``segment_id``."""
     return samples.groupBy("run_id", F.expr(f"sample_idx div {size} AS segment_id"))
 
 
-def _last_label(size: int) -> Column:
+def last_label(size: int) -> Column:
+    """The aggregate that picks the value at a segment's last position, whatever the row order."""
     return F.expr(f"max(CASE WHEN sample_idx % {size} = {size - 1} THEN {LABEL} END)")
 
 

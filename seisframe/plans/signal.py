@@ -11,7 +11,7 @@ from seisframe.config import Settings
 from seisframe.jobs import signal as jobs
 from seisframe.jobs.daily_features import DailyFeatureCache
 from seisframe.jobs.failure_time import split_segments
-from seisframe.operators import distributions, precursors, segments, splits
+from seisframe.operators import distributions, highlights, precursors, runs, segments, splits
 from seisframe.operators.statistics import SPIKE_STATISTICS, Statistic, custom_statistics
 from seisframe.plans.defaults import (
     TABLE_SETTINGS,
@@ -40,7 +40,7 @@ def signal_file_check(spark: SparkSession, tables_dir: str, *, strict: bool = Fa
 
 def signal_run_check(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Per run: its gaps and missing values, its full segments and the samples these leave unused."""
-    return segments.check_runs(table_samples(spark, tables_dir), settings.segment_size)
+    return runs.check_runs(table_samples(spark, tables_dir), settings.segment_size)
 
 
 def chunk_length_check(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def chunk_length_check(spark: SparkSession, tables_dir: str, *, output_dir: str
 
 def run_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The median and the 1st and 99th percentile of each whole run's amplitudes."""
-    return segments.run_percentiles(table_samples(spark, tables_dir), (1, 50, 99))
+    return runs.run_percentiles(table_samples(spark, tables_dir), (1, 50, 99))
 
 
 def segment_features(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
@@ -60,7 +60,7 @@ def segment_features(spark: SparkSession, tables_dir: str, *, settings: Settings
 
 def segment_features_full_size(spark: SparkSession, tables_dir: str, *, settings: Settings = Settings()) -> DataFrame:
     """The same at the production size, with all runs joined into one gapless signal."""
-    signal = segments.as_one_signal(table_samples(spark, tables_dir))
+    signal = runs.as_one_signal(table_samples(spark, tables_dir))
     return segments.segment_features(signal, settings.segment_size).drop("run_id")
 
 
@@ -115,7 +115,7 @@ def top_spike_segments(
     spark: SparkSession, tables_dir: str, *, count: int = 100, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
     """The segments with the strongest spikes, and how near to failure they lie."""
-    return segments.strongest_spikes(table_samples(spark, tables_dir), settings.segment_size, count)
+    return highlights.strongest_spikes(table_samples(spark, tables_dir), settings.segment_size, count)
 
 
 def label_histogram(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:

@@ -11,7 +11,7 @@ from seisframe.functions.waves import max_pool, standardize
 from seisframe.jobs.failure_time import split_segments
 from seisframe.jobs.signal import load_waveforms
 from seisframe.models.network import first_layer_responses
-from seisframe.operators import segments
+from seisframe.operators import highlights, runs, segments
 from seisframe.operators.scaling import fit_scaler
 from seisframe.operators.splits import training
 from seisframe.plans.defaults import (
@@ -36,15 +36,15 @@ def waveform_load_job(
 
 def segment_waveforms_full_size(spark: SparkSession, tables_dir: str, *, settings: Settings = Settings()) -> DataFrame:
     """Waveforms of the production size, with all runs joined into one gapless signal."""
-    signal = segments.as_one_signal(table_samples(spark, tables_dir))
+    signal = runs.as_one_signal(table_samples(spark, tables_dir))
     return segments.as_float32(segments.segment_waveforms(signal, settings.segment_size)).drop("run_id")
 
 
 def example_waveforms(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The first and the sixth full segment, sample by sample."""
     samples, size = table_samples(spark, tables_dir), settings.segment_size
-    keys = segments.example_keys(segments.segment_totals(samples, size))
-    return segments.unrolled(segments.segment_waveforms(segments.samples_of(samples, size, keys), size), keys)
+    keys = highlights.example_keys(segments.segment_totals(samples, size))
+    return highlights.unrolled(segments.segment_waveforms(highlights.samples_of(samples, size, keys), size), keys)
 
 
 def waveform_scaler(

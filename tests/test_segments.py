@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import SEGMENT_FEATURES
 from seisframe.functions.waves import max_pool, standardize
-from seisframe.operators import partitioning, segments
+from seisframe.operators import partitioning, runs, segments
 from seisframe.operators.statistics import custom_statistics, standard_features
 from seisframe.plans import signal
 from seisframe.plans.defaults import table_samples
@@ -66,7 +66,7 @@ def test_one_signal_is_numbered_the_same_without_a_broadcast(spark, many_partiti
     generator = np.random.default_rng(2)
     positions = np.cumsum(generator.choice([1, 2, 9_000], len(AMPLITUDES), p=[0.9, 0.05, 0.05]))
     run_ids = np.sort(generator.integers(-3, 3, len(AMPLITUDES)))
-    joined = segments.as_one_signal(as_samples(spark, AMPLITUDES, positions, run_ids))
+    joined = runs.as_one_signal(as_samples(spark, AMPLITUDES, positions, run_ids))
     assert rows_of(joined) == [(0, i, value, positions[i] / 8) for i, value in enumerate(AMPLITUDES)]
 
 

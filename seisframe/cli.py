@@ -27,13 +27,11 @@ from seisframe.sources.tables import read_as
 from seisframe.storage.tables import write_table
 from seisframe.streaming import catalog as live_catalog
 from seisframe.streaming import signal as live_signal
-from seisframe.streaming.bounded_wait import BoundedWaitSegmenter
+from seisframe.streaming.bounded_wait import live_lateness
 from seisframe.streaming.feeds import read_csv_file_feed, read_feed
 from seisframe.streaming.live_job import LiveJob
 
 _PREVIEW_ROWS = 10
-_STREAMS = ("clean-events", "drop-report", "features", "open-segments", "bounded-wait", "archive")
-_SCORING_STREAMS = ("forest-scores", "boosting-scores", "network-scores", "error-monitor")
 
 
 def _compare_models(spark: SparkSession, input_path: str, output_dir: str, settings: Settings) -> DataFrame:
@@ -71,12 +69,26 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "score-waveforms": scoring.score_waveforms,
 }
 
+# For each live job: the kind of feed it reads, the function that sets it up and the one that loads its model.
+_STREAMS = {
+    "clean-events": ("catalog_files", live_catalog.live_clean_events, None),
+    "drop-report": ("quake_catalog", live_catalog.live_drop_report, None),
+    "forest-scores": ("quake_catalog", live_catalog.live_forest_scores, load_forest),
+    "features": ("signal_chunks", live_signal.live_features, None),
+    "open-segments": ("signal_chunks", live_signal.live_open_segments, None),
+    "bounded-wait": ("signal_chunks", live_lateness, None),
+    "archive": ("signal_chunks", live_signal.live_archive, None),
+    "boosting-scores": ("signal_chunks", live_signal.live_boosting_scores, load_boosting),
+    "network-scores": ("signal_chunks", live_signal.live_network_scores, load_network),
+    "error-monitor": ("signal_chunks", live_signal.live_error_monitor, load_boosting),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result and return the exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command == "stream" and args.name in _SCORING_STREAMS and not args.model:
+    if args.command == "stream" and _STREAMS[args.name][-1] and not args.model:
         parser.error(f"the stream '{args.name}' needs --model")
     try:
         settings = _settings(args)
@@ -121,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_run_query)
 
     stream = commands.add_parser("stream", parents=[common], help="Run a live job on a folder in which files arrive.")
-    stream.add_argument("name", choices=_STREAMS + _SCORING_STREAMS)
+    stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--model", help="the saved model, for the jobs that score")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     stream.add_argument("--follow", metavar="INTERVAL", help="keep running, e.g. '10 seconds'; else catch up and stop")
@@ -138,15 +150,14 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    model = {"model_path": args.model} if args.model else {}
-    return _JOBS[args.command](spark, args.input, args.output, settings, **model)
+    job = _JOBS[args.command]
+    return job(spark, args.input, args.output, settings, **_accepted(job, model_path=args.model))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     query = all_queries()[args.name]
-    offered = {"output_dir": args.output, "settings": settings, "strict": settings.strict}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    return write_table(query(spark, args.input, **accepted), args.output, args.name, file_format=args.format)
+    options = _accepted(query, output_dir=args.output, settings=settings, strict=settings.strict)
+    return write_table(query(spark, args.input, **options), args.output, args.name, file_format=args.format)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -159,21 +170,15 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 
 def _live_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> LiveJob:
-    output, size, model = args.output, settings.segment_size, args.model
-    if args.name == "clean-events":
-        return live_catalog.live_clean_events(read_csv_file_feed(spark, args.input, args.files_per_batch), output)
-
-    table = "quake_catalog" if args.name in ("drop-report", "forest-scores") else "signal_chunks"
-    feed = read_feed(spark, args.input, table, args.files_per_batch)
-    builders = {
-        "drop-report": lambda: live_catalog.live_drop_report(feed, output),
-        "forest-scores": lambda: live_catalog.live_forest_scores(feed, load_forest(spark, model), output),
-        "features": lambda: live_signal.live_features(feed, output, size),
-        "open-segments": lambda: live_signal.live_open_segments(feed, output, size),
-        "bounded-wait": lambda: BoundedWaitSegmenter(spark, output, size, settings.max_lag).job(feed),
-        "archive": lambda: live_signal.live_archive(feed, output),
-        "boosting-scores": lambda: live_signal.live_boosting_scores(feed, load_boosting(spark, model), output, size),
-        "network-scores": lambda: live_signal.live_network_scores(feed, load_network(spark, model), output, size),
-        "error-monitor": lambda: live_signal.live_error_monitor(feed, load_boosting(spark, model), output, size),
-    }
-    return builders[args.name]()
+    table, build, load_model = _STREAMS[args.name]
+    if table == "catalog_files":
+        feed = read_csv_file_feed(spark, args.input, args.files_per_batch)
+    else:
+        feed = read_feed(spark, args.input, table, args.files_per_batch)
+    model = load_model(spark, args.model) if load_model else None
+    return build(feed, args.output, **_accepted(build, settings=settings, model=model))
+
+
+def _accepted(function: Callable, **offered) -> dict:
+    """The offered keyword arguments that a function takes."""
+    return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}

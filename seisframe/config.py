@@ -74,12 +74,18 @@ class Settings:
     """Everything that a job's result depends on, apart from its input.
 
     With ``strict``, an invalid raw file fails the job instead of being reported and passed over.
+
+    Live signal jobs wait for chunks, and remember what they have seen, without limit. A ``horizon``
+    such as '30 days' bounds their state: they ignore chunks whose ``received_at`` lies that far
+    behind the feed's latest, and give up segments that have been silent for as long. ``max_lag`` is
+    the bounded-wait job's own limit, in samples within a run.
     """
 
     seed: int = 42
     test_share: float = 0.2
     segment_size: int = SEGMENT_SIZE
     max_lag: int = 3_000
+    horizon: str | None = None
     strict: bool = False
     forest: ForestSettings = field(default_factory=ForestSettings)
     boosting: BoostingSettings = field(default_factory=BoostingSettings)

@@ -11,8 +11,7 @@ from seisframe.config import Settings
 from seisframe.plans.defaults import TABLE_SETTINGS, stored_boosting, stored_forest, stored_network
 from seisframe.sources.tables import read_table
 from seisframe.storage.scratch import scratch_folder
-from seisframe.streaming import catalog, signal
-from seisframe.streaming.bounded_wait import BoundedWaitSegmenter
+from seisframe.streaming import bounded_wait, catalog, signal
 from seisframe.streaming.feeds import replay
 from seisframe.streaming.live_job import LiveJob
 
@@ -25,55 +24,40 @@ _ARRIVAL_ORDER = {
 
 def stream_segment_features(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The statistics of every segment that the chunk feed fills."""
-    size = settings.segment_size
-    return _backfill(spark, tables_dir, "signal_chunks", lambda feed, out: signal.live_features(feed, out, size))
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_features, settings)
 
 
 def stream_open_segments(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The segments that the chunk feed leaves unfinished, and the first position that each waits for."""
-    size = settings.segment_size
-    return _backfill(spark, tables_dir, "signal_chunks", lambda feed, out: signal.live_open_segments(feed, out, size))
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_open_segments, settings)
 
 
 def stream_late_chunks(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Per run, the chunks dropped for lagging more than ``settings.max_lag`` and the segments filled by the rest."""
+    return _backfill(spark, tables_dir, "signal_chunks", bounded_wait.live_lateness, settings)
 
-    def job(feed: DataFrame, out: str) -> LiveJob:
-        return BoundedWaitSegmenter(spark, out, settings.segment_size, settings.max_lag).job(feed)
 
-    return _backfill(spark, tables_dir, "signal_chunks", job)
-
-
-def stream_sample_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_sample_archive(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Every sample of the chunk feed, once, with its position."""
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_archive)
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_archive, settings)
 
 
 def stream_boosting_scores(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The stored boosted model's prediction for every segment that the chunk feed fills."""
-
-    def job(feed: DataFrame, out: str) -> LiveJob:
-        return signal.live_boosting_scores(feed, stored_boosting(spark, tables_dir), out, settings.segment_size)
-
-    return _backfill(spark, tables_dir, "signal_chunks", job)
+    model = stored_boosting(spark, tables_dir)
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_boosting_scores, settings, model)
 
 
 def stream_network_scores(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The stored network's prediction for every segment that the chunk feed fills."""
-
-    def job(feed: DataFrame, out: str) -> LiveJob:
-        return signal.live_network_scores(feed, stored_network(spark, tables_dir), out, settings.segment_size)
-
-    return _backfill(spark, tables_dir, "signal_chunks", job)
+    model = stored_network(spark, tables_dir)
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_network_scores, settings, model)
 
 
 def stream_error_monitor(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The stored boosted model's MAE, RMSE and R2 for each run of the chunk feed."""
-
-    def job(feed: DataFrame, out: str) -> LiveJob:
-        return signal.live_error_monitor(feed, stored_boosting(spark, tables_dir), out, settings.segment_size)
-
-    return _backfill(spark, tables_dir, "signal_chunks", job)
+    model = stored_boosting(spark, tables_dir)
+    return _backfill(spark, tables_dir, "signal_chunks", signal.live_error_monitor, settings, model)
 
 
 def stream_catalog_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +72,9 @@ def stream_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored forest's predictions for every clean report of the catalog feed."""
-
-    def job(feed: DataFrame, out: str) -> LiveJob:
-        return catalog.live_forest_scores(feed, stored_forest(spark, tables_dir), out)
-
-    return _backfill(spark, tables_dir, "quake_catalog", job)
+    return _backfill(spark, tables_dir, "quake_catalog", catalog.live_forest_scores, stored_forest(spark, tables_dir))
 
 
-def _backfill(spark: SparkSession, tables_dir: str, table: str, job: Callable[[DataFrame, str], LiveJob]) -> DataFrame:
+def _backfill(spark: SparkSession, tables_dir: str, table: str, job: Callable[..., LiveJob], *options) -> DataFrame:
     rows, output_dir = read_table(spark, tables_dir, table), scratch_folder(spark, "live")
-    return replay(rows, table, F.expr(_ARRIVAL_ORDER[table]), lambda feed: job(feed, output_dir))
+    return replay(rows, table, F.expr(_ARRIVAL_ORDER[table]), lambda feed: job(feed, output_dir, *options))

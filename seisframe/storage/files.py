@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from seisframe.errors import MissingInputError, StorageError
@@ -56,14 +58,22 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Create a new folder that disappears with its contents when the application ends."""
-    path = join(parent, name)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.mkdirs(location):
-        raise StorageError(f"Could not create a new folder at '{path}'")
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A newly created folder of unique name, removed when the application ends or its ``with`` block does."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = join(parent, f"{purpose}-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        if self._system.exists(self._location) or not self._system.mkdirs(self._location):
+            raise StorageError(f"Could not create a new folder at '{self.path}'")
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

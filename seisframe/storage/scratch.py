@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ from seisframe.storage.tables import WIDE_ROWS
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty shared folder that lasts as long as the application."""
-    return files.make_temporary_folder(spark, _shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    return files.TemporaryFolder(spark, _shared_folder(spark), purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -30,9 +31,20 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
     This beats ``materialize`` where rows are many or wide and later passes need few of their columns.
     """
-    path = files.join(scratch_folder(frame.sparkSession, "staged"), "rows")
+    return _write_and_read(frame, scratch_folder(frame.sparkSession, "staged"), reader or frame.sparkSession)
+
+
+@contextmanager
+def briefly_staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """``stage`` for the length of a ``with`` block, for jobs that do it again and again."""
+    with files.TemporaryFolder(reader, _shared_folder(reader), "staged") as folder:
+        yield _write_and_read(frame, folder, reader)
+
+
+def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    path = files.join(folder, "rows")
     frame.write.options(**WIDE_ROWS).parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
+from seisframe.config import Settings
 from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx, is_aligned, merge_pieces, segment_pieces
 from seisframe.operators.ordering import with_running_max
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
 from seisframe.storage.batches import Batch, BatchTable, KeyedTable
-from seisframe.storage.scratch import materialize, stage
+from seisframe.storage.scratch import briefly_staged, materialize
 from seisframe.streaming.feeds import distinct_chunks
 from seisframe.streaming.live_job import LiveJob, checkpointed, pin_segment_size
 
@@ -31,24 +32,25 @@ _FRONTS = ("last_arrival", "front", "earlier_front")
 _BEFORE_ALL_ARRIVALS = -(1 << 62)
 
 
+def live_lateness(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
+    """Run a ``BoundedWaitSegmenter`` on a stream of chunks; the job's result is its ``lateness``."""
+    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
+    segmenter = BoundedWaitSegmenter(chunks.sparkSession, output_dir, settings)
+    counted = distinct_chunks(chunks.where(is_aligned()), settings.horizon)
+    return LiveJob(checkpointed(counted, output_dir, "segments").foreachBatch(segmenter.apply), segmenter.lateness)
+
+
 class BoundedWaitSegmenter:
     """Writes each full segment's statistics once and counts, per run, what came too late."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, segment_size: int, max_lag: int) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, settings: Settings) -> None:
         self.spark = spark
-        self.output_dir = output_dir
-        self.segment_size = segment_size
-        self.max_lag = max_lag
+        self.segment_size = settings.segment_size
+        self.max_lag = settings.max_lag
         self._segments = BatchTable(spark, files.join(output_dir, "segments"), SEGMENT_STATE_SCHEMA)
         run_schema = ", ".join(f"{name} long" for name in ("run_id", *_COUNTS, *_FRONTS))
         self._runs = KeyedTable(spark, files.join(output_dir, "runs"), run_schema, ["run_id"])
 
-    def job(self, chunks: DataFrame, copy_horizon: str | None = None) -> LiveJob:
-        """The live job over a stream of chunks; its result is ``lateness``."""
-        pin_segment_size(self.spark, self.output_dir, self.segment_size)
-        counted = distinct_chunks(chunks.where(is_aligned()), copy_horizon)
-        return LiveJob(checkpointed(counted, self.output_dir, "segments").foreachBatch(self.apply), self.lateness)
-
     def lateness(self) -> DataFrame:
         """Per run: its chunks, the late ones and their samples, and its full segments."""
         return self._runs.read().select("run_id", *_COUNTS)
@@ -64,7 +66,14 @@ class BoundedWaitSegmenter:
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Process one batch of distinct, aligned chunks. Repeating a batch gives the same tables."""
-        pieces = self._staged_pieces(batch)
+        chunks = batch.selectExpr("*", "first_idx AS chunk_idx", "unix_micros(received_at) AS arrival")
+        opens_chunk = f"segment_id * {self.segment_size} + start = chunk_idx AS opens_chunk"
+        pieces = segment_pieces(chunks, self.segment_size).selectExpr("*", "size(amplitudes) AS length", opens_chunk)
+        # The stream's own session has adaptive execution switched off and could not split a skewed join.
+        with briefly_staged(pieces, self.spark) as staged:
+            self._apply_pieces(staged, number)
+
+    def _apply_pieces(self, pieces: DataFrame, number: int) -> None:
         fronts = materialize(_fronts(pieces, self._runs.read(before=number)))
         n_fronts = fronts.count()
         by_arrival = broadcast_if_small(fronts.select("run_id", "arrival", "earlier_front"), n_fronts)
@@ -79,13 +88,6 @@ class BoundedWaitSegmenter:
         stored = self._segments.write(kept.drop("earliest_start"), number)
         self._runs.upsert(_run_totals(fronts, judged, stored.where("mean IS NOT NULL")), number)
 
-    def _staged_pieces(self, batch: DataFrame) -> DataFrame:
-        """Store a batch's pieces and read them back outside the stream, whose session cannot split skewed joins."""
-        chunks = batch.selectExpr("*", "first_idx AS chunk_idx", "unix_micros(received_at) AS arrival")
-        opens_chunk = f"segment_id * {self.segment_size} + start = chunk_idx AS opens_chunk"
-        pieces = segment_pieces(chunks, self.segment_size).selectExpr("*", "size(amplitudes) AS length", opens_chunk)
-        return stage(pieces, self.spark)
-
 
 def _fronts(pieces: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run in the batch and arrival: its greatest ``first_idx`` as ``lead``, and ``earlier_front``.

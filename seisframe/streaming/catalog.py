@@ -36,9 +36,9 @@ def live_drop_report(reports: DataFrame, output_dir: str) -> LiveJob:
     return upsert_into(monthly, output_dir, "monthly_drop_report", ["report_month"])
 
 
-def live_forest_scores(reports: DataFrame, forest: Trees, output_dir: str) -> LiveJob:
+def live_forest_scores(reports: DataFrame, output_dir: str, model: Trees) -> LiveJob:
     """Clean arriving reports and append a forest's predictions for them to ``forest_scores``."""
-    scored = with_forest_predictions(clean_events(reports), forest)
+    scored = with_forest_predictions(clean_events(reports), model)
     return append_to(scored.select(*REPORT_KEY, *PREDICTIONS.values()), output_dir, "forest_scores")
 
 

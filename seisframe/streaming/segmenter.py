@@ -18,13 +18,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from seisframe.columns import LABEL, SEGMENT_KEY
+from seisframe.config import Settings
 from seisframe.operators.chunks import is_aligned, segment_pieces
 from seisframe.streaming.feeds import thin_out_copies
 
 _SAMPLES_PER_SPAN = 1 << 16
 _STATE = (
     "completed array<long>,"
-    " open array<struct<segment_id: long, received: binary, amplitudes: binary, label: double, latest: long>>"
+    " open array<struct<segment_id: long, received: binary, amplitudes: binary, label: double, latest: long>>,"
+    " latest long"
 )
 
 
@@ -50,7 +52,7 @@ class _Segment:
 
 
 def measure_full_segments(
-    chunks: DataFrame, size: int, measure: Callable[[np.ndarray], Sequence[float]], names: Sequence[str]
+    chunks: DataFrame, settings: Settings, measure: Callable[[np.ndarray], Sequence[float]], names: Sequence[str]
 ) -> DataFrame:
     """Emit each segment once, as soon as it is full, with the numbers that ``measure`` makes of its waveform.
 
@@ -58,63 +60,87 @@ def measure_full_segments(
     where the state is kept means that no waveform has to leave its task.
     """
 
-    def report(segment: _Segment) -> tuple | None:
+    def report(segment: _Segment, _: bool) -> tuple | None:
         if segment.received.all() and not np.isnan(segment.amplitudes).any():
             return *measure(segment.amplitudes.astype(np.int16)), segment.label
         return None
 
-    return _updated_segments(chunks, size, report, ", ".join(f"{name} double" for name in (*names, LABEL)))
+    return _changed_segments(chunks, settings, report, ", ".join(f"{name} double" for name in (*names, LABEL)))
 
 
-def segment_progress(chunks: DataFrame, size: int) -> DataFrame:
-    """Emit a row for each segment that a batch adds to; ``first_missing_idx`` is null once it is complete.
+def segment_progress(chunks: DataFrame, settings: Settings) -> DataFrame:
+    """Emit a row for each segment that a batch changes; ``first_missing_idx`` is null once it is no longer open.
 
     A position counts as received even if its amplitude is null.
     """
 
-    def report(segment: _Segment) -> tuple:
-        return segment.received.sum(), segment.received.argmin()
+    def report(segment: _Segment, is_open: bool) -> tuple:
+        return segment.received.sum(), segment.received.argmin() if is_open else None
 
-    return _updated_segments(chunks, size, report, "n_received long, first_gap long").selectExpr(
+    return _changed_segments(chunks, settings, report, "n_received long, first_gap long").selectExpr(
         *SEGMENT_KEY,
         "n_received",
-        f"if(n_received < {size}, segment_id * {size} + first_gap, NULL) AS first_missing_idx",
+        f"segment_id * {settings.segment_size} + first_gap AS first_missing_idx",
         "last_received_at",
     )
 
 
-def _updated_segments(
-    chunks: DataFrame, size: int, report: Callable[[_Segment], tuple | None], report_schema: str
+def _changed_segments(
+    chunks: DataFrame, settings: Settings, report: Callable[[_Segment, bool], tuple | None], report_schema: str
 ) -> DataFrame:
+    """Emit what ``report`` makes of each changed segment and of whether it is still open."""
+    size, horizon = settings.segment_size, settings.horizon
     schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long")
 
     def update_span(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        completed, held = state.getOption or ([], [])
-        completed, held, touched = set(completed), {row[0]: row[1:] for row in held}, {}
-        for pieces in frames:
-            for *_, segment_id, start, values, label, arrival in pieces.to_numpy():
-                if segment_id not in completed:
-                    if segment_id not in touched:
-                        touched[segment_id] = _Segment(size, held.pop(segment_id, None))
-                    touched[segment_id].add(start, values, label, arrival)
-
-        rows = []
-        for segment_id, segment in touched.items():
-            if segment.received.all():
-                completed.add(segment_id)
-            else:
-                held[segment_id] = segment.stored()
-            if reported := report(segment):
-                rows.append((key[0], segment_id, *reported, segment.latest))
-        state.update((sorted(completed), [(segment_id, *stored) for segment_id, stored in held.items()]))
-        if rows:
+        completed, stored, latest = state.getOption or ([], [], 0)
+        held = {row[0]: row[1:] for row in stored}
+        if state.hasTimedOut:
+            changed, held = {segment_id: _Segment(size, kept) for segment_id, kept in held.items()}, {}
+            state.remove()
+        else:
+            changed = _add_pieces(frames, size, held, set(completed))
+            for segment_id, segment in changed.items():
+                latest = max(latest, int(segment.latest))
+                if segment.received.all():
+                    completed = [*completed, segment_id]
+                    held.pop(segment_id, None)
+                else:
+                    held[segment_id] = segment.stored()
+            state.update((completed, [(segment_id, *kept) for segment_id, kept in held.items()], latest))
+            if horizon:
+                state.setTimeoutTimestamp(max(latest // 1_000, state.getCurrentWatermarkMs()) + 1)
+
+        reports = {segment_id: report(segment, segment_id in held) for segment_id, segment in changed.items()}
+        if rows := [(key[0], i, *reported, changed[i].latest) for i, reported in reports.items() if reported]:
             yield pd.DataFrame(np.array(rows, dtype=object), columns=schema.names)
 
-    span = f"segment_id div {max(1, _SAMPLES_PER_SPAN // size)} AS span"
+    pieces = segment_pieces(thin_out_copies(chunks.where(is_aligned())), size).selectExpr(
+        "run_id",
+        f"segment_id div {max(1, _SAMPLES_PER_SPAN // size)} AS span",
+        "received_at",
+        "segment_id",
+        "start",
+        "amplitudes",
+        LABEL,
+        "unix_micros(received_at) AS arrival",
+    )
+    timeout = GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout
     return (
-        segment_pieces(thin_out_copies(chunks.where(is_aligned())), size)
-        .selectExpr("run_id", span, "segment_id", "start", "amplitudes", LABEL, "unix_micros(received_at) AS arrival")
+        (pieces.withWatermark("received_at", horizon) if horizon else pieces.drop("received_at"))
         .groupBy("run_id", "span")
-        .applyInPandasWithState(update_span, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(update_span, schema, _STATE, "append", timeout)
         .withColumn("last_received_at", F.timestamp_micros("last_received_at"))
     )
+
+
+def _add_pieces(frames: Iterable[pd.DataFrame], size: int, held: dict, completed: set[int]) -> dict[int, _Segment]:
+    """Restore or start each unfinished segment that has new pieces, and add them."""
+    changed = {}
+    for pieces in frames:
+        for *_, segment_id, start, values, label, arrival in pieces.to_numpy():
+            if segment_id not in completed:
+                if segment_id not in changed:
+                    changed[segment_id] = _Segment(size, held.get(segment_id))
+                changed[segment_id].add(start, values, label, arrival)
+    return changed

@@ -1,11 +1,14 @@
-"""Live jobs on a feed of signal chunks that wait for late chunks without limit."""
+"""Live jobs on a feed of signal chunks. They count copies once and take chunks in any order."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
+from seisframe.config import Settings
 from seisframe.models.boosting import boosting_prediction
 from seisframe.models.network import Network
 from seisframe.models.trees import Trees
@@ -21,16 +24,16 @@ from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, pin_s
 from seisframe.streaming.segmenter import measure_full_segments, segment_progress
 
 
-def live_features(chunks: DataFrame, output_dir: str, size: int) -> LiveJob:
+def live_features(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Append each segment's statistics and label to ``features`` as soon as it is full."""
-    return append_to(_features(chunks, output_dir, size).drop("last_received_at"), output_dir, "features")
+    return append_to(_features(chunks, output_dir, settings).drop("last_received_at"), output_dir, "features")
 
 
-def live_open_segments(chunks: DataFrame, output_dir: str, size: int) -> LiveJob:
+def live_open_segments(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Keep ``open_segments`` current: the unfinished segments and the first position that each waits for."""
-    pin_segment_size(chunks.sparkSession, output_dir, size)
+    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
     return upsert_into(
-        segment_progress(chunks, size),
+        segment_progress(chunks, settings),
         output_dir,
         "open_segments",
         SEGMENT_KEY,
@@ -39,25 +42,28 @@ def live_open_segments(chunks: DataFrame, output_dir: str, size: int) -> LiveJob
     )
 
 
-def live_boosting_scores(chunks: DataFrame, model: Trees, output_dir: str, size: int) -> LiveJob:
+def live_boosting_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
     """Append a boosted model's prediction to ``boosting_scores`` whenever a segment becomes full."""
-    scores = _features(chunks, output_dir, size).select(
+    scores = _features(chunks, output_dir, settings).select(
         *SEGMENT_KEY, boosting_prediction(model).alias("predicted"), F.col("last_received_at").alias("ready_at")
     )
     return append_to(scores, output_dir, "boosting_scores")
 
 
-def live_network_scores(chunks: DataFrame, network: Network, output_dir: str, size: int) -> LiveJob:
+def live_network_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Network) -> LiveJob:
     """Append a network's prediction to ``network_scores`` whenever a segment becomes full."""
-    pin_segment_size(chunks.sparkSession, output_dir, size)
-    scores = measure_full_segments(chunks, size, lambda wave: network.predict(wave[None]), ["predicted"])
+    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
+    scores = measure_full_segments(chunks, settings, lambda wave: model.predict(wave[None]), ["predicted"])
     return append_to(scores.select(*SEGMENT_KEY, "predicted"), output_dir, "network_scores")
 
 
-def live_error_monitor(chunks: DataFrame, model: Trees, output_dir: str, size: int) -> LiveJob:
-    """Keep each run's MAE, RMSE and R2 of a boosted model current in ``run_errors``."""
+def live_error_monitor(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
+    """Keep each run's MAE, RMSE and R2 of a boosted model current in ``run_errors``.
+
+    This job has no ``horizon``: Spark allows no aggregation behind custom state with a watermark.
+    """
     errors = (
-        labelled(_features(chunks, output_dir, size))
+        labelled(_features(chunks, output_dir, replace(settings, horizon=None)))
         .withColumn("predicted", boosting_prediction(model))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_segments"), *error_metrics(LABEL, "predicted"))
@@ -65,7 +71,7 @@ def live_error_monitor(chunks: DataFrame, model: Trees, output_dir: str, size: i
     return upsert_into(errors, output_dir, "run_errors", ["run_id"])
 
 
-def live_archive(chunks: DataFrame, output_dir: str, copy_horizon: str | None = None) -> LiveJob:
+def live_archive(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Add each sample once to ``samples`` and each misaligned chunk once to ``quarantined_chunks``."""
     spark = chunks.sparkSession
     samples = BatchTable(spark, files.join(output_dir, "samples"), SCHEMAS["acoustic_samples"])
@@ -79,10 +85,10 @@ def live_archive(chunks: DataFrame, output_dir: str, copy_horizon: str | None =
         finally:
             batch.unpersist()
 
-    writer = checkpointed(distinct_chunks(chunks, copy_horizon), output_dir, "samples")
+    writer = checkpointed(distinct_chunks(chunks, settings.horizon), output_dir, "samples")
     return LiveJob(writer.foreachBatch(store), samples.read)
 
 
-def _features(chunks: DataFrame, output_dir: str, size: int) -> DataFrame:
-    pin_segment_size(chunks.sparkSession, output_dir, size)
-    return measure_full_segments(chunks, size, standard_features, SEGMENT_FEATURES)
+def _features(chunks: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
+    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
+    return measure_full_segments(chunks, settings, standard_features, SEGMENT_FEATURES)

@@ -32,6 +32,22 @@ def test_a_job_takes_its_paths_and_segment_size(spark, tiny_tables, tmp_path):
     assert summary.length == 700 and summary.n_waveforms == spark.read.parquet(str(tmp_path / "waveforms")).count()
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "model", "written"),
+    [
+        ("explore-catalog", "catalog_files", None, "summary"),
+        ("score-catalog", "catalog_files", "forest_trees", "predictions"),
+        ("score-features", "acoustic_samples", "boosted_trees", "predictions"),
+        ("upsert-revisions", "quake_catalog", None, "current_events/*"),
+        ("refresh-features", "signal_chunks", None, "daily_features/*/*"),
+    ],
+)
+def test_commands_write_their_tables(spark, tiny_tables, tmp_path, command, table, model, written):
+    options = ["--input", table_path(tiny_tables, table), "--output", str(tmp_path), "--segment-size", "1500"]
+    assert main([command, *options, *(["--model", table_path(tiny_tables, model)] if model else [])]) == 0
+    assert not spark.read.parquet(f"{tmp_path}/{written}").isEmpty()
+
+
 def test_a_query_can_be_written_as_csv(spark, tiny_tables, tmp_path):
     assert main(["query", "catalog_clean", "--input", tiny_tables, "--output", str(tmp_path), "--format", "csv"]) == 0
     header = next((tmp_path / "catalog_clean").glob("*.csv")).read_text().splitlines()[0]

@@ -8,36 +8,42 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from seisframe.config import Settings
 from seisframe.errors import StorageError
 from seisframe.plans import catalog_sql, live_sql
 from seisframe.plans.defaults import stored_boosting, stored_forest
 from seisframe.session import small_frame
 from seisframe.sources.tables import SCHEMAS, table_path
 from seisframe.streaming import catalog, signal
-from seisframe.streaming.bounded_wait import BoundedWaitSegmenter
+from seisframe.streaming.bounded_wait import BoundedWaitSegmenter, live_lateness
 from seisframe.streaming.feeds import read_csv_file_feed, read_feed, thin_out_copies
 from seisframe.streaming.live_job import LiveJob
 from tests.awkward_tables import START
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
-SIZE = 1_500
+SETTINGS = Settings(segment_size=1_500)
+FAR_HORIZON = Settings(segment_size=1_500, horizon="30 days")
 
 # The table a job reads, how to build the job from a feed, an output folder and the models, and its final rows.
 JOBS = {
-    "features": ("signal_chunks", lambda feed, out, _: signal.live_features(feed, out, SIZE), live_sql.FEATURES),
-    "open": ("signal_chunks", lambda feed, out, _: signal.live_open_segments(feed, out, SIZE), live_sql.OPEN_SEGMENTS),
-    "archive": ("signal_chunks", lambda feed, out, _: signal.live_archive(feed, out, "30 days"), live_sql.ARCHIVE),
+    "features": ("signal_chunks", lambda feed, out, _: signal.live_features(feed, out, SETTINGS), live_sql.FEATURES),
+    "open": (
+        "signal_chunks",
+        lambda feed, out, _: signal.live_open_segments(feed, out, SETTINGS),
+        live_sql.OPEN_SEGMENTS,
+    ),
+    "archive": ("signal_chunks", lambda feed, out, _: signal.live_archive(feed, out, FAR_HORIZON), live_sql.ARCHIVE),
     "errors": (
         "signal_chunks",
         lambda feed, out, models: signal.live_error_monitor(
-            feed, stored_boosting(feed.sparkSession, models), out, SIZE
+            feed, out, FAR_HORIZON, stored_boosting(feed.sparkSession, models)
         ),
         live_sql.RUN_ERRORS,
     ),
     "drops": ("quake_catalog", lambda feed, out, _: catalog.live_drop_report(feed, out), live_sql.MONTHLY_DROP_REPORT),
     "forest": (
         "quake_catalog",
-        lambda feed, out, models: catalog.live_forest_scores(feed, stored_forest(feed.sparkSession, models), out),
+        lambda feed, out, models: catalog.live_forest_scores(feed, out, stored_forest(feed.sparkSession, models)),
         live_sql.FOREST_SCORES,
     ),
     "events": ("catalog_files", lambda feed, out, _: catalog.live_clean_events(feed, out), catalog_sql.FILE_EVENTS),
@@ -60,6 +66,12 @@ def deliver(job: LiveJob, feed: Path, rows: pa.Table) -> None:
     job.catch_up()
 
 
+def chunks(spark, *specs: tuple[int, int, int]) -> pa.Table:
+    """Chunks of one run from their first position, length and second of arrival."""
+    rows = [(1, first, START + timedelta(seconds=at), [3] * count, [1.0] * count) for first, count, at in specs]
+    return small_frame(spark, rows, SCHEMAS["signal_chunks"]).toArrow()
+
+
 def crash_before_last_commit(output: Path) -> None:
     """Leave the checkpoint as it is if a job dies after storing a batch but before recording that."""
     commits = next(output.glob("checkpoints/*/commits"))
@@ -90,31 +102,44 @@ def test_lateness_is_the_same_when_batches_end_amid_simultaneous_chunks(spark, o
     cuts = sorted([keys.index((5, 9_000)) + 1, amid_copies])
 
     for number, part in enumerate(np.split(np.arange(len(rows)), cuts)):
-        segmenter = BoundedWaitSegmenter(spark, str(tmp_path / "out"), SIZE, max_lag=3_000)
-        deliver(segmenter.job(read_feed(spark, str(feed), "signal_chunks")), feed, rows.take(part))
+        job = live_lateness(read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out"), SETTINGS)
+        deliver(job, feed, rows.take(part))
         if number == 1:
             crash_before_last_commit(tmp_path / "out")
 
     expected = run_sql(live_sql.LATE_CHUNKS, odd_tables)
     assert sum(expected["n_late_chunks"].to_pylist()) > 0
-    assert_same_rows(segmenter.lateness().toArrow(), expected)
-    assert segmenter.features().count() == sum(expected["n_segments"].to_pylist())
+    assert_same_rows(job.result().toArrow(), expected)
+    features = BoundedWaitSegmenter(spark, str(tmp_path / "out"), SETTINGS).features()
+    assert features.count() == sum(expected["n_segments"].to_pylist())
 
 
 def test_samples_are_released_only_once_their_segment_cannot_fill(spark, feed, tmp_path):
-    def chunks(*specs: tuple[int, int, int]) -> pa.Table:
-        rows = [(1, first, START + timedelta(seconds=at), [3] * count, [1.0] * count) for first, count, at in specs]
-        return small_frame(spark, rows, SCHEMAS["signal_chunks"]).toArrow()
-
-    segmenter = BoundedWaitSegmenter(spark, str(tmp_path / "out"), segment_size=10, max_lag=20)
-    job = segmenter.job(read_feed(spark, str(feed), "signal_chunks"))
-    deliver(job, feed, chunks((0, 4, 0), (10, 5, 1), (35, 1, 2), (36, 1, 3)))
+    settings = Settings(segment_size=10, max_lag=20)
+    segmenter = BoundedWaitSegmenter(spark, str(tmp_path / "out"), settings)
+    job = live_lateness(read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out"), settings)
+    deliver(job, feed, chunks(spark, (0, 4, 0), (10, 5, 1), (35, 1, 2), (36, 1, 3)))
     assert rows_of(segmenter.open_segments().select("segment_id")) == [(1,), (3,)]
-    deliver(job, feed, chunks((15, 5, 3), (4, 6, 3)))
+    deliver(job, feed, chunks(spark, (15, 5, 3), (4, 6, 3)))
     assert rows_of(segmenter.open_segments().select("segment_id")) == [(3,)]
     assert rows_of(segmenter.lateness()) == [(1, 6, 1, 6, 1)]
 
 
+def test_beyond_the_horizon_silent_segments_are_given_up_and_old_copies_ignored(spark, feed, tmp_path):
+    settings = Settings(segment_size=10, horizon="1 minute")
+    stream, output = read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out")
+    jobs = [signal.live_features(stream, output, settings), signal.live_open_segments(stream, output, settings)]
+
+    def full_and_open_after(*specs: tuple[int, int, int]) -> list[list[int]]:
+        deliver(jobs[0], feed, chunks(spark, *specs))
+        jobs[1].catch_up()
+        return [sorted(row.segment_id for row in job.result().collect()) for job in jobs]
+
+    assert full_and_open_after((0, 15, 0)) == [[0], [1]]
+    assert full_and_open_after((900_000, 5, 100)) == [[0], [90_000]]
+    assert full_and_open_after((0, 15, 0), (900_005, 5, 101)) == [[0, 90_000], []]
+
+
 def test_csv_files_are_cleaned_as_they_arrive_and_bad_ones_do_not_stop_the_stream(spark, feed, tmp_path):
     # Both files are made up for the test.
     job = catalog.live_clean_events(read_csv_file_feed(spark, str(feed), files_per_batch=1), str(tmp_path / "out"))
@@ -131,10 +156,10 @@ def test_csv_files_are_cleaned_as_they_arrive_and_bad_ones_do_not_stop_the_strea
 
 
 def test_a_job_does_not_resume_with_another_segment_size(spark, feed, tmp_path):
-    chunks = read_feed(spark, str(feed), "signal_chunks")
-    signal.live_features(chunks, str(tmp_path / "out"), 1_500)
+    stream = read_feed(spark, str(feed), "signal_chunks")
+    signal.live_features(stream, str(tmp_path / "out"), SETTINGS)
     with pytest.raises(StorageError, match="segment_size=1500, not 500"):
-        signal.live_features(chunks, str(tmp_path / "out"), 500)
+        signal.live_features(stream, str(tmp_path / "out"), Settings(segment_size=500))
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):

@@ -22,7 +22,7 @@ from seisframe.session import small_frame
 
 BOOSTING_LAYOUT = trees.TreeLayout("round_no", SEGMENT_FEATURES, ("amount",))
 
-_MIN_SEGMENTS_PER_TASK = 20_000
+_MIN_SEGMENTS_PER_TASK = 4_000
 _LEAVES_PER_PASS = 512
 
 

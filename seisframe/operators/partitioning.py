@@ -21,12 +21,12 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows * row_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan with few, costly rows; a large scan is left as it is."""
+def spread(rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
+    """Deal costly rows out to all cores if the scan they come from has too few tasks to even out by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if source.isStreaming or source.rdd.getNumPartitions() > 2 * cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *key)
 
 
 def lay_out_for_passes(rows: DataFrame, key: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:

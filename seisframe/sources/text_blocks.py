@@ -28,6 +28,8 @@ from seisframe.storage.scratch import stage
 
 CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
+_MAX_UNCUT_BYTES = 1 << 18
+_LINES_PER_BLOCK = 5_000
 _BLOCK_KEY = ["path", "split_start", "block_no"]
 # Under any lower limit Spark measures its Arrow batch after each row, which costs more than reading a short line.
 _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
@@ -39,19 +41,25 @@ def is_table(path: str) -> bool:
 
 
 def blocks_of_contents(file_rows: DataFrame) -> DataFrame:
-    """Make one block of each row's ``content``, keeping the other columns. Also works on a stream."""
+    """Cut each row's ``content`` into blocks, keeping the other columns. Also works on a stream.
+
+    In a small table, where one file can be a large share of the work, blocks are dealt out to all cores.
+    """
     identity = [name for name in file_rows.columns if name != "content"]
-    return (
-        spread(file_rows, "file_id")
-        .fillna("", "content")
+    body = F.col("body")
+    cut = F.regexp_extract_all(body, F.lit(rf"\G(?:(?:\r?\n)*+[^\n]*+\n?){{{_LINES_PER_BLOCK}}}+"), 0)
+    blocks = (
+        file_rows.fillna("", "content")
         .withColumn("top", F.regexp_extract("content", r"\A(?:\r?\n)*+[^\n]*", 0))
         .select(
             *identity,
             F.regexp_replace("top", r"\r?\n|\r\z", "").alias("header"),
-            F.expr("0L AS first_line"),
-            F.expr("substr(content, length(top) + 2) AS text"),
+            F.expr("substr(content, length(top) + 2) AS body"),
         )
+        .select("*", F.posexplode(F.when(F.octet_length(body) > _MAX_UNCUT_BYTES, cut).otherwise(F.array(body))))
+        .selectExpr(*identity, "header", f"pos * {_LINES_PER_BLOCK}L AS first_line", "col AS text")
     )
+    return spread(blocks, ["file_id", "first_line"], source=file_rows)
 
 
 def blocks_of_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,8 @@ from seisframe.errors import InvalidFileError, MissingInputError
 from seisframe.jobs.catalog import load_catalog
 from seisframe.jobs.signal import index_signal, load_waveforms
 from seisframe.operators import partitioning
-from seisframe.plans import catalog_sql, signal_sql
+from seisframe.plans import catalog, catalog_sql, signal, signal_sql
+from seisframe.sources import text_blocks
 from seisframe.sources.catalog_csv import check_headers, read_catalog_blocks
 from seisframe.sources.samples import read_samples
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks
@@ -75,6 +76,18 @@ def test_positions_are_exact_across_splits_and_compressed_files(spark, conf, man
     assert rows_of(read_samples(spark, str(tmp_path))) == [(0, i, i, i + 0.5) for i in range(start)]
 
 
+def test_large_files_in_a_table_are_cut_into_blocks_without_changing_a_line(spark, odd_tables, monkeypatch):
+    monkeypatch.setattr(text_blocks, "_MAX_UNCUT_BYTES", 0)
+    monkeypatch.setattr(text_blocks, "_LINES_PER_BLOCK", 2)
+    for query, sql in {
+        catalog.catalog_load_job: catalog_sql.FILE_EVENTS,
+        catalog.catalog_header_check: catalog_sql.HEADER_CHECK,
+        signal.signal_file_index: signal_sql.INDEXED_SAMPLES,
+        signal.signal_file_check: signal_sql.FILE_CHECK,
+    }.items():
+        assert_same_rows(query(spark, odd_tables).toArrow(), run_sql(sql, odd_tables))
+
+
 def test_a_bad_sample_is_located_in_a_file_that_spans_several_splits(spark, conf, tmp_path):
     conf("spark.sql.files.maxPartitionBytes", 8_000)
     write(tmp_path / "train.csv", "\n".join([HEADER, *["1,0.5"] * 4_321, "40000,", *["1,0.5"] * 900, "x,1"]))

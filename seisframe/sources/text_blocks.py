@@ -47,6 +47,7 @@ def blocks_of_contents(file_rows: DataFrame) -> DataFrame:
     """
     identity = [name for name in file_rows.columns if name != "content"]
     body = F.col("body")
+    # Each match takes the same number of non-empty lines, so a block's position tells its first line.
     cut = F.regexp_extract_all(body, F.lit(rf"\G(?:(?:\r?\n)*+[^\n]*+\n?){{{_LINES_PER_BLOCK}}}+"), 0)
     blocks = (
         file_rows.fillna("", "content")

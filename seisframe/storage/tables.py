@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +32,20 @@ def write_table(
 ) -> DataFrame:
     """Write the table ``name`` in ``folder``, replacing its earlier rows, and return it as stored.
 
-    Only a table is ever replaced: a folder of that name with other contents fails the write.
+    Nothing is deleted: the overwritten table is kept below ``_replaced`` until its owner clears that.
+    A folder of the same name that holds anything but a table fails the write.
     """
     spark = frame.sparkSession
     path = files.join(folder, name)
-    if files.exists(spark, path) and not files.matching(spark, path, _TABLE_TRACES):
-        if files.size_in_bytes(spark, path):
-            raise StorageError(f"'{path}' holds something other than a table; it is left as it is")
+    if files.exists(spark, path):
+        _set_aside(spark, folder, name)
 
     options = {}
     if file_format == "csv":
         options = _CSV_OPTIONS
     elif any(isinstance(field.dataType, ArrayType) for field in frame.schema):
         options = WIDE_ROWS
-    frame.write.save(path, file_format, "overwrite", list(partition_by), **options)
+    frame.write.save(path, file_format, partitionBy=list(partition_by), **options)
     return spark.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
 
 
@@ -60,3 +62,12 @@ def write_tables(
         return write_table(table if isinstance(table, DataFrame) else table(), folder, name)
 
     return dict(zip(tables, in_parallel(spark, [partial(write, name) for name in tables])))
+
+
+def _set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    path, replaced = files.join(folder, name), files.join(folder, "_replaced")
+    if not files.matching(spark, path, _TABLE_TRACES) and files.size_in_bytes(spark, path):
+        raise StorageError(f"'{path}' holds something other than a table; it is left as it is")
+    files.make_folder(spark, replaced)
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    files.move(spark, path, files.join(replaced, f"{name}-{version}"))

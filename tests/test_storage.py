@@ -21,9 +21,11 @@ from seisframe.storage.tables import write_table
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 
-def test_a_table_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
+def test_a_table_is_replaced_and_kept_but_a_foreign_folder_is_left_alone(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path), "numbers")
     assert rows_of(write_table(spark.range(2), str(tmp_path), "numbers")) == [(0,), (1,)]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert spark.read.parquet(str(earlier)).count() == 5
     (tmp_path / "letters").mkdir()
     (tmp_path / "letters" / "draft.txt").write_text("keep me")
     with pytest.raises(StorageError, match="letters"):

@@ -91,7 +91,7 @@ def test_shuffled_arrival_and_a_repeated_batch_change_nothing(spark, odd_tables,
             crash_before_last_commit(tmp_path / "out")
     assert_same_rows(job.result().toArrow(), run_sql(sql, odd_tables))
     if name == "archive":
-        assert spark.read.parquet(str(tmp_path / "out" / "quarantined_chunks" / "*")).count() == 4
+        assert spark.read.parquet(str(tmp_path / "out" / "quarantined_chunks" / "*-rows")).count() == 4
 
 
 def test_lateness_is_the_same_when_batches_end_amid_simultaneous_chunks(spark, odd_tables, feed, tmp_path):

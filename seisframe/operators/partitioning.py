@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
 _MAX_ROWS_PER_TASK = 2_000_000
+_ENOUGH_SCAN_TASKS = 16
 
 
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
@@ -22,9 +23,9 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
-    """Deal costly rows out to all cores if the scan they come from has too few tasks to even out by itself."""
+    """Deal costly rows out to all cores if their scan leaves cores idle or is too small to even out by itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.isStreaming or source.rdd.getNumPartitions() > 2 * cores:
+    if source.isStreaming or source.rdd.getNumPartitions() >= max(cores, _ENOUGH_SCAN_TASKS):
         return rows
     return rows.repartition(cores, *key)
 

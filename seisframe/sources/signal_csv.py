@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from seisframe.sources.tables import read_as
 from seisframe.storage import files
 from seisframe.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _RUN_FOLDER = r"\A(?:run(?:_id)?[=_-]?)?(-?[0-9]+)\z"
 _LAST_NUMBER = r"([0-9]+)[^0-9/]*\.(?i:csv)[^/]*\z"
 
@@ -50,12 +54,16 @@ def signal_chunks(blocks: DataFrame) -> DataFrame:
     """
     readable = _with_layout(blocks)
     order = ["file_no", "file_name", "first_line"]
-    counted = readable.select("run_id", "file_id", *order, count_lines(F.col("text")).alias("n_lines"))
-    sizes = materialize(counted).where("n_lines > 0")
-    starts = with_running_total(sizes, "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
+    n_lines = count_lines(F.col("text")).alias("n_lines")
+    sizes = materialize(readable.select("run_id", "file_id", *order, "header_ok", n_lines))
+    n_blocks, unreadable = sizes.selectExpr("count(*)", "min(file_name) FILTER (WHERE NOT header_ok)").first()
+    if unreadable:
+        logger.warning("Passing over signal files with a wrong or missing header, such as '%s'", unreadable)
+
+    starts = with_running_total(sizes.where("n_lines > 0"), "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
     block_key = ["file_id", "first_line"]
     return (
-        readable.join(broadcast_if_small(starts.select(*block_key, "first_idx"), sizes.count()), block_key)
+        readable.join(broadcast_if_small(starts.select(*block_key, "first_idx"), n_blocks), block_key)
         .select(*CHUNK_KEY, _samples())
         .select(*CHUNK_KEY, "samples.*")
     )

@@ -55,11 +55,12 @@ def test_a_folder_of_catalog_files_loads_like_a_table_of_them(spark, odd_tables,
     ]
 
 
-def test_a_folder_of_signal_files_is_indexed_like_a_table_of_them(spark, odd_tables, tmp_path):
+def test_a_folder_of_signal_files_is_indexed_like_a_table_of_them(spark, odd_tables, tmp_path, caplog):
     for row in pq.read_table(table_path(odd_tables, "signal_files")).to_pylist():
         write(tmp_path / "raw" / f"run_id={row['run_id']}" / f"rig2-part{row['file_no'] + 1}.csv", row["content"])
     samples = index_signal(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
     assert_same_rows(samples.toArrow(), run_sql(signal_sql.INDEXED_SAMPLES, odd_tables))
+    assert "wrong or missing header, such as 'run_id=8/rig2-part2.csv'" in caplog.text
     assert rows_of(read_samples(spark, str(tmp_path / "out" / "acoustic_samples.parquet"))) == rows_of(samples)
 
 

@@ -132,12 +132,15 @@ def _search(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings)
     (ids, vectors, norms), queries = _usable(shard), _usable(block)
     if not len(ids) or not len(queries[0]):
         return _MATCHES.empty_table()
+    # Equal vectors are one point of the forest, so that a query meets all of them or none.
+    points, point_of_row = np.unique(vectors / norms[:, None], axis=0, return_inverse=True)
     random = np.random.default_rng(settings.seed)
-    forest = ProjectionForest(vectors / norms[:, None], settings.n_trees, settings.leaf_size, random)
-    n_leaves = forest.leaves_needed(random.permutation(len(ids))[: settings.n_probes], k, settings.target_recall)
+    forest = ProjectionForest(points, settings.n_trees, settings.leaf_size, random)
+    n_leaves = forest.leaves_needed(random.permutation(len(points))[: settings.n_probes], k, settings.target_recall)
 
     def reranked(visited: list[np.ndarray], query_id: int, query: np.ndarray, norm: float) -> dict[int, float]:
-        rows = np.flatnonzero((np.bincount(np.concatenate(visited), minlength=len(ids)) > 0) & (ids != query_id))
+        met = np.bincount(np.concatenate(visited), minlength=len(points)) > 0
+        rows = np.flatnonzero(met[point_of_row] & (ids != query_id))
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm)
         best: dict[int, float] = {}

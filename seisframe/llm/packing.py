@@ -26,6 +26,8 @@ from seisframe.llm.texts import Texts, in_parts, ranges, reduce_stretches, shing
 from seisframe.llm.tokens import PART_BYTES, BatchEncoder
 
 _CLUSTER_SHINGLE_TOKENS = 10
+# A source or cluster is a crowd once it has a piece for this share of the bins.
+_CROWD_SHARE = 0.4
 # However short its text, a row takes up this much of a shard.
 _ROW_BYTES = 512
 
@@ -134,12 +136,10 @@ def _pieces(rows: DataFrame, tokenizer: PrefixBpe, settings: PackingSettings) ->
 
 
 def _pack_shard(shard: int, pieces: pa.Table, capacity: int) -> pa.Table:
-    """Place large pieces before small ones, but the commonest source first: each of its pieces needs its own bin."""
-    commonest = pc.value_counts(pieces["source"].drop_null()).to_pylist()
-    commonest = max(commonest, key=lambda source: (source["counts"], source["values"]), default={"values": ""})
-    pieces = pieces.append_column("later", pc.not_equal(pieces["source"], commonest["values"]).fill_null(True))
-    ties = [(name, "ascending") for name in ("doc_id", "piece", "cluster", "source")]
-    pieces = pieces.sort_by([("later", "ascending"), ("n_tokens", "descending"), *ties]).drop_columns("later")
+    """Place the crowds first, each of whose pieces needs a bin of its own, and large pieces before small ones."""
+    order = [("crowd", "descending"), ("n_tokens", "descending")]
+    order += [(name, "ascending") for name in ("doc_id", "piece", "cluster", "source")]
+    pieces = pieces.append_column("crowd", pa.array(_crowds(pieces, capacity))).sort_by(order).drop_columns("crowd")
 
     blank = pieces["n_tokens"].to_numpy() == 0
     items = [pieces[name].filter(~blank).to_pylist() for name in ("n_tokens", "source", "cluster")]
@@ -148,3 +148,14 @@ def _pack_shard(shard: int, pieces: pa.Table, capacity: int) -> pa.Table:
     pieces = pieces.append_column("sequence_id", pa.array((shard << 32) + places[:, 0], pa.int64(), blank))
     pieces = pieces.append_column("offset", pa.array(places[:, 1], pa.int32(), blank))
     return pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+
+
+def _crowds(pieces: pa.Table, capacity: int) -> np.ndarray:
+    """For each piece, the size of its source or cluster if late-comers of that many would run out of bins, else 0."""
+    leftovers = pieces["n_tokens"].to_numpy() % capacity
+    sizes = np.zeros(len(pieces))
+    for name in ("source", "cluster"):
+        groups = pc.index_in(pieces[name], pieces[name].unique()).to_numpy()
+        competing = (leftovers > 0) & pieces[name].is_valid().to_numpy()
+        sizes = np.maximum(sizes, np.bincount(groups, competing)[groups])
+    return np.where(sizes > max(1, _CROWD_SHARE * leftovers.sum() / capacity), sizes, 0)

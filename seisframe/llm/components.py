@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,25 +13,27 @@ from seisframe.storage.scratch import stage
 
 LINK_SCHEMA = "id long, component long"
 
-_LINKS_PER_TASK = 500_000
+_LINKS_AT_ONCE = 1_000_000
 
 
-def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE) -> DataFrame:
     """Map each linked ``id`` to the smallest one it can reach, its ``component``; the smallest has no row.
 
-    ``links`` has these two columns too, in either direction. Each round moves every link on to its
-    target's smallest neighbour and contracts what a task sees, as in the large-star and small-star
-    steps of Kiveris et al. (2014), until only stars remain. No step gathers a node's neighbours.
+    ``links`` has these two columns too, in either direction. Each round contracts the links that leave
+    the same nodes, then moves every link on to its target's smallest neighbour, as in the small-star
+    and large-star steps of Kiveris et al. (2014), until only stars remain. No step gathers the links
+    that lead to a node, so a hub is no hot key.
     """
-    links = stage(_contracted(links, links_per_task))
-    while n_links := _count_unless_stars(links):
-        smallest = links.groupBy(F.col("id").alias("via")).agg(F.min("component").alias("onward"))
-        moved = links.join(smallest, F.col("component") == F.col("via"), "left").selectExpr(
-            "id", "coalesce(onward, component) AS component"
-        )
-        by_node = moved.repartition(math.ceil(n_links / links_per_task), "id").sortWithinPartitions("id")
-        links = stage(_contracted(by_node, links_per_task))
-    return links
+    while True:
+        by_node = links.repartition("id").sortWithinPartitions("id")
+        links = stage(_contracted(by_node, links_at_once).distinct())
+        ends = links.selectExpr("stack(2, id, component, component, NULL) AS (via, onward)")
+        nodes = ends.groupBy("via").agg(F.min("onward").alias("onward"), F.count("*").alias("degree"))
+        unfinished = stage(nodes.where("onward IS NOT NULL AND degree > 1"))
+        if unfinished.isEmpty():
+            return links
+        moved = links.join(unfinished, F.col("component") == F.col("via"), "left")
+        links = moved.selectExpr("id", "coalesce(onward, component) AS component")
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -45,17 +46,9 @@ def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _count_unless_stars(links: DataFrame) -> int:
-    """The number of links, or 0 if each leads from a node with no other link to one with no link onward."""
-    ends = links.selectExpr("stack(2, id, 1, component, 0) AS (node, leaves)")
-    nodes = ends.groupBy("node").agg(F.sum("leaves").alias("leaving"), F.count("*").alias("degree"))
-    unfinished, n_links = nodes.selectExpr("any(leaving > 0 AND degree > 1)", "sum(leaving)").first()
-    return n_links if unfinished else 0
-
-
 def _contracted(links: DataFrame, at_once: int) -> DataFrame:
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+        ends = np.concatenate([batch[end].to_numpy() for end in ("id", "component") for batch in batches])
         nodes, rows = np.unique(ends, return_inverse=True)
         smallest = nodes[merge_roots(np.arange(len(nodes)), *rows.reshape(2, -1))]
         return pa.record_batch({"id": nodes, "component": smallest}).filter(nodes != smallest)
@@ -64,9 +57,12 @@ def _contracted(links: DataFrame, at_once: int) -> DataFrame:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= 2 * at_once:
-                yield stars(held)
-                held = []
+            if sum(map(len, held)) >= at_once:
+                # The last node's links may go on in the next batch, and must meet for the rounds to end.
+                contracted = stars(held)
+                goes_on = contracted["id"].to_numpy() == batch["id"][-1].as_py()
+                yield contracted.filter(~goes_on)
+                held = [contracted.filter(goes_on)]
         if held:
             yield stars(held)
 

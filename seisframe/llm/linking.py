@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def link_within_groups(
 
     groups = members.groupBy("group").agg(F.count("*").alias("n"), F.sum("weight").alias("total"))
     groups = groups.where("n > 1").select("group", F.ceil(F.col("total") / block_weight).alias("n_blocks"))
-    members = stage(members.join(groups, "group"))
+    members = stage(with_summary(members, groups, "group"))
     classes = connected_components(links_in(_random_blocks(members)))
 
     divided = members.where("n_blocks > 1")
@@ -49,6 +50,15 @@ def link_within_groups(
     return classes if crossing.isEmpty() else connected_components(classes.unionByName(links_in(crossing)))
 
 
+def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate by the same key, safely even if one key has most of them.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
+    aggregate does not. Storing the aggregate first makes it so.
+    """
+    return rows.join(stage(summary), key, how)
+
+
 def _random_blocks(members: DataFrame) -> DataFrame:
     """Deal a large group out twice, so that what one block connects is tied to what the others do."""
     dealt = members.withColumn("deal", F.expr("explode(if(n_blocks > 1, array(0, 1), array(0)))"))
@@ -69,7 +79,7 @@ def _block_pairs(members: DataFrame, classes: DataFrame, block_weight: int) -> D
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_outer"),
     )
     return (
-        members.join(per_group.where("n_outer > 0"), "group")
+        with_summary(members, per_group.where("n_outer > 0"), "group")
         .selectExpr(
             "group",
             "id",
@@ -114,8 +124,10 @@ def _spanning_links(batch: pa.RecordBatch, test: PairTest, min_size_ratio: float
             roots = merge_roots(roots, left[linked], right[linked])
             run_ends = _run_ends(roots)
 
-    joined = first_rows[roots[first_rows] != first_rows]
-    return pa.record_batch({"id": ids[joined], "component": ids[roots[joined]]})
+    smallest = ids.copy()
+    np.minimum.at(smallest, roots, ids)
+    links = pa.record_batch({"id": ids[first_rows], "component": smallest[roots[first_rows]]})
+    return links.filter(pc.not_equal(links["id"], links["component"]))
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seisframe.llm.linking import link_within_groups
+from seisframe.llm.linking import link_within_groups, with_summary
 from seisframe.llm.texts import (
     Texts,
     as_binary,
@@ -94,7 +94,7 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     classes = _confirmed_classes(docs, rows, clusters, settings).withColumnRenamed("id", "original")
     rows = rows.join(classes, "original", "left").withColumn("component", F.coalesce("component", "original"))
     leaders = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return rows.join(leaders, "component").selectExpr(
+    return with_summary(rows, leaders, "component").selectExpr(
         "doc_id", "size AS n_shingles", "component_id", "doc_id <=> component_id AS kept"
     )
 
@@ -121,7 +121,7 @@ def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 def _with_originals(rows: DataFrame) -> DataFrame:
     """Name the first row with the same non-empty set as each row's ``original``."""
     firsts = rows.where("size > 0").groupBy("fingerprint").agg(F.min("id").alias("original"))
-    return rows.join(firsts, "fingerprint", "left").withColumn("original", F.coalesce("original", "id"))
+    return with_summary(rows, firsts, "fingerprint", "left").withColumn("original", F.coalesce("original", "id"))
 
 
 def _candidate_clusters(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -132,7 +132,7 @@ def _candidate_clusters(sketches: DataFrame, settings: MinHashSettings) -> DataF
     shared_lists = postings.groupBy("group").count().where("count > 1")
     longest_first = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group"))
     prefixes = (
-        postings.join(shared_lists, "group")
+        with_summary(postings, shared_lists, "group")
         .withColumn("position", longest_first)
         .where(F.col("position") >= settings.match_threshold)
         .select("group", "id", F.lit(1).alias("weight"))

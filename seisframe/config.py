@@ -14,9 +14,8 @@ class ForestSettings:
     """Random forests that predict magnitude and depth.
 
     Magnitude depends little on time and place, so deep trees would only fit its noise. A leaf holds
-    at least ``min_leaf_share`` of the events, and a split must lower its node's variance by at least
-    ``min_gain_share`` of the target's. Trees split between the given numbers of bins; with more
-    ``bundles_per_cell``, the bootstrap comes closer to drawing single events and takes longer.
+    at least ``min_leaf_events``, and a split must lower its own node's variance by at least
+    ``min_gain_share`` of the target's. Every feature is split between ``max_bins`` equally full bins.
     """
 
     n_trees: int = 100
@@ -24,11 +23,9 @@ class ForestSettings:
     folds: int = 5
     magnitude_levels: int = 4
     depth_levels: int = 8
-    min_leaf_share: float = 0.002
+    min_leaf_events: int = 10
     min_gain_share: float = 0.003
-    time_bins: int = 4
-    coordinate_bins: int = 64
-    bundles_per_cell: int = 1
+    max_bins: int = 128
 
 
 @dataclass(frozen=True)
@@ -45,7 +42,9 @@ class BoostingSettings:
 class NetworkSettings:
     """The convolutional network that predicts time to failure from waveforms.
 
-    ``filters``, ``widths`` and ``pools`` give one value for each of the two convolutions.
+    ``filters``, ``widths`` and ``pools`` give one value for each of the two convolutions. The
+    training segments are dealt into ``shards`` that train in parallel and are averaged after each
+    epoch, so their number shapes the weights. By default it grows with the root of the data.
     """
 
     filters: tuple[int, int] = (16, 32)
@@ -56,16 +55,21 @@ class NetworkSettings:
     epochs: int = 10
     batch_size: int = 16
     learning_rate: float = 0.001
+    shards: int | None = None
 
 
 @dataclass(frozen=True)
 class KernelSettings:
-    """Fixed random filters and the robust linear model on their pooled responses."""
+    """Fixed random filters and the robust linear model on their pooled responses.
+
+    The fit stops once its loss improves by less than ``tolerance``, and warns if ``max_iterations`` come first.
+    """
 
     width: int = 9
     dilations: tuple[int, ...] = (1, 2, 4, 8)
     kernels_per_dilation: int = 6
-    max_iterations: int = 40
+    tolerance: float = 1e-5
+    max_iterations: int = 2_000
     ridge: float = 0.001
 
 
@@ -74,11 +78,15 @@ class Settings:
     """Everything that a job's result depends on, apart from its input.
 
     With ``strict``, an invalid raw file fails the job instead of being reported and passed over.
+    With ``loose_dates``, the catalog jobs also read dates such as 'Jan 2 1965' or '2.1.65'; a year
+    of two digits is the last such year up to ``latest_year``.
 
     Live signal jobs wait for chunks, and remember what they have seen, without limit. A ``horizon``
     such as '30 days' bounds their state: they ignore chunks whose ``received_at`` lies that far
-    behind the feed's latest, and give up segments that have been silent for as long. ``max_lag`` is
-    the bounded-wait job's own limit, in samples within a run.
+    behind the feed's latest, give up segments that have been silent for as long, and count both in
+    the table ``dropped``. ``max_lag`` is the bounded-wait job's own limit, in samples within a run.
+
+    A prediction of at most ``warning_seconds`` is an alarm, and a timely one if a failure is that near.
     """
 
     seed: int = 42
@@ -87,6 +95,9 @@ class Settings:
     max_lag: int = 3_000
     horizon: str | None = None
     strict: bool = False
+    loose_dates: bool = False
+    latest_year: int = 2064
+    warning_seconds: float = 2.0
     forest: ForestSettings = field(default_factory=ForestSettings)
     boosting: BoostingSettings = field(default_factory=BoostingSettings)
     network: NetworkSettings = field(default_factory=NetworkSettings)

@@ -13,6 +13,10 @@ class InvalidFileError(SeisframeError, ValueError):
     """A raw file failed validation in strict mode."""
 
 
+class InvalidSettingsError(SeisframeError, ValueError):
+    """A job was given a setting that it cannot honour."""
+
+
 class NotEnoughDataError(SeisframeError, ValueError):
     """The input holds too little for the job, such as a signal without one full segment."""
 

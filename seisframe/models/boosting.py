@@ -22,7 +22,7 @@ from seisframe.session import small_frame
 
 BOOSTING_LAYOUT = trees.TreeLayout("round_no", SEGMENT_FEATURES, ("amount",))
 
-_MIN_SEGMENTS_PER_TASK = 4_000
+_SEGMENTS_PER_TASK = (10_000, 2_000_000)
 _LEAVES_PER_PASS = 512
 
 
@@ -46,7 +46,7 @@ def fit_boosting(train: DataFrame, settings: Settings) -> BoostingFit:
         return BoostingFit(trees.untrained(BOOSTING_LAYOUT, options.n_rounds), dict.fromkeys(SEGMENT_FEATURES, 0.0), 0)
 
     columns = train.select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
-    rows = lay_out_for_passes(columns, SEGMENT_KEY, n_train, _MIN_SEGMENTS_PER_TASK)
+    rows = lay_out_for_passes(columns, SEGMENT_KEY, n_train, _SEGMENTS_PER_TASK)
     fitted = GBTRegressor(
         labelCol=LABEL,
         lossType="squared",

@@ -1,37 +1,35 @@
 """Fit and tune random forests for magnitude and depth with Spark ML, one forest per target.
 
-Trees only split at quantile borders of the features, so events in the same cell of that grid are
-never told apart. One aggregation therefore pools all events into bundles within cells, and Spark
-ML sees each bundle as a row weighted by its size. Split gains and leaf means are those of the
-events themselves, the bootstrap draws bundles, and the many passes of training run over a table
-whose size is set by the grid, not by the catalog.
+The events are assembled once, in partitions that follow from their number and keys alone, so a seed
+gives the same forest on any cluster. All fits of a search then run side by side on these rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from seisframe.columns import EVENT_FEATURES, EVENT_TARGETS
 from seisframe.config import Settings
-from seisframe.functions.numbers import bin_number
 from seisframe.models import trees
 from seisframe.models.forest import FOREST_LAYOUT
 from seisframe.models.spark_ml import RandomForestRegressor, trees_of
+from seisframe.operators.metrics import error_metrics
 from seisframe.operators.partitioning import lay_out_for_passes
 from seisframe.session import in_parallel, small_frame
 from seisframe.storage.scratch import materialize
 
-_BINS = [f"{name}_bin" for name in EVENT_FEATURES]
-_BUNDLE_KEY = [*_BINS, "bundle"]
-_MIN_BUNDLES_PER_TASK = 8_000
+# Spark ML keeps a few bytes per event and tree, some kilobytes per event for the largest forests.
+_EVENTS_PER_TASK = (10_000, 100_000)
 
 
 class ForestFit(NamedTuple):
@@ -44,39 +42,21 @@ class ForestFit(NamedTuple):
 
 def fit_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> ForestFit:
     """Fit ``settings.forest.n_trees`` trees per target on stored events identified by ``key``."""
-    edges = _bin_edges(train, settings)
-    return _fit(_pool(train, key, edges, settings), edges, settings.forest.n_trees, settings)
+    with _assembled(train, key) as rows:
+        return _fit(rows, settings.forest.n_trees, settings)
 
 
 def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tuple[DataFrame, int, ForestFit]:
     """Choose the forest size by cross-validation over the events' ``fold`` and refit it on all of them.
 
-    Returns the score table in ascending size, the best size and the refit. A score is R2 averaged
-    over the targets; ties go to the fewest trees. Trees are independent draws, so the first k of
-    the largest forest are a forest of size k, and one fit per fold serves all candidates.
+    Every size is fitted anew without each fold. Returns the score table in ascending size, the best
+    size and the refit. A score is R2 averaged over the targets; ties go to the fewest trees.
     """
     sizes = sorted(set(settings.forest.candidate_sizes))
-    edges = _bin_edges(train, settings)
-    pooled = _pool(train, key, edges, settings, apart=["fold"])
-
-    def held_out_predictions(fold: int) -> DataFrame:
-        forest = _fit(pooled.where(F.col("fold") != fold), edges, sizes[-1], settings).forest
-        predictions = F.posexplode(_predictions_by_size(forest, sizes)).alias("candidate", "predicted")
-        return pooled.where(F.col("fold") == fold).select("*", predictions)
-
-    folds = [partial(held_out_predictions, fold) for fold in range(settings.forest.folds)]
-    scored = reduce(DataFrame.unionByName, in_parallel(train.sparkSession, folds))
-    r2 = sum(_pooled_r2(target, f"predicted[{i}]") for i, target in enumerate(EVENT_TARGETS)) / len(EVENT_TARGETS)
-    by_size = (
-        scored.where("predicted[0] IS NOT NULL")
-        .groupBy("candidate", "fold")
-        .agg(r2.alias("r2"))
-        .groupBy("candidate")
-        .agg(F.avg("r2").alias("mean"), F.stddev_pop("r2").alias("std"))
-    )
-    scores = {sizes[row.candidate]: (row.mean, row.std) for row in by_size.collect()}
-    best = max(sorted(scores), key=lambda size: scores[size][0], default=sizes[0])
-    refit = _fit(pooled, edges, best, settings)
+    with _assembled(train, key, "fold") as rows:
+        scores = _cross_validate(rows, sizes, settings)
+        best = max(sorted(scores), key=lambda size: scores[size][0], default=sizes[0])
+        refit = _fit(rows, best, settings)
     table = small_frame(
         train.sparkSession,
         [(size, refit.n_train, *scores.get(size, (None, None)), size == best) for size in sizes],
@@ -85,95 +65,74 @@ def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tup
     return table, best, refit
 
 
-def _bin_edges(train: DataFrame, settings: Settings) -> list[list[float]]:
-    """Per feature, the borders between about equally full bins."""
-    n_bins = (settings.forest.time_bins, settings.forest.coordinate_bins, settings.forest.coordinate_bins)
-    shares = [", ".join(f"{i / n}D" for i in range(1, n)) for n in n_bins]
-    quantiles = [f"percentile_approx({name}, array({wanted}))" for name, wanted in zip(EVENT_FEATURES, shares)]
-    return [sorted(set(borders or [])) for borders in train.selectExpr(*quantiles).first()]
-
-
-def _pool(
-    train: DataFrame, key: Sequence[str], edges: list[list[float]], settings: Settings, apart: Sequence[str] = ()
-) -> DataFrame:
-    """One row per bundle and value of ``apart``: its size, a point of its cell and its targets' moments."""
-    cell = [bin_number(name, borders).alias(alias) for name, borders, alias in zip(EVENT_FEATURES, edges, _BINS)]
-    bundle = F.pmod(F.xxhash64(F.lit(settings.seed), *key), F.lit(settings.forest.bundles_per_cell))
-    summaries = ["count(*) AS weight", *(f"min({name}) AS {name}" for name in EVENT_FEATURES)]
-    summaries += [f"{kind}({t}) AS {kind}_{t}" for t in EVENT_TARGETS for kind in ("avg", "var_pop", "min", "max")]
-    return materialize(train.groupBy(*cell, bundle.alias("bundle"), *apart).agg(*map(F.expr, summaries)))
-
-
-def _fit(pooled: DataFrame, edges: list[list[float]], n_trees: int, settings: Settings) -> ForestFit:
+@contextmanager
+def _assembled(train: DataFrame, key: Sequence[str], *kept: str) -> Iterator[DataFrame]:
+    """The targets and feature vectors: in memory for the many passes, and checkpointed against lost executors."""
+    columns = train.select(*key, *EVENT_FEATURES, *EVENT_TARGETS, *kept)
+    laid_out = lay_out_for_passes(columns, key, train.count(), _EVENTS_PER_TASK)
+    vectors = VectorAssembler(inputCols=list(EVENT_FEATURES), outputCol="features").transform(laid_out)
+    rows = materialize(vectors.select("features", *EVENT_TARGETS, *kept)).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _cross_validate(rows: DataFrame, sizes: list[int], settings: Settings) -> dict[int, tuple[float, float]]:
+    """The mean and deviation of each size's scores, over the folds that have events and leave some to train on."""
+    spark, all_folds = rows.sparkSession, range(settings.forest.folds)
+    others = [rows.where(F.col("fold") != fold) for fold in all_folds]
+    whole, *summaries = in_parallel(spark, [partial(_summary, part) for part in (rows, *others)])
+    folds = [fold for fold in all_folds if 0 < summaries[fold].n_events < whole.n_events]
+    if not folds:
+        return {}
+
+    def score(size: int, fold: int, target: str) -> float:
+        model = _fit_target(others[fold], summaries[fold], target, size, settings)
+        held_out = model.transform(rows.where(F.col("fold") == fold))
+        # A constant target, such as a fold of one event, scores 0 so that the candidates stay comparable.
+        return held_out.agg(*error_metrics(target, "prediction")).first().r2 or 0.0
+
+    largest_first = sizes[::-1]
+    scores = in_parallel(spark, [partial(score, *case) for case in product(largest_first, folds, EVENT_TARGETS)])
+    by_fold = np.reshape(scores, (len(sizes), len(folds), -1)).mean(axis=2)
+    return {size: (float(row.mean()), float(row.std())) for size, row in zip(largest_first, by_fold)}
+
+
+def _fit(rows: DataFrame, n_trees: int, settings: Settings) -> ForestFit:
     """Fit ``n_trees`` trees per target; the forest holds one target's trees after the other's."""
-    spark, options = pooled.sparkSession, settings.forest
-    variances = [f"{_squared_deviations(target)} / sum(weight) AS {target}" for target in EVENT_TARGETS]
-    n_bundles = f"count(DISTINCT {', '.join(_BUNDLE_KEY)}) AS n_bundles"
-    totals = pooled.selectExpr(n_bundles, "sum(weight) AS n_events", *variances).first()
-    if not totals.n_bundles:
+    spark, summary = rows.sparkSession, _summary(rows)
+    if not summary.n_events:
         forest = trees.untrained(FOREST_LAYOUT, n_trees * len(EVENT_TARGETS))
         return ForestFit(forest, dict.fromkeys(EVENT_FEATURES, 0.0), 0)
 
-    means = [F.expr(f"sum(weight * avg_{target}) / sum(weight) AS {target}") for target in EVENT_TARGETS]
-    bundles = pooled.groupBy(*_BUNDLE_KEY).agg(F.sum("weight").alias("weight"), *means)
-    laid_out = lay_out_for_passes(bundles, _BUNDLE_KEY, totals.n_bundles, _MIN_BUNDLES_PER_TASK)
-    rows = materialize(VectorAssembler(inputCols=_BINS, outputCol="features").transform(laid_out))
-    levels = {"magnitude": options.magnitude_levels, "depth": options.depth_levels}
-
     def fit_target(target: str) -> tuple[trees.Trees, np.ndarray]:
-        model = RandomForestRegressor(
-            labelCol=target,
-            weightCol="weight",
-            numTrees=n_trees,
-            bootstrap=True,
-            featureSubsetStrategy="all",
-            maxDepth=levels[target],
-            maxBins=max(map(len, edges)) + 1,
-            minWeightFractionPerNode=options.min_leaf_share,
-            minInfoGain=options.min_gain_share * max(totals[target], 0.0),
-            cacheNodeIds=True,
-            seed=settings.seed,
-        ).fit(rows)
+        model = _fit_target(rows, summary, target, n_trees, settings)
         return trees_of(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()
 
     forests, shares = zip(*in_parallel(spark, [partial(fit_target, target) for target in EVENT_TARGETS]))
     importances = np.sum(shares, axis=0) / (np.sum(shares) or 1.0)
-    forest = _with_feature_thresholds(trees.combine(list(forests)), edges)
-    return ForestFit(forest, dict(zip(EVENT_FEATURES, importances.tolist())), totals.n_events)
-
-
-def _with_feature_thresholds(forest: trees.Trees, edges: list[list[float]]) -> trees.Trees:
-    """Turn tests 'bin <= k' into the same tests on the feature itself: 'below the border after bin k'."""
-    threshold = forest.threshold.copy()
-    for feature, borders in enumerate(edges):
-        nodes = forest.feature == feature
-        threshold[nodes] = np.nextafter([*borders, np.inf], -np.inf)[threshold[nodes].astype(int)]
-    return replace(forest, threshold=threshold)
-
-
-def _predictions_by_size(forest: trees.Trees, sizes: list[int]) -> Column:
-    """For each size and target, the mean of the target's first that many trees."""
-    values, last_trees = np.fmax.reduce(forest.values, axis=1), np.array(sizes) - 1
-
-    def prefix_means(leaves: np.ndarray) -> np.ndarray:
-        votes = values.take(leaves).reshape(len(leaves), len(EVENT_TARGETS), -1)
-        sums, voters = (np.nancumsum(part, axis=2)[:, :, last_trees] for part in (votes, ~np.isnan(votes)))
-        return (sums / np.where(voters > 0, voters, np.nan)).transpose(0, 2, 1)
-
-    return forest.map_leaves(prefix_means, "array<array<double>>")
-
-
-def _pooled_r2(target: str, predicted: str) -> Column:
-    """R2 over the events behind some bundles, exact because a bundle's events share one prediction.
-
-    A constant target, such as a fold of one event, scores 0 so that the candidates stay comparable.
-    """
-    error = f"sum(weight * (var_pop_{target} + pow(avg_{target} - {predicted}, 2)))"
-    varies = f"min(min_{target}) < max(max_{target})"
-    return F.expr(f"if({varies}, coalesce(1 - try_divide({error}, {_squared_deviations(target)}), 0), 0)")
-
-
-def _squared_deviations(target: str) -> str:
-    """The aggregate over bundles that sums their events' squared deviations from the common mean."""
-    squares = f"sum(weight * (var_pop_{target} + pow(avg_{target}, 2)))"
-    return f"({squares} - pow(sum(weight * avg_{target}), 2) / sum(weight))"
+    return ForestFit(trees.combine(list(forests)), dict(zip(EVENT_FEATURES, importances.tolist())), summary.n_events)
+
+
+def _fit_target(
+    rows: DataFrame, summary: Row, target: str, n_trees: int, settings: Settings
+) -> RandomForestRegressionModel:
+    options = settings.forest
+    return RandomForestRegressor(
+        labelCol=target,
+        numTrees=n_trees,
+        bootstrap=True,
+        featureSubsetStrategy="all",
+        maxDepth={"magnitude": options.magnitude_levels, "depth": options.depth_levels}[target],
+        maxBins=options.max_bins,
+        minInstancesPerNode=options.min_leaf_events,
+        minInfoGain=options.min_gain_share * summary[target],
+        cacheNodeIds=True,
+        seed=settings.seed,
+    ).fit(rows)
+
+
+def _summary(rows: DataFrame) -> Row:
+    """The number of events, and each target's variance under its own name."""
+    return rows.agg(F.count("*").alias("n_events"), *[F.var_pop(name).alias(name) for name in EVENT_TARGETS]).first()

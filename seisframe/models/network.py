@@ -29,24 +29,19 @@ _LAYERS = (*CONVOLUTIONS, "dense")
 _ARRAYS = (*(f"{layer}_{part}" for layer in _LAYERS for part in ("weight", "bias")), "out_weight")
 _SCHEMA = (
     "model_name string, scale_mean double, scale_std double, out_bias double, pools array<long>, "
-    + ", ".join(f"{name} array<double>" for name in (*_ARRAYS, "output_range"))
+    + ", ".join(f"{name} array<double>" for name in _ARRAYS)
 )
 
 
 @dataclass(frozen=True)
 class Network:
-    """A network and its scaler. A layer's ``<layer>_weight`` has one row per entry of its ``<layer>_bias``.
-
-    Predictions are kept within ``output_range``. One overloaded sample lies thousands of deviations
-    out, and ReLU layers would turn it into a prediction of many minutes.
-    """
+    """A network and its scaler. A layer's ``<layer>_weight`` has one row per entry of its ``<layer>_bias``."""
 
     name: str
     scale_mean: float
     scale_std: float
     pools: tuple[int, int]
     weights: dict[str, np.ndarray]
-    output_range: tuple[float, float] = (-np.inf, np.inf)
 
     def scaled(self, waves: np.ndarray) -> np.ndarray:
         """Standardise raw waveforms into the one-channel input, in the precision of the weights."""
@@ -88,11 +83,11 @@ class Network:
 
     def predict(self, waves: np.ndarray) -> np.ndarray:
         """Time to failure for raw waveforms, scaled by the network's own scaler and without dropout."""
-        return np.clip(self.output(self.hidden(waves)), *self.output_range)
+        return self.output(self.hidden(waves))
 
 
 def load_network(spark: SparkSession, path: str) -> Network:
-    """Read a stored network; without ``pools`` it has the default ones, and without ``output_range`` no limits."""
+    """Read a stored network; without ``pools`` it has the default ones."""
     table = read_model_table(spark, path, _SCHEMA).toArrow()
     if len(table) != 1:
         raise InvalidModelError(f"Expected one network at '{path}', found {len(table)}")
@@ -105,7 +100,6 @@ def load_network(spark: SparkSession, path: str) -> Network:
         scale_std=float(table["scale_std"].to_numpy()[0]),
         pools=tuple(table["pools"][0].as_py() or NetworkSettings.pools),
         weights={**weights, "out_bias": table["out_bias"].to_numpy()},
-        output_range=tuple(table["output_range"][0].as_py() or Network.output_range),
     )
 
 
@@ -116,7 +110,6 @@ def save_network(spark: SparkSession, network: Network, folder: str, name: str)
         "scale_std": np.array([network.scale_std]),
         **{array: network.weights[array].reshape(1, -1) for array in _ARRAYS},
         "out_bias": network.weights["out_bias"],
-        "output_range": np.array([network.output_range]),
     }
     columns = {column: as_lists(values.astype(np.float64)) for column, values in numbers.items()}
     table = pa.table({"model_name": [network.name], **columns, "pools": [list(network.pools)]})

@@ -62,13 +62,11 @@ def fit_network(waveforms: DataFrame, settings: Settings) -> tuple[Network, Data
     """Train all layers on the training part of stored, split, labelled waveforms.
 
     Returns the network with its scaler, and per epoch the split's sizes, the mean training loss and
-    the test error after the epoch. Test segments are only monitored. The network's predictions,
-    and so both errors, are limited to the range of the training labels.
+    the test error after the epoch. Test segments are only monitored.
     """
     spark, train, test = waveforms.sparkSession, training(waveforms), held_out(waveforms)
-    scaler, (mean_label, lowest, highest), n_test = in_parallel(
-        spark, [fit_scaler(train).first, train.agg(F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first, test.count]
-    )
+    summaries = [fit_scaler(train).first, train.agg(F.avg(LABEL)).first, test.count]
+    scaler, (mean_label,), n_test = in_parallel(spark, summaries)
     n_train, epochs = scaler.n_segments, range(1, settings.network.epochs + 1)
     schema = "epoch int, n_train long, n_test long, train_mae double, test_mae double"
     if not n_train:
@@ -76,13 +74,11 @@ def fit_network(waveforms: DataFrame, settings: Settings) -> tuple[Network, Data
         return untrained, small_frame(spark, [(epoch, 0, n_test, None, None) for epoch in epochs], schema)
 
     network = _initial_network(settings, scaler.mean, scaler.std or 1.0, mean_label)
-    if lowest < highest:
-        network = replace(network, output_range=(lowest, highest))
     shards, test = _deal_into_shards(train, n_train, settings), materialize(test.select("wave", LABEL))
     adam, curve = Adam.start(_flatten(network, network.weights).astype(np.float32)), []
     for epoch in epochs:
         shard_pass = partial(_train_on_shard, _with_parameters(network, adam.parameters), adam, settings, epoch)
-        means = sum_over_partitions(shards, shard_pass, 2 + 3 * len(adam.parameters)) / n_train
+        means = sum_over_partitions(shards, shard_pass, 2 + 3 * len(adam.parameters), np.float32) / n_train
         train_mae, steps = means[:2].tolist()
         adam = Adam(*np.split(means[2:].astype(np.float32), 3), steps)
         network = _with_parameters(network, adam.parameters.astype(np.float64))
@@ -95,8 +91,7 @@ def fit_network(waveforms: DataFrame, settings: Settings) -> tuple[Network, Data
 def refit_output_layer(waveforms: DataFrame, network: Network, options: NetworkSettings) -> tuple[Network, DataFrame]:
     """Train only the output layer, by one full-batch Adam step per epoch, on ``with_hidden_outputs`` rows.
 
-    Returns the adapted network, whose output has no limits, and per epoch the train and test error
-    after the step.
+    Returns the adapted network, and per epoch the train and test error after the step.
     """
     rows = waveforms.select("hidden", LABEL, F.expr("split = 'train' AS is_train"))
     adam = Adam.start(np.append(network.weights["out_weight"], network.weights["out_bias"]))
@@ -117,7 +112,7 @@ def refit_output_layer(waveforms: DataFrame, network: Network, options: NetworkS
 
     head = {"out_weight": adam.parameters[:-1], "out_bias": adam.parameters[-1:]}
     schema = "epoch int, train_mae double, test_mae double"
-    adapted = replace(network, weights=network.weights | head, output_range=Network.output_range)
+    adapted = replace(network, weights=network.weights | head)
     return adapted, small_frame(waveforms.sparkSession, curve, schema)
 
 
@@ -129,7 +124,7 @@ def with_hidden_outputs(waveforms: DataFrame, network: Network) -> DataFrame:
 def loss_gradients(
     network: Network, waves: np.ndarray, labels: np.ndarray, dropout_mask: np.ndarray
 ) -> tuple[float, dict[str, np.ndarray]]:
-    """A mini-batch's mean absolute error, and for every weight the gradient of that of the unlimited output."""
+    """A mini-batch's mean absolute error, and its gradient for every weight."""
     weights = network.weights
     first, *first_trace = network.convolve("conv1", network.scaled(waves))
     second, *second_trace = network.convolve("conv2", first)
@@ -160,7 +155,7 @@ def loss_gradients(
         d_tap = (by_position @ tap_weight).reshape(len(labels), -1, channels)
         d_first[:, tap : tap + d_tap.shape[1]] += d_tap
     through_pool("conv1", d_first * (first > 0), *first_trace)
-    return float(np.abs(np.clip(output, *network.output_range) - labels).mean()), gradients
+    return float(np.abs(output - labels).mean()), gradients
 
 
 def _initial_network(settings: Settings, scale_mean: float, scale_std: float, mean_label: float) -> Network:
@@ -188,11 +183,12 @@ def _initial_network(settings: Settings, scale_mean: float, scale_std: float, me
 def _deal_into_shards(train: DataFrame, n_train: int, settings: Settings) -> DataFrame:
     """Shuffle the training waveforms into shards.
 
-    Their number grows with the root of the number of mini-batches, so more data gives both more
-    parallelism and more steps between two averages. It does not depend on the cluster.
+    Unless it is set, their number grows with the root of the number of mini-batches, so more data gives
+    both more parallelism and more steps between two averages. It does not depend on the cluster.
     """
     balanced = math.isqrt(n_train // settings.network.batch_size) // 2
-    n_shards = max(2, balanced, math.ceil(n_train * settings.segment_size / _MAX_SAMPLES_PER_SHARD))
+    needed = math.ceil(n_train * settings.segment_size / _MAX_SAMPLES_PER_SHARD)
+    n_shards = settings.network.shards or max(2, balanced, needed)
     drawn = train.select("wave", LABEL, F.xxhash64(F.lit(settings.seed), *SEGMENT_KEY).alias("draw"))
     return materialize(drawn.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw"))
 

@@ -6,6 +6,7 @@ waveforms are read once and the fit iterates over a few dozen numbers per segmen
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import asdict, dataclass, replace
 
@@ -27,17 +28,19 @@ from seisframe.storage import files
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
 
+logger = logging.getLogger(__name__)
+
 _SCHEMA = (
     "scale_mean double, scale_std double, dilations array<int>, kernels array<array<array<double>>>,"
-    " coefficients array<double>, intercept double, lowest double, highest double"
+    " coefficients array<double>, intercept double"
 )
 _POOLINGS = 3
-_MIN_SEGMENTS_PER_TASK = 20_000
+_SEGMENTS_PER_TASK = (20_000, 500_000)
 
 
 @dataclass(frozen=True)
 class KernelModel:
-    """A scaler, ``kernels`` by dilation, and a linear model whose output is kept within the training labels."""
+    """A scaler, ``kernels`` by dilation, and a linear model of their pooled responses."""
 
     scale_mean: float
     scale_std: float
@@ -45,8 +48,6 @@ class KernelModel:
     kernels: list[list[list[float]]]
     coefficients: list[float]
     intercept: float = math.nan
-    lowest: float = math.nan
-    highest: float = math.nan
 
     def pooled_responses(self, waves: np.ndarray) -> np.ndarray:
         """Per kernel: the log of its mean and of its greatest absolute response, and the mean's inverse."""
@@ -63,8 +64,7 @@ class KernelModel:
 
     def predict(self, waves: np.ndarray) -> np.ndarray:
         """Time to failure for raw waveforms."""
-        linear = self.pooled_responses(waves) @ np.array(self.coefficients) + self.intercept
-        return np.clip(linear, self.lowest, self.highest)
+        return self.pooled_responses(waves) @ np.array(self.coefficients) + self.intercept
 
 
 def fit_kernel_model(train: DataFrame, settings: Settings) -> tuple[KernelModel, DataFrame]:
@@ -81,13 +81,13 @@ def fit_kernel_model(train: DataFrame, settings: Settings) -> tuple[KernelModel,
     if scaler.n_segments:
         responses = array_to_vector(map_rows(model.pooled_responses, "wave", "array<double>"))
         described = train.select(*SEGMENT_KEY, responses.alias("features"), LABEL)
-        rows = materialize(lay_out_for_passes(described, SEGMENT_KEY, scaler.n_segments, _MIN_SEGMENTS_PER_TASK))
+        rows = materialize(lay_out_for_passes(described, SEGMENT_KEY, scaler.n_segments, _SEGMENTS_PER_TASK))
         fitted = LinearRegression(
-            labelCol=LABEL, loss="huber", maxIter=options.max_iterations, regParam=options.ridge
+            labelCol=LABEL, loss="huber", maxIter=options.max_iterations, tol=options.tolerance, regParam=options.ridge
         ).fit(rows)
-        lowest, highest = rows.agg(F.min(LABEL), F.max(LABEL)).first()
-        coefficients = fitted.coefficients.toArray().tolist()
-        model = replace(model, coefficients=coefficients, intercept=fitted.intercept, lowest=lowest, highest=highest)
+        if fitted.summary.totalIterations >= options.max_iterations:
+            logger.warning("The kernel model had not converged after %d iterations", options.max_iterations)
+        model = replace(model, coefficients=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
         losses = fitted.summary.objectiveHistory
     return model, small_frame(spark, enumerate(losses), "iteration int, loss double")
 

@@ -51,23 +51,24 @@ def map_rows(
 
 
 def sum_over_partitions(
-    rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int
+    rows: DataFrame, partial_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], length: int, dtype=np.float64
 ) -> np.ndarray:
-    """Add up one vector of ``length`` numbers per partition.
+    """Add up one vector of ``length`` numbers per partition; they travel as ``dtype`` and add as doubles.
 
     Spark sums the vectors block by block, so just one is collected however many partitions there
     are, and the adding of a long one is shared among tasks.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector = np.ravel(partial_sum(batches)).astype(np.float64)
+        vector = np.ravel(partial_sum(batches)).astype(dtype)
         for start in range(0, length, _SUM_BLOCK):
             yield pa.record_batch({"start": [start], "values": [vector[start : start + _SUM_BLOCK].tobytes()]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0.0
         for batch in batches:
-            total = total + sum(np.frombuffer(values.as_buffer()) for values in batch.column("values"))
+            for values in batch.column("values"):
+                total = total + np.frombuffer(values.as_buffer(), dtype).astype(np.float64)
         yield pa.record_batch({"start": batch.column("start")[:1], "values": [total.tobytes()]})
 
     schema = "start long, values binary"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 << 20
-_MAX_ROWS_PER_TASK = 2_000_000
+_ENOUGH_FIT_TASKS = 64
 _ENOUGH_SCAN_TASKS = 16
 
 
@@ -30,12 +30,12 @@ def spread(rows: DataFrame, key: Sequence[str], source: DataFrame) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
-def lay_out_for_passes(rows: DataFrame, key: Sequence[str], n_rows: int, min_rows_per_task: int) -> DataFrame:
-    """Partition and sort training rows by key, so that a fit does not depend on their stored order.
+def lay_out_for_passes(rows: DataFrame, key: Sequence[str], n_rows: int, rows_per_task: tuple[int, int]) -> DataFrame:
+    """Partition and sort training rows by their number and keys alone, as Spark ML draws its samples by partition.
 
-    An iterative fit pays for each task in each pass, so a small table gets few partitions.
+    A fit thus depends on neither the stored order nor the cluster. It pays for each task in each pass,
+    so once there are enough tasks, these grow from the least to the most ``rows_per_task``.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / min_rows_per_task))
-    partitions = max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    most_tasks, fewest_tasks = (math.ceil(n_rows / size) for size in rows_per_task)
+    partitions = max(1, min(most_tasks, _ENOUGH_FIT_TASKS), fewest_tasks)
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)

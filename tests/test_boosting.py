@@ -5,13 +5,16 @@ from dataclasses import replace
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import BoostingSettings
+from seisframe.jobs.failure_time import train_boosting
 from seisframe.jobs.scoring import score_features
 from seisframe.models import boosting
 from seisframe.plans import failure_time, signal_sql
-from seisframe.plans.defaults import TABLE_SETTINGS
+from seisframe.plans.defaults import TABLE_SETTINGS, table_samples
 from seisframe.sources.tables import table_path
 from tests.helpers import rows_of, run_sql
 
@@ -47,6 +50,28 @@ def test_each_tree_after_the_first_removes_a_tenth_of_the_residual(spark):
     assert [rmse for _, _, rmse in rows_of(curve)] == pytest.approx([1, 0.9, 0.81])
 
 
+def test_a_fit_depends_on_neither_the_cores_nor_the_partitioning(spark, monkeypatch):
+    features = [f"sin(id * {i + 1.5}) AS {name}" for i, name in enumerate(SEGMENT_FEATURES)]
+    segments = spark.range(20_000).selectExpr("0 AS run_id", "id AS segment_id", *features, f"mean * std AS {LABEL}")
+
+    def predictions(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = boosting.fit_boosting(segments.repartition(cores), FEW_TREES).model
+        return rows_of(segments.select("segment_id", boosting.boosting_prediction(model).alias("predicted")))
+
+    np.testing.assert_allclose(predictions(1), predictions(4), atol=1e-12)
+
+
+def test_test_labels_do_not_influence_the_model(spark, small_tables, tmp_path):
+    plain = train_boosting(spark, table_path(small_tables, "acoustic_samples"), str(tmp_path / "plain"), FEW_TREES)
+    samples = table_samples(spark, small_tables).withColumn("segment_id", F.expr("sample_idx div 1500"))
+    samples = samples.join(plain.select(*SEGMENT_KEY, "split"), list(SEGMENT_KEY), "left")
+    source = str(tmp_path / "tampered.parquet")
+    samples.withColumn(LABEL, F.expr(f"if(split = 'test', 99, {LABEL})")).write.parquet(source)
+    tampered = train_boosting(spark, source, str(tmp_path / "tampered"), FEW_TREES)
+    assert rows_of(tampered.drop(LABEL)) == rows_of(plain.drop(LABEL)) and rows_of(tampered) != rows_of(plain)
+
+
 def test_the_full_model_improves_in_every_step(spark, small_tables):
     curve = failure_time.boosting_learning_curve(spark, small_tables).orderBy("round_no").toPandas()
     assert curve.round_no.tolist() == list(range(1, 101)) and curve.train_rmse.is_monotonic_decreasing

@@ -4,22 +4,28 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from seisframe.columns import EVENT_TARGETS, RECORD_KEY, REPORT_KEY
+from seisframe.columns import EVENT_FEATURES, EVENT_TARGETS, RECORD_KEY, REPORT_KEY
 from seisframe.config import ForestSettings, Settings
 from seisframe.errors import InvalidModelError
-from seisframe.models import store
+from seisframe.jobs.forest import train_fixed_forest
+from seisframe.models import forest_training, store
 from seisframe.models.boosting import load_boosting
-from seisframe.models.forest import PREDICTIONS, load_forest, split_importances, with_forest_predictions
+from seisframe.models.forest import FOREST_LAYOUT, PREDICTIONS, load_forest, split_importances, with_forest_predictions
 from seisframe.models.forest_training import fit_forest, tune_forest
+from seisframe.models.spark_ml import RandomForestRegressor, trees_of
 from seisframe.models.trees import save_trees
+from seisframe.operators.splits import random_split
 from seisframe.plans import forest as queries
 from seisframe.plans.defaults import stored_forest, table_events
 from seisframe.sources.tables import table_path
 from tests.helpers import rows_of
 
 SHORT_SEARCH = Settings(forest=ForestSettings(candidate_sizes=(8, 2), folds=3))
+FEW_TREES = Settings(forest=ForestSettings(n_trees=5))
 
 
 def step_events(spark, n: int):
@@ -59,7 +65,7 @@ def test_the_whole_job_learns_depth_and_its_saved_model_predicts_the_same(spark,
     assert rows_of(reloaded.select(columns)) == rows_of(predictions.select(columns))
 
 
-def test_cross_validation_on_bundles_scores_the_events_behind_them(spark):
+def test_cross_validation_explains_everything_but_the_noise(spark):
     events = step_events(spark, 14_400)
     scores, _, fit = tune_forest(events, REPORT_KEY, SHORT_SEARCH)
     noise_share = np.mean([0.02 / (0.25 + 0.02), 4_050 / (245**2 + 4_050)])
@@ -71,6 +77,57 @@ def test_cross_validation_on_bundles_scores_the_events_behind_them(spark):
     assert fit.importances == pytest.approx({"epoch_seconds": 0, "latitude": 0.5, "longitude": 0.5})
 
 
+def test_the_search_fits_every_size_without_every_fold(spark, small_tables, monkeypatch):
+    fitted, fit_target = [], forest_training._fit_target
+
+    def recorded(rows, summary, target, n_trees, settings):
+        fitted.append(n_trees)
+        return fit_target(rows, summary, target, n_trees, settings)
+
+    monkeypatch.setattr(forest_training, "_fit_target", recorded)
+    scores = queries.forest_grid_search(spark, small_tables).collect()
+    sizes, (best,) = [row.n_trees for row in scores], [row for row in scores if row.is_best]
+    assert sizes == [10, 20, 50, 100, 200, 500]
+    assert sorted(fitted) == sorted((sizes * 5 + [best.n_trees]) * len(EVENT_TARGETS))
+    assert best.n_train > 5_000 and 0.2 < best.mean_r2 == max(row.mean_r2 for row in scores) <= 1
+    assert all(row.std_r2 > 0 for row in scores)
+
+
+def test_a_forest_learns_a_depth_that_alternates_over_time(spark):
+    events = step_events(spark, 8_000).withColumn("depth", F.expr("row_id div 1000 % 2 * 400 + cos(row_id) * 50"))
+    events = events.withColumn("magnitude", F.lit(6.0))
+    fit = fit_forest(events.where("row_id % 5 > 0"), REPORT_KEY, FEW_TREES)
+    held_out = with_forest_predictions(events.where("row_id % 5 = 0"), fit.forest)
+    assert held_out.selectExpr("1 - avg(pow(depth - predicted_depth, 2)) / var_pop(depth)").first()[0] > 0.8
+    assert max(fit.importances, key=fit.importances.get) == "epoch_seconds"
+
+
+def test_a_forest_depends_on_neither_the_cores_nor_the_partitioning(spark, monkeypatch):
+    def predictions(cores: int) -> list[tuple]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        events = step_events(spark, 20_000).repartition(cores)
+        forest = fit_forest(events, REPORT_KEY, FEW_TREES).forest
+        return rows_of(with_forest_predictions(events, forest).select(*REPORT_KEY, *PREDICTIONS.values()))
+
+    np.testing.assert_allclose(predictions(1), predictions(4), rtol=1e-12)
+
+
+def test_test_targets_do_not_influence_the_forest(spark, tmp_path):
+    events = random_split(step_events(spark, 2_000), REPORT_KEY)
+    tampered = events.withColumns({name: F.expr(f"if(split = 'test', -99, {name})") for name in EVENT_TARGETS})
+    for name, rows in {"plain": events, "tampered": tampered}.items():
+        train_fixed_forest(rows.drop("split"), REPORT_KEY, str(tmp_path / name), FEW_TREES)
+    plain, other = (spark.read.parquet(str(tmp_path / name / "model")) for name in ("plain", "tampered"))
+    assert rows_of(plain) == rows_of(other)
+
+
+def test_converted_trees_predict_what_spark_ml_does(spark):
+    events = VectorAssembler(inputCols=list(EVENT_FEATURES), outputCol="features").transform(step_events(spark, 900))
+    model = RandomForestRegressor(labelCol="depth", numTrees=4, maxDepth=6, seed=1).fit(events)
+    both = with_forest_predictions(model.transform(events), trees_of(spark, model, FOREST_LAYOUT, "depth"))
+    assert both.where("abs(prediction - predicted_depth) < 1e-9").count() == 900
+
+
 def test_a_fixed_size_forest_is_accurate_and_relies_on_place(spark, small_tables):
     by_target = {row.target: row for row in queries.forest_test_metrics(spark, small_tables).collect()}
     assert by_target["depth"].r2 > 0.8 and by_target["magnitude"].r2 > 0

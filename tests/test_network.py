@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_KEY
-from seisframe.config import BoostingSettings, NetworkSettings
+from seisframe.config import BoostingSettings, KernelSettings, NetworkSettings
 from seisframe.errors import InvalidModelError, NotEnoughDataError
-from seisframe.jobs.failure_time import split_waveforms
+from seisframe.jobs.failure_time import split_segments, split_waveforms
 from seisframe.jobs.scoring import score_waveforms
 from seisframe.models.network import Network, load_network, save_network
 from seisframe.models.network_training import fit_network, loss_gradients
-from seisframe.operators.splits import training
+from seisframe.operators.splits import held_out, training
 from seisframe.plans import failure_time
-from seisframe.plans.defaults import TABLE_SETTINGS, stored_network, table_waveforms
+from seisframe.plans.defaults import TABLE_SETTINGS, labelled_totals, stored_network, table_waveforms
 from seisframe.plans.shared_sql import statement
 from seisframe.plans.signal_sql import SPLIT_SEGMENTS
 from seisframe.sources.tables import table_path
@@ -83,12 +83,27 @@ def test_neither_test_segments_nor_partitioning_influence_the_network(spark, sma
     assert losses[1] < losses[0]
 
 
-def test_an_overloaded_waveform_is_predicted_within_the_training_labels(spark, tiny_tables, tmp_path):
-    split = split_waveforms(table_waveforms(spark, tiny_tables, FEW_EPOCHS), FEW_EPOCHS)
-    fitted, _ = fit_network(split, FEW_EPOCHS)
+def test_the_curve_reports_the_errors_of_the_linear_output(spark, small_tables, tmp_path):
+    split = split_waveforms(table_waveforms(spark, small_tables, FEW_EPOCHS), FEW_EPOCHS)
+    overloaded = "transform(wave, (value, i) -> smallint(if(i % 3 = 0, 32767, -32768)))"
+    split = split.withColumn("wave", F.expr(f"if(split = 'test' AND segment_id % 2 = 0, {overloaded}, wave)"))
+    fitted, curve = fit_network(split, FEW_EPOCHS)
     network = load_network(spark, save_network(spark, fitted, str(tmp_path), "model"))
-    overloaded = np.resize([32767, -32768, 4], (1, 1_500))
-    assert network.predict(overloaded)[0] in tuple(training(split).agg(F.min(LABEL), F.max(LABEL)).first())
+
+    test = held_out(split).toPandas()
+    linear = network.hidden(np.stack(test.wave)) @ network.weights["out_weight"] + network.weights["out_bias"]
+    assert np.abs(linear).max() > training(split).agg(F.max(LABEL)).first()[0]
+    np.testing.assert_array_equal(network.predict(np.stack(test.wave)), linear)
+    assert rows_of(curve)[-1][-1] == pytest.approx(np.abs(linear - test[LABEL]).mean())
+
+
+def test_ten_epochs_lower_the_loss_and_beat_the_mean(spark, large_tables):
+    curve = failure_time.network_learning_curve(spark, large_tables).orderBy("epoch").toPandas()
+    split = split_segments(labelled_totals(spark, large_tables, TABLE_SETTINGS), TABLE_SETTINGS).toPandas()
+    train, test = (split[LABEL][split.split == part] for part in ("train", "test"))
+    assert list(curve.epoch) == list(range(1, 11)) and set(curve.n_train) == {len(train)}
+    assert curve.train_mae.iloc[-1] < curve.train_mae.iloc[0]
+    assert curve.test_mae.iloc[-1] < (test - train.mean()).abs().mean()
 
 
 def test_head_refit_equals_adam_on_all_rows_at_once(spark, odd_tables, tmp_path):
@@ -116,7 +131,14 @@ def test_random_kernels_beat_the_mean(spark, large_tables, tmp_path):
     assert list(test.columns) == [*SEGMENT_KEY, LABEL, "predicted"]
     assert (test[LABEL] - test.predicted).abs().mean() < 0.6 * (test[LABEL] - test[LABEL].median()).abs().mean()
     losses = spark.read.parquet(str(tmp_path / "learning_curve")).orderBy("iteration").toPandas().loss
-    assert len(losses) > 1 and losses.is_monotonic_decreasing
+    assert 1 < len(losses) < KernelSettings.max_iterations and losses.is_monotonic_decreasing
+    assert losses.iloc[-1] == pytest.approx(losses.iloc[-2], rel=1e-4)
+
+
+def test_a_kernel_fit_that_is_cut_short_warns(spark, small_tables, caplog):
+    settings = replace(TABLE_SETTINGS, kernels=KernelSettings(max_iterations=2))
+    failure_time.random_kernel_regression(spark, small_tables, settings=settings)
+    assert "had not converged after 2 iterations" in caplog.text
 
 
 def test_a_wrong_segment_size_is_refused(spark, tiny_tables):

@@ -2,56 +2,76 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
+from seisframe.columns import CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.functions.dates import utc_date
-from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, is_aligned, merge_pieces, segment_pieces
+from seisframe.operators.chunks import is_aligned, merge_pieces, segment_pieces
+from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
-from seisframe.storage.batches import BatchTable
+from seisframe.storage.batches import Batch, BatchTable
+from seisframe.storage.scratch import briefly_staged
+from seisframe.storage.segments import SegmentStore
 
 
 class DailyFeatureCache:
-    """Segment features that grow by one load per UTC day of ``received_at``.
+    """Segment features that grow by loads, each of the new chunks of one UTC day of ``received_at``.
 
-    A load stores, in one write, the segments it completed and the samples of all that are still
-    open. It reads only its own chunks and the previous load's open segments, and it either happened
-    completely or not at all.
+    The keys of loaded chunks are recorded, so a chunk counts once whenever it turns up, also for a day
+    that was loaded before. A load reads only its own chunks and the unfinished segments that they
+    touch, and it either happened completely or not at all.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, segment_size: int) -> None:
+        self.spark = spark
         self.segment_size = segment_size
-        path = files.join(output_dir, "daily_features", f"segments_of_{segment_size}")
-        self._loads = BatchTable(spark, path, SEGMENT_STATE_SCHEMA)
+        features, unfinished, loaded = (
+            files.join(output_dir, table, f"segments_of_{segment_size}")
+            for table in ("daily_features", "unfinished_segments", "loaded_chunks")
+        )
+        self._segments = SegmentStore(spark, features, unfinished)
+        self._loaded = BatchTable(spark, loaded, "run_id long, first_idx long")
 
     def features(self) -> DataFrame:
         """All full segments so far; ``completed_on`` is the day on which the last of their chunks arrived."""
         completed_on = utc_date("received_at").alias("completed_on")
-        return self._loads.read().where("mean IS NOT NULL").select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL, completed_on)
+        return self._segments.full.read().select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL, completed_on)
 
     def loaded_days(self) -> set[date]:
-        """The days whose load has finished."""
-        return {date.fromisoformat(load.tag) for load in self._loads.batches()}
+        """The days that have a finished load."""
+        return {date.fromisoformat(load.tag) for load in self._segments.full.batches()}
 
     def refresh(self, chunks: DataFrame, before: date | None = None) -> DataFrame:
-        """Load, oldest first, each day of ``chunks`` that is not loaded yet, and return the features.
+        """Load the chunks that are not loaded yet, oldest day first and up to ``before``; return the features.
 
-        A day is loaded once. While chunks are still arriving, pass today as ``before``.
+        However many days there are, ``chunks`` is read twice: once for its keys, once for the new samples.
         """
-        days = {row[0] for row in chunks.select(utc_date("received_at")).distinct().collect()}
-        for day in sorted(days - self.loaded_days()):
-            if before is None or day < before:
-                self._load(chunks, day)
+        if before is not None:
+            chunks = chunks.where(F.col("received_at") < _midnight(before))
+        with briefly_staged(self._new_keys(chunks), self.spark, partition_by=["day"]) as keys:
+            per_day = dict(keys.groupBy("day").count().collect())
+            if per_day:
+                recent = chunks.where(is_aligned() & (F.col("received_at") >= _midnight(min(per_day))))
+                new = recent.join(broadcast_if_small(keys, sum(per_day.values())), [*CHUNK_KEY, "received_at"])
+                with briefly_staged(segment_pieces(new, self.segment_size), self.spark, partition_by=["day"]) as pieces:
+                    for day in sorted(per_day):
+                        self._load(keys.where(F.col("day") == day), pieces.where(F.col("day") == day), day)
         return self.features()
 
-    def _load(self, chunks: DataFrame, day: date) -> None:
-        midnight = datetime.combine(day, time(), timezone.utc)
-        arrived = chunks.where((F.col("received_at") >= midnight) & (F.col("received_at") < midnight + timedelta(1)))
-        carried = self._loads.read(self._loads.batches()[-1:]).where("mean IS NULL")
-        pieces = segment_pieces(arrived.where(is_aligned()), self.segment_size)
-        merged = merge_pieces(pieces, carried, self.segment_size)
-        new = merged.join(self.features(), list(SEGMENT_KEY), "left_anti")
-        self._loads.write(new, self._loads.next_number(), day.isoformat())
+    def _new_keys(self, chunks: DataFrame) -> DataFrame:
+        loaded = self._loaded.read([Batch(load.number) for load in self._segments.full.batches()])
+        offered = chunks.groupBy(*CHUNK_KEY).agg(F.min("received_at").alias("received_at"))
+        return offered.join(loaded, list(CHUNK_KEY), "left_anti").withColumn("day", utc_date("received_at"))
+
+    def _load(self, keys: DataFrame, pieces: DataFrame, day: date) -> None:
+        number = self._segments.full.next_number()
+        self._loaded.write(keys.select(*CHUNK_KEY), number)
+        carried = self._segments.carried_into(number, pieces.select(*SEGMENT_KEY))
+        self._segments.write(merge_pieces(pieces, carried, self.segment_size), number, day.isoformat())
+
+
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), timezone.utc)

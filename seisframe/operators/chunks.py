@@ -13,7 +13,7 @@ from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEG
 from seisframe.functions.numbers import finite_or_null
 from seisframe.operators.segments import segment_features, with_wave_features, with_wave_totals
 
-# The rows of ``merge_pieces``: a full segment has statistics, an open one its ``pieces``.
+# The rows of ``merge_pieces``: a full segment has statistics, an open one its ``pieces``, a spoiled one no pieces.
 SEGMENT_STATE_SCHEMA = (
     f"run_id long, segment_id long, {', '.join(f'{name} double' for name in (*SEGMENT_FEATURES, LABEL))},"
     " received_at timestamp, pieces array<struct<start: int, amplitudes: array<smallint>>>"
@@ -97,25 +97,26 @@ def chunk_waveforms(chunks: DataFrame, size: int) -> DataFrame:
 def merge_pieces(pieces: DataFrame, open_segments: DataFrame, size: int) -> DataFrame:
     """Add pieces to the segments left open so far and return all of them in ``SEGMENT_STATE_SCHEMA``.
 
-    Copies count once. ``received_at`` is that of a segment's latest chunk. A segment that is
-    complete but has a null amplitude can never be used and is dropped.
+    Copies count once. ``received_at`` is that of a segment's latest chunk. A null amplitude spoils a
+    segment for good: it gives up its samples at once, and its empty ``pieces`` turn later ones away.
     """
-    carried = open_segments.select(*SEGMENT_KEY, F.inline("pieces"), LABEL, "received_at")
+    carried = open_segments.select(*SEGMENT_KEY, F.inline_outer("pieces"), LABEL, "received_at")
     gathered = (
         pieces.select(*carried.columns)
         .unionByName(carried)
         .groupBy(*SEGMENT_KEY)
         .agg(
             F.expr("sort_array(collect_set((start, amplitudes))) AS pieces"),
+            F.expr("any(amplitudes IS NULL OR exists(amplitudes, value -> value IS NULL)) AS spoiled"),
             F.max(LABEL).alias(LABEL),
             F.max("received_at").alias("received_at"),
         )
         .withColumn("joined", F.flatten("pieces.amplitudes"))
-        .withColumn("wave", F.expr(f"CASE WHEN size(joined) = {size} THEN joined END"))
+        .withColumn("wave", F.expr(f"CASE WHEN NOT spoiled AND size(joined) = {size} THEN joined END"))
     )
     return (
-        with_wave_features(with_wave_totals(gathered.where(f"wave IS NULL OR {_WITHOUT_NULLS}")))
-        .withColumn("pieces", F.expr("CASE WHEN wave IS NULL THEN pieces END"))
+        with_wave_features(with_wave_totals(gathered))
+        .withColumn("pieces", F.expr("CASE WHEN spoiled THEN array() WHEN wave IS NULL THEN pieces END"))
         .select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL, "received_at", "pieces")
     )
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
-from seisframe.plans.defaults import TABLE_SETTINGS, stored_boosting, stored_forest, stored_network
+from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, stored_boosting, stored_forest, stored_network
 from seisframe.sources.tables import read_table
-from seisframe.storage.scratch import scratch_folder
+from seisframe.storage import files
 from seisframe.streaming import bounded_wait, catalog, signal
 from seisframe.streaming.feeds import replay
 from seisframe.streaming.live_job import LiveJob
@@ -22,59 +22,78 @@ _ARRIVAL_ORDER = {
 }
 
 
-def stream_segment_features(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_segment_features(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The statistics of every segment that the chunk feed fills."""
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_features, settings)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_features, settings)
 
 
-def stream_open_segments(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_open_segments(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The segments that the chunk feed leaves unfinished, and the first position that each waits for."""
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_open_segments, settings)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_open_segments, settings)
 
 
-def stream_late_chunks(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_late_chunks(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """Per run, the chunks dropped for lagging more than ``settings.max_lag`` and the segments filled by the rest."""
-    return _backfill(spark, tables_dir, "signal_chunks", bounded_wait.live_lateness, settings)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", bounded_wait.live_lateness, settings)
 
 
-def stream_sample_archive(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_sample_archive(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """Every sample of the chunk feed, once, with its position."""
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_archive, settings)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_archive, settings)
 
 
-def stream_boosting_scores(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_boosting_scores(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The stored boosted model's prediction for every segment that the chunk feed fills."""
     model = stored_boosting(spark, tables_dir)
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_boosting_scores, settings, model)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_boosting_scores, settings, model)
 
 
-def stream_network_scores(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_network_scores(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The stored network's prediction for every segment that the chunk feed fills."""
     model = stored_network(spark, tables_dir)
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_network_scores, settings, model)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_network_scores, settings, model)
 
 
-def stream_error_monitor(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The stored boosted model's MAE, RMSE and R2 for each run of the chunk feed."""
     model = stored_boosting(spark, tables_dir)
-    return _backfill(spark, tables_dir, "signal_chunks", signal.live_error_monitor, settings, model)
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_error_monitor, settings, model)
 
 
-def stream_catalog_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_catalog_clean(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The clean events of the catalog files, appended as the files arrive."""
-    return _backfill(spark, tables_dir, "catalog_files", catalog.live_clean_events)
+    return _backfill(spark, tables_dir, output_dir, "catalog_files", catalog.live_clean_events)
 
 
-def stream_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_drop_report(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The reports received and dropped in each month of report."""
-    return _backfill(spark, tables_dir, "quake_catalog", catalog.live_drop_report)
+    return _backfill(spark, tables_dir, output_dir, "quake_catalog", catalog.live_drop_report)
 
 
-def stream_forest_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_forest_scores(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """The stored forest's predictions for every clean report of the catalog feed."""
-    return _backfill(spark, tables_dir, "quake_catalog", catalog.live_forest_scores, stored_forest(spark, tables_dir))
+    model = stored_forest(spark, tables_dir)
+    return _backfill(spark, tables_dir, output_dir, "quake_catalog", catalog.live_forest_scores, model)
 
 
-def _backfill(spark: SparkSession, tables_dir: str, table: str, job: Callable[..., LiveJob], *options) -> DataFrame:
-    rows, output_dir = read_table(spark, tables_dir, table), scratch_folder(spark, "live")
-    return replay(rows, table, F.expr(_ARRIVAL_ORDER[table]), lambda feed: job(feed, output_dir, *options))
+def _backfill(
+    spark: SparkSession, tables_dir: str, output_dir: str | None, table: str, job: Callable[..., LiveJob], *options
+) -> DataFrame:
+    rows, folder = read_table(spark, tables_dir, table), output_folder(spark, output_dir)
+    # The job's checkpoint names the feed's files, so the feed has to last as long as the job's tables do.
+    replay_dir = files.join(folder, "replay", job.__name__)
+    return replay(rows, table, F.expr(_ARRIVAL_ORDER[table]), replay_dir, lambda feed: job(feed, folder, *options))

@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     "spark.sql.files.openCostInBytes": "1m",
     # Loads and micro-batches repeat the same few hundred generated classes; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Live jobs remember every finished segment, which must not have to fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

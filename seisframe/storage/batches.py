@@ -98,11 +98,9 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, number: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, at most one per key; those matching ``delete_if`` remove their key."""
         number = self._changes.next_number() if number is None else number
-        changes = rows.select(
-            *self.columns,
-            F.lit(number).cast("long").alias("_batch"),
-            (F.lit(False) if delete_if is None else delete_if).alias("_deleted"),
-        )
+        deleted = F.lit(False) if delete_if is None else delete_if
+        values = [name if name in self.key else F.when(~deleted, F.col(name)).alias(name) for name in self.columns]
+        changes = rows.select(*values, F.lit(number).cast("long").alias("_batch"), deleted.alias("_deleted"))
         earlier = self._since_snapshot(number)
         if len(earlier) < self.max_batches:
             self._changes.write(changes, number, "changes")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,15 +35,15 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
 
 @contextmanager
-def briefly_staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+def briefly_staged(frame: DataFrame, reader: SparkSession, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``stage`` for the length of a ``with`` block, for jobs that do it again and again."""
     with files.TemporaryFolder(reader, _shared_folder(reader), "staged") as folder:
-        yield _write_and_read(frame, folder, reader)
+        yield _write_and_read(frame, folder, reader, partition_by)
 
 
-def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+def _write_and_read(frame: DataFrame, folder: str, reader: SparkSession, partition_by: Sequence[str] = ()) -> DataFrame:
     path = files.join(folder, "rows")
-    frame.write.options(**WIDE_ROWS).parquet(path)
+    frame.write.options(**WIDE_ROWS).parquet(path, partitionBy=list(partition_by))
     return reader.read.schema(frame.schema).parquet(path)
 
 

@@ -32,20 +32,23 @@ def write_table(
 ) -> DataFrame:
     """Write the table ``name`` in ``folder``, replacing its earlier rows, and return it as stored.
 
-    Nothing is deleted: the overwritten table is kept below ``_replaced`` until its owner clears that.
-    A folder of the same name that holds anything but a table fails the write.
+    The earlier table stays in place until the new one is complete, so a failed write loses nothing. It
+    is then kept below ``_replaced`` until its owner clears that. A folder of the same name that holds
+    anything but a table fails the write.
     """
     spark = frame.sparkSession
     path = files.join(folder, name)
-    if files.exists(spark, path):
-        _set_aside(spark, folder, name)
-
     options = {}
     if file_format == "csv":
         options = _CSV_OPTIONS
     elif any(isinstance(field.dataType, ArrayType) for field in frame.schema):
         options = WIDE_ROWS
-    frame.write.save(path, file_format, partitionBy=list(partition_by), **options)
+    save = partial(frame.write.save, format=file_format, partitionBy=list(partition_by), **options)
+
+    if files.exists(spark, path):
+        _replace(spark, folder, name, save)
+    else:
+        save(path)
     return spark.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
 
 
@@ -64,10 +67,13 @@ def write_tables(
     return dict(zip(tables, in_parallel(spark, [partial(write, name) for name in tables])))
 
 
-def _set_aside(spark: SparkSession, folder: str, name: str) -> None:
+def _replace(spark: SparkSession, folder: str, name: str, save: Callable[[str], None]) -> None:
     path, replaced = files.join(folder, name), files.join(folder, "_replaced")
     if not files.matching(spark, path, _TABLE_TRACES) and files.size_in_bytes(spark, path):
         raise StorageError(f"'{path}' holds something other than a table; it is left as it is")
-    files.make_folder(spark, replaced)
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    files.move(spark, path, files.join(replaced, f"{name}-{version}"))
+    with files.TemporaryFolder(spark, folder, "_incoming") as incoming:
+        save(files.join(incoming, name))
+        files.make_folder(spark, replaced)
+        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        files.move(spark, path, files.join(replaced, f"{name}-{version}"))
+        files.move(spark, files.join(incoming, name), path)

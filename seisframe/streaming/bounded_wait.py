@@ -5,7 +5,7 @@ if it starts more than ``max_lag`` samples behind the front of strictly earlier
 
 Spark's watermark is one clock for all runs, and state keyed by run would send a busy run through
 one task. Each batch therefore finds the fronts from chunk headers with a distributed running
-maximum, groups samples by segment only, and keeps what the next batch needs in two tables.
+maximum, groups samples by segment only, and rewrites only the open segments of its own runs.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
-from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx, is_aligned, merge_pieces, segment_pieces
+from seisframe.operators.chunks import first_missing_idx, is_aligned, merge_pieces, segment_pieces
 from seisframe.operators.ordering import with_running_max
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
-from seisframe.storage.batches import Batch, BatchTable, KeyedTable
+from seisframe.storage.batches import KeyedTable
 from seisframe.storage.scratch import briefly_staged, materialize
+from seisframe.storage.segments import SegmentStore
 from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import LiveJob, checkpointed, pin_segment_size
+from seisframe.streaming.live_job import LiveJob, checkpointed, counting_losses, pin_segment_size
 
 _COUNTS = ("n_chunks", "n_late_chunks", "n_late_samples", "n_segments")
 # A batch may end amid chunks that arrived together, so the front before the last arrival is kept too.
@@ -37,7 +38,8 @@ def live_lateness(chunks: DataFrame, output_dir: str, settings: Settings) -> Liv
     pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
     segmenter = BoundedWaitSegmenter(chunks.sparkSession, output_dir, settings)
     counted = distinct_chunks(chunks.where(is_aligned()), settings.horizon)
-    return LiveJob(checkpointed(counted, output_dir, "segments").foreachBatch(segmenter.apply), segmenter.lateness)
+    job = LiveJob(checkpointed(counted, output_dir, "segments").foreachBatch(segmenter.apply), segmenter.lateness)
+    return counting_losses(job, chunks.sparkSession, output_dir, "segments", settings)
 
 
 class BoundedWaitSegmenter:
@@ -47,7 +49,7 @@ class BoundedWaitSegmenter:
         self.spark = spark
         self.segment_size = settings.segment_size
         self.max_lag = settings.max_lag
-        self._segments = BatchTable(spark, files.join(output_dir, "segments"), SEGMENT_STATE_SCHEMA)
+        self._segments = SegmentStore(spark, files.join(output_dir, "segments"), files.join(output_dir, "waiting"))
         run_schema = ", ".join(f"{name} long" for name in ("run_id", *_COUNTS, *_FRONTS))
         self._runs = KeyedTable(spark, files.join(output_dir, "runs"), run_schema, ["run_id"])
 
@@ -57,12 +59,11 @@ class BoundedWaitSegmenter:
 
     def features(self) -> DataFrame:
         """The statistics and label of every full segment so far."""
-        return self._segments.read().where("mean IS NOT NULL").select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
+        return self._segments.full.read().select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
 
-    def open_segments(self, before: int | None = None) -> DataFrame:
-        """The segments whose samples are still held, now or when batch ``before`` started."""
-        before = self._segments.next_number() if before is None else before
-        return self._segments.read([Batch(before - 1)] if before else []).where("mean IS NULL")
+    def open_segments(self) -> DataFrame:
+        """The segments whose samples are still held."""
+        return self._segments.unfinished.read().where("size(pieces) > 0")
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Process one batch of distinct, aligned chunks. Repeating a batch gives the same tables."""
@@ -80,13 +81,14 @@ class BoundedWaitSegmenter:
         late = F.expr(f"coalesce(chunk_idx < earlier_front - {self.max_lag}, false) AS late")
         judged = pieces.join(by_arrival, ["run_id", "arrival"]).select("*", late)
 
-        merged = merge_pieces(judged.where("NOT late"), self.open_segments(number), self.segment_size)
+        carried = self._segments.carried_into(number, fronts.select("run_id"))
+        merged = merge_pieces(judged.where("NOT late"), carried, self.segment_size)
         by_run = fronts.groupBy("run_id").agg((F.max("earlier_front") - self.max_lag).alias("earliest_start"))
         # Only a chunk that starts at or before a gap can fill it, and by now that chunk would be late.
-        hopeless = first_missing_idx(self.segment_size) < F.col("earliest_start")
-        kept = merged.join(broadcast_if_small(by_run, n_fronts), "run_id", "left").where(~hopeless.eqNullSafe(True))
-        stored = self._segments.write(kept.drop("earliest_start"), number)
-        self._runs.upsert(_run_totals(fronts, judged, stored.where("mean IS NOT NULL")), number)
+        hopeless = (first_missing_idx(self.segment_size) < F.col("earliest_start")).eqNullSafe(True)
+        merged = merged.join(broadcast_if_small(by_run, n_fronts), "run_id", "left")
+        completed = self._segments.write(merged, number, give_up=hopeless)
+        self._runs.upsert(_run_totals(fronts, judged, completed), number)
 
 
 def _fronts(pieces: DataFrame, runs: DataFrame) -> DataFrame:

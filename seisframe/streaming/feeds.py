@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,11 @@ from seisframe.operators.ordering import with_period
 from seisframe.sources.tables import SCHEMAS
 from seisframe.sources.text_blocks import CSV_NAMES, with_file_identity
 from seisframe.storage import files
-from seisframe.storage.scratch import scratch_folder
 from seisframe.storage.tables import write_table
 from seisframe.streaming.live_job import LiveJob
 
+logger = logging.getLogger(__name__)
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files that have the declared columns of one of the stored tables."""
@@ -33,18 +36,21 @@ def read_csv_file_feed(spark: SparkSession, folder: str, files_per_batch: int |
 
 
 def replay(
-    rows: DataFrame, table: str, arrival: Column, job: Callable[[DataFrame], LiveJob], deliveries: int = 3
+    rows: DataFrame, table: str, arrival: Column, folder: str, job: Callable[[DataFrame], LiveJob], deliveries: int = 3
 ) -> DataFrame:
     """Backfill a live job from a stored table and return its result.
 
-    The rows reach the job unchanged, in several deliveries that follow the whole number ``arrival``.
-    The job stops after each and resumes from its checkpoint, as it would on a schedule.
+    The rows are copied to ``folder`` and reach the job unchanged, in several deliveries that follow the
+    whole number ``arrival``. The job stops after each and resumes from its checkpoint, as it would on a
+    schedule. A second call with the same folder finishes that replay; it does not read ``rows`` again.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "replay")
     feed = files.join(folder, "feed")
     files.make_folder(spark, feed)
-    write_table(with_period(rows, "delivery", arrival, deliveries), folder, "pending", partition_by=["delivery"])
+    if files.is_complete(spark, files.join(folder, "pending")):
+        logger.warning("Resuming the replay in %s; use a new output folder to replay changed tables", folder)
+    else:
+        write_table(with_period(rows, "delivery", arrival, deliveries), folder, "pending", partition_by=["delivery"])
     live = job(read_feed(spark, feed, table))
     for number in range(deliveries):
         pending = files.join(folder, "pending", f"delivery={number}")
@@ -55,21 +61,22 @@ def replay(
 
 
 def thin_out_copies(chunks: DataFrame) -> DataFrame:
-    """Drop the copies of a chunk that lie in the same partition.
+    """Drop the copies of a chunk that lie in the same Arrow batch of a partition, or in the one before.
 
     Stateful operators do not combine rows before their shuffle. Without this step, a sender stuck
-    on one chunk would have all its copies sent to a single task.
+    on one chunk would have all its copies sent to a single task. Copies that lie further apart are
+    too few for that, and are left to the state.
     """
 
     @F.arrow_udf("boolean")
     def is_first(key_batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        seen = set()
+        previous = np.empty((2, 0), np.int64)
         for runs, starts in key_batches:
-            flags = []
-            for key in zip(runs.to_pylist(), starts.to_pylist()):
-                flags.append(key not in seen)
-                seen.add(key)
-            yield pa.array(flags, pa.bool_())
+            keys = np.hstack([previous, [runs.to_numpy(), starts.to_numpy()]])
+            order, first = np.lexsort(keys), np.ones(keys.shape[1], bool)
+            first[order[1:]] = np.diff(keys[:, order]).any(axis=0)
+            yield pa.array(first[previous.shape[1] :])
+            previous = keys[:, previous.shape[1] :]
 
     return chunks.where(is_first.asNondeterministic()(*CHUNK_KEY))
 

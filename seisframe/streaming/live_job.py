@@ -3,30 +3,43 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from seisframe.config import Settings
 from seisframe.errors import StorageError
 from seisframe.storage import files
 from seisframe.storage.batches import KeyedTable
+from seisframe.streaming.losses import LossLog
 
 
 @dataclass(frozen=True)
 class LiveJob:
-    """A configured stream writer, and a function that reads what it has stored so far."""
+    """A configured stream writer, a function that reads what it has stored so far, and the log of its losses."""
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    losses: LossLog | None = None
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+        if self.losses:
+            self.losses.await_last_report()
 
     def follow(self, interval: str = "10 seconds") -> StreamingQuery:
         """Keep processing in the background, looking for new input at every ``interval``."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(self.writer.trigger(processingTime=interval))
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        return self.losses.start(writer) if self.losses else writer.start()
+
+
+def counting_losses(job: LiveJob, spark: SparkSession, output_dir: str, name: str, settings: Settings) -> LiveJob:
+    """Let a job record in ``dropped/<name>`` what its ``horizon`` costs; without one, it loses nothing."""
+    return replace(job, losses=LossLog(spark, output_dir, name)) if settings.horizon else job
 
 
 def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:

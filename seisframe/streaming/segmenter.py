@@ -21,6 +21,7 @@ from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.operators.chunks import is_aligned, segment_pieces
 from seisframe.streaming.feeds import thin_out_copies
+from seisframe.streaming.losses import GIVEN_UP
 
 _SAMPLES_PER_SPAN = 1 << 16
 _STATE = (
@@ -60,12 +61,15 @@ def measure_full_segments(
     where the state is kept means that no waveform has to leave its task.
     """
 
-    def report(segment: _Segment, _: bool) -> tuple | None:
-        if segment.received.all() and not np.isnan(segment.amplitudes).any():
-            return *measure(segment.amplitudes.astype(np.int16)), segment.label
-        return None
+    def report(segment: _Segment, is_open: bool) -> tuple | None:
+        if not segment.received.all():
+            return None if is_open else (None,) * (len(names) + 1)
+        if np.isnan(segment.amplitudes).any():
+            return None
+        return *measure(segment.amplitudes.astype(np.int16)), segment.label
 
-    return _changed_segments(chunks, settings, report, ", ".join(f"{name} double" for name in (*names, LABEL)))
+    schema = ", ".join(f"{name} double" for name in (*names, LABEL))
+    return _changed_segments(chunks, settings, report, schema).where("n_given_up IS NULL").drop("n_given_up")
 
 
 def segment_progress(chunks: DataFrame, settings: Settings) -> DataFrame:
@@ -88,9 +92,12 @@ def segment_progress(chunks: DataFrame, settings: Settings) -> DataFrame:
 def _changed_segments(
     chunks: DataFrame, settings: Settings, report: Callable[[_Segment, bool], tuple | None], report_schema: str
 ) -> DataFrame:
-    """Emit what ``report`` makes of each changed segment and of whether it is still open."""
+    """Emit what ``report`` makes of each changed segment and of whether it is still open.
+
+    A segment that is given up for its silence has the number of its samples in ``n_given_up``.
+    """
     size, horizon = settings.segment_size, settings.horizon
-    schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long")
+    schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long, n_given_up long")
 
     def update_span(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         completed, stored, latest = state.getOption or ([], [], 0)
@@ -111,8 +118,12 @@ def _changed_segments(
             if horizon:
                 state.setTimeoutTimestamp(max(latest // 1_000, state.getCurrentWatermarkMs()) + 1)
 
-        reports = {segment_id: report(segment, segment_id in held) for segment_id, segment in changed.items()}
-        if rows := [(key[0], i, *reported, changed[i].latest) for i, reported in reports.items() if reported]:
+        rows = [
+            (key[0], segment_id, *reported, segment.latest, segment.received.sum() if state.hasTimedOut else None)
+            for segment_id, segment in changed.items()
+            if (reported := report(segment, segment_id in held))
+        ]
+        if rows:
             yield pd.DataFrame(np.array(rows, dtype=object), columns=schema.names)
 
     pieces = segment_pieces(thin_out_copies(chunks.where(is_aligned())), size).selectExpr(
@@ -126,12 +137,14 @@ def _changed_segments(
         "unix_micros(received_at) AS arrival",
     )
     timeout = GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout
-    return (
+    segments = (
         (pieces.withWatermark("received_at", horizon) if horizon else pieces.drop("received_at"))
         .groupBy("run_id", "span")
         .applyInPandasWithState(update_span, schema, _STATE, "append", timeout)
         .withColumn("last_received_at", F.timestamp_micros("last_received_at"))
     )
+    losses = F.expr("count(n_given_up) AS segments"), F.expr("coalesce(sum(n_given_up), 0) AS samples")
+    return segments.observe(GIVEN_UP, *losses) if horizon else segments
 
 
 def _add_pieces(frames: Iterable[pd.DataFrame], size: int, held: dict, completed: set[int]) -> dict[int, _Segment]:

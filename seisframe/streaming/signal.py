@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
+from seisframe.errors import InvalidSettingsError
 from seisframe.models.boosting import boosting_prediction
 from seisframe.models.network import Network
 from seisframe.models.trees import Trees
@@ -20,19 +19,26 @@ from seisframe.sources.tables import SCHEMAS
 from seisframe.storage import files
 from seisframe.storage.batches import BatchTable
 from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, pin_segment_size, upsert_into
+from seisframe.streaming.live_job import (
+    LiveJob,
+    append_to,
+    checkpointed,
+    counting_losses,
+    pin_segment_size,
+    upsert_into,
+)
 from seisframe.streaming.segmenter import measure_full_segments, segment_progress
 
 
 def live_features(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Append each segment's statistics and label to ``features`` as soon as it is full."""
-    return append_to(_features(chunks, output_dir, settings).drop("last_received_at"), output_dir, "features")
+    return _append(_features(chunks, output_dir, settings).drop("last_received_at"), output_dir, "features", settings)
 
 
 def live_open_segments(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Keep ``open_segments`` current: the unfinished segments and the first position that each waits for."""
     pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
-    return upsert_into(
+    job = upsert_into(
         segment_progress(chunks, settings),
         output_dir,
         "open_segments",
@@ -40,6 +46,7 @@ def live_open_segments(chunks: DataFrame, output_dir: str, settings: Settings) -
         output_mode="append",
         delete_if=F.isnull("first_missing_idx"),
     )
+    return counting_losses(job, chunks.sparkSession, output_dir, "open_segments", settings)
 
 
 def live_boosting_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
@@ -47,23 +54,25 @@ def live_boosting_scores(chunks: DataFrame, output_dir: str, settings: Settings,
     scores = _features(chunks, output_dir, settings).select(
         *SEGMENT_KEY, boosting_prediction(model).alias("predicted"), F.col("last_received_at").alias("ready_at")
     )
-    return append_to(scores, output_dir, "boosting_scores")
+    return _append(scores, output_dir, "boosting_scores", settings)
 
 
 def live_network_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Network) -> LiveJob:
     """Append a network's prediction to ``network_scores`` whenever a segment becomes full."""
     pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
     scores = measure_full_segments(chunks, settings, lambda wave: model.predict(wave[None]), ["predicted"])
-    return append_to(scores.select(*SEGMENT_KEY, "predicted"), output_dir, "network_scores")
+    return _append(scores.select(*SEGMENT_KEY, "predicted"), output_dir, "network_scores", settings)
 
 
 def live_error_monitor(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
     """Keep each run's MAE, RMSE and R2 of a boosted model current in ``run_errors``.
 
-    This job has no ``horizon``: Spark allows no aggregation behind custom state with a watermark.
+    This job refuses a ``horizon``: Spark allows no aggregation behind custom state with a watermark.
     """
+    if settings.horizon:
+        raise InvalidSettingsError("The error monitor cannot forget old state; run it without a horizon")
     errors = (
-        labelled(_features(chunks, output_dir, replace(settings, horizon=None)))
+        labelled(_features(chunks, output_dir, settings))
         .withColumn("predicted", boosting_prediction(model))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_segments"), *error_metrics(LABEL, "predicted"))
@@ -86,7 +95,11 @@ def live_archive(chunks: DataFrame, output_dir: str, settings: Settings) -> Live
             batch.unpersist()
 
     writer = checkpointed(distinct_chunks(chunks, settings.horizon), output_dir, "samples")
-    return LiveJob(writer.foreachBatch(store), samples.read)
+    return counting_losses(LiveJob(writer.foreachBatch(store), samples.read), spark, output_dir, "samples", settings)
+
+
+def _append(rows: DataFrame, output_dir: str, name: str, settings: Settings) -> LiveJob:
+    return counting_losses(append_to(rows, output_dir, name), rows.sparkSession, output_dir, name, settings)
 
 
 def _features(chunks: DataFrame, output_dir: str, settings: Settings) -> DataFrame:

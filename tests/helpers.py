@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from seisframe.sources.tables import SCHEMAS, table_path
@@ -23,6 +24,18 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.orderBy(*frame.columns).collect()]
 
 
+def with_row_counter(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all jobs together have read."""
+    n_rows = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_rows.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), n_rows
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Compare two tables in any row order: names and types exactly, floating-point numbers to nine digits."""
     assert actual.column_names == expected.column_names

@@ -18,7 +18,7 @@ from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.batches import KeyedTable
 from seisframe.storage.scratch import scratch_folder
 from seisframe.storage.tables import write_table
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, with_row_counter
 
 
 def test_a_table_is_replaced_and_kept_but_a_foreign_folder_is_left_alone(spark, tmp_path):
@@ -33,6 +33,14 @@ def test_a_table_is_replaced_and_kept_but_a_foreign_folder_is_left_alone(spark,
     assert (tmp_path / "letters" / "draft.txt").exists()
 
 
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    stored = write_table(spark.range(3), str(tmp_path), "numbers")
+    with pytest.raises(Exception, match="on purpose"):
+        write_table(stored.selectExpr("if(id < 2, id, raise_error('on purpose')) AS id"), str(tmp_path), "numbers")
+    assert [path.name for path in tmp_path.iterdir()] == ["numbers"]
+    assert rows_of(write_table(stored.where("id > 0"), str(tmp_path), "numbers")) == [(1,), (2,)]
+
+
 def test_csv_tables_read_back_unchanged(spark, tmp_path):
     rows = [(1, 'a, "b"', 0.1 + 0.2), (2, None, None), (3, " spaced ", -1e-300)]
     frame = small_frame(spark, rows, "id long, text string, value double")
@@ -100,6 +108,17 @@ def test_daily_cache_resumes_with_the_first_unfinished_day(spark, odd_tables, tm
     assert rows_of(cache.refresh(resent)) == rows_of(resumed)
 
 
+def test_chunks_added_to_loaded_days_give_the_rows_of_one_build(spark, odd_tables, tmp_path):
+    chunks = read_table(spark, odd_tables, "signal_chunks")
+    cache = DailyFeatureCache(spark, str(tmp_path), 1_500)
+    expected = run_sql(signal_sql.DAILY_FEATURES, odd_tables)
+    assert cache.refresh(chunks.where("xxhash64(run_id, first_idx) % 3 != 0")).count() < len(expected)
+
+    counted, n_rows_read = with_row_counter(chunks)
+    assert_same_rows(cache.refresh(counted).toArrow(), expected)
+    assert len(cache.loaded_days()) > 2 and n_rows_read.value == 2 * chunks.count()
+
+
 def test_revisions_can_be_loaded_in_any_order_and_again(spark, odd_tables, tmp_path):
     reports = read_table(spark, odd_tables, "quake_catalog")
     for load in (2, 0, 2, 1):

@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from seisframe.config import Settings
-from seisframe.errors import StorageError
-from seisframe.plans import catalog_sql, live_sql
-from seisframe.plans.defaults import stored_boosting, stored_forest
+from seisframe.errors import InvalidSettingsError, StorageError
+from seisframe.plans import catalog_sql, live, live_sql
+from seisframe.plans.defaults import stored_boosting, stored_forest, stored_network
 from seisframe.session import small_frame
 from seisframe.sources.tables import SCHEMAS, table_path
 from seisframe.streaming import catalog, signal
@@ -33,10 +33,24 @@ JOBS = {
         live_sql.OPEN_SEGMENTS,
     ),
     "archive": ("signal_chunks", lambda feed, out, _: signal.live_archive(feed, out, FAR_HORIZON), live_sql.ARCHIVE),
+    "boosting": (
+        "signal_chunks",
+        lambda feed, out, models: signal.live_boosting_scores(
+            feed, out, FAR_HORIZON, stored_boosting(feed.sparkSession, models)
+        ),
+        live_sql.BOOSTING_SCORES,
+    ),
+    "network": (
+        "signal_chunks",
+        lambda feed, out, models: signal.live_network_scores(
+            feed, out, SETTINGS, stored_network(feed.sparkSession, models)
+        ),
+        live_sql.NETWORK_SCORES,
+    ),
     "errors": (
         "signal_chunks",
         lambda feed, out, models: signal.live_error_monitor(
-            feed, out, FAR_HORIZON, stored_boosting(feed.sparkSession, models)
+            feed, out, SETTINGS, stored_boosting(feed.sparkSession, models)
         ),
         live_sql.RUN_ERRORS,
     ),
@@ -66,9 +80,9 @@ def deliver(job: LiveJob, feed: Path, rows: pa.Table) -> None:
     job.catch_up()
 
 
-def chunks(spark, *specs: tuple[int, int, int]) -> pa.Table:
+def chunks(spark, *specs: tuple[int, int, int], run: int = 1, amplitude: int | None = 3) -> pa.Table:
     """Chunks of one run from their first position, length and second of arrival."""
-    rows = [(1, first, START + timedelta(seconds=at), [3] * count, [1.0] * count) for first, count, at in specs]
+    rows = [(run, first, START + timedelta(seconds=at), [amplitude] * n, [1.0] * n) for first, n, at in specs]
     return small_frame(spark, rows, SCHEMAS["signal_chunks"]).toArrow()
 
 
@@ -125,6 +139,19 @@ def test_samples_are_released_only_once_their_segment_cannot_fill(spark, feed, t
     assert rows_of(segmenter.lateness()) == [(1, 6, 1, 6, 1)]
 
 
+def test_a_null_amplitude_releases_its_segment_and_quiet_runs_are_not_rewritten(spark, feed, tmp_path):
+    settings = Settings(segment_size=10, max_lag=100)
+    segmenter = BoundedWaitSegmenter(spark, str(tmp_path / "out"), settings)
+    job = live_lateness(read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out"), settings)
+    spoiled = [chunks(spark, (0, 4, 0)), chunks(spark, (4, 1, 0), amplitude=None)]
+    deliver(job, feed, pa.concat_tables([*spoiled, chunks(spark, (0, 4, 0), run=2)]))
+    assert rows_of(segmenter.open_segments().select("run_id")) == [(2,)]
+    deliver(job, feed, chunks(spark, (5, 3, 1)))
+    assert rows_of(segmenter.open_segments().select("run_id")) == [(2,)]
+    written = spark.read.parquet(str(tmp_path / "out" / "waiting" / "000000000001-changes"))
+    assert rows_of(written.select("run_id", "pieces")) == [(1, [])]
+
+
 def test_beyond_the_horizon_silent_segments_are_given_up_and_old_copies_ignored(spark, feed, tmp_path):
     settings = Settings(segment_size=10, horizon="1 minute")
     stream, output = read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out")
@@ -138,6 +165,21 @@ def test_beyond_the_horizon_silent_segments_are_given_up_and_old_copies_ignored(
     assert full_and_open_after((0, 15, 0)) == [[0], [1]]
     assert full_and_open_after((900_000, 5, 100)) == [[0], [90_000]]
     assert full_and_open_after((0, 15, 0), (900_005, 5, 101)) == [[0, 90_000], []]
+    for job in jobs:
+        assert rows_of(job.losses.read().drop("batch_no")) == [(0, 1, 5), (2, 0, 0)]
+
+
+def test_the_error_monitor_refuses_a_horizon(spark, tiny_tables, feed, tmp_path):
+    stream, model = read_feed(spark, str(feed), "signal_chunks"), stored_boosting(spark, tiny_tables)
+    with pytest.raises(InvalidSettingsError, match="without a horizon"):
+        signal.live_error_monitor(stream, str(tmp_path / "out"), FAR_HORIZON, model)
+
+
+def test_a_backfill_keeps_its_tables_in_the_output_folder_and_can_be_repeated(spark, odd_tables, tmp_path):
+    for _ in range(2):
+        events = live.stream_catalog_clean(spark, odd_tables, output_dir=str(tmp_path))
+        assert_same_rows(events.toArrow(), run_sql(catalog_sql.FILE_EVENTS, odd_tables))
+    assert spark.read.parquet(str(tmp_path / "rejected_files" / "*")).count() == 4
 
 
 def test_csv_files_are_cleaned_as_they_arrive_and_bad_ones_do_not_stop_the_stream(spark, feed, tmp_path):

@@ -21,15 +21,6 @@ _INT16 = np.iinfo(np.int16)
 _SLICE_BYTES = 1 << 19
 
 
-def count_lines(text: Column) -> Column:
-    """The number of non-empty lines in a block."""
-
-    def counts(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.diff(_lines(texts[part])[1]) for part in _slices(texts)]))
-
-    return F.arrow_udf(counts, "int")(text)
-
-
 def parse_samples(text: Column, label_first: Column) -> Column:
     """A struct of a block's amplitudes and labels, one element per non-empty line.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, LABEL
@@ -14,40 +14,56 @@ from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.operators.segments import by_segment
 from seisframe.storage.scratch import materialize
 
-_NUMBERING_BLOCK = 4096
+# Positions are marked in words of 64 bits, and numbered in blocks of 64 words.
+_WORD, _WORDS_PER_BLOCK = 64, 64
+# The masks of a block with gaps take as much room as this many blocks without.
+_BROKEN_BLOCK_WEIGHT = 24
 
 
 def as_one_signal(samples: DataFrame) -> DataFrame:
     """Join all runs into run 0, in order of ``run_id``, closing up gaps and missing amplitudes.
 
-    Only the counts of blocks of positions are put in order. Within a block without gaps a sample's
-    new position is plain arithmetic; just the others need a rank. Beyond some five billion samples the
-    block table is no longer broadcast, and the samples are shuffled once, by block.
+    The samples are scanned twice and never sorted. The first scan marks the positions that exist, and only
+    the counts of blocks are put in order. In the second, a sample's new position is plain arithmetic, or in
+    a block with gaps a count of the marks before its own. Beyond a few billion samples the block table is
+    no longer broadcast, and the samples are shuffled once, by block.
     """
     order = ["run_id", "block"]
     present = samples.where(F.isnotnull(AMPLITUDE)).selectExpr(
-        "*", f"sample_idx div {_NUMBERING_BLOCK} AS block", "xxhash64(run_id, block) AS block_hash"
+        "*",
+        f"sample_idx div {_WORD * _WORDS_PER_BLOCK} AS block",
+        "xxhash64(run_id, block) AS block_hash",
+        f"int(sample_idx div {_WORD} % {_WORDS_PER_BLOCK}) AS word",
+        f"shiftleft(1L, int(sample_idx % {_WORD})) AS mark",
     )
-    blocks = materialize(
-        present.groupBy(*order, "block_hash").agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(sample_idx) AS lowest"),
-            F.expr("max(sample_idx) - min(sample_idx) + 1 = count(*) AS unbroken"),
-        )
+    words = present.groupBy(*order, "word").agg(
+        F.bit_or("mark").alias("mask"), F.min("sample_idx").alias("lowest"), F.max("sample_idx").alias("highest")
     )
+    blocks = materialize(_blocks_of_words(words))
     # Spark looks up one long several times faster than two, so the hash is the key unless it collides.
-    n_blocks, n_hashes = blocks.selectExpr("count(*)", "count(DISTINCT block_hash)").first()
+    n_blocks, n_hashes, n_broken = blocks.selectExpr("count(*)", "count(DISTINCT block_hash)", "count(masks)").first()
     key = ["block_hash"] if n_hashes == n_blocks else order
-    starts = with_running_total(blocks, "start", F.col("n"), order=order).select(*key, "start", "lowest", "unbroken")
-    located = present.join(broadcast_if_small(materialize(starts), n_blocks), key)
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy("sample_idx")) - 1
+    starts = with_running_total(blocks, "start", F.col("n"), order=order)
+    starts = materialize(starts.select(*key, "start", "lowest", "masks", "marks_before"))
+
+    rank = f"marks_before[word] + bit_count(masks[word] & ~shiftleft(-1L, int(sample_idx % {_WORD})))"
+    return present.join(broadcast_if_small(starts, n_blocks + _BROKEN_BLOCK_WEIGHT * n_broken), key).selectExpr(
+        "0L AS run_id", f"start + if(masks IS NULL, sample_idx - lowest, {rank}) AS sample_idx", AMPLITUDE, LABEL
+    )
 
-    def renumbered(rows: DataFrame, within_block: Column) -> DataFrame:
-        position = (F.col("start") + within_block).alias("sample_idx")
-        return rows.select(F.lit(0).cast("long").alias("run_id"), position, AMPLITUDE, LABEL)
 
-    return renumbered(located.where("unbroken"), F.expr("sample_idx - lowest")).unionByName(
-        renumbered(located.where("NOT unbroken"), rank)
+def _blocks_of_words(words: DataFrame) -> DataFrame:
+    """Per block its size and lowest position and, if it has gaps, each word's mask and the marks before that word."""
+    blocks = words.groupBy("run_id", "block").agg(
+        F.expr("sum(bit_count(mask)) AS n"),
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+        F.expr("map_from_entries(collect_list((word, mask))) AS by_word"),
+    )
+    masks = f"transform(sequence(0, {_WORDS_PER_BLOCK - 1}), i -> coalesce(try_element_at(by_word, i), 0))"
+    before = "transform(masks, (own, i) -> aggregate(slice(masks, 1, i), 0, (sum, mask) -> sum + bit_count(mask)))"
+    return blocks.withColumn("masks", F.expr(f"CASE WHEN highest - lowest + 1 > n THEN {masks} END")).selectExpr(
+        "* EXCEPT (by_word, highest)", "xxhash64(run_id, block) AS block_hash", f"{before} AS marks_before"
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL
 from seisframe.errors import InvalidFileError
-from seisframe.functions.sample_text import count_lines, parse_samples
+from seisframe.functions.sample_text import parse_samples
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.sources import text_blocks
@@ -20,15 +20,15 @@ from seisframe.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _RUN_FOLDER = r"\A(?:run(?:_id)?[=_-]?)?(-?[0-9]+)\z"
-_LAST_NUMBER = r"([0-9]+)[^0-9/]*\.(?i:csv)[^/]*\z"
 
 
 def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Read a signal CSV file, a folder of them or a ``.parquet`` table of them as line blocks.
 
     In a folder, each subfolder is one run. A name like ``17``, ``run-17`` or ``run_id=17`` gives
-    its ``run_id`` and any other name is hashed; files outside a subfolder form run 0. A run's files
-    are ordered by the last number in their names, then by name.
+    its ``run_id`` and any other name is hashed; files outside a subfolder form run 0. Two folders
+    with the same ``run_id`` are an error. A run's files follow each other by name, with every group of
+    digits read as a number; ``file_no`` is then a key that sorts in this order.
     """
     files.require(spark, path, "signal input")
     if text_blocks.is_table(path):
@@ -37,36 +37,37 @@ def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
 
     subfolder = F.regexp_extract("file_name", r"\A(.*)/", 1)
     numbered_run = F.regexp_extract(subfolder, _RUN_FOLDER, 1).try_cast("long")
-    return text_blocks.blocks_of_folder(spark, path).withColumns(
+    blocks = text_blocks.blocks_of_folder(spark, path).withColumns(
         {
             "run_id": F.when(subfolder == "", 0).otherwise(F.coalesce(numbered_run, F.xxhash64(subfolder))),
-            "file_no": F.coalesce(F.regexp_extract("file_name", _LAST_NUMBER, 1).try_cast("long"), F.lit(0)),
+            "file_no": text_blocks.natural_order("file_name"),
         }
     )
+    folders = blocks.groupBy("run_id").agg(F.min(subfolder).alias("one"), F.max(subfolder).alias("other"))
+    if clash := folders.where("one != other").orderBy("run_id").first():
+        raise InvalidFileError(f"The folders '{clash.one or '.'}' and '{clash.other}' both hold run {clash.run_id}")
+    return blocks
 
 
 def signal_chunks(blocks: DataFrame) -> DataFrame:
     """Parse each block into a chunk whose ``first_idx`` counts its run's samples, across file borders.
 
-    Only the blocks' line counts are put in order; the blocks learn their positions from a join.
-    An unreadable amplitude or label is null and keeps its position. Files with a wrong header
-    hold no samples.
+    The text is read and parsed once. Only the blocks' lengths are put in order, and the parsed blocks
+    learn their positions from a join. An unreadable amplitude or label is null and keeps its position.
+    Files with a wrong header hold no samples.
     """
-    readable = _with_layout(blocks)
-    order = ["file_no", "file_name", "first_line"]
-    n_lines = count_lines(F.col("text")).alias("n_lines")
-    sizes = materialize(readable.select("run_id", "file_id", *order, "header_ok", n_lines))
+    block_key = ["file_id", "first_line"]
+    described = ["run_id", "file_no", "file_name", "header_ok", *block_key]
+    parsed = materialize(_with_layout(blocks).select(*described, _samples()))
+    sizes = materialize(parsed.select(*described, F.size(f"samples.{AMPLITUDE}").alias("n_lines")))
     n_blocks, unreadable = sizes.selectExpr("count(*)", "min(file_name) FILTER (WHERE NOT header_ok)").first()
     if unreadable:
         logger.warning("Passing over signal files with a wrong or missing header, such as '%s'", unreadable)
 
+    order = ["file_no", "first_line"]
     starts = with_running_total(sizes.where("n_lines > 0"), "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
-    block_key = ["file_id", "first_line"]
-    return (
-        readable.join(broadcast_if_small(starts.select(*block_key, "first_idx"), n_blocks), block_key)
-        .select(*CHUNK_KEY, _samples())
-        .select(*CHUNK_KEY, "samples.*")
-    )
+    placed = parsed.join(broadcast_if_small(starts.select(*block_key, "first_idx"), n_blocks), block_key)
+    return placed.select(*CHUNK_KEY, "samples.*")
 
 
 def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:

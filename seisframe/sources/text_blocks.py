@@ -12,12 +12,13 @@ Every file gives at least one block, so that empty ones can be reported.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.operators.ordering import with_running_total
@@ -26,6 +27,8 @@ from seisframe.session import small_frame, with_options
 from seisframe.storage import files
 from seisframe.storage.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _MAX_UNCUT_BYTES = 1 << 18
@@ -100,16 +103,30 @@ def with_file_identity(rows: DataFrame, folder: str) -> DataFrame:
     return rows.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), *others)
 
 
+def natural_order(name: str) -> Column:
+    """A sort key under which every group of digits in a name counts as a number, so 'part-9' precedes 'part-10'."""
+
+    def sortable(part: Column) -> Column:
+        number = F.regexp_replace(part, r"\A0+", "")
+        return F.when(part.rlike(r"\A[0-9]"), F.format_string("%03d%s", F.length(number), number)).otherwise(part)
+
+    parts = F.regexp_extract_all(name, F.lit("[0-9]+|[^0-9]+"), 0)
+    return F.concat(F.array_join(F.transform(parts, sortable), ""), F.lit(" "), F.col(name))
+
+
 def _stage_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Store the blocks of lines, which fixes how the files were split, and list the files, empty ones too."""
     reader = with_options(spark, _UNMEASURED_BATCHES).read
     raw = reader.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
+    listed = raw.inputFiles()
+    if others := set(spark.read.text(str(path), recursiveFileLookup=True).inputFiles()).difference(listed):
+        logger.warning("Passing over %d files that are not named like CSV files, such as %s", len(others), min(others))
     packed = (
         raw.selectExpr("input_file_name() AS path", "input_file_block_start() AS split_start", "value")
         .where(~F.col("value").isin("", "\r"))
         .mapInArrow(_pack_lines, "path string, split_start long, block_no long, n_lines long, top string, text string")
     )
-    return stage(packed, spark), small_frame(spark, [(name,) for name in raw.inputFiles()], "path string")
+    return stage(packed, spark), small_frame(spark, [(name,) for name in listed], "path string")
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,6 +106,20 @@ def test_unnumbered_subfolders_are_separate_runs_ordered_by_name(spark, tmp_path
     assert by_amplitude[1].run_id == by_amplitude[2].run_id != by_amplitude[3].run_id
 
 
+def test_files_named_by_date_are_read_in_order_and_others_are_reported(spark, tmp_path, caplog):
+    for amplitude, name in enumerate(["2023-12-31.csv", "2024-1-9.csv", "2024-01-30.csv", "2024-02-01.csv", "x.txt"]):
+        write(tmp_path / name, f"{HEADER}\n{amplitude},1\n")
+    assert rows_of(read_samples(spark, str(tmp_path))) == [(0, i, i, 1.0) for i in range(4)]
+    assert "1 files that are not named like CSV files" in caplog.text
+
+
+def test_two_folders_for_one_run_are_refused(spark, tmp_path):
+    for folder in ("17", "run-17"):
+        write(tmp_path / folder / "0.csv", f"{HEADER}\n1,1\n")
+    with pytest.raises(InvalidFileError, match="'17' and 'run-17' both hold run 17"):
+        read_samples(spark, str(tmp_path))
+
+
 def test_strict_mode_names_the_catalog_file_and_its_missing_columns(spark, tmp_path):
     write(tmp_path / "old.csv", "Time,Date,Latitude,Longitude\n")
     with pytest.raises(InvalidFileError, match="'old.csv' lacks the columns Depth,Magnitude"):

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.config import Settings
 from seisframe.errors import SeisframeError
-from seisframe.jobs import catalog, failure_time, forest, scoring, signal
+from seisframe.jobs import catalog, early_warning, exports, failure_time, forest, scoring, signal
 from seisframe.jobs.daily_features import DailyFeatureCache
 from seisframe.models.boosting import load_boosting
 from seisframe.models.forest import load_forest
 from seisframe.models.network import load_network
-from seisframe.plans.defaults import TABLE_SETTINGS
 from seisframe.plans.registry import all_queries
 from seisframe.session import build_session
 from seisframe.sources.samples import read_waveforms
@@ -32,6 +31,13 @@ from seisframe.streaming.feeds import read_csv_file_feed, read_feed
 from seisframe.streaming.live_job import LiveJob
 
 _PREVIEW_ROWS = 10
+_SETTING_OPTIONS = ("segment_size", "seed", "test_share", "strict", "loose_dates", "warning_seconds")
+# The parameters through which jobs take saved models, with the option for each and its help.
+_MODEL_OPTIONS = {
+    "model_path": ("--model", "the saved model"),
+    "boosting_path": ("--boosting-model", "the saved boosted trees"),
+    "network_path": ("--network-model", "the saved network"),
+}
 
 
 def _compare_models(spark: SparkSession, input_path: str, output_dir: str, settings: Settings) -> DataFrame:
@@ -53,12 +59,14 @@ def _refresh_features(spark: SparkSession, input_path: str, output_dir: str, set
 
 _JOBS: dict[str, Callable[..., DataFrame]] = {
     "load-catalog": catalog.load_catalog,
+    "export-catalog": exports.export_catalog,
     "upsert-revisions": _upsert_revisions,
     "explore-catalog": catalog.explore_catalog,
     "train-forest": forest.train_tuned_forest,
     "score-catalog": scoring.score_catalog,
     "index-signal": signal.index_signal,
     "cache-features": signal.cached_features,
+    "export-features": exports.export_features,
     "refresh-features": _refresh_features,
     "load-waveforms": signal.load_waveforms,
     "explore-signal": signal.explore_signal,
@@ -67,6 +75,7 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "compare-models": _compare_models,
     "score-features": scoring.score_features,
     "score-waveforms": scoring.score_waveforms,
+    "backtest-warnings": early_warning.backtest_warnings,
 }
 
 # For each live job: the kind of feed it reads, the function that sets it up and the one that loads its model.
@@ -115,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--seed", type=int, help="seed of all splits and fits")
     common.add_argument("--test-share", type=float, help="share of rows held out for testing")
     common.add_argument("--strict", action="store_true", default=None, help="fail on an invalid raw file")
+    common.add_argument("--loose-dates", action=argparse.BooleanOptionalAction, help="read dates like 'Jan 2 1965'")
+    common.add_argument("--warning-seconds", type=float, help="the predicted time to failure that raises an alarm")
     common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     common.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark option; repeatable")
 
@@ -123,9 +134,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in _JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, parents=[common], help=about.splitlines()[0], description=about)
-        command.set_defaults(run=_run_job, model=None)
-        if "model_path" in inspect.signature(job).parameters:
-            command.add_argument("--model", required=True, help="the saved model")
+        command.set_defaults(run=_run_job, **dict.fromkeys(_MODEL_OPTIONS))
+        for parameter, (option, purpose) in _accepted(job, **_MODEL_OPTIONS).items():
+            command.add_argument(option, dest=parameter, required=True, help=purpose)
 
     query = commands.add_parser("query", parents=[common], help="Run a ready-made query over a folder of tables.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
@@ -142,16 +153,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(args: argparse.Namespace) -> Settings:
-    settings = TABLE_SETTINGS if args.command == "query" else Settings()
+    """The job's or query's own default settings, overridden by the file and then by the options."""
+    function = all_queries()[args.name] if args.command == "query" else _JOBS.get(args.command)
+    parameters = inspect.signature(function).parameters.values() if function else ()
+    settings = next((each.default for each in parameters if isinstance(each.default, Settings)), Settings())
     if args.config:
         settings = settings.with_json(args.config)
-    given = {name: getattr(args, name) for name in ("segment_size", "seed", "test_share", "strict")}
+    given = {name: getattr(args, name) for name in _SETTING_OPTIONS}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    job = _JOBS[args.command]
-    return job(spark, args.input, args.output, settings, **_accepted(job, model_path=args.model))
+    job, models = _JOBS[args.command], {parameter: getattr(args, parameter) for parameter in _MODEL_OPTIONS}
+    return job(spark, args.input, args.output, settings, **_accepted(job, **models))
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:

@@ -40,9 +40,14 @@ def with_event_time(reports: DataFrame) -> DataFrame:
     )
 
 
-def clean_events(reports: DataFrame, keep: Sequence[str] = REPORT_KEY) -> DataFrame:
-    """Reduce reports to the ``keep`` columns and the five modelling columns, dropping unusable rows."""
+def clean_events(reports: DataFrame, keep: Sequence[str] = REPORT_KEY, loose_until: int | None = None) -> DataFrame:
+    """Reduce reports to the ``keep`` columns and the five modelling columns, dropping unusable rows.
+
+    With ``loose_until``, dates in free form are read too, and a two-digit year is the last such up to that year.
+    """
     timed = with_event_time(reports.where(_all_finite()))
+    if loose_until is not None:
+        timed = _with_free_form_time(timed, F.lit(loose_until))
     return timed.where("epoch_seconds IS NOT NULL").select(*keep, *EVENT_COLUMNS)
 
 
@@ -82,16 +87,9 @@ def recover_free_form_events(reports: DataFrame, keep: Sequence[str] = REPORT_KE
     As in the fallback rule, the time column plays no part. An event cannot follow its report, which
     settles the century of a two-digit year. ``date_form`` tells how the date was written.
     """
-    text = F.col("date_text")
-    return (
-        with_event_time(reports.where(_all_finite()))
-        .where("epoch_seconds IS NULL AND date_text RLIKE '[0-9]'")
-        .select("*", once(date_words(text)).alias("words"))
-        .select("*", once(day_of_words(F.col("words"), F.year(utc_date("reported_at")))).alias("day"))
-        .where("day IS NOT NULL")
-        .withColumn("epoch_seconds", F.col("day.midnight") + clock_seconds(text))
-        .select(*keep, "date_text", "day.date_form", *EVENT_COLUMNS)
-    )
+    undated = with_event_time(reports.where(_all_finite())).where("epoch_seconds IS NULL AND date_text RLIKE '[0-9]'")
+    recovered = _with_free_form_time(undated, F.year(utc_date("reported_at"))).where("day IS NOT NULL")
+    return recovered.select(*keep, "date_text", "day.date_form", *EVENT_COLUMNS)
 
 
 def latest_revisions(reports: DataFrame) -> DataFrame:
@@ -113,6 +111,16 @@ def superseding(revisions: DataFrame, current: DataFrame) -> DataFrame:
     return revisions.alias("offered").join(current.alias("held"), not_newer, "left_anti")
 
 
+def _with_free_form_time(timed: DataFrame, latest_year: Column) -> DataFrame:
+    """Fill a missing ``epoch_seconds`` from a date in free form, whose reading is kept as ``day``."""
+    text, seconds = F.col("date_text"), F.col("epoch_seconds")
+    return (
+        timed.select("*", once(F.when(seconds.isNull(), date_words(text))).alias("words"))
+        .select("*", once(day_of_words(F.col("words"), latest_year)).alias("day"))
+        .withColumn("epoch_seconds", F.coalesce(seconds, F.col("day.midnight") + clock_seconds(text)))
+    )
+
+
 def _all_finite() -> Column:
     return reduce(operator.and_, map(is_finite, EVENT_NUMBERS))
 

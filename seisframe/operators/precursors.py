@@ -1,14 +1,21 @@
-"""How the signal changes as a failure nears, from the labelled rows of a segment feature table."""
+"""How the signal changes as a failure nears, from the labelled rows of a table of segment features or waveforms."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL
+from seisframe.operators.arrays import as_lists, as_matrix, row_slices
 from seisframe.operators.segments import labelled
 
 _PROFILED = ("std", "p01", "p99", "min", "max")
+# Anything weaker is rounding noise of the transform.
+_LEAST_POWER = 1e-12
 
 
 def volatility_grid(features: DataFrame) -> DataFrame:
@@ -23,3 +30,38 @@ def profile_by_second(features: DataFrame) -> DataFrame:
     return (
         labelled(features).groupBy(F.floor(LABEL).alias("seconds_left")).agg(F.count("*").alias("n_segments"), *means)
     )
+
+
+def spectrum_by_second(waveforms: DataFrame, size: int, sample_rate: float) -> DataFrame:
+    """Per whole second left until failure and per frequency: the segments' mean one-sided power.
+
+    Waveforms are centred but not tapered, so the powers of a segment add up to its variance. Each
+    batch is summed by second before anything is shuffled.
+    """
+
+    def summed_spectra(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waves = as_matrix(batch["wave"])
+            seconds, groups = np.unique(batch["seconds_left"].to_numpy(), return_inverse=True)
+            sums = np.zeros((len(seconds), size // 2))
+            for part in row_slices(len(waves), size):
+                centred = waves[part] - waves[part].mean(axis=1, keepdims=True)
+                np.add.at(sums, groups[part], np.abs(np.fft.rfft(centred)[:, 1:] / size) ** 2)
+            # Every frequency but the highest of an even size also stands for its negative twin.
+            sums[:, : (size - 1) // 2] *= 2
+            yield pa.record_batch({"seconds_left": seconds, "n": np.bincount(groups), "powers": as_lists(sums)})
+
+    mean_power = F.sum("power") / F.sum("n")
+    return (
+        labelled(waveforms)
+        .select(F.floor(LABEL).alias("seconds_left"), "wave")
+        .mapInArrow(summed_spectra, "seconds_left long, n long, powers array<double>")
+        .select("seconds_left", "n", F.posexplode("powers").alias("place", "power"))
+        .withColumn("frequency_no", F.col("place") + 1)
+        .groupBy("seconds_left", "frequency_no")
+        .agg(
+            (F.col("frequency_no") * float(sample_rate) / size).alias("frequency_hz"),
+            F.sum("n").alias("n_segments"),
+            F.when(mean_power < _LEAST_POWER, 0.0).otherwise(mean_power).alias("mean_power"),
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seisframe.columns import EVENT_COLUMNS, EVENT_TARGETS, REPORT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import catalog as jobs
+from seisframe.jobs.exports import LOOSE_DATES, export_catalog
 from seisframe.operators import cleaning, distributions, maps, splits
 from seisframe.operators.ordering import with_period
 from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, table_events
@@ -23,9 +24,18 @@ def catalog_header_check(spark: SparkSession, tables_dir: str, *, strict: bool =
     return check_headers(blocks, strict=strict).drop("file_name")
 
 
-def catalog_load_job(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def catalog_load_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """The clean events of all valid catalog files, stored with reports on what was rejected and dropped."""
-    return jobs.load_catalog(spark, table_path(tables_dir, "catalog_files"), output_folder(spark, output_dir))
+    return jobs.load_catalog(spark, table_path(tables_dir, "catalog_files"), output_folder(spark, output_dir), settings)
+
+
+def catalog_export_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = LOOSE_DATES
+) -> DataFrame:
+    """The lines of the CSV that hands over all usable events of the catalog files, loosely dated ones too."""
+    return export_catalog(spark, table_path(tables_dir, "catalog_files"), output_folder(spark, output_dir), settings)
 
 
 def catalog_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +109,7 @@ def epicentre_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def epicentre_sample(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Up to 20 random events from each ten-degree map cell."""
-    return maps.sample_by_cell(table_events(spark, tables_dir), seed=settings.seed)
+    return maps.sample_by_cell(stage(table_events(spark, tables_dir)), seed=settings.seed)
 
 
 def catalog_split(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:

@@ -14,6 +14,7 @@ from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.scratch import scratch_folder
 
 # The stored recordings have 2,000 samples a second, and the stored models expect 1,500 per segment.
+SAMPLE_RATE = 2_000
 TABLE_SETTINGS = Settings(segment_size=1_500)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import failure_time as jobs
+from seisframe.jobs.early_warning import backtest_warnings
 from seisframe.models import boosting
 from seisframe.models.network import network_prediction
 from seisframe.models.network_training import fit_network
@@ -153,6 +154,14 @@ def saved_model_comparison(spark: SparkSession, tables_dir: str, *, settings: Se
     )
 
 
+def failure_warning_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """Per stored model and cycle: whether it would have warned of the failure, how early, and its false alarms."""
+    source, *models = (table_path(tables_dir, name) for name in ("acoustic_samples", "boosted_trees", "saved_network"))
+    return backtest_warnings(spark, source, output_folder(spark, output_dir), settings, *models)
+
+
 def _boosting_scores(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     predicted = boosting.boosting_prediction(stored_boosting(spark, tables_dir)).alias("predicted")
     return table_features(spark, tables_dir, settings).select(*SEGMENT_KEY, predicted, LABEL)

@@ -2,7 +2,7 @@
 
 from seisframe.columns import SEGMENT_FEATURES
 from seisframe.plans.shared_sql import bin_of, errors, statement, tree_walk
-from seisframe.plans.signal_sql import FEATURE_COLUMNS, SEGMENTS
+from seisframe.plans.signal_sql import CYCLES, FEATURE_COLUMNS, SEGMENTS
 from seisframe.plans.waveforms_sql import FIRST_LAYER
 
 BOOSTED = f"""
@@ -70,3 +70,23 @@ MODEL_COMPARISON = statement(
         FROM boosted JOIN network_output USING (run_id, segment_id)
         WHERE time_to_failure IS NOT NULL GROUP BY run_id""",
 )
+
+WARNING_OUTCOMES = statement(
+    SEGMENTS,
+    BOOSTED,
+    NETWORK_OUTPUT,
+    CYCLES,
+    """judged AS (
+        SELECT run_id, segment_id * 1500 + 1499 AS position, time_to_failure, time_to_failure <= 2 AS due,
+               unnest(['boosting', 'network']) AS model,
+               unnest([boosted.predicted <= 2, network_output.predicted <= 2]) AS alarm
+        FROM boosted JOIN network_output USING (run_id, segment_id) WHERE time_to_failure IS NOT NULL)""",
+    """SELECT c.model, c.run_id, cycle_no, count(position) AS n_segments,
+              count(*) FILTER (alarm AND due) AS n_timely_alarms, count(*) FILTER (alarm AND NOT due) AS n_false_alarms,
+              max(time_to_failure) FILTER (alarm AND due) AS lead_seconds,
+              CASE WHEN NOT ends_in_failure THEN 'open' WHEN count(*) FILTER (due) = 0 THEN 'unobserved'
+                   WHEN n_timely_alarms > 0 THEN 'warned' ELSE 'missed' END AS outcome
+       FROM (SELECT *, unnest(['boosting', 'network']) AS model FROM cycles) c LEFT JOIN judged
+         ON judged.model = c.model AND judged.run_id = c.run_id AND position BETWEEN first_idx AND last_idx
+       GROUP BY c.model, c.run_id, cycle_no, ends_in_failure""",
+)

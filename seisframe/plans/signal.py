@@ -10,10 +10,12 @@ from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import signal as jobs
 from seisframe.jobs.daily_features import DailyFeatureCache
+from seisframe.jobs.exports import export_features
 from seisframe.jobs.failure_time import split_segments
-from seisframe.operators import distributions, highlights, precursors, runs, segments, splits
+from seisframe.operators import cycles, distributions, highlights, precursors, runs, segments, splits
 from seisframe.operators.statistics import SPIKE_STATISTICS, Statistic, custom_statistics
 from seisframe.plans.defaults import (
+    SAMPLE_RATE,
     TABLE_SETTINGS,
     labelled_totals,
     output_folder,
@@ -27,9 +29,11 @@ from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
 
 
-def signal_file_index(spark: SparkSession, tables_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def signal_file_index(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
     """Every sample of the raw signal files with its position in its run, as stored."""
-    return jobs.index_signal(spark, table_path(tables_dir, "signal_files"), output_folder(spark, output_dir))
+    return jobs.index_signal(spark, table_path(tables_dir, "signal_files"), output_folder(spark, output_dir), settings)
 
 
 def signal_file_check(spark: SparkSession, tables_dir: str, *, strict: bool = False) -> DataFrame:
@@ -95,6 +99,13 @@ def feature_cache_job(
     return jobs.cached_features(spark, source, output_folder(spark, output_dir), settings)
 
 
+def feature_export_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The lines of the CSV that hands over the raw signal files' features; a second call reads only that CSV."""
+    return export_features(spark, table_path(tables_dir, "signal_files"), output_folder(spark, output_dir), settings)
+
+
 def feature_cache_refresh(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:
@@ -146,6 +157,19 @@ def precursor_profile(spark: SparkSession, tables_dir: str, *, settings: Setting
     return precursors.profile_by_second(table_features(spark, tables_dir, settings))
 
 
+def failure_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's cycles from one failure to the next, with their extent, countdown and strongest spike."""
+    return cycles.failure_cycles(table_samples(spark, tables_dir))
+
+
+def failure_spectrogram(
+    spark: SparkSession, tables_dir: str, *, sample_rate: float = SAMPLE_RATE, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The mean power of each frequency for each whole second left until failure."""
+    waveforms = table_waveforms(spark, tables_dir, settings)
+    return precursors.spectrum_by_second(waveforms, settings.segment_size, sample_rate)
+
+
 def segment_split(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Whether each labelled segment is for training or testing, by the settings' seed and test share."""
     return split_segments(_labels(spark, tables_dir, settings), settings).drop(LABEL)

@@ -114,6 +114,10 @@ FILE_FEATURES = statement(
     FILE_SAMPLES, segments_of("file_samples"), f"SELECT run_id, segment_id, {FEATURE_COLUMNS} FROM segments"
 )
 
+FEATURE_LINES = f"""
+SELECT row_number() OVER (ORDER BY run_id, segment_id) - 1 AS line_no, * EXCLUDE (run_id, segment_id)
+FROM ({FILE_FEATURES})"""
+
 DAILY_FEATURES = statement(
     CHUNK_SEGMENTS,
     f"""SELECT run_id, segment_id, {FEATURE_COLUMNS}, make_timestamp(epoch_us(ready_at))::DATE AS completed_on
@@ -191,3 +195,19 @@ TIME_SPLIT = statement(
                  <= (count(*) OVER (PARTITION BY run_id) + 4) // 5, 'test', 'train') AS split
        FROM labelled""",
 )
+
+CYCLES = """
+rises AS (
+    SELECT *, abs(acoustic_data::INT) AS height,
+           time_to_failure > lag(time_to_failure, 1, 'inf') OVER (PARTITION BY run_id ORDER BY sample_idx) AS rise
+    FROM acoustic_samples WHERE isfinite(time_to_failure)),
+cycles AS (
+    SELECT run_id, cycle_no, min(sample_idx) AS first_idx, max(sample_idx) AS last_idx,
+           arg_min(time_to_failure, sample_idx) AS first_label, arg_max(time_to_failure, sample_idx) AS last_label,
+           count(*) AS n_samples, max(height) AS peak,
+           first(sample_idx ORDER BY height DESC, sample_idx) FILTER (height IS NOT NULL) AS peak_idx,
+           cycle_no < max(cycle_no) OVER (PARTITION BY run_id) AS ends_in_failure
+    FROM (SELECT *, (sum(rise::INT) OVER (PARTITION BY run_id ORDER BY sample_idx))::BIGINT AS cycle_no FROM rises)
+    GROUP BY run_id, cycle_no)"""
+
+FAILURE_CYCLES = statement(CYCLES, "SELECT * FROM cycles")

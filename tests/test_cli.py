@@ -39,6 +39,7 @@ def test_a_job_takes_its_paths_and_segment_size(spark, tiny_tables, tmp_path):
         ("score-catalog", "catalog_files", "forest_trees", "predictions"),
         ("score-features", "acoustic_samples", "boosted_trees", "predictions"),
         ("upsert-revisions", "quake_catalog", None, "current_events/*"),
+        ("export-catalog", "catalog_files", None, "drop_report"),
         ("refresh-features", "signal_chunks", None, "daily_features/*/*"),
     ],
 )
@@ -54,6 +55,27 @@ def test_a_query_can_be_written_as_csv(spark, tiny_tables, tmp_path):
     assert header == "row_id,epoch_seconds,latitude,longitude,magnitude,depth"
 
 
+@pytest.mark.parametrize("query", ["segment_features_full_size", "segment_waveforms_full_size"])
+def test_a_query_keeps_its_own_segment_size(spark, small_tables, tmp_path, query):
+    assert main(["query", query, "--input", small_tables, "--output", str(tmp_path)]) == 0
+    n_samples = spark.read.parquet(table_path(small_tables, "acoustic_samples")).dropna(subset="acoustic_data").count()
+    assert spark.read.parquet(str(tmp_path / query)).count() == n_samples // 150_000 > 0
+
+
+@pytest.mark.parametrize("query", ["catalog_load_job", "signal_file_index"])
+def test_strict_reaches_the_load_queries(spark, odd_tables, tmp_path, capsys, query):
+    assert main(["query", query, "--input", odd_tables, "--output", str(tmp_path), "--strict"]) == 1
+    assert " file '" in capsys.readouterr().err
+
+
+def test_the_backtest_takes_two_models_and_a_horizon(spark, tiny_tables, tmp_path):
+    source, boosting, network = (table_path(tiny_tables, t) for t in ("signal_files", "boosted_trees", "saved_network"))
+    options = ["--input", source, "--output", str(tmp_path), "--segment-size", "1500", "--warning-seconds", "1e9"]
+    assert main(["backtest-warnings", *options, "--boosting-model", boosting, "--network-model", network]) == 0
+    alarms, predictions = (spark.read.parquet(str(tmp_path / name)).count() for name in ("alarms", "predictions"))
+    assert alarms == 2 * predictions > 0
+
+
 def test_a_stream_catches_up_and_stops(spark, tiny_tables, tmp_path):
     feed, output = str(tmp_path / "feed"), str(tmp_path / "out")
     spark.read.parquet(table_path(tiny_tables, "signal_chunks")).repartition(2).write.parquet(feed)

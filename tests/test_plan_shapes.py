@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from seisframe.operators import cleaning, partitioning
+from seisframe.operators import cleaning, partitioning, runs
+from seisframe.operators.chunks import chunk_features, chunk_waveforms
 from seisframe.plans import catalog, failure_time, forest, signal, waveforms
 from seisframe.sources.catalog_csv import catalog_records, read_catalog_blocks
-from seisframe.sources.samples import read_features, read_waveforms
+from seisframe.sources.signal_csv import read_signal_blocks, signal_chunks
 from seisframe.sources.tables import read_table, table_path
+from tests.helpers import with_row_counter
 
 
 @pytest.fixture
@@ -40,9 +42,23 @@ def test_cleaning_does_not_split_a_csv_line_again(spark, tiny_tables, plan_of):
     assert plan_of(cleaning.clean_events(records, keep=[])).count("split(line") == 1
 
 
-@pytest.mark.parametrize("read", [read_features, read_waveforms])
-def test_signal_text_is_parsed_once(spark, tiny_tables, plan_of, read):
-    assert plan_of(read(spark, table_path(tiny_tables, "signal_files"), 1_500)).count("ArrowEvalPython") == 1
+@pytest.mark.parametrize("cut", [chunk_features, chunk_waveforms])
+def test_signal_text_is_read_and_parsed_once(spark, tiny_tables, plan_of, cut):
+    blocks = read_signal_blocks(spark, table_path(tiny_tables, "signal_files"))
+    counted, n_blocks_read = with_row_counter(blocks)
+    segments = cut(signal_chunks(counted), 1_500)
+    assert segments.collect() and n_blocks_read.value == blocks.count() and "Python" not in plan_of(segments)
+
+
+def test_the_joined_signal_takes_two_scans_and_no_sort(spark, odd_tables, plan_of):
+    samples = read_table(spark, odd_tables, "acoustic_samples")
+    counted, n_rows_read = with_row_counter(samples)
+    joined = runs.as_one_signal(counted)
+    assert joined.toArrow() and n_rows_read.value == 2 * samples.count() and "Sort" not in plan_of(joined)
+
+
+def test_the_epicentre_sample_cleans_the_catalog_only_once(spark, tiny_tables, plan_of):
+    assert "date_text" not in plan_of(catalog.epicentre_sample(spark, tiny_tables))
 
 
 @pytest.mark.parametrize("query", [forest.saved_forest_metrics, failure_time.saved_model_comparison])

@@ -50,6 +50,7 @@ STATEMENTS = {
     signal.segment_features_by_size: signal_sql.FEATURES_BY_SIZE,
     signal.segment_extra_features: signal_sql.SPIKE_STATISTICS,
     signal.feature_cache_job: signal_sql.FILE_FEATURES,
+    signal.feature_export_job: signal_sql.FEATURE_LINES,
     signal.feature_cache_refresh: signal_sql.DAILY_FEATURES,
     signal.signal_exploration_job: signal_sql.SUMMARY,
     signal.top_spike_segments: signal_sql.TOP_SPIKES,
@@ -58,6 +59,7 @@ STATEMENTS = {
     signal.volatility_label_grid: signal_sql.VOLATILITY_GRID,
     signal.feature_label_correlation: signal_sql.LABEL_CORRELATIONS,
     signal.precursor_profile: signal_sql.PRECURSOR_PROFILE,
+    signal.failure_cycles: signal_sql.FAILURE_CYCLES,
     signal.segment_split: signal_sql.SPLIT,
     signal.segment_split_summary: signal_sql.SPLIT_SUMMARY,
     signal.segment_time_split: signal_sql.TIME_SPLIT,
@@ -73,6 +75,7 @@ STATEMENTS = {
     failure_time.saved_boosting_grid: failure_time_sql.BOOSTING_GRID,
     failure_time.saved_network_scores: failure_time_sql.NETWORK_SCORES,
     failure_time.saved_model_comparison: failure_time_sql.MODEL_COMPARISON,
+    failure_time.failure_warning_job: failure_time_sql.WARNING_OUTCOMES,
     live.stream_segment_features: live_sql.FEATURES,
     live.stream_open_segments: live_sql.OPEN_SEGMENTS,
     live.stream_late_chunks: live_sql.LATE_CHUNKS,
@@ -84,7 +87,7 @@ STATEMENTS = {
     live.stream_drop_report: live_sql.MONTHLY_DROP_REPORT,
     live.stream_forest_scores: live_sql.FOREST_SCORES,
 }
-NEED_A_FULL_SEGMENT = {signal.feature_cache_job, waveforms.waveform_load_job}
+NEED_A_FULL_SEGMENT = {signal.feature_cache_job, signal.feature_export_job, waveforms.waveform_load_job}
 
 
 @pytest.fixture(scope="module")

@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seisframe.llm.prefix_bpe import PrefixBpe
-from seisframe.llm.texts import Texts, in_parts, ranges, reduce_stretches, shingles, whole_text
-from seisframe.llm.tokens import PART_BYTES, BatchEncoder
+from seisframe.llm.texts import Texts, in_parts, ranges, smallest_shingle, whole_text
+from seisframe.llm.tokenizer import Tokenizer
+from seisframe.llm.tokens import PART_BYTES, Encoding
 
-_CLUSTER_SHINGLE_TOKENS = 10
 # A source or cluster is a crowd once it has a piece for this share of the bins.
 _CROWD_SHARE = 0.4
 # However short its text, a row takes up this much of a shard.
@@ -37,7 +36,7 @@ class PackingSettings:
     """The tokens in a sequence, the columns that conflicts are read from, and the text in a shard.
 
     Without ``source_column``, sources are not kept apart. Without ``cluster_column``, a document's
-    cluster is the smallest hash of its ten-token shingles: copies always share it, and near copies
+    cluster is the smallest hash of its five-word shingles: copies always share it, and near copies
     with a probability equal to their similarity.
     """
 
@@ -51,7 +50,7 @@ class PackingSettings:
             raise ValueError(f"capacity must be positive, not {self.capacity}")
 
 
-def pack_documents(docs: DataFrame, tokenizer: PrefixBpe, settings: PackingSettings = PackingSettings()) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Give a row per piece: ``doc_id``, ``source``, ``cluster``, ``piece``, ``n_tokens``, ``token_ids`` and its place.
 
     The place is ``offset`` in the sequence ``sequence_id``; the pieces of a sequence are consecutive
@@ -66,12 +65,14 @@ def pack_documents(docs: DataFrame, tokenizer: PrefixBpe, settings: PackingSetti
         whole_text().alias("text"),
     )
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-    shard = F.pmod(F.xxhash64("doc_id", "cluster", "piece"), F.lit(math.ceil(n_bytes / settings.shard_bytes)))
-    pieces = _pieces(rows, tokenizer, settings)
+    n_shards, pieces = math.ceil(n_bytes / settings.shard_bytes), _pieces(rows, tokenizer, settings)
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset int")])
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(
-        lambda key, table: _pack_shard(key[0].as_py(), table.drop_columns("shard"), settings.capacity), placed
-    )
+
+    def pack(key: tuple, shard: pa.Table) -> pa.Table:
+        return _pack_shard(key[0].as_py(), shard.drop_columns("shard"), settings.capacity)
+
+    dealt = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "cluster", "piece"), F.lit(n_shards)))
+    return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, placed)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -114,17 +115,15 @@ def _bits(values: Sequence) -> list[int]:
     return [bits.get(value, 0) for value in values]
 
 
-def _pieces(rows: DataFrame, tokenizer: PrefixBpe, settings: PackingSettings) -> DataFrame:
-    encoder, capacity = BatchEncoder(tokenizer), settings.capacity
+def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) -> DataFrame:
+    capacity = settings.capacity
     schema = StructType([*rows.schema[:-1], *StructType.fromDDL("piece int, n_tokens int, token_ids array<int>")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, PART_BYTES):
-            encoding = encoder.encode(Texts.of(part["text"]))
-            ids, offsets, clusters = encoding.ids(), encoding.offsets(), part["cluster"]
-            if settings.cluster_column is None:
-                smallest = reduce_stretches(np.minimum, *shingles(ids, offsets, _CLUSTER_SHINGLE_TOKENS))
-                clusters = pa.array(smallest.view(np.int64))
+            encoding = Encoding.of(Texts.of(part["text"]), tokenizer)
+            ids, offsets = encoding.ids(), encoding.offsets()
+            clusters = part["cluster"] if settings.cluster_column else pa.array(smallest_shingle(part["text"]))
             n_pieces = np.maximum(1, -(-np.diff(offsets) // capacity))
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             borders = np.append(offsets[owners] + numbers * capacity, len(ids)).astype(np.int32)

@@ -2,159 +2,113 @@
 
 Take the last token off an encoding, and what remains is the encoding of the shorter text. A table
 of the last token of every prefix therefore holds the encodings, and so the exact token counts, of
-all prefixes at once, and each entry follows from earlier ones.
+all prefixes at once.
+
+Each entry follows from earlier ones. It starts as the prefix's final symbol and grows to the left.
+Until a merge crosses into it, the text before it is merged as if it stood alone, and that text's
+last token passes through the right parts of its entry, each lasting until the next is made. The
+earliest merge that finds its left part still there is the one that happens.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-import unicodedata
-from collections.abc import Iterable, Iterator
-from pathlib import Path
+from collections.abc import Mapping
 
-import regex
-from tokenizers import Tokenizer
+import numpy as np
+import pandas as pd
 
-from seisframe.errors import InvalidModelError
+# Follows each word in an array of symbols.
+WORD_END = -1
 
-_TRAILING_PUNCTUATION = ".,;:!?"
-# A tokenizer file is accepted if the programme agrees with its own library on this text.
-_PROBE = "They'll  RE-ENCODE 1,234 naïve\nprefixes...\t(aaaaaaa) 東京 🙂!"
+# Below this many unfinished words, stepping through all of them at once costs more than finishing each alone.
+_FEW_WORDS = 200
 
 
 class PrefixBpe:
-    """A ``tokenizers`` file of a byte-level BPE that drops white space.
+    """The merges of a BPE model. Tokens are numbered in the order in which they are made, so a number is a time too.
 
-    The library normalises text and splits it into *words* of one symbol per byte; the merging is done
-    here. Tokens are numbered in the order in which merges make them, so a number is also a time.
+    ``symbols`` numbers the tokens that no merge makes, the special ones among them.
     """
 
-    def __init__(self, path: str) -> None:
-        content = Path(path).read_text(encoding="utf-8")
-        library, definition = Tokenizer.from_str(content), json.loads(content)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
-        self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = sorted(self._specials, key=len, reverse=True)
-        self._around_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._letters = _LetterSymbols(self._library_words)
-        try:
-            self._read_merges(definition["model"])
-            words = [word for chunk in _PROBE.split() for word in self.words(chunk)]
-            encoded = dict(self.encode(words))
-        except (KeyError, ValueError) as error:
-            raise InvalidModelError(f"'{path}' is not a byte-level BPE whose merges build on each other") from error
-        if [token for word in words for token in encoded[word]] != library.encode(_PROBE, add_special_tokens=False).ids:
-            raise InvalidModelError(f"'{path}' is not a BPE that encodes words apart and drops white space")
-
-    def words(self, chunk: str) -> list[str]:
-        """Split text without ASCII white space into words; a special token is a word of its own."""
-        stem = chunk.rstrip(_TRAILING_PUNCTUATION)
-        if stem.isalpha() and unicodedata.is_normalized("NFC", stem):
-            word = stem.translate(self._letters)
-            if " " not in word:
-                return [word] if len(stem) == len(chunk) else [word, chunk[len(stem) :]]
-        parts = self._around_specials.split(chunk)
-        return [word for part in parts for word in ([part] if part in self._specials else self._library_words(part))]
-
-    def encode(self, words: Iterable[str]) -> Iterator[tuple[str, tuple[int, ...]]]:
-        """Give each word's token ids. In sorted order, each takes over the table of what it shares with the last."""
-        table, covered = [-1], ""
-        for word in sorted(words):
-            if word in self._specials:
-                yield word, (self._specials[word],)
-                continue
-            while not word.startswith(covered, 0, -1):
-                covered = covered[:-1]
-            del table[len(covered) + 1 :]
-            for symbol in word[len(covered) : -1]:
-                table.append(self._last_token(table, len(table), self._inner[symbol]))
-            covered, end = word[:-1], len(word)
-            token = self._last_token(table, end, self._final[word[-1]])
-            ids = (self._ids[token],)
-            while end := end - self._length[token]:
-                token = table[end]
-                ids = (self._ids[token], *ids)
-            yield word, ids
-
-    def prefix_counts(self, chunk: str) -> list[int]:
-        """The token count after each character of a chunk; -1 inside a special token or a combined character."""
-        after_symbol = [0]
-        for word in self.words(chunk):
-            before = after_symbol[-1]
-            after_symbol += [before + count for count in self._word_prefix_counts(word)]
-        counts, n_symbols, widths = [], 0, {}
-        for part in self._around_specials.split(chunk):
-            for unit in [part] if part in self._specials else regex.findall(r"\X", part):
-                if unit not in widths:
-                    widths[unit] = sum(map(len, self.words(unit)))
-                n_symbols += widths[unit]
-                counts += [-1] * (len(unit) - 1) + [after_symbol[n_symbols]]
-        return counts
-
-    def _word_prefix_counts(self, word: str) -> list[int]:
-        if word in self._specials:
-            return [1] * len(word)
-        if word.startswith("'") and word.isascii() and word[1:].isalpha():
-            # Part of a contraction such as 'll need not be one word.
-            prefixes = [self.words(word[:end]) for end in range(1, len(word) + 1)]
-            return [sum(len(ids) for _, ids in self.encode(words)) for words in prefixes]
-        table, going_on, ending = [-1], [0], []
-        for end, symbol in enumerate(word, start=1):
-            ending.append(going_on[end - self._length[self._last_token(table, end, self._final[symbol])]] + 1)
-            table.append(self._last_token(table, end, self._inner[symbol]))
-            going_on.append(going_on[end - self._length[table[end]]] + 1)
-        return ending
-
-    def _last_token(self, table: list[int], end: int, token: int) -> int:
-        """Grow the final symbol of a prefix of ``end`` symbols into its last token, given those of shorter prefixes.
-
-        Until a merge crosses into ``token``, the text before it is merged as if it stood alone. Its last
-        token then passes through the right parts of its final one, each lasting until the next is made.
-        The earliest merge that finds its left part still there is the one that happens.
-        """
-        start, right_part = end - 1, self._right_part
-        while start and (merges := self._merges_with.get(token)):
-            left, gone_at, grown = table[start], sys.maxsize, token
-            while left >= 0:
-                if left in merges and merges[left] < gone_at:
-                    grown = merges[left]
-                left, gone_at = right_part[left], left
-            if grown == token:
-                break
-            token, start = grown, end - self._length[grown]
-        return token
+    def __init__(self, model: Mapping, special_ids: Mapping[str, int]) -> None:
+        suffix, ids = model["end_of_word_suffix"] or "", {**model["vocab"], **special_ids}
+        unmerged = [token for token in ids if len(token.removesuffix(suffix)) == 1 or token in special_ids]
+        self.symbols = {token: number for number, token in enumerate(unmerged)}
+        self._final_form = np.array([self.symbols.get(token + suffix, own) for token, own in self.symbols.items()])
 
-    def _library_words(self, text: str) -> list[str]:
-        normalized = self._normalizer.normalize_str(text) if self._normalizer else text
-        return [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
-
-    def _read_merges(self, model: dict) -> None:
-        suffix = model["end_of_word_suffix"] or ""
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        symbols = [token for token in model["vocab"] if len(token.removesuffix(suffix)) == 1]
-        numbers = {symbol: number for number, symbol in enumerate(symbols)}
-        self._inner = {symbol: numbers[symbol] for symbol in symbols if len(symbol) == 1}
-        self._final = {symbol: numbers[symbol + suffix] for symbol in self._inner}
-        self._length, self._right_part = [1] * len(symbols), [-1] * len(symbols)
-        self._merges_with: dict[int, dict[int, int]] = {}
-        for first, second in merges:
+        numbers, lengths, right_parts, pairs = dict(self.symbols), [1] * len(unmerged), [WORD_END] * len(unmerged), []
+        for merge in model["merges"]:
+            first, second = merge.split(" ") if isinstance(merge, str) else merge
             if first + second in numbers:
                 raise ValueError(f"Two merges make '{first + second}'")
             left, right = numbers[first], numbers[second]
-            numbers[first + second] = self._merges_with.setdefault(right, {})[left] = len(numbers)
-            self._length.append(self._length[left] + self._length[right])
-            self._right_part.append(right)
-        self._ids = [model["vocab"][token] for token in numbers]
-
-
-class _LetterSymbols(dict):
-    """For ``str.translate``: what the library makes of a letter inside a word, or a space if it splits the word."""
+            numbers[first + second] = len(numbers)
+            pairs.append(left << 32 | right)
+            lengths.append(lengths[left] + lengths[right])
+            right_parts.append(right)
+        # A token's number is the position of its two parts here; the unmerged ones hold negative stand-ins.
+        self._parts = pd.Index([*range(-len(unmerged), 0), *pairs])
+        self._length, self._right_part = np.array(lengths), np.array(right_parts)
+        self._ids = np.array([ids[token] for token in numbers], np.int32)
+
+    def encode(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words that are each followed by ``WORD_END``; return the token ids and where each token ends."""
+        table, ends = symbols.astype(np.int32), np.flatnonzero(symbols == WORD_END)
+        table[ends - 1] = self._final_form[table[ends - 1]]
+        self._fill(table, np.append(0, ends + 1)[:-1], ends)
+
+        chosen, at = np.zeros(len(table), bool), ends - 1
+        while len(at):
+            chosen[at] = True
+            at = at - self._length[table[at]]
+            at = at[table[at] != WORD_END]
+        return self._ids[table[chosen]], np.flatnonzero(chosen)
+
+    def prefix_counts(self, word: list[int]) -> list[int]:
+        """The number of tokens that each prefix of a word would have as a word of its own."""
+        table, going_on, ending = [*word, WORD_END], [0] * (len(word) + 1), []
+        for at, symbol in enumerate(word):
+            ending.append(going_on[at - self._length[self._last_token(table, at, self._final_form[symbol])]] + 1)
+            table[at] = self._last_token(table, at, symbol)
+            going_on[at] = going_on[at - self._length[table[at]]] + 1
+        return ending
 
-    def __init__(self, library_words) -> None:
-        super().__init__()
-        self._library_words = library_words
+    def _fill(self, table: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Turn each symbol into the last token of its prefix, a position at a time and once per distinct prefix."""
+        at, prefixes = starts, np.zeros(len(starts), np.int64)
+        while len(at) > _FEW_WORDS:
+            prefixes, distinct = pd.factorize(prefixes * len(self.symbols) + table[at])
+            examples = np.empty(len(distinct), np.int64)
+            examples[prefixes] = at
+            self._grow(table, examples)
+            table[at] = table[examples][prefixes]
+            unfinished = table[at + 1] != WORD_END
+            at, prefixes = at[unfinished] + 1, prefixes[unfinished]
+        for first, end in zip(at, ends[np.searchsorted(ends, at)]):
+            for position in range(first, end):
+                table[position] = self._last_token(table, position, table[position])
+
+    def _last_token(self, table, at: int, symbol: int) -> int:
+        """The entry for one prefix whose final symbol is at ``at``."""
+        token, grown = None, int(symbol)
+        while grown != token:
+            token = grown
+            left, gone_at = int(table[at - self._length.item(token)]), len(self._ids)
+            while left != WORD_END:
+                if (pair := left << 32 | token) in self._parts and (merged := self._parts.get_loc(pair)) < gone_at:
+                    grown = merged
+                left, gone_at = self._right_part.item(left), left
+        return token
 
-    def __missing__(self, code: int) -> str:
-        self[code] = " ".join(self._library_words(f"x{chr(code)}x"))[1:-1]
-        return self[code]
+    def _grow(self, table: np.ndarray, at: np.ndarray) -> None:
+        """``_last_token`` for prefixes of many words at once, in place."""
+        while len(at):
+            tokens, rows = table[at], np.arange(len(at))
+            left, gone_at = table[at - self._length[tokens]].astype(np.int64), np.full(len(at), len(self._ids))
+            while len(present := np.flatnonzero(left != WORD_END)):
+                rows, left, gone_at = rows[present], left[present], gone_at[present]
+                merged = self._parts.get_indexer(left << 32 | tokens[rows])
+                happens = np.flatnonzero((merged >= 0) & (merged < gone_at))
+                table[at[rows[happens]]] = merged[happens]
+                left, gone_at = self._right_part[left], left
+            at = at[table[at] != tokens]

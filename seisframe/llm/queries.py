@@ -15,10 +15,10 @@ from seisframe.llm.licenses import find_notices
 from seisframe.llm.near_duplicates import MinHashSettings, duplicate_classes
 from seisframe.llm.neighbours import nearest_neighbours
 from seisframe.llm.packing import PackingSettings, pack_documents
-from seisframe.llm.prefix_bpe import PrefixBpe
 from seisframe.llm.pseudonyms import pseudonymize
 from seisframe.llm.quality import fit_quality, score_quality
 from seisframe.llm.tables import read_corpus_table
+from seisframe.llm.tokenizer import Tokenizer
 from seisframe.llm.tokens import count_tokens
 from seisframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
@@ -122,12 +122,12 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     return fit_toxicity(_documents(spark, tables_dir), _labels(spark, tables_dir, "toxic").where(~_held_out(5, 0)))
 
 
-def load_tokenizer(tokenizer_dir: str | None = None) -> PrefixBpe:
+def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     """Read the tokenizer from a local folder, by default TOKENIZER_DIR. Executors need no copy of it."""
     path = os.path.join(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
     if not os.path.isfile(path):
         raise MissingInputError(f"No tokenizer at '{path}'; name its folder, or set TOKENIZER_DIR")
-    return PrefixBpe(path)
+    return Tokenizer(path)
 
 
 def session_key(spark: SparkSession) -> str:

@@ -1,13 +1,12 @@
 """Exact token counts of documents and of all their prefixes.
 
 White space separates *chunks* that are encoded apart, so the count at any prefix is the running
-total of the chunks before it plus an entry in the prefix table of the chunk it ends in. A task
-encodes each distinct word once. Nothing is shuffled.
+total of the chunks before it plus an entry in the prefix table of the chunk it ends in. A batch
+encodes each distinct chunk once. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seisframe.llm.prefix_bpe import PrefixBpe
 from seisframe.llm.texts import Texts, Words, map_texts, offsets_of, ranges
+from seisframe.llm.tokenizer import Tokenizer
 
-PART_BYTES = 8 << 20
-
-_MAX_CACHED_WORDS = 300_000
+PART_BYTES = 4 << 20
 
 
 class Encoding(NamedTuple):
@@ -31,6 +28,14 @@ class Encoding(NamedTuple):
     distinct_ids: pa.ListArray
     tokens_before: np.ndarray
 
+    @classmethod
+    def of(cls, texts: Texts, tokenizer: Tokenizer) -> Encoding:
+        """Encode some texts."""
+        chunks = texts.spaced_words()
+        strings = chunks.strings().dictionary_encode()
+        ids = tokenizer.encode(strings.dictionary)
+        return cls(chunks, strings, ids, offsets_of(ids.value_lengths().take(strings.indices).to_numpy()))
+
     def offsets(self) -> np.ndarray:
         """Where each text's tokens start, and the last one's end."""
         return self.tokens_before[self.chunks.offsets]
@@ -40,32 +45,7 @@ class Encoding(NamedTuple):
         return self.distinct_ids.take(self.strings.indices).flatten().to_numpy()
 
 
-class BatchEncoder:
-    """Encodes the batches of a task, and remembers a bounded number of words from one to the next."""
-
-    def __init__(self, tokenizer: PrefixBpe) -> None:
-        self._tokenizer = tokenizer
-        self._known: dict[str, tuple[int, ...]] = {}
-
-    def encode(self, texts: Texts) -> Encoding:
-        """Encode some texts."""
-        chunks = texts.spaced_words()
-        strings = chunks.strings().dictionary_encode()
-        words, borders = [], [0]
-        for chunk in strings.dictionary.to_numpy(zero_copy_only=False):
-            words += self._tokenizer.words(chunk)
-            borders.append(len(words))
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        self._known.update(self._tokenizer.encode(set(words).difference(self._known)))
-
-        encoded = list(map(self._known.get, words))
-        offsets = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded)))[borders].astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(encoded), np.int32, offsets[-1]))
-        return Encoding(chunks, strings, ids, offsets_of(np.diff(offsets)[strings.indices.to_numpy()]))
-
-
-def count_tokens(docs: DataFrame, tokenizer: PrefixBpe, budget: int) -> DataFrame:
+def count_tokens(docs: DataFrame, tokenizer: Tokenizer, budget: int) -> DataFrame:
     """Give each row ``n_bytes``, ``n_tokens``, and the longest prefix within a budget of tokens.
 
     ``left(text, fit_chars)`` is that prefix, and ``fit_tokens`` its exact count. It may end inside a
@@ -74,11 +54,10 @@ def count_tokens(docs: DataFrame, tokenizer: PrefixBpe, budget: int) -> DataFram
     """
     if budget < 0:
         raise ValueError(f"budget must not be negative, not {budget}")
-    encoder = BatchEncoder(tokenizer)
 
     def measure(column: pa.Array) -> dict:
         texts = Texts.of(column)
-        encoding, leading = encoder.encode(texts), texts.starts_character()
+        encoding, leading = Encoding.of(texts, tokenizer), texts.starts_character()
         offsets = encoding.offsets()
         n_tokens, fit_tokens, fit_chars = np.diff(offsets), np.diff(offsets), texts.count(leading)
         for row in np.flatnonzero(n_tokens > budget):
@@ -96,7 +75,7 @@ def count_tokens(docs: DataFrame, tokenizer: PrefixBpe, budget: int) -> DataFram
     return map_texts(docs, measure, schema, part_bytes=PART_BYTES)
 
 
-def prefix_token_counts(docs: DataFrame, tokenizer: PrefixBpe) -> DataFrame:
+def prefix_token_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Give each row ``counts``, whose element ``i`` is the token count of its first ``i`` characters.
 
     Stored once, these answer any budget through ``longest_prefix``, without text or tokenizer. An

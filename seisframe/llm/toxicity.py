@@ -32,7 +32,7 @@ from seisframe.llm.texts import (
     from_text,
     map_texts,
     reduce_stretches,
-    shingles,
+    smallest_shingle,
 )
 from seisframe.operators.arrays import map_rows
 from seisframe.storage.scratch import stage
@@ -187,11 +187,6 @@ def _near(words: Words, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 def _in_folds(sample: DataFrame) -> DataFrame:
     """Keep one document per label of those that share their smallest shingle, as near copies mostly do."""
-
-    def smallest_shingle(texts: pa.Array) -> np.ndarray:
-        words = Texts.of(texts).plain_words()
-        return reduce_stretches(np.minimum, *shingles(words.hashes(), words.offsets, 5)).view(np.int64)
-
     families = sample.withColumn("family", from_text(smallest_shingle, "long")).groupBy("family", "label")
     chosen = families.agg(F.min("doc_id").alias("doc_id"))
     chosen = chosen.select("doc_id", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))

@@ -139,7 +139,7 @@ def _between(head: str, tail: str = "") -> Callable[[Column, Permutation], Colum
     """Permute what lies between the parts of a value that match ``head`` and ``tail``."""
 
     def replace(value: Column, permute: Permutation) -> Column:
-        before, middle, after = (F.regexp_extract(value, f"^({head})(.*?)({tail})$", group) for group in (1, 2, 3))
+        before, middle, after = (F.regexp_extract(value, rf"(?s)^({head})(.*?)({tail})\z", i) for i in (1, 2, 3))
         return F.concat(before, _characters(middle, permute), after)
 
     return replace

@@ -15,6 +15,8 @@ from seisframe.session import small_frame
 from seisframe.storage import files
 from seisframe.storage.scratch import scratch_folder, stage
 
+_LOGISTIC_TRACE = 0.001
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -126,12 +128,14 @@ def fit_calibration(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Fit the rising curve from ``log_odds`` to the share of ``label`` 1, as points for ``np.interp``.
 
     A few points of the logistic curve are added as cases of their own. They decide where rows are scarce.
+    A trace of that curve is also mixed into the result, so that its flat steps keep the trees' ranking.
     """
     grid = np.arange(-6.0, 6.5, 1.0)
     prior = small_frame(rows.sparkSession, zip(grid, probability(grid)), "log_odds double, label double")
     cases = rows.selectExpr("log_odds", "double(label) AS label").union(prior).repartition(1)
     curve = IsotonicRegression(featuresCol="log_odds").fit(cases)
-    return curve.boundaries.toArray(), curve.predictions.toArray()
+    log_odds, shares = curve.boundaries.toArray(), curve.predictions.toArray()
+    return log_odds, shares + _LOGISTIC_TRACE * (probability(log_odds) - shares)
 
 
 def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

@@ -68,8 +68,8 @@ def test_without_events_there_are_no_lines(spark, empty_tables):
 
 
 def test_the_feature_csv_serves_later_runs_only_when_it_is_complete(spark, odd_tables, tmp_path):
-    source, missing, settings = table_path(odd_tables, "signal_files"), str(tmp_path / "gone"), Settings(segment_size=500)
-    folder = tmp_path / "features_csv" / "segment_size=500"
+    source, missing = table_path(odd_tables, "signal_files"), str(tmp_path / "gone")
+    settings, folder = Settings(segment_size=500), tmp_path / "features_csv" / "segment_size=500"
     built = rows_of(export_features(spark, source, str(tmp_path), settings))
     assert lines_of(folder) == ({"mean,std,max,min,median,p01,p99,time_to_failure"}, built)
     assert rows_of(export_features(spark, missing, str(tmp_path), settings)) == built

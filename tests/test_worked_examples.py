@@ -95,8 +95,9 @@ def test_spikes_and_run_checks_count_only_full_segments(spark, tables):
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_a_cycle_starts_where_the_label_rises_however_the_rows_are_stored(spark, many_partitions, partitions):
-    rows = [(0, 4, 2.0), (1, 99, None), (2, -4, 2.0), (50, 1, 0.5), (51, 99, math.inf), (52, None, 9.0), (53, None, 8.0)]
-    rows = [(1, *row) for row in (*rows, (10**15, -32768, 8.5))] + [(2, 0, 1, math.nan), (3, 7, 0, 99.0)]
+    rows = [(0, 4, 2.0), (1, 99, None), (2, -4, 2.0), (50, 1, 0.5), (51, 99, math.inf)]
+    rows += [(52, None, 9.0), (53, None, 8.0), (10**15, -32768, 8.5)]
+    rows = [(1, *row) for row in rows] + [(2, 0, 1, math.nan), (3, 7, 0, 99.0)]
     cycles = failure_cycles(small_frame(spark, rows[::-1], SCHEMAS["acoustic_samples"]).repartition(partitions))
     assert rows_of(cycles) == [
         (1, 0, 0, 50, 2.0, 0.5, 3, 4, 0, True),

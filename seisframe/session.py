@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,7 +49,9 @@ def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     inherited = copy.conf.getAll
     for key, value in {**spark.conf.getAll, **options}.items():
         if inherited.get(key) != value:
-            copy.conf.set(key, value)
+            # A second ``getOrCreate`` can leave start-up options behind, which have no effect and cannot be set.
+            with suppress(AnalysisException):
+                copy.conf.set(key, value)
     return copy
 
 

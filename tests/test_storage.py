@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
@@ -13,7 +14,7 @@ from seisframe.jobs.catalog import upsert_revisions
 from seisframe.jobs.daily_features import DailyFeatureCache
 from seisframe.jobs.signal import cached_features
 from seisframe.plans import catalog, catalog_sql, signal, signal_sql
-from seisframe.session import small_frame
+from seisframe.session import small_frame, with_options
 from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.batches import KeyedTable
 from seisframe.storage.scratch import scratch_folder
@@ -52,6 +53,14 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert folder.is_dir() and str(folder.parent) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_session_can_be_copied_after_a_second_builder_left_start_up_options_in_it(spark, conf):
+    conf("spark.sql.shuffle.partitions", 5)
+    rebuilt = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()
+    copy = with_options(rebuilt, {"spark.sql.caseSensitive": "true"})
+    assert [copy.conf.get(f"spark.sql.{name}") for name in ("shuffle.partitions", "caseSensitive")] == ["5", "true"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):

@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-Vectors are dealt into shards and queries into blocks, both by a hash of their ids, so that crowds
-of equal vectors spread evenly. A task grows a forest over one shard and searches it for one block:
-all trees share a priority queue that yields the leaves nearest to the query first, and the rows of
-these leaves are ranked exactly. The best of all shards are the result.
+One tree, grown on a sample, cuts the space into *regions*. Every vector lives in one, and every
+query visits the nearest ones. A region's vectors are dealt into shards and its queries into blocks,
+by a hash of their ids, so that a crowd of equal vectors spreads evenly. A task grows a forest over
+one shard and searches it for one block: all trees share a priority queue that yields the nearest
+leaves first, and the rows of these leaves are ranked exactly. The best of all tasks are the result.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,28 +16,37 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from seisframe.llm.projection_forest import ProjectionForest
+from seisframe.llm.summaries import stage_summary
 from seisframe.operators.arrays import as_matrix
+from seisframe.operators.partitioning import broadcast_if_small
+from seisframe.storage.scratch import stage
 
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_REGION = ["width", "region"]
+_MIN_SAMPLED_PER_REGION = 16
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """The forest, how far it is searched, and the size of a task.
+    """The forests, how far they are searched, and the size of a task.
 
-    Each forest indexes every row of its shard. It then takes ``n_probes`` of them as trial queries,
-    finds their neighbours by brute force, and visits as many leaves per query as these needed to
-    reach ``target_recall``: few if the vectors form clusters, many if they are spread evenly.
+    The regions are fitted on at most ``sample_rows`` vectors; the forests index every row. How many
+    regions and leaves a query visits is measured against brute force on ``n_probes`` trial queries,
+    so that each of the two steps keeps the share ``target_recall`` of the true neighbours.
     """
 
     n_trees: int = 16
     leaf_size: int = 64
     target_recall: float = 0.98
     n_probes: int = 64
+    sample_rows: int = 32_768
     shard_rows: int = 16_384
     block_queries: int = 32_768
     seed: int = 42
@@ -48,95 +57,82 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Give each query's ``k`` nearest vectors as ``query_id``, ``rank``, ``vec_id`` and cosine ``score``.
 
-    Both frames have ``vec_id`` and ``embedding``. A query never finds its own id or a vector of
-    another length, and gets fewer rows only if there are no more. Ties go to the smaller id. Rows
-    without an id, and vectors that are null, zero or hold a null or non-finite value, take no part.
-    An id that is repeated counts once, with its best score.
+    Both frames have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its
+    own id or a vector of another length, and gets fewer rows only if its regions hold no more. Ties go
+    to the smaller id. Rows without an id, and vectors that are null, zero or hold a null or non-finite
+    value, take no part. A repeated id counts once, with its best score. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
-    n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    n_blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-
-    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        usable = rows.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", "embedding")
-        cells = usable.where("size(embedding) > 0").selectExpr(
-            "*",
-            "size(embedding) AS width",
-            f"int(pmod(xxhash64(vec_id), {n_own})) AS {own}",
-            f"explode(sequence(0, {n_other - 1})) AS {other}",
+    homes, visits = place_in_regions(vectors, queries, k, settings)
+    n_shards, n_blocks = (F.ceil(F.count("*") / size) for size in (settings.shard_rows, settings.block_queries))
+    sizes = homes.groupBy(_REGION).agg(n_shards.alias("n_shard"))
+    sizes = stage_summary(sizes.join(visits.groupBy(_REGION).agg(n_blocks.alias("n_block")), _REGION))
+    n_regions, n_tasks = sizes.selectExpr("count(*)", "coalesce(sum(n_shard * n_block), 1)").first()
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        cells = rows.join(broadcast_if_small(sizes, n_regions), _REGION).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64(vec_id), n_{own}) AS {own}",
+            f"explode(sequence(0, n_{other} - 1)) AS {other}",
         )
-        return cells.repartition(2 * n_shards * n_blocks, "shard", "block", "width").groupBy("shard", "block", "width")
+        return cells.repartition(2 * n_tasks, *_REGION, "shard", "block").groupBy(*_REGION, "shard", "block")
 
     matches = (
-        dealt(vectors, "shard", n_shards, "block", n_blocks)
-        .cogroup(dealt(queries, "block", n_blocks, "shard", n_shards))
+        dealt(homes, "shard", "block")
+        .cogroup(dealt(visits, "block", "shard"))
         .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(_MATCHES))
     )
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-class ProjectionForest:
-    """Trees that halve unit vectors again and again along the line through two random ones."""
-
-    def __init__(self, points: np.ndarray, n_trees: int, leaf_size: int, random: np.random.Generator) -> None:
-        self.points = points.astype(np.float32)
-        # A node is an array of rows, or a direction, the border along it and the numbers of two children.
-        self.nodes: list[np.ndarray | tuple] = []
-        self.roots = [self._grow(np.arange(len(points)), leaf_size, random) for _ in range(n_trees)]
-
-    def leaves_near(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the summed squares of the query's distances to the borders in between."""
-        query = query.astype(np.float32)
-        queue = [(0.0, root) for root in self.roots]
-        while queue:
-            cost, number = heapq.heappop(queue)
-            while isinstance(node := self.nodes[number], tuple):
-                direction, border, below, above = node
-                margin = float(direction.dot(query)) - border
-                number, beyond = (above, below) if margin > 0 else (below, above)
-                heapq.heappush(queue, (cost + margin * margin, beyond))
-            yield node
-
-    def leaves_needed(self, probes: np.ndarray, k: int, recall: float) -> int:
-        """How many leaves the given rows must visit to meet that share of their ``k`` true neighbours."""
-        met_after = []
-        for probe in probes:
-            nearness = self.points @ self.points[probe]
-            nearness[probe] = -np.inf
-            missing = set(np.argsort(nearness)[-k:].tolist())
-            for visited, rows in enumerate(self.leaves_near(self.points[probe]), start=1):
-                met = missing.intersection(rows.tolist())
-                met_after += [visited] * len(met)
-                if not (missing := missing - met):
-                    break
-        return max(len(self.roots), math.ceil(np.quantile(met_after, recall)))
-
-    def _grow(self, rows: np.ndarray, leaf_size: int, random: np.random.Generator) -> int:
-        node = rows
-        if len(rows) > leaf_size:
-            points, half = self.points[rows], len(rows) // 2
-            direction = points[random.integers(half)] - points[random.integers(half, len(rows))]
-            direction /= np.linalg.norm(direction) or 1
-            along = points @ direction
-            order = np.argpartition(along, half)
-            children = [self._grow(rows[side], leaf_size, random) for side in (order[:half], order[half:])]
-            node = (direction, float(along[order[:half]].max() + along[order[half]]) / 2, *children)
-        self.nodes.append(node)
-        return len(self.nodes) - 1
+    ranked = best.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
+
+
+def place_in_regions(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Give each usable vector its ``region``, and each usable query a row for every region that it visits."""
+    vectors, queries = (
+        rows.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width").dropna().where("width > 0")
+        for rows in (vectors, queries)
+    )
+    n_vectors = max(1, vectors.count())
+    place = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(n_vectors))
+    sample = vectors.where(place < settings.sample_rows).orderBy(place, "vec_id").limit(settings.sample_rows).toArrow()
+    region_size = max(_MIN_SAMPLED_PER_REGION, 2 * k + 2, math.ceil(len(sample) * settings.shard_rows / n_vectors))
+    maps = {
+        width: _forest(np.unique(units, axis=0), 1, region_size, k, settings) for width, _, units in _directions(sample)
+    }
+
+    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
+        def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for width, usable, units in (part for batch in batches for part in _directions(pa.table(batch))):
+                regions = [[0]] * len(units)
+                if tree := maps.get(width):
+                    n_regions = tree.reach if is_query else 1
+                    regions = [[leaf[0] for leaf in islice(tree.leaves_near(unit), n_regions)] for unit in units]
+                yield from usable.append_column("regions", pa.array(regions, pa.list_(pa.int32()))).to_batches()
+
+        schema = StructType([*rows.schema, *StructType.fromDDL("regions array<int>")])
+        return stage(rows.mapInArrow(place_batches, schema)).select(*rows.columns, F.explode("regions").alias("region"))
+
+    return placed(vectors, is_query=False), placed(queries, is_query=True)
+
+
+def _forest(points: np.ndarray, n_trees: int, leaf_size: int, k: int, settings: SearchSettings) -> ProjectionForest:
+    trials = {"k": k, "recall": settings.target_recall, "n_probes": settings.n_probes}
+    return ProjectionForest(points, n_trees=n_trees, leaf_size=leaf_size, seed=settings.seed, **trials)
 
 
 def _search(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
-    (ids, vectors, norms), queries = _usable(shard), _usable(block)
-    if not len(ids) or not len(queries[0]):
+    if not len(shard) or not len(block):
         return _MATCHES.empty_table()
+    shard = shard.sort_by("vec_id")
+    ids, (vectors, norms) = shard["vec_id"].to_numpy(), _scaled(_matrix(shard))
     # Equal vectors are one point of the forest, so that a query meets all of them or none.
     points, point_of_row = np.unique(vectors / norms[:, None], axis=0, return_inverse=True)
-    random = np.random.default_rng(settings.seed)
-    forest = ProjectionForest(points, settings.n_trees, settings.leaf_size, random)
-    n_leaves = forest.leaves_needed(random.permutation(len(points))[: settings.n_probes], k, settings.target_recall)
+    forest = _forest(points, settings.n_trees, settings.leaf_size, k, settings)
 
     def reranked(visited: list[np.ndarray], query_id: int, query: np.ndarray, norm: float) -> dict[int, float]:
         met = np.bincount(np.concatenate(visited), minlength=len(points)) > 0
@@ -150,22 +146,30 @@ def _search(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings)
         return best
 
     found = []
-    for query_id, query, norm in zip(*queries):
+    for query_id, query, norm in zip(block["vec_id"].to_numpy(), *_scaled(_matrix(block))):
         leaves, visited, best = forest.leaves_near(query / norm), [], {}
-        while len(best) < k and (more := list(islice(leaves, n_leaves))):
+        while len(best) < k and (more := list(islice(leaves, forest.reach))):
             visited += more
             best = reranked(visited, query_id, query, norm)
         found += [(query_id, vec_id, score) for vec_id, score in best.items()]
     return pa.Table.from_struct_array(pa.array(found, pa.struct(_MATCHES)))
 
 
-def _usable(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids, vectors and norms of the rows that have a direction, in order of id."""
-    if not len(rows):
-        return np.empty(0, np.int64), np.empty((0, 0)), np.empty(0)
-    rows = rows.sort_by("vec_id")
-    vectors = as_matrix(rows["embedding"].combine_chunks()).astype(np.float64)
-    usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-    # Scaling by a power of two changes no digit of a cosine, and keeps the squares from overflowing.
-    vectors = np.ldexp(vectors[usable], -np.frexp(np.abs(vectors[usable]).max(axis=1, keepdims=True))[1])
-    return rows["vec_id"].to_numpy()[usable], vectors, np.linalg.norm(vectors, axis=1)
+def _directions(rows: pa.Table) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
+    """For each length of vector, the rows that have a direction and their unit vectors."""
+    for width in rows["width"].unique().to_pylist():
+        alike = rows.filter(pc.equal(rows["width"], width))
+        values = _matrix(alike)
+        if (usable := np.isfinite(values).all(axis=1) & values.any(axis=1)).any():
+            vectors, norms = _scaled(values[usable])
+            yield width, alike.filter(usable), vectors / norms[:, None]
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return as_matrix(rows["embedding"].combine_chunks()).astype(np.float64)
+
+
+def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their norms, scaled by powers of two so that no square overflows and no cosine changes a digit."""
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.linalg.norm(vectors, axis=1)

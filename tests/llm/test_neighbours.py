@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from seisframe.llm.neighbours import ProjectionForest, SearchSettings, nearest_neighbours
+from seisframe.llm.neighbours import SearchSettings, nearest_neighbours, place_in_regions
+from seisframe.llm.projection_forest import ProjectionForest
 from seisframe.session import small_frame
 from tests.helpers import rows_of
 
@@ -17,10 +18,13 @@ def clustered(random, n_rows):
 
 
 @pytest.mark.parametrize("draw", [clustered, lambda random, n_rows: random.normal(size=(n_rows, 32))])
-def test_recall_against_brute_force_and_exact_scores(spark, draw):
+@pytest.mark.parametrize(
+    "settings", [SearchSettings(shard_rows=4_000), SearchSettings(sample_rows=2_000, shard_rows=300, block_queries=100)]
+)
+def test_recall_against_brute_force_and_exact_scores(spark, draw, settings):
     points = draw(np.random.default_rng(10), 9_000).astype(np.float32).astype(np.float64)
     vectors = small_frame(spark, enumerate(points.tolist()), SCHEMA)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5, SearchSettings(shard_rows=4_000)).collect()
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5, settings).collect()
 
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     nearest = {query: np.argsort(-(units @ units[query]))[1:6] for query in range(0, len(points), 50)}
@@ -30,19 +34,28 @@ def test_recall_against_brute_force_and_exact_scores(spark, draw):
 
 
 def test_clustered_vectors_need_only_a_small_share_of_the_leaves():
-    random = np.random.default_rng(11)
-    points = clustered(random, 8_000)
-    forest = ProjectionForest(points / np.linalg.norm(points, axis=1, keepdims=True), 8, 32, random)
-    leaves = list(forest.leaves_near(forest.points[0]))
-    assert np.bincount(np.concatenate(leaves)).tolist() == [8] * len(points)
-    assert 32 * forest.leaves_needed(np.arange(40), 5, 0.98) < 0.15 * len(points)
+    points = clustered(np.random.default_rng(11), 8_000)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    forest = ProjectionForest(points, n_trees=8, leaf_size=32, k=5, recall=0.98, n_probes=40, seed=11)
+    assert np.bincount(np.concatenate(list(forest.leaves_near(points[0])))).tolist() == [8] * len(points)
+    assert 32 * forest.reach < 0.15 * len(points)
 
 
-def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark):
+def test_queries_among_clustered_vectors_visit_only_a_small_share_of_the_regions(spark):
+    vectors = small_frame(spark, enumerate(clustered(np.random.default_rng(11), 8_000).tolist()), SCHEMA)
+    settings = SearchSettings(sample_rows=4_000, shard_rows=150)
+    homes, visits = place_in_regions(vectors, vectors.where("vec_id < 100"), 5, settings)
+    assert (homes.count(), homes.select("region").distinct().count()) == (8_000, 64)
+    assert 100 < visits.count() <= 100 * 64 / 8
+
+
+@pytest.mark.parametrize("shard_rows", [20_000, 1_000])
+def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark, shard_rows):
     points = np.random.default_rng(12).normal(size=(9_000, 5))
     points[::3] = points[0]
     vectors = small_frame(spark, enumerate(points.tolist()), SCHEMA)
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (3, 6000)"), 3).select("query_id", "rank", "vec_id")
+    queries = vectors.where("vec_id IN (3, 6000)")
+    found = nearest_neighbours(vectors, queries, 3, SearchSettings(shard_rows=shard_rows)).drop("score")
     assert rows_of(found) == [(3, 1, 0), (3, 2, 6), (3, 3, 9), (6000, 1, 0), (6000, 2, 3), (6000, 3, 6)]
 
 

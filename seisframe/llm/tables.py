@@ -15,9 +15,17 @@ COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+# Spark's default of 64 MB suits narrow rows. Every task holds several copies of a batch outside the heap.
+_BATCH_BYTES_OPTION, _TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``COLUMNS`` from a folder of tables."""
+    """Read one of the tables in ``COLUMNS`` from a folder of tables.
+
+    Unless the session has its own limit on the size of Arrow batches, this sets one that suits long texts.
+    """
+    if spark.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(_BATCH_BYTES_OPTION, _TEXT_BATCH_BYTES)
     path = table_path(tables_dir, name)
     files.require(spark, path, f"{name} table (with the columns {', '.join(COLUMNS[name])})")
     return spark.read.parquet(path)

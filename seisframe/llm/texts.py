@@ -36,6 +36,8 @@ def in_parts(batches: Iterable[pa.RecordBatch], part_bytes: int = _PART_BYTES) -
         starts = np.flatnonzero(np.diff(part, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch))):
             yield batch.slice(start, length)
+    # Python workers outlive their tasks, and would keep what the largest one needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seisframe.llm.texts import Texts, Words, map_texts, offsets_of, ranges
 from seisframe.llm.tokenizer import Tokenizer
 
-PART_BYTES = 4 << 20
+PART_BYTES = 2 << 20
 
 
 class Encoding(NamedTuple):

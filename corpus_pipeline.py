@@ -6,16 +6,20 @@ that holds the labels and the benchmark. All but the last return the columns the
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.llm.decontamination import drop_contaminated
 from seisframe.llm.near_duplicates import drop_near_duplicates
-from seisframe.llm.packing import PackingSettings, pack_documents
+from seisframe.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from seisframe.llm.pseudonyms import pseudonymize
 from seisframe.llm.queries import CONTEXT_TOKENS, load_tokenizer, session_key, toxicity_model
 from seisframe.llm.tables import read_corpus_table
 from seisframe.llm.toxicity import drop_toxic
+from seisframe.session import build_session
 from seisframe.storage.scratch import stage
+from seisframe.storage.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the table ``sequences``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds the documents, labels and benchmark tables")
+    parser.add_argument("output", help="the folder that receives the sequences")
+    args = parser.parse_args()
+    write_table(assemble_sequences(run(build_session(), args.tables)), args.output, "sequences")
+
+
+if __name__ == "__main__":
+    main()

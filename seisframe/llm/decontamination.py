@@ -54,6 +54,7 @@ def benchmark_overlap(
     beyond ASCII, with A to Z lower-cased. An item shorter than a window is one window, and one without
     words matches nothing. Spans count words from 0 and exclude their ``end``. A null text has no words.
     Every row is judged by its own text, whatever its ``doc_id``. An item without an id hits but is not listed.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _overlap(docs, benchmark, settings).drop("text_hash")
 

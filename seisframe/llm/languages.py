@@ -134,6 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets 'und' and 0, as does every text if nothing was learned.
     A tie goes to the language with more training text.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(docs, model.predict, "lang_pred string, score double", part_bytes=_PART_BYTES)
 

@@ -76,6 +76,7 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
     at the same place. Each has the ``label`` and ``phrase`` of its notice, its ``edits``, the number of
     its ``first_word``, and ``start`` and ``end`` such that Python's ``text[start:end]`` is the notice.
     A null or empty text has no words and no notices; repeated rows each get their result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(docs, _Scanner(notices).scan, _RESULT)
 

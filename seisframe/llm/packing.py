@@ -57,6 +57,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSetti
     rows. Every token is placed exactly once, also those of repeated rows. A null or blank text gets
     one piece without tokens or place. A null source or cluster conflicts with nothing. Ties go to
     the smaller ``doc_id`` and the older sequence, so the result does not depend on the partitioning.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(
         "doc_id",

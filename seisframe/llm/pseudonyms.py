@@ -40,6 +40,7 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = "pii_kind
     dates from 1900 to 2099, e-mail addresses, access keys and assigned secrets. Lookalikes that fail
     validation stay, as do letters outside the Latin-1 alphabets. A null text stays null, with no kinds.
     Other columns are kept, unless ``kinds_column`` names one; repeated rows are treated alike.
+    Texts of any length are searched whole, and an empty table gives no rows.
 
     A digest of ``key`` is part of the query plan, so plans and event logs are as sensitive as the key.
     """

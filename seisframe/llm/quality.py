@@ -32,7 +32,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: ClassifierSettings
 
 
 def score_quality(docs: DataFrame, trees: FlatTrees) -> DataFrame:
-    """Give each row, repeated or not, its ``doc_id`` and a ``score`` from 0 to 1. A null text counts as empty."""
+    """Give each row, repeated or not, its ``doc_id`` and a ``score`` from 0 to 1. A null text counts as empty.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     score = from_text(lambda texts: probability(trees.log_odds(_features(texts))), "double")
     return docs.select("doc_id", score.alias("score"))
 

@@ -51,6 +51,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, budget: int) -> DataFram
     ``left(text, fit_chars)`` is that prefix, and ``fit_tokens`` its exact count. It may end inside a
     word, but not inside a special token or a combined character. No begin or end tokens are added.
     A null or empty text has no bytes and no tokens; repeated rows each get their result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if budget < 0:
         raise ValueError(f"budget must not be negative, not {budget}")

@@ -111,7 +111,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Give each row, repeated or not, its ``doc_id`` and a ``score`` from 0 to 1. A null text counts as empty."""
+    """Give each row, repeated or not, its ``doc_id`` and a ``score`` from 0 to 1. A null text counts as empty.
+
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 

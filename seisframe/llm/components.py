@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seisframe.storage.scratch import stage
+from seisframe.llm.summaries import stage_summary
 
 LINK_SCHEMA = "id long, component long"
 
@@ -26,10 +26,10 @@ def connected_components(links: DataFrame, links_at_once: int = _LINKS_AT_ONCE)
     """
     while True:
         by_node = links.repartition("id").sortWithinPartitions("id")
-        links = stage(_contracted(by_node, links_at_once).distinct())
+        links = stage_summary(_contracted(by_node, links_at_once).distinct())
         ends = links.selectExpr("stack(2, id, component, component, NULL) AS (via, onward)")
         nodes = ends.groupBy("via").agg(F.min("onward").alias("onward"), F.count("*").alias("degree"))
-        unfinished = stage(nodes.where("onward IS NOT NULL AND degree > 1"))
+        unfinished = stage_summary(nodes.where("onward IS NOT NULL AND degree > 1"))
         if unfinished.isEmpty():
             return links
         moved = links.join(unfinished, F.col("component") == F.col("via"), "left")

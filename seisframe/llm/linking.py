@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.llm.components import LINK_SCHEMA, connected_components, merge_roots
+from seisframe.llm.summaries import with_summary
 from seisframe.storage.scratch import stage
 
 # Given a batch of records, makes a function that tests pairs of its rows.
@@ -50,15 +51,6 @@ def link_within_groups(
     return classes if crossing.isEmpty() else connected_components(classes.unionByName(links_in(crossing)))
 
 
-def with_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with an aggregate by the same key, safely even if one key has most of them.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
-    aggregate does not. Storing the aggregate first makes it so.
-    """
-    return rows.join(stage(summary), key, how)
-
-
 def _random_blocks(members: DataFrame) -> DataFrame:
     """Deal a large group out twice, so that what one block connects is tied to what the others do."""
     dealt = members.withColumn("deal", F.expr("explode(if(n_blocks > 1, array(0, 1), array(0)))"))

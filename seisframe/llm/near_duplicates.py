@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seisframe.llm.linking import link_within_groups, with_summary
+from seisframe.llm.linking import link_within_groups
+from seisframe.llm.summaries import with_summary
 from seisframe.llm.texts import (
     Texts,
     as_binary,
@@ -129,10 +130,10 @@ def _candidate_clusters(sketches: DataFrame, settings: MinHashSettings) -> DataF
     postings = sketches.select("id", F.posexplode("signature").alias("coordinate", "value")).select(
         "id", F.xxhash64("coordinate", "value").alias("group")
     )
-    shared_lists = postings.groupBy("group").count().where("count > 1")
+    shared_lists = stage(postings.groupBy("group").count().where("count > 1"))
     longest_first = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group"))
     prefixes = (
-        with_summary(postings, shared_lists, "group")
+        postings.join(shared_lists, "group")
         .withColumn("position", longest_first)
         .where(F.col("position") >= settings.match_threshold)
         .select("group", "id", F.lit(1).alias("weight"))

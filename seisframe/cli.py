@@ -190,7 +190,7 @@ def _live_job(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     else:
         feed = read_feed(spark, args.input, table, args.files_per_batch)
     model = load_model(spark, args.model) if load_model else None
-    return build(feed, args.output, **_accepted(build, settings=settings, model=model))
+    return build(feed, args.output, **_accepted(build, settings=settings, model=model, csv_folder=args.input))
 
 
 def _accepted(function: Callable, **offered) -> dict:

@@ -30,6 +30,8 @@ from seisframe.storage.scratch import materialize
 
 # Spark ML keeps a few bytes per event and tree, some kilobytes per event for the largest forests.
 _EVENTS_PER_TASK = (10_000, 100_000)
+# Lower than Spark ML's default, because many fits share an executor.
+_HISTOGRAM_MB_PER_TASK = 32
 
 
 class ForestFit(NamedTuple):
@@ -129,6 +131,7 @@ def _fit_target(
         minInstancesPerNode=options.min_leaf_events,
         minInfoGain=options.min_gain_share * summary[target],
         cacheNodeIds=True,
+        maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
         seed=settings.seed,
     ).fit(rows)
 

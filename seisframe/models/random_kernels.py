@@ -15,7 +15,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings

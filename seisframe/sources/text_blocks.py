@@ -13,7 +13,7 @@ Every file gives at least one block, so that empty ones can be reported.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +66,14 @@ def blocks_of_contents(file_rows: DataFrame) -> DataFrame:
     return spread(blocks, ["file_id", "first_line"], source=file_rows)
 
 
-def blocks_of_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read all ``*.csv`` files below a path, plain or compressed, however large each is.
+def blocks_of_folder(spark: SparkSession, path: str, only: Sequence[str] = ()) -> DataFrame:
+    """Read all ``*.csv`` files below a path, or ``only`` those named, plain or compressed, however large each is.
 
     Spark splits large files among tasks. A line's number follows from its split's byte offset and
     its order within the split, so the lines themselves are never sorted. ``file_name`` is the
     file's path below the folder, and ``file_id`` a hash of that.
     """
-    packed, listed = _stage_blocks(spark, path)
+    packed, listed = _stage_blocks(spark, [files.literal(files.join(path, name)) for name in only] or [str(path)])
     counted = with_running_total(packed.drop("text"), "before", F.col("n_lines"), order=_BLOCK_KEY[1:], keys=["path"])
     headers = counted.where("before = 0").select("path", F.regexp_replace("top", r"\r\z", "").alias("header"))
     places = stage(counted.join(headers, "path").select(*_BLOCK_KEY, "before", "header"))
@@ -114,12 +114,12 @@ def natural_order(name: str) -> Column:
     return F.concat(F.array_join(F.transform(parts, sortable), ""), F.lit(" "), F.col(name))
 
 
-def _stage_blocks(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+def _stage_blocks(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Store the blocks of lines, which fixes how the files were split, and list the files, empty ones too."""
     reader = with_options(spark, _UNMEASURED_BATCHES).read
-    raw = reader.text(str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
+    raw = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
     listed = raw.inputFiles()
-    if others := set(spark.read.text(str(path), recursiveFileLookup=True).inputFiles()).difference(listed):
+    if others := set(spark.read.text(paths, recursiveFileLookup=True).inputFiles()).difference(listed):
         logger.warning("Passing over %d files that are not named like CSV files, such as %s", len(others), min(others))
     packed = (
         raw.selectExpr("input_file_name() AS path", "input_file_block_start() AS split_start", "value")

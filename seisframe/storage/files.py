@@ -16,6 +16,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """Escape the characters of a path that would make it a glob pattern."""
+    return "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in str(path))
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """Give the path from its file system's root, without scheme or host."""
     system, location = _locate(spark, path)
@@ -41,8 +46,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths below a folder that match a glob pattern, sorted."""
-    literal = "".join(f"\\{c}" if c in "*?[]{}\\" else c for c in str(folder))
-    system, location = _locate(spark, join(literal, pattern))
+    system, location = _locate(spark, join(literal(folder), pattern))
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 

@@ -10,21 +10,35 @@ from seisframe.functions.dates import utc_date
 from seisframe.models.forest import PREDICTIONS, with_forest_predictions
 from seisframe.models.trees import Trees
 from seisframe.operators.cleaning import clean_events, drop_report
+from seisframe.session import small_frame
 from seisframe.sources.catalog_csv import catalog_blocks, catalog_records, check_headers
+from seisframe.sources.tables import SCHEMAS
+from seisframe.sources.text_blocks import blocks_of_folder
 from seisframe.storage import files
 from seisframe.storage.batches import BatchTable
 from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, upsert_into
 
 
-def live_clean_events(file_rows: DataFrame, output_dir: str) -> LiveJob:
-    """Append the events of arriving CSV files to ``clean_events``, and invalid files to ``rejected_files``."""
+def live_clean_events(file_rows: DataFrame, output_dir: str, csv_folder: str | None = None) -> LiveJob:
+    """Append the events of arriving CSV files to ``clean_events``, and invalid files to ``rejected_files``.
+
+    The rows hold each file's ``content``, or name files in ``csv_folder``, which are then split among tasks.
+    """
     spark = file_rows.sparkSession
-    events = BatchTable(spark, files.join(output_dir, "clean_events"), _events_of(file_rows).schema)
-    rejected = BatchTable(spark, files.join(output_dir, "rejected_files"), _rejected_of(file_rows).schema)
+    no_blocks = catalog_blocks(small_frame(spark, [], SCHEMAS["catalog_files"]))
+    events = BatchTable(spark, files.join(output_dir, "clean_events"), _events_of(no_blocks).schema)
+    rejected = BatchTable(spark, files.join(output_dir, "rejected_files"), _rejected_of(no_blocks).schema)
+
+    def blocks_of(batch: DataFrame) -> DataFrame:
+        if csv_folder is None:
+            return catalog_blocks(batch)
+        names = [row.file_name for row in batch.collect()]
+        return blocks_of_folder(spark, csv_folder, only=names) if names else no_blocks
 
     def store(batch: DataFrame, number: int) -> None:
-        events.write(_events_of(batch), number)
-        rejected.write(_rejected_of(batch), number)
+        blocks = blocks_of(batch)
+        events.write(_events_of(blocks), number)
+        rejected.write(_rejected_of(blocks), number)
 
     return LiveJob(checkpointed(file_rows, output_dir, "clean_events").foreachBatch(store), events.read)
 
@@ -42,9 +56,9 @@ def live_forest_scores(reports: DataFrame, output_dir: str, model: Trees) -> Liv
     return append_to(scored.select(*REPORT_KEY, *PREDICTIONS.values()), output_dir, "forest_scores")
 
 
-def _events_of(file_rows: DataFrame) -> DataFrame:
-    return clean_events(catalog_records(catalog_blocks(file_rows)), keep=RECORD_KEY)
+def _events_of(blocks: DataFrame) -> DataFrame:
+    return clean_events(catalog_records(blocks), keep=RECORD_KEY)
 
 
-def _rejected_of(file_rows: DataFrame) -> DataFrame:
-    return check_headers(catalog_blocks(file_rows)).where("NOT is_valid").drop("is_valid")
+def _rejected_of(blocks: DataFrame) -> DataFrame:
+    return check_headers(blocks).where("NOT is_valid").drop("is_valid")

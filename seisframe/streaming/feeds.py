@@ -21,6 +21,8 @@ from seisframe.streaming.live_job import LiveJob
 
 logger = logging.getLogger(__name__)
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream Parquet files that have the declared columns of one of the stored tables."""
@@ -29,10 +31,11 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def read_csv_file_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream whole CSV files as rows of ``file_id``, ``file_name`` and ``content``."""
+    """Stream the ``file_id`` and ``file_name`` of arriving CSV files, without reading them."""
     files.require(spark, folder, "CSV feed")
-    texts = _reader(spark, files_per_batch).text(str(folder), wholetext=True, pathGlobFilter=CSV_NAMES)
-    return with_file_identity(texts.selectExpr("_metadata.file_path AS path", "value AS content"), folder)
+    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    arrivals = reader.load(str(folder), pathGlobFilter=CSV_NAMES)
+    return with_file_identity(arrivals.selectExpr("_metadata.file_path AS path"), folder)
 
 
 def replay(

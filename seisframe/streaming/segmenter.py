@@ -97,7 +97,8 @@ def _changed_segments(
     A segment that is given up for its silence has the number of its samples in ``n_given_up``.
     """
     size, horizon = settings.segment_size, settings.horizon
-    schema = StructType.fromDDL(f"run_id long, segment_id long, {report_schema}, last_received_at long, n_given_up long")
+    fields = f"run_id long, segment_id long, {report_schema}, last_received_at long, n_given_up long"
+    schema = StructType.fromDDL(fields)
 
     def update_span(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         completed, stored, latest = state.getOption or ([], [], 0)

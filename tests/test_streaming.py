@@ -184,9 +184,10 @@ def test_a_backfill_keeps_its_tables_in_the_output_folder_and_can_be_repeated(sp
 
 def test_csv_files_are_cleaned_as_they_arrive_and_bad_ones_do_not_stop_the_stream(spark, feed, tmp_path):
     # Both files are made up for the test.
-    job = catalog.live_clean_events(read_csv_file_feed(spark, str(feed), files_per_batch=1), str(tmp_path / "out"))
+    arrivals = read_csv_file_feed(spark, str(feed), files_per_batch=1)
+    job = catalog.live_clean_events(arrivals, str(tmp_path / "out"), csv_folder=str(feed))
     (feed / "bad.csv").write_text("Date,Time,Latitude,Longitude,Depth\n1/1/1970,0:0:1,1,2,3\n")
-    (feed / "good.csv").write_text("Depth,Magnitude,Longitude,Latitude,Time,Date\n4,3,2,1,0:0:9,1/1/1970\n")
+    (feed / "good [1].csv").write_text("Depth,Magnitude,Longitude,Latitude,Time,Date\n4,3,2,1,0:0:9,1/1/1970\n")
     query = job.follow("100 milliseconds")
     try:
         query.processAllAvailable()

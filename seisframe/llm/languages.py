@@ -3,6 +3,9 @@
 A word that any language knows is scored by its log frequency in each. Any other word is scored by
 the mean over its longest character n-grams that are known, backing off to shorter ones until some
 are. A text goes to the language with the best mean over its words.
+
+The model keeps every word and n-gram of the training text, so it grows with that text. Only its
+commonest entries travel to the tasks. They settle most words; the others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -10,12 +13,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seisframe.errors import InvalidModelError
@@ -33,73 +37,109 @@ from seisframe.llm.texts import (
     run_hashes,
     whole_text,
 )
-from seisframe.storage.scratch import briefly_staged
+from seisframe.operators.arrays import as_lists
+from seisframe.storage.scratch import briefly_staged, stage
 
 UNDETERMINED = "und"
 
 _MAX_LANGUAGES = 2_000
 _PART_BYTES = 4 << 20
-# A language that lacks a word is taken to use it this many times less often than the rarest word kept.
+# A language that lacks a word is taken to use it this many times less often than the largest one its rarest.
 _ABSENCE_FACTOR = 10
+# Log frequencies are kept in whole thousandths, which add up to the same sum in any order.
+_UNITS = 1_000
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The longest n-grams, and the size of the model.
-
-    All training text is counted. Each of the model's tables then keeps what makes up at least
-    ``languages / max_entries`` of its language, so it cannot exceed ``max_entries``. Rarer words are
-    scored like unseen ones.
-    """
+    """The longest n-grams, and the most entries sent to every task, which does not affect the result."""
 
     max_ngram: int = 4
-    max_entries: int = 2_000_000
+    broadcast_entries: int = 1_000_000
 
 
 class _Table(NamedTuple):
     """Sorted hashes, each with a language that has it and its log frequency there above that of an absent one."""
 
-    keys: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
+    key: np.ndarray
+    language: np.ndarray
+    gain: np.ndarray
+
+    @classmethod
+    def of(cls, entries: pa.Table) -> _Table:
+        """Sort entries that have the table's columns."""
+        ordered = entries.sort_by("key")
+        return cls(*(ordered[name].to_numpy() for name in cls._fields))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each key's entries start, and how many it has."""
+        keys, repeats = np.unique(keys, return_inverse=True)
+        first = np.searchsorted(self.key, keys)[repeats]
+        return first, np.searchsorted(self.key, keys, "right")[repeats] - first
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """Languages, those with the most text first; table 0 holds words, and table ``n`` holds n-grams."""
+class _Scorer:
+    """What tasks know of a model. A key has either all of its entries in ``common`` or none."""
 
-    languages: list[str]
-    tables: list[_Table]
+    n_languages: int
+    max_ngram: int
+    common: _Table
 
-    def predict(self, column: pa.Array) -> dict:
-        """The likeliest language of each text, and its probability for the text's average word."""
+    def scan(self, column: pa.Array) -> dict:
+        """Add up the gains of each text's common words, and list its other words."""
         words, has_letter = _words(column)
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(column), "score": np.zeros(len(column))}
         encoded = words.strings().dictionary_encode()
         occurrences = encoded.indices.to_numpy()
-        sums = [reduce_stretches(np.add, row[occurrences], words.offsets) for row in self._gains(encoded.dictionary)]
-        means = np.array(sums) / np.maximum(words.per_text(), 1)
+        gains, known = self._mean_gains(encoded.dictionary, 0, [self.common])
+        sums = [reduce_stretches(np.add, row[occurrences], words.offsets) for row in gains]
+        rare = ~known[occurrences]
+        borders = offsets_of(words.count(rare)).astype(np.int32)
         return {
-            "lang_pred": np.where(has_letter, np.array(self.languages, object)[means.argmax(axis=0)], UNDETERMINED),
-            "score": has_letter / np.exp(means - means.max(axis=0)).sum(axis=0),
+            "n_words": words.per_text() * has_letter,
+            "gains": as_lists(np.column_stack(sums)),
+            "rare_words": pa.ListArray.from_arrays(borders, encoded.dictionary.take(occurrences[rare])),
         }
 
-    def _gains(self, words: pa.Array) -> np.ndarray:
-        """Score distinct words, with a row per language."""
-        gains, unscored = np.zeros((len(self.languages), len(words))), np.arange(len(words))
-        for order in (0, *range(len(self.tables) - 1, 0, -1)):
-            table = self.tables[order]
-            owners, keys = _features(words.take(unscored), order)
-            keys, repeats = np.unique(keys, return_inverse=True)
-            first = np.searchsorted(table.keys, keys)[repeats]
-            n_entries = np.searchsorted(table.keys, keys, "right")[repeats] - first
-            n_known = np.bincount(owners[n_entries > 0], minlength=len(unscored))
-            entries, owners = ranges(first, n_entries), np.repeat(owners, n_entries)
-            cells = table.languages[entries].astype(np.int64) * len(words) + unscored[owners]
-            np.add.at(gains.ravel(), cells, table.gains[entries] / n_known[owners])
-            unscored = unscored[n_known == 0]
-        return gains
+    def rare_keys(self, words: pa.Array) -> dict:
+        """List the keys of each word and of its n-grams that are not common."""
+        features = [_features(words, order) for order in range(self.max_ngram + 1)]
+        owners, keys = map(np.concatenate, zip(*features))
+        rare = self.common.find(keys)[1] == 0
+        borders = offsets_of(np.bincount(owners[rare], minlength=len(words))).astype(np.int32)
+        return {"keys": pa.ListArray.from_arrays(borders, keys[rare][np.argsort(owners[rare])])}
+
+    def back_off(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score words that come with the ``entries`` of their rare keys."""
+        for part in in_parts(batches):
+            entries = pa.Table.from_struct_array(part["entries"].flatten())
+            tables = [self.common, _Table.of(entries.group_by(entries.column_names, use_threads=False).aggregate([]))]
+            gains, unscored = np.zeros((self.n_languages, len(part)), np.int64), np.arange(len(part))
+            for order in (0, *range(self.max_ngram, 0, -1)):
+                gains[:, unscored], known = self._mean_gains(part["text"].take(unscored), order, tables)
+                unscored = unscored[~known]
+            yield pa.record_batch({"word": part["word"], "gains": as_lists(gains.T)})
+
+    def _mean_gains(self, words: pa.Array, order: int, tables: list[_Table]) -> tuple[np.ndarray, np.ndarray]:
+        """Average each word's known features of one order, with a row per language; tell which words have any."""
+        owners, keys = _features(words, order)
+        sums, n_known = np.zeros((self.n_languages, len(words)), np.int64), np.zeros(len(words), np.int64)
+        for table in tables:
+            first, n_entries = table.find(keys)
+            entries = ranges(first, n_entries)
+            cells = table.language[entries].astype(np.int64) * len(words) + np.repeat(owners, n_entries)
+            np.add.at(sums.ravel(), cells, table.gain[entries].astype(np.int64))
+            n_known += np.bincount(owners[n_entries > 0], minlength=len(words))
+        return sums // np.maximum(n_known, 1), n_known > 0
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """Languages, those with the most text first, the commonest entries in ``scorer``, and the stored ``rare`` ones."""
+
+    languages: list[str]
+    scorer: _Scorer
+    rare: DataFrame
 
 
 def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
@@ -108,7 +148,8 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     words = labelled.mapInArrow(_word_counts, "lang string, word string, n long")
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
     counts = words.mapInArrow(partial(_feature_counts, settings.max_ngram), "lang string, key long, n long, order int")
-    counts = counts.groupBy("order", "lang", "key").agg(F.sum("n").alias("n"))
+    counts = counts.repartition("key").groupBy("key", "order", "lang").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("level", F.floor(F.log2(F.sum("n").over(Window.partitionBy("key")))))
 
     with briefly_staged(counts, docs.sparkSession) as counts:
         totals = counts.groupBy("order", "lang").agg(F.sum("n").alias("total"))
@@ -116,27 +157,59 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
         languages = [row.lang for row in largest.collect()]
         if len(languages) > _MAX_LANGUAGES:
             raise InvalidModelError(f"'lang' has more than {_MAX_LANGUAGES} values; it should hold language codes")
-        min_share = max(1, len(languages)) / settings.max_entries
-        shares = counts.join(F.broadcast(totals), ["order", "lang"]).withColumn("share", F.expr("n / total"))
-        kept = shares.where(F.col("share") >= min_share).select("order", "key", "lang", "share").toArrow()
-
-    def table(order: int) -> _Table:
-        rows = kept.filter(pc.field("order") == order).sort_by("key")
-        numbers = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
-        gains = np.log(rows["share"].to_numpy() * _ABSENCE_FACTOR / min_share).astype(np.float32)
-        return _Table(rows["key"].to_numpy(), numbers, gains)
+        scale = _ABSENCE_FACTOR * F.max("total").over(Window.partitionBy("order")) / F.col("total")
+        scaled = counts.join(F.broadcast(totals.withColumn("scale", scale)), ["order", "lang"])
+        number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+        gain = F.round(_UNITS * F.log(F.col("n") * F.col("scale")))
+        columns = {"language": number.cast("short"), "gain": gain.cast("int")}
+        entries = stage(scaled.withColumns(columns).select("level", *_Table._fields))
 
-    return LanguageModel(languages, [table(order) for order in range(settings.max_ngram + 1)])
+    is_common = F.col("level").isin(_highest_levels(entries, settings.broadcast_entries))
+    scorer = _Scorer(len(languages), settings.max_ngram, _Table.of(entries.where(is_common).drop("level").toArrow()))
+    return LanguageModel(languages, scorer, entries.where(~is_common).drop("level"))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Give each row, repeated or not, its ``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1.
 
-    A text that is null or has no letter gets 'und' and 0, as does every text if nothing was learned.
-    A tie goes to the language with more training text.
+    The score is that language's probability for the text's average word. A text that is null or has
+    no letter gets 'und' and 0, as does every text if nothing was learned. A tie goes to the language
+    with more training text.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return map_texts(docs, model.predict, "lang_pred string, score double", part_bytes=_PART_BYTES)
+    if not model.languages:
+        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    scanned = map_texts(docs, model.scorer.scan, "n_words long, gains array<long>, rare_words array<string>")
+    scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
+    uses = scanned.select("row", F.explode("rare_words").alias("text")).withColumn("word", F.xxhash64("text"))
+    word_gains = stage(_rare_word_gains(uses.select("word", "text").distinct(), model))
+    sums = F.array(*[F.sum(F.col("gains")[number]) for number in range(len(model.languages))])
+    rare_sums = uses.join(word_gains, "word").groupBy("row").agg(sums.alias("rare_gains"))
+
+    gains = F.coalesce(F.zip_with("gains", "rare_gains", lambda common, rare: common + rare), "gains")
+    totals = scanned.join(rare_sums, "row", "left").withColumn("gains", gains).withColumn("best", F.array_max("gains"))
+    best, n_words = F.col("best"), F.col("n_words")
+    language = F.element_at(F.lit(model.languages), F.array_position("gains", best).cast("int"))
+    odds = F.aggregate("gains", F.lit(0.0), lambda total, gain: total + F.exp((gain - best) / (_UNITS * n_words)))
+    return totals.select(
+        "doc_id",
+        F.when(n_words > 0, language).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(n_words > 0, 1 / odds).otherwise(0.0).alias("score"),
+    )
+
+
+def _highest_levels(entries: DataFrame, max_entries: int) -> list[int]:
+    """The levels of frequency, from the top, whose entries fit a bound together. Each spans a factor of two."""
+    levels = entries.groupBy("level").agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
+    return [row.level for row, total in zip(levels, accumulate(row.n for row in levels)) if total <= max_entries]
+
+
+def _rare_word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score each distinct ``word`` once, from its ``text`` and whatever the stored entries hold about it."""
+    keys = map_texts(words, model.scorer.rare_keys, "keys array<long>", keep=("word",))
+    found = keys.select("word", F.explode(F.array_distinct("keys")).alias("key")).join(model.rare, "key")
+    entries = found.groupBy("word").agg(F.collect_list(F.struct(*_Table._fields)).alias("entries"))
+    return words.join(entries, "word", "left").mapInArrow(model.scorer.back_off, "word long, gains array<long>")
 
 
 def _words(column: pa.Array) -> tuple[Words, np.ndarray]:

@@ -1,6 +1,7 @@
 """Toxicity, quality and language by held-out accuracy. The insults and the junk are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ def accuracy(scores):
 
 
 def assert_scores_every_odd_row(spark, score):
-    scores = [row.score for row in score(odd_documents(spark)).collect()]
+    scores = [row.score for row in score(odd_documents(spark)).orderBy(F.asc_nulls_last("doc_id")).collect()]
     assert len(scores) == 10 and all(0 <= value <= 1 for value in scores) and scores[0] == scores[1]
     assert score(documents(spark, [])).isEmpty()
 
@@ -142,7 +143,7 @@ def languages(spark):
 
 def test_known_words_decide_first_and_unseen_ones_back_off_to_ngrams(spark, languages):
     cases = {"SCHNITZEL": "en", "schnüren schreit": "de", "thinker": "en", "ΘΑ": "el", "12 + 3": "und", None: "und"}
-    rows = identify_languages(documents(spark, list(cases)), languages).collect()
+    rows = identify_languages(documents(spark, list(cases)), languages).orderBy("doc_id").collect()
     assert languages.languages == ["en", "de", "el"]
     assert [row.lang_pred for row in rows] == list(cases.values())
     assert all(row.score == 0 if row.lang_pred == "und" else row.score > 0.5 for row in rows)
@@ -154,9 +155,47 @@ def test_the_whole_text_decides_its_language(spark, languages):
     assert_scores_every_odd_row(spark, lambda rows: identify_languages(rows, languages))
 
 
-def test_the_language_model_is_bounded_and_may_be_empty(spark):
+def test_only_a_bounded_part_of_the_language_model_is_collected_and_it_may_be_empty(spark):
     generator = random.Random(16)
     docs = documents(spark, [prose(generator, 500) for _ in range(20)]).selectExpr("*", "string(doc_id % 2) AS lang")
-    assert all(len(table.keys) <= 100 for table in fit_languages(docs, LanguageSettings(max_entries=100)).tables)
+    model = fit_languages(docs, LanguageSettings(broadcast_entries=100))
+    assert 0 < len(model.scorer.common.key) <= 100 < model.rare.count()
     unlabelled = odd_documents(spark)
     assert {row.lang_pred for row in identify_languages(unlabelled, fit_languages(unlabelled)).collect()} == {"und"}
+
+
+def languages_by_brute_force(training: dict[str, str], texts: list[str]) -> list[tuple[str, float]]:
+    def features(word, order):
+        return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]
+
+    def gains_of(order):
+        counts = [Counter(f for word in text.split() for f in features(word, order)) for text in training.values()]
+        totals = np.array([count.total() for count in counts])
+        shares = {f: np.array([count[f] for count in counts]) / totals for f in set().union(*counts)}
+        return {f: np.log(np.maximum(1, 10 * totals.max() * share)) for f, share in shares.items()}
+
+    def score(word):
+        known = ([tables[order][f] for f in features(word, order) if f in tables[order]] for order in (0, 4, 3, 2, 1))
+        return np.mean(next(filter(None, known)), axis=0)
+
+    tables = [gains_of(order) for order in range(5)]
+    means = [np.mean([score(word) for word in text.split()], axis=0) for text in texts]
+    return [(list(training)[mean.argmax()], 1 / np.exp(mean - mean.max()).sum()) for mean in means]
+
+
+def test_languages_equal_brute_force_however_little_is_broadcast(spark, many_partitions):
+    generator, alphabets = random.Random(18), {"aa": "abcdef", "bb": "defghé", "cc": "aghθλ"}
+
+    def words(letters, n_words):
+        return " ".join("".join(generator.choices(letters, k=generator.randrange(1, 7))) for _ in range(n_words))
+
+    training = {lang: words(letters, 150 * len(letters)) for lang, letters in alphabets.items()}
+    texts = [words(letters + "z", generator.randrange(5, 30)) for letters in [*alphabets.values()] * 15]
+    texts += [max(text.split(), key=len) for text in training.values()] + [words("aghθλ", 3_000).replace(" ", "")]
+    labelled_texts = small_frame(spark, training.items(), "lang string, text string")
+    models = [fit_languages(labelled_texts, LanguageSettings(broadcast_entries=n)) for n in (0, 500, 100_000)]
+    first, *others = (rows_of(identify_languages(documents(spark, texts), model)) for model in models)
+
+    expected_languages, expected_scores = zip(*languages_by_brute_force(training, texts))
+    assert others == [first, first] and tuple(row[1] for row in first) == expected_languages
+    np.testing.assert_allclose([row[2] for row in first], expected_scores, atol=1e-3)

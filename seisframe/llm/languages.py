@@ -5,7 +5,8 @@ the mean over its longest character n-grams that are known, backing off to short
 are. A text goes to the language with the best mean over its words.
 
 The model keeps every word and n-gram of the training text, so it grows with that text. Only its
-commonest entries travel to the tasks. They settle most words; the others are looked up by a join.
+commonest entries travel to the tasks. They settle most words; the others are looked up by a join,
+and those that it does not find back off, each distinct one once.
 """
 
 from __future__ import annotations
@@ -57,6 +58,10 @@ class LanguageSettings:
     max_ngram: int = 4
     broadcast_entries: int = 1_000_000
 
+    def __post_init__(self) -> None:
+        if self.max_ngram < 1:
+            raise ValueError(f"max_ngram must be positive, not {self.max_ngram}")
+
 
 class _Table(NamedTuple):
     """Sorted hashes, each with a language that has it and its log frequency there above that of an absent one."""
@@ -87,35 +92,36 @@ class _Scorer:
     common: _Table
 
     def scan(self, column: pa.Array) -> dict:
-        """Add up the gains of each text's common words, and list its other words."""
+        """Add up the gains of each text's common words, and list its other words with their keys."""
         words, has_letter = _words(column)
         encoded = words.strings().dictionary_encode()
         occurrences = encoded.indices.to_numpy()
         gains, known = self._mean_gains(encoded.dictionary, 0, [self.common])
         sums = [reduce_stretches(np.add, row[occurrences], words.offsets) for row in gains]
         rare = ~known[occurrences]
-        borders = offsets_of(words.count(rare)).astype(np.int32)
+        borders, others = offsets_of(words.count(rare)).astype(np.int32), encoded.dictionary.take(occurrences[rare])
+        keyed = pa.StructArray.from_arrays([_features(others, 0)[1], others], ["word", "text"])
         return {
             "n_words": words.per_text() * has_letter,
             "gains": as_lists(np.column_stack(sums)),
-            "rare_words": pa.ListArray.from_arrays(borders, encoded.dictionary.take(occurrences[rare])),
+            "rare_words": pa.ListArray.from_arrays(borders, keyed),
         }
 
-    def rare_keys(self, words: pa.Array) -> dict:
-        """List the keys of each word and of its n-grams that are not common."""
-        features = [_features(words, order) for order in range(self.max_ngram + 1)]
+    def rare_ngrams(self, words: pa.Array) -> dict:
+        """List the keys of each word's n-grams that are not common."""
+        features = [_features(words, order) for order in range(1, self.max_ngram + 1)]
         owners, keys = map(np.concatenate, zip(*features))
         rare = self.common.find(keys)[1] == 0
         borders = offsets_of(np.bincount(owners[rare], minlength=len(words))).astype(np.int32)
         return {"keys": pa.ListArray.from_arrays(borders, keys[rare][np.argsort(owners[rare])])}
 
     def back_off(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score words that come with the ``entries`` of their rare keys."""
+        """Score unseen words that come with the ``entries`` of their rare n-grams."""
         for part in in_parts(batches):
             entries = pa.Table.from_struct_array(part["entries"].flatten())
             tables = [self.common, _Table.of(entries.group_by(entries.column_names, use_threads=False).aggregate([]))]
             gains, unscored = np.zeros((self.n_languages, len(part)), np.int64), np.arange(len(part))
-            for order in (0, *range(self.max_ngram, 0, -1)):
+            for order in range(self.max_ngram, 0, -1):
                 gains[:, unscored], known = self._mean_gains(part["text"].take(unscored), order, tables)
                 unscored = unscored[~known]
             yield pa.record_batch({"word": part["word"], "gains": as_lists(gains.T)})
@@ -179,12 +185,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    scanned = map_texts(docs, model.scorer.scan, "n_words long, gains array<long>, rare_words array<string>")
-    scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()))
-    uses = scanned.select("row", F.explode("rare_words").alias("text")).withColumn("word", F.xxhash64("text"))
-    word_gains = stage(_rare_word_gains(uses.select("word", "text").distinct(), model))
-    sums = F.array(*[F.sum(F.col("gains")[number]) for number in range(len(model.languages))])
-    rare_sums = uses.join(word_gains, "word").groupBy("row").agg(sums.alias("rare_gains"))
+    schema = "n_words long, gains array<long>, rare_words array<struct<word: long, text: string>>"
+    scanned = stage(map_texts(docs, model.scorer.scan, schema).withColumn("row", F.monotonically_increasing_id()))
+    rare_sums = _rare_gains(scanned.select("row", F.inline("rare_words")), model)
 
     gains = F.coalesce(F.zip_with("gains", "rare_gains", lambda common, rare: common + rare), "gains")
     totals = scanned.join(rare_sums, "row", "left").withColumn("gains", gains).withColumn("best", F.array_max("gains"))
@@ -204,9 +207,24 @@ def _highest_levels(entries: DataFrame, max_entries: int) -> list[int]:
     return [row.level for row, total in zip(levels, accumulate(row.n for row in levels)) if total <= max_entries]
 
 
-def _rare_word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score each distinct ``word`` once, from its ``text`` and whatever the stored entries hold about it."""
-    keys = map_texts(words, model.scorer.rare_keys, "keys array<long>", keep=("word",))
+def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add up, for each ``row``, the gains of the words that the tasks could not settle."""
+    numbers, is_unseen = range(len(model.languages)), F.col("gain").isNull()
+    looked_up = uses.join(model.rare, F.col("word") == F.col("key"), "left")
+    spelling = F.when(is_unseen, F.struct("word", "text")).alias("unseen")
+    looked_up = stage(looked_up.select("row", "language", "gain", spelling))
+
+    own_gain = F.array(*[F.when(F.col("language") == number, F.col("gain")).otherwise(0) for number in numbers])
+    known = looked_up.where(~is_unseen).select("row", own_gain.cast("array<long>").alias("gains"))
+    unseen = looked_up.where(is_unseen).select("row", "unseen.*")
+    guessed = unseen.join(stage(_backed_off(unseen.drop("row").dropDuplicates(["word"]), model)), "word")
+    sums = F.array(*[F.sum(F.col("gains")[number]) for number in numbers])
+    return known.union(guessed.select("row", "gains")).groupBy("row").agg(sums.alias("rare_gains"))
+
+
+def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score each distinct unseen ``word`` by the n-grams of its ``text``, the stored ones too."""
+    keys = map_texts(words, model.scorer.rare_ngrams, "keys array<long>", keep=("word",))
     found = keys.select("word", F.explode(F.array_distinct("keys")).alias("key")).join(model.rare, "key")
     entries = found.groupBy("word").agg(F.collect_list(F.struct(*_Table._fields)).alias("entries"))
     return words.join(entries, "word", "left").mapInArrow(model.scorer.back_off, "word long, gains array<long>")

@@ -55,7 +55,6 @@ _EVIDENCE_LEVELS = (3.5, 6.0, 10.0, 20.0)
 # The share of toxic documents that is expected among those with a truly toxic term.
 _TOXIC_TERM_PURITY = 0.9
 _N_FOLDS = 5
-_MAX_TERMS = 200_000
 
 
 class Lexicon(NamedTuple):
@@ -87,19 +86,20 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings()
+    docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings(), max_terms: int = 200_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic text) on a sample of at most ``max_rows``.
 
     Four fifths of the sample grow the trees, and the rest calibrates them by isotonic regression.
-    Without a single toxic example, every text scores 0.
+    The lexicon holds the sample's words and stems that mark toxic text, the ``max_terms`` strongest if
+    there are more. Without a single toxic example, every text scores 0.
     """
     sample = _in_folds(labelled_sample(docs, labels, settings))
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if not toxic_share:
         return ToxicityModel(_lexicon([], []), FlatTrees.constant(0), (np.zeros(1), np.zeros(1)))
 
-    *without_fold, lexicon = _learn_lexicons(sample, toxic_share)
+    *without_fold, lexicon = _learn_lexicons(sample, toxic_share, max_terms)
     measured = [
         sample.where(F.col("fold") == fold).withColumn("features", from_text(partial(_features, own), "array<double>"))
         for fold, own in enumerate(without_fold)
@@ -196,7 +196,7 @@ def _in_folds(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(stage(chosen)), "doc_id")
 
 
-def _learn_lexicons(sample: DataFrame, toxic_share: float) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
     """One lexicon without each fold, then one from all folds."""
 
     def distinct_terms(texts: pa.Array) -> dict:
@@ -215,7 +215,7 @@ def _learn_lexicons(sample: DataFrame, toxic_share: float) -> list[Lexicon]:
     sums = [F.expr(f"sum(if(fold = {left_out}, 0, vote)) / 1000") for left_out in range(_N_FOLDS + 1)]
     strongest = F.array_max("evidence")
     terms = postings.groupBy("term").agg(F.array(*sums).alias("evidence")).where(strongest >= _EVIDENCE_LEVELS[0])
-    found = terms.orderBy(strongest.desc(), "term").limit(_MAX_TERMS).toArrow()
+    found = terms.orderBy(strongest.desc(), "term").limit(max_terms).toArrow()
     evidence = found["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FOLDS + 1)
     return [_lexicon(found["term"].to_numpy(), column) for column in evidence.T]
 

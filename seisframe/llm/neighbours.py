@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from seisframe.llm.projection_forest import ProjectionForest
 from seisframe.llm.summaries import stage_summary
-from seisframe.operators.arrays import as_matrix
+from seisframe.operators.arrays import as_lists, as_matrix
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage.scratch import stage
 
@@ -108,11 +108,7 @@ def place_in_regions(
     def placed(rows: DataFrame, is_query: bool) -> DataFrame:
         def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for width, usable, units in (part for batch in batches for part in _directions(pa.table(batch))):
-                regions = [[0]] * len(units)
-                if tree := maps.get(width):
-                    n_regions = tree.reach if is_query else 1
-                    regions = [[leaf[0] for leaf in islice(tree.leaves_near(unit), n_regions)] for unit in units]
-                yield from usable.append_column("regions", pa.array(regions, pa.list_(pa.int32()))).to_batches()
+                yield from usable.append_column("regions", _regions(maps.get(width), units, is_query)).to_batches()
 
         schema = StructType([*rows.schema, *StructType.fromDDL("regions array<int>")])
         return stage(rows.mapInArrow(place_batches, schema)).select(*rows.columns, F.explode("regions").alias("region"))
@@ -120,6 +116,16 @@ def place_in_regions(
     return placed(vectors, is_query=False), placed(queries, is_query=True)
 
 
+def _regions(tree: ProjectionForest | None, units: np.ndarray, is_query: bool) -> pa.Array:
+    """Each vector's own region, or each query's nearest ones. Lengths that the sample lacks have one region."""
+    if tree is None:
+        return as_lists(np.zeros((len(units), 1), np.int32))
+    if not is_query:
+        return as_lists(tree.home_leaves(units)[:, None])
+    nearest = [[leaf[0] for leaf in islice(tree.leaves_near(unit), tree.reach)] for unit in units]
+    return pa.array(nearest, pa.list_(pa.int32()))
+
+
 def _forest(points: np.ndarray, n_trees: int, leaf_size: int, k: int, settings: SearchSettings) -> ProjectionForest:
     trials = {"k": k, "recall": settings.target_recall, "n_probes": settings.n_probes}
     return ProjectionForest(points, n_trees=n_trees, leaf_size=leaf_size, seed=settings.seed, **trials)

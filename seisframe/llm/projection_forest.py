@@ -40,6 +40,20 @@ class ProjectionForest:
                 heapq.heappush(queue, (cost + margin * margin, beyond))
             yield node
 
+    def home_leaves(self, points: np.ndarray) -> np.ndarray:
+        """Send many points down the first tree at once, and name the leaf that each reaches by its first row."""
+        points, homes = points.astype(np.float32), np.empty(len(points), np.int32)
+        pending = [(self._roots[0], np.arange(len(points)))]
+        while pending:
+            number, rows = pending.pop()
+            if not isinstance(node := self._nodes[number], tuple):
+                homes[rows] = node[0]
+            elif len(rows):
+                direction, border, below, above = node
+                is_above = np.einsum("ij,j->i", points[rows], direction) > border
+                pending += [(below, rows[~is_above]), (above, rows[is_above])]
+        return homes
+
     def _met_after(self, points: np.ndarray, probe: int, k: int) -> Iterator[int]:
         """For each of a point's neighbours by brute force, how many leaves a search visits to meet it."""
         nearness = points @ points[probe]

@@ -41,6 +41,14 @@ def test_clustered_vectors_need_only_a_small_share_of_the_leaves():
     assert 32 * forest.reach < 0.15 * len(points)
 
 
+def test_a_vector_lives_in_the_leaf_that_its_own_search_visits_first():
+    points = clustered(np.random.default_rng(13), 2_000)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    tree = ProjectionForest(points[:1_000], n_trees=1, leaf_size=16, k=5, recall=0.98, n_probes=10, seed=13)
+    assert tree.home_leaves(points).tolist() == [next(tree.leaves_near(point))[0] for point in points]
+    assert tree.home_leaves(points[:0]).tolist() == []
+
+
 def test_queries_among_clustered_vectors_visit_only_a_small_share_of_the_regions(spark):
     vectors = small_frame(spark, enumerate(clustered(np.random.default_rng(11), 8_000).tolist()), SCHEMA)
     settings = SearchSettings(sample_rows=4_000, shard_rows=150)

@@ -4,9 +4,10 @@ A word that any language knows is scored by its log frequency in each. Any other
 the mean over its longest character n-grams that are known, backing off to shorter ones until some
 are. A text goes to the language with the best mean over its words.
 
-The model keeps every word and n-gram of the training text, so it grows with that text. Only its
-commonest entries travel to the tasks. They settle most words; the others are looked up by a join,
-and those that it does not find back off, each distinct one once.
+The model keeps every word and n-gram of the training text, so it grows with that text. Only entries
+that make up a fixed share of it travel to the tasks, so the work divides alike at every size. They
+settle most words; the others are looked up by a join on their spelling, once per text, and those
+that it does not find back off, each distinct one once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,17 +45,23 @@ from seisframe.storage.scratch import briefly_staged, stage
 
 UNDETERMINED = "und"
 
+_COUNTS = "lang string, key long, text string, n long, order int"
 _MAX_LANGUAGES = 2_000
 _PART_BYTES = 4 << 20
 # A language that lacks a word is taken to use it this many times less often than the largest one its rarest.
 _ABSENCE_FACTOR = 10
 # Log frequencies are kept in whole thousandths, which add up to the same sum in any order.
 _UNITS = 1_000
+# An entry's rarity rises by so many steps when its share halves; a few hundred steps span any corpus.
+_STEPS_PER_HALVING = 16
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The longest n-grams, and the most entries sent to every task, which does not affect the result."""
+    """The longest n-grams, and the most entries sent to every task, which does not affect the result.
+
+    A word or n-gram that is rarer than one in ``broadcast_entries`` of its kind is never sent.
+    """
 
     max_ngram: int = 4
     broadcast_entries: int = 1_000_000
@@ -92,19 +100,21 @@ class _Scorer:
     common: _Table
 
     def scan(self, column: pa.Array) -> dict:
-        """Add up the gains of each text's common words, and list its other words with their keys."""
+        """Add up the gains of each text's common words, and list its other distinct words with their counts."""
         words, has_letter = _words(column)
         encoded = words.strings().dictionary_encode()
         occurrences = encoded.indices.to_numpy()
         gains, known = self._mean_gains(encoded.dictionary, 0, [self.common])
         sums = [reduce_stretches(np.add, row[occurrences], words.offsets) for row in gains]
         rare = ~known[occurrences]
-        borders, others = offsets_of(words.count(rare)).astype(np.int32), encoded.dictionary.take(occurrences[rare])
-        keyed = pa.StructArray.from_arrays([_features(others, 0)[1], others], ["word", "text"])
+        uses, repeats = np.unique(words.owners()[rare] * len(known) + occurrences[rare], return_counts=True)
+        owners, spellings = np.divmod(uses, len(known))
+        counted = pa.StructArray.from_arrays([encoded.dictionary.take(spellings), repeats], ["text", "n"])
+        borders = offsets_of(np.bincount(owners, minlength=len(column))).astype(np.int32)
         return {
             "n_words": words.per_text() * has_letter,
             "gains": as_lists(np.column_stack(sums)),
-            "rare_words": pa.ListArray.from_arrays(borders, keyed),
+            "rare_words": pa.ListArray.from_arrays(borders, counted),
         }
 
     def rare_ngrams(self, words: pa.Array) -> dict:
@@ -141,7 +151,10 @@ class _Scorer:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, those with the most text first, the commonest entries in ``scorer``, and the stored ``rare`` ones."""
+    """Languages, those with the most text first, the commonest entries in ``scorer``, and the stored ``rare`` ones.
+
+    Of the stored entries, words have their spelling as ``text``, and n-grams only their ``key``.
+    """
 
     languages: list[str]
     scorer: _Scorer
@@ -153,9 +166,9 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     words = labelled.mapInArrow(_word_counts, "lang string, word string, n long")
     words = words.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    counts = words.mapInArrow(partial(_feature_counts, settings.max_ngram), "lang string, key long, n long, order int")
-    counts = counts.repartition("key").groupBy("key", "order", "lang").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("level", F.floor(F.log2(F.sum("n").over(Window.partitionBy("key")))))
+    counts = words.mapInArrow(partial(_feature_counts, settings.max_ngram), _COUNTS)
+    counts = counts.repartition("key").groupBy("key", "text", "order", "lang").agg(F.sum("n").alias("n"))
+    counts = counts.withColumn("key_total", F.sum("n").over(Window.partitionBy("key")))
 
     with briefly_staged(counts, docs.sparkSession) as counts:
         totals = counts.groupBy("order", "lang").agg(F.sum("n").alias("total"))
@@ -163,16 +176,20 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
         languages = [row.lang for row in largest.collect()]
         if len(languages) > _MAX_LANGUAGES:
             raise InvalidModelError(f"'lang' has more than {_MAX_LANGUAGES} values; it should hold language codes")
-        scale = _ABSENCE_FACTOR * F.max("total").over(Window.partitionBy("order")) / F.col("total")
-        scaled = counts.join(F.broadcast(totals.withColumn("scale", scale)), ["order", "lang"])
+        same_order = Window.partitionBy("order")
+        scale = _ABSENCE_FACTOR * F.max("total").over(same_order) / F.col("total")
+        totals = totals.withColumns({"scale": scale, "order_total": F.sum("total").over(same_order)})
+        scaled = counts.join(F.broadcast(totals), ["order", "lang"])
         number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
         gain = F.round(_UNITS * F.log(F.col("n") * F.col("scale")))
-        columns = {"language": number.cast("short"), "gain": gain.cast("int")}
-        entries = stage(scaled.withColumns(columns).select("level", *_Table._fields))
+        rarity = F.ceil(_STEPS_PER_HALVING * F.log2(F.col("order_total") / F.col("key_total")))
+        columns = {"language": number.cast("short"), "gain": gain.cast("int"), "rarity": rarity}
+        entries = stage(scaled.withColumns(columns).select("rarity", "text", *_Table._fields))
 
-    is_common = F.col("level").isin(_highest_levels(entries, settings.broadcast_entries))
-    scorer = _Scorer(len(languages), settings.max_ngram, _Table.of(entries.where(is_common).drop("level").toArrow()))
-    return LanguageModel(languages, scorer, entries.where(~is_common).drop("level"))
+    is_common = F.col("rarity") <= _rarest_sent(entries, settings.broadcast_entries)
+    common = _Table.of(entries.where(is_common).select(*_Table._fields).toArrow())
+    rare = entries.where(~is_common).drop("rarity")
+    return LanguageModel(languages, _Scorer(len(languages), settings.max_ngram, common), rare)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -185,7 +202,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = "n_words long, gains array<long>, rare_words array<struct<word: long, text: string>>"
+    schema = "n_words long, gains array<long>, rare_words array<struct<text: string, n: long>>"
     scanned = stage(map_texts(docs, model.scorer.scan, schema).withColumn("row", F.monotonically_increasing_id()))
     rare_sums = _rare_gains(scanned.select("row", F.inline("rare_words")), model)
 
@@ -201,31 +218,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _highest_levels(entries: DataFrame, max_entries: int) -> list[int]:
-    """The levels of frequency, from the top, whose entries fit a bound together. Each spans a factor of two."""
-    levels = entries.groupBy("level").agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect()
-    return [row.level for row, total in zip(levels, accumulate(row.n for row in levels)) if total <= max_entries]
+def _rarest_sent(entries: DataFrame, max_entries: int) -> int:
+    """The last step of rarity that is within one in ``max_entries``, and up to which the entries are no more."""
+    frequent = entries.where(F.pow(2, F.col("rarity") / _STEPS_PER_HALVING) <= max_entries)
+    steps = frequent.groupBy("rarity").agg(F.count("*").alias("n")).orderBy("rarity").collect()
+    totals = accumulate(step.n for step in steps)
+    return max((step.rarity for step, total in zip(steps, totals) if total <= max_entries), default=-1)
 
 
 def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add up, for each ``row``, the gains of the words that the tasks could not settle."""
+    """Add up, for each ``row``, the gains of the words that the tasks could not settle, each used ``n`` times."""
     numbers, is_unseen = range(len(model.languages)), F.col("gain").isNull()
-    looked_up = uses.join(model.rare, F.col("word") == F.col("key"), "left")
-    spelling = F.when(is_unseen, F.struct("word", "text")).alias("unseen")
-    looked_up = stage(looked_up.select("row", "language", "gain", spelling))
+    looked_up = uses.join(model.rare.drop("key"), "text", "left")
+    looked_up = stage(looked_up.withColumn("text", F.when(is_unseen, F.col("text"))))
 
     own_gain = F.array(*[F.when(F.col("language") == number, F.col("gain")).otherwise(0) for number in numbers])
-    known = looked_up.where(~is_unseen).select("row", own_gain.cast("array<long>").alias("gains"))
-    unseen = looked_up.where(is_unseen).select("row", "unseen.*")
-    guessed = unseen.join(stage(_backed_off(unseen.drop("row").dropDuplicates(["word"]), model)), "word")
-    sums = F.array(*[F.sum(F.col("gains")[number]) for number in numbers])
-    return known.union(guessed.select("row", "gains")).groupBy("row").agg(sums.alias("rare_gains"))
+    known = looked_up.where(~is_unseen).select("row", "n", own_gain.cast("array<long>").alias("gains"))
+    unseen = looked_up.where(is_unseen).select("row", "n", "text")
+    # A word can be as long as a text, so its n-grams refer to it by a hash.
+    word = F.xxhash64("text").alias("word")
+    guesses = stage(_backed_off(unseen.select("text").distinct().select(word, "text"), model))
+    guessed = unseen.select("row", "n", word).join(guesses, "word").drop("word")
+    sums = F.array(*[F.sum(F.col("n") * F.col("gains")[number]) for number in numbers])
+    return known.unionByName(guessed).groupBy("row").agg(sums.alias("rare_gains"))
 
 
 def _backed_off(words: DataFrame, model: LanguageModel) -> DataFrame:
     """Score each distinct unseen ``word`` by the n-grams of its ``text``, the stored ones too."""
     keys = map_texts(words, model.scorer.rare_ngrams, "keys array<long>", keep=("word",))
-    found = keys.select("word", F.explode(F.array_distinct("keys")).alias("key")).join(model.rare, "key")
+    ngrams = model.rare.where("text IS NULL")
+    found = keys.select("word", F.explode(F.array_distinct("keys")).alias("key")).join(ngrams, "key")
     entries = found.groupBy("word").agg(F.collect_list(F.struct(*_Table._fields)).alias("entries"))
     return words.join(entries, "word", "left").mapInArrow(model.scorer.back_off, "word long, gains array<long>")
 
@@ -262,10 +284,15 @@ def _feature_counts(max_ngram: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for lang in batch["lang"].unique():
             words = batch.filter(pc.equal(batch["lang"], lang))
-            for order in range(max_ngram + 1):
+            yield _counted(lang, 0, _features(words["word"], 0)[1], words["word"], words["n"])
+            for order in range(1, max_ngram + 1):
                 owners, keys = _features(words["word"], order)
                 keys, repeats = np.unique(keys, return_inverse=True)
                 n = np.zeros(len(keys), np.int64)
                 np.add.at(n, repeats, words["n"].to_numpy()[owners])
-                orders = np.full(len(keys), order, np.int32)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(keys)), "key": keys, "n": n, "order": orders})
+                yield _counted(lang, order, keys, pa.nulls(len(keys), words["word"].type), n)
+
+
+def _counted(lang: pa.Scalar, order: int, keys: np.ndarray, spellings: pa.Array, n: ArrayLike) -> pa.RecordBatch:
+    langs, orders = pa.repeat(lang, len(keys)), np.full(len(keys), order, np.int32)
+    return pa.record_batch({"lang": langs, "key": keys, "text": spellings, "n": n, "order": orders})

@@ -164,6 +164,17 @@ def test_only_a_bounded_part_of_the_language_model_is_collected_and_it_may_be_em
     assert {row.lang_pred for row in identify_languages(unlabelled, fit_languages(unlabelled)).collect()} == {"und"}
 
 
+def test_the_same_entries_are_broadcast_however_much_text_there_is(spark):
+    text = "often " * 2_000 + prose(random.Random(17), 1_000)
+    corpora = (documents(spark, [text] * n).withColumn("lang", F.lit("aa")) for n in (1, 30))
+    small, large = (fit_languages(docs, LanguageSettings(broadcast_entries=100)).scorer for docs in corpora)
+    np.testing.assert_array_equal(small.common.key, large.common.key)
+
+    rare_words = large.scan(pa.array(["often new NEW often odd new", "", "often", "new"]))["rare_words"].to_pylist()
+    counted = [sorted((word["text"], word["n"]) for word in words) for words in rare_words]
+    assert counted == [[("new", 3), ("odd", 1)], [], [], [("new", 1)]]
+
+
 def languages_by_brute_force(training: dict[str, str], texts: list[str]) -> list[tuple[str, float]]:
     def features(word, order):
         return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]

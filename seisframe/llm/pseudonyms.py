@@ -190,12 +190,18 @@ def _social_security_number(value: Column, permute: Permutation) -> Column:
 
 
 def _north_american_phone(digits: Column, permute: Permutation) -> Column:
-    """Area code and exchange run from 200 to 999."""
+    """Area codes and exchanges from 200 on can be dialled, and stay so; lower ones are permuted among themselves."""
+
+    def by_block(code: Column, low: int, high: int) -> Column:
+        return F.when(code < 200, low).otherwise(high)
+
     area, exchange, line = (F.substring(digits, *part).cast("int") for part in ((-10, 3), (-7, 3), (-4, 4)))
+    first_area, first_exchange = by_block(area, 0, 200), by_block(exchange, 0, 200)
+    ranges = F.array(by_block(area, 200, 800), by_block(exchange, 200, 800), F.lit(10_000))
     country = F.left(digits, F.length(digits) - 10)
     return _let(
-        permute(F.array(area - 200, exchange - 200, line), F.lit([800, 800, 10_000])),
-        lambda new: F.format_string("%s%d%d%04d", country, new[0] + 200, new[1] + 200, new[2]),
+        permute(F.array(area - first_area, exchange - first_exchange, line), ranges),
+        lambda new: F.format_string("%s%03d%03d%04d", country, new[0] + first_area, new[1] + first_exchange, new[2]),
     )
 
 
@@ -244,6 +250,9 @@ def _number(pattern: str) -> str:
     return rf"(?=[0-9+(])(?<!\d\.)(?:{pattern})(?![\p{{L}}\p{{N}}]|\.\d)"
 
 
+# A country code or a bracketed area code marks a phone number; without either, it must be one that can be dialled.
+_MARKED_PHONE = r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
+_BARE_PHONE = r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["'])"""
 
@@ -255,16 +264,12 @@ _KINDS = (
     ),
     _Kind(
         "card",
-        _number(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"),
+        _number(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|\d{16}"),
         _unpunctuated(_card),
     ),
     _Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b", _unpunctuated(_iban)),
     _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
-    _Kind(
-        "phone",
-        _number(r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1[2-9]\d\d[2-9]\d{6}"),
-        _unpunctuated(_north_american_phone),
-    ),
+    _Kind("phone", _number(f"{_MARKED_PHONE}|{_BARE_PHONE}"), _unpunctuated(_north_american_phone)),
     _Kind("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _unpunctuated(_between(".."))),
     _Kind("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
     _Kind("date", r"\d{4}-\d\d-\d\d(?!\d)", _date("yyyy-MM-dd")),

@@ -7,6 +7,8 @@ that holds the labels and the benchmark. All but the last return the columns the
 from __future__ import annotations
 
 import argparse
+import logging
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,9 +20,11 @@ from seisframe.llm.queries import CONTEXT_TOKENS, load_tokenizer, session_key, t
 from seisframe.llm.tables import read_corpus_table
 from seisframe.llm.toxicity import drop_toxic
 from seisframe.session import build_session
-from seisframe.storage.scratch import stage
+from seisframe.storage.scratch import briefly_staged, stage
 from seisframe.storage.tables import write_table
 
+_log = logging.getLogger("seisframe.llm.pipeline")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the stored labels scores 0.5 or more. Without toxic labels, everything stays."""
@@ -57,11 +61,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the stored documents; each result is written to the shared folder and read back."""
+    """Apply the stages to the stored documents; each result is written to the shared folder and read back.
+
+    A result is released as soon as the next one is written, so that folder holds two copies of the corpus at most.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, finish) = STAGES
+    with ExitStack() as latest:
+        for name, apply in cleaning:
+            with latest.pop_all():
+                docs = latest.enter_context(briefly_staged(apply(spark, docs, sf_dir), spark))
+            if _log.isEnabledFor(logging.INFO):
+                _log.info("%d documents are left after %s", docs.count(), name)
+        return stage(finish(spark, docs, sf_dir))
 
 
 def main() -> None:
@@ -70,6 +82,8 @@ def main() -> None:
     parser.add_argument("tables", help="the folder that holds the documents, labels and benchmark tables")
     parser.add_argument("output", help="the folder that receives the sequences")
     args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.INFO)
     write_table(assemble_sequences(run(build_session(), args.tables)), args.output, "sequences")
 
 

@@ -14,6 +14,7 @@ import corpus_pipeline
 from seisframe.llm import queries, queries_sql
 from seisframe.llm.tables import COLUMNS, read_corpus_table
 from seisframe.sources.tables import table_path
+from seisframe.storage import files
 from seisframe.storage.scratch import stage
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose
@@ -148,6 +149,23 @@ def test_each_stage_of_the_pipeline_removes_its_own_case_and_nothing_else(spark,
     assert by_id(rows)[5].token_ids == library_ids(before[5].text)
 
 
+def test_the_pipeline_releases_each_result_once_the_next_is_written(spark, tiny_tables, monkeypatch, caplog):
+    inputs, still_stored = [], []
+
+    def drop_first(spark, docs, _):
+        inputs.append(docs.inputFiles()[0])
+        still_stored.append([files.exists(spark, path) for path in inputs])
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in ("one", "two", "three")])
+    n_docs = len(records(tiny_tables, "documents"))
+    with caplog.at_level("INFO", "seisframe.llm.pipeline"):
+        assert corpus_pipeline.run(spark, tiny_tables).count() == n_docs - 3
+    assert still_stored == [[True], [True, True], [True, False, True]]
+    assert [files.exists(spark, path) for path in inputs] == [True, False, False]
+    assert f"{n_docs - 2} documents are left after two" in caplog.text
+
+
 def test_the_sessions_key_replaces_the_public_one(spark, caplog):
     session = spark.newSession()
     public = queries.session_key(session)

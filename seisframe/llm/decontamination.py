@@ -4,6 +4,9 @@ The fingerprint of a window of words is the smallest hash of its k-grams. Neighb
 share it, so a text has few fingerprints, yet equal windows always have equal ones: no shared span of
 a window's length is missed. A fingerprint that the benchmark may have is extended to the windows it
 was chosen for, these are joined with the benchmark's word for word, and the hits merge into spans.
+
+Many items can share a passage, such as an instruction. A window therefore names the set of its items
+by a digest: each place in a document matches one row at most, and a set is spelled out once per document.
 """
 
 from __future__ import annotations
@@ -18,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seisframe.llm.summaries import stage_summary, with_summary
 from seisframe.llm.texts import Texts, Words, in_parts, ranges, run_hashes, whole_text
 from seisframe.operators.partitioning import MAX_BROADCAST_BYTES, broadcast_if_small
 from seisframe.storage.scratch import stage
 
 _WINDOW_COLUMNS = "start long, length long, fingerprint long, words string"
+_WINDOW_KEY = ["fingerprint", "length", "words"]
 _WINDOWS_PER_BATCH = 20_000
 _MAX_FILTER_CELLS = 1 << 22
 # Where a fingerprint's bits name the four filter bits it sets, and above them the cell that holds these.
@@ -56,38 +61,52 @@ def benchmark_overlap(
     Every row is judged by its own text, whatever its ``doc_id``. An item without an id hits but is not listed.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _overlap(docs, benchmark, settings).drop("text_hash")
+    listed = stage_summary(_benchmark_windows(benchmark, settings).distinct())
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("low", "high")])
+    windows = stage_summary(listed.groupBy(_WINDOW_KEY).agg(digest.alias("item_set")))
+    members = listed.join(windows, _WINDOW_KEY).select("item_set", "item_id").distinct()
+
+    rows, hits = _find_windows(docs, windows, settings)
+    hits = stage(hits)
+    items = with_summary(stage_summary(hits.select("row", "item_set").distinct()), members, "item_set")
+    items = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    overlap = _judged(rows, hits, settings).join(items, "row", "left").drop("row", "text_hash")
+    return overlap.withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
     """Keep the rows that ``benchmark_overlap`` does not call contaminated, with all their columns."""
-    found = stage(_overlap(docs, benchmark, settings).where("contaminated").select("doc_id", "text_hash").distinct())
+    windows = stage_summary(_benchmark_windows(benchmark, settings).select(_WINDOW_KEY).distinct())
+    overlap = _judged(*_find_windows(docs, windows, settings), settings)
+    found = stage(overlap.where("contaminated").select("doc_id", "text_hash").distinct())
     found = broadcast_if_small(found, found.count())
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same_row, "anti")
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -> DataFrame:
-    wanted = stage(_benchmark_windows(benchmark, settings))
-    n_windows, n_bytes, lengths = wanted.selectExpr(
-        "count(*)", "coalesce(sum(octet_length(words) + 64), 0)", "collect_set(length)"
+def _find_windows(docs: DataFrame, windows: DataFrame, settings: OverlapSettings) -> tuple[DataFrame, DataFrame]:
+    """Number the documents as ``row``, and list where each has one of the stored distinct windows."""
+    n_windows, n_bytes, lengths = windows.selectExpr(
+        "count(*)", "coalesce(sum(octet_length(words) + 96), 0)", "collect_set(length)"
     ).first()
-    scanned = stage(_suspect_windows(docs, _fingerprint_filter(wanted, n_windows), lengths, settings))
-
-    wanted = wanted.drop("length")
-    wanted = F.broadcast(wanted) if n_bytes <= MAX_BROADCAST_BYTES else wanted.hint("merge")
-    hits = scanned.join(wanted, ["fingerprint", "words"]).selectExpr("row", "start", "start + length AS end", "item_id")
+    scanned = stage(_suspect_windows(docs, _fingerprint_filter(windows, n_windows), lengths, settings))
     rows = scanned.where("words IS NULL").select("row", "doc_id", "text_hash", F.col("length").alias("n_words"))
+
+    windows = F.broadcast(windows) if n_bytes <= MAX_BROADCAST_BYTES else windows.hint("merge")
+    return rows, scanned.join(windows, _WINDOW_KEY).withColumn("end", F.expr("start + length")).drop(*_WINDOW_KEY)
+
+
+def _judged(rows: DataFrame, hits: DataFrame, settings: OverlapSettings) -> DataFrame:
     return rows.join(_merged_spans(hits), "row", "left").selectExpr(
+        "row",
         "doc_id",
         "text_hash",
         "n_words",
         "coalesce(n_hit, 0) AS n_hit",
         f"coalesce(100 * n_hit >= {settings.min_percent} * n_words, false) AS contaminated",
         "coalesce(spans, array()) AS spans",
-        "coalesce(item_ids, array()) AS item_ids",
     )
 
 
@@ -100,7 +119,7 @@ def _benchmark_windows(benchmark: DataFrame, settings: OverlapSettings) -> DataF
             yield from _window_rows(words, starts, length, _fingerprints(hashes, length, settings.gram_words))
 
     items = benchmark.select("item_id", whole_text().alias("text"))
-    return _map_windows(items, every_window).drop("start").distinct()
+    return _map_windows(items, every_window).drop("start")
 
 
 def _suspect_windows(docs: DataFrame, may_match: Callable, lengths: list[int], settings: OverlapSettings) -> DataFrame:
@@ -181,10 +200,9 @@ def _merged_spans(hits: DataFrame) -> DataFrame:
         hits.withColumn("opens", opens)
         .withColumn("start", F.max("opens").over(in_order))
         .groupBy("row", "start")
-        .agg(F.max("end").alias("end"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.max("end").alias("end"))
     )
     return spans.groupBy("row").agg(
         F.expr("sum(end - start) AS n_hit"),
         F.expr("sort_array(collect_list(struct(start, end))) AS spans"),
-        F.expr("sort_array(array_distinct(flatten(collect_list(item_ids)))) AS item_ids"),
     )

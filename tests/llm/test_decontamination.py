@@ -56,6 +56,21 @@ def test_every_shared_window_is_found_and_nothing_else(spark, monkeypatch, gram_
         assert row.contaminated == (len(hit) > 0 and 20 * len(hit) >= n_words)
 
 
+def test_a_passage_that_many_items_share_is_matched_once_per_place(spark, monkeypatch):
+    n_hits, merged_spans = [], decontamination._merged_spans
+
+    def counted(hits):
+        n_hits.append(hits.count())
+        return merged_spans(hits)
+
+    monkeypatch.setattr(decontamination, "_merged_spans", counted)
+    instruction = prose(random.Random(5), 42)
+    items = items_of(spark, [(None, instruction), *((i, f"{instruction} question{i}") for i in range(300))])
+    rows = benchmark_overlap(documents(spark, [f"{instruction} pause {instruction}"] * 10), items).collect()
+    assert [(row.n_hit, row.item_ids) for row in rows] == [(84, list(range(300)))] * 10
+    assert n_hits == [10 * 2 * (42 - 12)]
+
+
 def test_a_twentieth_of_the_words_contaminates_and_rows_are_judged_by_their_own_text(spark):
     item = prose(random.Random(4), 13)
     at_limit, below_limit = (f"{item} {'other ' * n}" for n in (247, 248))

@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seisframe.llm.texts import Texts, in_parts, ranges, smallest_shingle, whole_text
+from seisframe.llm.near_duplicates import duplicate_classes
+from seisframe.llm.summaries import stage_summary
+from seisframe.llm.texts import Texts, in_parts, ranges, whole_text
 from seisframe.llm.tokenizer import Tokenizer
 from seisframe.llm.tokens import PART_BYTES, Encoding
+from seisframe.operators.partitioning import broadcast_if_small
 
 # A source or cluster is a crowd once it has a piece for this share of the bins.
 _CROWD_SHARE = 0.4
@@ -36,8 +39,8 @@ class PackingSettings:
     """The tokens in a sequence, the columns that conflicts are read from, and the text in a shard.
 
     Without ``source_column``, sources are not kept apart. Without ``cluster_column``, a document's
-    cluster is the smallest hash of its five-word shingles: copies always share it, and near copies
-    with a probability equal to their similarity.
+    cluster is its class of near duplicates: all that five-word shingles link to it at a similarity of
+    0.8 or more, directly or through others. Name a column if the classes are known, to save that search.
     """
 
     capacity: int = 2_048
@@ -66,6 +69,8 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSetti
         whole_text().alias("text"),
     )
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    if not settings.cluster_column:
+        rows = _with_duplicate_clusters(rows)
     n_shards, pieces = math.ceil(n_bytes / settings.shard_bytes), _pieces(rows, tokenizer, settings)
     placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset int")])
 
@@ -116,6 +121,18 @@ def _bits(values: Sequence) -> list[int]:
     return [bits.get(value, 0) for value in values]
 
 
+def _with_duplicate_clusters(rows: DataFrame) -> DataFrame:
+    """Set ``cluster`` to the smallest key in each row's class. Ids may repeat or be null, so a key covers the text too.
+
+    Only rows that do not lead their class are looked up, so the texts need no shuffle unless those are very many.
+    """
+    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    classes = duplicate_classes(keyed.selectExpr("key AS doc_id", "text")).withColumnRenamed("doc_id", "key")
+    followers = stage_summary(classes.where("NOT kept").groupBy("key").agg(F.min("component_id").alias("leader")))
+    joined = keyed.join(broadcast_if_small(followers, followers.count()), "key", "left")
+    return joined.withColumn("cluster", F.coalesce("leader", "key")).select(rows.columns)
+
+
 def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) -> DataFrame:
     capacity = settings.capacity
     schema = StructType([*rows.schema[:-1], *StructType.fromDDL("piece int, n_tokens int, token_ids array<int>")])
@@ -124,11 +141,10 @@ def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) ->
         for part in in_parts(batches, PART_BYTES):
             encoding = Encoding.of(Texts.of(part["text"]), tokenizer)
             ids, offsets = encoding.ids(), encoding.offsets()
-            clusters = part["cluster"] if settings.cluster_column else pa.array(smallest_shingle(part["text"]))
             n_pieces = np.maximum(1, -(-np.diff(offsets) // capacity))
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             borders = np.append(offsets[owners] + numbers * capacity, len(ids)).astype(np.int32)
-            described = [column.take(owners) for column in (part["doc_id"], part["source"], clusters)]
+            described = [part[name].take(owners) for name in ("doc_id", "source", "cluster")]
             content = [numbers.astype(np.int32), np.diff(borders), pa.ListArray.from_arrays(borders, ids)]
             yield pa.record_batch([*described, *content], schema.names)
 

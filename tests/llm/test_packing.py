@@ -1,12 +1,12 @@
 """Best fit against a scan of all bins, and packed tokens against their documents."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from seisframe.llm.packing import PackingSettings, assemble_sequences, best_fit, pack_documents
 from seisframe.session import small_frame
 from tests.helpers import rows_of
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import documents, edited, odd_documents, prose
 
 
 def brute_force(items, capacity):
@@ -54,6 +54,23 @@ def test_sequences_hold_every_token_once_and_keep_related_documents_apart(spark,
     assert rows_of(pack_documents(docs.repartition(5), tokenizer, settings)) == rows_of(packed)
 
 
+def test_clusters_follow_the_similarity_of_texts_whatever_their_ids(spark, tokenizer, library_ids):
+    generator = random.Random(10)
+    first, second = prose(generator, 120), prose(generator, 120)
+    near_copies = [edited(generator, text, 1) for text in (first, second) for _ in range(40)]
+    # These share two thirds of their words with the first group, which is too little to belong to it.
+    relatives = [" ".join([*first.split()[:80], prose(generator, 40)]) for _ in range(10)]
+    texts, families = near_copies + relatives, [0] * 40 + [1] * 40 + list(range(2, 12))
+    ids = [None] * 40 + [i % 7 for i in range(50)]
+    pieces = pack_documents(documents(spark, texts, ids), tokenizer, PackingSettings(source_column=None)).collect()
+
+    tokens = [tuple(library_ids(text)) for text in texts]
+    assert Counter((piece.doc_id, tuple(piece.token_ids)) for piece in pieces) == Counter(zip(ids, tokens))
+    placed = [(families[tokens.index(tuple(piece.token_ids))], piece) for piece in pieces]
+    assert len({(family, piece.sequence_id) for family, piece in placed}) == len(texts)
+    assert len({(family, piece.cluster) for family, piece in placed}) == len({piece.cluster for piece in pieces}) == 12
+
+
 def test_given_clusters_replace_the_derived_ones(spark, tokenizer):
     docs = documents(spark, ["same"] * 6).selectExpr("*", "if(doc_id < 2, 'twins', NULL) AS family")
     packed = pack_documents(docs, tokenizer, PackingSettings(source_column=None, cluster_column="family"))

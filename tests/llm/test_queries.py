@@ -115,6 +115,17 @@ def test_token_counts_equal_the_library(spark, small_tables, library_ids):
     assert [row[:4] for row in result] == sorted((*row, row[2] > 2_048) for row in counts)
 
 
+def test_no_sequence_holds_two_of_a_large_group_of_near_copies(spark, tiny_tables, tmp_path):
+    # Made up for the test: one text on 300 sites, each with one word changed.
+    generator = random.Random(18)
+    original = prose(generator, 100)
+    docs = [{"doc_id": i, "text": edited(generator, original, 1), "source": f"site{i}"} for i in range(300)]
+    pieces = queries.packed_pieces(spark, write_tables(tmp_path, tiny_tables, documents=docs)).collect()
+    assert sorted(piece.doc_id for piece in pieces) == list(range(300))
+    assert len({piece.sequence_id for piece in pieces}) == 300
+    assert len({piece.cluster for piece in pieces}) == 1
+
+
 def test_neighbours_reach_their_recall(spark, large_tables):
     rows = sorted(records(large_tables, "embeddings"), key=lambda row: row["vec_id"])
     ids, points = np.array([row["vec_id"] for row in rows]), np.array([row["embedding"] for row in rows])

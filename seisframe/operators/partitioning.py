@@ -13,12 +13,12 @@ _ENOUGH_FIT_TASKS = 64
 _ENOUGH_SCAN_TASKS = 16
 
 
-def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of numbers for broadcast if it fits ``MAX_BROADCAST_BYTES``.
+def broadcast_if_small(lookup: DataFrame, n_rows: int, value_bytes: int = 8) -> DataFrame:
+    """Mark a counted table for broadcast if it fits ``MAX_BROADCAST_BYTES``; no value may exceed ``value_bytes``.
 
     A larger one gets a sort-merge join, whose hot keys adaptive execution splits among tasks.
     """
-    row_bytes = 8 * (len(lookup.columns) + 1)
+    row_bytes = 8 + value_bytes * len(lookup.columns)
     return F.broadcast(lookup) if n_rows * row_bytes <= MAX_BROADCAST_BYTES else lookup.hint("merge")
 
 

@@ -80,6 +80,12 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote earlier in this application."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, location = _locate(spark, source)

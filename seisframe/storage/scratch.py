@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +13,37 @@ from seisframe.errors import StorageError
 from seisframe.storage import files
 from seisframe.storage.tables import WIDE_ROWS
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch data that this thread makes inside a ``with`` block when the block ends.
+
+    Frames that read such data must not outlive the block. Scopes can be nested.
+    """
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Create an empty shared folder that lasts as long as the application."""
-    return files.TemporaryFolder(spark, _shared_folder(spark), purpose).path
+    """Create an empty shared folder that lasts as long as the current ``scratch_scope``, or else the application."""
+    folder, scope = files.TemporaryFolder(spark, _shared_folder(spark), purpose), _scope.get()
+    return folder.path if scope is None else scope.enter_context(folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage, keeping its partitions as they are."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(scratch_folder(frame.sparkSession, "checkpoints"))
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(files.TemporaryFolder(spark, _shared_folder(spark), "checkpoints").path)
+    stored = frame.checkpoint()
+    if (scope := _scope.get()) is not None:
+        written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
+        if written.isDefined():
+            scope.callback(files.remove_own, spark, written.get())
+    return stored
 
 
 def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -34,6 +54,13 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, "staged"), reader or frame.sparkSession)
 
 
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the frame that ``build`` returns, and release the scratch data that it took to get there."""
+    folder = scratch_folder(spark, "staged")
+    with scratch_scope():
+        return _write_and_read(build(), folder, spark)
+
+
 @contextmanager
 def briefly_staged(frame: DataFrame, reader: SparkSession, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """``stage`` for the length of a ``with`` block, for jobs that do it again and again."""

@@ -21,7 +21,10 @@ _QUERIES = (
     queries.pseudonymized_documents,
     queries.token_counts,
     queries.packed_pieces,
+    queries.harmonic_pieces,
     queries.embedding_neighbours,
+    queries.conversation_prefixes,
+    queries.spelling_variants,
 )
 
 

@@ -7,7 +7,7 @@ near copies costs time in proportion to its size, however large it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.llm.components import LINK_SCHEMA, connected_components, merge_roots
-from seisframe.llm.summaries import with_summary
+from seisframe.llm.summaries import whole_groups, with_summary
 from seisframe.storage.scratch import stage
 
 # Given a batch of records, makes a function that tests pairs of its rows.
@@ -35,7 +35,7 @@ def link_within_groups(
     def links_in(tiles: DataFrame) -> DataFrame:
         filled = tiles.join(records, "id").repartition("tile").sortWithinPartitions("tile", "size", "id")
         return filled.mapInArrow(
-            lambda batches: (_spanning_links(batch, test, min_size_ratio) for batch in _whole_tiles(batches)),
+            lambda batches: (_spanning_links(batch, test, min_size_ratio) for batch in whole_groups(batches, "tile")),
             LINK_SCHEMA,
         )
 
@@ -83,19 +83,6 @@ def _block_pairs(members: DataFrame, classes: DataFrame, block_weight: int) -> D
     )
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the borders of batches that are sorted by tile to where a tile ends."""
-    held = []
-    for batch in batches:
-        tiles = batch["tile"].to_numpy()
-        if last_start := int(np.searchsorted(tiles, tiles[-1])):
-            yield pa.concat_batches([*held, batch.slice(0, last_start)])
-            held = []
-        held.append(batch.slice(last_start))
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _spanning_links(batch: pa.RecordBatch, test: PairTest, min_size_ratio: float) -> pa.RecordBatch:
     """Merge each tile with itself: every row moves a cursor over the larger rows, skipping its own class."""
     ids, tiles, sizes = (batch[name].to_numpy() for name in ("id", "tile", "size"))

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.errors import MissingInputError
+from seisframe.llm.conversation_trie import build_trie, ending_digests
 from seisframe.llm.decontamination import benchmark_overlap
+from seisframe.llm.harmonic_packing import HarmonicSettings, pack_harmonically
 from seisframe.llm.languages import fit_languages, identify_languages
 from seisframe.llm.licenses import find_notices
 from seisframe.llm.near_duplicates import MinHashSettings, duplicate_classes
@@ -17,13 +19,16 @@ from seisframe.llm.neighbours import nearest_neighbours
 from seisframe.llm.packing import PackingSettings, pack_documents
 from seisframe.llm.pseudonyms import pseudonymize
 from seisframe.llm.quality import fit_quality, score_quality
+from seisframe.llm.spelling import group_variants, word_occurrences
 from seisframe.llm.tables import read_corpus_table
+from seisframe.llm.text_encoder import TextEncoder
 from seisframe.llm.tokenizer import Tokenizer
 from seisframe.llm.tokens import count_tokens
 from seisframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 CONTEXT_TOKENS = 2_048
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
 # Spark hides the value of any option with 'secret' in its name when it lists its configuration.
 KEY_OPTION = "spark.seisframe.pseudonyms.secret"
 
@@ -92,6 +97,14 @@ def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     return pack_documents(_documents(spark, tables_dir), load_tokenizer(tokenizer_dir), PackingSettings(CONTEXT_TOKENS))
 
 
+def harmonic_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's byte-level tokens and a closing id 0, in sequences of 1,024, with a checksum per piece."""
+    encoder = TextEncoder(tokenizer_path(BYTE_TOKENIZER_FILE, tokenizer_dir))
+    pieces = pack_harmonically(_documents(spark, tables_dir), encoder, HarmonicSettings(capacity=1_024, end_id=0))
+    checksum = F.crc32("tokens").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class")
+
+
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's tokens, whether they exceed the context, and how much of the text fits it."""
     counts = count_tokens(_documents(spark, tables_dir), load_tokenizer(tokenizer_dir), CONTEXT_TOKENS)
@@ -117,6 +130,31 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pseudonymize(_documents(spark, tables_dir), session_key(spark))
 
 
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``trie_report`` of all conversations."""
+    return trie_report(read_corpus_table(spark, tables_dir, "conversations"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every common word of six letters or more, with the far more common word that it may be a misspelling of."""
+    return group_variants(word_occurrences(_documents(spark, tables_dir)))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every opening of the conversations, with a digest of those that end there. A code point counts as a token."""
+    trie = build_trie(turns, conversations=conversations)
+    return trie.nodes.join(ending_digests(trie.ends), "node_id", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_chars AS saved_tokens",
+        "coalesce(ends_sha256, sha2('', 256)) AS ends_sha256",
+    )
+
+
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """Learn toxicity from the stored labels, leaving out the fifth that serves to measure it."""
     return fit_toxicity(_documents(spark, tables_dir), _labels(spark, tables_dir, "toxic").where(~_held_out(5, 0)))
@@ -124,10 +162,15 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
     """Read the tokenizer from a local folder, by default TOKENIZER_DIR. Executors need no copy of it."""
-    path = os.path.join(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), TOKENIZER_FILE)
+    return Tokenizer(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Locate a tokenizer file in a local folder, by default TOKENIZER_DIR."""
+    path = os.path.join(tokenizer_dir or os.environ.get("TOKENIZER_DIR", ""), name)
     if not os.path.isfile(path):
         raise MissingInputError(f"No tokenizer at '{path}'; name its folder, or set TOKENIZER_DIR")
-    return Tokenizer(path)
+    return path
 
 
 def session_key(spark: SparkSession) -> str:

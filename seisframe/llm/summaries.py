@@ -1,7 +1,11 @@
-"""Store aggregates, and join them back to the rows they describe."""
+"""Work on groups of rows: store their aggregates, join these back, or hand whole groups to a task."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from seisframe.storage.scratch import stage
@@ -19,3 +23,16 @@ def with_summary(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "in
     aggregate does not. Storing the aggregate first makes it so.
     """
     return rows.join(stage_summary(aggregate), key, how)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Move the borders of batches that are sorted by a numeric key to where a group ends."""
+    held = []
+    for batch in batches:
+        groups = batch[key].to_numpy()
+        if last_start := int(np.searchsorted(groups, groups[-1])):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+    if held:
+        yield pa.concat_batches(held)

@@ -13,6 +13,7 @@ COLUMNS = {
     "labels": ("doc_id", "quality", "toxic"),
     "benchmark": ("item_id", "text"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
 }
 
 # Spark's default of 64 MB suits narrow rows. Every task holds several copies of a batch outside the heap.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
@@ -44,7 +45,7 @@ class NetworkSettings:
 
     ``filters``, ``widths`` and ``pools`` give one value for each of the two convolutions. The
     training segments are dealt into ``shards`` that train in parallel and are averaged after each
-    epoch, so their number shapes the weights. By default it grows with the root of the data.
+    epoch, so their number shapes the weights. It never changes by itself; raise it for large data.
     """
 
     filters: tuple[int, int] = (16, 32)
@@ -55,7 +56,7 @@ class NetworkSettings:
     epochs: int = 10
     batch_size: int = 16
     learning_rate: float = 0.001
-    shards: int | None = None
+    shards: int = 4
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,49 @@ class KernelSettings:
     ridge: float = 0.001
 
 
+@dataclass(frozen=True)
+class BurstSettings:
+    """Bursts are found by comparing the mean squared amplitude over a short and over a long trailing window.
+
+    A sample is active while the short level exceeds ``active_ratio`` times the long one, and a stretch of
+    active samples is a burst if it exceeds ``burst_ratio`` times that level at least once.
+    """
+
+    short_window: int = 20
+    long_window: int = 500
+    active_ratio: float = 1.5
+    burst_ratio: float = 3.0
+
+    def __post_init__(self) -> None:
+        if not (0 < self.short_window < self.long_window and 0 < self.active_ratio <= self.burst_ratio):
+            raise ValueError("Bursts need 0 < short_window < long_window and 0 < active_ratio <= burst_ratio")
+
+
+@dataclass(frozen=True)
+class AftershockSettings:
+    """How long after an event, and how far from it, a weaker one counts as its aftershock."""
+
+    days: float = 30
+    kilometres: float = 100
+
+    def __post_init__(self) -> None:
+        if not (self.days > 0 and self.kilometres > 0):
+            raise ValueError("The time and distance limits of aftershocks must be positive")
+
+
+@dataclass(frozen=True)
+class MonitorSettings:
+    """Sliding windows over the time of arrival. A chunk counts unless the feed is ``patience`` ahead of it."""
+
+    window_seconds: float = 5
+    step_seconds: float = 1
+    patience: str = "1 minute"
+
+    def __post_init__(self) -> None:
+        if not 0 < self.step_seconds <= self.window_seconds:
+            raise ValueError("The monitor needs 0 < step_seconds <= window_seconds")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything that a job's result depends on, apart from its input.
@@ -83,8 +127,13 @@ class Settings:
 
     Live signal jobs wait for chunks, and remember what they have seen, without limit. A ``horizon``
     such as '30 days' bounds their state: they ignore chunks whose ``received_at`` lies that far
-    behind the feed's latest, give up segments that have been silent for as long, and count both in
-    the table ``dropped``. ``max_lag`` is the bounded-wait job's own limit, in samples within a run.
+    behind the feed's latest, give up segments that have been silent for as long, and list both in
+    the table ``dropped``. ``max_lag`` is the limit of the jobs that wait by position, in samples. A table
+    that a live job writes batch by batch is merged down to ``max_pieces`` folders.
+
+    A sensor's offset is its mean over the last ``baseline_samples`` positions. Quantiles from sketches are
+    within ``rank_error`` of the rank asked for. A new sample store gets ``store_buckets`` buckets, by
+    default as many as suit its first input.
 
     A prediction of at most ``warning_seconds`` is an alarm, and a timely one if a failure is that near.
     """
@@ -98,10 +147,17 @@ class Settings:
     loose_dates: bool = False
     latest_year: int = 2064
     warning_seconds: float = 2.0
+    max_pieces: int = 16
+    baseline_samples: int = 2_000
+    rank_error: float = 0.005
+    store_buckets: int | None = None
     forest: ForestSettings = field(default_factory=ForestSettings)
     boosting: BoostingSettings = field(default_factory=BoostingSettings)
     network: NetworkSettings = field(default_factory=NetworkSettings)
     kernels: KernelSettings = field(default_factory=KernelSettings)
+    bursts: BurstSettings = field(default_factory=BurstSettings)
+    aftershocks: AftershockSettings = field(default_factory=AftershockSettings)
+    monitor: MonitorSettings = field(default_factory=MonitorSettings)
 
     def __post_init__(self) -> None:
         if self.segment_size < 1:
@@ -110,11 +166,27 @@ class Settings:
             raise ValueError(f"test_share must lie between 0 and 1, not {self.test_share}")
         if self.max_lag < 0:
             raise ValueError(f"max_lag must not be negative, not {self.max_lag}")
+        if self.baseline_samples < 1:
+            raise ValueError(f"baseline_samples must be positive, not {self.baseline_samples}")
+
+    @property
+    def loose_until(self) -> int | None:
+        """The last year that a date in free form may mean; None unless such dates are read."""
+        return self.latest_year if self.loose_dates else None
 
     def with_json(self, path: str) -> Settings:
         """Override settings from a JSON file, such as ``{"seed": 7, "forest": {"folds": 3}}``."""
         return _overridden(self, json.loads(Path(path).read_text(encoding="utf-8")))
 
+    def with_assignment(self, assignment: str) -> Settings:
+        """Override one setting from a text such as ``bursts.long_window=800``; the value is JSON, or else a string."""
+        names, _, value = assignment.partition("=")
+        with suppress(json.JSONDecodeError):
+            value = json.loads(value)
+        for name in reversed(names.split(".")):
+            value = {name: value}
+        return _overridden(self, value)
+
 
 def _overridden(settings, changes: dict):
     def converted(name: str, value):

@@ -28,6 +28,12 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def without_dust(value: Column | str) -> Column:
+    """Report as 0 what is below 1e-9 in absolute value: the rounding error of a sum that should cancel."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.when(F.abs(value) < 1e-9, 0.0).otherwise(value)
+
+
 def parse_decimal(text: Column) -> Column:
     """Read a decimal with optional sign, exponent and outer spaces; null for any other text."""
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))

@@ -34,12 +34,11 @@ def load_catalog(spark: SparkSession, input_path: str, output_dir: str, settings
     and ``drop_report``, replacing those of an earlier run.
     """
     blocks = read_catalog_blocks(spark, input_path)
-    loose_until = settings.latest_year if settings.loose_dates else None
     stored = write_tables(
         spark,
         output_dir,
         input_files=check_headers(blocks, strict=settings.strict),
-        clean_events=cleaning.clean_events(catalog_records(blocks), RECORD_KEY, loose_until),
+        clean_events=cleaning.clean_events(catalog_records(blocks), RECORD_KEY, settings.loose_until),
     )
     checked, events = stored["input_files"], stored["clean_events"]
     dropped = (

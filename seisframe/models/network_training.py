@@ -181,14 +181,10 @@ def _initial_network(settings: Settings, scale_mean: float, scale_std: float, me
 
 
 def _deal_into_shards(train: DataFrame, n_train: int, settings: Settings) -> DataFrame:
-    """Shuffle the training waveforms into shards.
-
-    Unless it is set, their number grows with the root of the number of mini-batches, so more data gives
-    both more parallelism and more steps between two averages. It does not depend on the cluster.
-    """
-    balanced = math.isqrt(n_train // settings.network.batch_size) // 2
-    needed = math.ceil(n_train * settings.segment_size / _MAX_SAMPLES_PER_SHARD)
-    n_shards = settings.network.shards or max(2, balanced, needed)
+    """Shuffle the training waveforms into shards, whose number depends on neither the data nor the cluster."""
+    n_shards, advisable = settings.network.shards, math.ceil(n_train * settings.segment_size / _MAX_SAMPLES_PER_SHARD)
+    if advisable > n_shards:
+        logger.warning("Training in only %d tasks; set network.shards to %d or more for this data", n_shards, advisable)
     drawn = train.select("wave", LABEL, F.xxhash64(F.lit(settings.seed), *SEGMENT_KEY).alias("draw"))
     return materialize(drawn.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw"))
 

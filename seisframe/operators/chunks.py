@@ -6,6 +6,8 @@ and first position are exact copies; otherwise the chunks of a run do not overla
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,10 +44,10 @@ def misaligned_chunks(chunks: DataFrame) -> DataFrame:
     return _with_status(chunks.where(~is_aligned())).select(*chunks.columns, "status")
 
 
-def chunk_samples(chunks: DataFrame) -> DataFrame:
-    """One row per sample of aligned chunks, with its values unchanged."""
-    unrolled = chunks.select(*CHUNK_KEY, F.posexplode(F.arrays_zip(AMPLITUDE, LABEL)).alias("offset", "sample"))
-    return unrolled.selectExpr("run_id", "first_idx + offset AS sample_idx", "sample.*")
+def chunk_samples(chunks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per sample of aligned chunks, with its values unchanged and its chunk's columns ``keep``."""
+    unrolled = chunks.select(*CHUNK_KEY, *keep, F.posexplode(F.arrays_zip(AMPLITUDE, LABEL)).alias("offset", "sample"))
+    return unrolled.selectExpr("run_id", "first_idx + offset AS sample_idx", "sample.*", *keep)
 
 
 def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
@@ -71,20 +73,23 @@ def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def chunk_features(chunks: DataFrame, size: int) -> DataFrame:
-    """The rows of ``segment_features`` from aligned chunks without copies; only the amplitudes are unrolled."""
+def chunk_features(chunks: DataFrame, size: int, *, has_copies: bool = False) -> DataFrame:
+    """The rows of ``segment_features`` from aligned chunks; only the amplitudes are unrolled.
+
+    With ``has_copies``, these count once, at the price of shuffling the amplitudes.
+    """
     samples = (
-        segment_pieces(chunks, size)
+        _distinct_pieces(chunks, size, has_copies)
         .select(*SEGMENT_KEY, "start", LABEL, F.posexplode("amplitudes").alias("offset", AMPLITUDE))
         .withColumn("sample_idx", F.expr(f"segment_id * {size} + start + offset"))
     )
     return segment_features(samples, size)
 
 
-def chunk_waveforms(chunks: DataFrame, size: int) -> DataFrame:
-    """The rows of ``segment_waveforms`` from aligned chunks without copies, which are only cut and joined."""
+def chunk_waveforms(chunks: DataFrame, size: int, *, has_copies: bool = False) -> DataFrame:
+    """The rows of ``segment_waveforms`` from aligned chunks, which are only cut and joined."""
     joined = (
-        segment_pieces(chunks, size)
+        _distinct_pieces(chunks, size, has_copies)
         .groupBy(*SEGMENT_KEY)
         .agg(
             F.expr("flatten(sort_array(collect_list((start, amplitudes))).amplitudes) AS wave"),
@@ -127,6 +132,11 @@ def first_missing_idx(size: int) -> Column:
     return F.expr(f"segment_id * {size} + {reach}")
 
 
+def _distinct_pieces(chunks: DataFrame, size: int, has_copies: bool) -> DataFrame:
+    pieces = segment_pieces(chunks, size)
+    return pieces.dropDuplicates([*SEGMENT_KEY, "start"]) if has_copies else pieces
+
+
 def _with_status(chunks: DataFrame) -> DataFrame:
     status = F.expr(
         "CASE WHEN n_amplitudes IS NULL OR n_labels IS NULL THEN 'missing_list'"

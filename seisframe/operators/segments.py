@@ -11,15 +11,16 @@ aggregated in the task that reads them, so little crosses a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from seisframe.columns import AMPLITUDE, LABEL, SEGMENT_KEY
+from seisframe.columns import AMPLITUDE, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import SEGMENT_SIZE
-from seisframe.functions.numbers import finite_or_null, interpolate, population_std
+from seisframe.functions.numbers import finite_or_null, interpolate, is_finite, population_std
 
 QUANTILES = {"median": 0.5, "p01": 0.01, "p99": 0.99}
 
@@ -28,39 +29,69 @@ _WORDS_PER_STRIP = 8
 _STRIP = _SAMPLES_PER_WORD * _WORDS_PER_STRIP
 
 
-def segment_features(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
-    """One row per full segment with its seven exact statistics and its label."""
-    return segment_features_by_size(samples, [size]).drop("segment_size")
+def segment_features(
+    samples: DataFrame,
+    size: int = SEGMENT_SIZE,
+    extra: Mapping[str, Column] | None = None,
+    within: Sequence[Column | str] = (),
+) -> DataFrame:
+    """One row per full segment with its seven exact statistics, the ``extra`` aggregates and its label.
 
+    Amplitudes may be of any numeric type, and keep their fractions. ``extra`` and ``within`` are those of
+    ``aggregate_segments``::
 
-def segment_features_by_size(samples: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """``segment_features`` for several sizes from one scan, told apart by ``segment_size``.
+        segment_features(samples, 150_000, extra={"kurtosis": F.kurtosis("acoustic_data")})
+    """
+    if extra or samples.isStreaming or not _holds_whole_numbers(samples):
+        _require_free_names(extra or {}, SEGMENT_FEATURES)
+        return aggregate_segments(samples, size, {**_feature_aggregates(), **(extra or {})}, within)
+    counts = by_segment(samples.where(F.isnotnull(AMPLITUDE)), size, [*within, AMPLITUDE])
+    counts = counts.agg(F.count("*").alias("n"), last_label(size).alias("label"))
+    return _features_of_counts(counts.withColumn("segment_size", F.lit(size)), within).drop("segment_size")
 
-    Amplitudes are small whole numbers that repeat a lot. Counting each value first shrinks a
-    segment to a few dozen rows, from which all statistics follow exactly.
+
+def aggregate_segments(
+    samples: DataFrame, size: int, aggregates: Mapping[str, Column], within: Sequence[Column | str] = ()
+) -> DataFrame:
+    """One row per full segment with a column for each aggregate, and its label.
+
+    Aggregates may use any column of the samples, and see the amplitude as a double, so that no power of it
+    overflows; one that is not finite counts as missing. Spark computes them in part where the samples are
+    read, and no waveform is assembled.
+
+    ``within`` names further columns that are constant in each segment. If the samples are partitioned by
+    these and ``run_id`` already, nothing is shuffled.
     """
+    _require_free_names(aggregates, (*SEGMENT_KEY, LABEL))
+    readable = samples.withColumn(AMPLITUDE, F.col(AMPLITUDE).cast("double")).where(is_finite(AMPLITUDE))
+    named = F.struct(*[aggregate.alias(name) for name, aggregate in aggregates.items()]).alias("named")
+    return (
+        by_segment(readable, size, within)
+        .agg(F.count("*").alias("n_samples"), named, finite_or_null(last_label(size)).alias(LABEL))
+        .where(F.col("n_samples") == size)
+        .select(*SEGMENT_KEY, "named.*", LABEL)
+    )
+
+
+def segment_features_by_size(samples: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """``segment_features`` of whole-number amplitudes for several sizes from one scan, with their ``segment_size``."""
     sizes = sorted(set(sizes))
     counts = (
-        samples.where(F.isnotnull(AMPLITUDE))
+        require_whole_numbers(samples)
+        .where(F.isnotnull(AMPLITUDE))
         .groupBy("run_id", *[F.expr(f"sample_idx div {size} AS id_{size}") for size in sizes], AMPLITUDE)
         .agg(F.count("*").alias("n"), *[last_label(size).alias(f"label_{size}") for size in sizes])
     )
     views = ", ".join(f"({size} AS segment_size, id_{size} AS segment_id, label_{size} AS label)" for size in sizes)
-    summaries = (
-        counts.selectExpr("run_id", f"bigint({AMPLITUDE}) AS value", "n", f"inline(array({views}))")
-        .groupBy("segment_size", *SEGMENT_KEY)
-        .agg(
-            F.expr("sum(n) AS n_samples"),
-            F.expr("sum(n * value) AS total"),
-            F.expr("sum(n * value * value) AS squares"),
-            F.expr("max(value) AS max"),
-            F.expr("min(value) AS min"),
-            F.percentile("value", list(QUANTILES.values()), F.col("n")).alias("quantiles"),
-            finite_or_null(F.max("label")).alias(LABEL),
-        )
-        .where("n_samples = segment_size")
-    )
-    return summaries.select("segment_size", *SEGMENT_KEY, *_feature_columns(), LABEL)
+    return _features_of_counts(counts.selectExpr("run_id", AMPLITUDE, "n", f"inline(array({views}))"))
+
+
+def require_whole_numbers(samples: DataFrame) -> DataFrame:
+    """Pass samples on, unless their amplitudes have fractions that exact integer arithmetic would cut off."""
+    if not _holds_whole_numbers(samples):
+        found = samples.schema[AMPLITUDE].dataType.simpleString()
+        raise TypeError(f"This operator needs whole-number amplitudes, not {found}; segment_features takes any")
+    return samples
 
 
 def with_wave_totals(rows: DataFrame) -> DataFrame:
@@ -85,7 +116,7 @@ def segment_totals(samples: DataFrame, size: int) -> DataFrame:
     This is the cheapest way to learn which segments exist.
     """
     return (
-        by_segment(samples, size)
+        by_segment(require_whole_numbers(samples), size)
         .agg(finite_or_null(last_label(size)).alias(LABEL), *_sums())
         .where(F.col("n_samples") == size)
     )
@@ -96,16 +127,18 @@ def with_std(totals: DataFrame) -> DataFrame:
     return totals.select("*", _std())
 
 
-def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame:
+def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE, within: Sequence[str] = ()) -> DataFrame:
     """The rows of ``segment_totals``, each with its ``wave``: the 16-bit amplitudes in position order.
 
     Collecting single samples into lists would box and sort each one. Instead a plain hash
     aggregation packs 32 neighbours into a strip of eight 64-bit words, and only strips are collected.
+    ``within`` is that of ``aggregate_segments``.
     """
     offset = f"int(sample_idx % {size})"
     words = [f"word_{i}" for i in range(_WORDS_PER_STRIP)]
     strips = (
-        samples.where(F.isnotnull(AMPLITUDE))
+        require_whole_numbers(samples)
+        .where(F.isnotnull(AMPLITUDE))
         .selectExpr(
             "*",
             f"sample_idx div {size} AS segment_id",
@@ -113,7 +146,7 @@ def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame
             f"{offset} % {_STRIP} div {_SAMPLES_PER_WORD} AS word",
             f"shiftleft({AMPLITUDE} & 65535L, 16 * ({offset} % {_SAMPLES_PER_WORD})) AS bits",
         )
-        .groupBy(*SEGMENT_KEY, "strip")
+        .groupBy(*SEGMENT_KEY, *within, "strip")
         .agg(
             last_label(size).alias(LABEL),
             *_sums(),
@@ -128,7 +161,7 @@ def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE) -> DataFrame
     )
     return (
         strips.withColumn("amplitudes", F.expr(f"array({unpacked})"))
-        .groupBy(*SEGMENT_KEY)
+        .groupBy(*SEGMENT_KEY, *within)
         .agg(
             F.expr(f"slice(flatten(sort_array(collect_list((strip, amplitudes))).amplitudes), 1, {size}) AS wave"),
             finite_or_null(F.max(LABEL)).alias(LABEL),
@@ -148,9 +181,9 @@ def labelled(segments: DataFrame) -> DataFrame:
     return segments.where(F.isnotnull(LABEL))
 
 
-def by_segment(samples: DataFrame, size: int) -> GroupedData:
-    """Group samples by ``run_id`` and ``segment_id``."""
-    return samples.groupBy("run_id", F.expr(f"sample_idx div {size} AS segment_id"))
+def by_segment(samples: DataFrame, size: int, within: Sequence[Column | str] = ()) -> GroupedData:
+    """Group samples by ``run_id``, ``segment_id`` and the columns ``within``."""
+    return samples.groupBy("run_id", F.expr(f"sample_idx div {size} AS segment_id"), *within)
 
 
 def last_label(size: int) -> Column:
@@ -158,6 +191,47 @@ def last_label(size: int) -> Column:
     return F.expr(f"max(CASE WHEN sample_idx % {size} = {size - 1} THEN {LABEL} END)")
 
 
+def _holds_whole_numbers(samples: DataFrame) -> bool:
+    return isinstance(samples.schema[AMPLITUDE].dataType, IntegralType)
+
+
+def _require_free_names(aggregates: Mapping[str, Column], taken: Sequence[str]) -> None:
+    if clashes := [name for name in aggregates if name.lower() in taken]:
+        raise ValueError(f"The result has its own columns named {', '.join(clashes)}; choose other names")
+
+
+def _feature_aggregates() -> dict[str, Column]:
+    quantiles = F.percentile(AMPLITUDE, list(QUANTILES.values()))
+    moments = {"mean": F.avg, "std": F.stddev_pop, "max": F.max, "min": F.min}
+    return {
+        **{name: aggregate(AMPLITUDE) for name, aggregate in moments.items()},
+        **{name: quantiles[i] for i, name in enumerate(QUANTILES)},
+    }
+
+
+def _features_of_counts(counts: DataFrame, within: Sequence[Column | str] = ()) -> DataFrame:
+    """The statistics from the number ``n`` of each amplitude in each segment.
+
+    Amplitudes are small whole numbers that repeat a lot. Counting each value first shrinks a
+    segment to a few dozen rows, from which all statistics follow exactly.
+    """
+    summaries = (
+        counts.withColumn("value", F.col(AMPLITUDE).cast("long"))
+        .groupBy("segment_size", *SEGMENT_KEY, *within)
+        .agg(
+            F.expr("sum(n) AS n_samples"),
+            F.expr("sum(n * value) AS total"),
+            F.expr("sum(n * value * value) AS squares"),
+            F.expr("max(value) AS max"),
+            F.expr("min(value) AS min"),
+            F.percentile("value", list(QUANTILES.values()), F.col("n")).alias("quantiles"),
+            finite_or_null(F.max("label")).alias(LABEL),
+        )
+        .where("n_samples = segment_size")
+    )
+    return summaries.select("segment_size", *SEGMENT_KEY, *_feature_columns(), LABEL)
+
+
 def _sums() -> list[Column]:
     return [
         F.expr(f"count({AMPLITUDE}) AS n_samples"),

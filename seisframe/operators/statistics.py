@@ -1,7 +1,9 @@
 """A caller's own statistics per segment.
 
-A statistic is a function from a matrix of doubles, one waveform per row, to one number per row.
-It is independent of how segments are cut, so it also applies to waveforms from a live feed::
+Those that Spark's aggregate functions can state are best passed to ``segment_features`` as ``extra``;
+``shape_aggregates`` has examples. Others need a segment's samples in order. Such a statistic is a function
+from a matrix of doubles, one waveform per row, to one number per row. It is independent of how segments
+are cut, so it also applies to waveforms from a live feed::
 
     custom_statistics(waveforms, {"range": lambda waves: np.ptp(waves, axis=1)})
 """
@@ -12,10 +14,10 @@ import math
 from collections.abc import Callable, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seisframe.columns import SEGMENT_KEY
+from seisframe.columns import AMPLITUDE, SEGMENT_KEY
 from seisframe.functions.numbers import finite_or_null
 from seisframe.operators.arrays import map_rows
 from seisframe.operators.segments import QUANTILES
@@ -23,6 +25,21 @@ from seisframe.operators.segments import QUANTILES
 Statistic = Callable[[np.ndarray], np.ndarray]
 
 
+def shape_aggregates() -> dict[str, Column]:
+    """Aggregates for a segment's loudness, spikiness and drift, and for how often its sensor was overloaded."""
+    amplitude, position = F.col(AMPLITUDE), F.col("sample_idx")
+    loudness = F.sqrt(F.avg(amplitude * amplitude))
+    return {
+        "mean_abs": F.avg(F.abs(amplitude)),
+        "rms": loudness,
+        "crest_factor": F.try_divide(F.max(F.abs(amplitude)), loudness),
+        "skewness": F.skewness(amplitude),
+        "kurtosis": F.kurtosis(amplitude),
+        "net_change": F.max_by(amplitude, position) - F.min_by(amplitude, position),
+        "n_overloaded": F.count_if((amplitude <= -32_768) | (amplitude >= 32_767)),
+    }
+
+
 def custom_statistics(waveforms: DataFrame, statistics: Mapping[str, Statistic]) -> DataFrame:
     """One column per statistic beside the segment's key; null where its value is not finite."""
     functions = list(statistics.values())

@@ -1,11 +1,13 @@
 """Comparing results."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Accumulator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import MODEL_TABLES
@@ -62,3 +64,14 @@ def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str) -> None
             np.testing.assert_allclose(left, right, rtol=digits, atol=1e-11, err_msg=name)
         else:
             np.testing.assert_array_equal(left, right, err_msg=name)
+
+
+def plan_text(frame: DataFrame) -> str:
+    """A frame's physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """The scratch folders and checkpoints that exist at present."""
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    return {*shared.glob("*"), *shared.glob("*/rdd-*")}

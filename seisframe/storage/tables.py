@@ -44,11 +44,7 @@ def write_table(
     elif any(isinstance(field.dataType, ArrayType) for field in frame.schema):
         options = WIDE_ROWS
     save = partial(frame.write.save, format=file_format, partitionBy=list(partition_by), **options)
-
-    if files.exists(spark, path):
-        _replace(spark, folder, name, save)
-    else:
-        save(path)
+    save_as(spark, folder, name, save, _TABLE_TRACES)
     return spark.read.load(path, file_format, frame.schema, **options).select(*frame.columns)
 
 
@@ -67,13 +63,26 @@ def write_tables(
     return dict(zip(tables, in_parallel(spark, [partial(write, name) for name in tables])))
 
 
-def _replace(spark: SparkSession, folder: str, name: str, save: Callable[[str], None]) -> None:
-    path, replaced = files.join(folder, name), files.join(folder, "_replaced")
-    if not files.matching(spark, path, _TABLE_TRACES) and files.size_in_bytes(spark, path):
-        raise StorageError(f"'{path}' holds something other than a table; it is left as it is")
+def save_as(spark: SparkSession, folder: str, name: str, save: Callable[[str], None], traces: str) -> None:
+    """Let ``save`` write the folder ``name``; an earlier one gives way only once that has succeeded.
+
+    The earlier one must be empty or hold something that matches the glob pattern ``traces``.
+    """
+    path = files.join(folder, name)
+    if not files.exists(spark, path):
+        save(path)
+        return
+    if not files.matching(spark, path, traces) and files.size_in_bytes(spark, path):
+        raise StorageError(f"'{path}' holds something other than an earlier result; it is left as it is")
     with files.TemporaryFolder(spark, folder, "_incoming") as incoming:
         save(files.join(incoming, name))
-        files.make_folder(spark, replaced)
-        version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        files.move(spark, path, files.join(replaced, f"{name}-{version}"))
+        set_aside(spark, folder, name)
         files.move(spark, files.join(incoming, name), path)
+
+
+def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+    """Keep a result that is no longer current below ``_replaced``, where readers do not look."""
+    replaced = files.join(folder, "_replaced")
+    files.make_folder(spark, replaced)
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    files.move(spark, files.join(folder, name), files.join(replaced, f"{name}-{version}"))

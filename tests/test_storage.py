@@ -17,9 +17,9 @@ from seisframe.plans import catalog, catalog_sql, signal, signal_sql
 from seisframe.session import small_frame, with_options
 from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.batches import KeyedTable
-from seisframe.storage.scratch import scratch_folder
+from seisframe.storage.scratch import materialize, scratch_folder, scratch_scope, stage, stage_outcome
 from seisframe.storage.tables import write_table
-from tests.helpers import assert_same_rows, rows_of, run_sql, with_row_counter
+from tests.helpers import assert_same_rows, rows_of, run_sql, scratch_entries, with_row_counter
 
 
 def test_a_table_is_replaced_and_kept_but_a_foreign_folder_is_left_alone(spark, tmp_path):
@@ -53,6 +53,15 @@ def test_scratch_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert folder.is_dir() and str(folder.parent) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_scope_releases_its_own_scratch_data_and_no_other(spark):
+    older = stage(spark.range(3))
+    before = scratch_entries(spark)
+    with scratch_scope():
+        outcome = stage_outcome(spark, lambda: materialize(stage(older)))
+        assert len(scratch_entries(spark) - before) == 1 and outcome.count() == 3
+    assert scratch_entries(spark) <= before and older.count() == 3
+
+
 def test_a_session_can_be_copied_after_a_second_builder_left_start_up_options_in_it(spark, conf):
     conf("spark.sql.shuffle.partitions", 5)
     rebuilt = SparkSession.builder.config("spark.executor.memory", "3g").getOrCreate()

@@ -1,4 +1,4 @@
-"""One way in for the signal jobs: signal CSV files, a ``.parquet`` table of such files or one of samples.
+"""One way in for the signal jobs: CSV files, a ``.parquet`` table of such files or of samples, or a sample store.
 
 With ``strict``, raw files are validated first and the first invalid one fails the read.
 """
@@ -7,42 +7,54 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seisframe.columns import AMPLITUDE, LABEL
 from seisframe.operators.chunks import chunk_features, chunk_samples, chunk_waveforms
 from seisframe.operators.segments import segment_features, segment_waveforms
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks, signal_chunks
-from seisframe.sources.tables import read_as
+from seisframe.sources.signal_scan import scan_signal_folder
 from seisframe.sources.text_blocks import is_table
 from seisframe.storage import files
+from seisframe.storage.sample_store import SampleStore
 
 
 def read_samples(spark: SparkSession, path: str, *, strict: bool = False) -> DataFrame:
     """Read a signal as indexed samples."""
-    if _holds_samples(spark, path):
-        return read_as(spark, path, "acoustic_samples")
-    return chunk_samples(_file_chunks(spark, path, strict))
+    rows = _samples_or_chunks(spark, path, strict)
+    return rows if _are_samples(rows) else chunk_samples(rows)
 
 
 def read_features(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
     """Read a signal as the rows of ``segment_features``."""
-    if _holds_samples(spark, path):
-        return segment_features(read_as(spark, path, "acoustic_samples"), size)
-    return chunk_features(_file_chunks(spark, path, strict), size)
+    if store := _store_of(spark, path, size):
+        return store.features()
+    rows = _samples_or_chunks(spark, path, strict)
+    return segment_features(rows, size) if _are_samples(rows) else chunk_features(rows, size)
 
 
 def read_waveforms(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
     """Read a signal as the rows of ``segment_waveforms``."""
-    if _holds_samples(spark, path):
-        return segment_waveforms(read_as(spark, path, "acoustic_samples"), size)
-    return chunk_waveforms(_file_chunks(spark, path, strict), size)
+    if store := _store_of(spark, path, size):
+        return store.waveforms()
+    rows = _samples_or_chunks(spark, path, strict)
+    return segment_waveforms(rows, size) if _are_samples(rows) else chunk_waveforms(rows, size)
 
 
-def _holds_samples(spark: SparkSession, path: str) -> bool:
+def _samples_or_chunks(spark: SparkSession, path: str, strict: bool) -> DataFrame:
+    """Files that are rows of a table are parsed whole, into chunks; everything else comes as samples."""
     files.require(spark, path, "signal input")
-    return is_table(path) and "sample_idx" in spark.read.parquet(str(path)).columns
+    if store := SampleStore.find(spark, path):
+        return store.samples().drop("segment_id", "file_no")
+    if is_table(path) and _are_samples(table := spark.read.parquet(str(path))):
+        return table.selectExpr("bigint(run_id)", "bigint(sample_idx)", AMPLITUDE, f"double({LABEL})")
+    if strict:
+        check_signal_files(read_signal_blocks(spark, path), strict=True)
+    return signal_chunks(read_signal_blocks(spark, path)) if is_table(path) else scan_signal_folder(spark, path)
 
 
-def _file_chunks(spark: SparkSession, path: str, strict: bool) -> DataFrame:
-    blocks = read_signal_blocks(spark, path)
-    if strict:
-        check_signal_files(blocks, strict=True)
-    return signal_chunks(blocks)
+def _are_samples(rows: DataFrame) -> bool:
+    return "sample_idx" in rows.columns
+
+
+def _store_of(spark: SparkSession, path: str, size: int) -> SampleStore | None:
+    store = SampleStore.find(spark, path)
+    return store if store and store.segment_size == size else None

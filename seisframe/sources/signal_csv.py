@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,42 +33,56 @@ def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
     """
     files.require(spark, path, "signal input")
     if text_blocks.is_table(path):
-        name = F.format_string("run %d, file %d (file_id %d)", "run_id", "file_no", "file_id")
-        return text_blocks.blocks_of_contents(read_as(spark, path, "signal_files").withColumn("file_name", name))
+        return text_blocks.blocks_of_contents(read_file_table(spark, path))
+    return with_runs(text_blocks.blocks_of_folder(spark, path))
 
+
+def read_file_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table with one signal file per row, and give each a ``file_name`` for messages."""
+    name = F.format_string("run %d, file %d (file_id %d)", "run_id", "file_no", "file_id")
+    return read_as(spark, path, "signal_files").withColumn("file_name", name)
+
+
+def with_runs(rows: DataFrame) -> DataFrame:
+    """Add the ``run_id`` and ``file_no`` that ``read_signal_blocks`` derives from a ``file_name`` below a folder."""
     subfolder = F.regexp_extract("file_name", r"\A(.*)/", 1)
     numbered_run = F.regexp_extract(subfolder, _RUN_FOLDER, 1).try_cast("long")
-    blocks = text_blocks.blocks_of_folder(spark, path).withColumns(
+    rows = rows.withColumns(
         {
             "run_id": F.when(subfolder == "", 0).otherwise(F.coalesce(numbered_run, F.xxhash64(subfolder))),
             "file_no": text_blocks.natural_order("file_name"),
         }
     )
-    folders = blocks.groupBy("run_id").agg(F.min(subfolder).alias("one"), F.max(subfolder).alias("other"))
+    folders = rows.groupBy("run_id").agg(F.min(subfolder).alias("one"), F.max(subfolder).alias("other"))
     if clash := folders.where("one != other").orderBy("run_id").first():
         raise InvalidFileError(f"The folders '{clash.one or '.'}' and '{clash.other}' both hold run {clash.run_id}")
-    return blocks
+    return rows
+
+
+def report_wrong_header(file_name: str | None) -> None:
+    """Warn of files that hold no samples because of their header, if there is an example."""
+    if file_name:
+        logger.warning("Passing over signal files with a wrong or missing header, such as '%s'", file_name)
 
 
-def signal_chunks(blocks: DataFrame) -> DataFrame:
+def signal_chunks(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse each block into a chunk whose ``first_idx`` counts its run's samples, across file borders.
 
     The text is read and parsed once. Only the blocks' lengths are put in order, and the parsed blocks
     learn their positions from a join. An unreadable amplitude or label is null and keeps its position.
-    Files with a wrong header hold no samples.
+    Files with a wrong header hold no samples. A chunk also has its block's columns ``keep``.
     """
     block_key = ["file_id", "first_line"]
     described = ["run_id", "file_no", "file_name", "header_ok", *block_key]
-    parsed = materialize(_with_layout(blocks).select(*described, _samples()))
+    parsed = materialize(_with_layout(blocks).select(*dict.fromkeys([*described, *keep]), _samples()))
     sizes = materialize(parsed.select(*described, F.size(f"samples.{AMPLITUDE}").alias("n_lines")))
     n_blocks, unreadable = sizes.selectExpr("count(*)", "min(file_name) FILTER (WHERE NOT header_ok)").first()
-    if unreadable:
-        logger.warning("Passing over signal files with a wrong or missing header, such as '%s'", unreadable)
+    report_wrong_header(unreadable)
 
     order = ["file_no", "first_line"]
     starts = with_running_total(sizes.where("n_lines > 0"), "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
     placed = parsed.join(broadcast_if_small(starts.select(*block_key, "first_idx"), n_blocks), block_key)
-    return placed.select(*CHUNK_KEY, "samples.*")
+    return placed.select(*CHUNK_KEY, "samples.*", *keep)
 
 
 def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -92,6 +92,19 @@ def blocks_of_folder(spark: SparkSession, path: str, only: Sequence[str] = ()) -
     return with_file_identity(blocks, path).unionByName(without_lines)
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> DataFrame:
+    """Scan the files below some paths whose names match a glob pattern, a row per line; a CR is left on its line."""
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+
+
+def list_files(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> DataFrame:
+    """The ``path`` of each file that ``read_lines`` reads, empty ones too. Others are reported in the log."""
+    listed = read_lines(spark, paths, names).inputFiles()
+    if others := set(read_lines(spark, paths, "*").inputFiles()).difference(listed):
+        logger.warning("Passing over %d files that are not named like CSV files, such as %s", len(others), min(others))
+    return small_frame(spark, [(name,) for name in listed], "path string")
+
+
 def with_file_identity(rows: DataFrame, folder: str) -> DataFrame:
     """Replace the URI in ``path`` by ``file_id`` and ``file_name``, which survive moving the folder."""
     root = files.absolute(rows.sparkSession, folder).rstrip("/")
@@ -116,17 +129,13 @@ def natural_order(name: str) -> Column:
 
 def _stage_blocks(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Store the blocks of lines, which fixes how the files were split, and list the files, empty ones too."""
-    reader = with_options(spark, _UNMEASURED_BATCHES).read
-    raw = reader.text(paths, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=CSV_NAMES)
-    listed = raw.inputFiles()
-    if others := set(spark.read.text(paths, recursiveFileLookup=True).inputFiles()).difference(listed):
-        logger.warning("Passing over %d files that are not named like CSV files, such as %s", len(others), min(others))
+    raw = read_lines(with_options(spark, _UNMEASURED_BATCHES), paths)
     packed = (
         raw.selectExpr("input_file_name() AS path", "input_file_block_start() AS split_start", "value")
         .where(~F.col("value").isin("", "\r"))
         .mapInArrow(_pack_lines, "path string, split_start long, block_no long, n_lines long, top string, text string")
     )
-    return stage(packed, spark), small_frame(spark, [(name,) for name in listed], "path string")
+    return stage(packed, spark), list_files(spark, paths)
 
 
 def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Reading folders of raw CSV files. All file contents are made up for the tests."""
 
 import gzip
+import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,12 +14,13 @@ from seisframe.jobs.catalog import load_catalog
 from seisframe.jobs.signal import index_signal, load_waveforms
 from seisframe.operators import partitioning
 from seisframe.plans import catalog, catalog_sql, signal, signal_sql
+from seisframe.session import small_frame
 from seisframe.sources import text_blocks
 from seisframe.sources.catalog_csv import check_headers, read_catalog_blocks
 from seisframe.sources.samples import read_samples
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks
-from seisframe.sources.tables import table_path
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from seisframe.sources.tables import SCHEMAS, table_path
+from tests.helpers import assert_same_rows, plan_text, rows_of, run_sql
 
 HEADER = "acoustic_data,time_to_failure"
 
@@ -77,6 +80,32 @@ def test_positions_are_exact_across_splits_and_compressed_files(spark, conf, man
     assert rows_of(read_samples(spark, str(tmp_path))) == [(0, i, i, i + 0.5) for i in range(start)]
 
 
+def test_a_folder_is_scanned_without_python_or_a_shuffle_whatever_happens_to_the_splits_later(spark, conf, tmp_path):
+    conf("spark.sql.files.maxPartitionBytes", 3_000)
+    write(tmp_path / "train.csv", "\n".join(["time_to_failure,acoustic_data", *(f"0.5,{i}" for i in range(5_000))]))
+    samples = read_samples(spark, str(tmp_path))
+    conf("spark.sql.files.maxPartitionBytes", 7_001)
+    assert not re.search("Python|Arrow|Exchange (hash|range)|Sort", plan_text(samples))
+    assert rows_of(samples) == [(0, i, i, 0.5) for i in range(5_000)]
+
+
+def test_the_folder_scan_and_the_table_parser_agree_on_garbled_lines(spark, tmp_path):
+    generator, signs = random.Random(4), [*"0123456789" * 3, *",,,,,,..+-eE \t\r\x7fxXpdfN٣", "0x", "inf", "NaN"]
+    lines = ["".join(generator.choices(signs, k=generator.randint(0, 7))) for _ in range(30_000)]
+    content = "\n".join([HEADER, *lines, "1,0x1p3", "5\r\r", "1,-Infinity", "32768,1", "-32768,-.0"])
+    write(tmp_path / "raw" / "garbled.csv", content)
+    small_frame(spark, [(1, 0, 0, content)], SCHEMAS["signal_files"]).write.parquet(str(tmp_path / "raw.parquet"))
+    assert_same_rows(*(read_samples(spark, str(tmp_path / name)).toArrow() for name in ("raw", "raw.parquet")))
+
+
+def test_a_file_that_gains_lines_between_the_two_scans_fails_the_read(spark, tmp_path):
+    write(tmp_path / "train.csv", f"{HEADER}\n100,1.5\n")
+    samples = read_samples(spark, str(tmp_path))
+    write(tmp_path / "train.csv", f"{HEADER}\n1,1\n2,2\n")
+    with pytest.raises(Exception, match="changed while it was read"):
+        samples.collect()
+
+
 def test_large_files_in_a_table_are_cut_into_blocks_without_changing_a_line(spark, odd_tables, monkeypatch):
     monkeypatch.setattr(text_blocks, "_MAX_UNCUT_BYTES", 0)
     monkeypatch.setattr(text_blocks, "_LINES_PER_BLOCK", 2)

@@ -9,13 +9,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.models import trees
-from seisframe.models.spark_ml import GBTRegressor, trees_of
+from seisframe.models.spark_ml import GBTRegressor, counted_trees_of
 from seisframe.operators.arrays import sum_over_partitions
 from seisframe.operators.partitioning import lay_out_for_passes
 from seisframe.session import small_frame
@@ -45,10 +46,21 @@ def fit_boosting(train: DataFrame, settings: Settings) -> BoostingFit:
     if not n_train:
         return BoostingFit(trees.untrained(BOOSTING_LAYOUT, options.n_rounds), dict.fromkeys(SEGMENT_FEATURES, 0.0), 0)
 
-    columns = train.select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
-    rows = lay_out_for_passes(columns, SEGMENT_KEY, n_train, _SEGMENTS_PER_TASK)
-    fitted = GBTRegressor(
+    fitted = fit_regressor(train, n_train, settings)
+    unweighted, counts = counted_trees_of(train.sparkSession, fitted, BOOSTING_LAYOUT, "amount")
+    tree_of_node = unweighted.tree_of_node()
+    # Gains are only comparable on one scale: the first tree is fitted to the label, the others to twice the residual.
+    _, gains = _gains_by_feature(unweighted, counts, unweighted.values[:, 0] / np.where(tree_of_node == 0, 1, 2))
+    model = replace(unweighted, values=unweighted.values * np.array(fitted.treeWeights)[tree_of_node, None])
+    return BoostingFit(model, dict(zip(SEGMENT_FEATURES, _shares(gains).tolist())), n_train)
+
+
+def fit_regressor(train: DataFrame, n_train: int, settings: Settings) -> GBTRegressionModel:
+    """Spark ML's own model of at least one counted training segment. It scores what ``feature_assembler`` makes."""
+    options, columns = settings.boosting, train.select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
+    return GBTRegressor(
         labelCol=LABEL,
+        predictionCol="predicted",
         lossType="squared",
         maxIter=options.n_rounds,
         # Spark ML fits each tree to twice the residual, so half the step gives the stated rate.
@@ -56,12 +68,40 @@ def fit_boosting(train: DataFrame, settings: Settings) -> BoostingFit:
         maxDepth=options.max_depth,
         maxBins=options.max_bins,
         seed=settings.seed,
-    ).fit(VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features").transform(rows))
+    ).fit(feature_assembler().transform(lay_out_for_passes(columns, SEGMENT_KEY, n_train, _SEGMENTS_PER_TASK)))
+
+
+def feature_assembler() -> VectorAssembler:
+    """The stage that puts the seven statistics into the vector ``features``, in the order that models expect."""
+    return VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features")
+
+
+def measure_gains(segments: DataFrame, model: trees.Trees) -> DataFrame:
+    """Per feature, how much its splits lower the squared error of labelled segments; the most important first.
+
+    Each tree is judged on the residuals that the trees before it leave, and a split counts only if segments
+    reach both its children. ``importance`` is the feature's share of the ``mean_gain`` per split, which does
+    not favour features that are split often, as ``total_gain`` does. One pass sums the residuals per node.
+    """
+    route, amounts, n_nodes = model.router(), model.values[:, 0], len(model.feature)
 
-    unweighted = trees_of(train.sparkSession, fitted, BOOSTING_LAYOUT, "amount")
-    weights = np.array(fitted.treeWeights)[unweighted.tree_of_node(), None]
-    importances = dict(zip(SEGMENT_FEATURES, fitted.featureImportances.toArray().tolist()))
-    return BoostingFit(replace(unweighted, values=unweighted.values * weights), importances, n_train)
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((2, n_nodes))
+        for batch in batches:
+            leaves = route(np.column_stack(batch.columns[:-1]))
+            earlier = np.pad(amounts.take(leaves), ((0, 0), (1, 0))).cumsum(axis=1)[:, :-1]
+            residuals = batch.column(LABEL).to_numpy()[:, None] - earlier
+            sums += [np.bincount(leaves.ravel(), weights, n_nodes) for weights in (None, residuals.ravel())]
+        return sums
+
+    sums = sum_over_partitions(segments.select(*SEGMENT_FEATURES, LABEL), partial_sum, 2 * n_nodes).reshape(2, n_nodes)
+    for nodes in reversed(model.split_levels()):
+        sums[:, nodes] = sums[:, model.children[nodes]].sum(axis=2)
+    n_splits, total = _gains_by_feature(model, sums[0], sums[1] / np.maximum(sums[0], 1))
+    mean = total / np.maximum(n_splits, 1)
+    rows = sorted(zip(SEGMENT_FEATURES, n_splits, total, mean, _shares(mean)), key=lambda row: (-row[-1], row[0]))
+    schema = "feature string, n_splits long, total_gain double, mean_gain double, importance double"
+    return small_frame(segments.sparkSession, rows, schema)
 
 
 def boosting_prediction(model: trees.Trees) -> Column:
@@ -123,6 +163,21 @@ def refit_leaves(train: DataFrame, model: trees.Trees, learning_rate: float) ->
     return replace(model, values=amounts[:, None])
 
 
+def _gains_by_feature(model: trees.Trees, counts: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's number of splits and their summed gain, from each node's number of cases and mean residual."""
+    splits = np.flatnonzero((model.feature != trees.LEAF) & (counts[model.children] > 0).all(axis=1))
+    left, right = model.children[splits].T
+    # Equal residuals have means that differ by rounding alone, which is no gain.
+    step = np.where(np.isclose(means[left], means[right], rtol=1e-12, atol=0), 0, means[left] - means[right])
+    gains = counts[left] * counts[right] / counts[splits] * step**2
+    features, n_features = model.feature[splits], len(SEGMENT_FEATURES)
+    return np.bincount(features, minlength=n_features), np.bincount(features, gains, n_features).astype(np.float64)
+
+
+def _shares(values: np.ndarray) -> np.ndarray:
+    return values / (values.sum() or 1)
+
+
 def _leaf_overlaps(
     cases: DataFrame, model: trees.Trees, amounts: np.ndarray, leaves: np.ndarray, owners: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -44,6 +44,13 @@ class GBTRegressor(regression.GBTRegressor):
 
 def trees_of(spark: SparkSession, model: MLWritable, layout: TreeLayout, output: str) -> Trees:
     """Read the trees of a fitted ensemble that predicts one of the layout's outputs from its saved form."""
+    return counted_trees_of(spark, model, layout, output)[0]
+
+
+def counted_trees_of(
+    spark: SparkSession, model: MLWritable, layout: TreeLayout, output: str
+) -> tuple[Trees, np.ndarray]:
+    """``trees_of``, and the number of training cases that reached each node."""
     path = files.join(scratch_folder(spark, "ensemble"), "model")
     model.save(path)
     nodes = (
@@ -53,6 +60,7 @@ def trees_of(spark: SparkSession, model: MLWritable, layout: TreeLayout, output:
             "* EXCEPT (prediction, impurityStats, split)",
             # A bootstrap of very few rows can come up empty. Spark ML's tree then predicts 0; ours abstains.
             "if(impurityStats[0] > 0, prediction, NULL) AS prediction",
+            "impurityStats[0] AS n_cases",
             f"bigint(if(leftChild < 0, {LEAF}, split.featureIndex)) AS feature",
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
         )
@@ -62,7 +70,7 @@ def trees_of(spark: SparkSession, model: MLWritable, layout: TreeLayout, output:
     sizes = np.bincount(nodes["treeID"].to_numpy())
     values = np.full((len(nodes), len(layout.outputs)), np.nan)
     values[:, layout.outputs.index(output)] = nodes["prediction"].to_numpy()
-    return link_nodes(
+    linked = link_nodes(
         layout,
         numbers=np.arange(1, len(sizes) + 1),
         sizes=sizes,
@@ -71,3 +79,4 @@ def trees_of(spark: SparkSession, model: MLWritable, layout: TreeLayout, output:
         children=np.column_stack([nodes["leftChild"].to_numpy(), nodes["rightChild"].to_numpy()]),
         values=values,
     )
+    return linked, nodes["n_cases"].to_numpy()

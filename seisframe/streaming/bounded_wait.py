@@ -24,8 +24,8 @@ from seisframe.storage import files
 from seisframe.storage.batches import KeyedTable
 from seisframe.storage.scratch import briefly_staged, materialize
 from seisframe.storage.segments import SegmentStore
-from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import LiveJob, checkpointed, counting_losses, pin_segment_size
+from seisframe.streaming.feeds import chunk_arrivals, distinct_chunks
+from seisframe.streaming.live_job import LiveJob, pin_segment_size, store_batches
 
 _COUNTS = ("n_chunks", "n_late_chunks", "n_late_samples", "n_segments")
 # A batch may end amid chunks that arrived together, so the front before the last arrival is kept too.
@@ -37,9 +37,9 @@ def live_lateness(chunks: DataFrame, output_dir: str, settings: Settings) -> Liv
     """Run a ``BoundedWaitSegmenter`` on a stream of chunks; the job's result is its ``lateness``."""
     pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
     segmenter = BoundedWaitSegmenter(chunks.sparkSession, output_dir, settings)
-    counted = distinct_chunks(chunks.where(is_aligned()), settings.horizon)
-    job = LiveJob(checkpointed(counted, output_dir, "segments").foreachBatch(segmenter.apply), segmenter.lateness)
-    return counting_losses(job, chunks.sparkSession, output_dir, "segments", settings)
+    chunks = chunks.where(is_aligned())
+    counted, arrivals = distinct_chunks(chunks, settings.horizon), chunk_arrivals(chunks) if settings.horizon else None
+    return store_batches(counted, output_dir, "segments", segmenter.apply, segmenter.lateness, settings, arrivals)
 
 
 class BoundedWaitSegmenter:

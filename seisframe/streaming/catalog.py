@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import RECORD_KEY, REPORT_KEY
+from seisframe.config import Settings
 from seisframe.functions.dates import utc_date
 from seisframe.models.forest import PREDICTIONS, with_forest_predictions
 from seisframe.models.trees import Trees
@@ -14,20 +15,20 @@ from seisframe.session import small_frame
 from seisframe.sources.catalog_csv import catalog_blocks, catalog_records, check_headers
 from seisframe.sources.tables import SCHEMAS
 from seisframe.sources.text_blocks import blocks_of_folder
-from seisframe.storage import files
-from seisframe.storage.batches import BatchTable
-from seisframe.streaming.live_job import LiveJob, append_to, checkpointed, upsert_into
+from seisframe.streaming.live_job import LiveJob, append_to, store_batches, table_like, upsert_into
 
 
-def live_clean_events(file_rows: DataFrame, output_dir: str, csv_folder: str | None = None) -> LiveJob:
+def live_clean_events(
+    file_rows: DataFrame, output_dir: str, csv_folder: str | None = None, settings: Settings = Settings()
+) -> LiveJob:
     """Append the events of arriving CSV files to ``clean_events``, and invalid files to ``rejected_files``.
 
     The rows hold each file's ``content``, or name files in ``csv_folder``, which are then split among tasks.
     """
     spark = file_rows.sparkSession
     no_blocks = catalog_blocks(small_frame(spark, [], SCHEMAS["catalog_files"]))
-    events = BatchTable(spark, files.join(output_dir, "clean_events"), _events_of(no_blocks).schema)
-    rejected = BatchTable(spark, files.join(output_dir, "rejected_files"), _rejected_of(no_blocks).schema)
+    events = table_like(_events_of(no_blocks, settings), output_dir, "clean_events", settings)
+    rejected = table_like(_rejected_of(no_blocks), output_dir, "rejected_files", settings)
 
     def blocks_of(batch: DataFrame) -> DataFrame:
         if csv_folder is None:
@@ -37,10 +38,10 @@ def live_clean_events(file_rows: DataFrame, output_dir: str, csv_folder: str | N
 
     def store(batch: DataFrame, number: int) -> None:
         blocks = blocks_of(batch)
-        events.write(_events_of(blocks), number)
+        events.write(_events_of(blocks, settings), number)
         rejected.write(_rejected_of(blocks), number)
 
-    return LiveJob(checkpointed(file_rows, output_dir, "clean_events").foreachBatch(store), events.read)
+    return store_batches(file_rows, output_dir, "clean_events", store, events.read, settings)
 
 
 def live_drop_report(reports: DataFrame, output_dir: str) -> LiveJob:
@@ -50,14 +51,14 @@ def live_drop_report(reports: DataFrame, output_dir: str) -> LiveJob:
     return upsert_into(monthly, output_dir, "monthly_drop_report", ["report_month"])
 
 
-def live_forest_scores(reports: DataFrame, output_dir: str, model: Trees) -> LiveJob:
+def live_forest_scores(reports: DataFrame, output_dir: str, model: Trees, settings: Settings = Settings()) -> LiveJob:
     """Clean arriving reports and append a forest's predictions for them to ``forest_scores``."""
-    scored = with_forest_predictions(clean_events(reports), model)
+    scored = with_forest_predictions(clean_events(reports, loose_until=settings.loose_until), model)
     return append_to(scored.select(*REPORT_KEY, *PREDICTIONS.values()), output_dir, "forest_scores")
 
 
-def _events_of(blocks: DataFrame) -> DataFrame:
-    return clean_events(catalog_records(blocks), keep=RECORD_KEY)
+def _events_of(blocks: DataFrame, settings: Settings) -> DataFrame:
+    return clean_events(catalog_records(blocks), RECORD_KEY, settings.loose_until)
 
 
 def _rejected_of(blocks: DataFrame) -> DataFrame:

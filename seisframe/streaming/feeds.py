@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from seisframe.columns import CHUNK_KEY
+from seisframe.columns import AMPLITUDE, CHUNK_KEY
 from seisframe.operators.ordering import with_period
 from seisframe.sources.tables import SCHEMAS
 from seisframe.sources.text_blocks import CSV_NAMES, with_file_identity
 from seisframe.storage import files
 from seisframe.storage.tables import write_table
 from seisframe.streaming.live_job import LiveJob
+from seisframe.streaming.losses import arrivals_of, describe_samples
 
 logger = logging.getLogger(__name__)
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_CSV_FILES_PER_BATCH = 10_000
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,9 +33,12 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def read_csv_file_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``file_id`` and ``file_name`` of arriving CSV files, without reading them."""
+    """Stream the ``file_id`` and ``file_name`` of arriving CSV files, without reading them.
+
+    The names of a batch are collected to plan its scan, so batches are bounded even by default.
+    """
     files.require(spark, folder, "CSV feed")
-    reader = _reader(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = _reader(spark, files_per_batch or _CSV_FILES_PER_BATCH).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     arrivals = reader.load(str(folder), pathGlobFilter=CSV_NAMES)
     return with_file_identity(arrivals.selectExpr("_metadata.file_path AS path"), folder)
 
@@ -96,6 +101,12 @@ def distinct_chunks(chunks: DataFrame, horizon: str | None = None) -> DataFrame:
     return thinned.withWatermark("received_at", horizon).dropDuplicates([*CHUNK_KEY, "received_at"])
 
 
+def chunk_arrivals(chunks: DataFrame) -> DataFrame:
+    """The arrivals that ``distinct_chunks`` with a horizon may drop, for a job's account of losses."""
+    samples = describe_samples(F.col("first_idx"), F.coalesce(F.array_size(AMPLITUDE), F.lit(0)))
+    return arrivals_of(chunks, samples, F.col("received_at"))
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

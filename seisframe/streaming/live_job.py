@@ -1,18 +1,20 @@
-"""A streaming job that is ready to run, and the two usual ways for one to store its rows."""
+"""A streaming job that is ready to run, and the usual ways for one to store its rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from seisframe.config import Settings
 from seisframe.errors import StorageError
 from seisframe.storage import files
 from seisframe.storage.batches import KeyedTable
-from seisframe.streaming.losses import LossLog
+from seisframe.storage.compaction import CompactedTable
+from seisframe.storage.scratch import scratch_scope
+from seisframe.streaming.losses import LossLog, Store
 
 
 @dataclass(frozen=True)
@@ -25,35 +27,70 @@ class LiveJob:
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, then stop."""
-        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
-        if self.losses:
-            self.losses.await_last_report()
+        self.writer.trigger(availableNow=True).start().awaitTermination()
 
     def follow(self, interval: str = "10 seconds") -> StreamingQuery:
         """Keep processing in the background, looking for new input at every ``interval``."""
-        return self._start(self.writer.trigger(processingTime=interval))
+        return self.writer.trigger(processingTime=interval).start()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return self.losses.start(writer) if self.losses else writer.start()
 
-
-def counting_losses(job: LiveJob, spark: SparkSession, output_dir: str, name: str, settings: Settings) -> LiveJob:
-    """Let a job record in ``dropped/<name>`` what its ``horizon`` costs; without one, it loses nothing."""
-    return replace(job, losses=LossLog(spark, output_dir, name)) if settings.horizon else job
+def checkpoint_of(output_dir: str, name: str) -> str:
+    """Where the job that writes the table ``name`` keeps its progress and state."""
+    return files.join(output_dir, "checkpoints", name)
 
 
 def checkpointed(rows: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     """Start configuring a writer whose progress and state are kept beside its output."""
-    return rows.writeStream.option("checkpointLocation", files.join(output_dir, "checkpoints", name))
+    return rows.writeStream.option("checkpointLocation", checkpoint_of(output_dir, name))
 
 
 def pin_segment_size(spark: SparkSession, output_dir: str, size: int) -> None:
     """Record the size of the segments carried in an output folder, and refuse to resume with another."""
-    folder, marker = files.join(output_dir, "checkpoints"), f"segment_size={size}"
-    for path in files.matching(spark, folder, "segment_size=*"):
-        if not path.endswith(f"/{marker}"):
-            raise StorageError(f"The jobs in '{output_dir}' were started with {path.split('/')[-1]}, not {size}")
-    files.make_folder(spark, files.join(folder, marker))
+    pin_setting(spark, output_dir, "segment_size", str(size))
+
+
+def pin_setting(spark: SparkSession, output_dir: str, name: str, value: str) -> None:
+    """Record a setting that the state in an output folder depends on, and refuse to resume with another value."""
+    if (pinned := pinned_setting(spark, output_dir, name)) not in (None, value):
+        raise StorageError(f"The jobs in '{output_dir}' were started with {name}={pinned}, not {value}")
+    files.make_folder(spark, files.join(output_dir, "checkpoints", f"{name}={value}"))
+
+
+def pinned_setting(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    """The value that ``pin_setting`` recorded, if any."""
+    markers = files.matching(spark, output_dir, f"checkpoints/{name}=*")
+    return markers[0].rsplit("=", 1)[1] if markers else None
+
+
+def table_like(rows: DataFrame, output_dir: str, name: str, settings: Settings, *key: str) -> CompactedTable:
+    """The self-merging table ``name`` for batches of such rows."""
+    return CompactedTable(rows.sparkSession, files.join(output_dir, name), rows.schema, key, settings.max_pieces)
+
+
+def store_batches(
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    store: Store,
+    result: Callable[[], DataFrame],
+    settings: Settings,
+    arrivals: DataFrame | None = None,
+    output_mode: str = "append",
+) -> LiveJob:
+    """Hand each batch to ``store``, and release the scratch data that it makes.
+
+    A job that can drop late rows passes its ``arrivals_of``, and its losses go to ``dropped/<name>``.
+    """
+    losses = None
+    if arrivals is not None:
+        losses = LossLog(rows.sparkSession, output_dir, name, checkpoint_of(output_dir, name), settings.max_pieces)
+        rows, store = rows.unionByName(arrivals, allowMissingColumns=True), losses.around(store)
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, number)
+
+    return LiveJob(checkpointed(rows, output_dir, name).outputMode(output_mode).foreachBatch(process), result, losses)
 
 
 def append_to(rows: DataFrame, output_dir: str, name: str) -> LiveJob:
@@ -63,16 +100,7 @@ def append_to(rows: DataFrame, output_dir: str, name: str) -> LiveJob:
     return LiveJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
-def upsert_into(
-    rows: DataFrame,
-    output_dir: str,
-    name: str,
-    key: Sequence[str],
-    *,
-    output_mode: str = "update",
-    delete_if: Column | None = None,
-) -> LiveJob:
-    """Keep the latest row of each key in the table ``name``."""
+def upsert_into(rows: DataFrame, output_dir: str, name: str, key: Sequence[str]) -> LiveJob:
+    """Keep the latest row of each key of an aggregation in the table ``name``."""
     table = KeyedTable(rows.sparkSession, files.join(output_dir, name), rows.schema, key)
-    writer = checkpointed(rows, output_dir, name).outputMode(output_mode)
-    return LiveJob(writer.foreachBatch(lambda batch, number: table.upsert(batch, number, delete_if)), table.read)
+    return LiveJob(checkpointed(rows, output_dir, name).outputMode("update").foreachBatch(table.upsert), table.read)

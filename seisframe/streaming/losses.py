@@ -1,74 +1,91 @@
-"""An account of what a live job drops because of its ``horizon``."""
+"""An account of what a live job drops because it does not wait for ever.
+
+Spark discards late rows inside its stateful operators, and tells their number only after the batch is
+committed. So the key of every arrival also bypasses these operators. The sink holds it against the watermark
+that they used, and writes the losses together with the batch's results: a crash repeats both or neither.
+"""
 
 from __future__ import annotations
 
-import logging
-import threading
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seisframe.session import small_frame
 from seisframe.storage import files
-from seisframe.storage.batches import BatchTable
-
-logger = logging.getLogger(__name__)
+from seisframe.storage.compaction import CompactedTable
 
-# The name under which a stream observes the number of segments it gives up, and of the samples in them.
+# In a job's rows, a column of this name describes a segment that is given up, and is otherwise null.
 GIVEN_UP = "given_up"
 
-_SCHEMA = "batch_no long, n_late_rows long, n_given_up_segments long, n_given_up_samples long"
-_REPORT_WAIT_SECONDS = 120
+Store = Callable[[DataFrame, int], None]
+
+_ARRIVAL = "_arrival"
+_SCHEMA = "batch_no long, reason string, run_id long, first_idx long, n_rows long, n_samples long"
+
+
+def describe_samples(first_idx: Column, n_samples: Column) -> Column:
+    """What the account tells of some samples of a row's run: the position they start from, and their number."""
+    return F.struct("run_id", first_idx.alias("first_idx"), n_samples.cast("long").alias("n_samples"))
+
+
+def arrivals_of(rows: DataFrame, samples: Column, due: Column) -> DataFrame:
+    """Note each row of a feed with its ``describe_samples``. It is late once the watermark has reached ``due``."""
+    return rows.select(F.struct(samples.alias("samples"), F.unix_micros(due).alias("due")).alias(_ARRIVAL))
 
 
 class LossLog:
-    """The table ``dropped/<job>``, with a row for each batch that dropped anything.
+    """The table ``dropped/<job>``.
 
-    Spark discards late rows before a job sees them and tells only their number, after the batch. A late
-    row is a chunk or, in the jobs that keep state by segment, the piece of a chunk within one segment.
+    A late row is whatever the job's state takes in: a chunk, the piece of a chunk within one segment, or a
+    sample. A late copy counts too, as nothing remembers its original any more.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, job: str) -> None:
-        self._table = BatchTable(spark, files.join(output_dir, "dropped", job), _SCHEMA)
-        self._recorder: _Recorder | None = None
+    def __init__(self, spark: SparkSession, output_dir: str, job: str, checkpoint: str, max_pieces: int) -> None:
+        self._table = CompactedTable(spark, files.join(output_dir, "dropped", job), _SCHEMA, max_pieces=max_pieces)
+        self._checkpoint = checkpoint
 
-    def read(self) -> DataFrame:
-        """The losses so far."""
+    def details(self) -> DataFrame:
+        """Where in which run each batch lost samples, and the ``reason``: 'late' or 'given_up'."""
         return self._table.read()
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a query and record its losses until it stops."""
-        self._recorder = _Recorder(self._table)
-        self._table.spark.streams.addListener(self._recorder)
-        return writer.queryName(self._recorder.query_name).start()
-
-    def await_last_report(self) -> None:
-        """Wait until the reports of a stopped query, which arrive in the background, are stored."""
-        if not self._recorder.finished.wait(_REPORT_WAIT_SECONDS):
-            logger.warning("The last losses may be missing from %s", self._table.path)
-
-
-class _Recorder(StreamingQueryListener):
-    def __init__(self, table: BatchTable) -> None:
-        self.query_name = f"seisframe_{uuid.uuid4().hex}"
-        self.finished = threading.Event()
-        self._table = table
-        self._run_id = None
-
-    def onQueryStarted(self, event) -> None:
-        if event.name == self.query_name:
-            self._run_id = event.runId
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        losses = (n_late, *progress.observedMetrics.get(GIVEN_UP, (0, 0)))
-        if progress.name == self.query_name and any(losses):
-            logger.warning("Dropped %d late rows and gave up %d segments with %d samples", *losses)
-            self._table.write(small_frame(self._table.spark, [(progress.batchId, *losses)], _SCHEMA), progress.batchId)
-
-    def onQueryTerminated(self, event) -> None:
-        if event.runId == self._run_id:
-            self._table.spark.streams.removeListener(self)
-            self.finished.set()
+    def read(self) -> DataFrame:
+        """A row of counts for each batch that lost anything."""
+        return (
+            self.details()
+            .groupBy("batch_no")
+            .agg(
+                F.expr("sum(if(reason = 'late', n_rows, 0)) AS n_late_rows"),
+                F.expr(f"count_if(reason = '{GIVEN_UP}') AS n_given_up_segments"),
+                F.expr(f"sum(if(reason = '{GIVEN_UP}', n_samples, 0)) AS n_given_up_samples"),
+            )
+        )
+
+    def around(self, store: Store) -> Store:
+        """Make the sink for the union of a job's rows with its ``arrivals_of``; ``store`` gets the former."""
+
+        def account_and_store(batch: DataFrame, number: int) -> None:
+            is_result = F.isnull(_ARRIVAL)
+            batch = batch.where(is_result | (F.col(f"{_ARRIVAL}.due") <= self._late_until(number))).persist()
+            try:
+                results = batch.where(is_result).drop(_ARRIVAL)
+                lost = batch.where(~is_result).selectExpr("'late' AS reason", f"{_ARRIVAL}.samples.*")
+                if GIVEN_UP in results.columns:
+                    lost = lost.union(results.where(F.isnotnull(GIVEN_UP)).select(F.lit(GIVEN_UP), f"{GIVEN_UP}.*"))
+                self._record(lost, number)
+                store(results, number)
+            finally:
+                batch.unpersist()
+
+        return account_and_store
+
+    def _record(self, lost: DataFrame, number: int) -> None:
+        places = lost.groupBy(F.lit(number).cast("long").alias("batch_no"), "reason", "run_id", "first_idx")
+        self._table.write(places.agg(F.count("*").alias("n_rows"), F.sum("n_samples").alias("n_samples")), number)
+
+    def _late_until(self, number: int) -> int:
+        """In microseconds. Spark judges a batch's rows by the watermark that it logged for the batch before."""
+        if not number:
+            return 0
+        logged = self._table.spark.read.text(files.join(self._checkpoint, "offsets", str(number - 1)))
+        return 1_000 * logged.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("long"))).first()[0]

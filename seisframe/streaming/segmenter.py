@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -21,7 +21,9 @@ from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.operators.chunks import is_aligned, segment_pieces
 from seisframe.streaming.feeds import thin_out_copies
-from seisframe.streaming.losses import GIVEN_UP
+from seisframe.streaming.live_job import pinned_setting
+from seisframe.streaming.losses import GIVEN_UP, arrivals_of, describe_samples
+from seisframe.streaming.state import CUSTOM_STATE, read_state
 
 _SAMPLES_PER_SPAN = 1 << 16
 _STATE = (
@@ -52,13 +54,14 @@ class _Segment:
         return np.packbits(self.received).tobytes(), values.tobytes(), float(self.label), int(self.latest)
 
 
-def measure_full_segments(
+def measure_segments(
     chunks: DataFrame, settings: Settings, measure: Callable[[np.ndarray], Sequence[float]], names: Sequence[str]
 ) -> DataFrame:
     """Emit each segment once, as soon as it is full, with the numbers that ``measure`` makes of its waveform.
 
     They become the columns ``names``, beside the key, the label and ``last_received_at``. Measuring
-    where the state is kept means that no waveform has to leave its task.
+    where the state is kept means that no waveform has to leave its task. Segments that are given up
+    have a row too, which ``full_only`` removes.
     """
 
     def report(segment: _Segment, is_open: bool) -> tuple | None:
@@ -69,7 +72,12 @@ def measure_full_segments(
         return *measure(segment.amplitudes.astype(np.int16)), segment.label
 
     schema = ", ".join(f"{name} double" for name in (*names, LABEL))
-    return _changed_segments(chunks, settings, report, schema).where("n_given_up IS NULL").drop("n_given_up")
+    return _changed_segments(chunks, settings, report, schema)
+
+
+def full_only(measured: DataFrame) -> DataFrame:
+    """Keep the rows of ``measure_segments`` that have measures."""
+    return measured.where(F.isnull(GIVEN_UP)).drop(GIVEN_UP)
 
 
 def segment_progress(chunks: DataFrame, settings: Settings) -> DataFrame:
@@ -86,6 +94,40 @@ def segment_progress(chunks: DataFrame, settings: Settings) -> DataFrame:
         "n_received",
         f"segment_id * {settings.segment_size} + first_gap AS first_missing_idx",
         "last_received_at",
+        GIVEN_UP,
+    )
+
+
+def piece_arrivals(chunks: DataFrame, settings: Settings) -> DataFrame | None:
+    """The arrivals that a segmenter may drop, for a job's account of losses; None without a horizon."""
+    if not settings.horizon:
+        return None
+    size = settings.segment_size
+    samples = describe_samples(F.expr(f"segment_id * {size} + start"), F.size("amplitudes"))
+    return arrivals_of(segment_pieces(chunks.where(is_aligned()), size), samples, F.col("received_at"))
+
+
+def saved_open_segments(
+    spark: SparkSession, output_dir: str, job: str = "features", batch: int | None = None
+) -> DataFrame:
+    """The segments that a job still carries, as ``segment_progress`` describes them, from its checkpoint alone.
+
+    ``job`` is the name of the table that it writes, and ``batch`` by default its last committed one.
+    """
+    spans = read_state(spark, output_dir, job, CUSTOM_STATE, batch)
+    size = pinned_setting(spark, output_dir, "segment_size")
+    # In the bitmap of received positions, the first gap follows the leading F digits and the next digit's leading ones.
+    n_leading_ones = "instr(lpad(conv(substr(digits, n_full + 1, 1), 16, 2), 4, '0'), '0') - 1"
+    return (
+        spans.select("key.run_id", F.inline("value.groupState.open"))
+        .withColumn("digits", F.hex("received"))
+        .withColumn("n_full", F.expr("regexp_instr(digits, '[^F]') - 1"))
+        .selectExpr(
+            *SEGMENT_KEY,
+            f"length(amplitudes) div {np.float32().itemsize} AS n_received",
+            f"segment_id * {size} + 4 * n_full + {n_leading_ones} AS first_missing_idx",
+            "timestamp_micros(latest) AS last_received_at",
+        )
     )
 
 
@@ -94,7 +136,7 @@ def _changed_segments(
 ) -> DataFrame:
     """Emit what ``report`` makes of each changed segment and of whether it is still open.
 
-    A segment that is given up for its silence has the number of its samples in ``n_given_up``.
+    A segment that is given up for its silence has its samples described in the column ``GIVEN_UP``.
     """
     size, horizon = settings.segment_size, settings.horizon
     fields = f"run_id long, segment_id long, {report_schema}, last_received_at long, n_given_up long"
@@ -138,14 +180,15 @@ def _changed_segments(
         "unix_micros(received_at) AS arrival",
     )
     timeout = GroupStateTimeout.EventTimeTimeout if horizon else GroupStateTimeout.NoTimeout
-    segments = (
+    given_up = describe_samples(F.col("segment_id") * size, F.col("n_given_up"))
+    return (
         (pieces.withWatermark("received_at", horizon) if horizon else pieces.drop("received_at"))
         .groupBy("run_id", "span")
         .applyInPandasWithState(update_span, schema, _STATE, "append", timeout)
         .withColumn("last_received_at", F.timestamp_micros("last_received_at"))
+        .withColumn(GIVEN_UP, F.when(F.isnotnull("n_given_up"), given_up))
+        .drop("n_given_up")
     )
-    losses = F.expr("count(n_given_up) AS segments"), F.expr("coalesce(sum(n_given_up), 0) AS samples")
-    return segments.observe(GIVEN_UP, *losses) if horizon else segments
 
 
 def _add_pieces(frames: Iterable[pd.DataFrame], size: int, held: dict, completed: set[int]) -> dict[int, _Segment]:

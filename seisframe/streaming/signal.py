@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
@@ -15,53 +17,38 @@ from seisframe.operators.chunks import chunk_samples, is_aligned, misaligned_chu
 from seisframe.operators.metrics import error_metrics
 from seisframe.operators.segments import labelled
 from seisframe.operators.statistics import standard_features
-from seisframe.sources.tables import SCHEMAS
 from seisframe.storage import files
-from seisframe.storage.batches import BatchTable
-from seisframe.streaming.feeds import distinct_chunks
-from seisframe.streaming.live_job import (
-    LiveJob,
-    append_to,
-    checkpointed,
-    counting_losses,
-    pin_segment_size,
-    upsert_into,
-)
-from seisframe.streaming.segmenter import measure_full_segments, segment_progress
+from seisframe.storage.batches import KeyedTable
+from seisframe.streaming.feeds import chunk_arrivals, distinct_chunks
+from seisframe.streaming.live_job import LiveJob, append_to, pin_segment_size, store_batches, table_like, upsert_into
+from seisframe.streaming.losses import GIVEN_UP
+from seisframe.streaming.segmenter import full_only, measure_segments, piece_arrivals, segment_progress
 
 
 def live_features(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Append each segment's statistics and label to ``features`` as soon as it is full."""
-    return _append(_features(chunks, output_dir, settings).drop("last_received_at"), output_dir, "features", settings)
+    return _append(chunks, _features(chunks, settings), [*SEGMENT_FEATURES, LABEL], output_dir, "features", settings)
 
 
 def live_open_segments(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Keep ``open_segments`` current: the unfinished segments and the first position that each waits for."""
-    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
-    job = upsert_into(
-        segment_progress(chunks, settings),
-        output_dir,
-        "open_segments",
-        SEGMENT_KEY,
-        output_mode="append",
-        delete_if=F.isnull("first_missing_idx"),
-    )
-    return counting_losses(job, chunks.sparkSession, output_dir, "open_segments", settings)
+    spark, progress = chunks.sparkSession, segment_progress(chunks, settings)
+    pin_segment_size(spark, output_dir, settings.segment_size)
+    table = KeyedTable(spark, files.join(output_dir, "open_segments"), progress.drop(GIVEN_UP).schema, SEGMENT_KEY)
+    store, arrivals = partial(table.upsert, delete_if=F.isnull("first_missing_idx")), piece_arrivals(chunks, settings)
+    return store_batches(progress, output_dir, "open_segments", store, table.read, settings, arrivals)
 
 
 def live_boosting_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
     """Append a boosted model's prediction to ``boosting_scores`` whenever a segment becomes full."""
-    scores = _features(chunks, output_dir, settings).select(
-        *SEGMENT_KEY, boosting_prediction(model).alias("predicted"), F.col("last_received_at").alias("ready_at")
-    )
-    return _append(scores, output_dir, "boosting_scores", settings)
+    columns = [boosting_prediction(model).alias("predicted"), F.col("last_received_at").alias("ready_at")]
+    return _append(chunks, _features(chunks, settings), columns, output_dir, "boosting_scores", settings)
 
 
 def live_network_scores(chunks: DataFrame, output_dir: str, settings: Settings, model: Network) -> LiveJob:
     """Append a network's prediction to ``network_scores`` whenever a segment becomes full."""
-    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
-    scores = measure_full_segments(chunks, settings, lambda wave: model.predict(wave[None]), ["predicted"])
-    return _append(scores.select(*SEGMENT_KEY, "predicted"), output_dir, "network_scores", settings)
+    scores = measure_segments(chunks, settings, lambda wave: model.predict(wave[None]), ["predicted"])
+    return _append(chunks, scores, ["predicted"], output_dir, "network_scores", settings)
 
 
 def live_error_monitor(chunks: DataFrame, output_dir: str, settings: Settings, model: Trees) -> LiveJob:
@@ -71,8 +58,9 @@ def live_error_monitor(chunks: DataFrame, output_dir: str, settings: Settings, m
     """
     if settings.horizon:
         raise InvalidSettingsError("The error monitor cannot forget old state; run it without a horizon")
+    pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
     errors = (
-        labelled(_features(chunks, output_dir, settings))
+        labelled(full_only(_features(chunks, settings)))
         .withColumn("predicted", boosting_prediction(model))
         .groupBy("run_id")
         .agg(F.count("*").alias("n_segments"), *error_metrics(LABEL, "predicted"))
@@ -82,9 +70,8 @@ def live_error_monitor(chunks: DataFrame, output_dir: str, settings: Settings, m
 
 def live_archive(chunks: DataFrame, output_dir: str, settings: Settings) -> LiveJob:
     """Add each sample once to ``samples`` and each misaligned chunk once to ``quarantined_chunks``."""
-    spark = chunks.sparkSession
-    samples = BatchTable(spark, files.join(output_dir, "samples"), SCHEMAS["acoustic_samples"])
-    quarantine = BatchTable(spark, files.join(output_dir, "quarantined_chunks"), misaligned_chunks(chunks).schema)
+    samples = table_like(chunk_samples(chunks), output_dir, "samples", settings)
+    quarantine = table_like(misaligned_chunks(chunks), output_dir, "quarantined_chunks", settings)
 
     def store(batch: DataFrame, number: int) -> None:
         batch.persist()
@@ -94,14 +81,27 @@ def live_archive(chunks: DataFrame, output_dir: str, settings: Settings) -> Live
         finally:
             batch.unpersist()
 
-    writer = checkpointed(distinct_chunks(chunks, settings.horizon), output_dir, "samples")
-    return counting_losses(LiveJob(writer.foreachBatch(store), samples.read), spark, output_dir, "samples", settings)
+    distinct, arrivals = distinct_chunks(chunks, settings.horizon), chunk_arrivals(chunks) if settings.horizon else None
+    return store_batches(distinct, output_dir, "samples", store, samples.read, settings, arrivals)
+
 
+def _append(
+    chunks: DataFrame, measured: DataFrame, columns: list[Column | str], output_dir: str, name: str, settings: Settings
+) -> LiveJob:
+    """Store some columns of each full segment. With a horizon, the sink is one that can store losses too."""
 
-def _append(rows: DataFrame, output_dir: str, name: str, settings: Settings) -> LiveJob:
-    return counting_losses(append_to(rows, output_dir, name), rows.sparkSession, output_dir, name, settings)
+    def finished(segments: DataFrame) -> DataFrame:
+        return full_only(segments).select(*SEGMENT_KEY, *columns)
 
+    def store(batch: DataFrame, number: int) -> None:
+        table.write(finished(batch), number)
 
-def _features(chunks: DataFrame, output_dir: str, settings: Settings) -> DataFrame:
     pin_segment_size(chunks.sparkSession, output_dir, settings.segment_size)
-    return measure_full_segments(chunks, settings, standard_features, SEGMENT_FEATURES)
+    if not settings.horizon:
+        return append_to(finished(measured), output_dir, name)
+    table = table_like(finished(measured), output_dir, name, settings)
+    return store_batches(measured, output_dir, name, store, table.read, settings, piece_arrivals(chunks, settings))
+
+
+def _features(chunks: DataFrame, settings: Settings) -> DataFrame:
+    return measure_segments(chunks, settings, standard_features, SEGMENT_FEATURES)

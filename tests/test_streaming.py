@@ -18,8 +18,9 @@ from seisframe.streaming import catalog, signal
 from seisframe.streaming.bounded_wait import BoundedWaitSegmenter, live_lateness
 from seisframe.streaming.feeds import read_csv_file_feed, read_feed, thin_out_copies
 from seisframe.streaming.live_job import LiveJob
+from seisframe.streaming.losses import LossLog
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, scratch_entries
 
 SETTINGS = Settings(segment_size=1_500)
 FAR_HORIZON = Settings(segment_size=1_500, horizon="30 days")
@@ -169,6 +170,42 @@ def test_beyond_the_horizon_silent_segments_are_given_up_and_old_copies_ignored(
         assert rows_of(job.losses.read().drop("batch_no")) == [(0, 1, 5), (2, 0, 0)]
 
 
+@pytest.mark.parametrize("build", [signal.live_features, signal.live_archive])
+def test_losses_are_stored_before_their_batch_commits_and_survive_its_repeat(spark, feed, tmp_path, monkeypatch, build):
+    def start() -> LiveJob:
+        settings = Settings(segment_size=10, horizon="1 minute")
+        return build(read_feed(spark, str(feed), "signal_chunks"), str(tmp_path / "out"), settings)
+
+    def fail(*_):
+        raise OSError("the disk is full on purpose")
+
+    deliver(start(), feed, chunks(spark, (100, 10, 100)))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(LossLog, "_record", fail)
+        deliver(start(), feed, chunks(spark, (0, 10, 0), (10, 7, 40), (20, 10, 41)))
+    job = start()
+    query = job.writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sum(batch.stateOperators[0].numRowsDroppedByWatermark for batch in query.recentProgress) == 2
+
+    crash_before_last_commit(tmp_path / "out")
+    job.catch_up()
+    assert rows_of(job.losses.details().drop("batch_no")) == [("late", 1, 0, 1, 10), ("late", 1, 10, 1, 7)]
+    assert job.result().count() == (2 if build is signal.live_features else 20)
+
+
+def test_a_csv_feed_leaves_no_scratch_data_and_a_bounded_number_of_folders(spark, feed, tmp_path):
+    # The files are made up for the test.
+    for day in range(1, 11):
+        (feed / f"{day}.csv").write_text(f"Date,Time,Latitude,Longitude,Magnitude,Depth\nJan {day} 1970,,1,2,3,4\n")
+    before, settings = scratch_entries(spark), Settings(loose_dates=True, max_pieces=3)
+    arrivals = read_csv_file_feed(spark, str(feed), files_per_batch=1)
+    job = catalog.live_clean_events(arrivals, str(tmp_path / "out"), str(feed), settings)
+    job.catch_up()
+    assert rows_of(job.result().select("epoch_seconds")) == [(day * 86_400,) for day in range(10)]
+    assert scratch_entries(spark) <= before and len(list((tmp_path / "out" / "clean_events").iterdir())) <= 3
+
+
 def test_the_error_monitor_refuses_a_horizon(spark, tiny_tables, feed, tmp_path):
     stream, model = read_feed(spark, str(feed), "signal_chunks"), stored_boosting(spark, tiny_tables)
     with pytest.raises(InvalidSettingsError, match="without a horizon"):

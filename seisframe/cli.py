@@ -9,12 +9,26 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.config import Settings
+from seisframe.deployment.pipelines import feed_of, load_pipeline
 from seisframe.errors import SeisframeError
-from seisframe.jobs import catalog, early_warning, exports, failure_time, forest, scoring, signal
+from seisframe.jobs import (
+    catalog,
+    deployment,
+    detection,
+    detrended,
+    early_warning,
+    exports,
+    failure_time,
+    forest,
+    ingest,
+    scoring,
+    signal,
+)
 from seisframe.jobs.daily_features import DailyFeatureCache
 from seisframe.models.boosting import load_boosting
 from seisframe.models.forest import load_forest
@@ -29,6 +43,10 @@ from seisframe.streaming import signal as live_signal
 from seisframe.streaming.bounded_wait import live_lateness
 from seisframe.streaming.feeds import read_csv_file_feed, read_feed
 from seisframe.streaming.live_job import LiveJob
+from seisframe.streaming.scoring import live_pipeline_scores
+from seisframe.streaming.segmenter import saved_open_segments
+from seisframe.streaming.state import state_sizes
+from seisframe.streaming.windows import live_monitor, live_window_features, saved_open_windows
 
 _PREVIEW_ROWS = 10
 _SETTING_OPTIONS = ("segment_size", "seed", "test_share", "strict", "loose_dates", "warning_seconds")
@@ -62,23 +80,32 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "export-catalog": exports.export_catalog,
     "upsert-revisions": _upsert_revisions,
     "explore-catalog": catalog.explore_catalog,
+    "decluster": detection.decluster_catalog,
     "train-forest": forest.train_tuned_forest,
     "score-catalog": scoring.score_catalog,
     "index-signal": signal.index_signal,
+    "ingest-signal": ingest.ingest_signal,
     "cache-features": signal.cached_features,
     "export-features": exports.export_features,
     "refresh-features": _refresh_features,
     "load-waveforms": signal.load_waveforms,
     "explore-signal": signal.explore_signal,
+    "detrend-features": detrended.extract_detrended_features,
+    "sketch-signal": detrended.sketch_signal,
+    "find-bursts": detection.catalog_bursts,
     "train-boosting": failure_time.train_boosting,
     "train-network": failure_time.train_network,
     "compare-models": _compare_models,
     "score-features": scoring.score_features,
     "score-waveforms": scoring.score_waveforms,
     "backtest-warnings": early_warning.backtest_warnings,
+    "deploy-boosting": deployment.deploy_boosting,
+    "package-model": deployment.package_model,
+    "score": deployment.score_with_pipeline,
 }
 
-# For each live job: the kind of feed it reads, the function that sets it up and the one that loads its model.
+# For each live job: the kind of feed it reads, unless its model decides that, the function that sets it up and the
+# one that loads its model.
 _STREAMS = {
     "clean-events": ("catalog_files", live_catalog.live_clean_events, None),
     "drop-report": ("quake_catalog", live_catalog.live_drop_report, None),
@@ -90,8 +117,13 @@ _STREAMS = {
     "boosting-scores": ("signal_chunks", live_signal.live_boosting_scores, load_boosting),
     "network-scores": ("signal_chunks", live_signal.live_network_scores, load_network),
     "error-monitor": ("signal_chunks", live_signal.live_error_monitor, load_boosting),
+    "monitor": ("signal_chunks", live_monitor, None),
+    "window-features": ("acoustic_samples", live_window_features, None),
+    "scores": (None, live_pipeline_scores, load_pipeline),
 }
 
+_STATE_VIEWS = {"open-segments": saved_open_segments, "open-windows": saved_open_windows, "sizes": state_sizes}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show the first rows of its result and return the exit status."""
@@ -120,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--input", required=True, help="the file, folder or table to read")
     common.add_argument("--output", required=True, help="the folder that receives the job's tables")
     common.add_argument("--config", help="a JSON file of settings")
+    common.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="e.g. bursts.long_window=800")
     common.add_argument("--segment-size", type=int, help="samples per segment")
     common.add_argument("--seed", type=int, help="seed of all splits and fits")
     common.add_argument("--test-share", type=float, help="share of rows held out for testing")
@@ -149,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
     stream.add_argument("--follow", metavar="INTERVAL", help="keep running, e.g. '10 seconds'; else catch up and stop")
     stream.set_defaults(run=_run_stream)
+
+    state = commands.add_parser("state", parents=[common], help="Read the saved state in a live job's output folder.")
+    state.add_argument("name", choices=_STATE_VIEWS)
+    state.add_argument("--job", default="features", help="the name of the table that the live job writes")
+    state.add_argument("--batch", type=int, help="the batch after which to look; by default the last")
+    state.set_defaults(run=_read_state)
     return parser
 
 
@@ -159,6 +198,7 @@ def _settings(args: argparse.Namespace) -> Settings:
     settings = next((each.default for each in parameters if isinstance(each.default, Settings)), Settings())
     if args.config:
         settings = settings.with_json(args.config)
+    settings = reduce(Settings.with_assignment, args.set, settings)
     given = {name: getattr(args, name) for name in _SETTING_OPTIONS}
     return replace(settings, **{name: value for name, value in given.items() if value is not None})
 
@@ -185,14 +225,20 @@ def _run_stream(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 def _live_job(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> LiveJob:
     table, build, load_model = _STREAMS[args.name]
+    model = load_model(spark, args.model) if load_model else None
     if table == "catalog_files":
         feed = read_csv_file_feed(spark, args.input, args.files_per_batch)
     else:
-        feed = read_feed(spark, args.input, table, args.files_per_batch)
-    model = load_model(spark, args.model) if load_model else None
+        feed = read_feed(spark, args.input, table or feed_of(model), args.files_per_batch)
     return build(feed, args.output, **_accepted(build, settings=settings, model=model, csv_folder=args.input))
 
 
+def _read_state(spark: SparkSession, args: argparse.Namespace, _: Settings) -> DataFrame:
+    view = _STATE_VIEWS[args.name]
+    rows = view(spark, args.input, **_accepted(view, job=args.job, batch=args.batch))
+    return write_table(rows, args.output, f"state_{args.name.replace('-', '_')}")
+
+
 def _accepted(function: Callable, **offered) -> dict:
     """The offered keyword arguments that a function takes."""
     return {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seisframe.columns import EVENT_COLUMNS, EVENT_TARGETS, REPORT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import catalog as jobs
+from seisframe.jobs.detection import decluster_catalog
 from seisframe.jobs.exports import LOOSE_DATES, export_catalog
 from seisframe.operators import cleaning, distributions, maps, splits
 from seisframe.operators.ordering import with_period
@@ -112,6 +113,13 @@ def epicentre_sample(spark: SparkSession, tables_dir: str, *, settings: Settings
     return maps.sample_by_cell(stage(table_events(spark, tables_dir)), seed=settings.seed)
 
 
+def aftershock_sequence_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """Every clean event's parent and mainshock, stored with the sequences and a catalog of mainshocks only."""
+    return decluster_catalog(spark, table_path(tables_dir, "quake_catalog"), output_folder(spark, output_dir), settings)
+
+
 def catalog_split(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Whether each event is for training or testing, by the settings' seed and test share."""
     keys = stage(table_events(spark, tables_dir).select(*REPORT_KEY))

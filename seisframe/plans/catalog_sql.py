@@ -142,3 +142,25 @@ SPLIT_SUMMARY = statement(
              FROM split_events)
        GROUP BY ALL""",
 )
+
+AFTERSHOCK_LINEAGE = statement(
+    CLEAN_REPORTS,
+    """parents AS (
+        SELECT event.row_id,
+               first(other.row_id ORDER BY other.magnitude DESC, other.epoch_seconds, other.row_id) AS parent_id
+        FROM clean event
+        JOIN clean other ON other.epoch_seconds BETWEEN event.epoch_seconds - 30 * 86400 AND event.epoch_seconds
+        WHERE (other.epoch_seconds, other.row_id) < (event.epoch_seconds, event.row_id)
+          AND other.magnitude >= event.magnitude
+          AND sin(radians(event.latitude - other.latitude) / 2) ^ 2
+              + cos(radians(event.latitude)) * cos(radians(other.latitude))
+              * sin(radians(event.longitude - other.longitude) / 2) ^ 2 <= sin(100 / 6371 / 2) ^ 2
+        GROUP BY 1)""",
+    """lineage AS (
+        SELECT row_id, NULL::BIGINT AS parent_id, row_id AS mainshock_id, 0 AS generation
+        FROM clean ANTI JOIN parents USING (row_id)
+        UNION ALL
+        SELECT parents.*, mainshock_id, generation + 1
+        FROM lineage JOIN parents ON parents.parent_id = lineage.row_id)""",
+    "SELECT *, count(*) OVER (PARTITION BY mainshock_id) AS sequence_size FROM lineage",
+)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
+from seisframe.deployment.pipelines import load_pipeline
 from seisframe.jobs import failure_time as jobs
+from seisframe.jobs.deployment import deploy_boosting, rehearse
 from seisframe.jobs.early_warning import backtest_warnings
 from seisframe.models import boosting
 from seisframe.models.network import network_prediction
@@ -23,7 +25,8 @@ from seisframe.plans.defaults import (
     table_features,
     table_waveforms,
 )
-from seisframe.sources.tables import table_path
+from seisframe.sources.tables import read_table, table_path
+from seisframe.storage import files
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
 
@@ -52,6 +55,19 @@ def model_comparison_job(
     return jobs.compare_models(waveforms, output_folder(spark, output_dir), settings)
 
 
+def model_deployment_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """Per segment of the chunk feed: what the stored model and a new, reloaded pipeline predict, also as a stream."""
+    folder, feed = output_folder(spark, output_dir), read_table(spark, tables_dir, "signal_chunks")
+    n_train = deploy_boosting(spark, table_path(tables_dir, "acoustic_samples"), folder, settings).first().n_train
+    pipeline = load_pipeline(spark, files.join(folder, "pipeline"))
+    # Each pipeline has a rehearsal of its own, or its stream would resume after that of an earlier one.
+    rehearsal_dir = files.join(folder, "rehearsals", pipeline.uid)
+    scored = rehearse(feed, pipeline, stored_boosting(spark, tables_dir), rehearsal_dir)
+    return scored.selectExpr(*SEGMENT_KEY, f"{n_train}L AS n_train", f"* EXCEPT ({', '.join(SEGMENT_KEY)})")
+
+
 def boosting_learning_curve(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The train and test RMSE of newly fitted boosted trees after each tree."""
     split = jobs.split_segments(_stored_features(spark, tables_dir, settings), settings)
@@ -124,6 +140,15 @@ def saved_boosting_curve(spark: SparkSession, tables_dir: str, *, settings: Sett
     return boosting.error_curve(features, stored_boosting(spark, tables_dir), {("n_segments", "rmse"): "true"})
 
 
+def saved_boosting_importances(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """Each statistic's total gain and gain per split in the stored boosted model, on all labelled segments."""
+    features = labelled(table_features(spark, tables_dir, settings))
+    gains = boosting.measure_gains(features, stored_boosting(spark, tables_dir))
+    return write_table(gains.coalesce(1), output_folder(spark, output_dir), "importances")
+
+
 def saved_boosting_grid(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """Labelled segments by bin of actual time to failure and of the stored boosted model's prediction."""
     scored = materialize(labelled(_boosting_scores(spark, tables_dir, settings)))

@@ -90,3 +90,26 @@ WARNING_OUTCOMES = statement(
          ON judged.model = c.model AND judged.run_id = c.run_id AND position BETWEEN first_idx AND last_idx
        GROUP BY c.model, c.run_id, cycle_no, ends_in_failure""",
 )
+
+BOOSTING_GAINS = statement(
+    SEGMENTS,
+    BOOSTED,
+    """residuals AS (
+        SELECT run_id, segment_id, round_no, time_to_failure - coalesce(sum(node.amount) OVER (
+            PARTITION BY run_id, segment_id ORDER BY round_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ), 0) AS residual
+        FROM walk WHERE node.feature = 'leaf' AND time_to_failure IS NOT NULL)""",
+    """errors AS (
+        SELECT round_no, node_no, node, count(*) * var_pop(residual) AS error
+        FROM walk JOIN residuals USING (run_id, segment_id, round_no) GROUP BY ALL)""",
+    """gains AS (
+        SELECT split.node.feature AS feature, split.error - one.error - other.error AS gain
+        FROM errors split
+        JOIN errors one ON one.round_no = split.round_no AND one.node_no = split.node.left_node
+        JOIN errors other ON other.round_no = split.round_no AND other.node_no = split.node.right_node)""",
+    f"""by_feature AS (
+        SELECT feature, count(gain) AS n_splits, coalesce(sum(gain), 0) AS total_gain,
+               coalesce(avg(gain), 0) AS mean_gain
+        FROM (SELECT unnest({list(SEGMENT_FEATURES)}) AS feature) LEFT JOIN gains USING (feature) GROUP BY feature)""",
+    "SELECT *, coalesce(mean_gain / nullif(sum(mean_gain) OVER (), 0), 0) AS importance FROM by_feature",
+)

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
 from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, stored_boosting, stored_forest, stored_network
+from seisframe.session import small_frame
 from seisframe.sources.tables import read_table
 from seisframe.storage import files
-from seisframe.streaming import bounded_wait, catalog, signal
+from seisframe.streaming import bounded_wait, catalog, signal, windows
 from seisframe.streaming.feeds import replay
 from seisframe.streaming.live_job import LiveJob
+from seisframe.streaming.segmenter import saved_open_segments
 
 _ARRIVAL_ORDER = {
     "signal_chunks": "unix_micros(received_at)",
     "quake_catalog": "row_id",
     "catalog_files": "file_id",
+    "acoustic_samples": "sample_idx",
 }
+_OPEN_SEGMENTS = "run_id long, segment_id long, n_received long, first_missing_idx long, last_received_at timestamp"
+# The monitor's table is small and read often, so it is merged eagerly.
+_MONITOR_SETTINGS = replace(TABLE_SETTINGS, max_pieces=4)
 
 
 def stream_segment_features(
@@ -36,6 +43,31 @@ def stream_open_segments(
     return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_open_segments, settings)
 
 
+def checkpoint_open_segments(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The unfinished segments as read from the checkpoint of the stopped feature job, with no stream of their own."""
+    folder = output_folder(spark, output_dir)
+    if read_table(spark, tables_dir, "signal_chunks").isEmpty():
+        return small_frame(spark, [], _OPEN_SEGMENTS)
+    stream_segment_features(spark, tables_dir, output_dir=folder, settings=settings)
+    return saved_open_segments(spark, folder)
+
+
+def stream_window_features(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The statistics of every full segment when all runs' samples arrive side by side, in order of position."""
+    return _backfill(spark, tables_dir, output_dir, "acoustic_samples", windows.live_window_features, settings)
+
+
+def live_monitor_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = _MONITOR_SETTINGS
+) -> DataFrame:
+    """Each run's data rate and volatility in sliding windows over the chunk feed's time of arrival."""
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", windows.live_monitor, settings)
+
+
 def stream_late_chunks(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:

@@ -59,3 +59,15 @@ MONTHLY_DROP_REPORT = statement(
 )
 
 FOREST_SCORES = statement(SCORED_EVENTS, "SELECT row_id, predicted_magnitude, predicted_depth FROM scored")
+
+MONITOR_WINDOWS = statement(
+    CHUNK_SAMPLES,
+    """in_windows AS (
+        SELECT *, acoustic_data::BIGINT AS value, epoch_us(received_at) // 1000000 - unnest(range(5)) AS start
+        FROM chunk_samples)""",
+    """SELECT run_id, make_timestamp(start * 1000000) AS window_start, count(DISTINCT first_idx) AS n_chunks,
+              count(*) AS n_samples, count(value) AS n_amplitudes, avg(value) AS mean,
+              sqrt(count(value) * sum(value * value) - sum(value) * sum(value)) / count(value) AS std,
+              max(abs(value))::INT AS peak
+       FROM in_windows GROUP BY run_id, start""",
+)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.jobs import signal as jobs
 from seisframe.jobs.daily_features import DailyFeatureCache
+from seisframe.jobs.detection import catalog_bursts
+from seisframe.jobs.detrended import detrended_features, sketch_signal
 from seisframe.jobs.exports import export_features
 from seisframe.jobs.failure_time import split_segments
+from seisframe.jobs.ingest import ingest_signal
 from seisframe.operators import cycles, distributions, highlights, precursors, runs, segments, splits
-from seisframe.operators.statistics import SPIKE_STATISTICS, Statistic, custom_statistics
+from seisframe.operators.statistics import SPIKE_STATISTICS, Statistic, custom_statistics, shape_aggregates
 from seisframe.plans.defaults import (
     SAMPLE_RATE,
     TABLE_SETTINGS,
@@ -91,6 +94,44 @@ def segment_extra_features(
     return custom_statistics(table_waveforms(spark, tables_dir, settings), statistics)
 
 
+def segment_shape_features(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
+    """The seven statistics of every full segment, with aggregates for its loudness, spikiness, drift and overloads."""
+    return segments.segment_features(table_samples(spark, tables_dir), settings.segment_size, extra=shape_aggregates())
+
+
+def detrended_segment_features(
+    spark: SparkSession,
+    tables_dir: str,
+    *,
+    extra: Mapping[str, Column] | None = None,
+    settings: Settings = TABLE_SETTINGS,
+) -> DataFrame:
+    """The exact statistics of every full segment without its sensor's drift; ``extra`` defaults to ``mean_abs``."""
+    return detrended_features(table_samples(spark, tables_dir), settings, extra)
+
+
+def failure_quantiles_approx(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The median and tails of the detrended signal for each whole second left, from stored sketches of its segments."""
+    return sketch_signal(spark, table_path(tables_dir, "acoustic_samples"), output_folder(spark, output_dir), settings)
+
+
+def fracture_catalog_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """Every burst that stands out from the signal's baseline, with its size and time to failure, as stored."""
+    return catalog_bursts(spark, table_path(tables_dir, "acoustic_samples"), output_folder(spark, output_dir), settings)
+
+
+def sample_store_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The inventory of a sample store that has taken in the raw signal files in two loads."""
+    source = table_path(tables_dir, "signal_files")
+    return ingest_signal(spark, source, output_folder(spark, output_dir), settings, n_loads=2)
+
+
 def feature_cache_job(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:

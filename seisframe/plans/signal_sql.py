@@ -211,3 +211,71 @@ cycles AS (
     GROUP BY run_id, cycle_no)"""
 
 FAILURE_CYCLES = statement(CYCLES, "SELECT * FROM cycles")
+
+SHAPE_FEATURES = statement(
+    SEGMENTS,
+    """moments AS (
+        SELECT *, list_avg([(x - mean) ^ 3 FOR x IN wave]) AS m3, list_avg([(x - mean) ^ 4 FOR x IN wave]) AS m4,
+               [abs(x::DOUBLE) FOR x IN wave] AS sizes, sqrt(list_avg([x ^ 2 FOR x IN wave])) AS rms
+        FROM segments)""",
+    f"""SELECT run_id, segment_id, {", ".join(SEGMENT_FEATURES)}, list_avg(sizes) AS mean_abs, rms,
+               list_max(sizes) / nullif(rms, 0) AS crest_factor,
+               m3 / nullif(std, 0) ^ 3 AS skewness, m4 / nullif(std, 0) ^ 4 - 3 AS kurtosis,
+               wave[-1]::DOUBLE - wave[1] AS net_change,
+               len([x FOR x IN wave IF x IN (-32768, 32767)]) AS n_overloaded, time_to_failure
+        FROM moments""",
+)
+
+DETRENDED_SEGMENTS = """
+detrended AS (
+    SELECT *, acoustic_data - avg(acoustic_data) OVER (
+        PARTITION BY run_id ORDER BY sample_idx RANGE 1999 PRECEDING) AS value
+    FROM acoustic_samples WHERE acoustic_data IS NOT NULL),
+detrended_segments AS (
+    SELECT run_id, sample_idx // 1500 AS segment_id, list(value) AS wave,
+           max(time_to_failure) FILTER (sample_idx % 1500 = 1499 AND isfinite(time_to_failure)) AS time_to_failure
+    FROM detrended GROUP BY 1, 2 HAVING count(*) = 1500)"""
+
+DETRENDED_FEATURES = statement(
+    DETRENDED_SEGMENTS,
+    """described AS (
+        SELECT run_id, segment_id, time_to_failure, list_avg(wave) AS mean, list_stddev_pop(wave) AS std,
+               list_max(wave) AS max, list_min(wave) AS min, list_aggregate(wave, 'quantile_cont', 0.5) AS median,
+               list_aggregate(wave, 'quantile_cont', 0.01) AS p01, list_aggregate(wave, 'quantile_cont', 0.99) AS p99,
+               list_avg([abs(x) FOR x IN wave]) AS mean_abs
+        FROM detrended_segments)""",
+    f"""SELECT run_id, segment_id,
+               {", ".join(f"if(abs({name}) < 1e-9, 0, {name}) AS {name}" for name in (*SEGMENT_FEATURES, "mean_abs"))},
+               time_to_failure
+        FROM described""",
+)
+
+BURSTS = statement(
+    """levels AS (
+        SELECT *, sum(energy) OVER short * count(*) OVER long AS short_level,
+               sum(energy) OVER long * count(*) OVER short AS long_level,
+               count(*) OVER long >= 250 AND 2 * short_level > 3 * long_level AS active
+        FROM (SELECT *, acoustic_data::BIGINT * acoustic_data AS energy FROM acoustic_samples) WHERE energy >= 0
+        WINDOW short AS (PARTITION BY run_id ORDER BY sample_idx RANGE 19 PRECEDING),
+               long AS (PARTITION BY run_id ORDER BY sample_idx RANGE 499 PRECEDING))""",
+    """openings AS (
+        SELECT *, (lag(active) OVER run AND sample_idx - lag(sample_idx) OVER run <= 20) IS NOT TRUE AS opens
+        FROM levels WINDOW run AS (PARTITION BY run_id ORDER BY sample_idx))""",
+    """stretches AS (
+        SELECT *, max(sample_idx) FILTER (opens) OVER (PARTITION BY run_id ORDER BY sample_idx) AS first_idx
+        FROM openings WHERE active)""",
+    """SELECT run_id, first_idx, max(sample_idx) AS last_idx, count(*) AS n_samples, sum(energy)::BIGINT AS energy,
+              max(abs(acoustic_data::INT)) AS peak, first(sample_idx ORDER BY energy DESC, sample_idx) AS peak_idx,
+              max(time_to_failure) FILTER (opens AND isfinite(time_to_failure)) AS time_to_failure
+       FROM stretches GROUP BY run_id, first_idx HAVING bool_or(short_level > 3 * long_level)""",
+)
+
+STORE_INVENTORY = statement(
+    FILE_SAMPLES,
+    """SELECT run_id, sample_idx // 1500 AS segment_id, count(*) AS n_samples, count(acoustic_data) AS n_amplitudes,
+              count(time_to_failure) AS n_labels, n_amplitudes = 1500 AS is_full,
+              first(file_no ORDER BY sample_idx) AS first_file_no, last(file_no ORDER BY sample_idx) AS last_file_no,
+              coalesce(sum(acoustic_data * (sample_idx % 1500 + 1)), 0)::BIGINT AS checksum,
+              last(time_to_failure ORDER BY sample_idx) AS time_to_failure
+       FROM file_samples JOIN (SELECT file_id, file_no FROM signal_files) USING (file_id) GROUP BY 1, 2""",
+)

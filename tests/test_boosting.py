@@ -14,7 +14,7 @@ from seisframe.jobs.failure_time import train_boosting
 from seisframe.jobs.scoring import score_features
 from seisframe.models import boosting
 from seisframe.plans import failure_time, signal_sql
-from seisframe.plans.defaults import TABLE_SETTINGS, table_samples
+from seisframe.plans.defaults import TABLE_SETTINGS, table_features, table_samples
 from seisframe.sources.tables import table_path
 from tests.helpers import rows_of, run_sql
 
@@ -84,6 +84,38 @@ def test_volatility_matters_more_than_the_signals_level(spark, large_tables):
     assert shares["mean"] + shares["median"] < 0.2
 
 
+def test_importances_are_the_gains_of_all_splits_on_one_scale(spark):
+    features = [f"sin(id * {i + 1.5}) AS {name}" for i, name in enumerate(SEGMENT_FEATURES)]
+    label = f"5 * sign(std) + 2 * sign(max) + mean * p99 + min AS {LABEL}"
+    segments = spark.range(600).selectExpr("0 AS run_id", "id AS segment_id", *features, label)
+    fit = boosting.fit_boosting(segments, replace(FEW_TREES, boosting=BoostingSettings(n_rounds=6, max_depth=2)))
+    rows, model = segments.toPandas(), fit.model
+    cases, residuals, gains = rows[list(SEGMENT_FEATURES)].to_numpy(), rows[LABEL].to_numpy().copy(), np.zeros(7)
+
+    def descend(node: int, reached: np.ndarray) -> None:
+        if (feature := model.feature[node]) < 0:
+            residuals[reached] -= model.values[node, 0]
+            return
+        goes_left = cases[reached, feature] <= model.threshold[node]
+        parts = reached[goes_left], reached[~goes_left]
+        gains[feature] += len(reached) * residuals[reached].var() - sum(len(p) * residuals[p].var() for p in parts)
+        for child, part in zip(model.children[node], parts):
+            descend(child, part)
+
+    for root in model.roots:
+        descend(root, np.arange(len(rows)))
+    assert list(fit.importances.values()) == pytest.approx(gains / gains.sum()) and np.count_nonzero(gains) > 2
+    measured = dict(boosting.measure_gains(segments, model).select("feature", "total_gain").collect())
+    assert [measured[name] for name in SEGMENT_FEATURES] == pytest.approx(gains)
+
+
+def test_splits_that_explain_nothing_have_no_importance(spark, small_tables):
+    model = boosting.load_boosting(spark, table_path(small_tables, "boosted_trees"))
+    constant = table_features(spark, small_tables, TABLE_SETTINGS).withColumn(LABEL, F.lit(0.1))
+    rows = boosting.measure_gains(constant, replace(model, values=np.zeros_like(model.values))).collect()
+    assert all(row.total_gain == row.importance == 0 for row in rows) and any(row.n_splits for row in rows)
+
+
 def test_louder_unlabelled_segments_are_predicted_nearer_to_failure(spark, large_tables):
     scored = failure_time.boosting_score_unlabelled(spark, large_tables, settings=FEW_TREES).toPandas()
     assert len(scored) == run_sql(signal_sql.FEATURES, large_tables)[LABEL].null_count

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from seisframe.cli import main
-from seisframe.config import ForestSettings, Settings
+from seisframe.config import BurstSettings, ForestSettings, Settings
 from seisframe.sources.tables import table_path
 
 
@@ -16,6 +16,11 @@ def test_json_overrides_only_what_it_names(tmp_path):
     assert Settings(max_lag=1).with_json(str(path)) == expected
 
 
+def test_an_assignment_overrides_one_setting():
+    changed = Settings().with_assignment("bursts.long_window=800").with_assignment("horizon=3 days")
+    assert changed == Settings(horizon="3 days", bursts=BurstSettings(long_window=800))
+
+
 @pytest.mark.parametrize("settings", [{"test_share": 1.5}, {"segment_size": 0}, {"sede": 1}, {"forest": {"tres": 1}}])
 def test_bad_settings_are_a_usage_error(tmp_path, capsys, settings):
     path = tmp_path / "settings.json"
@@ -40,6 +45,10 @@ def test_a_job_takes_its_paths_and_segment_size(spark, tiny_tables, tmp_path):
         ("score-features", "acoustic_samples", "boosted_trees", "predictions"),
         ("upsert-revisions", "quake_catalog", None, "current_events/*"),
         ("export-catalog", "catalog_files", None, "drop_report"),
+        ("decluster", "catalog_files", None, "mainshocks"),
+        ("ingest-signal", "signal_files", None, "waveforms"),
+        ("detrend-features", "signal_files", None, "detrended_features"),
+        ("find-bursts", "signal_files", None, "bursts"),
         ("refresh-features", "signal_chunks", None, "daily_features/*/*"),
     ],
 )

@@ -33,6 +33,7 @@ STATEMENTS = {
     catalog.catalog_histograms: catalog_sql.HISTOGRAMS,
     catalog.catalog_densities: catalog_sql.DENSITIES,
     catalog.epicentre_grid: catalog_sql.EPICENTRE_GRID,
+    catalog.aftershock_sequence_job: catalog_sql.AFTERSHOCK_LINEAGE,
     catalog.catalog_split: catalog_sql.SPLIT,
     catalog.catalog_folds: catalog_sql.FOLDS,
     catalog.catalog_split_summary: catalog_sql.SPLIT_SUMMARY,
@@ -49,6 +50,10 @@ STATEMENTS = {
     signal.segment_features_full_size: signal_sql.FULL_SIZE_FEATURES,
     signal.segment_features_by_size: signal_sql.FEATURES_BY_SIZE,
     signal.segment_extra_features: signal_sql.SPIKE_STATISTICS,
+    signal.segment_shape_features: signal_sql.SHAPE_FEATURES,
+    signal.detrended_segment_features: signal_sql.DETRENDED_FEATURES,
+    signal.fracture_catalog_job: signal_sql.BURSTS,
+    signal.sample_store_job: signal_sql.STORE_INVENTORY,
     signal.feature_cache_job: signal_sql.FILE_FEATURES,
     signal.feature_export_job: signal_sql.FEATURE_LINES,
     signal.feature_cache_refresh: signal_sql.DAILY_FEATURES,
@@ -72,12 +77,16 @@ STATEMENTS = {
     waveforms.waveform_convolution: waveforms_sql.FILTER_RESPONSES,
     failure_time.saved_boosting_scores: failure_time_sql.BOOSTING_SCORES,
     failure_time.saved_boosting_curve: failure_time_sql.BOOSTING_CURVE,
+    failure_time.saved_boosting_importances: failure_time_sql.BOOSTING_GAINS,
     failure_time.saved_boosting_grid: failure_time_sql.BOOSTING_GRID,
     failure_time.saved_network_scores: failure_time_sql.NETWORK_SCORES,
     failure_time.saved_model_comparison: failure_time_sql.MODEL_COMPARISON,
     failure_time.failure_warning_job: failure_time_sql.WARNING_OUTCOMES,
     live.stream_segment_features: live_sql.FEATURES,
     live.stream_open_segments: live_sql.OPEN_SEGMENTS,
+    live.checkpoint_open_segments: live_sql.OPEN_SEGMENTS,
+    live.stream_window_features: signal_sql.FEATURES,
+    live.live_monitor_job: live_sql.MONITOR_WINDOWS,
     live.stream_late_chunks: live_sql.LATE_CHUNKS,
     live.stream_sample_archive: live_sql.ARCHIVE,
     live.stream_boosting_scores: live_sql.BOOSTING_SCORES,

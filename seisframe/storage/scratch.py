@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,17 @@ from seisframe.errors import StorageError
 from seisframe.storage import files
 from seisframe.storage.tables import WIDE_ROWS
 
-_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+class _Scope(threading.local):
+    """What a thread's innermost ``scratch_scope`` has made. Code that is shipped to tasks takes none of it along."""
+
+    made: ExitStack | None = None
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_scope = _Scope()
 
 
 @contextmanager
@@ -23,14 +33,15 @@ def scratch_scope() -> Iterator[None]:
     Frames that read such data must not outlive the block. Scopes can be nested.
     """
     with ExitStack() as made:
-        made.callback(_scope.reset, _scope.set(made))
+        made.callback(setattr, _scope, "made", _scope.made)
+        _scope.made = made
         yield
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create an empty shared folder that lasts as long as the current ``scratch_scope``, or else the application."""
-    folder, scope = files.TemporaryFolder(spark, _shared_folder(spark), purpose), _scope.get()
-    return folder.path if scope is None else scope.enter_context(folder)
+    folder = files.TemporaryFolder(spark, _shared_folder(spark), purpose)
+    return _scope.made.enter_context(folder) if _scope.made else folder.path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -39,10 +50,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(files.TemporaryFolder(spark, _shared_folder(spark), "checkpoints").path)
     stored = frame.checkpoint()
-    if (scope := _scope.get()) is not None:
+    if _scope.made:
         written = stored._jdf.queryExecution().logical().rdd().getCheckpointFile()
         if written.isDefined():
-            scope.callback(files.remove_own, spark, written.get())
+            _scope.made.callback(files.remove_own, spark, written.get())
     return stored
 
 

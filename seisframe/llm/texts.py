@@ -264,12 +264,6 @@ class Words:
         return as_binary(letters, borders[offsets_of(n_words)]).view(pa.string())
 
 
-def smallest_shingle(column: pa.Array) -> np.ndarray:
-    """A key that copies always share, and near copies as often as their five-word shingles overlap."""
-    words = Texts.of(column).ascii_lower().spaced_words()
-    return reduce_stretches(np.minimum, *shingles(words.hashes(), words.offsets, 5)).view(np.int64)
-
-
 def code_points(utf8: np.ndarray) -> np.ndarray:
     """Decode bytes into one number per character."""
     return np.frombuffer(utf8.tobytes().decode().encode("utf-32-le"), "<u4")

@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seisframe.errors import InvalidModelError
 from seisframe.llm.classifiers import ClassifierSettings, FlatTrees, fit_calibration, fit_trees, labelled_sample, share
+from seisframe.llm.near_duplicates import duplicate_classes
 from seisframe.llm.texts import (
     CAPITAL,
     LETTER,
@@ -32,10 +34,9 @@ from seisframe.llm.texts import (
     from_text,
     map_texts,
     reduce_stretches,
-    smallest_shingle,
 )
 from seisframe.operators.arrays import map_rows
-from seisframe.storage.scratch import stage
+from seisframe.storage.scratch import stage, stage_outcome
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
@@ -86,13 +87,13 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings(), max_terms: int = 200_000
+    docs: DataFrame, labels: DataFrame, settings: ClassifierSettings = ClassifierSettings(), max_terms: int = 2_000_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic text) on a sample of at most ``max_rows``.
 
     Four fifths of the sample grow the trees, and the rest calibrates them by isotonic regression.
-    The lexicon holds the sample's words and stems that mark toxic text, the ``max_terms`` strongest if
-    there are more. Without a single toxic example, every text scores 0.
+    The lexicon holds all of the sample's words and stems that mark toxic text. It goes to every task, so
+    the fit fails if these are more than ``max_terms``. Without a single toxic example, every text scores 0.
     """
     sample = _in_folds(labelled_sample(docs, labels, settings))
     toxic_share = sample.agg(F.avg("label")).first()[0]
@@ -119,7 +120,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Keep the rows that score below the threshold, with all their columns."""
+    """Keep the rows that score below the threshold, with all their columns.
+
+    Each row is judged by its whole text, however long, so repeated rows stay or go together. A null text
+    counts as empty, and an empty table stays empty.
+    """
     return docs.where(model.score() < threshold)
 
 
@@ -189,15 +194,14 @@ def _near(words: Words, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 
 def _in_folds(sample: DataFrame) -> DataFrame:
-    """Keep one document per label of those that share their smallest shingle, as near copies mostly do."""
-    families = sample.withColumn("family", from_text(smallest_shingle, "long")).groupBy("family", "label")
-    chosen = families.agg(F.min("doc_id").alias("doc_id"))
-    chosen = chosen.select("doc_id", F.pmod("family", F.lit(_N_FOLDS)).alias("fold"))
-    return sample.join(F.broadcast(stage(chosen)), "doc_id")
+    """Add each document's ``family``, its class of near duplicates, and a ``fold`` that the whole family shares."""
+    classes = stage_outcome(sample.sparkSession, partial(duplicate_classes, sample))
+    families = classes.select("doc_id", F.xxhash64("component_id").alias("family"))
+    return sample.join(F.broadcast(families), "doc_id").withColumn("fold", F.pmod("family", F.lit(_N_FOLDS)))
 
 
 def _learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> list[Lexicon]:
-    """One lexicon without each fold, then one from all folds."""
+    """One lexicon without each fold, then one from all folds. Near copies repeat each other, so they vote once."""
 
     def distinct_terms(texts: pa.Array) -> dict:
         words = _undisguised_words(texts)[0]
@@ -206,16 +210,19 @@ def _learn_lexicons(sample: DataFrame, toxic_share: float, max_terms: int) -> li
 
     chance = min(toxic_share, 0.5)
     for_toxic, for_clean = math.log(_TOXIC_TERM_PURITY / chance), math.log((1 - _TOXIC_TERM_PURITY) / (1 - chance))
-    postings = map_texts(sample, distinct_terms, "terms array<long>", keep=("fold", "label")).select(
+    postings = map_texts(sample, distinct_terms, "terms array<long>", keep=("fold", "family", "label")).select(
         "fold",
+        "family",
         # Whole thousandths add up to the same sum in any order.
         F.when(F.col("label") == 1, round(1000 * for_toxic)).otherwise(round(1000 * for_clean)).alias("vote"),
         F.explode("terms").alias("term"),
     )
     sums = [F.expr(f"sum(if(fold = {left_out}, 0, vote)) / 1000") for left_out in range(_N_FOLDS + 1)]
-    strongest = F.array_max("evidence")
-    terms = postings.groupBy("term").agg(F.array(*sums).alias("evidence")).where(strongest >= _EVIDENCE_LEVELS[0])
-    found = terms.orderBy(strongest.desc(), "term").limit(max_terms).toArrow()
+    terms = postings.distinct().groupBy("term").agg(F.array(*sums).alias("evidence"))
+    terms = stage(terms.where(F.array_max("evidence") >= _EVIDENCE_LEVELS[0]))
+    if (n_terms := terms.count()) > max_terms:
+        raise InvalidModelError(f"The lexicon has {n_terms} terms; raise max_terms from {max_terms}, or lower max_rows")
+    found = terms.toArrow()
     evidence = found["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FOLDS + 1)
     return [_lexicon(found["term"].to_numpy(), column) for column in evidence.T]
 

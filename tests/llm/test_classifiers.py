@@ -1,6 +1,8 @@
 """Toxicity, quality and language by held-out accuracy. The insults and the junk are made up for the tests."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +12,16 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from seisframe.llm.classifiers import ClassifierSettings, FlatTrees, fit_spark_model, labelled_sample, probability
+from seisframe.errors import InvalidModelError
+from seisframe.llm import toxicity
+from seisframe.llm.classifiers import (
+    ClassifierSettings,
+    FlatTrees,
+    fit_calibration,
+    fit_spark_model,
+    labelled_sample,
+    probability,
+)
 from seisframe.llm.languages import LanguageSettings, fit_languages, identify_languages
 from seisframe.llm.quality import document_statistics, fit_quality, score_quality
 from seisframe.llm.texts import Texts
@@ -73,6 +84,36 @@ def test_toxicity_is_learned_from_labels_and_sees_through_disguises(spark):
     assert_scores_every_odd_row(spark, lambda rows: score_toxicity(rows, model))
 
 
+def test_every_sampled_document_reaches_the_fit_and_the_lexicon_equals_a_plain_count(spark):
+    generator = random.Random(16)
+    footer = prose(generator, 40)
+    texts = [f"{prose(generator, 45, VOCABULARY + INSULTS * 20 * (i % 4 == 0))} {footer}" for i in range(200)]
+    rows = [(i, int(i % 4 == 0 or i >= 200), text) for i, text in enumerate(texts + [texts[0]] * 30)]
+    sample = toxicity._in_folds(small_frame(spark, rows, "doc_id long, label int, text string"))
+    assert sample.count() == 230 and sample.select("family", "fold").distinct().count() == 200
+
+    evidence = Counter()
+    for _, label, text in rows[:200]:
+        for word in set(re.findall(r"\w+", text.lower())):
+            evidence[word] += math.log(0.9 / 0.25 if label else 0.1 / 0.75)
+    hashes = Texts.of(pa.array(list(evidence))).spaced_words().hashes().view(np.int64)
+    learned = toxicity._learn_lexicons(sample, 0.25, max_terms=1_000)[-1].lookup(hashes)
+    assert learned == pytest.approx([value * (value >= 3.5) for value in evidence.values()], abs=0.05)
+    assert all(evidence[word] > 20 for word in INSULTS)
+    with pytest.raises(InvalidModelError, match="max_terms"):
+        toxicity._learn_lexicons(sample, 0.25, max_terms=2)
+
+
+def test_the_calibration_is_the_isotonic_fit_by_its_formula(spark):
+    generator, grid = np.random.default_rng(17), np.arange(-6.0, 7.0)
+    log_odds = generator.uniform(-5, 5, 40)
+    labels = (generator.random(40) < probability(log_odds / 2)).astype(int)
+    curve = fit_calibration(small_frame(spark, zip(log_odds, labels), "log_odds double, label int"))
+    x, y = np.array(sorted([*zip(log_odds, labels), *zip(grid, probability(grid))])).T
+    expected = [max(min(y[a : b + 1].mean() for b in range(i, len(y))) for a in range(i + 1)) for i in range(len(y))]
+    assert np.interp(x, *curve) == pytest.approx(expected, abs=0.001)
+
+
 def test_toxicity_signals_by_hand():
     word = Texts.of(pa.array(["blorg"])).spaced_words().hashes().view(np.int64)
     texts = pa.array(["YOUR bl0rg!! a b c d e f g blorg", "you", ""])
@@ -115,6 +156,34 @@ def test_document_statistics_by_hand():
     assert not any(values[2] for values in statistics.values())
 
 
+def test_document_statistics_equal_plain_python():
+    def plain(text):
+        def mean(values):
+            return np.mean(values) if values else 0
+
+        def repeated(items):
+            return mean([item in items[:i] for i, item in enumerate(items)])
+
+        words, lines = [word.decode() for word in text.encode().lower().split()], re.findall(r"[^\r\n]+", text)
+        widths, trigrams = [len(word.encode()) for word in words], list(zip(words, words[1:], words[2:]))
+        kinds = (str.isalpha, str.isupper, str.isdigit, "#|€".__contains__)
+        return [
+            *(len(text), len(words), len(lines), *(mean(list(map(kind, text))) for kind in kinds)),
+            *(mean(widths), max(widths, default=0), mean([width <= 3 for width in widths])),
+            mean([not word[0].isalnum() and not word[-1].isalnum() for word in words]),
+            sum(len(run.encode()) >= 3 for run in re.findall("[.!,#|€]+", text)) / max(len(words), 1),
+            mean([word[-1] in ".!?" for word in words]),
+            mean([word == following for word, following in zip(words, [*words[1:], None])]),
+            *(repeated(words), repeated(trigrams), repeated(lines), len(words) / max(len(lines), 1)),
+            *(mean([len(line.encode()) < 30 for line in lines]), mean([line[-1] not in ".!?" for line in lines])),
+        ]
+
+    generator, parts = random.Random(18), [*"aAbÉé東7.!,#|€\n\r\t", *" " * 6, "go on go on ", "line\n"]
+    texts = ["".join(generator.choices(parts, k=generator.randint(0, 80))) for _ in range(300)]
+    measured = np.column_stack(list(document_statistics(pa.array(texts)).values()))
+    np.testing.assert_allclose(measured, list(map(plain, texts)))
+
+
 def test_without_labels_nothing_is_toxic_and_quality_is_undecided(spark):
     docs, labels = odd_documents(spark), small_frame(spark, [], "doc_id long, label int")
     assert {row.score for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect()} == {0.0}

@@ -25,24 +25,34 @@ _RESULT = (
 
 
 class Notice(NamedTuple):
-    """A phrase that signals a license, and how many characters may be inserted, deleted or replaced in it."""
+    """A phrase that signals a license, and how many characters may be inserted, deleted or replaced in it.
+
+    ``key_word`` is a word of the phrase that one edit would turn into another name, as 'mpl' into 'gpl'. It must
+    be there unchanged, but for letters that were misread as digits.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    key_word: str = ""
+
 
+_GPL_HEADER = "gnu general public license as published by the free software foundation either version"
 
 # The customary short notices and SPDX tags of common licenses.
 NOTICES = (
     Notice("agpl", "gnu affero general public license", 3),
+    Notice("agpl", "under the agpl license", 2, "agpl"),
     Notice("agpl", "spdx license identifier agpl"),
-    Notice("all-rights-reserved", "all rights reserved", 2),
+    Notice("all-rights-reserved", "all rights reserved", 2, "rights"),
     Notice("apache-2", "apache license version 2", 2),
     Notice("apache-2", "apache license 2 0", 1),
     Notice("apache-2", "spdx license identifier apache 2 0"),
+    Notice("boost", "boost software license", 2, "boost"),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
-    Notice("bsd", "under the bsd license", 1),
+    Notice("bsd", "under the bsd license", 2, "bsd"),
     Notice("bsd", "spdx license identifier bsd"),
+    Notice("busl", "business source license", 2),
     Notice("cc-by", "cc by 4 0"),
     Notice("cc-by", "creative commons attribution 4 0", 3),
     Notice("cc-by-nc", "cc by nc"),
@@ -52,17 +62,24 @@ NOTICES = (
     Notice("cc-by-sa", "cc by sa"),
     Notice("cc-by-sa", "creative commons attribution sharealike", 3),
     Notice("cc0", "cc0 1 0 universal", 1),
+    Notice("epl", "eclipse public license", 2),
+    Notice("epl", "under the epl license", 2, "epl"),
+    Notice("epl", "spdx license identifier epl"),
+    Notice("gpl", "under the gpl license", 2, "gpl"),
+    Notice("gpl-2", f"{_GPL_HEADER} 2", 3),
     Notice("gpl-2", "gnu general public license version 2", 3),
     Notice("gpl-2", "spdx license identifier gpl 2 0"),
+    Notice("gpl-3", f"{_GPL_HEADER} 3", 3),
     Notice("gpl-3", "gnu general public license version 3", 3),
     Notice("gpl-3", "spdx license identifier gpl 3 0"),
     Notice("lgpl", "gnu lesser general public license", 3),
+    Notice("lgpl", "under the lgpl license", 2, "lgpl"),
     Notice("lgpl", "spdx license identifier lgpl"),
-    Notice("mit", "under the mit license", 2),
+    Notice("mit", "under the mit license", 2, "mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mit", "spdx license identifier mit"),
     Notice("mpl", "mozilla public license", 2),
-    Notice("mpl", "under the mpl license", 1),
+    Notice("mpl", "under the mpl license", 2, "mpl"),
     Notice("public-domain", "released into the public domain", 3),
 )
 
@@ -72,8 +89,8 @@ def find_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataFr
 
     Texts and phrases are compared as their words (ASCII letters, digits and anything beyond ASCII,
     with A to Z lower-cased) with one space between them, so punctuation and line breaks cost no
-    edits. A match covers whole words, never alters a version number, and gives way to a closer match
-    at the same place. Each has the ``label`` and ``phrase`` of its notice, its ``edits``, the number of
+    edits. A match covers whole words, never alters a version number or a key word, and gives way to a closer
+    match at the same place. Each has the ``label`` and ``phrase`` of its notice, its ``edits``, the number of
     its ``first_word``, and ``start`` and ``end`` such that Python's ``text[start:end]`` is the notice.
     A null or empty text has no words and no notices; repeated rows each get their result.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
@@ -96,6 +113,7 @@ class _Scanner:
         if not notices or any(not 0 <= n.max_edits < len(phrase) for n, phrase in zip(notices, self.phrases)):
             raise ValueError("At least one notice is needed, and each phrase must be longer than its max_edits")
 
+        self.key_words = [_key_word_pattern(notice.key_word) for notice in notices]
         self.patterns, places = [], defaultdict(list)
         for number, (notice, phrase) in enumerate(zip(notices, self.phrases)):
             budgets = range(notice.max_edits + 1)
@@ -131,7 +149,7 @@ class _Scanner:
         phrase = self.phrases[number]
         for edits, pattern in enumerate(self.patterns[number]):
             found = pattern.search(spaced, max(0, start - edits - 1), start + len(phrase) + edits + 1)
-            if found and _numbers(found[0]) == _numbers(phrase):
+            if found and _numbers(found[0]) == _numbers(phrase) and self.key_words[number].search(found[0]):
                 return _Match(found.start(), found.end() - 1, edits, number)
         return None
 
@@ -147,7 +165,7 @@ class _Scanner:
         located = []
         for match in matches:
             first, after = np.searchsorted(spaces, [match.start, match.end])
-            label, phrase, _ = self.notices[match.notice]
+            label, phrase, *_ = self.notices[match.notice]
             located.append((label, phrase, match.edits, first, starts[first], ends[after - 1]))
         return located
 
@@ -157,6 +175,11 @@ def _spaced(words: Words) -> Iterator[str]:
     return (" " + text for text in words.phrases(words.offsets[:-1], words.per_text()).to_pylist())
 
 
+def _key_word_pattern(word: str) -> regex.Pattern:
+    letters = "".join(f"[{regex.escape(letter)}0-9]" for letter in word.lower())
+    return regex.compile(f" {letters} " if word else "")
+
+
 def _numbers(spaced: str) -> list[str]:
     """The digits that end a word. Those inside one, as in 'l1cense', are typos like any other."""
     return regex.findall("[0-9]+(?![^ ])", spaced)

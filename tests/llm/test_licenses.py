@@ -47,12 +47,19 @@ def test_seeds_lose_no_match_within_the_edit_budget(spark):
 
 
 def test_other_versions_other_licenses_and_parts_of_words_are_not_mistaken(spark):
+    header = "General Public License as published by the Free Software Foundation, either version"
     cases = {
         "Apache License, Version 1.1": [],
         "GNU General Public Licence version 2": ["gpl-2"],
         "under the MPL license": ["mpl"],
         "soccer by nch, acc by nc": [],
         "All r1ghts reserved": ["all-rights-reserved"],
+        "all flights reserved": [],
+        "under the BSL license, under the MIL license, under the ZPL license": [],
+        **{f"Released undr the {name.upper()} licence": [name] for name in "agpl bsd epl gpl lgpl mit mpl".split()},
+        f"the GNU {header} 3 of the License": ["gpl-3"],
+        f"the GNU {header} 2 of the License": ["gpl-2"],
+        f"the GNU Lesser {header} 3 of the License": ["lgpl"],
     }
     found = by_id(find_notices(documents(spark, list(cases))))
     assert [[notice.label for notice in found[i].notices] for i in range(len(cases))] == list(cases.values())

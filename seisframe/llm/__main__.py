@@ -37,7 +37,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--output", required=True, help="the folder that receives the result")
     args = parser.parse_args(argv)
     try:
-        write_table(by_name[args.name](build_session(), args.input), args.output, args.name)
+        spark = build_session()
+        if by_name[args.name] is queries.pseudonymized_documents:
+            queries.require_own_key(spark)
+        write_table(by_name[args.name](spark, args.input), args.output, args.name)
     except SeisframeError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

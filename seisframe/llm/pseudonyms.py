@@ -23,11 +23,19 @@ from pyspark.sql import functions as F
 _ROUNDS = 10
 
 # A character is replaced by another of its alphabet; capitals stay capitals.
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
 _SYMBOLS = "".join(_ALPHABETS)
 
 # The 73,049 days from 1900 to 2099, as the product of two ranges.
 _FIRST_DAY, _LAST_DAY, _DAY_RANGES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
+# A walk takes up to the square of this many steps. One day in 41 has the rarest form, so 1 in 10^17 would need more.
+_WALK_STEPS = 40
 
 # Takes an array of numbers and an array of their ranges, and gives other numbers in these ranges.
 Permutation = Callable[[Column, Column], Column]
@@ -38,7 +46,9 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = "pii_kind
 
     Covered are payment cards, IBANs, US social security numbers, phone numbers, IPv4 addresses,
     dates from 1900 to 2099, e-mail addresses, access keys and assigned secrets. Lookalikes that fail
-    validation stay, as do letters outside the Latin-1 alphabets. A null text stays null, with no kinds.
+    validation stay, but hide no identifier that starts inside them; of two valid ones that overlap, the
+    first is replaced. Letters outside the Latin-1, basic Greek and Russian alphabets stay too, and
+    their identifier's kind then ends in ':partial'. A null text stays null, with no kinds.
     Other columns are kept, unless ``kinds_column`` names one; repeated rows are treated alike.
     Texts of any length are searched whole, and an empty table gives no rows.
 
@@ -46,17 +56,18 @@ def pseudonymize(docs: DataFrame, key: str, kinds_column: str | None = "pii_kind
     """
     if not key:
         raise ValueError("The pseudonym key must not be empty")
+    # A candidate is only looked at, not consumed, so that the next one can start inside it. Those that need no
+    # validation are consumed. The added space lets the text be split before a candidate at its very start.
+    pattern = rf"(?<![\p{{L}}\p{{N}}])(?=({'|'.join(kind.pattern for kind in _KINDS)}))(?:{_ALWAYS_VALID})?"
     text = F.col("text")
-    pattern = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(kind.pattern for kind in _KINDS)})"
+    spaced = F.concat(F.lit(" "), text)
 
     def rebuilt(changes: Column) -> Column:
-        new_text = _interleaved(F.split(text, pattern), changes["text"])
-        return F.struct(
-            F.when(F.size(changes) > 0, new_text).otherwise(text).alias("text"),
-            F.coalesce(F.array_compact(changes["kind"]), F.array()).alias("kinds"),
-        )
+        unchanged = F.struct(text, F.array().cast("array<string>").alias("kinds"))
+        any_valid = F.exists(changes, lambda change: change["kind"].isNotNull())
+        return F.when(any_valid, _let(F.split(spaced, pattern), partial(_applied, changes))).otherwise(unchanged)
 
-    changes = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda value: _change(value, key))
+    changes = F.transform(F.regexp_extract_all(spaced, F.lit(pattern), 1), lambda value: _change(value, key))
     report = {kinds_column: text["kinds"]} if kinds_column else {}
     return docs.withColumn("text", _let(changes, rebuilt)).withColumns({**report, "text": text["text"]})
 
@@ -89,17 +100,51 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _change(value: Column, key: str) -> Column:
-    """The kind and pseudonym of a match; one that is not valid has no kind and stays."""
+    """The ``kind`` and pseudonym of a candidate, no kind if it is not valid, and what the search ``consumed`` of it."""
 
     def as_kind(kind: _Kind) -> Column:
         pseudonym = kind.replace(value, partial(feistel, f"{kind.name}:{key}"))
-        named = _let(pseudonym, lambda new: F.when(new.isNotNull(), described(F.lit(kind.name), new)))
+        has_other_letters = value.rlike(rf"[\p{{L}}\p{{N}}&&[^{_SYMBOLS}{_SYMBOLS.upper()}]]")
+        name = F.when(has_other_letters, f"{kind.name}:partial").otherwise(kind.name)
+        named = _let(pseudonym, lambda new: F.when(new.isNotNull(), described(name, new)))
         return F.when(value.rlike(f"^(?:{kind.pattern})$"), named)
 
     def described(kind: Column, text: Column) -> Column:
-        return F.struct(kind.alias("kind"), text.alias("text"))
+        return F.struct(kind.alias("kind"), text.alias("text"), consumed.alias("consumed"))
+
+    consumed = F.regexp_extract(value, f"^(?:{_ALWAYS_VALID})", 0)
+    return F.coalesce(*map(as_kind, _KINDS), described(F.lit(None).cast("string"), F.lit("")))
+
+
+def _applied(changes: Column, gaps: Column) -> Column:
+    """The new ``text`` and the ``kinds`` replaced, given the text's parts around what the search consumed.
+
+    Each candidate owns the stretch up to the next one. Going through these in order tells how many of a
+    stretch's first characters an earlier pseudonym covers; a valid candidate is replaced if there are none.
+    """
 
-    return F.coalesce(*map(as_kind, _KINDS), described(F.lit(None).cast("string"), value))
+    def stretch(i: Column) -> Column:
+        return F.concat(changes[i]["consumed"], gaps[i + 1])
+
+    def reach(covered: Column, i: Column) -> Column:
+        return F.when(covered == 0, F.length(changes[i]["text"])).otherwise(covered)
+
+    def advance(state: Column, i: Column) -> Column:
+        # The numbers are gathered in a string, as appending to an array would copy it element by element.
+        left_over = F.greatest(reach(state["next"], i) - F.length(stretch(i)), F.lit(0))
+        return F.struct(left_over.alias("next"), F.concat_ws(" ", state["all"], state["next"]).alias("all"))
+
+    def assembled(covered: Column) -> Column:
+        def new_stretch(n: Column, i: Column) -> Column:
+            return F.concat_ws("", F.when(n == 0, changes[i]["text"]), F.substr(stretch(i), reach(n, i) + 1))
+
+        text = F.concat(F.substr(gaps[0], F.lit(2)), F.array_join(F.transform(covered, new_stretch), ""))
+        kinds = F.array_compact(F.filter(changes["kind"], lambda _, i: covered[i] == 0))
+        return F.struct(text.alias("text"), kinds.alias("kinds"))
+
+    start = F.struct(F.lit(0).alias("next"), F.lit(None).cast("string").alias("all"))
+    covered = F.aggregate(F.sequence(F.lit(0), F.size(changes) - 1), start, advance)["all"]
+    return _let(F.split(covered, " ").cast("array<int>"), assembled)
 
 
 def _characters(text: Column, permute: Permutation) -> Column:
@@ -220,23 +265,48 @@ def _ip_address(value: Column, permute: Permutation) -> Column:
     return _let(F.split(value, r"\.").cast("array<int>"), replaced)
 
 
-def _date(layout: str) -> Callable[[Column, Permutation], Column]:
-    """Dates in a layout such as 'dd.MM.yyyy'; the same day has the same pseudonym in every layout."""
-    fields = ("yyyy", "MM", "dd")
-    template = layout.replace("dd", "%3$02d").replace("MM", "%2$02d").replace("yyyy", "%1$d")
+def _date(value: Column, permute: Permutation) -> Column:
+    """Dates with the year first, or else the month, unless they have dots or start with a number above 12."""
 
-    def replace(value: Column, permute: Permutation) -> Column:
-        parts = [F.substring(value, layout.index(field) + 1, len(field)) for field in fields]
-        day = F.concat_ws("-", *parts).try_cast("date")
-        number, width = F.datediff(day, F.lit(_FIRST_DAY)), _DAY_RANGES[1]
-        new_day = _let(
+    def replaced(parts: Column) -> Column:
+        day_first = value.contains(".") | (parts[0].cast("int") > 12)
+        layout = F.when(F.length(parts[0]) == 4, "ymd").when(day_first, "dmy").otherwise("mdy")
+        day = F.concat_ws("-", *[parts[F.instr(layout, field) - 1] for field in "ymd"]).try_cast("date")
+
+        def spelled(new: Column) -> Column:
+            def number(field: Column, part: Column) -> Column:
+                chosen = F.when(field == "y", F.year(new)).when(field == "m", F.month(new)).otherwise(F.day(new))
+                return F.lpad(chosen.cast("string"), F.length(part), "0")
+
+            return _interleaved(F.split(value, "[0-9]+"), F.zip_with(F.split(layout, ""), parts, number))
+
+        return F.when(day.between(_FIRST_DAY, _LAST_DAY), _let(_let(day, partial(_other_day, permute)), spelled))
+
+    return _let(F.split(value, "[-/.]"), replaced)
+
+
+def _other_day(permute: Permutation, day: Column) -> Column:
+    """Permute all days, and repeat that until the result can be written and read back in the same layouts.
+
+    This cycle walking is a permutation too, and gives a day the same pseudonym in every layout.
+    """
+
+    def form(each: Column) -> Column:
+        return F.array(F.month(each) < 10, F.day(each) < 10, F.day(each) <= 12)
+
+    def walk(reached: Column, _: Column) -> Column:
+        number, width = F.datediff(F.coalesce(reached, day), F.lit(_FIRST_DAY)), _DAY_RANGES[1]
+        following = _let(
             permute(F.array(F.floor(number / width), number % width), F.lit(list(_DAY_RANGES))),
             lambda new: F.date_add(F.lit(_FIRST_DAY), (new[0] * width + new[1]).cast("int")),
         )
-        spelled = _let(new_day, lambda new: F.format_string(template, F.year(new), F.month(new), F.day(new)))
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), spelled)
+        return F.when(form(reached) == form(day), reached).otherwise(following)
 
-    return replace
+    def walk_on(reached: Column, _: Column) -> Column:
+        return F.when(form(reached) == form(day), reached).otherwise(F.aggregate(steps, reached, walk))
+
+    steps = F.sequence(F.lit(1), F.lit(_WALK_STEPS))
+    return F.aggregate(steps, F.lit(None).cast("date"), walk_on)
 
 
 class _Kind(NamedTuple):
@@ -253,28 +323,60 @@ def _number(pattern: str) -> str:
 # A country code or a bracketed area code marks a phone number; without either, it must be one that can be dialled.
 _MARKED_PHONE = r"\+1[ .-]?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}|\(\d{3}\) ?\d{3}[ .-]\d{4}"
 _BARE_PHONE = r"[2-9]\d\d[ .-][2-9]\d\d[ .-]\d{4}"
+_SLASHED_OR_DOTTED_DATE = r"\d\d?/\d\d?/\d{4}|\d{4}/\d\d?/\d\d?|\d\d\.\d\d\.\d{4}"
 _OCTET = r"(?:0|[1-9]\d{0,2})"
-_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["'])"""
+# After a colon, only quotes or a digit tell a secret from the next word of a sentence.
+_ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?(?:["']|(?=[^\s"',;&]{0,64}\d)))"""
+_ASSIGNED_SECRET = _ASSIGNMENT + r"""[^\s"',;&]{8,}+"""
+_EMAIL = r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}[A-Za-z]{2,24}"
+_ALWAYS_VALID = f"{_EMAIL}|{_ASSIGNED_SECRET}"
+
+# The countries of the IBAN registry by the length of their numbers.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An IBAN in one piece or in groups of four. Its country tells where it ends, so the next word is left out."""
+    layouts = []
+    for length, countries in IBAN_COUNTRIES.items():
+        last_group = f" [A-Z0-9]{{{length % 4}}}" if length % 4 else ""
+        layouts.append(rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}{last_group}")
+    any_length = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(layouts)}|{any_length})\b"
+
 
 _KINDS = (
-    _Kind(
-        "email",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
-        _between("", r"\.[A-Za-z]+"),
-    ),
+    _Kind("email", _EMAIL, _between("", r"\.[A-Za-z]+")),
     _Kind(
         "card",
         _number(r"[2-9]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})|\d{16}"),
         _unpunctuated(_card),
     ),
-    _Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)\b", _unpunctuated(_iban)),
+    _Kind("iban", _iban_pattern(), _unpunctuated(_iban)),
     _Kind("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     _Kind("phone", _number(f"{_MARKED_PHONE}|{_BARE_PHONE}"), _unpunctuated(_north_american_phone)),
     _Kind("phone", _number(r"\+[2-9](?:[ -]?\d){7,14}"), _unpunctuated(_between(".."))),
     _Kind("ip", _number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip_address),
-    _Kind("date", r"\d{4}-\d\d-\d\d(?!\d)", _date("yyyy-MM-dd")),
-    _Kind("date", _number(r"\d\d/\d\d/\d{4}"), _date("MM/dd/yyyy")),
-    _Kind("date", _number(r"\d\d\.\d\d\.\d{4}"), _date("dd.MM.yyyy")),
+    _Kind("date", rf"\d{{4}}-\d\d-\d\d(?!\d)|{_number(_SLASHED_OR_DOTTED_DATE)}", _date),
     _Kind("secret", r"AKIA[A-Z0-9]{16}\b", _between("AKIA")),
-    _Kind("secret", _ASSIGNMENT + r"""[^\s"',;&]{8,}+""", _between(_ASSIGNMENT)),
+    _Kind("secret", _ASSIGNED_SECRET, _between(_ASSIGNMENT)),
 )

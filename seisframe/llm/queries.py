@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seisframe.errors import MissingInputError
+from seisframe.errors import InvalidSettingsError, MissingInputError
 from seisframe.llm.conversation_trie import build_trie, ending_digests
 from seisframe.llm.decontamination import benchmark_overlap
 from seisframe.llm.harmonic_packing import HarmonicSettings, pack_harmonically
@@ -181,6 +181,12 @@ def session_key(spark: SparkSession) -> str:
     return _TRIAL_KEY
 
 
+def require_own_key(spark: SparkSession) -> None:
+    """Refuse to go on under the public key; for jobs whose pseudonyms are written to be kept."""
+    if not spark.conf.get(KEY_OPTION, None):
+        raise InvalidSettingsError(f"Set {KEY_OPTION} to a secret key of your own")
+
+
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_corpus_table(spark, tables_dir, "documents")
 

@@ -77,7 +77,11 @@ def benchmark_overlap(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings = OverlapSettings()
 ) -> DataFrame:
-    """Keep the rows that ``benchmark_overlap`` does not call contaminated, with all their columns."""
+    """Keep the rows that ``benchmark_overlap`` does not call contaminated, with all their columns.
+
+    Each row is judged by its whole text, however long, so repeated rows stay or go together. Null and blank texts
+    stay, and an empty table stays empty.
+    """
     windows = stage_summary(_benchmark_windows(benchmark, settings).select(_WINDOW_KEY).distinct())
     overlap = _judged(*_find_windows(docs, windows, settings), settings)
     found = stage(overlap.where("contaminated").select("doc_id", "text_hash").distinct())

@@ -22,14 +22,24 @@ from seisframe.storage.scratch import stage
 # Given a batch of records, makes a function that tests pairs of its rows.
 PairTest = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
+_FEW_BLOCKS = 4
+
 
 def link_within_groups(
-    members: DataFrame, records: DataFrame, test: PairTest, min_size_ratio: float, block_weight: int
+    members: DataFrame,
+    records: DataFrame,
+    test: PairTest,
+    min_size_ratio: float,
+    block_weight: int,
+    regroup: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The connected components of all pairs that share a group, have sizes within a ratio and pass a test.
 
     ``members`` has ``group``, ``id`` and the ``weight`` that the member takes up in a block.
     ``records`` has one row per ``id`` with its ``size`` and whatever the test reads.
+
+    A large group that does not turn out to be mostly one class would have all its blocks meet each other. Its
+    members are handed to ``regroup`` instead, which returns smaller groups that part no pair that can pass.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
@@ -47,7 +57,12 @@ def link_within_groups(
     divided = members.where("n_blocks > 1")
     if divided.isEmpty():
         return classes
-    crossing = stage(_block_pairs(divided, classes, block_weight))
+    divided = stage(_with_outsiders(divided, classes, block_weight))
+    is_scattered = F.col("n_outer") > _FEW_BLOCKS
+    if regroup and not (scattered := divided.where(is_scattered)).isEmpty():
+        smaller = _with_outsiders(stage(regroup(scattered.select("id", "weight"))), classes, block_weight)
+        divided = divided.where(~is_scattered).unionByName(smaller)
+    crossing = stage(_block_pairs(divided))
     return classes if crossing.isEmpty() else connected_components(classes.unionByName(links_in(crossing)))
 
 
@@ -58,29 +73,31 @@ def _random_blocks(members: DataFrame) -> DataFrame:
     return dealt.select(F.xxhash64("group", "deal", block).alias("tile"), "id", F.col("id").alias("known_class"))
 
 
-def _block_pairs(members: DataFrame, classes: DataFrame, block_weight: int) -> DataFrame:
-    """Let every member outside its group's largest class meet all the others.
-
-    Outsiders fill the first blocks and the largest class the rest; two blocks of that class never meet.
-    """
-    members = members.join(classes, "id", "left").withColumn("known_class", F.coalesce("component", "id"))
+def _with_outsiders(members: DataFrame, classes: DataFrame, block_weight: int) -> DataFrame:
+    """Keep the groups that have members outside their ``largest`` class, and count the blocks that both parts fill."""
+    members = members.join(classes, "id", "left")
+    members = members.select("group", "id", "weight", F.coalesce("component", "id").alias("known_class"))
     per_class = members.groupBy("group", "known_class").agg(F.sum("weight").alias("weight"))
     per_group = per_class.groupBy("group").agg(
         F.max(F.struct("weight", "known_class"))["known_class"].alias("largest"),
         F.ceil(F.max("weight") / block_weight).alias("n_inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("n_outer"),
     )
-    return (
-        with_summary(members, per_group.where("n_outer > 0"), "group")
-        .selectExpr(
-            "group",
-            "id",
-            "known_class",
-            "if(known_class = largest, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS block",
-            "explode(sequence(0, if(known_class = largest, n_outer, n_outer + n_inner) - 1)) AS partner",
-        )
-        .selectExpr("xxhash64(group, least(block, partner), greatest(block, partner)) AS tile", "id", "known_class")
-    )
+    return with_summary(members, per_group.where("n_outer > 0"), "group")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Let every member outside its group's largest class meet all the others.
+
+    Outsiders fill the first blocks and the largest class the rest; two blocks of that class never meet.
+    """
+    return members.selectExpr(
+        "group",
+        "id",
+        "known_class",
+        "if(known_class = largest, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS block",
+        "explode(sequence(0, if(known_class = largest, n_outer, n_outer + n_inner) - 1)) AS partner",
+    ).selectExpr("xxhash64(group, least(block, partner), greatest(block, partner)) AS tile", "id", "known_class")
 
 
 def _spanning_links(batch: pa.RecordBatch, test: PairTest, min_size_ratio: float) -> pa.RecordBatch:

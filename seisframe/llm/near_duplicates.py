@@ -5,7 +5,9 @@
    candidate if it collides in ``match_threshold`` lists. It then also collides outside any
    ``match_threshold - 1`` of them, so each document skips that many of its longest lists, and only
    the rest, its prefix, is merged. Boilerplate and common phrases end up among the skipped lists.
-3. Candidates are confirmed on their full sets, and the confirmed links are closed transitively.
+3. Candidates are confirmed on their full sets, and the confirmed links are closed transitively. Pages of
+   one template are all candidates of each other without being linked. Such a crowd is first divided by its
+   members' rarest shingles, which loses no link.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones.
 """
@@ -81,6 +83,7 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
     Words are split at ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle; a null or blank one has none and is a class of its own. Every row gets a
     result by its own text, even if its ``doc_id`` is repeated or null; null counts as the largest id.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text")
     sketches = map_texts(
@@ -104,6 +107,7 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     """Keep, with all its columns, the document with the smallest ``doc_id`` in each class.
 
     Rows that share a ``doc_id``, or lack one, stay if any of them leads its class, each text once.
+    Blank texts all stay, long ones are compared whole, columns may have any names, and an empty table stays empty.
     """
     ids = duplicate_classes(docs, settings).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     exceptions = stage(ids.where("NOT kept OR n > 1"))
@@ -158,16 +162,42 @@ def _confirmed_classes(docs: DataFrame, rows: DataFrame, clusters: DataFrame, se
         keep=(),
     )
     records = sets.dropDuplicates(["fingerprint"]).join(members.select("fingerprint", "id"), "fingerprint")
+    similarity = Fraction(settings.similarity).limit_denominator(10**6)
     with briefly_staged(records.drop("fingerprint"), docs.sparkSession) as records:
         return link_within_groups(
             members.select("group", "id", "weight"),
             records,
-            partial(_jaccard_test, settings.match_threshold, Fraction(settings.similarity).limit_denominator(10**6)),
+            partial(_jaccard_test, settings.match_threshold, similarity),
             settings.similarity,
             block_weight=_USUAL_SHINGLES * settings.block_documents,
+            regroup=partial(_by_rarest_shingles, records, similarity),
         )
 
 
+def _by_rarest_shingles(records: DataFrame, similarity: Fraction, members: DataFrame) -> DataFrame:
+    """Put each member into a group for each of its rarest shingles that another member has too.
+
+    Two linked sets share at least ``similarity`` of either, so the rarest shingle that they share has at most
+    the remainder before it (Chaudhuri et al., 2006). Counted from the commonest, it is at least that far down.
+    """
+
+    @F.arrow_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        values, offsets = from_binary(sets, np.int64)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+    each_shingle = F.explode(unpacked("shingles")).alias("group")
+    postings = members.join(records, "id").select("id", "weight", "size", each_shingle)
+    shared = stage(postings.groupBy("group").count().where("count > 1"))
+    commonest_first = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group")).cast("long")
+    return (
+        postings.join(shared, "group")
+        .withColumn("position", commonest_first)
+        .where(F.col("position") * similarity.denominator >= F.col("size") * similarity.numerator)
+        .select("group", "id", "weight")
+    )
+
+
 def _sketch(settings: MinHashSettings, texts: pa.Array) -> dict:
     """Each text's sorted shingles, a fingerprint of that set, its signature, and a digest of one byte a coordinate."""
     words = Texts.of(texts).ascii_lower().spaced_words()

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from seisframe.llm import linking
 from seisframe.llm.components import connected_components
 from seisframe.llm.near_duplicates import MinHashSettings, drop_near_duplicates, duplicate_classes
 from seisframe.session import small_frame
@@ -65,6 +66,24 @@ def test_a_similarity_of_exactly_the_limit_links_and_one_just_below_does_not(spa
     assert [row[3] for row in rows_of(classes)] == [True, False, True, True] * 100
 
 
+def test_pages_of_one_template_cost_work_in_proportion_to_their_number_and_lose_no_link(spark, monkeypatch):
+    generator, block_pairs, n_sent = random.Random(3), linking._block_pairs, []
+    template = prose(generator, 160)
+
+    def counted(members):
+        n_sent[-1] += (tiles := block_pairs(members)).count()
+        return tiles
+
+    monkeypatch.setattr(linking, "_block_pairs", counted)
+    for n_pages in (150, 600):
+        pages = [f"{template} {prose(generator, 40)}" for _ in range(n_pages)]
+        pages += [" ".join([*page.split()[:-20], prose(generator, generator.randint(18, 28))]) for page in pages[::5]]
+        n_sent.append(0)
+        classes = rows_of(duplicate_classes(documents(spark, pages), MinHashSettings(block_documents=20)))
+        assert classes == brute_force(pages, 5) and n_pages < sum(row[-1] for row in classes) < len(pages)
+    assert 0 < n_sent[1] <= 5 * n_sent[0]
+
+
 def test_dropping_keeps_one_of_each_group_with_its_own_columns(spark):
     docs = odd_documents(spark)
     copy = docs.where("doc_id = 7").withColumn("doc_id", docs.doc_id + 100)

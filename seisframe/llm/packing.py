@@ -9,7 +9,6 @@ them, and each shard is packed on its own.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -27,11 +26,13 @@ from seisframe.llm.texts import Texts, in_parts, ranges, whole_text
 from seisframe.llm.tokenizer import Tokenizer
 from seisframe.llm.tokens import PART_BYTES, Encoding
 from seisframe.operators.partitioning import broadcast_if_small
+from seisframe.storage.scratch import stage
 
 # A source or cluster is a crowd once it has a piece for this share of the bins.
 _CROWD_SHARE = 0.4
 # However short its text, a row takes up this much of a shard.
 _ROW_BYTES = 512
+_MAX_REPEATS = 64
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,8 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSetti
     The place is ``offset`` in the sequence ``sequence_id``; the pieces of a sequence are consecutive
     rows. Every token is placed exactly once, also those of repeated rows. A null or blank text gets
     one piece without tokens or place. A null source or cluster conflicts with nothing. Ties go to
-    the smaller ``doc_id`` and the older sequence, so the result does not depend on the partitioning.
+    the smaller ``doc_id`` and the older sequence, so the result does not depend on the partitioning,
+    unless more than 64 rows share an id.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = docs.select(
@@ -71,13 +73,13 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSetti
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     if not settings.cluster_column:
         rows = _with_duplicate_clusters(rows)
-    n_shards, pieces = math.ceil(n_bytes / settings.shard_bytes), _pieces(rows, tokenizer, settings)
-    placed = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset int")])
+    n_shards, pieces = math.ceil(n_bytes / settings.shard_bytes), _pieces(_with_salt(rows), tokenizer, settings)
+    placed = StructType([*pieces.drop("salt").schema, *StructType.fromDDL("sequence_id long, offset int")])
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
         return _pack_shard(key[0].as_py(), shard.drop_columns("shard"), settings.capacity)
 
-    dealt = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "cluster", "piece"), F.lit(n_shards)))
+    dealt = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "piece", "salt"), F.lit(n_shards))).drop("salt")
     return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, placed)
 
 
@@ -92,33 +94,66 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def best_fit(sizes: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int) -> list[tuple[int, int]]:
     """Place items in the given order, each in the tightest compatible bin; return their bins and offsets."""
-    by_room: list[tuple[int, int]] = []
-    held_sources: list[int] = []
-    held_clusters: list[int] = []
-    places = []
-    for size, source, cluster in zip(sizes, _bits(sources), _bits(clusters)):
-        for successor in range(bisect_left(by_room, (size, 0)), len(by_room)):
-            room, number = by_room[successor]
-            if not (held_sources[number] & source or held_clusters[number] & cluster):
-                del by_room[successor]
-                break
+    bins, n_bins, places = _BinsByRoom(capacity), 0, []
+    by_source, by_cluster = _no_bins_yet(sources), _no_bins_yet(clusters)
+    for size, source, cluster in zip(sizes, sources, clusters):
+        if found := bins.tightest(size, allowed=~(by_source.get(source, 0) | by_cluster.get(cluster, 0))):
+            room, number = found
+            bins.toggle(room, number)
         else:
-            room, number = capacity, len(held_sources)
-            held_sources.append(0)
-            held_clusters.append(0)
-        held_sources[number] |= source
-        held_clusters[number] |= cluster
+            room, number, n_bins = capacity, n_bins, n_bins + 1
         if room > size:
-            insort(by_room, (room - size, number))
+            bins.toggle(room - size, number)
+        for holders, value in ((by_source, source), (by_cluster, cluster)):
+            if value in holders:
+                holders[value] |= 1 << number
         places.append((number, capacity - room))
     return places
 
 
-def _bits(values: Sequence) -> list[int]:
-    """Give each value that occurs more than once a bit of its own; the others cannot conflict and get none."""
-    repeated = [value for value, n in Counter(values).most_common() if n > 1 and value is not None]
-    bits = {value: 1 << bit for bit, value in enumerate(repeated)}
-    return [bits.get(value, 0) for value in values]
+class _BinsByRoom:
+    """A binary tree over the room left. Each node has a bitmap of the bins below it, so a search skips whole ranges."""
+
+    def __init__(self, capacity: int) -> None:
+        self._first_leaf = 1 << capacity.bit_length()
+        self._below = [0] * (2 * self._first_leaf)
+
+    def toggle(self, room: int, number: int) -> None:
+        """Add a bin with this much room, or take it out."""
+        node, bit = self._first_leaf + room, 1 << number
+        while node:
+            self._below[node] ^= bit
+            node >>= 1
+
+    def tightest(self, size: int, allowed: int) -> tuple[int, int] | None:
+        """The room and number of the oldest allowed bin among those with the least room that suffices."""
+        node = self._first_leaf + size
+        while not self._below[node] & allowed:
+            while node & 1:
+                node >>= 1
+            if not node:
+                return None
+            node += 1
+        while node < self._first_leaf:
+            node = 2 * node + (not self._below[2 * node] & allowed)
+        fitting = self._below[node] & allowed
+        return node - self._first_leaf, (fitting & -fitting).bit_length() - 1
+
+
+def _no_bins_yet(values: Sequence) -> dict:
+    """An empty bitmap of bins for each value that occurs more than once; the others cannot conflict."""
+    return {value: 0 for value, n in Counter(values).items() if n > 1 and value is not None}
+
+
+def _with_salt(rows: DataFrame) -> DataFrame:
+    """Add a ``salt`` that tells apart the rows of an id, null too, that is repeated enough to crowd a shard."""
+    crowded = stage_summary(rows.groupBy(F.col("doc_id").alias("id")).count().where(F.col("count") > _MAX_REPEATS))
+    unsalted = rows.withColumn("salt", F.lit(0).cast("long"))
+    if not (n_crowded := crowded.count()):
+        return unsalted
+    ids, same_id = broadcast_if_small(crowded.select("id"), n_crowded), F.expr("doc_id <=> id")
+    salted = stage(rows.join(ids, same_id, "semi").withColumn("salt", F.monotonically_increasing_id()))
+    return unsalted.join(ids, same_id, "anti").union(salted)
 
 
 def _with_duplicate_clusters(rows: DataFrame) -> DataFrame:
@@ -134,8 +169,8 @@ def _with_duplicate_clusters(rows: DataFrame) -> DataFrame:
 
 
 def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) -> DataFrame:
-    capacity = settings.capacity
-    schema = StructType([*rows.schema[:-1], *StructType.fromDDL("piece int, n_tokens int, token_ids array<int>")])
+    capacity, kept = settings.capacity, rows.drop("text").schema
+    schema = StructType([*kept, *StructType.fromDDL("piece int, n_tokens int, token_ids array<int>")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, PART_BYTES):
@@ -144,7 +179,7 @@ def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) ->
             n_pieces = np.maximum(1, -(-np.diff(offsets) // capacity))
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             borders = np.append(offsets[owners] + numbers * capacity, len(ids)).astype(np.int32)
-            described = [part[name].take(owners) for name in ("doc_id", "source", "cluster")]
+            described = [part[name].take(owners) for name in kept.names]
             content = [numbers.astype(np.int32), np.diff(borders), pa.ListArray.from_arrays(borders, ids)]
             yield pa.record_batch([*described, *content], schema.names)
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from seisframe.llm.packing import PackingSettings, assemble_sequences, best_fit, pack_documents
 from seisframe.session import small_frame
 from tests.helpers import rows_of
@@ -33,6 +35,21 @@ def test_each_item_goes_to_the_tightest_compatible_bin():
     assert best_fit(*zip(*items), 100) == brute_force(items, 100)
 
 
+@pytest.mark.parametrize("capacity", [1, 7, 8])
+def test_items_as_large_as_a_bin_whatever_its_capacity(capacity):
+    generator = random.Random(capacity)
+    items = [(generator.randint(1, capacity), generator.choice("aab"), None) for _ in range(200)]
+    assert best_fit(*zip(*items), capacity) == brute_force(items, capacity)
+
+
+@pytest.mark.parametrize("doc_id", [5, None])
+def test_a_flood_of_one_row_spreads_over_the_shards(spark, tokenizer, doc_id):
+    docs = documents(spark, ["again"] * 3_000 + ["once"], [doc_id] * 3_000 + [6])
+    settings = PackingSettings(source_column=None, cluster_column="text", shard_bytes=200_000)
+    shards = Counter(piece.sequence_id >> 32 for piece in pack_documents(docs, tokenizer, settings).collect())
+    assert shards.total() == 3_001 and max(shards.values()) < 500
+
+
 def test_sequences_hold_every_token_once_and_keep_related_documents_apart(spark, tokenizer, library_ids):
     generator, settings = random.Random(9), PackingSettings(capacity=128, shard_bytes=100_000)
     texts = [prose(generator, generator.randrange(1, 120)) for _ in range(300)] + [prose(generator, 8)] * 60

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables
-that holds the labels and the benchmark. All but the last return the columns they were given.
+that holds the labels and the benchmark. All but the last return the columns they were given,
+whatever their names. Every stage reads texts of any length whole, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -12,43 +13,60 @@ from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seisframe.errors import SeisframeError
 from seisframe.llm.decontamination import drop_contaminated
 from seisframe.llm.near_duplicates import drop_near_duplicates
 from seisframe.llm.packing import PackingSettings, assemble_sequences, pack_documents
 from seisframe.llm.pseudonyms import pseudonymize
-from seisframe.llm.queries import CONTEXT_TOKENS, load_tokenizer, session_key, toxicity_model
+from seisframe.llm.queries import CONTEXT_TOKENS, load_tokenizer, require_own_key, session_key, toxicity_model
 from seisframe.llm.tables import read_corpus_table
 from seisframe.llm.toxicity import drop_toxic
 from seisframe.session import build_session
-from seisframe.storage.scratch import briefly_staged, stage
+from seisframe.storage.scratch import briefly_staged, scratch_scope, stage_outcome
 from seisframe.storage.tables import write_table
 
 _log = logging.getLogger("seisframe.llm.pipeline")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the stored labels scores 0.5 or more. Without toxic labels, everything stays."""
+    """Drop what a model of the stored labels scores 0.5 or more. Without toxic labels, everything stays.
+
+    A null text counts as empty, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that five-word shingles link at 0.8 or more. Blank texts all stay."""
+    """Keep the smallest id of each group that five-word shingles link at 0.8 or more.
+
+    Blank and null texts all stay. Of a repeated row, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents with a twentieth or more of their words in benchmark passages. Blank texts stay."""
+    """Drop documents with a twentieth or more of their words in benchmark passages.
+
+    Blank and null texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def replace_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers by pseudonyms. Every row stays, and every text keeps its length."""
+    """Replace personal identifiers by pseudonyms. Every row stays, and every text keeps its length.
+
+    A null text stays null, and repeated rows stay equal.
+    """
     return pseudonymize(docs, session_key(spark), kinds_column=None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of the context's length. A blank text gets a row without a place."""
-    return pack_documents(docs, load_tokenizer(), PackingSettings(CONTEXT_TOKENS))
+    """Place every document's tokens in sequences of the context's length.
+
+    An earlier stage has left one document of each class of near duplicates, so a document's cluster is its id,
+    which also keeps repeated rows apart. A blank or null text gets a row without a place.
+    """
+    return pack_documents(docs, load_tokenizer(), PackingSettings(CONTEXT_TOKENS, cluster_column="doc_id"))
 
 
 STAGES = [
@@ -64,16 +82,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents; each result is written to the shared folder and read back.
 
     A result is released as soon as the next one is written, so that folder holds two copies of the corpus at most.
+    A stage's own scratch data goes when the stage ends.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, finish) = STAGES
     with ExitStack() as latest:
         for name, apply in cleaning:
-            with latest.pop_all():
+            with latest.pop_all(), scratch_scope():
                 docs = latest.enter_context(briefly_staged(apply(spark, docs, sf_dir), spark))
             if _log.isEnabledFor(logging.INFO):
                 _log.info("%d documents are left after %s", docs.count(), name)
-        return stage(finish(spark, docs, sf_dir))
+        return stage_outcome(spark, lambda: finish(spark, docs, sf_dir))
 
 
 def main() -> None:
@@ -84,7 +103,11 @@ def main() -> None:
     args = parser.parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
-    write_table(assemble_sequences(run(build_session(), args.tables)), args.output, "sequences")
+    try:
+        require_own_key(spark := build_session())
+        write_table(assemble_sequences(run(spark, args.tables)), args.output, "sequences")
+    except SeisframeError as error:
+        parser.exit(1, f"error: {error}\n")
 
 
 if __name__ == "__main__":

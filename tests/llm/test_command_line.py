@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from seisframe.llm import __main__ as command
 from seisframe.llm.queries import license_report
 
@@ -20,3 +21,12 @@ def test_the_result_is_written_under_the_name_of_its_query(spark, tiny_tables, t
 def test_a_missing_table_is_named(tmp_path, capsys):
     assert command.main(["license_report", "--input", str(tmp_path), "--output", str(tmp_path)]) == 1
     assert "No documents table" in capsys.readouterr().err
+
+
+def test_pseudonyms_are_not_written_under_the_public_key(spark, tiny_tables, tmp_path, monkeypatch, capsys):
+    assert command.main(["pseudonymized_documents", "--input", tiny_tables, "--output", str(tmp_path)]) == 1
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", tiny_tables, str(tmp_path)])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert capsys.readouterr().err.count("a secret key of your own") == 2 and not any(tmp_path.iterdir())

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -16,8 +17,8 @@ from seisframe.llm.tables import COLUMNS, read_corpus_table
 from seisframe.sources.tables import table_path
 from seisframe.storage import files
 from seisframe.storage.scratch import stage
-from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, by_id, edited, prose
+from tests.helpers import assert_same_rows, rows_of, scratch_entries
+from tests.llm.corpora import ODD_TEXTS, by_id, edited, odd_documents, prose
 
 STATEMENTS = {
     queries.license_report: queries_sql.EXACT_NOTICES,
@@ -160,6 +161,16 @@ def test_each_stage_of_the_pipeline_removes_its_own_case_and_nothing_else(spark,
     assert by_id(rows)[5].token_ids == library_ids(before[5].text)
 
 
+def test_the_whole_pipeline_takes_odd_rows_and_leaves_only_its_result(spark, tiny_tables, tmp_path, library_ids):
+    folder, docs = write_tables(tmp_path, tiny_tables, labels=[{"doc_id": 3, "toxic": 0}]), odd_documents(spark)
+    pq.write_table(docs.withColumnsRenamed({"row": "salt"}).toArrow(), table_path(folder, "documents"))
+    before, n_tokens = scratch_entries(spark), Counter()
+    for piece in corpus_pipeline.run(spark, folder).drop("token_ids").collect():
+        n_tokens[piece.doc_id] += piece.n_tokens
+    assert dict(n_tokens) == {doc.doc_id: len(library_ids(doc.text)) for doc in docs.collect()}
+    assert len(scratch_entries(spark) - before) == 1
+
+
 def test_the_pipeline_releases_each_result_once_the_next_is_written(spark, tiny_tables, monkeypatch, caplog):
     inputs, still_stored = [], []
 

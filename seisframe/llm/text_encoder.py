@@ -3,76 +3,127 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 import tokenizers
 
-from seisframe.llm.texts import Texts, as_binary
+from seisframe.llm.texts import Texts, as_binary, offsets_of, reduce_stretches
 
+# How byte-level tokenizers split a text before merging.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes below this spell the characters up to U+02FF, which every version of Unicode in use classifies alike.
+_SETTLED_BYTES = 0xCC
 _ID_LISTS = pa.list_(pa.uint32())
-_CHUNKS_AT_ONCE = 2_000
-_REMEMBERED_BYTES = 16 << 20
 
 
 class TextEncoder:
     """Gives the ids that the file's own library does, without added special tokens, truncation or padding.
 
-    A plain byte-level tokenizer never joins a word with the space after it. Its texts are therefore
-    cut there into *chunks*, and a task asks the library about each common chunk only once.
+    A plain byte-level BPE never joins a word with the space after it. Its texts are therefore cut there
+    into *chunks*, and each distinct chunk of a batch is encoded once. Chunks in Latin script go through
+    ``tiktoken``, which makes the same merges several times faster.
     """
 
     def __init__(self, path: str) -> None:
         self._content = Path(path).read_text(encoding="utf-8")
-        self._splits_at_spaces = _splits_at_spaces(json.loads(self._content))
+        definition = json.loads(self._content)
+        self._specials = [token["content"] for token in definition["added_tokens"]]
+        self._ranks = _merge_ranks(definition["model"], self._library()) if _is_plain_byte_bpe(definition) else None
 
     def for_task(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """Make a function from some texts to all their ids, and the offsets at which each text's ids begin and end."""
+        library = self._library()
+
+        def singly(texts: pa.Array) -> pa.ListArray:
+            return pa.array([library.encode(text.as_py(), add_special_tokens=False).ids for text in texts], _ID_LISTS)
+
+        def whole(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            ids = singly(column)
+            return ids.flatten().to_numpy(), ids.offsets.to_numpy()
+
+        if self._ranks is None:
+            return whole
+        in_bulk = _bulk_encoder(self._ranks)
+
+        def by_chunks(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+            chunks, first_chunks = _chunks(Texts.of(column))
+            coded = pc.dictionary_encode(chunks)
+            ordinary = self._is_ordinary(coded.dictionary)
+            parts = [in_bulk(coded.dictionary.filter(ordinary)), singly(coded.dictionary.filter(~ordinary))]
+            places = np.where(ordinary, np.cumsum(ordinary), ordinary.sum() + np.cumsum(~ordinary)) - 1
+            ids = pa.concat_arrays(parts).take(places[coded.indices.to_numpy()])
+            return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_chunks]
+
+        return by_chunks
+
+    def _library(self) -> tokenizers.Tokenizer:
         library = tokenizers.Tokenizer.from_str(self._content)
         library.no_truncation()
         library.no_padding()
-        known_chunks, known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
-
-        def encode(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            nonlocal known_chunks, known_ids
-            chunks, first_chunks = self._chunks(Texts.of(column))
-            coded = pc.dictionary_encode(pa.concat_arrays([known_chunks, chunks]))
-            numbers = coded.indices[len(known_chunks) :]
-            distinct_ids = pa.concat_arrays([known_ids, *_encoded(library, coded.dictionary[len(known_chunks) :])])
-            if coded.dictionary.nbytes + distinct_ids.nbytes <= _REMEMBERED_BYTES:
-                known_chunks, known_ids = coded.dictionary, distinct_ids
-            ids = distinct_ids.take(numbers)
-            return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_chunks]
+        return library
+
+    def _is_ordinary(self, chunks: pa.Array) -> np.ndarray:
+        """Which chunks can be strung together in any order, and hold neither special tokens nor later scripts."""
+        texts = Texts.of(chunks)
+        ordinary = _is_border(texts.data[texts.offsets[1:] - 1], texts.data[texts.offsets[:-1]])
+        ordinary &= reduce_stretches(np.maximum, texts.data, texts.offsets) < _SETTLED_BYTES
+        for special in self._specials:
+            ordinary &= ~pc.match_substring(chunks, special).to_numpy(zero_copy_only=False)
+        return ordinary
+
+
+def _is_border(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return (before > ord(" ")) & (before <= ord("~")) & (after == ord(" "))
 
-        return encode
 
-    def _chunks(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """The texts' non-empty chunks, and the offsets at which each text's chunks begin and end."""
-        is_border = np.zeros(len(texts.data) + 1, bool)
-        if self._splits_at_spaces:
-            before, after = texts.data[:-1], texts.data[1:]
-            is_border[1:-1] = (after == ord(" ")) & (before > ord(" ")) & (before <= ord("~"))
-        is_border[texts.offsets] = True
-        borders = np.flatnonzero(is_border)
-        return as_binary(texts.data, borders).view(pa.string()), np.searchsorted(borders, texts.offsets)
+def _chunks(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """The texts' non-empty chunks, and the offsets at which each text's chunks begin and end."""
+    is_border = np.zeros(len(texts.data) + 1, bool)
+    is_border[1:-1] = _is_border(texts.data[:-1], texts.data[1:])
+    is_border[texts.offsets] = True
+    borders = np.flatnonzero(is_border)
+    return as_binary(texts.data, borders).view(pa.string()), np.searchsorted(borders, texts.offsets)
 
 
-def _encoded(library: tokenizers.Tokenizer, chunks: pa.Array) -> Iterator[pa.Array]:
-    """The ids of each chunk. Single calls keep the library on the task's own core."""
-    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-        part = chunks[start : start + _CHUNKS_AT_ONCE].to_pylist()
-        yield pa.array([library.encode(chunk, add_special_tokens=False).ids for chunk in part], _ID_LISTS)
+def _bulk_encoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.ListArray]:
+    """Make a function that encodes ordinary chunks as one text, and parts the ids again by the bytes they cover."""
+    encoding = tiktoken.Encoding("chunks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    widths = np.zeros(encoding.n_vocab, np.int64)
+    widths[list(ranks.values())] = list(map(len, ranks))
 
+    def encode(chunks: pa.Array) -> pa.ListArray:
+        texts = Texts.of(chunks)
+        ids = encoding.encode_to_numpy(texts.data.tobytes().decode())
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(widths[ids]), texts.offsets).astype(np.int32), ids)
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+    return encode
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
         and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
     )
+
+
+def _merge_ranks(model: dict, library: tokenizers.Tokenizer) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by lowest id is the same as following the list of merges.
+
+    That holds when ids rise along the list and every token is its own encoding.
+    """
+    merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    ids, letters = [model["vocab"][token] for token in merged], sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    is_regular = ids == sorted(set(ids)) and all(len(library.model.tokenize(token)) == 1 for token in letters + merged)
+    # A printable byte is written as itself; the others, in order, as the characters from U+0100 on.
+    byte_of = dict(zip(letters, sorted(range(256), key=lambda byte: chr(byte) not in letters)))
+    return {bytes(map(byte_of.get, token)): model["vocab"][token] for token in letters + merged} if is_regular else None

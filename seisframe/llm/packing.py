@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from seisframe.llm.near_duplicates import duplicate_classes
 from seisframe.llm.summaries import stage_summary
-from seisframe.llm.texts import Texts, in_parts, ranges, whole_text
+from seisframe.llm.texts import Texts, as_binary, from_binary, in_parts, ranges, whole_text
 from seisframe.llm.tokenizer import Tokenizer
 from seisframe.llm.tokens import PART_BYTES, Encoding
 from seisframe.operators.partitioning import broadcast_if_small
@@ -73,11 +73,13 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, settings: PackingSetti
     n_bytes = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     if not settings.cluster_column:
         rows = _with_duplicate_clusters(rows)
-    n_shards, pieces = math.ceil(n_bytes / settings.shard_bytes), _pieces(_with_salt(rows), tokenizer, settings)
-    placed = StructType([*pieces.drop("salt").schema, *StructType.fromDDL("sequence_id long, offset int")])
+    n_shards, id_type = math.ceil(n_bytes / settings.shard_bytes), tokenizer.id_type
+    pieces = _pieces(_with_salt(rows), tokenizer, settings)
+    added = StructType.fromDDL("token_ids array<int>, sequence_id long, offset int")
+    placed = StructType([*pieces.drop("salt", "tokens").schema, *added])
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        return _pack_shard(key[0].as_py(), shard.drop_columns("shard"), settings.capacity)
+        return _pack_shard(key[0].as_py(), shard.drop_columns("shard"), settings.capacity, id_type)
 
     dealt = pieces.withColumn("shard", F.pmod(F.hash("doc_id", "piece", "salt"), F.lit(n_shards))).drop("salt")
     return dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(pack, placed)
@@ -169,8 +171,9 @@ def _with_duplicate_clusters(rows: DataFrame) -> DataFrame:
 
 
 def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) -> DataFrame:
+    """Cut each text's ids into pieces. They cross the shuffle as bytes, which Spark copies without looking at them."""
     capacity, kept = settings.capacity, rows.drop("text").schema
-    schema = StructType([*kept, *StructType.fromDDL("piece int, n_tokens int, token_ids array<int>")])
+    schema = StructType([*kept, *StructType.fromDDL("piece int, n_tokens int, tokens binary")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in in_parts(batches, PART_BYTES):
@@ -180,13 +183,13 @@ def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) ->
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             borders = np.append(offsets[owners] + numbers * capacity, len(ids)).astype(np.int32)
             described = [part[name].take(owners) for name in kept.names]
-            content = [numbers.astype(np.int32), np.diff(borders), pa.ListArray.from_arrays(borders, ids)]
+            content = [numbers.astype(np.int32), np.diff(borders), as_binary(ids.astype(tokenizer.id_type), borders)]
             yield pa.record_batch([*described, *content], schema.names)
 
     return rows.mapInArrow(cut, schema.toNullable())
 
 
-def _pack_shard(shard: int, pieces: pa.Table, capacity: int) -> pa.Table:
+def _pack_shard(shard: int, pieces: pa.Table, capacity: int, id_type: np.dtype) -> pa.Table:
     """Place the crowds first, each of whose pieces needs a bin of its own, and large pieces before small ones."""
     order = [("crowd", "descending"), ("n_tokens", "descending")]
     order += [(name, "ascending") for name in ("doc_id", "piece", "cluster", "source")]
@@ -198,7 +201,10 @@ def _pack_shard(shard: int, pieces: pa.Table, capacity: int) -> pa.Table:
     places[~blank] = np.reshape(best_fit(*items, capacity), (-1, 2))
     pieces = pieces.append_column("sequence_id", pa.array((shard << 32) + places[:, 0], pa.int64(), blank))
     pieces = pieces.append_column("offset", pa.array(places[:, 1], pa.int32(), blank))
-    return pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    pieces = pieces.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    ids, borders = from_binary(pieces["tokens"].combine_chunks(), id_type)
+    token_ids = pa.ListArray.from_arrays(borders.astype(np.int32), ids.astype(np.int32))
+    return pieces.set_column(pieces.column_names.index("tokens"), "token_ids", token_ids)
 
 
 def _crowds(pieces: pa.Table, capacity: int) -> np.ndarray:

@@ -38,6 +38,7 @@ class Tokenizer:
         content = Path(path).read_text(encoding="utf-8")
         library, definition = tokenizers.Tokenizer.from_str(content), json.loads(content)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self.id_type = np.min_scalar_type(max(library.get_vocab().values()))
         self._specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(self._specials, key=len, reverse=True)
         self._around_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")

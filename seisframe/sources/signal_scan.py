@@ -55,7 +55,8 @@ def scan_listed_files(
     splits = stage(_placed_splits(lines, folder, listed, keep))
     offset = F.col("line_id") - F.col("first_id")
     changed = F.raise_error(f"A signal file below '{folder}' changed while it was read")
-    first, second = F.substring_index("line", ",", 1), F.split_part("line", F.lit(","), F.lit(2))
+    first = F.substring_index("line", ",", 1)
+    second = F.when(F.col("line") != first, F.substring_index(F.substring_index("line", ",", 2), ",", -1))
     fields = (
         broadcast_if_small(splits, splits.count())
         .join(lines, "split")
@@ -127,6 +128,7 @@ def _placed_splits(lines: DataFrame, folder: str, listed: DataFrame, keep: Seque
 def _number(name: str, number_type: str) -> Column:
     """A trimmed field as a plain number. A cast alone would also take tabs, '12d', 'inf' and '0x1p3'."""
     field = F.col(name)
-    plain_ends = [F.ascii(end).between(ord("+"), ord("9")) for end in (field, F.right(field, F.lit(1)))]
-    is_plain = plain_ends[0] & plain_ends[1] & ~field.contains("x") & ~field.contains("X")
+    # Signs, the point and the digits lie between '*' and ':'.
+    has_plain_ends = field.between("*", ":") & F.substring(field, -1, 1).between("*", ":")
+    is_plain = has_plain_ends & ~field.contains("x") & ~field.contains("X")
     return F.when(is_plain, field.try_cast(number_type)).alias(name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import CHUNK_KEY, LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.functions.dates import utc_date
-from seisframe.operators.chunks import is_aligned, merge_pieces, segment_pieces
+from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, is_aligned, merge_pieces, segment_pieces
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
 from seisframe.storage.batches import Batch, BatchTable
@@ -32,7 +32,7 @@ class DailyFeatureCache:
             files.join(output_dir, table, f"segments_of_{segment_size}")
             for table in ("daily_features", "unfinished_segments", "loaded_chunks")
         )
-        self._segments = SegmentStore(spark, features, unfinished)
+        self._segments = SegmentStore(BatchTable(spark, features, SEGMENT_STATE_SCHEMA), unfinished)
         self._loaded = BatchTable(spark, loaded, "run_id long, first_idx long")
 
     def features(self) -> DataFrame:
@@ -70,7 +70,7 @@ class DailyFeatureCache:
         number = self._segments.full.next_number()
         self._loaded.write(keys.select(*CHUNK_KEY), number)
         carried = self._segments.carried_into(number, pieces.select(*SEGMENT_KEY))
-        self._segments.write(merge_pieces(pieces, carried, self.segment_size), number, day.isoformat())
+        self._segments.write(merge_pieces(pieces, carried, self.segment_size), number, tag=day.isoformat())
 
 
 def _midnight(day: date) -> datetime:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from seisframe.session import small_frame
 from seisframe.storage import files
-from seisframe.storage.tables import write_table
+from seisframe.storage.tables import TableFolder
 
 
 class Batch(NamedTuple):
@@ -37,6 +37,7 @@ class BatchTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._folder = TableFolder(spark, path)
 
     def batches(self) -> list[Batch]:
         """List the finished batches in order."""
@@ -56,7 +57,13 @@ class BatchTable:
 
     def write(self, rows: DataFrame, number: int, tag: str = "rows") -> DataFrame:
         """Store one batch and return it as stored."""
-        return write_table(rows, self.path, Batch(number, tag).folder)
+        return self._folder.write(rows, Batch(number, tag).folder)
+
+    def retire_before(self, number: int) -> None:
+        """Clear away the batches before one."""
+        for batch in self.batches():
+            if batch.number < number:
+                self._folder.retire(batch.folder)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """Read the given batches, or all finished ones."""
@@ -70,7 +77,8 @@ class KeyedTable:
     """A table with one row per key, changed by upserts and deletes.
 
     A batch stores only the rows it changes, so its cost does not depend on the table's size.
-    After ``max_batches`` of them, one stores a full snapshot; no earlier folder is read again.
+    After ``max_batches`` of them, one stores a full snapshot. The batch after it shows that the snapshot
+    will not be repeated, and retires all earlier folders.
     """
 
     def __init__(
@@ -102,6 +110,8 @@ class KeyedTable:
         values = [name if name in self.key else F.when(~deleted, F.col(name)).alias(name) for name in self.columns]
         changes = rows.select(*values, F.lit(number).cast("long").alias("_batch"), deleted.alias("_deleted"))
         earlier = self._since_snapshot(number)
+        if earlier == [Batch(number - 1, "snapshot")]:
+            self._changes.retire_before(number - 1)
         if len(earlier) < self.max_batches:
             self._changes.write(changes, number, "changes")
         else:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from seisframe.session import small_frame
 from seisframe.storage import files
-from seisframe.storage.tables import set_aside, write_table
+from seisframe.storage.tables import TableFolder
 
 _FILE_BYTES = 128 << 20
 
@@ -57,7 +57,7 @@ class CompactedTable:
         self.spark, self.path, self.key, self.max_pieces = spark, path, list(key), max_pieces
         columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
         self._schema = columns.add("_batch", "long") if key else columns
-        self._written: set[Piece] = set()
+        self._folder = TableFolder(spark, path)
 
     def pieces(self) -> list[Piece]:
         """The pieces that make up the table, oldest first."""
@@ -72,13 +72,15 @@ class CompactedTable:
         """Read the current rows."""
         return self._rows_of(self.pieces()).drop("_batch")
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store a batch, in place of an earlier attempt at it, and merge older ones if that is due.
+    def write(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store a batch in place of any earlier attempt, merge older ones if that is due, and return it as stored.
 
         Only the latest batch may be repeated. With a ``key``, a batch has at most one row for each.
         """
-        self._store(rows.withColumn("_batch", F.lit(number).cast("long")) if self.key else rows, Piece(number, number))
+        rows = rows.withColumn("_batch", F.lit(number).cast("long")) if self.key else rows
+        stored = self._folder.write(rows, Piece(number, number).folder)
         self.compact()
+        return stored.drop("_batch")
 
     def compact(self) -> None:
         """Bring the number of pieces within bounds, and clear up after merges that were interrupted."""
@@ -89,23 +91,12 @@ class CompactedTable:
             pieces = self.pieces()
         for piece in map(Piece.at, files.matching(self.spark, self.path, "[0-9]*-*")):
             if pieces and piece not in pieces and piece.last < pieces[-1].last:
-                self._retire(piece)
+                self._folder.retire(piece.folder)
 
     def _merge(self, pieces: list[Piece]) -> None:
         n_bytes = sum(files.size_in_bytes(self.spark, self._path_of(piece)) for piece in pieces)
         merged = self._rows_of(pieces).coalesce(max(1, math.ceil(n_bytes / _FILE_BYTES)))
-        self._store(merged, Piece(pieces[0].first, pieces[-1].last))
-
-    def _store(self, rows: DataFrame, piece: Piece) -> None:
-        write_table(rows, self.path, piece.folder)
-        self._written.add(piece)
-
-    def _retire(self, piece: Piece) -> None:
-        if piece in self._written:
-            files.remove_own(self.spark, self._path_of(piece))
-            self._written.remove(piece)
-        else:
-            set_aside(self.spark, self.path, piece.folder)
+        self._folder.write(merged, Piece(pieces[0].first, pieces[-1].last).folder)
 
     def _rows_of(self, pieces: list[Piece]) -> DataFrame:
         if not pieces:

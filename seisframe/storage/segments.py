@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seisframe.columns import SEGMENT_KEY
 from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA
 from seisframe.storage.batches import BatchTable, KeyedTable
+from seisframe.storage.compaction import CompactedTable
 from seisframe.storage.scratch import briefly_staged
 
 
 class SegmentStore:
     """The full segments, appended batch by batch, and the unfinished ones, of which a batch writes only its own."""
 
-    def __init__(self, spark: SparkSession, full_path: str, unfinished_path: str) -> None:
-        self.spark = spark
-        self.full = BatchTable(spark, full_path, SEGMENT_STATE_SCHEMA)
-        self.unfinished = KeyedTable(spark, unfinished_path, SEGMENT_STATE_SCHEMA, SEGMENT_KEY)
+    def __init__(self, full: BatchTable | CompactedTable, unfinished_path: str) -> None:
+        self.spark, self.full = full.spark, full
+        self.unfinished = KeyedTable(self.spark, unfinished_path, SEGMENT_STATE_SCHEMA, SEGMENT_KEY)
 
     def carried_into(self, number: int, touched: DataFrame) -> DataFrame:
         """The segments that batch ``number`` finds unfinished and that agree with a row of ``touched``."""
         return self.unfinished.read(before=number).join(touched.distinct(), touched.columns, "left_semi")
 
-    def write(self, merged: DataFrame, number: int, tag: str = "rows", give_up: Column | None = None) -> DataFrame:
-        """Store the result of ``merge_pieces`` and return its full segments, whose write ends the batch."""
+    def write(self, merged: DataFrame, number: int, give_up: Column | None = None, **options: str) -> DataFrame:
+        """Store the result of ``merge_pieces`` and return its full segments, whose write ends the batch.
+
+        ``options`` are passed on to that write.
+        """
         is_full = F.isnotnull("mean")
         with briefly_staged(merged, self.spark) as merged:
             self.unfinished.upsert(merged, number, delete_if=is_full if give_up is None else is_full | give_up)
-            return self.full.write(merged.where(is_full).select(*self.unfinished.columns), number, tag)
+            return self.full.write(merged.where(is_full).select(*self.unfinished.columns), number, **options)

@@ -63,6 +63,27 @@ def write_tables(
     return dict(zip(tables, in_parallel(spark, [partial(write, name) for name in tables])))
 
 
+class TableFolder:
+    """Writes tables into one folder, and clears them away once they are superseded."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._written = spark, path, set()
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """``write_table`` into this folder."""
+        stored = write_table(rows, self._path, name)
+        self._written.add(name)
+        return stored
+
+    def retire(self, name: str) -> None:
+        """Remove a table that this object wrote. Any other is kept below ``_replaced`` until its owner clears that."""
+        if name in self._written:
+            files.remove_own(self._spark, files.join(self._path, name))
+            self._written.remove(name)
+        else:
+            _set_aside(self._spark, self._path, name)
+
+
 def save_as(spark: SparkSession, folder: str, name: str, save: Callable[[str], None], traces: str) -> None:
     """Let ``save`` write the folder ``name``; an earlier one gives way only once that has succeeded.
 
@@ -76,11 +97,11 @@ def save_as(spark: SparkSession, folder: str, name: str, save: Callable[[str], N
         raise StorageError(f"'{path}' holds something other than an earlier result; it is left as it is")
     with files.TemporaryFolder(spark, folder, "_incoming") as incoming:
         save(files.join(incoming, name))
-        set_aside(spark, folder, name)
+        _set_aside(spark, folder, name)
         files.move(spark, files.join(incoming, name), path)
 
 
-def set_aside(spark: SparkSession, folder: str, name: str) -> None:
+def _set_aside(spark: SparkSession, folder: str, name: str) -> None:
     """Keep a result that is no longer current below ``_replaced``, where readers do not look."""
     replaced = files.join(folder, "_replaced")
     files.make_folder(spark, replaced)

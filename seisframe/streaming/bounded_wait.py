@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from seisframe.columns import LABEL, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import Settings
-from seisframe.operators.chunks import first_missing_idx, is_aligned, merge_pieces, segment_pieces
+from seisframe.operators.chunks import SEGMENT_STATE_SCHEMA, first_missing_idx, is_aligned, merge_pieces, segment_pieces
 from seisframe.operators.ordering import with_running_max
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage import files
 from seisframe.storage.batches import KeyedTable
+from seisframe.storage.compaction import CompactedTable
 from seisframe.storage.scratch import briefly_staged, materialize
 from seisframe.storage.segments import SegmentStore
 from seisframe.streaming.feeds import chunk_arrivals, distinct_chunks
@@ -49,7 +50,8 @@ class BoundedWaitSegmenter:
         self.spark = spark
         self.segment_size = settings.segment_size
         self.max_lag = settings.max_lag
-        self._segments = SegmentStore(spark, files.join(output_dir, "segments"), files.join(output_dir, "waiting"))
+        full = CompactedTable(spark, files.join(output_dir, "segments"), SEGMENT_STATE_SCHEMA, (), settings.max_pieces)
+        self._segments = SegmentStore(full, files.join(output_dir, "waiting"))
         run_schema = ", ".join(f"{name} long" for name in ("run_id", *_COUNTS, *_FRONTS))
         self._runs = KeyedTable(spark, files.join(output_dir, "runs"), run_schema, ["run_id"])
 

@@ -18,7 +18,8 @@ from seisframe.storage.compaction import CompactedTable
 # In a job's rows, a column of this name describes a segment that is given up, and is otherwise null.
 GIVEN_UP = "given_up"
 
-Store = Callable[[DataFrame, int], None]
+# Writes a batch under its number.
+Store = Callable[[DataFrame, int], object]
 
 _ARRIVAL = "_arrival"
 _SCHEMA = "batch_no long, reason string, run_id long, first_idx long, n_rows long, n_samples long"

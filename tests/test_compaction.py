@@ -4,7 +4,9 @@ import pytest
 
 from seisframe.session import small_frame
 from seisframe.storage import compaction
+from seisframe.storage.batches import KeyedTable
 from seisframe.storage.compaction import CompactedTable, Piece
+from seisframe.storage.tables import TableFolder
 from tests.helpers import rows_of
 
 SCHEMA = "key int, value int"
@@ -33,7 +35,7 @@ def test_an_interrupted_merge_changes_no_row_and_the_next_run_clears_up(spark, t
 
     table = CompactedTable(spark, str(tmp_path), SCHEMA, max_pieces=3)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(CompactedTable, "_retire", stop)
+        patch.setattr(TableFolder, "retire", stop)
         for number in range(4):
             table.write(small_frame(spark, [(1, number)], SCHEMA), number)
     if not finished:
@@ -47,6 +49,14 @@ def test_an_interrupted_merge_changes_no_row_and_the_next_run_clears_up(spark, t
     assert len(folders(tmp_path / "_replaced")) == len(inherited - set(folders(tmp_path)))
 
 
+def test_an_upserted_table_clears_away_what_lies_before_a_settled_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_batches=2)
+    for number in range(6):
+        table.upsert(small_frame(spark, [(number % 4, number)], SCHEMA), number)
+    assert folders(tmp_path) == ["000000000004-snapshot", "000000000005-changes"]
+    assert rows_of(table.read()) == [(0, 4), (1, 5), (2, 2), (3, 3)]
+
+
 def test_a_row_is_rewritten_about_as_often_as_the_table_doubles():
     pieces, n_rewritten = [], 0
     for number in range(20_000):

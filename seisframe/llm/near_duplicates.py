@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seisframe.llm.components import merge_roots
 from seisframe.llm.linking import link_within_groups
 from seisframe.llm.summaries import with_summary
 from seisframe.llm.texts import (
@@ -38,7 +39,7 @@ from seisframe.llm.texts import (
     reduce_stretches,
     shingles,
 )
-from seisframe.operators.arrays import as_lists
+from seisframe.operators.arrays import as_lists, as_matrix
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage.scratch import briefly_staged, stage
 
@@ -118,6 +119,28 @@ def drop_near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSet
     return singles.union(_by_id(docs, repeated, "semi").dropDuplicates(["doc_id", "text"]))
 
 
+def estimated_classes(sample: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
+    """Give each distinct ``doc_id`` of a bounded sample a ``component_id``, judging similarity by signatures alone.
+
+    These meet in one task, where each is compared with the first of every list that it is posted in. That takes
+    a single job, but may err on links near the limit.
+    """
+
+    def classes(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        signatures, roots = as_matrix(rows["signature"].combine_chunks()), np.arange(len(rows))
+        for coordinate in signatures.T:
+            _, firsts, lists = np.unique(coordinate, return_index=True, return_inverse=True)
+            apart = np.flatnonzero(roots != roots[firsts[lists]])
+            close = apart[(signatures[apart] == signatures[firsts[lists[apart]]]).mean(axis=1) >= settings.similarity]
+            roots = merge_roots(roots, close, firsts[lists[close]])
+        return pa.table({"doc_id": rows["doc_id"], "component_id": rows["doc_id"].take(roots)})
+
+    sample = sample.selectExpr("bigint(doc_id) AS doc_id", "text")
+    signatures = map_texts(sample, partial(_sketch, settings), "signature array<long>")
+    return signatures.groupBy().applyInArrow(classes, "doc_id long, component_id long")
+
+
 def _by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     ids = broadcast_if_small(ids.select("doc_id"), ids.count())
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from seisframe.errors import InvalidModelError
 from seisframe.llm.classifiers import ClassifierSettings, FlatTrees, fit_calibration, fit_trees, labelled_sample, share
-from seisframe.llm.near_duplicates import duplicate_classes
+from seisframe.llm.near_duplicates import estimated_classes
 from seisframe.llm.texts import (
     CAPITAL,
     LETTER,
@@ -36,7 +36,7 @@ from seisframe.llm.texts import (
     reduce_stretches,
 )
 from seisframe.operators.arrays import map_rows
-from seisframe.storage.scratch import stage, stage_outcome
+from seisframe.storage.scratch import stage
 
 # Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = (
@@ -195,8 +195,7 @@ def _near(words: Words, chosen: np.ndarray, targets: np.ndarray) -> np.ndarray:
 
 def _in_folds(sample: DataFrame) -> DataFrame:
     """Add each document's ``family``, its class of near duplicates, and a ``fold`` that the whole family shares."""
-    classes = stage_outcome(sample.sparkSession, partial(duplicate_classes, sample))
-    families = classes.select("doc_id", F.xxhash64("component_id").alias("family"))
+    families = stage(estimated_classes(sample).select("doc_id", F.xxhash64("component_id").alias("family")))
     return sample.join(F.broadcast(families), "doc_id").withColumn("fold", F.pmod("family", F.lit(_N_FOLDS)))
 
 

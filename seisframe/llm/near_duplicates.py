@@ -5,6 +5,8 @@
    candidate if it collides in ``match_threshold`` lists. It then also collides outside any
    ``match_threshold - 1`` of them, so each document skips that many of its longest lists, and only
    the rest, its prefix, is merged. Boilerplate and common phrases end up among the skipped lists.
+   A sixth of the coordinates goes first: a document that is alone in nearly all of these lists has no
+   near duplicate, and is not posted under the others.
 3. Candidates are confirmed on their full sets, and the confirmed links are closed transitively. Pages of
    one template are all candidates of each other without being linked. Such a crowd is first divided by its
    members' rarest shingles, which loses no link.
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 
 from seisframe.llm.components import merge_roots
 from seisframe.llm.linking import link_within_groups
-from seisframe.llm.summaries import with_summary
+from seisframe.llm.summaries import stage_summary, with_summary
 from seisframe.llm.texts import (
     Texts,
     as_binary,
@@ -73,9 +75,22 @@ class MinHashSettings:
     @property
     def match_threshold(self) -> int:
         """The most collisions that can be asked for; their number is binomial with the similarity as its rate."""
-        n, rate = self.coordinates, self.similarity
-        at_most = accumulate(math.comb(n, k) * rate**k * (1 - rate) ** (n - k) for k in range(n))
-        return sum(probability <= self.miss_probability for probability in at_most)
+        return sum(risk <= self.miss_probability for risk in accumulate(self._chances(self.coordinates)))
+
+    @property
+    def first_coordinates(self) -> int:
+        """How many coordinates every document is posted under."""
+        return self.coordinates // 6
+
+    @property
+    def first_threshold(self) -> int:
+        """The most collisions that can be asked for among those, at the risk that ``match_threshold`` leaves over."""
+        left_over = self.miss_probability - sum(self._chances(self.coordinates)[: self.match_threshold])
+        return sum(risk <= left_over for risk in accumulate(self._chances(self.first_coordinates)))
+
+    def _chances(self, n: int) -> list[float]:
+        """How likely a link at the limit is to collide in none, one, and so on up to all but one of ``n`` lists."""
+        return [math.comb(n, k) * self.similarity**k * (1 - self.similarity) ** (n - k) for k in range(n)]
 
 
 def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
@@ -94,6 +109,9 @@ def duplicate_classes(docs: DataFrame, settings: MinHashSettings = MinHashSettin
         rows = stage(_with_originals(sketches.drop("signature", "digest")))
         copies = rows.where("id != original").select("id")
         originals = sketches.where("size > 0").join(broadcast_if_small(copies, copies.count()), "id", "anti")
+        if settings.first_threshold:
+            accompanied = _accompanied(originals, settings)
+            originals = sketches.join(broadcast_if_small(accompanied, accompanied.count()), "id", "semi")
         clusters = _candidate_clusters(originals, settings)
 
     classes = _confirmed_classes(docs, rows, clusters, settings).withColumnRenamed("id", "original")
@@ -152,15 +170,24 @@ def _with_originals(rows: DataFrame) -> DataFrame:
     return with_summary(rows, firsts, "fingerprint", "left").withColumn("original", F.coalesce("original", "id"))
 
 
+def _shared_postings(sketches: DataFrame, n_coordinates: int) -> DataFrame:
+    """Post each ``id`` under its first coordinates; keep the lists, as ``group``, whose ``count`` is above one."""
+    values = sketches.select("id", F.posexplode("signature").alias("coordinate", "value"))
+    postings = values.where(f"coordinate < {n_coordinates}").selectExpr("id", "xxhash64(coordinate, value) AS group")
+    return postings.join(stage(postings.groupBy("group").count().where("count > 1")), "group")
+
+
+def _accompanied(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ids that share enough of their first lists with others to have a link."""
+    n_shared = _shared_postings(sketches, settings.first_coordinates).groupBy("id").agg(F.count("*").alias("n"))
+    return stage_summary(n_shared.where(F.col("n") >= settings.first_threshold).select("id"))
+
+
 def _candidate_clusters(sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The connected components of the pairs that reach the match threshold."""
-    postings = sketches.select("id", F.posexplode("signature").alias("coordinate", "value")).select(
-        "id", F.xxhash64("coordinate", "value").alias("group")
-    )
-    shared_lists = stage(postings.groupBy("group").count().where("count > 1"))
     longest_first = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "group"))
     prefixes = (
-        postings.join(shared_lists, "group")
+        _shared_postings(sketches, settings.coordinates)
         .withColumn("position", longest_first)
         .where(F.col("position") >= settings.match_threshold)
         .select("group", "id", F.lit(1).alias("weight"))

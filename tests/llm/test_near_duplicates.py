@@ -1,11 +1,12 @@
 """Near-duplicate classes against a comparison of all pairs."""
 
+import math
 import random
 from itertools import combinations
 
 import pytest
 
-from seisframe.llm import linking
+from seisframe.llm import linking, near_duplicates
 from seisframe.llm.components import connected_components
 from seisframe.llm.near_duplicates import MinHashSettings, drop_near_duplicates, duplicate_classes
 from seisframe.session import small_frame
@@ -103,6 +104,29 @@ def test_the_match_threshold_follows_from_the_accepted_risk():
         MinHashSettings(coordinates=4)
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95])
+def test_both_thresholds_together_stay_within_the_accepted_risk(similarity):
+    def fewer_than(threshold, n):
+        return sum(math.comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(threshold))
+
+    settings = MinHashSettings(similarity=similarity)
+    early = fewer_than(settings.first_threshold, settings.first_coordinates)
+    assert early + fewer_than(settings.match_threshold, settings.coordinates) <= settings.miss_probability
+
+
+def test_documents_that_are_alone_in_their_first_lists_are_not_posted_further(spark, monkeypatch):
+    generator, candidate_clusters, n_posted = random.Random(5), near_duplicates._candidate_clusters, []
+
+    def counted(sketches, settings):
+        n_posted.append(sketches.count())
+        return candidate_clusters(sketches, settings)
+
+    monkeypatch.setattr(near_duplicates, "_candidate_clusters", counted)
+    texts = [prose(generator, 200) for _ in range(200)]
+    texts += [edited(generator, text, 3) for text in texts[:20]]
+    assert rows_of(duplicate_classes(documents(spark, texts))) == brute_force(texts, 5) and n_posted == [40]
+
+
 def test_components_of_a_long_path_and_a_hub_that_span_many_tasks_and_batches(spark, conf, many_partitions):
     conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     nodes = random.Random(2).sample(range(-500, 500), 300)

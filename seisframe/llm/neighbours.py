@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by cosine, from forests of random-projection trees.
 
-One tree, grown on a sample, cuts the space into *regions*. Every vector lives in one, and every
+One tree, which grows with the table, cuts the space into *regions*. Every vector lives in one, and every
 query visits the nearest ones. A region's vectors are dealt into shards and its queries into blocks,
 by a hash of their ids, so that a crowd of equal vectors spreads evenly. A task grows a forest over
 one shard and searches it for one block: all trees share a priority queue that yields the nearest
@@ -9,47 +9,21 @@ leaves first, and the rows of these leaves are ranked exactly. The best of all t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from seisframe.llm.projection_forest import ProjectionForest
-from seisframe.llm.summaries import stage_summary
-from seisframe.operators.arrays import as_lists, as_matrix
-from seisframe.operators.partitioning import broadcast_if_small
-from seisframe.storage.scratch import stage
+from seisframe.llm.vector_regions import MATCHES, SearchSettings, meet_by_region, place_in_regions, scaled_vectors
 
-_MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
-_REGION = ["width", "region"]
-_MIN_SAMPLED_PER_REGION = 16
-
-
-@dataclass(frozen=True)
-class SearchSettings:
-    """The forests, how far they are searched, and the size of a task.
-
-    The regions are fitted on at most ``sample_rows`` vectors; the forests index every row. How many
-    regions and leaves a query visits is measured against brute force on ``n_probes`` trial queries,
-    so that each of the two steps keeps the share ``target_recall`` of the true neighbours.
-    """
-
-    n_trees: int = 16
-    leaf_size: int = 64
-    target_recall: float = 0.98
-    n_probes: int = 64
-    sample_rows: int = 32_768
-    shard_rows: int = 16_384
-    block_queries: int = 32_768
-    seed: int = 42
+_QUERIES_AT_ONCE = 32
+# Far more than two ways of summing the same cosine can differ by.
+_ROUNDING = 1e-9
 
 
 def nearest_neighbours(
@@ -65,23 +39,8 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError(f"k must be positive, not {k}")
     homes, visits = place_in_regions(vectors, queries, k, settings)
-    n_shards, n_blocks = (F.ceil(F.count("*") / size) for size in (settings.shard_rows, settings.block_queries))
-    sizes = homes.groupBy(_REGION).agg(n_shards.alias("n_shard"))
-    sizes = stage_summary(sizes.join(visits.groupBy(_REGION).agg(n_blocks.alias("n_block")), _REGION))
-    n_regions, n_tasks = sizes.selectExpr("count(*)", "coalesce(sum(n_shard * n_block), 1)").first()
-
-    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
-        cells = rows.join(broadcast_if_small(sizes, n_regions), _REGION).selectExpr(
-            *rows.columns,
-            f"pmod(xxhash64(vec_id), n_{own}) AS {own}",
-            f"explode(sequence(0, n_{other} - 1)) AS {other}",
-        )
-        return cells.repartition(2 * n_tasks, *_REGION, "shard", "block").groupBy(*_REGION, "shard", "block")
-
-    matches = (
-        dealt(homes, "shard", "block")
-        .cogroup(dealt(visits, "block", "shard"))
-        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(_MATCHES))
+    matches = meet_by_region(homes, settings.shard_rows, visits, settings.block_queries).applyInArrow(
+        lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(MATCHES)
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = matches.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -89,93 +48,44 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
-def place_in_regions(
-    vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Give each usable vector its ``region``, and each usable query a row for every region that it visits."""
-    vectors, queries = (
-        rows.selectExpr("bigint(vec_id) AS vec_id", "embedding", "size(embedding) AS width").dropna().where("width > 0")
-        for rows in (vectors, queries)
-    )
-    n_vectors = max(1, vectors.count())
-    place = F.pmod(F.xxhash64("vec_id", F.lit(settings.seed)), F.lit(n_vectors))
-    sample = vectors.where(place < settings.sample_rows).orderBy(place, "vec_id").limit(settings.sample_rows).toArrow()
-    region_size = max(_MIN_SAMPLED_PER_REGION, 2 * k + 2, math.ceil(len(sample) * settings.shard_rows / n_vectors))
-    maps = {
-        width: _forest(np.unique(units, axis=0), 1, region_size, k, settings) for width, _, units in _directions(sample)
-    }
-
-    def placed(rows: DataFrame, is_query: bool) -> DataFrame:
-        def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for width, usable, units in (part for batch in batches for part in _directions(pa.table(batch))):
-                yield from usable.append_column("regions", _regions(maps.get(width), units, is_query)).to_batches()
-
-        schema = StructType([*rows.schema, *StructType.fromDDL("regions array<int>")])
-        return stage(rows.mapInArrow(place_batches, schema)).select(*rows.columns, F.explode("regions").alias("region"))
-
-    return placed(vectors, is_query=False), placed(queries, is_query=True)
-
-
-def _regions(tree: ProjectionForest | None, units: np.ndarray, is_query: bool) -> pa.Array:
-    """Each vector's own region, or each query's nearest ones. Lengths that the sample lacks have one region."""
-    if tree is None:
-        return as_lists(np.zeros((len(units), 1), np.int32))
-    if not is_query:
-        return as_lists(tree.home_leaves(units)[:, None])
-    nearest = [[leaf[0] for leaf in islice(tree.leaves_near(unit), tree.reach)] for unit in units]
-    return pa.array(nearest, pa.list_(pa.int32()))
-
-
-def _forest(points: np.ndarray, n_trees: int, leaf_size: int, k: int, settings: SearchSettings) -> ProjectionForest:
-    trials = {"k": k, "recall": settings.target_recall, "n_probes": settings.n_probes}
-    return ProjectionForest(points, n_trees=n_trees, leaf_size=leaf_size, seed=settings.seed, **trials)
-
-
 def _search(shard: pa.Table, block: pa.Table, k: int, settings: SearchSettings) -> pa.Table:
     if not len(shard) or not len(block):
-        return _MATCHES.empty_table()
+        return MATCHES.empty_table()
     shard = shard.sort_by("vec_id")
-    ids, (vectors, norms) = shard["vec_id"].to_numpy(), _scaled(_matrix(shard))
+    ids, (vectors, norms) = shard["vec_id"].to_numpy(), scaled_vectors(shard)
     # Equal vectors are one point of the forest, so that a query meets all of them or none.
     points, point_of_row = np.unique(vectors / norms[:, None], axis=0, return_inverse=True)
-    forest = _forest(points, settings.n_trees, settings.leaf_size, k, settings)
+    # An id may have several points. Any so many points have k ids besides a query's own.
+    enough = k + 1 + len(np.unique(np.column_stack([ids, point_of_row]), axis=0)) - len(np.unique(ids))
 
-    def reranked(visited: list[np.ndarray], query_id: int, query: np.ndarray, norm: float) -> dict[int, float]:
-        met = np.bincount(np.concatenate(visited), minlength=len(points)) > 0
-        rows = np.flatnonzero(met[point_of_row] & (ids != query_id))
+    found, (queries, query_norms) = [], scaled_vectors(block)
+    shortlists = _shortlists(points, queries / query_norms[:, None], k, enough, settings)
+    for query_id, query, norm, is_listed in zip(block["vec_id"].to_numpy(), queries, query_norms, shortlists):
+        rows = np.flatnonzero(is_listed[point_of_row] & (ids != query_id))
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * norm)
         best: dict[int, float] = {}
         while len(best) < k and len(rows) and scores[top := scores.argmax()] > -np.inf:
             best.setdefault(ids[rows[top]], scores[top])
             scores[top] = -np.inf
-        return best
-
-    found = []
-    for query_id, query, norm in zip(block["vec_id"].to_numpy(), *_scaled(_matrix(block))):
-        leaves, visited, best = forest.leaves_near(query / norm), [], {}
-        while len(best) < k and (more := list(islice(leaves, forest.reach))):
-            visited += more
-            best = reranked(visited, query_id, query, norm)
         found += [(query_id, vec_id, score) for vec_id, score in best.items()]
-    return pa.Table.from_struct_array(pa.array(found, pa.struct(_MATCHES)))
-
-
-def _directions(rows: pa.Table) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
-    """For each length of vector, the rows that have a direction and their unit vectors."""
-    for width in rows["width"].unique().to_pylist():
-        alike = rows.filter(pc.equal(rows["width"], width))
-        values = _matrix(alike)
-        if (usable := np.isfinite(values).all(axis=1) & values.any(axis=1)).any():
-            vectors, norms = _scaled(values[usable])
-            yield width, alike.filter(usable), vectors / norms[:, None]
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return as_matrix(rows["embedding"].combine_chunks()).astype(np.float64)
-
-
-def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and their norms, scaled by powers of two so that no square overflows and no cosine changes a digit."""
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(MATCHES)))
+
+
+def _shortlists(
+    points: np.ndarray, units: np.ndarray, k: int, enough: int, settings: SearchSettings
+) -> Iterator[np.ndarray]:
+    """For each query, mark the ``enough`` nearest points in the leaves that it visits, and any that tie with them."""
+    trials = {"k": k, "recall": settings.target_recall, "n_probes": settings.n_probes, "seed": settings.seed}
+    forest = ProjectionForest(points, n_trees=settings.n_trees, leaf_size=settings.leaf_size, **trials)
+    for start in range(0, len(units), _QUERIES_AT_ONCE):
+        batch = units[start : start + _QUERIES_AT_ONCE]
+        met = np.zeros((len(batch), len(points)), bool)
+        for own, leaves in zip(met, map(forest.leaves_near, batch)):
+            while np.count_nonzero(own) < enough and (more := list(islice(leaves, forest.reach))):
+                own[np.concatenate(more)] = True
+        candidates = np.flatnonzero(met.any(axis=0))
+        scores = np.where(met[:, candidates], batch @ points[candidates].T, -np.inf)
+        n_worse = max(0, len(candidates) - enough)
+        met[:, candidates] &= scores >= np.partition(scores, n_worse, axis=1)[:, [n_worse]] - _ROUNDING
+        yield from met

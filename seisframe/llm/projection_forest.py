@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,20 +16,44 @@ class ProjectionForest:
     ``reach`` is the number of leaves that a search should visit. It is measured: ``n_probes`` of the
     points serve as trial queries, and it is what they need to meet the share ``recall`` of their ``k``
     true neighbours. That is few leaves if the points form clusters, and many if they are spread evenly.
+    Without trial queries, it is one leaf for each tree.
     """
 
     def __init__(
-        self, points: np.ndarray, *, n_trees: int, leaf_size: int, k: int, recall: float, n_probes: int, seed: int
+        self,
+        points: np.ndarray,
+        *,
+        n_trees: int,
+        leaf_size: int,
+        seed: int,
+        n_probes: int = 0,
+        k: int = 1,
+        recall: float = 1.0,
     ) -> None:
         points, random = points.astype(np.float32), np.random.default_rng(seed)
         # A node is an array of rows, or a direction, the border along it and the numbers of two children.
         self._nodes: list[np.ndarray | tuple] = []
         self._roots = [self._grow(points, np.arange(len(points)), leaf_size, random) for _ in range(n_trees)]
         needed = [n for probe in random.permutation(len(points))[:n_probes] for n in self._met_after(points, probe, k)]
-        self.reach = max(n_trees, math.ceil(np.quantile(needed, recall)))
+        self.reach = max(n_trees, math.ceil(np.quantile(needed or [0], recall)))
+
+    def to_bytes(self) -> bytes:
+        """The grown trees, for another task of the same job; this is no format for keeping."""
+        return pickle.dumps((self._nodes, self._roots, self.reach))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> ProjectionForest:
+        """Restore what ``to_bytes`` gave."""
+        forest = cls.__new__(cls)
+        forest._nodes, forest._roots, forest.reach = pickle.loads(stored)
+        return forest
 
     def leaves_near(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves of all trees, by the summed squares of the query's distances to the borders in between."""
+        """The leaves of all trees, nearest first."""
+        return (leaf for _, leaf in self.leaves_by_cost(query))
+
+    def leaves_by_cost(self, query: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
+        """Each leaf after its cost: the summed squares of the query's distances to the borders in between."""
         query = query.astype(np.float32)
         queue = [(0.0, root) for root in self._roots]
         while queue:
@@ -38,7 +63,7 @@ class ProjectionForest:
                 margin = float(direction.dot(query)) - border
                 number, beyond = (above, below) if margin > 0 else (below, above)
                 heapq.heappush(queue, (cost + margin * margin, beyond))
-            yield node
+            yield cost, node
 
     def home_leaves(self, points: np.ndarray) -> np.ndarray:
         """Send many points down the first tree at once, and name the leaf that each reaches by its first row."""

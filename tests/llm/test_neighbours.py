@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from seisframe.llm.neighbours import SearchSettings, nearest_neighbours, place_in_regions
+from seisframe.llm.neighbours import nearest_neighbours
 from seisframe.llm.projection_forest import ProjectionForest
+from seisframe.llm.vector_regions import SearchSettings, place_in_regions
 from seisframe.session import small_frame
 from tests.helpers import rows_of
 
@@ -57,13 +58,43 @@ def test_queries_among_clustered_vectors_visit_only_a_small_share_of_the_regions
     assert 100 < visits.count() <= 100 * 64 / 8
 
 
-@pytest.mark.parametrize("shard_rows", [20_000, 1_000])
-def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark, shard_rows):
+def test_regions_multiply_with_the_table_so_a_query_meets_about_as_many_vectors(spark):
+    settings, random, n_met = SearchSettings(sample_rows=256, shard_rows=400), np.random.default_rng(14), []
+    for n_rows in (5_000, 50_000):
+        points = random.normal(size=(n_rows // 50, 16)).repeat(50, axis=0) + random.normal(0, 0.1, (n_rows, 16))
+        vectors = small_frame(spark, enumerate(points.tolist()), SCHEMA)
+        homes, visits = place_in_regions(vectors, vectors.where(f"vec_id % {n_rows // 200} = 0"), 5, settings)
+        region_of = np.array(rows_of(homes.select("vec_id", "region")))[:, 1]
+        visited = dict(visits.groupBy("vec_id").agg({"region": "collect_list"}).collect())
+        met = {query: np.isin(region_of, regions) for query, regions in visited.items()}
+
+        units = points / np.linalg.norm(points, axis=1, keepdims=True)
+        assert (len(region_of), len(met)) == (n_rows, 200) and len(set(region_of)) >= n_rows / settings.shard_rows
+        assert np.mean([own[np.argsort(-(units @ units[query]))[1:6]] for query, own in met.items()]) >= 0.93
+        n_met.append(np.mean([own.sum() for own in met.values()]))
+    assert n_met[1] < 2 * n_met[0]
+
+
+def test_a_search_through_three_tiers_finds_the_true_neighbours(spark):
+    points = clustered(np.random.default_rng(15), 6_000)
+    vectors = small_frame(spark, [*enumerate(points.tolist()), (-50, [1.0]), (-1, [2.0])], SCHEMA)
+    queries, settings = vectors.where("vec_id % 50 = 0"), SearchSettings(sample_rows=64, shard_rows=300)
+    found = nearest_neighbours(vectors, queries.union(queries), 5, settings).collect()
+
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = {query: np.argsort(-(units @ units[query]))[1:6] for query in range(0, len(points), 50)}
+    assert [tuple(row) for row in found if row.query_id < 0] == [(-50, 1, -1, 1.0)]
+    hits = [row.vec_id in nearest[row.query_id] for row in found if row.query_id >= 0]
+    assert len(hits) == 5 * len(nearest) and np.mean(hits) >= 0.9
+
+
+@pytest.mark.parametrize("shard_rows, sample_rows", [(20_000, 32_768), (1_000, 32_768), (1_000, 64)])
+def test_ties_in_a_crowd_of_copies_go_to_the_smallest_ids(spark, shard_rows, sample_rows):
     points = np.random.default_rng(12).normal(size=(9_000, 5))
     points[::3] = points[0]
     vectors = small_frame(spark, enumerate(points.tolist()), SCHEMA)
-    queries = vectors.where("vec_id IN (3, 6000)")
-    found = nearest_neighbours(vectors, queries, 3, SearchSettings(shard_rows=shard_rows)).drop("score")
+    settings = SearchSettings(shard_rows=shard_rows, sample_rows=sample_rows)
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (3, 6000)"), 3, settings).drop("score")
     assert rows_of(found) == [(3, 1, 0), (3, 2, 6), (3, 3, 9), (6000, 1, 0), (6000, 2, 3), (6000, 3, 6)]
 
 

@@ -6,7 +6,8 @@ a window's length is missed. A fingerprint that the benchmark may have is extend
 was chosen for, these are joined with the benchmark's word for word, and the hits merge into spans.
 
 Many items can share a passage, such as an instruction. A window therefore names the set of its items
-by a digest: each place in a document matches one row at most, and a set is spelled out once per document.
+by a digest: each place in a document matches one row at most. The sets of a document are united once
+for all documents that match the same ones.
 """
 
 from __future__ import annotations
@@ -68,8 +69,9 @@ def benchmark_overlap(
 
     rows, hits = _find_windows(docs, windows, settings)
     hits = stage(hits)
-    items = with_summary(stage_summary(hits.select("row", "item_set").distinct()), members, "item_set")
-    items = items.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    matched = hits.groupBy("row").agg(F.sort_array(F.collect_set("item_set")).alias("item_sets"))
+    matched = stage_summary(matched.withColumn("combination", F.sha2(F.to_json("item_sets"), 256)))
+    items = with_summary(matched.drop("item_sets"), _united_items(matched, members), "combination").drop("combination")
     overlap = _judged(rows, hits, settings).join(items, "row", "left").drop("row", "text_hash")
     return overlap.withColumn("item_ids", F.coalesce("item_ids", F.array()))
 
@@ -102,6 +104,13 @@ def _find_windows(docs: DataFrame, windows: DataFrame, settings: OverlapSettings
     return rows, scanned.join(windows, _WINDOW_KEY).withColumn("end", F.expr("start + length")).drop(*_WINDOW_KEY)
 
 
+def _united_items(matched: DataFrame, members: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each distinct ``combination`` of item sets."""
+    sets = matched.select("combination", F.explode("item_sets").alias("item_set")).distinct()
+    items = with_summary(stage_summary(sets), members, "item_set")
+    return items.groupBy("combination").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+
+
 def _judged(rows: DataFrame, hits: DataFrame, settings: OverlapSettings) -> DataFrame:
     return rows.join(_merged_spans(hits), "row", "left").selectExpr(
         "row",

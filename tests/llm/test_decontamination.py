@@ -71,6 +71,21 @@ def test_a_passage_that_many_items_share_is_matched_once_per_place(spark, monkey
     assert n_hits == [10 * 2 * (42 - 12)]
 
 
+def test_documents_that_match_the_same_passages_share_one_list_of_items(spark, monkeypatch):
+    n_lists, united_items = [], decontamination._united_items
+
+    def counted(matched, members):
+        n_lists.append((lists := united_items(matched, members)).count())
+        return lists
+
+    monkeypatch.setattr(decontamination, "_united_items", counted)
+    even, odd = (prose(random.Random(seed), 20) for seed in (6, 7))
+    docs = documents(spark, [even, odd, f"{even} pause {odd}", f"{odd} pause {even}"] * 25)
+    rows = by_id(benchmark_overlap(docs, items_of(spark, enumerate([even, odd] * 20))))
+    expected = [range(0, 40, 2), range(1, 40, 2), range(40), range(40)] * 25
+    assert [rows[i].item_ids for i in range(100)] == list(map(list, expected)) and n_lists == [3]
+
+
 def test_a_twentieth_of_the_words_contaminates_and_rows_are_judged_by_their_own_text(spark):
     item = prose(random.Random(4), 13)
     at_limit, below_limit = (f"{item} {'other ' * n}" for n in (247, 248))

@@ -22,9 +22,9 @@ from pyspark.sql.types import StructType
 
 from seisframe.llm.near_duplicates import duplicate_classes
 from seisframe.llm.summaries import stage_summary
-from seisframe.llm.texts import Texts, as_binary, from_binary, in_parts, ranges, whole_text
+from seisframe.llm.texts import as_binary, from_binary, in_parts, ranges, whole_text
 from seisframe.llm.tokenizer import Tokenizer
-from seisframe.llm.tokens import PART_BYTES, Encoding
+from seisframe.llm.word_encoder import WordEncoder
 from seisframe.operators.partitioning import broadcast_if_small
 from seisframe.storage.scratch import stage
 
@@ -33,6 +33,7 @@ _CROWD_SHARE = 0.4
 # However short its text, a row takes up this much of a shard.
 _ROW_BYTES = 512
 _MAX_REPEATS = 64
+_PART_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -172,18 +173,18 @@ def _with_duplicate_clusters(rows: DataFrame) -> DataFrame:
 
 def _pieces(rows: DataFrame, tokenizer: Tokenizer, settings: PackingSettings) -> DataFrame:
     """Cut each text's ids into pieces. They cross the shuffle as bytes, which Spark copies without looking at them."""
-    capacity, kept = settings.capacity, rows.drop("text").schema
+    capacity, kept, encoder = settings.capacity, rows.drop("text").schema, WordEncoder(tokenizer)
     schema = StructType([*kept, *StructType.fromDDL("piece int, n_tokens int, tokens binary")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in in_parts(batches, PART_BYTES):
-            encoding = Encoding.of(Texts.of(part["text"]), tokenizer)
-            ids, offsets = encoding.ids(), encoding.offsets()
+        encode = encoder.for_task()
+        for part in in_parts(batches, _PART_BYTES):
+            ids, offsets = encode(part["text"])
             n_pieces = np.maximum(1, -(-np.diff(offsets) // capacity))
             owners, numbers = np.repeat(np.arange(len(part)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             borders = np.append(offsets[owners] + numbers * capacity, len(ids)).astype(np.int32)
             described = [part[name].take(owners) for name in kept.names]
-            content = [numbers.astype(np.int32), np.diff(borders), as_binary(ids.astype(tokenizer.id_type), borders)]
+            content = [numbers.astype(np.int32), np.diff(borders), as_binary(ids, borders)]
             yield pa.record_batch([*described, *content], schema.names)
 
     return rows.mapInArrow(cut, schema.toNullable())

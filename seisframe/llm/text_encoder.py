@@ -33,7 +33,7 @@ class TextEncoder:
         self._content = Path(path).read_text(encoding="utf-8")
         definition = json.loads(self._content)
         self._specials = [token["content"] for token in definition["added_tokens"]]
-        self._ranks = _merge_ranks(definition["model"], self._library()) if _is_plain_byte_bpe(definition) else None
+        self._ranks = merge_ranks(definition["model"], self._library()) if _is_plain_byte_bpe(definition) else None
 
     def for_task(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """Make a function from some texts to all their ids, and the offsets at which each text's ids begin and end."""
@@ -116,7 +116,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
-def _merge_ranks(model: dict, library: tokenizers.Tokenizer) -> dict[bytes, int] | None:
+def merge_ranks(model: dict, library: tokenizers.Tokenizer) -> dict[bytes, int] | None:
     """The id of each token's bytes, if merging by lowest id is the same as following the list of merges.
 
     That holds when ids rise along the list and every token is its own encoding.

@@ -35,7 +35,7 @@ class Tokenizer:
     """A byte-level BPE that drops white space. It encodes *chunks*: texts without ASCII white space."""
 
     def __init__(self, path: str) -> None:
-        content = Path(path).read_text(encoding="utf-8")
+        self.path, content = path, Path(path).read_text(encoding="utf-8")
         library, definition = tokenizers.Tokenizer.from_str(content), json.loads(content)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self.id_type = np.min_scalar_type(max(library.get_vocab().values()))
@@ -75,14 +75,31 @@ class Tokenizer:
                 counts += [-1] * (len(unit) - 1) + [after_symbol[n_symbols]]
         return counts
 
+    def spaced(self, chunks: pa.Array) -> tuple[str, np.ndarray]:
+        """The normalised words of non-empty chunks with a space after each, and each chunk's number of words.
+
+        A chunk with a character that depends on its neighbours, or that turns into several, gets none.
+        """
+        codes, lengths = code_points(Texts.of(chunks).data), pc.utf8_length(chunks).to_numpy()
+        offsets, counts = offsets_of(lengths), np.bincount(codes)
+        kind_of, form_of = np.full(len(counts), _CONTEXTUAL, np.int8), np.zeros(len(counts), "<u4")
+        for code in np.flatnonzero(counts):
+            if len(form := self._normalized(chr(code))) == 1:
+                kind_of[code], form_of[code] = self._behaviour(chr(code))[0], ord(form)
+
+        kinds = kind_of.take(codes)
+        plain = np.repeat(reduce_stretches(np.maximum, kinds, offsets) != _CONTEXTUAL, lengths)
+        ends_word = _word_ends(kinds, offsets) & plain
+        text = np.insert(form_of.take(codes[plain]), np.flatnonzero(ends_word[plain]) + 1, ord(" "))
+        return text.tobytes().decode("utf-32-le"), reduce_stretches(np.add, ends_word, offsets, np.int32)
+
     def _symbols(self, chunks: pa.Array) -> pa.ListArray:
         """Each chunk's words as symbols, with ``WORD_END`` after each word."""
         characters, distinct = pd.factorize(code_points(Texts.of(chunks).data))
         offsets = offsets_of(pc.utf8_length(chunks).to_numpy())
         behaviours = [self._behaviour(chr(code)) for code in distinct]
         kinds = np.array([kind for kind, _ in behaviours], np.int8)[characters]
-        ends_word = (kinds != np.roll(kinds, -1)) | (kinds == _DIGIT)
-        ends_word[offsets[1:] - 1] = True
+        ends_word = _word_ends(kinds, offsets)
 
         forms = pa.array([own + end for _, own in behaviours for end in ([], [WORD_END])], _SYMBOL_LISTS)
         spelled = forms.take(2 * characters + ends_word)
@@ -114,9 +131,18 @@ class Tokenizer:
             if part in self._specials:
                 words.append(part)
             else:
-                normalized = self._normalizer.normalize_str(part) if self._normalizer else part
-                words += [word for word, _ in self._splitter.pre_tokenize_str(normalized)]
+                words += [word for word, _ in self._splitter.pre_tokenize_str(self._normalized(part))]
         return words
 
+    def _normalized(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
+
     def _spelled(self, word: str) -> list[int]:
         return [self._bpe.symbols[symbol] for symbol in ([word] if word in self._specials else word)]
+
+
+def _word_ends(kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each character of some chunks, whether it is the last of a word."""
+    ends_word = (kinds != np.roll(kinds, -1)) | (kinds == _DIGIT)
+    ends_word[offsets[1:] - 1] = True
+    return ends_word

@@ -21,11 +21,10 @@ PART_BYTES = 2 << 20
 
 
 class Encoding(NamedTuple):
-    """The chunks of some texts, the token ids of each distinct chunk, and the number of tokens before each chunk."""
+    """The chunks of some texts, and the number of tokens before each chunk."""
 
     chunks: Words
     strings: pa.DictionaryArray
-    distinct_ids: pa.ListArray
     tokens_before: np.ndarray
 
     @classmethod
@@ -34,16 +33,12 @@ class Encoding(NamedTuple):
         chunks = texts.spaced_words()
         strings = chunks.strings().dictionary_encode()
         ids = tokenizer.encode(strings.dictionary)
-        return cls(chunks, strings, ids, offsets_of(ids.value_lengths().take(strings.indices).to_numpy()))
+        return cls(chunks, strings, offsets_of(ids.value_lengths().take(strings.indices).to_numpy()))
 
     def offsets(self) -> np.ndarray:
         """Where each text's tokens start, and the last one's end."""
         return self.tokens_before[self.chunks.offsets]
 
-    def ids(self) -> np.ndarray:
-        """The token ids of one text after the other."""
-        return self.distinct_ids.take(self.strings.indices).flatten().to_numpy()
-
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, budget: int) -> DataFrame:
     """Give each row ``n_bytes``, ``n_tokens``, and the longest prefix within a budget of tokens.

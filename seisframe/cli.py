@@ -23,6 +23,7 @@ from seisframe.jobs import (
     detrended,
     early_warning,
     exports,
+    extended_features,
     failure_time,
     forest,
     ingest,
@@ -41,6 +42,7 @@ from seisframe.storage.tables import write_table
 from seisframe.streaming import catalog as live_catalog
 from seisframe.streaming import signal as live_signal
 from seisframe.streaming.bounded_wait import live_lateness
+from seisframe.streaming.extended import live_extended_features
 from seisframe.streaming.feeds import read_csv_file_feed, read_feed
 from seisframe.streaming.live_job import LiveJob
 from seisframe.streaming.scoring import live_pipeline_scores
@@ -85,6 +87,9 @@ _JOBS: dict[str, Callable[..., DataFrame]] = {
     "score-catalog": scoring.score_catalog,
     "index-signal": signal.index_signal,
     "ingest-signal": ingest.ingest_signal,
+    "repack-store": ingest.repack_store,
+    "extend-features": extended_features.extend_features,
+    "try-features": extended_features.try_features,
     "cache-features": signal.cached_features,
     "export-features": exports.export_features,
     "refresh-features": _refresh_features,
@@ -111,6 +116,7 @@ _STREAMS = {
     "drop-report": ("quake_catalog", live_catalog.live_drop_report, None),
     "forest-scores": ("quake_catalog", live_catalog.live_forest_scores, load_forest),
     "features": ("signal_chunks", live_signal.live_features, None),
+    "extended-features": ("signal_chunks", live_extended_features, None),
     "open-segments": ("signal_chunks", live_signal.live_open_segments, None),
     "bounded-wait": ("signal_chunks", live_lateness, None),
     "archive": ("signal_chunks", live_signal.live_archive, None),

@@ -135,6 +135,9 @@ class Settings:
     within ``rank_error`` of the rank asked for. A new sample store gets ``store_buckets`` buckets, by
     default as many as suit its first input.
 
+    ``extra_features`` are SQL aggregates such as 'kurtosis(acoustic_data) AS kurtosis'. A new pipeline learns
+    from them beside the seven statistics, and the jobs for extended features compute them.
+
     A prediction of at most ``warning_seconds`` is an alarm, and a timely one if a failure is that near.
     """
 
@@ -151,6 +154,7 @@ class Settings:
     baseline_samples: int = 2_000
     rank_error: float = 0.005
     store_buckets: int | None = None
+    extra_features: tuple[str, ...] = ()
     forest: ForestSettings = field(default_factory=ForestSettings)
     boosting: BoostingSettings = field(default_factory=BoostingSettings)
     network: NetworkSettings = field(default_factory=NetworkSettings)

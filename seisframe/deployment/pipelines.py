@@ -15,6 +15,7 @@ from seisframe.errors import InvalidModelError
 from seisframe.models import boosting, trees
 from seisframe.models.forest import load_forest
 from seisframe.models.network import load_network
+from seisframe.operators.feature_definitions import formulas
 from seisframe.storage import files
 from seisframe.storage.tables import save_as
 
@@ -26,12 +27,31 @@ def fit_boosting_pipeline(train: DataFrame, settings: Settings) -> PipelineModel
 
     The trees stay Spark ML's own, so scoring a table runs no Python. Without a training segment, predictions are null.
     """
-    featurizer = stages.SegmentFeaturizer(segmentSize=settings.segment_size)
-    if not (n_train := train.count()):
-        return PipelineModel([featurizer, stages.BoostingScorer(trees.untrained(boosting.BOOSTING_LAYOUT, 1))])
-    without_vector = SQLTransformer(statement="SELECT * EXCEPT (features) FROM __THIS__")
-    regressor = boosting.fit_regressor(train, n_train, settings)
-    return PipelineModel([featurizer, boosting.feature_assembler(), regressor, without_vector])
+    return behind_featurizer(fit_feature_scorer(train, settings), settings)
+
+
+def fit_feature_scorer(train: DataFrame, settings: Settings) -> PipelineModel:
+    """The stages that add ``predicted`` to rows with the seven statistics and the ``extra_features``.
+
+    Where an extra feature is undefined, like the kurtosis of a stuck sensor, the trees get its training mean.
+    """
+    names = list(formulas(settings.extra_features))
+    n_train, *means = train.selectExpr("count(*)", *[f"coalesce(avg(`{name}`), 0D)" for name in names]).first()
+    if not n_train:
+        return PipelineModel([stages.BoostingScorer(trees.untrained(boosting.BOOSTING_LAYOUT, 1))])
+
+    inputs = [f"_{name}" for name in names]
+    fills = ", ".join(f"coalesce(`{name}`, double('{mean!r}')) AS _{name}" for name, mean in zip(names, means))
+    filling = [SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__")] if names else []
+    regressor = boosting.fit_regressor(PipelineModel(filling).transform(train), n_train, settings, inputs)
+    without_inputs = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(['features', *inputs])}) FROM __THIS__")
+    return PipelineModel([*filling, boosting.feature_assembler(inputs), regressor, without_inputs])
+
+
+def behind_featurizer(scorer: PipelineModel, settings: Settings) -> PipelineModel:
+    """Put the cutting of a signal in front of the stages of ``fit_feature_scorer``."""
+    options = {"segmentSize": settings.segment_size, "extraFeatures": list(settings.extra_features)}
+    return PipelineModel([stages.SegmentFeaturizer(**options), *scorer.stages])
 
 
 def stored_model_pipeline(spark: SparkSession, model_path: str, settings: Settings) -> PipelineModel:
@@ -66,6 +86,12 @@ def segment_size_of(pipeline: PipelineModel) -> int | None:
     return next((each.getSegmentSize() for each in pipeline.stages if isinstance(each, stages.HasSegmentSize)), None)
 
 
+def extra_features_of(pipeline: PipelineModel) -> tuple[str, ...]:
+    """The definitions of the statistics that a pipeline computes beyond the seven."""
+    featurizers = [each for each in pipeline.stages if isinstance(each, stages.SegmentFeaturizer)]
+    return tuple(definition for each in featurizers for definition in each.getExtraFeatures())
+
+
 def feed_of(pipeline: PipelineModel) -> str:
     """The stored table whose columns a live feed for this pipeline has."""
     return "signal_chunks" if segment_size_of(pipeline) else "quake_catalog"

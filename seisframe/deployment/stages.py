@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 
 from seisframe.columns import LABEL, REPORT_KEY, SEGMENT_FEATURES, SEGMENT_KEY
 from seisframe.config import SEGMENT_SIZE, Settings
+from seisframe.errors import InvalidSettingsError
 from seisframe.models.boosting import boosting_prediction, load_boosting
 from seisframe.models.forest import load_forest, with_forest_predictions
 from seisframe.models.network import load_network, network_prediction, save_network
 from seisframe.models.trees import save_trees
 from seisframe.operators.chunks import chunk_features, chunk_waveforms, is_aligned
 from seisframe.operators.cleaning import clean_events
+from seisframe.operators.feature_definitions import defined_aggregates
 from seisframe.operators.segments import segment_features, segment_waveforms
 from seisframe.operators.statistics import standard_features
 from seisframe.storage import files
@@ -80,16 +82,31 @@ class _Scorer(_Stage):
 
 
 class SegmentFeaturizer(_Stage, HasSegmentSize):
-    """Turns a signal into a row per full segment with its seven statistics and its label."""
+    """Turns a signal into a row per full segment with its seven statistics, the ``extraFeatures`` and its label.
+
+    Spark allows no aggregate behind a stream's custom state, so extra features go live by ``live_pipeline_scores``.
+    """
+
+    extraFeatures = Param(Params._dummy(), "extraFeatures", "named SQL aggregates", TypeConverters.toListString)
+
+    def __init__(self, **params: Any) -> None:
+        super().__init__(**params)
+        self._setDefault(extraFeatures=[])
+
+    def getExtraFeatures(self) -> list[str]:
+        """The definitions of the statistics beyond the seven."""
+        return self.getOrDefault(self.extraFeatures)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        size = self.getSegmentSize()
+        size, extra = self.getSegmentSize(), defined_aggregates(dataset.sparkSession, self.getExtraFeatures())
+        if dataset.isStreaming and extra:
+            raise InvalidSettingsError("This stage has extra features; apply its pipeline with live_pipeline_scores")
         if dataset.isStreaming:
             measured = measure_segments(dataset, Settings(segment_size=size), standard_features, SEGMENT_FEATURES)
             return full_only(measured).drop("last_received_at")
         if "sample_idx" in dataset.columns:
-            return segment_features(dataset, size)
-        return chunk_features(dataset.where(is_aligned()), size, has_copies=True)
+            return segment_features(dataset, size, extra)
+        return chunk_features(dataset.where(is_aligned()), size, extra, has_copies=True)
 
 
 class BoostingScorer(_Scorer):

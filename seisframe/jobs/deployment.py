@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from seisframe.columns import LABEL, SEGMENT_KEY
 from seisframe.config import Settings
 from seisframe.deployment.pipelines import fit_boosting_pipeline, load_pipeline, save_pipeline, stored_model_pipeline
+from seisframe.jobs.extended_features import read_extended_features
 from seisframe.models.boosting import boosting_prediction
 from seisframe.models.trees import Trees
 from seisframe.operators.metrics import error_metrics
 from seisframe.operators.segments import labelled
 from seisframe.session import small_frame
-from seisframe.sources.samples import read_features, read_samples
+from seisframe.sources.samples import read_samples
 from seisframe.sources.text_blocks import is_table
 from seisframe.storage import files
 from seisframe.storage.scratch import materialize, scratch_scope
@@ -28,11 +29,11 @@ def deploy_boosting(
 ) -> DataFrame:
     """Fit boosted trees on all labelled segments of a signal, and save them as ``pipeline``.
 
-    That one artifact holds the trees, the order of their features and the segment size. Writes and returns
-    ``training``, a row with the number of training segments.
+    That one artifact holds the trees, the order of their features, any ``extra_features`` and the segment size.
+    Writes and returns ``training``, a row with the number of training segments.
     """
     with scratch_scope():
-        train = materialize(labelled(read_features(spark, input_path, settings.segment_size, strict=settings.strict)))
+        train = materialize(labelled(read_extended_features(spark, input_path, settings)))
         save_pipeline(spark, fit_boosting_pipeline(train, settings), output_dir, "pipeline")
         return write_table(train.agg(F.count("*").alias("n_train")), output_dir, "training")
 

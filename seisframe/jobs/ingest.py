@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
-from seisframe.errors import InvalidFileError
+from seisframe.errors import InvalidFileError, MissingInputError
 from seisframe.operators.chunks import chunk_samples
 from seisframe.operators.ordering import with_period, with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
@@ -26,6 +26,7 @@ from seisframe.storage.tables import write_tables
 logger = logging.getLogger(__name__)
 
 _INPUT_BYTES_PER_BUCKET = 1 << 30
+_STORED_BYTES_PER_BUCKET = 512 << 20
 _LEAST_BUCKETS = 16
 
 
@@ -61,11 +62,25 @@ def add_new_files(
         for load in range(n_loads):
             with scratch_scope():
                 _load(store, input_path, new.where(F.col("load") == load))
+    if store.size_in_bytes() > 4 * _STORED_BYTES_PER_BUCKET * store.n_buckets:
+        logger.warning("The store at %s has outgrown its %d buckets; run repack-store", store.path, store.n_buckets)
     return store
 
 
-def _buckets_for(n_bytes: int) -> int:
-    return max(_LEAST_BUCKETS, math.ceil(n_bytes / _INPUT_BYTES_PER_BUCKET))
+def repack_store(spark: SparkSession, input_path: str, output_dir: str, settings: Settings = Settings()) -> DataFrame:
+    """Copy a sample store into one load with as many buckets as it needs by now, and return the copy's inventory.
+
+    A store's buckets are its tasks, and every load adds a file to each. Repack it when it has grown severalfold
+    or has many loads, and point the other jobs at the copy. ``store_buckets`` sets the number by hand.
+    """
+    if not (store := SampleStore.find(spark, input_path)):
+        raise MissingInputError(f"No sample store at '{input_path}'")
+    n_buckets = settings.store_buckets or _buckets_for(store.size_in_bytes(), _STORED_BYTES_PER_BUCKET)
+    return store.repacked(output_dir, n_buckets).inventory()
+
+
+def _buckets_for(n_bytes: int, bucket_bytes: int = _INPUT_BYTES_PER_BUCKET) -> int:
+    return max(_LEAST_BUCKETS, math.ceil(n_bytes / bucket_bytes))
 
 
 def _new_files(store: SampleStore, input_path: str) -> DataFrame:

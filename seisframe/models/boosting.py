@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -55,9 +55,11 @@ def fit_boosting(train: DataFrame, settings: Settings) -> BoostingFit:
     return BoostingFit(model, dict(zip(SEGMENT_FEATURES, _shares(gains).tolist())), n_train)
 
 
-def fit_regressor(train: DataFrame, n_train: int, settings: Settings) -> GBTRegressionModel:
+def fit_regressor(
+    train: DataFrame, n_train: int, settings: Settings, extra: Sequence[str] = ()
+) -> GBTRegressionModel:
     """Spark ML's own model of at least one counted training segment. It scores what ``feature_assembler`` makes."""
-    options, columns = settings.boosting, train.select(*SEGMENT_KEY, *SEGMENT_FEATURES, LABEL)
+    options, columns = settings.boosting, train.select(*SEGMENT_KEY, *SEGMENT_FEATURES, *extra, LABEL)
     return GBTRegressor(
         labelCol=LABEL,
         predictionCol="predicted",
@@ -68,12 +70,12 @@ def fit_regressor(train: DataFrame, n_train: int, settings: Settings) -> GBTRegr
         maxDepth=options.max_depth,
         maxBins=options.max_bins,
         seed=settings.seed,
-    ).fit(feature_assembler().transform(lay_out_for_passes(columns, SEGMENT_KEY, n_train, _SEGMENTS_PER_TASK)))
+    ).fit(feature_assembler(extra).transform(lay_out_for_passes(columns, SEGMENT_KEY, n_train, _SEGMENTS_PER_TASK)))
 
 
-def feature_assembler() -> VectorAssembler:
-    """The stage that puts the seven statistics into the vector ``features``, in the order that models expect."""
-    return VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="features")
+def feature_assembler(extra: Sequence[str] = ()) -> VectorAssembler:
+    """The stage that puts the seven statistics, in the order that models expect, and ``extra`` into ``features``."""
+    return VectorAssembler(inputCols=[*SEGMENT_FEATURES, *extra], outputCol="features")
 
 
 def measure_gains(segments: DataFrame, model: trees.Trees) -> DataFrame:

@@ -6,7 +6,7 @@ and first position are exact copies; otherwise the chunks of a run do not overla
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,9 @@ def segment_pieces(chunks: DataFrame, size: int) -> DataFrame:
     )
 
 
-def chunk_features(chunks: DataFrame, size: int, *, has_copies: bool = False) -> DataFrame:
+def chunk_features(
+    chunks: DataFrame, size: int, extra: Mapping[str, Column] | None = None, *, has_copies: bool = False
+) -> DataFrame:
     """The rows of ``segment_features`` from aligned chunks; only the amplitudes are unrolled.
 
     With ``has_copies``, these count once, at the price of shuffling the amplitudes.
@@ -83,7 +85,7 @@ def chunk_features(chunks: DataFrame, size: int, *, has_copies: bool = False) ->
         .select(*SEGMENT_KEY, "start", LABEL, F.posexplode("amplitudes").alias("offset", AMPLITUDE))
         .withColumn("sample_idx", F.expr(f"segment_id * {size} + start + offset"))
     )
-    return segment_features(samples, size)
+    return segment_features(samples, size, extra)
 
 
 def chunk_waveforms(chunks: DataFrame, size: int, *, has_copies: bool = False) -> DataFrame:

@@ -171,6 +171,12 @@ def segment_waveforms(samples: DataFrame, size: int = SEGMENT_SIZE, within: Sequ
     )
 
 
+def wave_samples(waveforms: DataFrame, size: int) -> DataFrame:
+    """Unroll waveforms into samples again, each with the label of its segment."""
+    unrolled = waveforms.select(*SEGMENT_KEY, LABEL, F.posexplode("wave").alias("offset", AMPLITUDE))
+    return unrolled.selectExpr("run_id", f"segment_id * {size} + offset AS sample_idx", AMPLITUDE, LABEL)
+
+
 def as_float32(waveforms: DataFrame) -> DataFrame:
     """Keep a waveform's key, ``wave`` and label, the latter two in the precision that networks train in."""
     return waveforms.select(*SEGMENT_KEY, F.col("wave").cast("array<float>"), F.col(LABEL).cast("float"))

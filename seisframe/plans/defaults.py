@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seisframe.config import Settings
@@ -10,12 +12,14 @@ from seisframe.models.forest import load_forest
 from seisframe.models.network import Network, load_network
 from seisframe.models.trees import Trees
 from seisframe.operators import cleaning, segments
+from seisframe.operators.feature_definitions import SHAPE_DEFINITIONS
 from seisframe.sources.tables import read_table, table_path
 from seisframe.storage.scratch import scratch_folder
 
 # The stored recordings have 2,000 samples a second, and the stored models expect 1,500 per segment.
 SAMPLE_RATE = 2_000
 TABLE_SETTINGS = Settings(segment_size=1_500)
+EXTENDED_SETTINGS = replace(TABLE_SETTINGS, extra_features=SHAPE_DEFINITIONS)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -11,6 +11,7 @@ from seisframe.deployment.pipelines import load_pipeline
 from seisframe.jobs import failure_time as jobs
 from seisframe.jobs.deployment import deploy_boosting, rehearse
 from seisframe.jobs.early_warning import backtest_warnings
+from seisframe.jobs.extended_features import try_features
 from seisframe.models import boosting
 from seisframe.models.network import network_prediction
 from seisframe.models.network_training import fit_network
@@ -18,6 +19,7 @@ from seisframe.operators import metrics
 from seisframe.operators.segments import labelled, with_wave_features
 from seisframe.operators.splits import training
 from seisframe.plans.defaults import (
+    EXTENDED_SETTINGS,
     TABLE_SETTINGS,
     output_folder,
     stored_boosting,
@@ -68,6 +70,13 @@ def model_deployment_job(
     return scored.selectExpr(*SEGMENT_KEY, f"{n_train}L AS n_train", f"* EXCEPT ({', '.join(SEGMENT_KEY)})")
 
 
+def feature_trial_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = EXTENDED_SETTINGS
+) -> DataFrame:
+    """Test metrics of boosted trees on the seven statistics alone, and with a user's own SQL aggregates too."""
+    return try_features(spark, table_path(tables_dir, "acoustic_samples"), output_folder(spark, output_dir), settings)
+
+
 def boosting_learning_curve(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The train and test RMSE of newly fitted boosted trees after each tree."""
     split = jobs.split_segments(_stored_features(spark, tables_dir, settings), settings)

@@ -9,11 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seisframe.config import Settings
-from seisframe.plans.defaults import TABLE_SETTINGS, output_folder, stored_boosting, stored_forest, stored_network
+from seisframe.plans.defaults import (
+    EXTENDED_SETTINGS,
+    TABLE_SETTINGS,
+    output_folder,
+    stored_boosting,
+    stored_forest,
+    stored_network,
+)
 from seisframe.session import small_frame
 from seisframe.sources.tables import read_table
 from seisframe.storage import files
-from seisframe.streaming import bounded_wait, catalog, signal, windows
+from seisframe.streaming import bounded_wait, catalog, extended, signal, windows
 from seisframe.streaming.feeds import replay
 from seisframe.streaming.live_job import LiveJob
 from seisframe.streaming.segmenter import saved_open_segments
@@ -36,6 +43,13 @@ def stream_segment_features(
     return _backfill(spark, tables_dir, output_dir, "signal_chunks", signal.live_features, settings)
 
 
+def stream_extended_features(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = EXTENDED_SETTINGS
+) -> DataFrame:
+    """The same with a user's own SQL aggregates; by default for loudness, heavy tails, robust spread and drift."""
+    return _backfill(spark, tables_dir, output_dir, "signal_chunks", extended.live_extended_features, settings)
+
+
 def stream_open_segments(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the live jobs hold once a whole stored table has arrived, in DuckDB's SQL."""
 
+from seisframe.columns import SEGMENT_FEATURES
 from seisframe.plans.catalog_sql import CLEAN_REPORTS, DROPPED_COUNTS
 from seisframe.plans.failure_time_sql import BOOSTED, NETWORK_OUTPUT
 from seisframe.plans.forest_sql import SCORED_EVENTS
@@ -8,6 +9,16 @@ from seisframe.plans.signal_sql import CHUNK_SAMPLES, CHUNK_SEGMENTS, FEATURE_CO
 
 FEATURES = statement(CHUNK_SEGMENTS, f"SELECT run_id, segment_id, {FEATURE_COLUMNS} FROM segments")
 
+EXTENDED_FEATURES = statement(
+    CHUNK_SEGMENTS,
+    f"""SELECT run_id, segment_id, {", ".join(SEGMENT_FEATURES)}, list_avg([abs(x::DOUBLE) FOR x IN wave]) AS mean_abs,
+               list_avg([(x - mean) ^ 4 FOR x IN wave]) / nullif(std, 0) ^ 4 - 3 AS kurtosis,
+               list_aggregate(wave::DOUBLE[], 'quantile_cont', 0.75)
+               - list_aggregate(wave::DOUBLE[], 'quantile_cont', 0.25) AS iqr,
+               wave[-1]::DOUBLE - wave[1] AS net_change, time_to_failure
+        FROM segments""",
+)
+
 OPEN_SEGMENTS = statement(
     CHUNK_SAMPLES,
     """received AS (

@@ -14,7 +14,7 @@ from seisframe.jobs.detection import catalog_bursts
 from seisframe.jobs.detrended import detrended_features, sketch_signal
 from seisframe.jobs.exports import export_features
 from seisframe.jobs.failure_time import split_segments
-from seisframe.jobs.ingest import ingest_signal
+from seisframe.jobs.ingest import add_new_files, ingest_signal, repack_store
 from seisframe.operators import cycles, distributions, highlights, precursors, runs, segments, splits
 from seisframe.operators.statistics import SPIKE_STATISTICS, Statistic, custom_statistics, shape_aggregates
 from seisframe.plans.defaults import (
@@ -28,6 +28,7 @@ from seisframe.plans.defaults import (
 )
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks
 from seisframe.sources.tables import read_table, table_path
+from seisframe.storage import files
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
 
@@ -132,6 +133,15 @@ def sample_store_job(
     return ingest_signal(spark, source, output_folder(spark, output_dir), settings, n_loads=2)
 
 
+def store_repack_job(
+    spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
+) -> DataFrame:
+    """The inventory of such a store once its loads are repacked into one, with buckets to suit its size."""
+    source, folder = table_path(tables_dir, "signal_files"), output_folder(spark, output_dir)
+    grown = add_new_files(spark, source, files.join(folder, "grown"), settings, n_loads=2)
+    return repack_store(spark, grown.path, files.join(folder, "repacked"), settings)
+
+
 def feature_cache_job(
     spark: SparkSession, tables_dir: str, *, output_dir: str | None = None, settings: Settings = TABLE_SETTINGS
 ) -> DataFrame:

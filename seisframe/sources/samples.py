@@ -5,7 +5,9 @@ With ``strict``, raw files are validated first and the first invalid one fails t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seisframe.columns import AMPLITUDE, LABEL
 from seisframe.operators.chunks import chunk_features, chunk_samples, chunk_waveforms
@@ -23,12 +25,14 @@ def read_samples(spark: SparkSession, path: str, *, strict: bool = False) -> Dat
     return rows if _are_samples(rows) else chunk_samples(rows)
 
 
-def read_features(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:
+def read_features(
+    spark: SparkSession, path: str, size: int, extra: Mapping[str, Column] | None = None, *, strict: bool = False
+) -> DataFrame:
     """Read a signal as the rows of ``segment_features``."""
     if store := _store_of(spark, path, size):
-        return store.features()
+        return store.features(extra)
     rows = _samples_or_chunks(spark, path, strict)
-    return segment_features(rows, size) if _are_samples(rows) else chunk_features(rows, size)
+    return segment_features(rows, size, extra) if _are_samples(rows) else chunk_features(rows, size, extra)
 
 
 def read_waveforms(spark: SparkSession, path: str, size: int, *, strict: bool = False) -> DataFrame:

@@ -74,6 +74,22 @@ class SampleStore:
                 raise StorageError(f"Another job added a load to '{self.path}' meanwhile; run this one again")
             files.move(self.spark, load, target)
 
+    def repacked(self, path: str, n_buckets: int) -> SampleStore:
+        """Copy all loads into a new store as one, with a single sorted file per bucket. This store stays as it is.
+
+        The copy knows the same files, so ingest can go on there. A copy that was stopped can be made again.
+        """
+        copy = SampleStore.find_or_create(self.spark, path, self.segment_size, n_buckets)
+        if copy._loads() or copy.n_buckets != n_buckets:
+            raise StorageError(f"There is another sample store at '{path}'; repack into a new folder")
+        if loads := self._loads():
+            copy.add(self._read(_FILES, loads, "files"), self._read(_SAMPLES, loads, "samples"))
+        return copy
+
+    def size_in_bytes(self) -> int:
+        """Measure the stored loads."""
+        return sum(files.size_in_bytes(self.spark, load) for load in self._loads())
+
     def loaded_files(self) -> DataFrame:
         """A row per file so far, with its ``n_samples`` and the ``sort_key`` that identifies it in its run."""
         return self._read(_FILES, self._loads(), "files")

@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from seisframe.deployment.pipelines import segment_size_of
-from seisframe.streaming.live_job import LiveJob, append_to, pin_segment_size
+from seisframe.config import Settings
+from seisframe.deployment.pipelines import extra_features_of, segment_size_of
+from seisframe.streaming.extended import append_described, pin_features
+from seisframe.streaming.live_job import LiveJob, append_to
 
 
 def live_pipeline_scores(feed: DataFrame, output_dir: str, model: PipelineModel) -> LiveJob:
     """Append each of a pipeline's rows once to ``predictions``.
 
-    A stopped job may resume with another pipeline that cuts segments of the same size; what is open carries over.
+    A stopped job may resume with another pipeline of the same segment size and features; what is open carries over.
     """
     if size := segment_size_of(model):
-        pin_segment_size(feed.sparkSession, output_dir, size)
+        settings = Settings(segment_size=size, extra_features=extra_features_of(model))
+        if settings.extra_features:
+            return append_described(feed, output_dir, "predictions", settings, model.transform)
+        pin_features(feed, output_dir, "predictions", settings)
     return append_to(model.transform(feed), output_dir, "predictions")

@@ -75,8 +75,19 @@ def measure_segments(
     return _changed_segments(chunks, settings, report, schema)
 
 
+def assemble_segments(chunks: DataFrame, settings: Settings) -> DataFrame:
+    """Like ``measure_segments``, but with the ``wave`` itself, for Spark's own functions to work on."""
+
+    def report(segment: _Segment, is_open: bool) -> tuple | None:
+        if not segment.received.all():
+            return None if is_open else (None, None)
+        return None if np.isnan(segment.amplitudes).any() else (segment.amplitudes.astype(np.int16), segment.label)
+
+    return _changed_segments(chunks, settings, report, f"wave array<smallint>, {LABEL} double")
+
+
 def full_only(measured: DataFrame) -> DataFrame:
-    """Keep the rows of ``measure_segments`` that have measures."""
+    """Keep the rows of ``measure_segments`` or ``assemble_segments`` whose segments are full."""
     return measured.where(F.isnull(GIVEN_UP)).drop(GIVEN_UP)
 
 

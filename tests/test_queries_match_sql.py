@@ -54,6 +54,7 @@ STATEMENTS = {
     signal.detrended_segment_features: signal_sql.DETRENDED_FEATURES,
     signal.fracture_catalog_job: signal_sql.BURSTS,
     signal.sample_store_job: signal_sql.STORE_INVENTORY,
+    signal.store_repack_job: signal_sql.STORE_INVENTORY,
     signal.feature_cache_job: signal_sql.FILE_FEATURES,
     signal.feature_export_job: signal_sql.FEATURE_LINES,
     signal.feature_cache_refresh: signal_sql.DAILY_FEATURES,
@@ -83,6 +84,7 @@ STATEMENTS = {
     failure_time.saved_model_comparison: failure_time_sql.MODEL_COMPARISON,
     failure_time.failure_warning_job: failure_time_sql.WARNING_OUTCOMES,
     live.stream_segment_features: live_sql.FEATURES,
+    live.stream_extended_features: live_sql.EXTENDED_FEATURES,
     live.stream_open_segments: live_sql.OPEN_SEGMENTS,
     live.checkpoint_open_segments: live_sql.OPEN_SEGMENTS,
     live.stream_window_features: signal_sql.FEATURES,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from seisframe.config import Settings
 from seisframe.errors import InvalidFileError, MissingInputError, StorageError
-from seisframe.jobs.ingest import add_new_files, ingest_signal
+from seisframe.jobs import ingest
+from seisframe.jobs.ingest import add_new_files, ingest_signal, repack_store
 from seisframe.plans import signal, signal_sql, waveforms_sql
 from seisframe.sources.samples import read_features, read_samples, read_waveforms
 from seisframe.sources.tables import table_path
@@ -81,3 +82,30 @@ def test_what_would_corrupt_the_store_is_refused(spark, tmp_path):
     write(source / "part-9.csv", f"{HEADER}\n1,1\n")
     with pytest.raises(InvalidFileError, match="'part-9.csv' belongs before the loaded 'part-10.csv'"):
         add_new_files(spark, str(source), path, SETTINGS)
+
+
+def test_a_grown_store_is_repacked_into_more_buckets_and_takes_further_files(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(ingest, "_STORED_BYTES_PER_BUCKET", 400)
+    source, old, new = (str(tmp_path / name) for name in ("raw", "old", "new"))
+    settings = Settings(segment_size=4, store_buckets=1)
+
+    def deliver(number: int, path: str) -> SampleStore:
+        lines = "".join(f"{value},1\n" for value in range(101 * number, 101 * (number + 1)))
+        write(tmp_path / "raw" / f"part-{number}.csv", f"{HEADER}\n{lines}")
+        return add_new_files(spark, source, path, settings)
+
+    deliver(0, old)
+    grown = deliver(1, old)
+    assert "outgrown its 1 buckets" in caplog.text
+    assert rows_of(repack_store(spark, old, new)) == rows_of(grown.inventory())
+    buckets = [path.name.split("_")[-1][:5] for path in (tmp_path / "new").glob("loads/*/samples/*.parquet")]
+    assert len(set(buckets)) == len(buckets) > 1
+
+    store = deliver(2, new)
+    assert store.n_buckets > 16 and "Exchange" not in plan_text(store.waveforms())
+    assert rows_of(store.waveforms().select("wave")) == [(list(range(start, start + 4)),) for start in range(0, 300, 4)]
+    for target in (old, new):
+        with pytest.raises(StorageError, match="new folder"):
+            repack_store(spark, old, target)
+    with pytest.raises(MissingInputError, match="No sample store"):
+        repack_store(spark, source, new)

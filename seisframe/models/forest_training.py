@@ -1,4 +1,4 @@
-"""Fit and tune random forests for magnitude and depth with Spark ML, one forest per target.
+"""Fit and tune random forests for magnitude and depth, one forest per target.
 
 The events are assembled once, in partitions that follow from their number and keys alone, so a seed
 gives the same forest on any cluster. All fits of a search then run side by side on these rows.
@@ -13,25 +13,21 @@ from itertools import product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from seisframe.columns import EVENT_FEATURES, EVENT_TARGETS
 from seisframe.config import Settings
 from seisframe.models import trees
-from seisframe.models.forest import FOREST_LAYOUT
-from seisframe.models.spark_ml import RandomForestRegressor, trees_of
+from seisframe.models.forest import FOREST_LAYOUT, PREDICTIONS, with_forest_predictions
+from seisframe.models.forest_growth import BinnedEvents, Growth, bin_events, grow_forest
 from seisframe.operators.metrics import error_metrics
 from seisframe.operators.partitioning import lay_out_for_passes
 from seisframe.session import in_parallel, small_frame
-from seisframe.storage.scratch import materialize
+from seisframe.storage.scratch import materialize, scratch_scope
 
-# Spark ML keeps a few bytes per event and tree, some kilobytes per event for the largest forests.
-_EVENTS_PER_TASK = (10_000, 100_000)
-# Lower than Spark ML's default, because many fits share an executor.
-_HISTOGRAM_MB_PER_TASK = 32
+# Every task shuffles a histogram per node whatever its number of events, so tasks are few and large.
+_EVENTS_PER_TASK = (250_000, 1_000_000)
 
 
 class ForestFit(NamedTuple):
@@ -44,8 +40,8 @@ class ForestFit(NamedTuple):
 
 def fit_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> ForestFit:
     """Fit ``settings.forest.n_trees`` trees per target on stored events identified by ``key``."""
-    with _assembled(train, key) as rows:
-        return _fit(rows, settings.forest.n_trees, settings)
+    with _assembled(train, key, F.lit(0), settings) as (rows, binned):
+        return _fit(rows, binned, settings.forest.n_trees, settings)
 
 
 def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tuple[DataFrame, int, ForestFit]:
@@ -55,10 +51,10 @@ def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tup
     size and the refit. A score is R2 averaged over the targets; ties go to the fewest trees.
     """
     sizes = sorted(set(settings.forest.candidate_sizes))
-    with _assembled(train, key, "fold") as rows:
-        scores = _cross_validate(rows, sizes, settings)
+    with _assembled(train, key, F.col("fold"), settings) as (rows, binned):
+        scores = _cross_validate(rows, binned, sizes, settings)
         best = max(sorted(scores), key=lambda size: scores[size][0], default=sizes[0])
-        refit = _fit(rows, best, settings)
+        refit = _fit(rows, binned, best, settings)
     table = small_frame(
         train.sparkSession,
         [(size, refit.n_train, *scores.get(size, (None, None)), size == best) for size in sizes],
@@ -68,19 +64,21 @@ def tune_forest(train: DataFrame, key: Sequence[str], settings: Settings) -> tup
 
 
 @contextmanager
-def _assembled(train: DataFrame, key: Sequence[str], *kept: str) -> Iterator[DataFrame]:
-    """The targets and feature vectors: in memory for the many passes, and checkpointed against lost executors."""
-    columns = train.select(*key, *EVENT_FEATURES, *EVENT_TARGETS, *kept)
-    laid_out = lay_out_for_passes(columns, key, train.count(), _EVENTS_PER_TASK)
-    vectors = VectorAssembler(inputCols=list(EVENT_FEATURES), outputCol="features").transform(laid_out)
-    rows = materialize(vectors.select("features", *EVENT_TARGETS, *kept)).persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _cross_validate(rows: DataFrame, sizes: list[int], settings: Settings) -> dict[int, tuple[float, float]]:
+def _assembled(
+    train: DataFrame, key: Sequence[str], fold: Column, settings: Settings
+) -> Iterator[tuple[DataFrame, BinnedEvents]]:
+    """The events as rows and as binned blocks, checkpointed against lost executors until the fits are done."""
+    values = [F.col(name).cast("double") for name in (*EVENT_FEATURES, *EVENT_TARGETS)]
+    laid_out = lay_out_for_passes(train.select(*key, *values, fold.alias("fold")), key, train.count(), _EVENTS_PER_TASK)
+    draw = F.xxhash64(F.lit("bootstrap"), F.lit(settings.seed), *key).alias("draw")
+    with scratch_scope():
+        rows = materialize(laid_out.select(*EVENT_FEATURES, *EVENT_TARGETS, "fold", draw))
+        yield rows, bin_events(rows, settings.forest.max_bins)
+
+
+def _cross_validate(
+    rows: DataFrame, binned: BinnedEvents, sizes: list[int], settings: Settings
+) -> dict[int, tuple[float, float]]:
     """The mean and deviation of each size's scores, over the folds that have events and leave some to train on."""
     spark, all_folds = rows.sparkSession, range(settings.forest.folds)
     others = [rows.where(F.col("fold") != fold) for fold in all_folds]
@@ -90,10 +88,10 @@ def _cross_validate(rows: DataFrame, sizes: list[int], settings: Settings) -> di
         return {}
 
     def score(size: int, fold: int, target: str) -> float:
-        model = _fit_target(others[fold], summaries[fold], target, size, settings)
-        held_out = model.transform(rows.where(F.col("fold") == fold))
+        forest, _ = _fit_target(binned.without(fold), summaries[fold], target, size, settings)
+        held_out = with_forest_predictions(rows.where(F.col("fold") == fold), forest)
         # A constant target, such as a fold of one event, scores 0 so that the candidates stay comparable.
-        return held_out.agg(*error_metrics(target, "prediction")).first().r2 or 0.0
+        return held_out.agg(*error_metrics(target, PREDICTIONS[target])).first().r2 or 0.0
 
     largest_first = sizes[::-1]
     scores = in_parallel(spark, [partial(score, *case) for case in product(largest_first, folds, EVENT_TARGETS)])
@@ -101,41 +99,36 @@ def _cross_validate(rows: DataFrame, sizes: list[int], settings: Settings) -> di
     return {size: (float(row.mean()), float(row.std())) for size, row in zip(largest_first, by_fold)}
 
 
-def _fit(rows: DataFrame, n_trees: int, settings: Settings) -> ForestFit:
+def _fit(rows: DataFrame, binned: BinnedEvents, n_trees: int, settings: Settings) -> ForestFit:
     """Fit ``n_trees`` trees per target; the forest holds one target's trees after the other's."""
     spark, summary = rows.sparkSession, _summary(rows)
     if not summary.n_events:
         forest = trees.untrained(FOREST_LAYOUT, n_trees * len(EVENT_TARGETS))
         return ForestFit(forest, dict.fromkeys(EVENT_FEATURES, 0.0), 0)
 
-    def fit_target(target: str) -> tuple[trees.Trees, np.ndarray]:
-        model = _fit_target(rows, summary, target, n_trees, settings)
-        return trees_of(spark, model, FOREST_LAYOUT, target), model.featureImportances.toArray()
-
-    forests, shares = zip(*in_parallel(spark, [partial(fit_target, target) for target in EVENT_TARGETS]))
+    fits = [partial(_fit_target, binned, summary, target, n_trees, settings) for target in EVENT_TARGETS]
+    forests, shares = zip(*in_parallel(spark, fits))
     importances = np.sum(shares, axis=0) / (np.sum(shares) or 1.0)
     return ForestFit(trees.combine(list(forests)), dict(zip(EVENT_FEATURES, importances.tolist())), summary.n_events)
 
 
 def _fit_target(
-    rows: DataFrame, summary: Row, target: str, n_trees: int, settings: Settings
-) -> RandomForestRegressionModel:
+    binned: BinnedEvents, summary: Row, target: str, n_trees: int, settings: Settings
+) -> tuple[trees.Trees, np.ndarray]:
     options = settings.forest
-    return RandomForestRegressor(
-        labelCol=target,
-        numTrees=n_trees,
-        bootstrap=True,
-        featureSubsetStrategy="all",
-        maxDepth={"magnitude": options.magnitude_levels, "depth": options.depth_levels}[target],
-        maxBins=options.max_bins,
-        minInstancesPerNode=options.min_leaf_events,
-        minInfoGain=options.min_gain_share * summary[target],
-        cacheNodeIds=True,
-        maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+    growth = Growth(
+        target,
+        low=summary[target].low,
+        high=summary[target].high,
+        levels={"magnitude": options.magnitude_levels, "depth": options.depth_levels}[target],
+        min_leaf_events=options.min_leaf_events,
+        min_gain=options.min_gain_share * summary[target].variance,
         seed=settings.seed,
-    ).fit(rows)
+    )
+    return grow_forest(binned, n_trees, growth)
 
 
 def _summary(rows: DataFrame) -> Row:
-    """The number of events, and each target's variance under its own name."""
-    return rows.agg(F.count("*").alias("n_events"), *[F.var_pop(name).alias(name) for name in EVENT_TARGETS]).first()
+    """The number of events, and each target's range and variance under its own name."""
+    spread = "(min({0}) AS low, max({0}) AS high, var_pop({0}) AS variance) AS {0}"
+    return rows.selectExpr("count(*) AS n_events", *map(spread.format, EVENT_TARGETS)).first()

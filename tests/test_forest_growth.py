@@ -37,3 +37,15 @@ def test_blocks_of_a_few_bytes_per_event_give_the_splits_of_an_exhaustive_search
                 check(child, cases[side], level + 1)
 
     check(0, sample.reset_index(drop=True), 0)
+
+
+def test_a_level_takes_one_pass_however_many_trees_there_are(spark, monkeypatch):
+    passes, find_splits = [], forest_growth._find_splits
+
+    def recorded(blocks, tree, *rest):
+        passes.append(len(set(tree)))
+        return find_splits(blocks, tree, *rest)
+
+    monkeypatch.setattr(forest_growth, "_find_splits", recorded)
+    fit_forest(step_events(spark, 2_000), REPORT_KEY, Settings(forest=ForestSettings(n_trees=500)))
+    assert passes == [500] * 4

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -55,6 +56,16 @@ def with_options(spark: SparkSession, options: Mapping[str, str]) -> SparkSessio
     return copy
 
 
+def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows as a frame of another session of the application, whose options then govern its actions."""
+    name, views = f"seisframe_{uuid.uuid4().hex}", spark.conf.get("spark.sql.globalTempDatabase")
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{views}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows, such as one per bin or epoch, into a frame that needs no job to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,6 +13,7 @@ from seisframe.errors import InvalidFileError
 from seisframe.functions.sample_text import parse_samples
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
+from seisframe.session import in_session, with_options
 from seisframe.sources import text_blocks
 from seisframe.sources.tables import read_as
 from seisframe.storage import files
@@ -21,6 +22,8 @@ from seisframe.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _RUN_FOLDER = r"\A(?:run(?:_id)?[=_-]?)?(-?[0-9]+)\z"
+# A Python worker holds a batch of text and its samples several times over, and Spark's own limit is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 
 
 def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -108,14 +111,19 @@ def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
         )
         .withColumn("is_valid", F.expr("header_ok AND n_bad_amplitude = 0"))
     )
-    if strict:
-        report = materialize(report)
-        if bad := report.where("NOT is_valid").orderBy("file_name").first():
-            fault = f"a bad amplitude at sample {bad.first_bad_sample}" if bad.header_ok else "a wrong header"
-            raise InvalidFileError(f"Signal file '{bad.file_name}' has {fault}")
+    report = _parse_once(report)
+    if strict and (bad := report.where("NOT is_valid").orderBy("file_name").first()):
+        fault = f"a bad amplitude at sample {bad.first_bad_sample}" if bad.header_ok else "a wrong header"
+        raise InvalidFileError(f"Signal file '{bad.file_name}' has {fault}")
     return report
 
 
+def _parse_once(frame: DataFrame) -> DataFrame:
+    """``materialize`` a frame that parses text, in batches that stay small however much text a task reads."""
+    spark = frame.sparkSession
+    return in_session(materialize(in_session(frame, with_options(spark, _SMALL_BATCHES))), spark)
+
+
 def _with_layout(blocks: DataFrame) -> DataFrame:
     """Add ``header_ok`` and ``label_first``, and blank the text below a wrong header."""
     label_first = F.col("header") == f"{LABEL},{AMPLITUDE}"

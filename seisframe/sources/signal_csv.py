@@ -77,7 +77,7 @@ def signal_chunks(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     block_key = ["file_id", "first_line"]
     described = ["run_id", "file_no", "file_name", "header_ok", *block_key]
-    parsed = materialize(_with_layout(blocks).select(*dict.fromkeys([*described, *keep]), _samples()))
+    parsed = _parse_once(_with_layout(blocks).select(*dict.fromkeys([*described, *keep]), _samples()))
     sizes = materialize(parsed.select(*described, F.size(f"samples.{AMPLITUDE}").alias("n_lines")))
     n_blocks, unreadable = sizes.selectExpr("count(*)", "min(file_name) FILTER (WHERE NOT header_ok)").first()
     report_wrong_header(unreadable)

@@ -39,3 +39,8 @@ def long_lines(spark, tmp_path, monkeypatch):
 def test_files_are_checked_in_small_batches(spark, long_lines):
     report = signal.signal_file_check(spark, long_lines)
     assert report.sparkSession is spark and rows_of(report.select("n_samples", "is_valid")) == [(100, True)] * 60
+
+
+def test_features_are_parsed_in_small_batches(spark, long_lines):
+    features = read_features(spark, table_path(long_lines, "signal_files"), 1_500)
+    assert rows_of(features.select("segment_id", "mean")) == [(i, 1.0) for i in range(4)]

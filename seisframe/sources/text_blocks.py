@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import spread
-from seisframe.session import small_frame, with_options
+from seisframe.session import in_session, small_frame, with_options
 from seisframe.storage import files
 from seisframe.storage.scratch import stage
 
@@ -33,6 +33,7 @@ CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _MAX_UNCUT_BYTES = 1 << 18
 _LINES_PER_BLOCK = 5_000
+_LISTING_TASKS_PER_CORE = 4
 _BLOCK_KEY = ["path", "split_start", "block_no"]
 # Under any lower limit Spark measures its Arrow batch after each row, which costs more than reading a short line.
 _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
@@ -94,7 +95,10 @@ def blocks_of_folder(spark: SparkSession, path: str, only: Sequence[str] = ()) -
 
 def read_lines(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> DataFrame:
     """Scan the files below some paths whose names match a glob pattern, a row per line; a CR is left on its line."""
-    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    # Spark would list every subfolder in a task of its own, up to 10,000 of them.
+    n_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = with_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}).read
+    return in_session(reader.text(list(paths), lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names), spark)
 
 
 def list_files(spark: SparkSession, paths: Sequence[str], names: str = CSV_NAMES) -> DataFrame:

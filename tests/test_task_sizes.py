@@ -44,3 +44,18 @@ def test_files_are_checked_in_small_batches(spark, long_lines):
 def test_features_are_parsed_in_small_batches(spark, long_lines):
     features = read_features(spark, table_path(long_lines, "signal_files"), 1_500)
     assert rows_of(features.select("segment_id", "mean")) == [(i, 1.0) for i in range(4)]
+
+
+def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    n_runs = 40 + 4 * context.defaultParallelism
+    for run in range(n_runs):
+        write(tmp_path / str(run) / "0.csv", f"{HEADER}\n1,1\n")
+    tracker = context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        assert len(text_blocks.read_lines(spark, [str(tmp_path)]).inputFiles()) == n_runs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism

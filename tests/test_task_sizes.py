@@ -46,6 +46,11 @@ def test_features_are_parsed_in_small_batches(spark, long_lines):
     assert rows_of(features.select("segment_id", "mean")) == [(i, 1.0) for i in range(4)]
 
 
+def test_waveforms_are_parsed_in_small_batches(spark, long_lines):
+    waveforms = read_waveforms(spark, table_path(long_lines, "signal_files"), 1_500)
+    assert rows_of(waveforms.select("wave")) == [([1] * 1_500,)] * 4
+
+
 def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
     context = spark.sparkContext
     n_runs = 40 + 4 * context.defaultParallelism

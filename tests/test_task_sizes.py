@@ -51,6 +51,12 @@ def test_waveforms_are_parsed_in_small_batches(spark, long_lines):
     assert rows_of(waveforms.select("wave")) == [([1] * 1_500,)] * 4
 
 
+def test_exported_features_are_parsed_in_small_batches(spark, long_lines, tmp_path):
+    source, settings = table_path(long_lines, "signal_files"), Settings(segment_size=1_500)
+    lines = export_features(spark, source, str(tmp_path / "out"), settings)
+    assert rows_of(lines.select("line_no", "mean")) == [(i, 1.0) for i in range(4)]
+
+
 def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
     context = spark.sparkContext
     n_runs = 40 + 4 * context.defaultParallelism

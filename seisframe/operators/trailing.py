@@ -30,6 +30,9 @@ def detrend(samples: DataFrame, length: int, segment_size: int = 1) -> DataFrame
     """
     amplitude, size = F.col(AMPLITUDE), block_size(length - 1, segment_size)
     blocks = in_blocks(samples.where(is_finite(amplitude.cast("double"))), size, length - 1)
+    if (n_tasks := samples.rdd.getNumPartitions()) > int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Each task then sorts about as many samples as one has read, however many there are.
+        blocks = blocks.repartition(n_tasks, "run_id", BLOCK)
     baseline = trailing_sum(amplitude, length) / trailing_sum(F.lit(1), length)
     return blocks.withColumn(AMPLITUDE, (amplitude - baseline).cast("double")).where(is_own(size))
 

@@ -27,7 +27,7 @@ from seisframe.plans.defaults import (
     table_waveforms,
 )
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks
-from seisframe.sources.tables import read_table, table_path
+from seisframe.sources.tables import in_small_splits, read_table, table_path
 from seisframe.storage import files
 from seisframe.storage.scratch import materialize
 from seisframe.storage.tables import write_table
@@ -108,7 +108,8 @@ def detrended_segment_features(
     settings: Settings = TABLE_SETTINGS,
 ) -> DataFrame:
     """The exact statistics of every full segment without its sensor's drift; ``extra`` defaults to ``mean_abs``."""
-    return detrended_features(table_samples(spark, tables_dir), settings, extra)
+    samples = in_small_splits(spark, lambda reader: table_samples(reader, tables_dir))
+    return detrended_features(samples, settings, extra)
 
 
 def failure_quantiles_approx(

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seisframe.session import in_session, with_options
 from seisframe.storage import files
 
 SCHEMAS = {
@@ -20,6 +23,9 @@ SCHEMAS = {
     "catalog_files": "file_id long, file_name string, content string",
 }
 
+# A sample takes two to four bytes in Parquet and some fifty in a sort, so splits of the usual size would spill.
+_SAMPLE_SPLIT_BYTES = 8 << 20
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Locate a data or model table in a folder of tables."""
@@ -35,3 +41,8 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read Parquet data at any path that has the columns of the table ``name``."""
     files.require(spark, path, f"{name} table")
     return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+
+
+def in_small_splits(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The samples that ``read`` finds with a session, scanned in splits that a task can sort in memory."""
+    return in_session(read(with_options(spark, {"spark.sql.files.maxPartitionBytes": str(_SAMPLE_SPLIT_BYTES)})), spark)

@@ -70,3 +70,19 @@ def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
         context.setLocalProperty("spark.jobGroup.id", None)
     stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
     assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 4 * context.defaultParallelism
+
+
+@pytest.fixture
+def many_files(spark, conf, tmp_path, request):
+    """A folder with 40 files of samples, which the session would scan in a single task."""
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.minPartitionNum"))
+    conf("spark.sql.files.openCostInBytes", "2m")
+    columns = "0L AS run_id", "id AS sample_idx", "smallint(id % 7) AS acoustic_data", "1D AS time_to_failure"
+    path = table_path(str(tmp_path), "acoustic_samples")
+    spark.range(6_000, numPartitions=40).selectExpr(*columns).write.parquet(path)
+    return str(tmp_path)
+
+
+def test_detrending_sorts_in_as_many_tasks_as_it_reads_in(spark, many_files):
+    assert signal.detrended_segment_features(spark, many_files).rdd.getNumPartitions() == 10

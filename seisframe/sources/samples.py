@@ -14,6 +14,7 @@ from seisframe.operators.chunks import chunk_features, chunk_samples, chunk_wave
 from seisframe.operators.segments import segment_features, segment_waveforms
 from seisframe.sources.signal_csv import check_signal_files, read_signal_blocks, signal_chunks
 from seisframe.sources.signal_scan import scan_signal_folder
+from seisframe.sources.tables import in_small_splits
 from seisframe.sources.text_blocks import is_table
 from seisframe.storage import files
 from seisframe.storage.sample_store import SampleStore
@@ -48,7 +49,8 @@ def _samples_or_chunks(spark: SparkSession, path: str, strict: bool) -> DataFram
     files.require(spark, path, "signal input")
     if store := SampleStore.find(spark, path):
         return store.samples().drop("segment_id", "file_no")
-    if is_table(path) and _are_samples(table := spark.read.parquet(str(path))):
+    table = in_small_splits(spark, lambda reader: reader.read.parquet(str(path))) if is_table(path) else None
+    if table is not None and _are_samples(table):
         return table.selectExpr("bigint(run_id)", "bigint(sample_idx)", AMPLITUDE, f"double({LABEL})")
     if strict:
         check_signal_files(read_signal_blocks(spark, path), strict=True)

@@ -86,3 +86,8 @@ def many_files(spark, conf, tmp_path, request):
 
 def test_detrending_sorts_in_as_many_tasks_as_it_reads_in(spark, many_files):
     assert signal.detrended_segment_features(spark, many_files).rdd.getNumPartitions() == 10
+
+
+def test_samples_for_sketches_are_read_and_sorted_in_small_tasks(spark, many_files):
+    samples = read_samples(spark, table_path(many_files, "acoustic_samples"))
+    assert samples.rdd.getNumPartitions() == detrend(samples, 5).rdd.getNumPartitions() == 10

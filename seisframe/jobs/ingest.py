@@ -25,9 +25,11 @@ from seisframe.storage.tables import write_tables
 
 logger = logging.getLogger(__name__)
 
-_INPUT_BYTES_PER_BUCKET = 1 << 30
+# One task sorts a bucket, at some 70 bytes per sample; in compressed files a sample takes as few as two.
+_SAMPLES_PER_BUCKET = 4_000_000
+_INPUT_BYTES_PER_BUCKET = 2 * _SAMPLES_PER_BUCKET
 _STORED_BYTES_PER_BUCKET = 512 << 20
-_LEAST_BUCKETS = 16
+_LEAST_BUCKETS, _MOST_BUCKETS = 16, 100_000
 
 
 def ingest_signal(
@@ -53,7 +55,7 @@ def add_new_files(
     numbered from 0 as they are loaded.
     """
     files.require(spark, input_path, "signal input")
-    n_buckets = settings.store_buckets or _buckets_for(files.size_in_bytes(spark, input_path))
+    n_buckets = settings.store_buckets or _buckets_for(files.size_in_bytes(spark, input_path) / _INPUT_BYTES_PER_BUCKET)
     store = SampleStore.find_or_create(spark, store_path, settings.segment_size, n_buckets)
     with scratch_scope():
         if settings.strict:
@@ -62,7 +64,7 @@ def add_new_files(
         for load in range(n_loads):
             with scratch_scope():
                 _load(store, input_path, new.where(F.col("load") == load))
-    if store.size_in_bytes() > 4 * _STORED_BYTES_PER_BUCKET * store.n_buckets:
+    if _full_buckets(store) > 4 * store.n_buckets:
         logger.warning("The store at %s has outgrown its %d buckets; run repack-store", store.path, store.n_buckets)
     return store
 
@@ -75,12 +77,18 @@ def repack_store(spark: SparkSession, input_path: str, output_dir: str, settings
     """
     if not (store := SampleStore.find(spark, input_path)):
         raise MissingInputError(f"No sample store at '{input_path}'")
-    n_buckets = settings.store_buckets or _buckets_for(store.size_in_bytes(), _STORED_BYTES_PER_BUCKET)
+    n_buckets = settings.store_buckets or _buckets_for(_full_buckets(store))
     return store.repacked(output_dir, n_buckets).inventory()
 
 
-def _buckets_for(n_bytes: int, bucket_bytes: int = _INPUT_BYTES_PER_BUCKET) -> int:
-    return max(_LEAST_BUCKETS, math.ceil(n_bytes / bucket_bytes))
+def _buckets_for(full_buckets: float) -> int:
+    return min(max(_LEAST_BUCKETS, math.ceil(full_buckets)), _MOST_BUCKETS)
+
+
+def _full_buckets(store: SampleStore) -> float:
+    """How many buckets a store's samples fill, by their number or by their stored size."""
+    n_samples = store.loaded_files().agg(F.sum("n_samples")).first()[0] or 0
+    return max(n_samples / _SAMPLES_PER_BUCKET, store.size_in_bytes() / _STORED_BYTES_PER_BUCKET)
 
 
 def _new_files(store: SampleStore, input_path: str) -> DataFrame:

@@ -91,3 +91,11 @@ def test_detrending_sorts_in_as_many_tasks_as_it_reads_in(spark, many_files):
 def test_samples_for_sketches_are_read_and_sorted_in_small_tasks(spark, many_files):
     samples = read_samples(spark, table_path(many_files, "acoustic_samples"))
     assert samples.rdd.getNumPartitions() == detrend(samples, 5).rdd.getNumPartitions() == 10
+
+
+def test_buckets_follow_the_number_of_samples_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "_SAMPLES_PER_BUCKET", 10)
+    write(tmp_path / "raw" / "0.csv", HEADER + "\n1,1" * 200)
+    old = ingest.add_new_files(spark, str(tmp_path / "raw"), str(tmp_path / "old"), Settings(segment_size=100))
+    assert ingest.repack_store(spark, old.path, str(tmp_path / "new")).count() == 2
+    assert (old.n_buckets, SampleStore.find(spark, str(tmp_path / "new")).n_buckets) == (16, 20)

@@ -97,7 +97,8 @@ def segment_extra_features(
 
 def segment_shape_features(spark: SparkSession, tables_dir: str, *, settings: Settings = TABLE_SETTINGS) -> DataFrame:
     """The seven statistics of every full segment, with aggregates for its loudness, spikiness, drift and overloads."""
-    return segments.segment_features(table_samples(spark, tables_dir), settings.segment_size, extra=shape_aggregates())
+    samples = in_small_splits(spark, lambda reader: table_samples(reader, tables_dir))
+    return segments.segment_features(samples, settings.segment_size, extra=shape_aggregates())
 
 
 def detrended_segment_features(

@@ -99,3 +99,9 @@ def test_buckets_follow_the_number_of_samples_however_well_they_compress(spark,
     old = ingest.add_new_files(spark, str(tmp_path / "raw"), str(tmp_path / "old"), Settings(segment_size=100))
     assert ingest.repack_store(spark, old.path, str(tmp_path / "new")).count() == 2
     assert (old.n_buckets, SampleStore.find(spark, str(tmp_path / "new")).n_buckets) == (16, 20)
+
+
+def test_aggregates_are_computed_on_small_splits(spark, conf, many_files):
+    conf("spark.sql.adaptive.enabled", "false")
+    conf("spark.sql.shuffle.partitions", 1)
+    assert "(10) MapPartitionsRDD" in signal.segment_shape_features(spark, many_files).rdd.toDebugString().decode()

@@ -1,8 +1,11 @@
 """Grow bagged regression trees level by level from histograms of binned events.
 
-Each task holds a block of binned events and sums it, tree after tree, by open node, feature and bin. Spark groups
-these sums by tree, where the best splits are chosen, and only the splits are collected. An event's bootstrap
+Each task holds a block of binned events and sums it by open node, feature and bin. Spark groups these sums by a
+few trees at a time, where the best splits are chosen, and only the splits are collected. An event's bootstrap
 weight follows from its hash and its node from the splits so far, so nothing is stored per event and tree.
+
+Two things keep the summing cheap. Of a large node's children only the smaller is summed, as the other has the
+rest of its parent's sums. And trees mostly agree on their large nodes, which are then summed for all at once.
 """
 
 from __future__ import annotations
@@ -20,14 +23,18 @@ from pyspark.sql import functions as F
 from seisframe.columns import EVENT_FEATURES, EVENT_TARGETS
 from seisframe.models.forest import FOREST_LAYOUT
 from seisframe.models.trees import LEAF, Trees, link_nodes
-from seisframe.storage.scratch import materialize
+from seisframe.storage.scratch import materialize, scratch_scope
 
 _N_FEATURES = len(EVENT_FEATURES)
 _LEAST_EDGE_SAMPLE = 10_000
 # The Poisson(1) quantile of each 16-bit number: how often a bootstrap sample holds an event.
 _AT_MOST = np.cumsum([1 / math.e / math.factorial(k) for k in range(12)])
 _DRAWS = np.searchsorted(_AT_MOST, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-_SUMS_SCHEMA = "tree long, block long, slots binary, weights binary, totals binary"
+# Fewer events than this are quicker to sum one by one than by any shortcut.
+_MANY_EVENTS = 2_048
+# How many open nodes a task sums at once, and how many bootstrap weights it holds in memory and in the CPU cache.
+_NODES_AT_ONCE, _WEIGHTS_AT_ONCE, _WEIGHTS_IN_CACHE = 1 << 13, 1 << 22, 1 << 15
+_SUMS_SCHEMA = "bundle long, block long, filled binary, weights binary, totals binary"
 _SPLITS_SCHEMA = (
     "node long, feature long, bin long, gain double, weight double, total double, left_weight double, left_total double"
 )
@@ -58,6 +65,13 @@ class Growth(NamedTuple):
     seed: int
 
 
+class _Remainders(NamedTuple):
+    """Marks the open nodes whose sums are their parent's less their sibling's, and holds those parents' sums."""
+
+    nodes: np.ndarray
+    parent_sums: DataFrame | None
+
+
 def bin_events(events: DataFrame, max_bins: int) -> BinnedEvents:
     """Bin and pack all of the stored events, which have a ``fold`` and a random 64-bit ``draw``.
 
@@ -83,6 +97,7 @@ def bin_events(events: DataFrame, max_bins: int) -> BinnedEvents:
     return BinnedEvents(materialize(numbered.mapInArrow(pack, schema)), edges)
 
 
+@scratch_scope()
 def grow_forest(events: BinnedEvents, n_trees: int, growth: Growth) -> tuple[Trees, np.ndarray]:
     """Fit trees on bootstrap samples, trying all features at each split; also return the features' importances.
 
@@ -93,18 +108,20 @@ def grow_forest(events: BinnedEvents, n_trees: int, growth: Growth) -> tuple[Tre
     # A node covers, for each feature, the bins from its box's first border up to but not including the second.
     tree, boxes = np.arange(n_trees), np.tile([0, n_bins], (n_trees, _N_FEATURES, 1))
     mean, gains = np.full(n_trees, np.nan), np.zeros((n_trees, _N_FEATURES))
-    levels, n_nodes = [], 0
+    generators = (np.random.default_rng([growth.seed % 2**64, number]) for number in range(n_trees))
+    odds = np.array([each.integers(2**64, dtype=np.uint64) for each in generators], np.uint64) | np.uint64(1)
+    levels, n_nodes, remainders = [], 0, _Remainders(np.zeros(n_trees, bool), None)
     while len(tree):
         feature, threshold = np.full(len(tree), LEAF), np.zeros(len(tree))
         children, n_nodes = np.zeros((len(tree), 2), np.int64), n_nodes + len(tree)
         levels.append((tree, feature, threshold, children, mean))
         if len(levels) > max(growth.levels, 1):
             break
-        found = _find_splits(events.blocks, tree, boxes, n_bins, growth)
+        is_last = len(levels) >= growth.levels
+        found, remainders = _find_splits(events.blocks, tree, boxes, odds, remainders, n_bins, growth, is_last)
         mean[found["node"]] = found["total"] / found["weight"]
-        useful = (found["gain"] > 0) & (found["gain"] >= growth.min_gain) & (growth.levels > 0)
-        split = {name: values[useful] for name, values in found.items()}
-        node, by, pairs = split["node"], split["feature"], np.arange(2 * useful.sum()).reshape(-1, 2)
+        split = _useful(found, growth)
+        node, by, pairs = split["node"], split["feature"], np.arange(2 * len(split["node"])).reshape(-1, 2)
         feature[node], threshold[node], children[node] = by, thresholds[by, split["bin"]], n_nodes + pairs
         np.add.at(gains, (tree[node], by), split["gain"] * split["weight"])
 
@@ -128,10 +145,21 @@ def _edges(values: np.ndarray, max_bins: int) -> np.ndarray:
 
 
 def _find_splits(
-    blocks: DataFrame, tree: np.ndarray, boxes: np.ndarray, n_bins: int, growth: Growth
-) -> dict[str, np.ndarray]:
-    """The best split of each open node that has events, in the order of the nodes, which is by ``tree``."""
-    starts = np.searchsorted(tree, np.arange(tree[-1] + 2))
+    blocks: DataFrame,
+    tree: np.ndarray,
+    boxes: np.ndarray,
+    odds: np.ndarray,
+    remainders: _Remainders,
+    n_bins: int,
+    growth: Growth,
+    is_last: bool,
+) -> tuple[dict[str, np.ndarray], _Remainders]:
+    """The best split of each open node that has events, in the order of the nodes, which is by ``tree``.
+
+    Also returns the next level's remainders. Sums travel by bundle: a few trees with at most some thousand nodes.
+    """
+    bundle_of, derived = tree // min(max(4_096 >> growth.levels, 1), 16), remainders.nodes
+    bundles, starts = np.unique(bundle_of), np.searchsorted(bundle_of, np.arange(bundle_of[-1] + 2))
 
     def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (rows := [row for batch in batches for row in batch.to_pylist()]):
@@ -140,61 +168,144 @@ def _find_splits(
         def column(name: str, dtype: type) -> np.ndarray:
             return np.concatenate([np.frombuffer(row[name], dtype) for row in rows])
 
-        bins = [column(name, np.int32).astype(np.intp) for name in EVENT_FEATURES]
+        bins = np.array([column(name, np.int32).astype(np.min_scalar_type(n_bins)) for name in EVENT_FEATURES])
         draws, values = column("draw", np.uint64), column(growth.target, np.float64) - growth.low
-        for number in np.unique(tree):
-            odd = np.random.default_rng([growth.seed % 2**64, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-            sums = _histograms(bins, draws, values, odd, boxes[starts[number] : starts[number + 1]], n_bins)
-            slots = np.flatnonzero(sums[0])
-            parts = slots.astype(np.int32), sums[0][slots].astype(np.int32), sums[1][slots]
-            filled = {name: [part.tobytes()] for name, part in zip(("slots", "weights", "totals"), parts)}
-            yield pa.record_batch({"tree": [number], "block": [rows[0]["block"]], **filled})
-
-    def tree_splits(parts: pa.Table) -> pa.Table:
-        first, stop = starts[parts["tree"][0].as_py() :][:2]
-        weights, totals = np.zeros((2, _N_FEATURES * (stop - first) * n_bins))
-        # A fixed order of addition gives the same trees on any cluster.
-        for part in parts.sort_by("block").to_pylist():
-            slots = np.frombuffer(part["slots"], np.int32)
-            weights[slots] += np.frombuffer(part["weights"], np.int32)
-            totals[slots] += np.frombuffer(part["totals"])
-        by_node = (sums.reshape(_N_FEATURES, -1, n_bins).swapaxes(0, 1) for sums in (weights, totals))
-        return _best_splits(*by_node, first, growth.min_leaf_events)
-
-    sums = blocks.select("block", "draw", *EVENT_FEATURES, growth.target).mapInArrow(block_sums, _SUMS_SCHEMA)
-    found = sums.groupBy("tree").applyInArrow(tree_splits, _SPLITS_SCHEMA).toArrow().sort_by("node")
-    return {name: found[name].to_numpy() for name in found.column_names}
-
-
-def _histograms(
-    bins: list[np.ndarray], draws: np.ndarray, values: np.ndarray, odd: np.uint64, boxes: np.ndarray, n_bins: int
-) -> np.ndarray:
-    """One tree's bootstrap weights and weighted values, summed by feature, open node and bin."""
-    # The boxes' borders cut the bins into a coarse grid, each cell of which lies in one open node at most.
-    borders = [np.unique(np.append(boxes[:, i], [0, n_bins])) for i in range(_N_FEATURES)]
-    size = len(boxes) * n_bins
-    grid = np.full([len(each) - 1 for each in borders], size)
-    corners = np.stack([np.searchsorted(each, boxes[:, i]) for i, each in enumerate(borders)], axis=1)
-    for node, box in enumerate(corners.tolist()):
-        grid[tuple(slice(*ends) for ends in box)] = node * n_bins
-    strides = [math.prod(grid.shape[i + 1 :]) for i in range(_N_FEATURES)]
-    steps = [np.repeat(np.arange(len(each) - 1) * stride, np.diff(each)) for each, stride in zip(borders, strides)]
-
-    sums, step = np.zeros((2, _N_FEATURES, size)), max(1 << 15, 4 * size)
-    for part in (slice(start, start + step) for start in range(0, len(values), step)):
-        offsets = _take(grid, sum(_take(each, column[part]) for each, column in zip(steps, bins)))
-        counts = _take(_DRAWS, (draws[part] * odd >> np.uint64(48)).view(np.int64))
-        live = np.flatnonzero((counts > 0) & (offsets < size))
-        offsets, weights = _take(offsets, live), _take(counts, live).astype(np.float64)
-        weighted = weights * _take(values[part], live)
-        for i, column in enumerate(bins):
-            slots = offsets + _take(column[part], live)
-            sums[0, i] += np.bincount(slots, weights, size)
-            sums[1, i] += np.bincount(slots, weighted, size)
-    return sums.reshape(2, -1)
-
-
-def _best_splits(weights: np.ndarray, totals: np.ndarray, first_node: int, min_leaf_events: int) -> pa.Table:
+        for some in np.split(bundles, np.flatnonzero(np.diff(starts[bundles] // _NODES_AT_ONCE)) + 1):
+            first, stop = starts[some[0]], starts[some[-1] + 1]
+            sums = np.zeros((2, stop - first, _N_FEATURES, n_bins))
+            for box, nodes in _by_box(boxes, first + np.flatnonzero(~derived[first:stop])):
+                inside = _members(bins, box, n_bins)
+                events = _take(bins, inside, axis=1), _take(draws, inside), _take(values, inside)
+                sums[:, nodes - first] = _histograms(*events, odds[tree[nodes]], n_bins)
+            for bundle in some:
+                yield _packed(sums[:, starts[bundle] - first : starts[bundle + 1] - first], bundle, rows[0]["block"])
+
+    def bundle_splits(parts: pa.Table) -> pa.Table:
+        bundle = parts["bundle"][0].as_py()
+        first, stop = starts[bundle : bundle + 2]
+        sums = _added(parts, (stop - first, _N_FEATURES, n_bins))
+        # Siblings are neighbours. Rounding may leave a trace of a total in a bin that has no events.
+        larger = np.flatnonzero(derived[first:stop])
+        sums[:, larger] -= sums[:, larger ^ 1]
+        sums[1][sums[0] == 0] = 0.0
+        found = _best_splits(*sums, first, growth.min_leaf_events)
+
+        split = _useful(found, growth)
+        heirs = _remainder_children(split) & (not is_last)
+        inherited = np.zeros((2, len(heirs), _N_FEATURES, n_bins))
+        inherited[:, heirs] = sums[:, split["node"].repeat(2)[heirs] - first]
+        handed_down = pa.Table.from_batches([_packed(inherited, bundle, -1)]).slice(0, int(heirs.any()))
+        return pa.concat_tables([pa.table(found), handed_down], promote_options="default")
+
+    parts = blocks.select("block", "draw", *EVENT_FEATURES, growth.target).mapInArrow(block_sums, _SUMS_SCHEMA)
+    columns = parts.columns
+    if derived.any():
+        parts = parts.union(remainders.parent_sums)
+    outcome = parts.groupBy("bundle").applyInArrow(bundle_splits, f"{_SPLITS_SCHEMA}, {_SUMS_SCHEMA}")
+    if not is_last:
+        outcome = materialize(outcome)
+    table = outcome.where("node IS NOT NULL").drop(*columns).toArrow().sort_by("node")
+    found = {name: table[name].to_numpy() for name in table.column_names}
+    parent_sums = None if is_last else outcome.where("node IS NULL").selectExpr(*columns)
+    return found, _Remainders(_remainder_children(_useful(found, growth)), parent_sums)
+
+
+def _useful(found: dict[str, np.ndarray], growth: Growth) -> dict[str, np.ndarray]:
+    """Keep the splits that are made."""
+    useful = (found["gain"] > 0) & (found["gain"] >= growth.min_gain) & (growth.levels > 0)
+    return {name: values[useful] for name, values in found.items()}
+
+
+def _remainder_children(split: dict[str, np.ndarray]) -> np.ndarray:
+    """For the left and right child of each split in turn: whether it is the larger child of a large node."""
+    left_is_larger = 2 * split["left_weight"] > split["weight"]
+    return np.column_stack([left_is_larger, ~left_is_larger]).ravel() & (split["weight"] >= _MANY_EVENTS).repeat(2)
+
+
+def _packed(sums: np.ndarray, bundle: int, block: int) -> pa.RecordBatch:
+    """A row of sums: a bit for each node, feature and bin, and the weights and totals of those that have events."""
+    filled = sums[0] > 0
+    weights, totals = sums[0][filled], sums[1][filled]
+    narrow = weights.astype(np.min_scalar_type(int(weights.max(initial=0))))
+    parts = {"filled": np.packbits(filled), "weights": narrow, "totals": totals}
+    return pa.record_batch({"bundle": [bundle], "block": [block], **{k: [v.tobytes()] for k, v in parts.items()}})
+
+
+def _added(parts: pa.Table, shape: tuple[int, int, int]) -> np.ndarray:
+    """Add up packed sums in a fixed order, so that the trees do not depend on how tasks were scheduled."""
+    sums = np.zeros((2, math.prod(shape)))
+    for row in np.argsort(parts["block"].to_numpy()):
+        filled, weights, totals = (parts[name][row].as_buffer() for name in ("filled", "weights", "totals"))
+        slots = np.flatnonzero(np.unpackbits(np.frombuffer(filled, np.uint8)).view(bool))
+        if len(slots):
+            sums[0][slots] += np.frombuffer(weights, f"u{len(weights) // len(slots)}")
+            sums[1][slots] += np.frombuffer(totals)
+    return sums.reshape(2, *shape)
+
+
+def _by_box(boxes: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[list, np.ndarray]]:
+    """Each distinct box of some nodes, with those of them that cover it."""
+    distinct, box_of, counts = np.unique(boxes[nodes], axis=0, return_inverse=True, return_counts=True)
+    return zip(distinct.tolist(), np.split(nodes[np.argsort(box_of.ravel(), kind="stable")], counts.cumsum()[:-1]))
+
+
+def _members(bins: np.ndarray, box: list, n_bins: int) -> np.ndarray:
+    """The positions of the events that lie in a box."""
+    inside = np.ones(bins.shape[1], bool)
+    for column, (first, stop) in zip(bins, box):
+        if first > 0:
+            inside &= column >= first
+        if stop < n_bins:
+            inside &= column < stop
+    return inside.nonzero()[0]
+
+
+def _bootstrap_weights(draws: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """How often each event is in the sample of each tree, which an odd multiplier stands for; a row per event."""
+    weights, step = np.empty((len(draws), len(odds)), np.uint8), max(_WEIGHTS_IN_CACHE // len(odds), 1)
+    for start in range(0, len(draws), step):
+        hashes = draws[start : start + step, None] * odds
+        hashes >>= np.uint64(48)
+        _take(_DRAWS, hashes.view(np.int64), out=weights[start : start + step])
+    return weights
+
+
+def _histograms(bins: np.ndarray, draws: np.ndarray, values: np.ndarray, odds: np.ndarray, n_bins: int) -> np.ndarray:
+    """The bootstrap weights and weighted values of one box's events, summed by tree, feature and bin."""
+    sums, step = np.zeros((_N_FEATURES, n_bins, 2, len(odds))), max(_WEIGHTS_AT_ONCE // len(odds), 1)
+    is_large = len(draws) >= _MANY_EVENTS and len(draws) * len(odds) >= _WEIGHTS_IN_CACHE
+    add = _add_by_bin if is_large else _add_by_event
+    for part in (slice(start, start + step) for start in range(0, len(draws), step)):
+        add(sums, bins[:, part], _bootstrap_weights(draws[part], odds), values[part])
+    return sums.transpose(2, 3, 0, 1)
+
+
+def _add_by_event(sums: np.ndarray, bins: np.ndarray, weights: np.ndarray, values: np.ndarray) -> None:
+    """Add to sums by feature, bin, kind and tree, one event and tree after another."""
+    (n_bins, _, n_trees), weights = sums.shape[1:], weights.T.astype(np.float64, order="C")
+    firsts, kinds = np.arange(0, n_trees * n_bins, n_bins)[:, None], (weights.ravel(), (weights * values).ravel())
+    for by_bin, column in zip(sums, bins):
+        slots = (firsts + column).ravel()
+        for kind, terms in enumerate(kinds):
+            by_bin[:, kind] += np.bincount(slots, terms, n_trees * n_bins).reshape(n_trees, n_bins).T
+
+
+def _add_by_bin(sums: np.ndarray, bins: np.ndarray, weights: np.ndarray, values: np.ndarray) -> None:
+    """Add the same as ``_add_by_event``, with one matrix product for all trees and all events of a bin."""
+    factors = np.ones((2, len(values)))
+    for by_bin, column in zip(sums, bins):
+        order, start = np.argsort(column, kind="stable"), 0
+        _take(values, order, out=factors[1])
+        ordered = _take(weights, order, axis=0)
+        for of_bin, stop in zip(by_bin, np.bincount(column).cumsum().tolist()):
+            if stop > start:
+                of_bin += factors[:, start:stop] @ ordered[start:stop].astype(np.float64)
+            start = stop
+
+
+def _best_splits(
+    weights: np.ndarray, totals: np.ndarray, first_node: int, min_leaf_events: int
+) -> dict[str, np.ndarray]:
     """From sums by node, feature and bin: the split that lowers each node's variance most; a gain of 0 if none."""
     n_bins, nodes = weights.shape[2], np.flatnonzero(weights[:, 0].any(axis=1))
     left_weight, left_total = weights[nodes].cumsum(axis=2), totals[nodes].cumsum(axis=2)
@@ -205,18 +316,16 @@ def _best_splits(weights: np.ndarray, totals: np.ndarray, first_node: int, min_l
     gain = np.where(allowed, gap**2 * left_weight * right_weight / weight**2, 0.0)
     feature, last_bin = np.divmod(gain.reshape(len(nodes), _N_FEATURES * n_bins).argmax(axis=1), n_bins)
     best = np.arange(len(nodes)), feature, last_bin
-    return pa.table(
-        {
-            "node": first_node + nodes,
-            "feature": feature,
-            "bin": last_bin,
-            "gain": gain[best],
-            "weight": weight[best[:2]].ravel(),
-            "total": total[best[:2]].ravel(),
-            "left_weight": left_weight[best],
-            "left_total": left_total[best],
-        }
-    )
+    return {
+        "node": first_node + nodes,
+        "feature": feature,
+        "bin": last_bin,
+        "gain": gain[best],
+        "weight": weight[best[:2]].ravel(),
+        "total": total[best[:2]].ravel(),
+        "left_weight": left_weight[best],
+        "left_total": left_total[best],
+    }
 
 
 def _as_trees(

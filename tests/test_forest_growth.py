@@ -49,3 +49,52 @@ def test_a_level_takes_one_pass_however_many_trees_there_are(spark, monkeypatch)
     monkeypatch.setattr(forest_growth, "_find_splits", recorded)
     fit_forest(step_events(spark, 2_000), REPORT_KEY, Settings(forest=ForestSettings(n_trees=500)))
     assert passes == [500] * 4
+
+
+def uneven_events(spark):
+    """Events whose depth grows ever faster with latitude, so that splits are lopsided."""
+    depth = "pow(2, latitude + 4) + longitude * 3 + cos(row_id) * 9"
+    events = step_events(spark, 30_000).selectExpr("* EXCEPT (depth)", f"{depth} AS depth", "xxhash64(row_id) AS draw")
+    return bin_events(events.repartition(2, "row_id"), 128)
+
+
+def test_large_nodes_are_summed_once_for_all_trees_and_their_larger_children_not_at_all(spark, monkeypatch):
+    read, weighted = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    histograms = forest_growth._histograms
+
+    def counted(bins, draws, values, odds, *rest):
+        read.add(len(draws))
+        weighted.add(len(draws) * np.size(odds))
+        return histograms(bins, draws, values, odds, *rest)
+
+    events = uneven_events(spark)
+    monkeypatch.setattr(forest_growth, "_histograms", counted)
+    forest, _ = grow_forest(events, 40, Growth("depth", -20.0, 150.0, levels=3, min_leaf_events=10, min_gain=1, seed=7))
+    assert len(forest.split_levels()) == 3
+    assert 1 <= read.value / 30_000 < 10 and 40 <= weighted.value / 30_000 < 2 * 40
+
+
+def test_shortcuts_give_the_trees_of_summing_every_node_event_by_event(spark):
+    events, growth = uneven_events(spark), Growth("depth", -20.0, 150.0, 5, min_leaf_events=10, min_gain=1, seed=7)
+    forest, _ = grow_forest(events, 20, growth)
+    blocks = events.blocks.collect()
+
+    def column(name: str, dtype: type) -> np.ndarray:
+        return np.concatenate([np.frombuffer(block[name], dtype) for block in blocks])
+
+    def check(node: int, bins: np.ndarray, depths: np.ndarray, level: int) -> None:
+        assert forest.values[node, 1] == pytest.approx(depths.mean())
+        sums = (np.array([[np.bincount(each, terms, 128) for each in bins]]) for terms in (None, depths))
+        best = forest_growth._best_splits(*sums, 0, growth.min_leaf_events)
+        assert (forest.feature[node] == LEAF) == (level == growth.levels or best["gain"][0] < growth.min_gain)
+        if forest.feature[node] != LEAF:
+            feature, last_bin = best["feature"][0], best["bin"][0]
+            assert (forest.feature[node], forest.threshold[node]) == (feature, events.edges[feature][last_bin])
+            for child, side in zip(forest.children[node], (bins[feature] <= last_bin, bins[feature] > last_bin)):
+                check(child, bins[:, side], depths[side], level + 1)
+
+    bins = np.array([column(name, np.int32) for name in EVENT_FEATURES])
+    for number, root in enumerate(forest.roots):
+        odd = np.random.default_rng([7, number]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+        times = forest_growth._DRAWS[column("draw", np.uint64) * odd >> 48]
+        check(root, bins.repeat(times, axis=1), column("depth", np.float64).repeat(times), 0)

@@ -18,7 +18,7 @@ from seisframe.models.network import load_network, network_prediction, save_netw
 from seisframe.models.network_training import fit_network, refit_output_layer, with_hidden_outputs
 from seisframe.models.trees import save_trees
 from seisframe.operators import highlights, metrics, segments, splits
-from seisframe.session import in_parallel
+from seisframe.session import in_parallel, in_session, in_small_batches
 from seisframe.sources.samples import read_waveforms
 from seisframe.storage.scratch import materialize, stage
 from seisframe.storage.tables import write_table, write_tables
@@ -65,7 +65,7 @@ def train_network(spark: SparkSession, input_path: str, output_dir: str, setting
     network = load_network(spark, save_network(spark, fitted, output_dir, "model"))
     examples = highlights.unrolled(split, highlights.example_keys(split))
     write_tables(spark, output_dir, learning_curve=curve.coalesce(1), example_waveforms=examples)
-    return evaluate(split, network_prediction(network), output_dir)
+    return in_session(evaluate(in_small_batches(split), network_prediction(network), output_dir), spark)
 
 
 def train_kernel_model(waveforms: DataFrame, output_dir: str, settings: Settings) -> DataFrame:

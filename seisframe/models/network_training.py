@@ -28,7 +28,7 @@ from seisframe.models.network import Network, network_prediction
 from seisframe.operators.arrays import as_matrix, map_rows, sum_over_partitions
 from seisframe.operators.scaling import fit_scaler
 from seisframe.operators.splits import held_out, training
-from seisframe.session import in_parallel, small_frame
+from seisframe.session import in_parallel, in_small_batches, small_frame
 from seisframe.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -74,7 +74,8 @@ def fit_network(waveforms: DataFrame, settings: Settings) -> tuple[Network, Data
         return untrained, small_frame(spark, [(epoch, 0, n_test, None, None) for epoch in epochs], schema)
 
     network = _initial_network(settings, scaler.mean, scaler.std or 1.0, mean_label)
-    shards, test = _deal_into_shards(train, n_train, settings), materialize(test.select("wave", LABEL))
+    shards = _deal_into_shards(train, n_train, settings)
+    test = in_small_batches(materialize(test.select("wave", LABEL)))
     adam, curve = Adam.start(_flatten(network, network.weights).astype(np.float32)), []
     for epoch in epochs:
         shard_pass = partial(_train_on_shard, _with_parameters(network, adam.parameters), adam, settings, epoch)

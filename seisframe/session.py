@@ -36,6 +36,8 @@ RECOMMENDED_CONF = {
 }
 
 _MAX_PARALLEL_ACTIONS = 10
+# A Python worker holds a batch and what it makes of it several times over, and Spark's own limit is 64 MB.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,6 +68,11 @@ def in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
         spark.catalog.dropGlobalTempView(name)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """The same rows in a session that hands Python batches of 1 MB, however much a task reads."""
+    return in_session(frame, with_options(frame.sparkSession, _SMALL_BATCHES))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a few Python rows, such as one per bin or epoch, into a frame that needs no job to read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -13,7 +13,7 @@ from seisframe.errors import InvalidFileError
 from seisframe.functions.sample_text import parse_samples
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
-from seisframe.session import in_session, with_options
+from seisframe.session import in_session, in_small_batches
 from seisframe.sources import text_blocks
 from seisframe.sources.tables import read_as
 from seisframe.storage import files
@@ -22,8 +22,6 @@ from seisframe.storage.scratch import materialize
 logger = logging.getLogger(__name__)
 
 _RUN_FOLDER = r"\A(?:run(?:_id)?[=_-]?)?(-?[0-9]+)\z"
-# A Python worker holds a batch of text and its samples several times over, and Spark's own limit is 64 MB.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20)}
 
 
 def read_signal_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -120,8 +118,7 @@ def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def _parse_once(frame: DataFrame) -> DataFrame:
     """``materialize`` a frame that parses text, in batches that stay small however much text a task reads."""
-    spark = frame.sparkSession
-    return in_session(materialize(in_session(frame, with_options(spark, _SMALL_BATCHES))), spark)
+    return in_session(materialize(in_small_batches(frame)), frame.sparkSession)
 
 
 def _with_layout(blocks: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from seisframe.config import Settings
-from seisframe.jobs import ingest
+from seisframe.config import NetworkSettings, Settings
+from seisframe.jobs import failure_time, ingest
 from seisframe.jobs.exports import export_features
+from seisframe.models import network, network_training
+from seisframe.operators.segments import with_wave_totals
 from seisframe.operators.trailing import detrend
 from seisframe.plans import signal
 from seisframe.sources import signal_csv, text_blocks
@@ -57,6 +59,24 @@ def test_exported_features_are_parsed_in_small_batches(spark, long_lines, tmp_pa
     assert rows_of(lines.select("line_no", "mean")) == [(i, 1.0) for i in range(4)]
 
 
+def test_waveforms_are_scored_in_small_batches(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("boolean")
+    def fits(waves: pa.Array) -> pa.Array:
+        if waves.nbytes > 2 << 20:
+            raise MemoryError(f"A batch of {waves.nbytes} bytes")
+        return waves.is_valid()
+
+    for module in (failure_time, network_training):
+        monkeypatch.setattr(module, "network_prediction", lambda n: F.when(fits("wave"), network.network_prediction(n)))
+    wave = "array_repeat(smallint(id % 7), 1500) AS wave"
+    columns = "0L AS run_id", "id AS segment_id", wave, "double(id % 7) AS time_to_failure"
+    waveforms = with_wave_totals(spark.range(2_000, numPartitions=1).selectExpr(*columns))
+    monkeypatch.setattr(failure_time, "read_waveforms", lambda *_, strict: waveforms)
+    settings = Settings(segment_size=1_500, test_share=0.5, network=NetworkSettings(epochs=1))
+    predictions = failure_time.train_network(spark, "unread", str(tmp_path), settings)
+    assert predictions.sparkSession is spark and predictions.where("predicted IS NOT NULL").count() == 2_000
+
+
 def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
     context = spark.sparkContext
     n_runs = 40 + 4 * context.defaultParallelism

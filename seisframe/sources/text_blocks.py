@@ -37,6 +37,8 @@ _LISTING_TASKS_PER_CORE = 4
 _BLOCK_KEY = ["path", "split_start", "block_no"]
 # Under any lower limit Spark measures its Arrow batch after each row, which costs more than reading a short line.
 _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+# Only this count then bounds the lines that a Python worker holds, so it applies even if the session allows more.
+_LINES_PER_BATCH, _MAX_LINES_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", 10_000
 
 
 def is_table(path: str) -> bool:
@@ -133,7 +135,9 @@ def natural_order(name: str) -> Column:
 
 def _stage_blocks(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Store the blocks of lines, which fixes how the files were split, and list the files, empty ones too."""
-    raw = read_lines(with_options(spark, _UNMEASURED_BATCHES), paths)
+    allowed = int(spark.conf.get(_LINES_PER_BATCH))
+    n_lines = allowed if 0 < allowed < _MAX_LINES_PER_BATCH else _MAX_LINES_PER_BATCH
+    raw = read_lines(with_options(spark, {**_UNMEASURED_BATCHES, _LINES_PER_BATCH: str(n_lines)}), paths)
     packed = (
         raw.selectExpr("input_file_name() AS path", "input_file_block_start() AS split_start", "value")
         .where(~F.col("value").isin("", "\r"))

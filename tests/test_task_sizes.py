@@ -77,6 +77,14 @@ def test_waveforms_are_scored_in_small_batches(spark, tmp_path, monkeypatch):
     assert predictions.sparkSession is spark and predictions.where("predicted IS NOT NULL").count() == 2_000
 
 
+def test_exported_lines_are_read_back_in_small_batches_whatever_the_session_allows(spark, conf, tmp_path):
+    conf("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000_000)
+    write(tmp_path / "0.csv", "mean" + "\n1.5" * 25_000)
+    blocks = text_blocks.blocks_of_folder(spark, str(tmp_path))
+    sizes = blocks.selectExpr("first_line", "regexp_count(text, '1.5')")
+    assert rows_of(sizes) == [(0, 9_999), (9_999, 10_000), (19_999, 5_001)]
+
+
 def test_many_subfolders_are_listed_in_few_tasks(spark, tmp_path):
     context = spark.sparkContext
     n_runs = 40 + 4 * context.defaultParallelism

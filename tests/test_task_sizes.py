@@ -81,7 +81,7 @@ def test_exported_lines_are_read_back_in_small_batches_whatever_the_session_allo
     conf("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000_000)
     write(tmp_path / "0.csv", "mean" + "\n1.5" * 25_000)
     blocks = text_blocks.blocks_of_folder(spark, str(tmp_path))
-    sizes = blocks.selectExpr("first_line", "regexp_count(text, '1.5')")
+    sizes = blocks.selectExpr("first_line", "regexp_count(text, '1.5') AS n_lines")
     assert rows_of(sizes) == [(0, 9_999), (9_999, 10_000), (19_999, 5_001)]
 
 

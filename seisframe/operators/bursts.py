fracture_catalog_job: shuffle samples without derived columns

Symptom: Finding bursts shuffled 4.19 times its input, into as many sorting tasks as the session had shuffle partitions, whatever the input's size.
Evidence: On 31 million samples (0.14 GB), 574 of 575 MB came from the one exchange that gathers blocks; it carried each squared amplitude beside the amplitude, and labels on copies that never use them.
Fix: Gather the blocks first, with key, position, amplitude and a sample's own label only, in at least as many tasks as read them once the scan outgrows the shuffle partitions; square afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 871 -> 936 s, shuffle 5.76 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 411 -> 135 MB; at 6 GB of input CPU 4717 -> 4521 s, shuffle 34.57 -> 23.74 GB, spill 34.08 -> 0.00 GB, read 8.31 -> 8.35 GB, longest task 46 -> 5 s, peak JVM execution memory of a task 990 -> 135 MB; with hot keys, at 1 GB of input CPU 938 -> 940 s, shuffle 5.73 -> 3.95 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 453 -> 138 MB.

@@ -33,7 +33,7 @@ def find_bursts(samples: DataFrame, settings: BurstSettings = BurstSettings()) -
     reach = settings.long_window - 1 + settings.short_window
     size = trailing.block_size(reach)
     blocks = trailing.in_blocks(require_whole_numbers(samples).where(F.isnotnull(AMPLITUDE)), size, reach)
-    parts = _summed(_active_samples(blocks, size, settings), trailing.BLOCK)
+    parts = _summed(_active_samples(_gathered(blocks, size), size, settings), trailing.BLOCK)
 
     may_go_on = F.expr(f"(last_idx + {settings.short_window}) div {size} > {trailing.BLOCK}")
     parts = stage(parts.where(F.col("strong") | F.isnull("first_idx") | may_go_on))
@@ -44,6 +44,17 @@ def find_bursts(samples: DataFrame, settings: BurstSettings = BurstSettings()) -
     )
 
 
+def _gathered(blocks: DataFrame, size: int) -> DataFrame:
+    """Bring each block's samples together before anything is derived from them, so that the shuffle stays narrow."""
+    key = ["run_id", trailing.BLOCK]
+    # The key repeats from row to row and compresses best in one piece. Copies only feed levels and need no label.
+    narrow = blocks.select(*key, F.when(trailing.is_own(size), F.col(LABEL)).alias(LABEL), AMPLITUDE, "sample_idx")
+    if (n_tasks := blocks.rdd.getNumPartitions()) > int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        # Each task then sorts about as many samples as one has read, however many there are.
+        return narrow.repartition(n_tasks, *key)
+    return narrow.repartition(*key)
+
+
 def _active_samples(blocks: DataFrame, size: int, settings: BurstSettings) -> DataFrame:
     """Each active sample as a stretch of its own; ``first_idx`` is null if its real one began in an earlier block."""
     position, order = F.col("sample_idx"), trailing.block_order()

@@ -1,6 +1,7 @@
 """Bursts and aftershock sequences against plain loops. The signals and events are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -8,11 +9,12 @@ import numpy as np
 import pytest
 
 from seisframe.config import AftershockSettings, BurstSettings
-from seisframe.operators import aftershocks, partitioning
+from seisframe.operators import aftershocks, bursts, partitioning
 from seisframe.operators.bursts import find_bursts
 from seisframe.plans import catalog
 from seisframe.session import small_frame
 from seisframe.sources.tables import SCHEMAS
+from seisframe.storage.scratch import stage
 from tests.helpers import rows_of
 
 EVENTS = "row_id long, epoch_seconds double, latitude double, longitude double, magnitude double"
@@ -71,6 +73,32 @@ def test_bursts_across_blocks_and_gaps_equal_a_loop(spark, many_partitions, sett
     assert rows_of(find_bursts(samples, settings)) == expected
 
 
+def test_samples_cross_one_shuffle_without_derived_columns_into_as_many_tasks_as_read_them(spark, monkeypatch, capsys):
+    def explained_stage(frame):
+        frame.explain("formatted")
+        return stage(frame)
+
+    monkeypatch.setattr(bursts, "stage", explained_stage)
+    columns = ["id % 2 AS run_id", "id AS sample_idx", "smallint(id % 7) AS acoustic_data", "id / 9 AS time_to_failure"]
+    find_bursts(spark.range(0, 2_000, numPartitions=23).selectExpr(*columns))
+    ((shuffled, partitioning_used),) = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"run_id", "block", "sample_idx", "acoustic_data", "time_to_failure"}
+    assert ", 23)" in partitioning_used
+
+
+def test_bursts_among_null_keys_repeated_samples_and_no_samples(spark, many_partitions):
+    settings, signal = BurstSettings(2, 6, 1.5, 2), list(enumerate([*[1] * 8, 9, 9, *[1] * 4]))
+    rows = [(run, i, amplitude, math.nan if run == 2 else float(i)) for run in (None, 1, 2) for i, amplitude in signal]
+    rows += [(1, 9, 9, 9.0), (2, None, 99, 1.0), (2, 14, None, 1.0)]
+    samples = small_frame(spark, rows, SCHEMAS["acoustic_samples"]).repartition(3)
+    assert rows_of(find_bursts(samples, settings)) == [
+        (None, 8, 9, 2, 162, 9, 8, 8.0),
+        (1, 8, 10, 4, 244, 9, 8, 8.0),
+        (2, 8, 9, 2, 162, 9, 8, None),
+    ]
+    assert find_bursts(samples.limit(0), settings).isEmpty()
+
+
 @pytest.mark.parametrize("settings", [AftershockSettings(), AftershockSettings(days=0.5, kilometres=30_000)])
 def test_sequences_in_swarms_at_the_poles_and_on_the_date_line_equal_a_loop(spark, monkeypatch, settings):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 0)

aftershock_sequence_job: read in each pass only the rows it needs

Symptom: Declustering 700,000 reports read 31.0 million rows, in 55 scans and 79 stages.
Evidence: Every band scanned the 3.5 million ranked offers again (18.5 million rows in all), every doubling round read all 386,000 parent links twice, and counts and loop tests were jobs of their own.
Fix: Store the offers by band, follow only the links in chains of two steps or more, and count rows while they are written.
Effect: at 1 GB of input CPU 1053 -> 932 s, shuffle 5.65 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 3.32 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3326 -> 3291 s, shuffle 33.05 -> 31.71 GB, spill 0.00 -> 0.00 GB, read 48.67 -> 19.52 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 926 -> 854 s, shuffle 5.65 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 3.32 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,10 +6,12 @@ ranked, strongest first, and an event's parent is the first of them that is near
 
 Events meet these offers in bands of growing width and stop at the first band that has a parent. Where events
 are dense, the strongest few settle nearly all others, so a swarm is never compared with itself pair by pair.
+Offers are stored by band, so that each meeting reads only its own.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import partial, reduce
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from seisframe.config import AftershockSettings
 from seisframe.operators.ordering import with_running_total
 from seisframe.operators.partitioning import broadcast_if_small
-from seisframe.storage.scratch import stage, stage_outcome
+from seisframe.session import in_session, with_options
+from seisframe.storage.scratch import briefly_staged, stage, stage_counted, stage_outcome
 
 EARTH_RADIUS_KM = 6_371
 
@@ -27,6 +30,8 @@ _AXES = ("x", "y", "z")
 _FIRST_BAND, _BAND_GROWTH = 32, 8
 # Offers reach a little further than the limits, so that rounding cannot keep one from a tile that needs it.
 _MARGIN = 1.000_001
+# Bands are few, so a task keeps a file open for each instead of sorting its offers a second time.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 def trace_sequences(events: DataFrame, settings: AftershockSettings = AftershockSettings()) -> DataFrame:
@@ -36,12 +41,13 @@ def trace_sequences(events: DataFrame, settings: AftershockSettings = Aftershock
     limits that has at least its magnitude; on ties the first. Without one it is a mainshock, of generation 0.
     Distances are great circles on a sphere, and coordinates are read as angles whatever their range.
     """
-    spark, events = events.sparkSession, stage(events)
+    spark = events.sparkSession
+    events, n_events = stage_counted(events)
     parents = stage_outcome(spark, partial(_parents, events, settings))
-    traced = events.join(stage_outcome(spark, partial(_mainshocks, parents)), "row_id", "left")
-    traced = stage(traced.withColumn("mainshock_id", F.coalesce("mainshock_id", "row_id")).fillna(0, "generation"))
-    sizes = stage(traced.groupBy("mainshock_id").agg(F.count("*").alias("sequence_size")).where("sequence_size > 1"))
-    sized = traced.join(broadcast_if_small(sizes, sizes.count()), "mainshock_id", "left").fillna(1, "sequence_size")
+    traced = stage_outcome(spark, partial(_with_lineage, events, parents, n_events))
+    sizes = traced.groupBy("mainshock_id").agg(F.count("*").alias("sequence_size"))
+    sizes, n_sizes = stage_counted(sizes.where("sequence_size > 1"))
+    sized = traced.join(broadcast_if_small(sizes, n_sizes), "mainshock_id", "left").fillna(1, "sequence_size")
     return sized.select(*traced.columns, "sequence_size")
 
 
@@ -60,21 +66,29 @@ def summarize_sequences(traced: DataFrame) -> DataFrame:
 def _parents(events: DataFrame, settings: AftershockSettings) -> DataFrame:
     """The ``row_id`` and ``parent_id`` of each event that has a parent."""
     chord, seconds = 2 * math.sin(min(settings.kilometres / EARTH_RADIUS_KM, math.pi) / 2), settings.days * 86_400
-    offers = stage(_ranked_offers(events, chord * _MARGIN, seconds * _MARGIN))
+    spark, ranked = events.sparkSession, _ranked_offers(events, chord * _MARGIN, seconds * _MARGIN)
+    banded = in_session(ranked.withColumn("band", _band()), with_options(spark, _UNSORTED_WRITE))
     is_candidate = (
         F.expr("other.place < place")
         & (F.struct("other.epoch_seconds", "other.row_id") < F.struct("epoch_seconds", "row_id"))
         & (F.col("epoch_seconds") - F.col("other.epoch_seconds") <= seconds)
         & (F.least(sum(_square(F.col(axis) - F.col(f"other.{axis}")) for axis in _AXES), F.lit(4.0)) <= chord**2)
     )
-    waiting, start, stop, found = offers.where("is_home AND place > 0"), 0, _FIRST_BAND, []
-    while not found or not waiting.isEmpty():
-        band = offers.where(F.col("place").between(start, stop - 1)).select("tile", F.struct("*").alias("other"))
-        met = waiting.join(band, "tile").where(is_candidate).groupBy("row_id")
-        found.append(stage(met.agg(F.min_by("other.row_id", "other.place").alias("parent_id"))))
-        waiting = stage(waiting.where(F.col("place") > stop).join(found[-1], "row_id", "anti"))
-        start, stop = stop, stop * _BAND_GROWTH
-    return reduce(DataFrame.union, found)
+    with briefly_staged(banded, spark, partition_by=["band", "is_home"]) as offers:
+        waiting, found = offers.where("is_home AND place > 0"), []
+        for number in itertools.count():
+            band = offers.where(F.col("band") == number).select("tile", F.struct("*").alias("other"))
+            met = waiting.join(band, "tile").where(is_candidate).groupBy("row_id")
+            found.append(stage(met.agg(F.min_by("other.row_id", "other.place").alias("parent_id"))))
+            waiting, n_waiting = stage_counted(waiting.where(F.col("band") > number).join(found[-1], "row_id", "anti"))
+            if not n_waiting:
+                return reduce(DataFrame.union, found)
+
+
+def _band() -> Column:
+    """The number, from 0, of the band that holds a ``place``. Half a place keeps the logarithm clear of the borders."""
+    first_bands = (F.col("place") + 0.5) / _FIRST_BAND
+    return F.greatest(F.ceil(F.log(first_bands) / math.log(_BAND_GROWTH)), F.lit(0))
 
 
 def _ranked_offers(events: DataFrame, chord: float, seconds: float) -> DataFrame:
@@ -94,18 +108,39 @@ def _ranked_offers(events: DataFrame, chord: float, seconds: float) -> DataFrame
     return with_running_total(offers, "place", F.lit(1), order=order, keys=["tile"]).drop("weakness")
 
 
-def _mainshocks(parents: DataFrame) -> DataFrame:
+def _with_lineage(events: DataFrame, parents: DataFrame, n_events: int) -> DataFrame:
+    """Add ``parent_id``, ``mainshock_id`` and ``generation``. Outside longer chains, a parent is the mainshock."""
+    followed = _mainshocks(stage(_chained(parents)), n_events)
+    ends = followed.selectExpr("row_id", "mainshock_id AS chain_end", "generation AS chain_steps")
+    return (
+        events.join(parents.withColumn("parent_steps", F.lit(1)), "row_id", "left")
+        .join(ends, "row_id", "left")
+        .withColumn("mainshock_id", F.coalesce("chain_end", "parent_id", "row_id"))
+        .withColumn("generation", F.coalesce("chain_steps", "parent_steps", F.lit(0)))
+        .drop("chain_end", "chain_steps", "parent_steps")
+    )
+
+
+def _chained(parents: DataFrame) -> DataFrame:
+    """The rows of ``parents`` that are part of a chain of at least two steps."""
+    grandparents = parents.selectExpr("row_id AS parent_id", "parent_id AS grandparent_id")
+    both_steps = "stack(2, row_id, parent_id, parent_id, grandparent_id) AS (row_id, parent_id)"
+    return parents.join(grandparents, "parent_id").selectExpr(both_steps).distinct()
+
+
+def _mainshocks(parents: DataFrame, most_links: int) -> DataFrame:
     """Follow the parents to their end. Each round doubles the steps taken, so long chains need few rounds."""
-    links, n_links = parents.selectExpr("*", "parent_id AS mainshock_id", "1 AS generation"), parents.count()
+    links = parents.selectExpr("*", "parent_id AS mainshock_id", "1 AS generation")
     while True:
         onward = links.selectExpr("row_id AS mainshock_id", "mainshock_id AS further", "generation AS steps")
-        moved = stage(links.join(broadcast_if_small(onward, n_links), "mainshock_id", "left"))
+        joined = links.join(broadcast_if_small(onward, most_links), "mainshock_id", "left")
+        moved, n_moved = stage_counted(joined, "further IS NOT NULL")
         links = moved.selectExpr(
             *parents.columns,
             "coalesce(further, mainshock_id) AS mainshock_id",
             "generation + coalesce(steps, 0) AS generation",
         )
-        if moved.where("further IS NOT NULL").isEmpty():
+        if not n_moved:
             return links
 
 

@@ -7,7 +7,8 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from seisframe.errors import StorageError
 from seisframe.storage import files
@@ -65,6 +66,13 @@ def stage(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return _write_and_read(frame, scratch_folder(frame.sparkSession, "staged"), reader or frame.sparkSession)
 
 
+def stage_counted(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``stage`` a frame and count its rows that meet a condition while they are written, which saves a scan."""
+    written = Observation()
+    staged = stage(frame.observe(written, F.count_if(F.expr(condition)).alias("n_rows")))
+    return staged, written.get["n_rows"]
+
+
 def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """``stage`` the frame that ``build`` returns, and release the scratch data that it took to get there."""
     folder = scratch_folder(spark, "staged")

@@ -14,8 +14,9 @@ from seisframe.operators.bursts import find_bursts
 from seisframe.plans import catalog
 from seisframe.session import small_frame
 from seisframe.sources.tables import SCHEMAS
+from seisframe.storage import scratch
 from seisframe.storage.scratch import stage
-from tests.helpers import rows_of
+from tests.helpers import plan_text, rows_of
 
 EVENTS = "row_id long, epoch_seconds double, latitude double, longitude double, magnitude double"
 LINEAGE = ("row_id", "parent_id", "mainshock_id", "generation", "sequence_size")
@@ -120,6 +121,44 @@ def test_a_chain_round_the_globe_has_one_mainshock(spark):
     assert rows_of(aftershocks.summarize_sequences(traced)) == [(0, 0, 0, 0, 6, 500, 499 * 30 * DAY, 499, 6)]
 
 
+def test_each_band_reads_only_its_offers_and_only_longer_chains_are_followed(spark, monkeypatch):
+    write_and_read, offer_scans, n_followed = scratch._write_and_read, [], []
+
+    def record(frame, *arguments):
+        offer_scans.extend(re.findall(r"FileScan parquet \[.*place#.*PartitionFilters: \[(.*?)\]", plan_text(frame)))
+        staged = write_and_read(frame, *arguments)
+        if "further" in staged.columns:
+            n_followed.append(staged.count())
+        return staged
+
+    monkeypatch.setattr(scratch, "_write_and_read", record)
+    # Ever stronger events find no parent, so the weakest of them meet three bands.
+    rising = [(i, float(i), 40.0, 40.0, 3 + i / 100) for i in range(300)]
+    swarm = [(1_000 + i, float(i), -40.0, 40.0, 6 - i / 100) for i in range(100)]
+    chain = [(2_000 + i, 30 * DAY * i, 0.0, 0.0, 6.0) for i in range(5)]
+    events = [*rising, *swarm, *chain]
+    traced = aftershocks.trace_sequences(small_frame(spark, events, EVENTS))
+    assert rows_of(traced.select(*LINEAGE)) == lineage_by_loop(events, AftershockSettings())
+    assert set(n_followed) == {len(chain) - 1}
+    assert re.findall(r"band#\w+ = (\d+)", " ".join(offer_scans)) == ["0", "1", "2"]
+
+
+def test_sequences_among_null_and_repeated_ids_and_no_events(spark, many_partitions):
+    chain = [(i, 30 * DAY * i, 0.0, 0.0, 6.0) for i in (1, 2, 2, 3)]
+    unnamed = [(None, 0.0, 40.0, 0.0, 6.0), (4, DAY, 40.0, 0.0, 5.0), (None, 91 * DAY, 0.0, 0.0, 5.0)]
+    events = small_frame(spark, [*chain, *unnamed, (5, None, 0.0, 0.0, 5.0), (6, 31 * DAY, None, 0.0, 5.0)], EVENTS)
+    assert rows_of(aftershocks.trace_sequences(events).select(*LINEAGE)) == [
+        *[(None, None, None, 0, 1)] * 2,
+        (1, None, 1, 0, 4),
+        *[(2, 1, 1, 1, 4)] * 2,
+        (3, 2, 1, 2, 4),
+        (4, None, 4, 1, 1),
+        (5, None, 5, 0, 1),
+        (6, None, 6, 0, 1),
+    ]
+    assert aftershocks.trace_sequences(events.limit(0)).isEmpty()
+
+
 def test_the_job_writes_the_sequences_and_a_catalog_of_mainshocks(spark, odd_tables, tmp_path):
     lineage = catalog.aftershock_sequence_job(spark, odd_tables, output_dir=str(tmp_path))
     mainshocks, sequences = (spark.read.parquet(str(tmp_path / name)) for name in ("mainshocks", "sequences"))

@@ -20,7 +20,7 @@ from seisframe.sources.signal_scan import list_signal_folder, scan_listed_files
 from seisframe.sources.text_blocks import blocks_of_contents, is_table, natural_order
 from seisframe.storage import files
 from seisframe.storage.sample_store import SampleStore
-from seisframe.storage.scratch import scratch_scope, stage
+from seisframe.storage.scratch import scratch_scope, stage, stage_counted
 from seisframe.storage.tables import write_tables
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def add_new_files(
     with scratch_scope():
         if settings.strict:
             check_signal_files(read_signal_blocks(spark, input_path), strict=True)
-        new = with_period(stage(_new_files(store, input_path)), "load", F.col("file_no"), n_loads)
+        new = with_period(_new_files(store, input_path), "load", F.col("file_no"), n_loads)
         for load in range(n_loads):
             with scratch_scope():
                 _load(store, input_path, new.where(F.col("load") == load))
@@ -92,7 +92,7 @@ def _full_buckets(store: SampleStore) -> float:
 
 
 def _new_files(store: SampleStore, input_path: str) -> DataFrame:
-    """The input's files that the store lacks, each with the ``file_no`` under which it will be stored."""
+    """Stage the input's files that the store lacks, each with the ``file_no`` under which it will be stored."""
     loaded, identity = store.loaded_files(), ["run_id", "sort_key"]
     last = loaded.groupBy("run_id").agg(F.max(F.struct("sort_key", "file_no", "file_name")).alias("last"))
     offered = _offered_files(store.spark, input_path).dropDuplicates(identity)
@@ -102,7 +102,8 @@ def _new_files(store: SampleStore, input_path: str) -> DataFrame:
     if is_table(input_path):
         return new.drop("last")
     counted = with_running_total(new, "n_before", F.lit(1), order=["sort_key"], keys=["run_id"])
-    return counted.withColumn("file_no", F.expr("coalesce(last.file_no + 1, 0) + n_before")).drop("last", "n_before")
+    numbered = counted.withColumn("file_no", F.expr("coalesce(last.file_no + 1, 0) + n_before"))
+    return stage(numbered.drop("last", "n_before"))
 
 
 def _offered_files(spark: SparkSession, input_path: str) -> DataFrame:
@@ -117,18 +118,20 @@ def _offered_files(spark: SparkSession, input_path: str) -> DataFrame:
 
 def _load(store: SampleStore, input_path: str, chosen: DataFrame) -> None:
     lengths = store.loaded_files().groupBy("run_id").agg(F.sum("n_samples").alias("run_start"))
-    chosen = stage(chosen.join(lengths, "run_id", "left").fillna(0, "run_start"))
-    if n_files := chosen.count():
-        store.add(chosen, _samples_of(input_path, chosen, n_files))
+    chosen, n_files = stage_counted(chosen.join(lengths, "run_id", "left").fillna(0, "run_start"))
+    if n_files:
+        samples, counts = _samples_of(input_path, chosen, n_files)
+        store.add(chosen, samples, counts)
         logger.info("Added %d files to the sample store at %s", n_files, store.path)
 
 
-def _samples_of(input_path: str, chosen: DataFrame, n_files: int) -> DataFrame:
+def _samples_of(input_path: str, chosen: DataFrame, n_files: int) -> tuple[DataFrame, DataFrame]:
+    """The chosen files' samples, and their number in each file."""
     if not is_table(input_path):
         # Spark plans a scan from a list of paths, so the load's file names, and nothing else, are collected.
         paths = [files.literal(unquote(row.uri)) for row in chosen.select("uri").collect()]
-        return scan_listed_files(input_path, paths, chosen, keep=["file_no"])
+        return scan_listed_files(input_path, paths, chosen, keep=["file_no"], return_counts=True)
     starts = broadcast_if_small(chosen.select("file_id", "run_start"), n_files)
     blocks = blocks_of_contents(read_file_table(chosen.sparkSession, input_path).join(starts, "file_id"))
-    chunks = signal_chunks(blocks, keep=["file_no", "run_start"])
-    return chunk_samples(chunks.withColumn("first_idx", F.expr("run_start + first_idx")), keep=["file_no"])
+    chunks, counts = signal_chunks(blocks, keep=["file_no", "run_start"], return_counts=True)
+    return chunk_samples(chunks.withColumn("first_idx", F.expr("run_start + first_idx")), keep=["file_no"]), counts

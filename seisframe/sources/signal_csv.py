@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seisframe.columns import AMPLITUDE, CHUNK_KEY, LABEL
@@ -66,12 +66,16 @@ def report_wrong_header(file_name: str | None) -> None:
         logger.warning("Passing over signal files with a wrong or missing header, such as '%s'", file_name)
 
 
-def signal_chunks(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def signal_chunks(
+    blocks: DataFrame, keep: Sequence[str] = (), *, return_counts: bool = False
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Parse each block into a chunk whose ``first_idx`` counts its run's samples, across file borders.
 
     The text is read and parsed once. Only the blocks' lengths are put in order, and the parsed blocks
     learn their positions from a join. An unreadable amplitude or label is null and keeps its position.
     Files with a wrong header hold no samples. A chunk also has its block's columns ``keep``.
+
+    ``return_counts`` adds a second frame, made from those lengths: ``n_samples`` by ``run_id`` and ``file_no``.
     """
     block_key = ["file_id", "first_line"]
     described = ["run_id", "file_no", "file_name", "header_ok", *block_key]
@@ -83,7 +87,8 @@ def signal_chunks(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     order = ["file_no", "first_line"]
     starts = with_running_total(sizes.where("n_lines > 0"), "first_idx", F.col("n_lines"), order=order, keys=["run_id"])
     placed = parsed.join(broadcast_if_small(starts.select(*block_key, "first_idx"), n_blocks), block_key)
-    return placed.select(*CHUNK_KEY, "samples.*", *keep)
+    chunks = placed.select(*CHUNK_KEY, "samples.*", *keep)
+    return (chunks, _samples_per_file(sizes, block_key)) if return_counts else chunks
 
 
 def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -116,6 +121,13 @@ def check_signal_files(blocks: DataFrame, *, strict: bool = False) -> DataFrame:
     return report
 
 
+def _samples_per_file(sizes: DataFrame, block_key: Sequence[str]) -> DataFrame:
+    # Blocks that share a key, because their file's id is repeated, are each placed at the positions of all.
+    n_places = F.count("*").over(Window.partitionBy(*block_key))
+    placed = sizes.where("n_lines > 0").withColumn("n_samples", F.col("n_lines") * n_places)
+    return placed.groupBy("run_id", "file_no").agg(F.sum("n_samples").alias("n_samples"))
+
+
 def _parse_once(frame: DataFrame) -> DataFrame:
     """``materialize`` a frame that parses text, in batches that stay small however much text a task reads."""
     return in_session(materialize(in_small_batches(frame)), frame.sparkSession)

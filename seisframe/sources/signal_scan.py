@@ -45,11 +45,18 @@ def list_signal_folder(spark: SparkSession, folder: str, names: str = CSV_NAMES)
 
 
 def scan_listed_files(
-    folder: str, paths: Sequence[str], listed: DataFrame, keep: Sequence[str] = (), names: str = CSV_NAMES
-) -> DataFrame:
+    folder: str,
+    paths: Sequence[str],
+    listed: DataFrame,
+    keep: Sequence[str] = (),
+    names: str = CSV_NAMES,
+    *,
+    return_counts: bool = False,
+) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Read the samples of the files below ``paths``, which lie in ``folder`` and have a row each in ``listed``.
 
     Each run's positions count on from its ``run_start`` there. Samples also get their file's numbers ``keep``.
+    ``return_counts`` adds a second frame, known from the first scan: ``n_samples`` by ``run_id`` and ``keep``.
     """
     lines = _numbered_lines(listed.sparkSession, paths, names)
     splits = stage(_placed_splits(lines, folder, listed, keep))
@@ -71,7 +78,10 @@ def scan_listed_files(
     )
     parsed = fields.select("*", once(F.struct(_number(AMPLITUDE, "smallint"), _number(LABEL, "double"))).alias("typed"))
     label = finite_or_null(F.col(f"typed.{LABEL}")).alias(LABEL)
-    return parsed.select("run_id", "sample_idx", f"typed.{AMPLITUDE}", label, *keep)
+    samples = parsed.select("run_id", "sample_idx", f"typed.{AMPLITUDE}", label, *keep)
+    if return_counts:
+        return samples, splits.groupBy("run_id", *keep).agg(F.sum("n_samples").alias("n_samples"))
+    return samples
 
 
 def _numbered_lines(spark: SparkSession, paths: Sequence[str], names: str) -> DataFrame:

@@ -55,8 +55,11 @@ class SampleStore:
             raise StorageError(f"The store at '{path}' keeps segments of {store.segment_size}, not {segment_size}")
         return store
 
-    def add(self, listed: DataFrame, samples: DataFrame) -> None:
-        """Store a load: its files, and their samples with the ``file_no`` of each."""
+    def add(self, listed: DataFrame, samples: DataFrame, counts: DataFrame | None = None) -> None:
+        """Store a load: its files, and their samples with the ``file_no`` of each.
+
+        ``counts`` has ``n_samples`` by ``run_id`` and ``file_no``. Without it, the load is read back to count them.
+        """
         target = files.join(self.path, "loads", f"{len(self._loads()):08d}")
         segment_id = f"sample_idx div {self.segment_size} AS segment_id"
         rows = samples.selectExpr("run_id", segment_id, "sample_idx", AMPLITUDE, LABEL, "file_no")
@@ -65,10 +68,11 @@ class SampleStore:
             load = files.qualified(self.spark, files.join(incoming, "load"))
             with self._external_table() as name:
                 writer.sortBy(*_ORDER).saveAsTable(name, "parquet", path=files.join(load, "samples"))
-            counts = self._read(_SAMPLES, [load], "samples").groupBy("run_id", "file_no").count()
-            counted = listed.join(counts, ["run_id", "file_no"], "left").selectExpr(
-                "run_id", "file_no", "sort_key", "file_name", "coalesce(count, 0) AS n_samples"
-            )
+            if counts is None:
+                stored = self._read(_SAMPLES, [load], "samples")
+                counts = stored.groupBy("run_id", "file_no").agg(F.count("*").alias("n_samples"))
+            named = listed.select("run_id", "file_no", "sort_key", "file_name")
+            counted = named.join(counts, ["run_id", "file_no"], "left").fillna(0, "n_samples")
             counted.write.parquet(files.join(load, "files"))
             if files.exists(self.spark, target):
                 raise StorageError(f"Another job added a load to '{self.path}' meanwhile; run this one again")

@@ -9,8 +9,9 @@ from seisframe.errors import InvalidFileError, MissingInputError, StorageError
 from seisframe.jobs import ingest
 from seisframe.jobs.ingest import add_new_files, ingest_signal, repack_store
 from seisframe.plans import signal, signal_sql, waveforms_sql
+from seisframe.session import small_frame
 from seisframe.sources.samples import read_features, read_samples, read_waveforms
-from seisframe.sources.tables import table_path
+from seisframe.sources.tables import SCHEMAS, table_path
 from seisframe.storage import files
 from seisframe.storage.sample_store import SampleStore
 from tests.helpers import assert_same_rows, plan_text, rows_of, run_sql, scratch_entries
@@ -71,6 +72,39 @@ def test_a_load_that_is_stopped_or_repeated_changes_nothing(spark, odd_tables, t
     assert_same_rows(store.inventory().toArrow(), run_sql(signal_sql.STORE_INVENTORY, odd_tables))
 
 
+@pytest.mark.parametrize("source", ["raw", "raw.parquet"])
+def test_a_load_knows_the_sizes_of_its_files_without_reading_its_samples_back(spark, tmp_path, monkeypatch, source):
+    read, tables_read = SampleStore._read, set()
+
+    def record(store: SampleStore, schema: str, loads: list[str], table: str):
+        tables_read.add(table)
+        return read(store, schema, loads, table)
+
+    monkeypatch.setattr(SampleStore, "_read", record)
+    contents = [f"{HEADER}\n1,1\n\nbad,\r\n3,1", "", "wrong,header\n1,1\n", f"{HEADER}\n" + "12,0.25\n" * 40_000]
+    if source == "raw":
+        for number, content in enumerate(contents):
+            write(tmp_path / source / f"{number}.csv", content)
+    else:
+        rows = [(number, 0, number, content) for number, content in enumerate(contents)]
+        small_frame(spark, rows, SCHEMAS["signal_files"]).write.parquet(str(tmp_path / source))
+    store = add_new_files(spark, str(tmp_path / source), str(tmp_path / "store"), SETTINGS)
+    assert rows_of(store.loaded_files().select("file_no", "n_samples")) == [(0, 3), (1, 0), (2, 0), (3, 40_000)]
+    assert tables_read == {"files"}
+
+
+def test_file_sizes_and_positions_among_null_keys_null_texts_and_repeated_ids(spark, tmp_path):
+    text, source = f"{HEADER}\n1,1\n2,1\n", str(tmp_path / "raw.parquet")
+    rows = [(1, 1, 0, text), (1, 1, 0, text), (2, None, 0, text), (None, 2, 0, text), (3, 3, 0, None)]
+    rows += [(4, 3, None, text), (5, 1, 1, text), (6, 3, 1, text)]
+    small_frame(spark, rows, SCHEMAS["signal_files"]).write.parquet(source)
+    store = add_new_files(spark, source, str(tmp_path / "store"), SETTINGS, n_loads=2)
+    sizes = rows_of(store.loaded_files().select("run_id", "file_no", "n_samples"))
+    assert sizes == [(None, 0, 0), (1, 0, 8), (1, 1, 2), (2, 0, 0), (3, 0, 0), (3, 1, 2)]
+    second_load = store.samples().where("file_no = 1").select("run_id", "sample_idx")
+    assert rows_of(second_load) == [(1, 8), (1, 9), (3, 0), (3, 1)]
+
+
 def test_what_would_corrupt_the_store_is_refused(spark, tmp_path):
     source, path = tmp_path / "raw", str(tmp_path / "store")
     with pytest.raises(MissingInputError, match="raw"):
